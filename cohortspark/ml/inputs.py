@@ -1,18 +1,17 @@
 """From a table's columns to the rows that a model is trained on."""
 
 import math
-import operator
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.names import Names, col, require_columns
-from cohortspark.functions.numbers import finite_or_null, is_finite
+from cohortspark.functions.names import Names, require_columns
+from cohortspark.functions.wide import all_finite, shifted_and_scaled
 from cohortspark.operators.encoding import Encoder
 from cohortspark.operators.scaling import Scaler
 
@@ -42,16 +41,14 @@ class Inputs:
     def values(self) -> list[Column]:
         """One double per input. A missing number is 0 here, so look at :attr:`complete`."""
         numbers = [
-            self.scaler.z_score(name) if self.scaler else finite_or_null(col(name).cast("double"))
-            for name in self.numeric
+            self.scaler.z_score(name) if self.scaler else shifted_and_scaled(name, 0, 1) for name in self.numeric
         ]
         return [*map(F.zeroifnull, numbers), *(feature.value for feature in self.encoder.features())]
 
     @cached_property
     def complete(self) -> Column:
         """Whether all of a row's numbers are finite."""
-        finite = [is_finite(col(name).cast("double")) for name in self.numeric]
-        return reduce(operator.and_, finite, F.lit(True)).eqNullSafe(True)
+        return all_finite(self.numeric).eqNullSafe(True)
 
 
 @contextmanager

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from cohortspark.batches import as_matrix, ship_with_tasks
 from cohortspark.functions.lookup import literal_array
+from cohortspark.functions.names import col
+from cohortspark.functions.wide import doubles
 from cohortspark.ml.inputs import held_for_training
 
 ship_with_tasks(__name__)
@@ -26,9 +28,10 @@ ship_with_tasks(__name__)
 PENALTIES = ("l1", "l2")
 NO_FOLD = 0
 
-_RELATIVE_TOLERANCE = 1e-8
+_RELATIVE_TOLERANCE = 1e-7
 _MAX_PASSES = 100
-_MAX_SWEEPS = 300
+_MAX_L1_ITERATIONS = 2000
+_OVER_RELAXATION = 1.6
 # Models are fitted in groups whose curvature matrices together have at most this many entries.
 _MAX_CURVATURE_ENTRIES = 1 << 24
 
@@ -57,24 +60,24 @@ class Fit(NamedTuple):
     objective: float
     confusion: np.ndarray
 
-    def log_odds(self, inputs: Sequence[Column]) -> Column:
-        terms = F.zip_with(F.array(*inputs), literal_array(self.weights.tolist(), "double"), lambda x, w: x * w)
+    def log_odds(self, features: Sequence[str]) -> Column:
+        terms = F.zip_with(doubles(features), literal_array(self.weights.tolist(), "double"), lambda x, w: x * w)
         return F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
 
 
 def fit_logistic_sweep(
-    table: DataFrame, inputs: Sequence[Column], label: Column, candidates: Sequence[Candidate], fold: Column | None = None
+    table: DataFrame, features: Sequence[str], label: str, candidates: Sequence[Candidate], fold: str | None = None
 ) -> dict[Candidate, Fit]:
-    """Fit every candidate to convergence on finite ``inputs`` and a 0/1 ``label``. Folds count from 1."""
+    """Fit every candidate to convergence on finite ``features`` and a 0/1 ``label``. Folds count from 1."""
     rows = table.select(
-        F.array(*inputs, F.lit(1.0)).alias("x"),
-        label.cast("double").alias("y"),
-        (F.lit(1) if fold is None else fold).alias("fold"),
+        F.array_append(doubles(features), 1.0).alias("x"),
+        col(label).cast("double").alias("y"),
+        (col(fold) if fold else F.lit(1)).alias("fold"),
     )
-    n_rows, width = rows.count(), len(inputs) + 1
+    n_rows, width = rows.count(), len(features) + 1
     group_size = _MAX_CURVATURE_ENTRIES // width**2
     if not n_rows or not group_size:
-        raise ValueError(f"Cannot fit {len(inputs)} inputs on {n_rows} rows")
+        raise ValueError(f"Cannot fit {len(features)} features on {n_rows} rows")
     fits = {}
     with held_for_training(rows, n_rows) as held:
         for start in range(0, len(candidates), group_size):
@@ -124,23 +127,26 @@ def _newton_steps(weights: np.ndarray, gradient: np.ndarray, curvature: np.ndarr
     smooth = ~l1.any(axis=1)
     steps[smooth] = -np.linalg.solve(curvature[smooth], gradient[smooth, :, None])[:, :, 0]
     if not smooth.all():
-        steps[~smooth] = _coordinate_descent(weights[~smooth], gradient[~smooth], curvature[~smooth], l1[~smooth])
+        steps[~smooth] = _l1_steps(weights[~smooth], gradient[~smooth], curvature[~smooth], l1[~smooth])
     return steps
 
 
-def _coordinate_descent(weights: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, l1: np.ndarray) -> np.ndarray:
-    target, slope = weights.copy(), gradient.copy()
-    for _ in range(_MAX_SWEEPS):
-        before = target.copy()
-        for axis in range(weights.shape[1]):
-            bend = curvature[:, axis, axis]
-            pull = target[:, axis] * bend - slope[:, axis]
-            shrunk = (pull - pull.clip(-l1[:, axis], l1[:, axis])) / bend
-            slope += curvature[:, axis] * (shrunk - target[:, axis])[:, None]
-            target[:, axis] = shrunk
-        if (abs(target - before).max(axis=1) <= 1e-3 * abs(target - weights).max(axis=1)).all():
+def _l1_steps(weights: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, l1: np.ndarray) -> np.ndarray:
+    """Over-relaxed ADMM (Boyd et al., 2011), which unlike coordinate descent copes with collinear indicators."""
+    typical_curvature = np.einsum("mii->mi", curvature).mean(axis=1, keepdims=True)
+    coupling = np.sqrt(l1.max(axis=1, keepdims=True) * typical_curvature)
+    inverse = np.linalg.inv(curvature + np.eye(weights.shape[1]) * coupling[:, None])
+    threshold = l1 / coupling
+    sparse, dual = weights, (-gradient / coupling).clip(-threshold, threshold)
+    for _ in range(_MAX_L1_ITERATIONS):
+        dense = weights + (inverse @ (coupling * (sparse - dual - weights) - gradient)[:, :, None])[:, :, 0]
+        move = _OVER_RELAXATION * (dense - sparse)
+        blended = sparse + dual + move
+        dual = blended.clip(-threshold, threshold)
+        sparse = blended - dual
+        if (abs(move).max(axis=1) <= 1e-4 * abs(sparse - weights).max(axis=1) + 1e-10).all():
             break
-    return target - weights
+    return sparse - weights
 
 
 def _sum_over_rows(rows: DataFrame, weights: np.ndarray, held_out: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from cohortspark.functions.names import col
 from cohortspark.ml.logistic_sweep import NO_FOLD, PENALTIES, Candidate, Fit, fit_logistic_sweep
-from cohortspark.operators.scaling import Scaler
+from cohortspark.operators.scaling import standardize
 from cohortspark.operators.selection import keep_finite
 from cohortspark.workspace import small_table
 
@@ -32,7 +32,7 @@ def grid_search(
     grid = _grid(strengths)
     fold_numbers = range(1, folds + 1)
     models = [replace(candidate, held_out=number) for candidate in grid for number in (NO_FOLD, *fold_numbers)]
-    fits = fit_logistic_sweep(table, [col(name) for name in features], col(label), models, col(fold))
+    fits = fit_logistic_sweep(table, features, label, models, fold)
 
     def mean_score(candidate: Candidate) -> float:
         confusions = [fits[replace(candidate, held_out=number)].confusion for number in fold_numbers]
@@ -57,8 +57,7 @@ def penalty_path(table: DataFrame, features: Sequence[str], label: str, strength
     used = keep_finite(table, features).where(col(label).isin(0, 1))
     rows = []
     if used.select(col(label)).distinct().count() == 2:
-        scaler = Scaler.fit(used, features)
-        fits = fit_logistic_sweep(used, [scaler.z_score(name) for name in features], col(label), _grid(strengths))
+        fits = fit_logistic_sweep(standardize(used, features), features, label, _grid(strengths))
         for candidate, fit in fits.items():
             weights = zip([*features, "intercept"], [*fit.weights, fit.intercept])
             rows += [(candidate.penalty, candidate.c, name, weight, fit.objective) for name, weight in weights]

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from cohortspark.functions.lookup import position_of
 from cohortspark.functions.names import Names, col, cols, distinct_names, require_columns
 from cohortspark.functions.numbers import is_decimal
+from cohortspark.functions.wide import indicator
 from cohortspark.workspace import collect_bounded
 
 MISSING_CATEGORY = "nan"
@@ -55,16 +56,12 @@ class Encoder:
 
     def indicators(self, name: str) -> list[Feature]:
         """One feature ``<column>_<category>`` for each category of a column."""
-        text = _category(name, self.nan_is_missing)
-        return [
-            Feature(
-                f"{name}_{MISSING_CATEGORY if category is None else category}",
-                name,
-                "indicator",
-                text.eqNullSafe(category).cast("double"),
-            )
-            for category in self.categories[name]
-        ]
+        missing = [None, MISSING_CATEGORY] if self.nan_is_missing else [None]
+        features = []
+        for category in self.categories[name]:
+            label, texts = (MISSING_CATEGORY, missing) if category is None else (category, [category])
+            features.append(Feature(f"{name}_{label}", name, "indicator", indicator(name, texts)))
+        return features
 
     def features(self) -> list[Feature]:
         return [feature for name in self.categories for feature in self.indicators(name)]

@@ -7,14 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.lookup import literal_array
-from cohortspark.functions.names import Names, col, require_columns
+from cohortspark.functions.names import Names, require_columns
 from cohortspark.functions.numbers import is_finite
+from cohortspark.functions.wide import doubles
 
 
 def finite_values(table: DataFrame, columns: Names, *carried: Column | str) -> DataFrame:
     """One row per finite value of ``columns``: ``feature`` (the column's name), ``value`` and ``carried``."""
     names = require_columns(table, columns)
-    values = F.posexplode(F.array(*[col(name).cast("double") for name in names])).alias("feature", "value")
+    values = F.posexplode(doubles(names)).alias("feature", "value")
     return (
         table.select(values, *carried)
         .where(is_finite(F.col("value")))

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.names import Names, col, require_columns
-from cohortspark.functions.numbers import finite_or_null
+from cohortspark.functions.names import Names, require_columns
+from cohortspark.functions.wide import shifted_and_scaled
+from cohortspark.operators.reshape import finite_values
 
 
 @dataclass(frozen=True)
@@ -23,20 +24,17 @@ class Scaler:
     def fit(cls, table: DataFrame, columns: Names) -> "Scaler":
         """Measure all columns in one pass, each over its own finite values."""
         names = require_columns(table, columns)
-        if not names:
-            return cls({}, {})
-        summaries = [F.array(F.avg(v), F.stddev_pop(v), F.min(v), F.max(v)) for v in map(_finite, names)]
-        means, deviations = {}, {}
-        for name, (mean, deviation, least, greatest) in zip(names, table.agg(*summaries).first()):
+        means, deviations = dict.fromkeys(names), dict.fromkeys(names, 1.0)
+        moments = (measure("value") for measure in (F.avg, F.stddev_pop, F.min, F.max))
+        found = finite_values(table, names).groupBy("feature").agg(*moments).collect() if names else []
+        for name, mean, deviation, least, greatest in found:
             # The average of equal values can be off in its last digit; their range cannot.
-            is_constant = least == greatest
-            means[name] = least if is_constant else mean
-            deviations[name] = 1.0 if is_constant or not deviation else deviation
+            means[name], deviations[name] = (least, 1.0) if least == greatest else (mean, deviation or 1.0)
         return cls(means, deviations)
 
     def z_score(self, name: str) -> Column:
         """The scaled column; null where it is null, NaN or infinite."""
-        return (_finite(name) - F.lit(self.means[name])) / self.deviations[name]
+        return shifted_and_scaled(name, self.means[name], self.deviations[name])
 
     def transform(self, table: DataFrame) -> DataFrame:
         return table.withColumns({name: self.z_score(name) for name in require_columns(table, self.means)})
@@ -45,7 +43,3 @@ class Scaler:
 def standardize(table: DataFrame, columns: Names) -> DataFrame:
     """Z-score columns in place, over the whole table."""
     return Scaler.fit(table, columns).transform(table)
-
-
-def _finite(name: str) -> Column:
-    return finite_or_null(col(name).cast("double"))

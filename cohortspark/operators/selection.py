@@ -2,13 +2,12 @@
 
 import operator
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.names import Names, as_list, col, cols, require_columns
-from cohortspark.functions.numbers import is_finite
+from cohortspark.functions.wide import all_finite
 
 _NAME_TESTS = {
     "startswith": lambda name, text: name.startswith(text),
@@ -31,8 +30,7 @@ def drop_missing(table: DataFrame, columns: Names = None) -> DataFrame:
 
 def keep_finite(table: DataFrame, columns: Names) -> DataFrame:
     """Keep the rows in which all of ``columns`` are finite numbers."""
-    conditions = [is_finite(col(name).cast("double")) for name in require_columns(table, columns)]
-    return table.where(reduce(operator.and_, conditions, F.lit(True)))
+    return table.where(all_finite(require_columns(table, columns)))
 
 
 def name_matches(name: Column, text: str, match_type: str) -> Column:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from cohortspark.clinical import icd
 from cohortspark.clinical.cohorts import study_cohort
 from cohortspark.clinical.labels import DEFAULT_GAP_DAYS, confirmed_death, label_readmissions
-from cohortspark.functions.names import col
 from cohortspark.ml.metrics import classification_report, roc_curve
 from cohortspark.ml.search import STRENGTHS, SearchResult, grid_search
 from cohortspark.operators.encoding import Encoder
@@ -142,7 +141,7 @@ def tune_on_balanced_visits(labelled: DataFrame, folder: str, strengths: Sequenc
     scaled = standardize(encoded.table, features).withColumns({"subset": subset, "fold": F.when(is_train, fold)})
 
     search = grid_search(scaled.where(is_train), features, "y_label", "fold", FOLDS, strengths)
-    prediction = (search.refit.log_odds([col(name) for name in features]) > 0).cast("int").alias("prediction")
+    prediction = (search.refit.log_odds(features) > 0).cast("int").alias("prediction")
     predictions = materialize(scaled.select("hadm_id", "y_label", "subset", "fold", prediction), "predictions")
     verdict = _report(search, predictions.where(F.col("subset") == "test"), folder)
     return predictions.unionByName(unused).withColumns(_verdict_columns(verdict))

@@ -174,20 +174,20 @@ def _measure_pairs(table: DataFrame, discrete: Names) -> dict[Pair, tuple[str, f
 
 
 def _pearson(centred: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Correlations and ``n_rows`` of columns with a mean near 0, for which plain sums lose no digits."""
-    values = dict(zip(names, map(F.col, centred.columns)))
-    means = {name: F.avg(value) for name, value in values.items()}
-    spreads = {name: F.sqrt(F.avg(value * value) - means[name] * means[name]) for name, value in values.items()}
+    """Correlations and ``n_rows`` of columns with a mean near 0, for which plain averages lose no digits."""
+    pairs = list(combinations_with_replacement(sorted(names), 2))
+    column = dict(zip(names, centred.columns))
 
-    def correlation(a: str, b: str) -> Column:
-        covariance = F.avg(values[a] * values[b]) - means[a] * means[b]
-        return F.struct(*_named_pair(a, b), F.try_divide(covariance, spreads[a] * spreads[b]).alias("correlation"))
+    def covariance(a: str, b: str) -> str:
+        return f"(avg({column[a]} * {column[b]}) - avg({column[a]}) * avg({column[b]}))"
 
-    pairs = [correlation(a, b) for a, b in combinations_with_replacement(sorted(names), 2)]
+    # As SQL text, because the number of pairs grows with the square of the number of columns.
+    values = ", ".join(f"try_divide({covariance(a, b)}, sqrt({covariance(a, a)} * {covariance(b, b)}))" for a, b in pairs)
+    pair = F.get(literal_array(pairs, "array<string>"), "place")
     return (
-        centred.agg(F.count("*").alias("n_rows"), F.array(*pairs).alias("pairs"))
-        .select("n_rows", F.inline("pairs"))
-        .select("feature_a", "feature_b", "n_rows", _clamped(F.col("correlation")).alias("correlation"))
+        centred.agg(F.count("*").alias("n_rows"), F.expr(f"array({values})").alias("values"))
+        .select("n_rows", F.posexplode("values").alias("place", "value"))
+        .select(pair[0].alias("feature_a"), pair[1].alias("feature_b"), "n_rows", _clamped(F.col("value")).alias("correlation"))
     )
 
 

@@ -10,23 +10,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortspark.functions.names import Names, col, cols, require_columns
+from cohortspark.functions.names import Names, cols, require_columns
+from cohortspark.functions.wide import doubles, shifted_and_scaled
 from cohortspark.operators.encoding import Encoder
 from cohortspark.operators.neighbours import two_nearest
 from cohortspark.operators.percentiles import DEFAULT_PERCENTILES, approximate_percentiles, exact_percentiles
-from cohortspark.operators.reshape import stack, union_all
+from cohortspark.operators.reshape import stack
 from cohortspark.operators.scaling import Scaler
 from cohortspark.operators.selection import keep_finite
 from cohortspark.workspace import materialize, small_table
 
 DEFAULT_SLACK = 0.5
+_SIDE = "_table"
 _SIDES = ("train", "holdout")
+_TABLES = (*_SIDES, "synthetic")
 _SCORE_ROWS = {"NNDR train": "nndr_train", "NNDR holdout": "nndr_holdout", "NNDR ratio": "nndr_ratio"}
 
 
 def closest_records(real: DataFrame, synthetic: DataFrame, columns: Sequence[str], key: Names) -> DataFrame:
     """Per real record: ``d1``, ``d2`` and their ``ratio``, over finite ``columns`` as they stand, unscaled."""
-    point = F.array(*[col(name).cast("double") for name in columns]).alias("point")
+    point = doubles(columns).alias("point")
     queries = keep_finite(real, columns).select(*cols(require_columns(real, key)), point)
     return two_nearest(queries, keep_finite(synthetic, columns).select(point)).withColumn("ratio", _ratio())
 
@@ -69,15 +72,15 @@ def approximate_nndr(
     record; no distance exceeds the true one by more than the share ``slack``. Percentiles come from a
     sketch, and undefined ratios are skipped.
     """
-    tables = _usable(train, holdout, synthetic, discrete)
-    estimates = approximate_percentiles(_ratios(tables, discrete, slack), "value", "feature", percentiles)
-    sizes = dict(stack(tables, "_table").groupBy("_table").count().take(len(tables)))
+    records = _usable(train, holdout, synthetic, discrete)
+    estimates = approximate_percentiles(_ratios(records, discrete, slack), "value", "feature", percentiles)
+    sizes = dict(records.groupBy(_SIDE).count().take(len(_TABLES)))
     every_percentile = train.sparkSession.range(1).select(F.explode(F.lit(list(percentiles))).alias("percentile"))
     return (
         estimates.unionByName(every_percentile, allowMissingColumns=True)
         .groupBy("percentile")
         .agg(*_by_side(F.col("estimate")))
-        .withColumns({f"n_{name}": F.lit(sizes.get(name, 0)).cast("bigint") for name in tables})
+        .withColumns({f"n_{name}": F.lit(sizes.get(name, 0)).cast("bigint") for name in _TABLES})
     )
 
 
@@ -101,25 +104,26 @@ def as_score_table(by_percentile: DataFrame) -> DataFrame:
     return small_table(by_percentile.sparkSession, rows, schema)
 
 
-def _usable(train: DataFrame, holdout: DataFrame, synthetic: DataFrame, discrete: Names) -> dict[str, DataFrame]:
+def _usable(train: DataFrame, holdout: DataFrame, synthetic: DataFrame, discrete: Names) -> DataFrame:
+    """The rows with finite numbers of all three tables, each marked with its table."""
     categorical = require_columns(train, discrete)
-    numeric = [name for name in train.columns if name not in categorical]
-    tables = {"train": train, "holdout": holdout, "synthetic": synthetic}
-    return {name: keep_finite(table.select(*cols(train.columns)), numeric) for name, table in tables.items()}
+    tables = {name: table.select(*cols(train.columns)) for name, table in zip(_TABLES, (train, holdout, synthetic))}
+    return keep_finite(stack(tables, _SIDE), [name for name in train.columns if name not in categorical])
 
 
-def _ratios(tables: dict[str, DataFrame], discrete: Names, slack: float) -> DataFrame:
+def _ratios(records: DataFrame, discrete: Names, slack: float) -> DataFrame:
     """Each real record's side as ``feature`` and its ratio as ``value``.
 
     Categories are those of all three tables. Every coordinate, indicators too, is scaled as in train.
     """
-    encoder = Encoder.fit(union_all(tables.values()), discrete)
-    encoded_train = encoder.transform(tables["train"])
-    scaler = Scaler.fit(encoded_train, encoded_train.columns)
-    point = F.array(*[col(name).cast("double") / scale for name, scale in scaler.deviations.items()]).alias("point")
-    points = {name: encoder.transform(table).select(point) for name, table in tables.items()}
-    queries = stack({side: points[side] for side in _SIDES}, "feature")
-    return two_nearest(queries, points["synthetic"], slack).select("feature", _ratio().alias("value"))
+    encoder = Encoder.fit(records, discrete)
+    encoded = encoder.transform(records)
+    side = F.col(_SIDE)
+    scaler = Scaler.fit(encoded.where(side == "train"), [name for name in encoded.columns if name != _SIDE])
+    point = F.array(*[shifted_and_scaled(name, 0, scale) for name, scale in scaler.deviations.items()]).alias("point")
+    queries = encoded.where(side != "synthetic").select(side.alias("feature"), point)
+    targets = encoded.where(side == "synthetic").select(point)
+    return two_nearest(queries, targets, slack).select("feature", _ratio().alias("value"))
 
 
 def _ratio() -> Column:

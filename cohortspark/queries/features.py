@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions.lookup import literal_array
-from cohortspark.functions.names import col
+from cohortspark.functions.wide import doubles
 from cohortspark.operators import features
 from cohortspark.operators.encoding import Encoder
 from cohortspark.operators.reshape import stack, union_all
 from cohortspark.operators.scaling import Scaler, standardize
 from cohortspark.plans.experiments import build_feature_matrix
 from cohortspark.queries.cohorts import VISIT_FEATURE_TABLE_SQL
-from cohortspark.queries.sql_parts import ALL_FINITE_SQL, decimal_sql, long_numbers_sql
+from cohortspark.queries.sql_parts import ALL_FINITE_SQL, decimal_sql, long_numbers_sql, without_nan_sql
 from cohortspark.sources.hospital import read_table
 from cohortspark.sources.parquet import write_parquet
 from cohortspark.sources.schemas import DEATH_FLAG, STUDY_NUMBERS
@@ -63,10 +63,10 @@ def derived_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return derived.drop(*(name for name in records.columns if name != "record_id"))
 
 
-DERIVED_FEATURES_SQL = """
+DERIVED_FEATURES_SQL = f"""
 SELECT record_id, n_medications::BIGINT + n_diagnoses AS n_medications_add_n_diagnoses,
-    nullif(bp_systolic - bp_diastolic, 'nan'::DOUBLE) AS bp_systolic_subtract_bp_diastolic,
-    nullif(anchor_age * bmi, 'nan'::DOUBLE) AS anchor_age_multiply_bmi
+    {without_nan_sql("bp_systolic - bp_diastolic")} AS bp_systolic_subtract_bp_diastolic,
+    {without_nan_sql("anchor_age * bmi")} AS anchor_age_multiply_bmi
 FROM train_records"""
 
 
@@ -172,7 +172,7 @@ FROM {long_numbers_sql("complete", "hadm_id")} WINDOW same AS (PARTITION BY feat
 
 
 def _long_form(wide: DataFrame, feature_by_column: dict[str, str]) -> DataFrame:
-    values = F.posexplode(F.array(*[col(name).cast("double") for name in feature_by_column]))
+    values = F.posexplode(doubles(feature_by_column))
     feature = F.get(literal_array(list(feature_by_column.values()), "string"), "ordinal").alias("feature")
     cells = wide.select("hadm_id", values.alias("ordinal", "feature_value"))
     return cells.select("hadm_id", feature, "ordinal", "feature_value")

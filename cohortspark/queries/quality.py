@@ -9,7 +9,7 @@ from cohortspark.operators.reshape import stack
 from cohortspark.operators.selection import keep_finite
 from cohortspark.quality import correlation, privacy
 from cohortspark.quality.constraints import SCORE_COLUMN, rule_scores
-from cohortspark.queries.sql_parts import ALL_FINITE_SQL, NUMBERS_SQL, long_numbers_sql
+from cohortspark.queries.sql_parts import ALL_FINITE_SQL, NUMBERS_SQL, long_numbers_sql, without_nan_sql
 from cohortspark.sources.hospital import read_table
 from cohortspark.sources.parquet import write_parquet
 from cohortspark.sources.schemas import DEATH_FLAG, STUDY_CATEGORIES, STUDY_NUMBERS
@@ -33,7 +33,7 @@ def clinical_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.withColumnRenamed(SCORE_COLUMN, "score")
 
 
-WITHOUT_NAN_SQL = ", ".join(f"nullif({name}::DOUBLE, 'nan'::DOUBLE) AS {name}" for name in STUDY_NUMBERS)
+WITHOUT_NAN_SQL = ", ".join(f"{without_nan_sql(name)} AS {name}" for name in STUDY_NUMBERS)
 CLINICAL_RULE_SCORES_SQL = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{name}' AS rule_name, count(*) AS n_rows,
         count(*) FILTER ({rule}) AS n_satisfied, n_satisfied / nullif(n_rows, 0) AS score
@@ -73,7 +73,7 @@ mixed AS (
         FROM categories a JOIN numbers b USING (record_id) GROUP BY ALL)
     GROUP BY ALL)
 SELECT a.feature AS feature_a, b.feature AS feature_b, 'spearman' AS method,
-    nullif(corr(a.mean_rank, b.mean_rank), 'nan'::DOUBLE) AS correlation
+    {without_nan_sql("corr(a.mean_rank, b.mean_rank)")} AS correlation
 FROM numbers a JOIN numbers b USING (record_id) GROUP BY ALL
 UNION ALL SELECT fa, fb, 'cramers_v',
     sqrt(greatest(sum(term) - 1, 0) / nullif(least(count(DISTINCT ca), count(DISTINCT cb)) - 1, 0))

@@ -26,6 +26,10 @@ def decimal_sql(text: str, padding: str = " ") -> str:
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({number}) THEN {number} END"
 
 
+def without_nan_sql(number: str) -> str:
+    return f"CASE WHEN NOT isnan(({number})::DOUBLE) THEN {number} END"
+
+
 def pressure_sql(text: str, piece: int) -> str:
     return decimal_sql(f"string_split({text}, '/')[{piece}]")
 
