@@ -34,4 +34,5 @@ def count_below(ascending: Column, length: int, value: Column, inclusive: bool)
         element = F.get(ascending, passed + step - 1)
         return F.when(element <= value if inclusive else element < value, passed + step).otherwise(passed)
 
-    return F.aggregate(steps, F.lit(0), advance)
+    # Were the result nullable, a join on it would have Spark repeat the search in a filter on the raw rows.
+    return F.zeroifnull(F.aggregate(steps, F.lit(0), advance))

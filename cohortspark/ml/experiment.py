@@ -4,13 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from cohortspark.functions.lookup import literal_array
 from cohortspark.functions.names import Names, col, cols, require_columns
-from cohortspark.ml.inputs import Inputs
 from cohortspark.ml.metrics import rmse, roc_auc
-from cohortspark.ml.models import Model, Settings, train_model
+from cohortspark.ml.models import Model, Settings, train_on_all_columns
 from cohortspark.workspace import materialize, small_table
 
 
@@ -39,15 +37,8 @@ def ml_experiment(
     exclude: Names = None,
     standardize: bool = False,
 ) -> DataFrame:
-    """Fit the named model on all columns but the target and ``exclude``; return its one-row score table.
-
-    Text columns are one-hot encoded. Categories and scales come from ``train`` alone.
-    """
-    unused = {target, *require_columns(train, exclude)}
-    fields = [field for field in train.schema if field.name not in unused]
-    categorical = [field.name for field in fields if isinstance(field.dataType, StringType)]
-    numeric = [field.name for field in fields if field.name not in categorical]
-    model = train_model(train, target, Inputs.fit(train, numeric, categorical, standardize), model_name, settings)
+    """Fit the named model on the other columns of ``train``, and return its ROCAUC or RMSE on ``test``."""
+    model = train_on_all_columns(train, target, model_name, settings, exclude, standardize)
     return evaluate(model, test).score_table()
 
 

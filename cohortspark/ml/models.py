@@ -9,9 +9,10 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cohortspark.functions.lookup import position_of
-from cohortspark.functions.names import col, cols, require_columns
+from cohortspark.functions.names import Names, col, cols, require_columns
 from cohortspark.functions.numbers import is_present
 from cohortspark.ml.catalog import (
     CLASSIFIERS,
@@ -94,6 +95,17 @@ def train_model(
         return Model(target, inputs, classes, build(shape).fit(held))
 
 
+def train_on_all_columns(
+    table: DataFrame, target: str, model_name: str, settings: Settings, exclude: Names, standardize: bool
+) -> Model:
+    """:func:`train_model` with all columns but the target and ``exclude`` as inputs; text is one-hot encoded."""
+    unused = {target, *require_columns(table, exclude)}
+    fields = [field for field in table.schema if field.name not in unused]
+    categorical = [field.name for field in fields if isinstance(field.dataType, StringType)]
+    numeric = [field.name for field in fields if field.name not in categorical]
+    return train_model(table, target, Inputs.fit(table, numeric, categorical, standardize), model_name, settings)
+
+
 def _vector(inputs: Inputs) -> Column:
     return array_to_vector(F.array(*inputs.values))
 

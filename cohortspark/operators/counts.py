@@ -1,6 +1,6 @@
 """Counting rows, classes and present values. Every count is summed per task before it is shuffled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.lookup import literal_array
@@ -17,7 +17,7 @@ def count_by(table: DataFrame, keys: Names, output: str, counted: str | None = N
     """
     key_names = require_columns(table, keys)
     others = require_columns(table, counted) or [name for name in table.columns if name not in key_names]
-    count = F.count_if(is_present(col(others[0]), table.schema[others[0]].dataType)) if others else F.count("*")
+    count = F.count(_present_value(table, others[0]) if others else "*")
     return drop_missing(table, key_names).groupBy(*cols(key_names)).agg(count.alias(output))
 
 
@@ -25,7 +25,7 @@ def class_counts(table: DataFrame, targets: Names) -> DataFrame:
     """Per ``target`` and ``class_value``: ``n_rows``, with the target's ``n_classes`` and ``n_missing``."""
     names = require_columns(table, targets)
     classes = (
-        table.select(*[col(name).cast("string").alias(name) for name in names])
+        table.select(*[_present_value(table, name).cast("string").alias(name) for name in names])
         .unpivot([], cols(names), "target", "class_value")
         .groupBy("target", "class_value")
         .agg(F.count("*").alias("n_rows"))
@@ -62,15 +62,21 @@ def crosstab(table: DataFrame, rows: str, columns: str, empty_cells: bool = True
 
 def column_profile(table: DataFrame, distinct: bool = False) -> DataFrame:
     """Per column: its place and type, ``n_rows``, ``n_filled`` and, if asked for, the exact ``n_distinct``."""
-    profiles = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
+
+    def profile(ordinal: int, name: str) -> Column:
+        value = _present_value(table, name)
+        return F.struct(
+            F.lit(name).alias("column_name"),
             F.lit(ordinal).alias("ordinal"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
+            F.lit(table.schema[name].dataType.simpleString()).alias("data_type"),
             F.count("*").alias("n_rows"),
-            F.count_if(is_present(col(field.name), field.dataType)).alias("n_filled"),
-            *([F.count_distinct(col(field.name)).alias("n_distinct")] if distinct else []),
+            F.count(value).alias("n_filled"),
+            *([F.count_distinct(value).alias("n_distinct")] if distinct else []),
         )
-        for ordinal, field in enumerate(table.schema, start=1)
-    ]
+
+    profiles = [profile(ordinal, name) for ordinal, name in enumerate(table.columns, start=1)]
     return table.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+
+def _present_value(table: DataFrame, name: str) -> Column:
+    return F.when(is_present(col(name), table.schema[name].dataType), col(name))

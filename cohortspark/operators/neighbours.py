@@ -12,7 +12,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -85,15 +84,14 @@ def _plan_cells(targets: DataFrame, n_targets: int, width: int, cell_targets: in
 
 
 def _assign_cells(rows: DataFrame, tree: Box, shards: int) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(tree)
     schema = StructType(list(rows.schema)).add("cell", "long")
-    return rows.mapInArrow(partial(_assign_batches, shared, shards), schema)
+    return rows.mapInArrow(partial(_assign_batches, tree, shards), schema)
 
 
-def _assign_batches(tree: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assign_batches(tree: Box, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         cells = np.random.default_rng().integers(shards, size=batch.num_rows)
-        for leaf, rows in tree.value.homes(as_matrix(batch["point"])):
+        for leaf, rows in tree.homes(as_matrix(batch["point"])):
             cells[rows] += leaf * shards
         yield batch.append_column("cell", pa.array(cells))
 
@@ -106,16 +104,15 @@ def _leaf_bounds(targets: DataFrame, shards: int) -> dict[int, tuple[np.ndarray,
 
 def _detours(first: DataFrame, tree: Box, shards: int, reach: float) -> DataFrame:
     """One row for every query and other cell that may hold something closer than its second distance."""
-    shared = first.sparkSession.sparkContext.broadcast(tree)
     open_queries = first.select("query", "point", F.col("d2").alias("radius"), "cell")
-    return open_queries.mapInArrow(partial(_detour_batches, shared, shards, reach), open_queries.schema)
+    return open_queries.mapInArrow(partial(_detour_batches, tree, shards, reach), open_queries.schema)
 
 
 def _detour_batches(
-    tree: Broadcast, shards: int, reach: float, batches: Iterator[pa.RecordBatch]
+    tree: Box, shards: int, reach: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        reached = list(tree.value.within(as_matrix(batch["point"]), batch["radius"].to_numpy() * reach))
+        reached = list(tree.within(as_matrix(batch["point"]), batch["radius"].to_numpy() * reach))
         if not reached:
             continue
         rows = np.concatenate([rows for _, rows in reached])

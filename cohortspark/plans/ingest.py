@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.functions.names import Names
 from cohortspark.session import map_concurrently
+from cohortspark.sources import deliveries
 from cohortspark.sources.crosswalk import read_crosswalk_file
 from cohortspark.sources.delimited import name_tokens, read_delimited
 from cohortspark.sources.hospital import table_path
-from cohortspark.sources.parquet import write_parquet
+from cohortspark.sources.parquet import read_parquet, write_parquet, write_tables
 from cohortspark.sources.schemas import TABLES
+from cohortspark.workspace import materialize
 
 HOSPITAL_TABLES = ("patients", "admissions", "diagnoses_icd", "prescriptions", "omr")
 
@@ -42,3 +44,15 @@ def ingest_hospital(
 def ingest_crosswalk(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Store the tab-separated ICD crosswalk as Parquet, with the order of its lines."""
     return write_parquet(read_crosswalk_file(spark, input_path), output_path)
+
+
+def ingest_deliveries(spark: SparkSession, input_path: str, output_folder: str) -> dict[str, DataFrame]:
+    """Load a folder of admission files into ``accepted.parquet``, and the lines that do not fit into ``rejected.parquet``."""
+    checked = materialize(deliveries.check_lines(deliveries.read_lines(spark, input_path)), "checked-lines")
+    outputs = {"accepted": deliveries.accepted_visits(checked), "rejected": deliveries.rejected_lines(checked)}
+    return write_tables(outputs, output_folder)
+
+
+def apply_deliveries(spark: SparkSession, accepted_path: str, admissions_path: str) -> DataFrame:
+    """Upsert ingested deliveries into the stored admissions, so that each visit's last delivery wins."""
+    return deliveries.upsert_admissions(admissions_path, read_parquet(spark, accepted_path))

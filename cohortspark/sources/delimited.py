@@ -19,6 +19,8 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Left at its default, the NUL character, this would swallow NULs in quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -116,6 +118,8 @@ def write_csv_parts(table: DataFrame, folder: str, separator: str = ",", gzip: b
     """Write into a folder that does not exist yet, one file per task."""
     times = [field.name for field in table.schema if isinstance(field.dataType, T.TimestampNTZType)]
     readable = table.withColumns({name: col(name).cast("string") for name in times})
+    # In a table of one column a null would be an empty line, which readers skip.
+    quote_all = len(table.columns) == 1
     readable.write.options(**_DIALECT).csv(
-        folder, sep=separator, emptyValue="", compression="gzip" if gzip else "none"
+        folder, sep=separator, emptyValue="", quoteAll=quote_all, compression="gzip" if gzip else "none"
     )
