@@ -19,6 +19,7 @@ from cohortspark.plans.steps import OPERATORS, Step
 from cohortspark.session import build_session
 from cohortspark.streaming import hospital, records
 from cohortspark.streaming.job import StreamJob
+from cohortspark.workspace import clearing_intermediates
 
 JOBS = {
     "ingest_file": ingest.ingest_file,
@@ -55,7 +56,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cohortspark").setLevel(logging.INFO)
     spark = build_session(f"cohortspark {options.pop('command')}")
-    options.pop("run")(spark, **options)
+    with clearing_intermediates():
+        options.pop("run")(spark, **options)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -5,9 +5,12 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
-from cohortspark.functions.names import cols
+from cohortspark.functions.casts import strict_cast
+from cohortspark.functions.names import col, cols, require_columns
 from cohortspark.operators.joins import merge
+from cohortspark.operators.selection import drop_missing
 from cohortspark.sources.schemas import DEATH_FLAG
 
 DEFAULT_GAP_DAYS = 14
@@ -52,21 +55,36 @@ def readmitted_within(gap_days: float) -> Column:
     return F.coalesce(F.col("wait") <= F.lit(timedelta(days=gap_days)), F.lit(False))
 
 
-def label_readmissions(visits: DataFrame, gap_days: float = DEFAULT_GAP_DAYS) -> DataFrame:
-    """Add ``visit_group`` to visits with unique ids.
+def label_readmissions(
+    visits: DataFrame,
+    gap_days: float = DEFAULT_GAP_DAYS,
+    patient_column: str = "subject_id",
+    visit_column: str = "hadm_id",
+    admission_column: str = "admittime",
+    discharge_column: str = "dischtime",
+) -> DataFrame:
+    """Add to visits with unique ids the ``visit_group`` that they have in a readmission study.
 
     A patient's first visit is a 'case' if they are readmitted within the gap, else a 'control'. Their
     later visits are 'redundant', except for the last, which nothing follows and which is left out.
+    So are visits without a patient or an admission time, as they have no place in anyone's history.
     """
+    require_columns(visits, [patient_column, visit_column, admission_column, discharge_column])
+    stays = visits.select(
+        col(patient_column).alias("subject_id"),
+        col(visit_column).alias("hadm_id"),
+        strict_cast(visits.schema[admission_column], TimestampNTZType()).alias("admittime"),
+        strict_cast(visits.schema[discharge_column], TimestampNTZType()).alias("dischtime"),
+    )
     first_group = F.when(readmitted_within(gap_days), "case").otherwise("control")
-    first = F.struct(F.col("first_visit").alias("hadm_id"), first_group.alias("visit_group"))
-    last = F.struct(F.col("last_visit").alias("hadm_id"), F.lit("last").alias("visit_group"))
-    ends = visit_histories(visits).select(
+    first = F.struct(F.col("first_visit").alias(visit_column), first_group.alias("visit_group"))
+    last = F.struct(F.col("last_visit").alias(visit_column), F.lit("last").alias("visit_group"))
+    ends = visit_histories(stays.dropna(subset=["subject_id", "admittime"])).select(
         F.inline(F.when(F.col("n_visits") > 1, F.array(first, last)).otherwise(F.array(first)))
     )
     return (
-        visits.where(F.isnotnull("subject_id"))
-        .join(ends, "hadm_id", "left")
+        drop_missing(visits, [patient_column, admission_column])
+        .join(ends, visit_column, "left")
         .select(*cols(visits.columns), F.coalesce("visit_group", F.lit("redundant")).alias("visit_group"))
         .where(F.col("visit_group") != "last")
     )

@@ -21,6 +21,7 @@ PREDICTION = "_prediction"
 PROBABILITY = "_probability"
 
 _MAX_TREE_DEPTH = 30
+_IMPURITIES = {"log_loss": "entropy", "squared_error": "variance"}
 _MAX_ROTATED_FEATURES = 512
 _NEGLIGIBLE_VARIANCE = 1e-13
 # Settings that steer a single-machine solver but leave the model as it is.
@@ -113,28 +114,41 @@ def _tweedie(shape, *, power=0.0, alpha=1.0, fit_intercept=True, max_iter=100, t
     # MLlib multiplies the penalty by the mean working weight. Dividing by this is exact for the
     # Poisson (1) and gamma (2) powers, and close for others.
     working_weight = shape.target_mean ** (2 - power)
-    family = {1: "poisson", 2: "gamma"}.get(power)
-    link = {"family": family, "link": "log"} if family else {"family": "tweedie", "variancePower": power, "linkPower": 0}
-    return [
-        regression.GeneralizedLinearRegression(
-            regParam=alpha / working_weight, fitIntercept=fit_intercept, maxIter=max_iter, tol=tol, **link
-        )
-    ]
+    model = regression.GeneralizedLinearRegression(
+        regParam=alpha / working_weight, fitIntercept=fit_intercept, maxIter=max_iter, tol=tol
+    )
+    if family := {1: "poisson", 2: "gamma"}.get(power):
+        return [model.setFamily(family).setLink("log")]
+    return [model.setFamily("tweedie").setVariancePower(power).setLinkPower(0)]
 
 
-def _tree(estimator, shape, *, max_depth=None, min_samples_leaf=1, max_bins=64, random_state=0):
+def _growth(max_depth, min_samples_leaf, max_bins, random_state, criterion=None) -> dict[str, Any]:
+    """The parameters that all tree models share."""
+    impurity = {"impurity": _IMPURITIES.get(criterion, criterion)} if criterion else {}
     depth = min(max_depth or _MAX_TREE_DEPTH, _MAX_TREE_DEPTH)
-    return [estimator(maxDepth=depth, minInstancesPerNode=min_samples_leaf, maxBins=max_bins, seed=random_state)]
+    return dict(maxDepth=depth, minInstancesPerNode=min_samples_leaf, maxBins=max_bins, seed=random_state, **impurity)
+
+
+def _tree(estimator, shape, *, criterion=None, max_depth=None, min_samples_leaf=1, max_bins=64, random_state=0):
+    return [estimator(**_growth(max_depth, min_samples_leaf, max_bins, random_state, criterion))]
 
 
 def _forest(
-    estimator, shape, *, max_features, n_estimators=100, max_depth=None, min_samples_leaf=1, max_bins=32, random_state=0
+    estimator,
+    shape,
+    *,
+    max_features,
+    n_estimators=100,
+    criterion=None,
+    max_depth=None,
+    min_samples_leaf=1,
+    max_bins=32,
+    random_state=0,
 ):
-    per_split = max(1, math.floor(max_features * shape.n_features)) if isinstance(max_features, float) else max_features
-    forest = partial(estimator, numTrees=n_estimators, featureSubsetStrategy=str(per_split or "all"))
-    return _tree(
-        forest, shape, max_depth=max_depth, min_samples_leaf=min_samples_leaf, max_bins=max_bins, random_state=random_state
-    )
+    if isinstance(max_features, float):
+        max_features = max(1, math.floor(max_features * shape.n_features))
+    growth = _growth(max_depth, min_samples_leaf, max_bins, random_state, criterion)
+    return [estimator(numTrees=n_estimators, featureSubsetStrategy=str(max_features or "all"), **growth)]
 
 
 def _boosting(
@@ -151,10 +165,8 @@ def _boosting(
 ):
     if shape.n_classes > 2:
         raise ValueError("Gradient boosting takes two classes only")
-    boosted = partial(estimator, maxIter=n_estimators, stepSize=learning_rate, subsamplingRate=subsample)
-    return _tree(
-        boosted, shape, max_depth=max_depth, min_samples_leaf=min_samples_leaf, max_bins=max_bins, random_state=random_state
-    )
+    growth = _growth(max_depth, min_samples_leaf, max_bins, random_state)
+    return [estimator(maxIter=n_estimators, stepSize=learning_rate, subsamplingRate=subsample, **growth)]
 
 
 def _gaussian_bayes(shape):

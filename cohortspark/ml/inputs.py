@@ -1,7 +1,7 @@
 """From a table's columns to the rows that a model is trained on."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -14,6 +14,7 @@ from cohortspark.functions.names import Names, require_columns
 from cohortspark.functions.wide import all_finite, shifted_and_scaled
 from cohortspark.operators.encoding import Encoder
 from cohortspark.operators.scaling import Scaler
+from cohortspark.session import parallelism
 
 _ROWS_PER_TASK = 10_000
 _LARGE_TASK_ROWS = 1_000_000
@@ -32,6 +33,11 @@ class Inputs:
         scaler = Scaler.fit(table, numeric) if standardize else None
         return cls(require_columns(table, numeric), scaler, Encoder.fit(table, categorical))
 
+    @classmethod
+    def already_standardized(cls, numeric: Sequence[str]) -> "Inputs":
+        """The columns of a matrix that was encoded and scaled before, taken as they are."""
+        return cls(list(numeric), Scaler(dict.fromkeys(numeric, 0.0), dict.fromkeys(numeric, 1.0)), Encoder({}))
+
     @classmethod
     def from_dict(cls, state: dict[str, Any]) -> "Inputs":
         """The reverse of ``dataclasses.asdict``."""
@@ -53,10 +59,13 @@ class Inputs:
 
 @contextmanager
 def held_for_training(rows: DataFrame, n_rows: int) -> Iterator[DataFrame]:
-    """Cache rows for repeated passes. A modest table is spread over just as many cores as it can keep busy."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    """Cache rows for repeated passes, in as many tasks as keep the cores busy: every pass pays for each task."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     if n_rows < cores * _LARGE_TASK_ROWS:
         rows = rows.repartition(min(cores, math.ceil(n_rows / _ROWS_PER_TASK)) or 1)
+    else:
+        rows = rows.coalesce(max(parallelism(spark), n_rows // _LARGE_TASK_ROWS))
     rows.persist()
     try:
         yield rows

@@ -57,7 +57,10 @@ def classification_report(table: DataFrame, label: str, prediction: str) -> Data
 
     def tally(name: Column, hits: Column, support: Column, guessed: Column) -> Column:
         return F.struct(
-            name.cast("string").alias("row_name"), hits.alias("hits"), support.alias("support"), guessed.alias("guessed")
+            name.cast("string").alias("row_name"),
+            hits.alias("hits"),
+            support.alias("support"),
+            guessed.alias("guessed"),
         )
 
     none = F.lit(0)

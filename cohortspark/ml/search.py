@@ -49,7 +49,9 @@ def macro_f1(confusion: np.ndarray) -> float:
     return fmean(2 * hits / count for hits, count in zip(confusion.diagonal(), mentions) if count)
 
 
-def penalty_path(table: DataFrame, features: Sequence[str], label: str, strengths: Sequence[float] = STRENGTHS) -> DataFrame:
+def penalty_path(
+    table: DataFrame, features: Sequence[str], label: str, strengths: Sequence[float] = STRENGTHS
+) -> DataFrame:
     """The ``weight`` of every z-scored feature and the intercept at each ``penalty`` and ``c``, with the objective.
 
     Uses the rows with finite features and a label of 0 or 1, and is empty unless both labels occur.
@@ -61,7 +63,8 @@ def penalty_path(table: DataFrame, features: Sequence[str], label: str, strength
         for candidate, fit in fits.items():
             weights = zip([*features, "intercept"], [*fit.weights, fit.intercept])
             rows += [(candidate.penalty, candidate.c, name, weight, fit.objective) for name, weight in weights]
-    return small_table(table.sparkSession, rows, "penalty string, c double, feature string, weight double, objective double")
+    schema = "penalty string, c double, feature string, weight double, objective double"
+    return small_table(table.sparkSession, rows, schema)
 
 
 def _grid(strengths: Sequence[float]) -> list[Candidate]:

@@ -7,7 +7,8 @@ from cohortspark.functions.lookup import literal_array
 from cohortspark.functions.names import Names, col, cols, require_columns
 from cohortspark.functions.numbers import is_present
 from cohortspark.operators.encoding import Encoder
-from cohortspark.operators.selection import drop_missing
+from cohortspark.operators.selection import drop_missing, select_features
+from cohortspark.workspace import materialize
 
 
 def count_by(table: DataFrame, keys: Names, output: str, counted: str | None = None) -> DataFrame:
@@ -24,11 +25,12 @@ def count_by(table: DataFrame, keys: Names, output: str, counted: str | None = N
 def class_counts(table: DataFrame, targets: Names) -> DataFrame:
     """Per ``target`` and ``class_value``: ``n_rows``, with the target's ``n_classes`` and ``n_missing``."""
     names = require_columns(table, targets)
-    classes = (
+    classes = materialize(
         table.select(*[_present_value(table, name).cast("string").alias(name) for name in names])
         .unpivot([], cols(names), "target", "class_value")
         .groupBy("target", "class_value")
-        .agg(F.count("*").alias("n_rows"))
+        .agg(F.count("*").alias("n_rows")),
+        "classes",
     )
     totals = classes.groupBy("target").agg(
         F.count("class_value").alias("n_classes"),
@@ -44,11 +46,11 @@ def crosstab(table: DataFrame, rows: str, columns: str, empty_cells: bool = True
     ``rows`` may have any number of values. For the empty cells to be listed, ``columns`` must be
     categorical, that is, have few enough values to be one-hot encoded.
     """
-    used = drop_missing(table, [rows, columns])
-    cells = used.groupBy(*cols([rows, columns])).agg(F.count("*").alias("n_rows"))
+    cells = count_by(select_features(table, [rows, columns]), [rows, columns], "n_rows")
     if not empty_cells:
         return cells
-    headings = Encoder.fit(used, columns).categories[columns]
+    cells = materialize(cells, "cells")
+    headings = Encoder.fit(cells, columns).categories[columns]
     zeros = F.map_from_arrays(literal_array(headings, "string"), F.array_repeat(F.lit(0), len(headings)))
     seen = F.map_from_entries(F.collect_list(F.struct(col(columns).cast("string"), "n_rows")))
     line = F.map_zip_with("_seen", zeros, lambda _, count, zero: F.coalesce(count, zero))

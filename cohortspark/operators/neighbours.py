@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,12 +45,12 @@ def two_nearest(
     there are too few targets. With a positive ``slack`` the search skips regions that could improve a
     distance only by that share, so that each is at most ``1 + slack`` times the true one.
     """
-    carried = cols(name for name in queries.columns if name != "point")
+    carried = [name for name in queries.columns if name != "point"]
     reach = 1 / (1 + slack)
     queries = queries.withColumn("query", F.monotonically_increasing_id())
     targets = materialize(_at_most_two_copies(targets), "targets")
     n_targets, width = targets.agg(F.count("*"), F.max(F.array_size("point"))).first()
-    per_task = max(_MIN_QUERIES_PER_TASK, min(n_targets, cell_targets) // 4)
+    per_task = max(_MIN_QUERIES_PER_TASK, min(n_targets // 4, cell_targets))
     search = partial(_search_cells, per_task=per_task, reach=reach)
 
     if n_targets <= cell_targets:
@@ -60,12 +60,12 @@ def two_nearest(
         tree, shards = _plan_cells(targets, n_targets, width, cell_targets)
         targets = materialize(_assign_cells(targets, tree, shards), "placed-targets")
         at_home = materialize(_assign_cells(queries, tree, shards), "placed-queries")
-        first = search(at_home.withColumn("radius", F.lit(math.inf)), targets, cols(at_home.columns))
+        first = search(at_home.withColumn("radius", F.lit(math.inf)), targets, at_home.columns)
         first = materialize(first, "home-distances")
         tree.widen(_leaf_bounds(targets, shards))
         second = search(materialize(_detours(first, tree, shards, reach), "detours"), targets, ["query", "radius"])
         found = _keep_least(first, second.where(F.col("d1") < F.col("radius")))
-    return found.select(*carried, *[F.nullif(name, F.lit(math.inf)).alias(name) for name in ("d1", "d2")])
+    return found.select(*cols(carried), *[F.nullif(name, F.lit(math.inf)).alias(name) for name in ("d1", "d2")])
 
 
 def _at_most_two_copies(targets: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def _assign_cells(rows: DataFrame, tree: Box, shards: int) -> DataFrame:
 
 def _assign_batches(tree: Box, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        cells = np.random.default_rng().integers(shards, size=batch.num_rows)
+        cells = np.arange(batch.num_rows) % shards
         for leaf, rows in tree.homes(as_matrix(batch["point"])):
             cells[rows] += leaf * shards
         yield batch.append_column("cell", pa.array(cells))
@@ -132,27 +132,21 @@ def _search_cells(visits: DataFrame, targets: DataFrame, kept: list[str], per_ta
     lanes = F.broadcast(visits.groupBy("cell").agg(F.ceil(F.count("*") / per_task).alias("lanes")))
     tasks = parallelism(visits.sparkSession)
 
-    def by_lane(rows: DataFrame, lane):
+    def by_lane(rows: DataFrame, lane: Column) -> GroupedData:
         placed = rows.join(lanes, "cell").withColumn("lane", lane).drop("lanes")
         return placed.toDF(*placed.columns).repartition(tasks, "cell", "lane").groupBy("cell", "lane")
 
-    output = visits.select(*kept).schema
-    return (
-        by_lane(visits, F.pmod(F.xxhash64("query"), F.col("lanes")))
-        .cogroup(by_lane(targets, F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))))
-        .applyInArrow(_lane_search(output.names, reach), StructType(list(output)).add("d1", "double").add("d2", "double"))
-    )
-
-
-def _lane_search(kept: list[str], reach: float):
-    def search(visits: pa.Table, targets: pa.Table) -> pa.Table:
-        radii = visits["radius"].to_numpy()
+    def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        radii = visitors["radius"].to_numpy()
         best = np.column_stack([radii, radii])
-        if visits.num_rows and targets.num_rows:
-            best = two_least_distances(as_matrix(visits["point"]), as_matrix(targets["point"]), radii, reach)
-        return pa.table({**{name: visits[name] for name in kept}, "d1": best[:, 0], "d2": best[:, 1]})
-
-    return search
+        if visitors.num_rows and residents.num_rows:
+            best = two_least_distances(as_matrix(visitors["point"]), as_matrix(residents["point"]), radii, reach)
+        return pa.table({**{name: visitors[name] for name in kept}, "d1": best[:, 0], "d2": best[:, 1]})
+
+    in_one_lane = by_lane(visits, F.pmod(F.xxhash64("query"), F.col("lanes")))
+    in_every_lane = by_lane(targets, F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    schema = StructType([visits.schema[name] for name in kept]).add("d1", "double").add("d2", "double")
+    return in_one_lane.cogroup(in_every_lane).applyInArrow(search, schema)
 
 
 def _keep_least(first: DataFrame, closer: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortspark.functions.names import Names, as_list, col, cols, require_columns
 from cohortspark.operators.ranking import running_counts
 from cohortspark.operators.reshape import finite_values
+from cohortspark.operators.skew import for_sketching
 from cohortspark.workspace import small_table
 
 DEFAULT_PERCENTILES = (1, 2, 10, 25, 50)
@@ -65,7 +66,7 @@ def approximate_percentiles(
     groups = cols(require_columns(table, by))
     sketch = F.percentile_approx(col(column), [share / 100 for share in percentiles], round(1 / rank_error))
     return (
-        table.where(col(column).isNotNull())
+        for_sketching(table.where(col(column).isNotNull()))
         .groupBy(*groups)
         .agg(F.count("*").alias("n_values"), sketch.alias("estimate"))
         .withColumn("percentile", F.lit(list(percentiles)))

@@ -54,6 +54,11 @@ def salt(choices: Column | int) -> Column:
     return F.pmod(F.spark_partition_id(), choices)
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The rows in fewer, longer tasks. One task merges all quantile sketches, so there must not be millions."""
+    return rows.coalesce(parallelism(rows.sparkSession))
+
+
 @dataclass(frozen=True)
 class Slices:
     """Ranges of a number or time, numbered 0 to ``last``, that hold about equally many rows."""
@@ -64,17 +69,16 @@ class Slices:
     @classmethod
     def fit(cls, rows: DataFrame, column: str) -> "Slices":
         is_time = isinstance(rows.schema[column].dataType, TimestampNTZType)
-        number = seconds_between(epoch(), col(column)) if is_time else finite_or_null(col(column).cast("double"))
+        if is_time:
+            number = F.when(F.year(col(column)).between(2, 9998), seconds_between(epoch(), col(column)))
+        else:
+            number = finite_or_null(col(column).cast("double"))
+        sample = rows.select(col(column)).sample(_sampling_rate(rows), seed=0).select(number.alias("number"))
         count = _slice_count(rows)
-        cuts = (
-            rows.select(number.alias("number"))
-            .sample(_sampling_rate(rows), seed=0)
-            .approxQuantile("number", [step / count for step in range(1, count)], 0.25 / count)
-        )
+        cuts = for_sketching(sample).approxQuantile("number", [step / count for step in range(1, count)], 0.5 / count)
         if is_time:
-            times = [(EPOCH + timedelta(seconds=cut)).isoformat() for cut in cuts]
-            return cls(literal_array(times, "timestamp_ntz"), len(cuts))
-        return cls(literal_array(cuts, "double"), len(cuts))
+            cuts = [(EPOCH + timedelta(seconds=cut)).isoformat() for cut in cuts]
+        return cls(literal_array(cuts, "timestamp_ntz" if is_time else "double"), len(cuts))
 
     def containing(self, value: Column) -> Column:
         """The value's slice. Equal values share one, and a greater value never has an earlier one."""

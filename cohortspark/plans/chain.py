@@ -19,7 +19,9 @@ logger = logging.getLogger(__name__)
 _STEP_KEYS = {"operator", "inputs", "outputs", "params"}
 
 
-def run_chain_file(spark: SparkSession, settings_path: str, resume: bool = True, stop_after: int | None = None) -> list[Step]:
+def run_chain_file(
+    spark: SparkSession, settings_path: str, resume: bool = True, stop_after: int | None = None
+) -> list[Step]:
     """Run the chain of operators that a JSON settings file describes, skipping finished steps."""
     return run_chain(spark, json.loads(Location(spark, settings_path).read_text()), resume, stop_after)
 

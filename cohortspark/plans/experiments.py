@@ -96,7 +96,7 @@ def run_matrix_experiment(
     train, test = train_test_split(labelled, train_size, "label", seed, key="hadm_id")
     parts = write_tables({"train": train, "test": test}, output_folder)
 
-    predictions = _fit_and_predict(stack(parts, "subset"), Inputs.fit(parts["train"], features, standardize=False))
+    predictions = _fit_and_predict(stack(parts, "subset"), Inputs.already_standardized(features))
     score = _test_auc(predictions)
     write_parquet(small_table(spark, [(score,)], "ROCAUC double"), f"{output_folder}/score.parquet")
     return predictions.withColumn("roc_auc", F.lit(score).cast("double"))

@@ -47,7 +47,7 @@ def ingest_crosswalk(spark: SparkSession, input_path: str, output_path: str) ->
 
 
 def ingest_deliveries(spark: SparkSession, input_path: str, output_folder: str) -> dict[str, DataFrame]:
-    """Load a folder of admission files into ``accepted.parquet``, and the lines that do not fit into ``rejected.parquet``."""
+    """Sort the lines of a folder of admission files into a typed ``accepted.parquet`` and a ``rejected.parquet``."""
     checked = materialize(deliveries.check_lines(deliveries.read_lines(spark, input_path)), "checked-lines")
     outputs = {"accepted": deliveries.accepted_visits(checked), "rejected": deliveries.rejected_lines(checked)}
     return write_tables(outputs, output_folder)

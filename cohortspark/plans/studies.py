@@ -83,7 +83,8 @@ class Study:
     def groups(self, names: Sequence[str] | None = None) -> DataFrame:
         """The stored groups with their types, told apart by ``visit_group``."""
         paths = {group: self.group_path(group) for group in names or GROUPS[self.task]}
-        return stack({group: read_csv(self.hospital.spark, path, LABELLED_VISITS) for group, path in paths.items()}, "visit_group")
+        stored = {group: read_csv(self.hospital.spark, path, LABELLED_VISITS) for group, path in paths.items()}
+        return stack(stored, "visit_group")
 
     def tune(self) -> DataFrame:
         """Run :func:`tune_on_balanced_visits` on the stored cases and controls."""

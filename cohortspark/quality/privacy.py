@@ -91,7 +91,7 @@ def nndr_score(
     discrete: Names,
     percentiles: Sequence[float] = DEFAULT_PERCENTILES,
 ) -> DataFrame:
-    """:func:`nndr` in the layout of :func:`as_score_table`."""
+    """The exact distance ratios of train and holdout records and their quotient, with one column per percentile."""
     return as_score_table(nndr(train, holdout, synthetic, discrete, percentiles))
 
 

@@ -72,7 +72,8 @@ SURVIVED_CONVERTED_COHORT_SQL = f"""
 SELECT hadm_id, subject_id, admittime, dischtime, admission_type, discharge_location, {WHOLE_HOURS_SQL} AS los_hours
 FROM admissions
 WHERE hospital_expire_flag = 0
-    AND hadm_id IN (SELECT hadm_id FROM {CONVERTED_DIAGNOSES_SQL} WHERE regexp_matches(left(converted, 3), 'I25|N18'))"""
+    AND hadm_id IN (
+        SELECT hadm_id FROM {CONVERTED_DIAGNOSES_SQL} WHERE regexp_matches(left(converted, 3), 'I25|N18'))"""
 
 
 def study_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,10 +116,31 @@ def patient_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PATIENT_DEMOGRAPHICS_SQL = f"""
-SELECT * EXCLUDE (anchor_age), anchor_year - anchor_age AS yob, {MIN_VALID_YEAR_SQL} AS min_valid_year, anchor_age AS age
+SELECT * EXCLUDE (anchor_age), anchor_year - anchor_age AS yob, {MIN_VALID_YEAR_SQL} AS min_valid_year,
+    anchor_age AS age
 FROM patients"""
 
 
+def adult_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The admissions of adults with known true years, with demographics and counts of diagnoses and orders."""
+    hospital = Hospital(spark, data_dir)
+    return (
+        hospital.admissions.join(visits.diagnosis_counts(hospital.diagnoses), "hadm_id", "left")
+        .join(visits.medication_counts(hospital.prescriptions), "hadm_id", "left")
+        .withColumn("presc_meds", F.zeroifnull("n_medications"))
+        .transform(cohorts.add_patient_info, hospital.patients)
+        .select("hadm_id", "subject_id", "gender", "age", "yob", "min_valid_year", "dod", "n_diagnoses", "presc_meds")
+    )
+
+
+ADULT_ADMISSIONS_SQL = f"""
+SELECT hadm_id, subject_id, gender, age, yob, min_valid_year, dod, n_diagnoses, coalesce(n_medications, 0) AS presc_meds
+FROM admissions JOIN ({PATIENT_DEMOGRAPHICS_SQL}) USING (subject_id)
+LEFT JOIN {DIAGNOSIS_COUNTS_SQL} USING (hadm_id)
+LEFT JOIN {MEDICATION_COUNTS_SQL} USING (hadm_id)
+WHERE age >= 18 AND min_valid_year IS NOT NULL"""
+
+
 def visit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every admission's stay in fractional and whole hours, and its simple and confirmed death labels."""
     hospital = Hospital(spark, data_dir)
@@ -142,7 +164,8 @@ FROM admissions LEFT JOIN patients USING (subject_id)"""
 def closest_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every admission with its closest standard BMI and blood pressure, where they can be read."""
     hospital = Hospital(spark, data_dir)
-    return vitals.add_standard_vitals(hospital.admissions.select("hadm_id", "subject_id", "admittime"), hospital.readings)
+    starts = hospital.admissions.select("hadm_id", "subject_id", "admittime")
+    return vitals.add_standard_vitals(starts, hospital.readings)
 
 
 CLOSEST_VITALS_SQL = f"""

@@ -84,7 +84,8 @@ def pressure_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRESSURE_PIECES_SQL = """
-WITH used AS (SELECT *, string_split(result_value, '/') AS pieces FROM omr WHERE starts_with(result_name, 'Blood Pressure'))
+WITH used AS (
+    SELECT *, string_split(result_value, '/') AS pieces FROM omr WHERE starts_with(result_name, 'Blood Pressure'))
 SELECT subject_id, chartdate, result_value, place::INT AS piece_no, pieces[place + 1] AS piece
 FROM (SELECT *, unnest(range((SELECT greatest(max(len(pieces)), 1) FROM used))) AS place FROM used)"""
 
@@ -142,7 +143,8 @@ WITH others AS (
     SELECT 'holdout_records' AS table_name, * FROM holdout_records
     UNION ALL SELECT 'synthetic_records', * FROM synthetic_records),
 places AS (
-    SELECT admission_location AS place, row_number() OVER (ORDER BY admission_location NULLS LAST)::INT - 1 AS location_index
+    SELECT admission_location AS place,
+        row_number() OVER (ORDER BY admission_location NULLS LAST)::INT - 1 AS location_index
     FROM (SELECT admission_location FROM others UNION SELECT admission_location FROM train_records))
 SELECT table_name, record_id, {_Z_SCORES_SQL}, location_index
 FROM others JOIN places ON admission_location IS NOT DISTINCT FROM place"""

@@ -27,12 +27,14 @@ FROM prescriptions LEFT JOIN admissions USING (subject_id, hadm_id)"""
 def orders_with_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drug orders with their patient. The id that unidentified patients share is salted once it is hot."""
     hospital = Hospital(spark, data_dir)
-    merged = merge(hospital.prescriptions, hospital.patients, "subject_id", "inner", match_nulls=False, salt_hot_keys=True)
+    orders, patients = hospital.prescriptions, hospital.patients
+    merged = merge(orders, patients, "subject_id", "inner", match_nulls=False, salt_hot_keys=True)
     return merged.select(*_ORDER_COLUMNS, "gender", "anchor_age", "dod")
 
 
 ORDERS_WITH_PATIENT_SQL = """
-SELECT subject_id, hadm_id, starttime, drug, gender, anchor_age, dod FROM prescriptions JOIN patients USING (subject_id)"""
+SELECT subject_id, hadm_id, starttime, drug, gender, anchor_age, dod
+FROM prescriptions JOIN patients USING (subject_id)"""
 
 
 def admissions_with_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,9 @@ def usable_records(spark: SparkSession, data_dir: str, table: str, target: str)
     return keep_finite(read_table(spark, data_dir, table), STUDY_NUMBERS).where(_USABLE[target])
 
 
-def fit_on_records(records: DataFrame, target: str, model_name: str = "LogisticRegression", settings: str = "{}") -> Model:
+def fit_on_records(
+    records: DataFrame, target: str, model_name: str = "LogisticRegression", settings: str = "{}"
+) -> Model:
     """Predict one column of study records from their other numbers, z-scored, and categories."""
     numeric, categorical = ([name for name in names if name != target] for names in (STUDY_NUMBERS, STUDY_CATEGORIES))
     return train_model(records, target, Inputs.fit(records, numeric, categorical), model_name, settings)
@@ -160,7 +162,8 @@ FEATURE_AUCS_SQL = f"""
 SELECT feature, count(*) FILTER (flag = 1) AS n_positive, count(*) FILTER (flag = 0) AS n_negative,
     (avg(mean_rank) FILTER (flag = 1) - (n_positive + 1) / 2) / nullif(n_negative, 0) AS roc_auc
 FROM (
-    SELECT *, rank() OVER (PARTITION BY feature ORDER BY x) + (count(*) OVER (PARTITION BY feature, x) - 1) / 2 AS mean_rank
+    SELECT *,
+        rank() OVER (PARTITION BY feature ORDER BY x) + (count(*) OVER (PARTITION BY feature, x) - 1) / 2 AS mean_rank
     FROM {long_numbers_sql("train_records", "hospital_expire_flag AS flag")} WHERE flag IN (0, 1))
 GROUP BY feature"""
 
@@ -173,5 +176,5 @@ def _experiment(spark: SparkSession, data_dir: str, target: str, model_name: str
     return result
 
 
-def _experiments(spark: SparkSession, data_dir: str, specs: Mapping[str, tuple[str, str, str]]) -> dict[str, Evaluation]:
+def _experiments(spark: SparkSession, data_dir: str, specs: Mapping[str, tuple[str, ...]]) -> dict[str, Evaluation]:
     return dict(zip(specs, map_concurrently(spark, lambda spec: _experiment(spark, data_dir, *spec), specs.values())))

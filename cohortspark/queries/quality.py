@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.operators.reshape import stack
 from cohortspark.operators.selection import keep_finite
-from cohortspark.quality import correlation, privacy
+from cohortspark.quality import association, correlation, privacy
 from cohortspark.quality.constraints import SCORE_COLUMN, rule_scores
 from cohortspark.queries.sql_parts import ALL_FINITE_SQL, NUMBERS_SQL, long_numbers_sql, without_nan_sql
 from cohortspark.sources.hospital import read_table
@@ -77,7 +77,8 @@ SELECT a.feature AS feature_a, b.feature AS feature_b, 'spearman' AS method,
 FROM numbers a JOIN numbers b USING (record_id) GROUP BY ALL
 UNION ALL SELECT fa, fb, 'cramers_v',
     sqrt(greatest(sum(term) - 1, 0) / nullif(least(count(DISTINCT ca), count(DISTINCT cb)) - 1, 0))
-FROM (SELECT *, n / sum(n) OVER (PARTITION BY fa, fb, ca) * n / sum(n) OVER (PARTITION BY fa, fb, cb) AS term FROM cells)
+FROM (SELECT *, n / sum(n) OVER (PARTITION BY fa, fb, ca) * n / sum(n) OVER (PARTITION BY fa, fb, cb) AS term
+    FROM cells)
 GROUP BY ALL
 UNION ALL SELECT * FROM mixed
 UNION ALL SELECT fb, fa, 'correlation_ratio', share FROM mixed"""
@@ -102,7 +103,7 @@ WHERE feature_a < feature_b"""
 def rank_correlation_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated Spearman correlations of all pairs of the train records' numbers."""
     records = keep_finite(read_table(spark, data_dir, "train_records"), STUDY_NUMBERS)
-    return correlation.approximate_spearman(records, STUDY_NUMBERS).where(F.col("feature_a") < F.col("feature_b"))
+    return association.approximate_spearman(records, STUDY_NUMBERS).where(F.col("feature_a") < F.col("feature_b"))
 
 
 def closest_synthetic_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,9 +139,11 @@ coordinates AS (
     SELECT * FROM {long_numbers_sql("used", "side, record_id")}
     UNION ALL SELECT feature || f.category, (c.category = f.category)::DOUBLE, side, record_id
     FROM categories c JOIN (SELECT DISTINCT feature, category FROM categories) f USING (feature)),
-scales AS (SELECT feature, coalesce(nullif(stddev_pop(x), 0), 1) AS scale FROM coordinates WHERE side = 'train' GROUP BY 1),
+scales AS (
+    SELECT feature, coalesce(nullif(stddev_pop(x), 0), 1) AS scale FROM coordinates WHERE side = 'train' GROUP BY 1),
 points AS MATERIALIZED (
-    SELECT side, record_id, list(x / scale ORDER BY feature) AS point FROM coordinates JOIN scales USING (feature) GROUP BY ALL),
+    SELECT side, record_id, list(x / scale ORDER BY feature) AS point
+    FROM coordinates JOIN scales USING (feature) GROUP BY ALL),
 sides AS (
     SELECT side, unnest([1, 2, 10, 25, 50]) AS percentile, min(d[2]) > 0 AS defined,
         unnest(quantile_cont(d[1] / d[2], [0.01, 0.02, 0.1, 0.25, 0.5])) AS ratio

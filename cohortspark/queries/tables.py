@@ -41,7 +41,7 @@ def measurements_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one table of readings for a name's prefix, one for a suffix and one for a full name; list them all."""
     requests = {"startswith": "BMI", "endswith": "(Lbs)", "full_match": "Blood Pressure"}
     readings = read_table(spark, data_dir, "omr")
-    tables = {match_type: selection.retrieve_values(readings, text, match_type) for match_type, text in requests.items()}
+    tables = {match: selection.retrieve_values(readings, text, match) for match, text in requests.items()}
     stored = write_tables(tables, new_folder(spark, "measurements"))
     return union_all(
         stored[match_type]
@@ -88,7 +88,8 @@ def started_orders_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STARTED_ORDERS_BY_ROUTE_SQL = """
-SELECT subject_id, hadm_id, route, count(starttime) AS n_orders FROM prescriptions WHERE route IS NOT NULL GROUP BY ALL"""
+SELECT subject_id, hadm_id, route, count(starttime) AS n_orders
+FROM prescriptions WHERE route IS NOT NULL GROUP BY ALL"""
 
 
 def target_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:

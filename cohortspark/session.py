@@ -15,6 +15,8 @@ _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateSto
 # Results never depend on these; they only make jobs faster or leaner.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile a longer method, and wide projections easily generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }

@@ -1,6 +1,5 @@
 """Comma- and tab-separated files with a header, plain or gzip."""
 
-from collections.abc import Sequence
 from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,30 +40,23 @@ def separator_of(path: str) -> str:
     return "," if "csv" in name_tokens(path)[1:] else "\t"
 
 
-def null_if_missing(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
-    return F.when(~text.isin(*tokens), text)
+def null_if_missing(text: Column) -> Column:
+    return F.when(~text.isin(*MISSING_TOKENS), text)
 
 
 def read_text_columns(
-    spark: SparkSession,
-    path: str,
-    columns: Names = None,
-    missing: Sequence[str] = MISSING_TOKENS,
-    multi_line: bool = True,
+    spark: SparkSession, path: str, columns: Names = None, verbatim: bool = False, multi_line: bool = True
 ) -> DataFrame:
     """Read a file, or a folder of like files, as text. ``columns`` are kept in the file's order.
 
+    An empty field is null, and unless ``verbatim`` so are the other spellings of a missing value.
     Quoted line breaks make a file unsplittable. Pass ``multi_line=False`` for a large plain file
     without them, and many tasks will share it.
     """
-    source = current_version(spark, path).path
-    text = spark.read.options(**_DIALECT).csv(
-        source, sep=separator_of(path), multiLine=multi_line, mode="FAILFAST", enforceSchema=False
-    )
+    text = _read(spark, path, None, multi_line)
     wanted = require_columns(text, columns) or text.columns
-    return text.select(
-        *[null_if_missing(col(name), missing).alias(name) for name in text.columns if name in wanted]
-    )
+    kept = [name for name in text.columns if name in wanted]
+    return text.select(cols(kept) if verbatim else [null_if_missing(col(name)).alias(name) for name in kept])
 
 
 def apply_schema(text: DataFrame, schema: T.StructType) -> DataFrame:
@@ -104,8 +96,7 @@ def read_delimited(
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read what :func:`write_csv` wrote. All text survives, except that empty text becomes null."""
-    text = read_text_columns(spark, path, schema.names, missing=[""])
-    return apply_schema(text, schema).select(*cols(schema.names))
+    return _read(spark, path, schema, multi_line=True)
 
 
 def write_csv(table: DataFrame, path: str) -> None:
@@ -123,3 +114,10 @@ def write_csv_parts(table: DataFrame, folder: str, separator: str = ",", gzip: b
     readable.write.options(**_DIALECT).csv(
         folder, sep=separator, emptyValue="", quoteAll=quote_all, compression="gzip" if gzip else "none"
     )
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType | None, multi_line: bool) -> DataFrame:
+    """Fails on a record that does not fit, and on a file whose header differs from the others' or the schema."""
+    source, separator = current_version(spark, path).path, separator_of(path)
+    reader = spark.read.options(**_DIALECT)
+    return reader.csv(source, schema, separator, multiLine=multi_line, mode="FAILFAST", enforceSchema=False)

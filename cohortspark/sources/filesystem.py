@@ -51,6 +51,10 @@ class Location:
         if not self._files.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not rename {self.path} to {target.path}")
 
+    def remove(self) -> None:
+        """Only for folders that this run has created itself."""
+        self._files.delete(self._hadoop_path, True)
+
     def write_text(self, text: str) -> None:
         stream = self._files.create(self._hadoop_path, False)
         try:

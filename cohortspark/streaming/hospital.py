@@ -58,7 +58,8 @@ class MedicationCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.counts = KeyedTable(self.folder / "counts", StructType.fromDDL("hadm_id long, n_medications long"), "hadm_id")
+        schema = StructType.fromDDL("hadm_id long, n_medications long")
+        self.counts = KeyedTable(self.folder / "counts", schema, "hadm_id")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return medication_counts(rows)

@@ -20,7 +20,8 @@ class RuleMonitor(StreamJob):
         super().__init__(spark, folder)
         self._rule = rule
         self.quarantine = AppendTable(self.folder / "quarantine", STUDY_RECORDS)
-        self.scores = AppendTable(self.folder / "scores", StructType.fromDDL("n_rows long, n_violations long, score double"))
+        schema = StructType.fromDDL("n_rows long, n_violations long, score double")
+        self.scores = AppendTable(self.folder / "scores", schema)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return check_rules(rows, {"obeys": self._rule})

@@ -2,15 +2,20 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cohortspark.sources.filesystem import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_materialized: list[Location] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -44,10 +49,25 @@ def materialize(table: DataFrame, label: str) -> DataFrame:
     """
     spark = table.sparkSession
     path = new_folder(spark, label)
-    table.write.parquet(path)
+    table.write.mode("errorifexists").parquet(path)
+    _materialized.append(Location(spark, path))
     return spark.read.schema(table.schema).parquet(path)
 
 
+@contextmanager
+def clearing_intermediates() -> Iterator[None]:
+    """On leaving, remove the tables that :func:`materialize` wrote meanwhile, and nothing else.
+
+    Use it around a whole job that stores its results. DataFrames made in the block may read these tables.
+    """
+    earlier = len(_materialized)
+    try:
+        yield
+    finally:
+        while len(_materialized) > earlier:
+            _materialized.pop().remove()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A report-sized table, handed over as Arrow so that reading it needs no Python worker."""
     if isinstance(schema, str):

@@ -90,14 +90,17 @@ def test_a_chain_runs_from_the_command_line(spark, chain, command, tmp_path):
 
 def test_an_operator_runs_from_the_command_line(spark, command, tmp_path):
     table("`Blood Pressure_0` string", ("120",), ("90",)).write.parquet(str(tmp_path / "in"))
-    command("domain_constraint", "--inputs", tmp_path / "in", "--outputs", tmp_path / "out", "--rule", "Blood Pressure_0 > 100")
+    paths = ["--inputs", tmp_path / "in", "--outputs", tmp_path / "out"]
+    command("domain_constraint", *paths, "--rule", "Blood Pressure_0 > 100")
     assert spark.read.parquet(str(tmp_path / "out")).first().asDict() == {"Domain Constraint Score": 0.5}
 
 
 def test_a_job_runs_from_the_command_line(spark, command, tmp_path):
     switches = [f"--no-with-{group}" for group in ("readings", "admissions", "demographics")]
-    command("disease_cohort", "--data-path", data_dir("sf0.001"), "--output-path", tmp_path / "out", "--icd-code", "N18", *switches)
-    assert spark.read.parquet(str(tmp_path / "out")).columns == ["subject_id", "hadm_id", "n_diagnoses", "n_medications"]
+    paths = ["--data-path", data_dir("sf0.001"), "--output-path", tmp_path / "out"]
+    command("disease_cohort", *paths, "--icd-code", "N18", *switches)
+    cohort = spark.read.parquet(str(tmp_path / "out"))
+    assert cohort.columns == ["subject_id", "hadm_id", "n_diagnoses", "n_medications"] and not cohort.isEmpty()
 
 
 def test_options_are_parsed_by_their_types():

@@ -71,7 +71,8 @@ def test_conversion_takes_the_first_line_even_without_a_target(hospital):
 
 def test_the_disease_cohort_from_a_raw_export(hospital):
     cohort = cohorts.disease_cohort(hospital)
-    assert rows_of(cohort.select("subject_id", "hadm_id", "min_valid_year", "los_hours", "n_diagnoses", "bmi", "n_medications")) == [
+    shown = ("subject_id", "hadm_id", "min_valid_year", "los_hours", "n_diagnoses", "bmi", "n_medications")
+    assert rows_of(cohort.select(*shown)) == [
         (1, 10, 2156, 2.5, 1, 26.0, 2),
         (1, 11, 2156, 216.0, 3, 26.0, None),
         (3, 11, None, None, 3, None, None),
@@ -145,7 +146,8 @@ def test_readmission_boundaries_and_overlaps(any_skew):
         for patient, history in enumerate(histories)
         for place, (start, end, group) in enumerate(history)
     ]
-    stays = table("hadm_id long, subject_id long, admittime timestamp_ntz, dischtime timestamp_ntz", *[v[:4] for v in visits[::-1]])
+    schema = "hadm_id long, subject_id long, admittime timestamp_ntz, dischtime timestamp_ntz"
+    stays = table(schema, *[visit[:4] for visit in reversed(visits)])
     assert rows_of(label_readmissions(stays)) == [visit for visit in visits if visit[-1]]
 
 

@@ -35,7 +35,8 @@ def test_strict_casts_keep_values_and_nulls(any_mode):
         (2**62 + 1, " 1.5", 3.0, date(2021, 3, 28), "7.0"),
         (None, None, math.nan, None, None),
     )
-    cast = features.cast_columns(source, {"id": "str", "a b.c": "float", "n": "int", "d": "datetime64[ns]", "i": "int32"})
+    types = {"id": "str", "a b.c": "float", "n": "int", "d": "datetime64[ns]", "i": "int32"}
+    cast = features.cast_columns(source, types)
     assert [kind for _, kind in cast.dtypes] == ["string", "double", "bigint", "timestamp_ntz", "int"]
     assert rows_of(cast) == [(None,) * 5, (str(2**62 + 1), 1.5, 3, datetime(2021, 3, 28), 7)]
 
@@ -75,7 +76,9 @@ def test_day_numbers():
 
 def test_stays_are_truncated_toward_zero(any_mode):
     start = datetime(2021, 3, 28, 1)
-    spans = table("a timestamp_ntz, b timestamp_ntz", *[(start, start + timedelta(hours=h)) for h in (2.5, 2.49, -1.2001)])
+    ends = [start + timedelta(hours=hours) for hours in (2.5, 2.49, -1.2001)]
+    spans = table("a timestamp_ntz, b timestamp_ntz", *[(start, end) for end in ends])
+    assert column(features.engineer_feature(spans, "b", "a", "subtract"), 2) == [end - start for end in ends]
     measures = (whole_hours_between, hours_between, whole_seconds_between)
     measured = spans.select(*[measure(F.col("a"), F.col("b")) for measure in measures])
     assert column(measured) == [3, 2, 0]

@@ -14,7 +14,8 @@ def test_ties_count_half_and_unusable_rows_are_left_out(any_mode):
     rows = [(0, 0.1), (0, 0.4), (1, 0.4), (1, 0.8), (2, 0.9), (None, 0.9), (0, math.nan), (0, None)]
     scored = table("y int, `s.1` double", *rows)
     assert rows_of(metrics.roc_auc(scored, "s.1", "y")) == [("s.1", 2, 2, 0.875)]
-    assert rows_of(metrics.roc_curve(scored, "s.1", "y")) == [(0.1, 2, 2, 1, 1), (0.4, 2, 1, 1, 0.5), (0.8, 1, 0, 0.5, 0)]
+    curve = rows_of(metrics.roc_curve(scored, "s.1", "y"))
+    assert curve == [(0.1, 2, 2, 1, 1), (0.4, 2, 1, 1, 0.5), (0.8, 1, 0, 0.5, 0)]
 
 
 def test_the_area_equals_the_share_of_won_pairs(any_skew):

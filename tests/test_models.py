@@ -49,7 +49,8 @@ def test_multinomial_regression_reaches_the_optimum(spark):
     train, test = records("train", "admission_type"), records("holdout", "admission_type")
     test = test[test.admission_type.isin(train.admission_type)]
     x, x_test = designs(train, test, "admission_type")
-    expected = brute_force.softmax(x_test @ brute_force.multinomial_weights(x, pd.get_dummies(train.admission_type).values))
+    is_class = pd.get_dummies(train.admission_type).to_numpy()
+    expected = brute_force.softmax(x_test @ brute_force.multinomial_weights(x, is_class))
     found = result(spark, queries.holdout_admission_type).sort_values(["record_id", "class_value"])
     np.testing.assert_allclose(found.probability, expected.ravel(), atol=5e-4)
     assert found[found.is_true].class_value.tolist() == test.admission_type.tolist()
@@ -89,7 +90,8 @@ def test_named_models_beat_guessing(spark):
 
 
 def test_training_on_synthetic_records_is_scored_like_training_on_real_ones(spark):
-    test, found = records("holdout", DEATH_FLAG), result(spark, queries.synthetic_training_utility).set_index("trained_on")
+    test = records("holdout", DEATH_FLAG)
+    found = result(spark, queries.synthetic_training_utility).set_index("trained_on")
     for name in ("train", "synthetic"):
         source = records(name, DEATH_FLAG)
         expected = [len(source), len(test), brute_force.auc(test[DEATH_FLAG], mortality_chances(source, test))]

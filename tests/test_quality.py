@@ -7,7 +7,7 @@ import pytest
 from cohortspark.operators import neighbours
 from cohortspark.operators.box_tree import two_least_distances
 from cohortspark.operators.neighbours import two_nearest
-from cohortspark.quality import correlation, privacy
+from cohortspark.quality import association, correlation, privacy
 from cohortspark.quality.constraints import constraint_score
 from cohortspark.queries import quality as queries
 from tests import brute_force
@@ -100,7 +100,8 @@ def test_the_estimated_distance_ratios_are_close_to_the_exact_ones(spark):
 
 
 def correlations(source, discrete):
-    return {(row.feature_a, row.feature_b): row.correlation for row in correlation.mixed_correlations(source, discrete).collect()}
+    pairs = correlation.mixed_correlations(source, discrete).collect()
+    return {(row.feature_a, row.feature_b): row.correlation for row in pairs}
 
 
 def test_known_correlations(any_mode):
@@ -142,21 +143,22 @@ def skewed_numbers(size: int) -> pd.DataFrame:
 
 
 def test_ranks_that_are_too_many_to_broadcast_give_the_same_result(spark, monkeypatch, any_skew):
-    monkeypatch.setattr(correlation, "MAX_BROADCAST_RANKS", 10)
+    monkeypatch.setattr(association, "MAX_BROADCAST_RANKS", 10)
     numbers = skewed_numbers(2000).drop(columns="flat")
     expected = numbers.rank().corr()
-    for row in correlation.spearman(spark.createDataFrame(numbers), list(numbers)).collect():
+    for row in association.spearman(spark.createDataFrame(numbers), list(numbers)).collect():
         assert row.correlation == pytest.approx(expected.loc[row.feature_a, row.feature_b])
 
 
 def test_estimated_rank_correlations_cope_with_ties_and_tails(spark):
     numbers = skewed_numbers(30_000)
     expected, source = numbers.rank().corr(), spark.createDataFrame(numbers)
-    for row in correlation.approximate_spearman(source, list(numbers)).collect():
+    for row in association.approximate_spearman(source, list(numbers)).collect():
         exact = expected.loc[row.feature_a, row.feature_b]
         assert row.n_rows == 30_000
         assert row.correlation == (None if math.isnan(exact) else pytest.approx(exact, abs=0.002))
-    assert {row[2:] for row in correlation.approximate_spearman(source.limit(0), list(numbers)).collect()} == {(0, None)}
+    of_no_rows = association.approximate_spearman(source.limit(0), list(numbers))
+    assert {row[2:] for row in of_no_rows.collect()} == {(0, None)}
 
 
 @pytest.mark.parametrize(

@@ -13,7 +13,9 @@ def labelled(**sizes):
     return table("id long, label string", *enumerate(labels))
 
 
-@pytest.mark.parametrize(("n", "share", "expected"), [(0, 0.7, 0), (1, 0.7, 0), (90, 0.7, 63), (300_001, 0.7, 210_000), (50, 50, 50)])
+@pytest.mark.parametrize(
+    ("n", "share", "expected"), [(0, 0.7, 0), (1, 0.7, 0), (90, 0.7, 63), (300_001, 0.7, 210_000), (50, 50, 50)]
+)
 def test_sizes_are_exact(spark, n, share, expected):
     train, test = train_test_split(spark.range(n), share, key="id")
     assert (train.count(), test.count(), train.intersect(test).count()) == (expected, n - expected, 0)
@@ -60,7 +62,8 @@ def test_impossible_sizes_are_refused(spark, size):
 
 
 def test_undersampling_keeps_all_cases(spark):
-    rows = spark.range(1000).selectExpr("id", "CASE WHEN id < 70 THEN 1 WHEN id < 900 THEN 0 WHEN id < 950 THEN 2 END AS y")
+    label = F.expr("CASE WHEN id < 70 THEN 1 WHEN id < 900 THEN 0 WHEN id < 950 THEN 2 END")
+    rows = spark.range(1000).withColumn("y", label)
     assert Counter(row.y for row in undersample(rows, "y", key="id").collect()) == {0: 70, 1: 70}
     assert Counter(row.y for row in undersample(rows.drop("id"), "y").collect()) == {0: 70, 1: 70}
     assert undersample(rows.where("id >= 70"), "y", key="id").isEmpty()

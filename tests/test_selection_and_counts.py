@@ -29,7 +29,8 @@ def test_only_null_and_nan_are_missing():
 )
 def test_names_are_matched_literally(text, match_type, expected):
     names = ["BMI", "BMI (kg/m2)", "bmi (kg/m2)", " BMI", None]
-    found = selection.retrieve_values(table("result_name string, result_value string", *zip(names, "abcde")), text, match_type)
+    readings = table("result_name string, result_value string", *zip(names, "abcde"))
+    found = selection.retrieve_values(readings, text, match_type)
     assert found.columns == [text]
     assert rows_of(found) == list(zip(expected))
 
@@ -40,7 +41,8 @@ def test_an_unknown_match_type_is_refused():
 
 
 def test_unique_ids():
-    diagnoses = table("id int, code string", (1, "I509"), (1, "4280"), (2, "I25"), (None, "I50"), (3, "i50"), (4, "428"))
+    coded = [(1, "I509"), (1, "4280"), (2, "I25"), (None, "I50"), (3, "i50"), (4, "428")]
+    diagnoses = table("id int, code string", *coded)
     assert rows_of(selection.find_unique_ids(diagnoses, ["I50", "428"], "code", "id", 3)) == [(1,), (4,)]
     assert rows_of(selection.find_unique_ids(diagnoses, ["I50", "428"], "code", "id")) == [(4,)]
 

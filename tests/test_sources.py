@@ -16,7 +16,7 @@ from cohortspark.sources.hospital import Hospital
 from cohortspark.sources.parquet import read_parquet, write_parquet
 from cohortspark.sources.publish import withdraw
 from cohortspark.sources.vocabularies import read_vocabularies
-from cohortspark.workspace import new_folder, shared_folder
+from cohortspark.workspace import clearing_intermediates, materialize, new_folder, shared_folder
 from tests.support import rows_of, table
 
 
@@ -76,7 +76,8 @@ def test_other_types_and_empty_tables_survive_a_round_trip(spark, tmp_path):
 
 
 def test_the_crosswalk_keeps_its_order_and_codes(spark, tmp_path):
-    text = 'diagnosis_code\tdiagnosis_description\ticd9cm\ticd10cm\n038\t"É\tI\n""X"" "\t0389\tNA\n\t\t\t\n038\tB\t038\tA41\n'
+    text = "diagnosis_code\tdiagnosis_description\ticd9cm\ticd10cm\n"
+    text += '038\t"É\tI\n""X"" "\t0389\tNA\n\t\t\t\n038\tB\t038\tA41\n'
     stored = ingest_crosswalk(spark, put(tmp_path / "map.txt", text), str(tmp_path / "map.parquet"))
     assert rows_of(stored) == [(1, "038", 'é\ti\n"x" ', "0389", None), (2, *[None] * 4), (3, "038", "b", "038", "A41")]
     for name in ("map.txt", "map.parquet"):
@@ -117,7 +118,9 @@ def test_a_failed_rewrite_leaves_the_old_table(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("renames_before_the_stop", "rows_found"), [(0, 10), (1, 10), (2, 4)])
-def test_a_stop_during_the_swap_leaves_a_complete_table(spark, tmp_path, monkeypatch, renames_before_the_stop, rows_found):
+def test_a_stop_during_the_swap_leaves_a_complete_table(
+    spark, tmp_path, monkeypatch, renames_before_the_stop, rows_found
+):
     path = str(tmp_path / "t")
     stored = write_parquet(spark.range(10), path)
     rename, allowed = Location.rename_to, iter(range(renames_before_the_stop))
@@ -143,8 +146,18 @@ def test_only_published_outputs_are_withdrawn(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.iterdir()) == ["_versions", "theirs.csv"]
 
 
+def test_a_job_clears_its_own_intermediates_and_nothing_else(spark):
+    earlier = materialize(spark.range(3), "earlier")
+    with clearing_intermediates():
+        passing = materialize(earlier, "passing")
+        output = write_parquet(passing, new_folder(spark, "output"))
+    assert not any(Location(spark, file).exists() for file in passing.inputFiles())
+    assert earlier.count() == output.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:/work/"}, sparkContext=context)) == "hdfs:/work"
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:/work/"}, sparkContext=context)
+    assert shared_folder(configured) == "hdfs:/work"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))

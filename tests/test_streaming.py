@@ -24,9 +24,9 @@ from tests.support import assert_matches_sql, data_dir, rows_of, run_sql, settin
 SCALE = "sf0.001"
 
 
-def run_through_a_crash(make_job, inbox: Path):
+def run_through_a_crash(spark, folder: Path, job_class, *arguments):
     """Deliver the shuffled table in three files, and crash after the second is stored but not yet committed."""
-    job = make_job()
+    job, inbox = job_class(spark, str(folder / "job"), *arguments), folder / "inbox"
     rows = pq.read_table(f"{data_dir(SCALE)}/{job.source_table}.parquet")
     parts = np.array_split(np.random.default_rng(0).permutation(len(rows)), 3)
     inbox.mkdir()
@@ -46,7 +46,7 @@ def run_through_a_crash(make_job, inbox: Path):
             job.catch_up(str(inbox), files_per_batch=1)
         pq.write_table(rows.take(parts[2]), inbox / "late.parquet")
         os.utime(inbox / "late.parquet", (1e9, 1e9))
-        resumed = make_job()
+        resumed = job_class(spark, str(folder / "job"), *arguments)
         resumed.catch_up(str(inbox))
     return resumed
 
@@ -62,19 +62,19 @@ def run_through_a_crash(make_job, inbox: Path):
 )
 def test_maintained_tables(spark, tmp_path, job_class, needs_data, sql):
     folder = data_dir(SCALE)
-    job = run_through_a_crash(lambda: job_class(spark, str(tmp_path / "job"), *[folder] * needs_data), tmp_path / "inbox")
+    job = run_through_a_crash(spark, tmp_path, job_class, *[folder] * needs_data)
     assert_matches_sql(job.result().select(*run_sql(sql, folder).column_names), sql, folder)
 
 
 def test_every_vital_reading_is_typed_or_quarantined_once(spark, tmp_path):
-    job = run_through_a_crash(lambda: Vitals(spark, str(tmp_path / "job")), tmp_path / "inbox")
+    job = run_through_a_crash(spark, tmp_path, Vitals)
     assert_matches_sql(job.result(), streams.TYPED_VITALS_SQL, data_dir(SCALE))
     vital = spark.read.parquet(str(tmp_path / "inbox")).where("result_name RLIKE '^(BMI|Blood Pressure)'")
     assert job.quarantine.read().count() == vital.count() - job.result().count() > 0
 
 
 def test_every_violation_is_counted_and_quarantined_once(spark, tmp_path):
-    job = run_through_a_crash(lambda: RuleMonitor(spark, str(tmp_path / "job"), streams.PLAUSIBLE_RECORD), tmp_path / "inbox")
+    job = run_through_a_crash(spark, tmp_path, RuleMonitor, streams.PLAUSIBLE_RECORD)
     assert_matches_sql(job.result(), streams.RUNNING_RULE_SCORE_SQL, data_dir(SCALE))
     violations = [row.record_id for row in job.quarantine.read().collect()]
     assert len(violations) == len(set(violations)) == job.result().first().n_violations > 0
@@ -84,15 +84,18 @@ def test_every_record_is_scored_once_with_the_stored_model(spark, tmp_path):
     train_path, model_path = str(tmp_path / "train"), str(tmp_path / "model")
     usable_records(spark, data_dir(SCALE), "train_records", DEATH_FLAG).write.parquet(train_path)
     model = train_and_store(spark, train_path, model_path, DEATH_FLAG, exclude="record_id")
-    assert set(json.loads((tmp_path / "model" / "model.json").read_text())["inputs"]) == {"numeric", "scaler", "encoder"}
-    job = run_through_a_crash(lambda: RecordScoring(spark, str(tmp_path / "job"), model_path), tmp_path / "inbox")
+    description = json.loads((tmp_path / "model" / "model.json").read_text())
+    assert set(description["inputs"]) == {"numeric", "scaler", "encoder"}
+    job = run_through_a_crash(spark, tmp_path, RecordScoring, model_path)
     expected = model.predict(spark.read.parquet(str(tmp_path / "inbox")))
-    assert rows_of(job.result()) == rows_of(expected.selectExpr("record_id", "probabilities IS NOT NULL", "probabilities[1]"))
+    scores = expected.selectExpr("record_id", "probabilities IS NOT NULL", "probabilities[1]")
+    assert rows_of(job.result()) == rows_of(scores)
 
 
 def test_jobs_have_a_result_before_anything_arrives(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
-    assert rows_of(RuleMonitor(spark, str(tmp_path / "a"), "bmi > 0").catch_up(str(tmp_path / "inbox"))) == [(0, 0, None)]
+    monitor = RuleMonitor(spark, str(tmp_path / "a"), "bmi > 0")
+    assert rows_of(monitor.catch_up(str(tmp_path / "inbox"))) == [(0, 0, None)]
     assert MedicationCounts(spark, str(tmp_path / "b")).catch_up(str(tmp_path / "inbox")).isEmpty()
 
 

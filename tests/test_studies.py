@@ -9,7 +9,12 @@ import pytest
 from cohortspark.clinical.cohorts import disease_cohort
 from cohortspark.ml.search import STRENGTHS
 from cohortspark.plans import studies
-from cohortspark.plans.experiments import MORTALITY_CATEGORIES, MORTALITY_NUMBERS, predict_mortality, run_matrix_experiment
+from cohortspark.plans.experiments import (
+    MORTALITY_CATEGORIES,
+    MORTALITY_NUMBERS,
+    predict_mortality,
+    run_matrix_experiment,
+)
 from cohortspark.plans.studies import Study, run_study, tune_on_balanced_visits
 from cohortspark.queries import cohorts as cohort_queries
 from cohortspark.queries import studies as queries
@@ -81,7 +86,10 @@ def cross_validated_f1(x, y, folds, c, penalty) -> float:
 
 @pytest.mark.parametrize(
     ("task", "groups_sql", "strengths"),
-    [("mortality", queries.MORTALITY_GROUPS_SQL, STRENGTHS), ("readmission", queries.READMISSION_GROUPS_SQL, STRENGTHS[:-1])],
+    [
+        ("mortality", queries.MORTALITY_GROUPS_SQL, STRENGTHS),
+        ("readmission", queries.READMISSION_GROUPS_SQL, STRENGTHS[:-1]),
+    ],
     ids=["mortality", "readmission"],
 )
 def test_the_search_picks_the_best_candidate(spark, tmp_path, task, groups_sql, strengths):
@@ -98,7 +106,8 @@ def test_the_search_picks_the_best_candidate(spark, tmp_path, task, groups_sql,
     x = brute_force.design(encoded, encoded, numeric=encoded.columns)
     folder = tmp_path / f"{task}_I50_gap14_v2.0"
     searched = pd.read_parquet(folder / "search.parquet")
-    expected = [cross_validated_f1(x[is_train], y[is_train], kept.fold[is_train], row.c, row.penalty) for row in searched.itertuples()]
+    training = x[is_train], y[is_train], kept.fold[is_train]
+    expected = [cross_validated_f1(*training, row.c, row.penalty) for row in searched.itertuples()]
     assert sorted(set(searched.c)) == list(strengths)
     np.testing.assert_allclose(searched.cv_f1, expected, atol=0.01)
     assert searched[searched.is_best].values.tolist() == [[best.best_c, best.best_penalty, searched.cv_f1.max(), True]]
@@ -126,7 +135,8 @@ def test_a_later_run_starts_from_the_stored_groups(spark, labelled_study):
     assert labelled_study.groups(["invalid"]).isEmpty()
 
     def rerun(**options):
-        return run_study(spark, "/no/data/here", labelled_study.output_folder, "readmission", disease="I50|N18", **options)
+        output = labelled_study.output_folder
+        return run_study(spark, "/no/data/here", output, "readmission", disease="I50|N18", **options)
 
     assert rows_of(rerun(gap_days=30, reuse_groups=True, tune=False)) == rows_of(labelled_study.groups())
     with pytest.raises(FileNotFoundError):
