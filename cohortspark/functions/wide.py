@@ -31,12 +31,17 @@ def shifted_and_scaled(name: str, shift: float | None, scale: float) -> Column:
 
 def indicator(name: str, texts: Iterable[str | None]) -> Column:
     """1.0 where the column, as text, is one of ``texts``, which may include null; else 0.0."""
-    tests = [f"string({quoted(name)}) <=> {_text(text)}" for text in texts]
+    tests = [f"string({_column(name)}) <=> {_text(text)}" for text in texts]
     return F.expr(f"double({' OR '.join(tests)})")
 
 
+def _column(name: str) -> str:
+    """Spark replaces ``${...}`` in SQL text by a setting, even between backticks."""
+    return f"IDENTIFIER({_text(quoted(name))})" if "${" in name else quoted(name)
+
+
 def _double(name: str) -> str:
-    return f"double({quoted(name)})"
+    return f"double({_column(name)})"
 
 
 def _is_finite(name: str) -> str:

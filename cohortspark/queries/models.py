@@ -148,7 +148,7 @@ STAY_ROC_CURVE_SQL = f"""
 SELECT *, tp / nullif(max(tp) OVER (), 0) AS tpr, fp / nullif(max(fp) OVER (), 0) AS fpr FROM (
     SELECT DISTINCT threshold, sum(flag) OVER higher::BIGINT AS tp, sum(1 - flag) OVER higher::BIGINT AS fp
     FROM (
-        SELECT trunc({STAY_SECONDS_SQL})::BIGINT AS threshold, hospital_expire_flag AS flag
+        SELECT date_sub('second', admittime, dischtime) AS threshold, hospital_expire_flag AS flag
         FROM admissions WHERE dischtime IS NOT NULL AND hospital_expire_flag IN (0, 1))
     WINDOW higher AS (ORDER BY threshold DESC))"""
 

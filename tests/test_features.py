@@ -122,6 +122,7 @@ def test_one_hot_names_order_and_storage(tmp_path):
     assert stored.columns == ["id", "t_EW EMER.", "t_URGENT", "t_URGENT ", "t_Urgent__2", "t_é`'${x}\\", "t_nan"]
     assert [row[1:].index(1.0) for row in rows_of(stored)] == [3, 1, 0, 2, 5, 5, 4]
     assert {sum(row[1:]) for row in rows_of(stored)} == {1.0}
+    assert list(Scaler.fit(stored, stored.columns[1:]).means.values()) == pytest.approx([1 / 7] * 5 + [2 / 7])
 
 
 def test_numeric_categories_are_ordered_by_value():
