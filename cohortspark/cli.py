@@ -31,6 +31,7 @@ JOBS = {
     "study_cohort": cohorts.build_study_cohort,
     "visit_features": cohorts.build_visit_features,
     "compare_diseases": cohorts.compare_diseases,
+    "feasibility": cohorts.report_feasibility,
     "feature_matrix": experiments.build_feature_matrix,
     "matrix_experiment": experiments.run_matrix_experiment,
     "mortality_experiment": experiments.run_mortality_experiment,

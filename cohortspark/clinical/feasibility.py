@@ -17,6 +17,8 @@ from cohortspark.sources.hospital import Hospital
 from cohortspark.sources.schemas import DEATH_FLAG
 from cohortspark.workspace import materialize, small_table
 
+USUAL_GAPS = (7, 14, 30)
+
 # 2^14 registers give a standard error of 0.8%, and near-exact counts up to about 1,500.
 _SKETCH_BITS = 14
 
@@ -51,7 +53,7 @@ def summarize_diseases(visits: DataFrame, crosswalk: DataFrame, diseases: Sequen
 
 
 def readmission_task_sizes(
-    hospital: Hospital, diseases: Sequence[str] = icd.STUDIED_DISEASES, gaps: Sequence[int] = (7, 14, 30)
+    hospital: Hospital, diseases: Sequence[str] = icd.STUDIED_DISEASES, gaps: Sequence[int] = USUAL_GAPS
 ) -> DataFrame:
     """Per disease and gap in days, the cases, controls and redundant visits of its converted cohort."""
     members = (

@@ -1,7 +1,6 @@
 """Diagnosis codes in two versions, and the crosswalk between them.
 
-Codes compare exactly: case and spaces matter, and null matches nothing. The crosswalk is joined without
-a hint, so Spark broadcasts it after checking its size.
+Codes compare exactly: case and spaces matter, and null matches nothing.
 """
 
 from collections.abc import Sequence
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.lookup import literal_array
 from cohortspark.functions.names import col
+from cohortspark.workspace import lookup_table
 
 ROOT_LENGTH = 3
 # ICD-10 roots of heart failure, coronary artery disease, chronic kidney disease and obstructive lung disease.
@@ -30,7 +30,7 @@ def code_sets(crosswalk: DataFrame, diseases: Sequence[str], by_root: bool = Tru
     With ``by_root`` all codes are cut to their roots first, so a longer disease code matches nothing.
     """
     old, new = (_code(name, by_root) for name in ("icd9cm", "icd10cm"))
-    return (
+    return lookup_table(
         crosswalk.withColumn("disease", F.explode(literal_array(diseases, "string")))
         .where(new.startswith(F.col("disease")))
         .select("disease", F.explode(F.array(old, new)).alias("code"))
@@ -93,4 +93,4 @@ def _code(name: str, by_root: bool) -> Column:
 
 def _first_matches(crosswalk: DataFrame, code_column: str) -> DataFrame:
     first_target = F.min_by("icd10cm", "line_no").alias("target_code")
-    return crosswalk.groupBy(col(code_column).alias("listed_code")).agg(first_target)
+    return lookup_table(crosswalk.groupBy(col(code_column).alias("listed_code")).agg(first_target))

@@ -22,6 +22,7 @@ from cohortspark.session import parallelism
 DIRECTIONS = ("nearest", "backward", "forward")
 
 _AT = "_asof_at"
+_LEFT = "_asof_left"
 _ROW = "_asof_row"
 _SERIES = "_asof_series"
 _SLICE = "_asof_slice"
@@ -77,7 +78,7 @@ def match_in_time(
     Each holds a whole right row, or null if there is none or the left time is null. Equal times match,
     and of two equally distant times the earlier wins. Among right rows of one time the least by
     ``tie_break`` wins, nulls last; by default that is all their columns in order. Without ``on``, all
-    rows share one timeline.
+    rows share one timeline. All columns of both sides are shuffled, so select those that you need first.
 
     Args:
         series: A right column that tells apart the kinds of rows that ``matches`` ask for.
@@ -90,37 +91,16 @@ def match_in_time(
     tie_order = _nulls_last(ties)
 
     seekers = _on_timeline(left, left_time)
+    kind, right_row = col(series) if series else F.lit(""), F.struct(*cols(fields))
     candidates = _on_timeline(right, right_time).where(F.isnotnull(_AT))
-    candidates = candidates.select(
-        *cols(keys),
-        (col(series) if series else F.lit("")).alias(_SERIES),
-        _AT,
-        F.struct(*cols(fields)).alias(_ROW),
-    )
-    load = seekers if left_source is None else _on_timeline(left_source, left_time)
-    load = load.select(*cols(keys), _AT).union(candidates.select(*cols(keys), _AT))
-    if keys:
-        is_hot = hot_key_filter(load, keys)
-        shared_key = {key: col(key).cast(load.schema[key].dataType) for key in keys}
-    else:
-        is_hot = F.lit(True)
-        shared_key = {_UNDATED: F.isnull(_AT)}
-    seekers, candidates = seekers.withColumns(shared_key), candidates.withColumns(shared_key)
-
-    if is_hot is None:
-        home, candidates = F.lit(0), candidates.withColumn(_SLICE, F.lit(0))
-    else:
-        slices = Slices.fit(load.where(is_hot), _AT)
-        home = F.when(is_hot, slices.scattering(F.col(_AT))).otherwise(0)
-        ordinary = candidates.where(~is_hot).withColumn(_SLICE, F.lit(0))
-        candidates = ordinary.unionByName(_sliced(candidates.where(is_hot), [*shared_key], slices, tie_order))
-    # Rows without a time match nothing, so they need not meet the rest of their key.
-    aside = -1 - salt(parallelism(left.sparkSession))
-    seekers = seekers.withColumn(_SLICE, F.when(F.isnull(_AT), aside).otherwise(home))
+    candidates = candidates.select(*cols(keys), _AT, kind.alias(_SERIES), right_row.alias(_ROW))
+    left_load = seekers if left_source is None else _on_timeline(left_source, left_time)
+    seekers, candidates, partition = _assign_partitions(seekers, candidates, left_load, keys, tie_order)
 
+    # Packed, so that the right rows do not carry an empty slot for every left column through the sort.
+    seekers = seekers.select(*cols(partition), _AT, F.struct(*cols(left.columns)).alias(_LEFT))
     timeline = seekers.unionByName(candidates, allowMissingColumns=True)
-    matched = _pick_matches(timeline, [*shared_key, _SLICE], matches, tie_order, right_time)
-    return matched.select(*cols([*left.columns, *matches]))
+    return _pick_matches(timeline, partition, matches, tie_order, right_time).select(f"{_LEFT}.*", *cols(matches))
 
 
 def _on_timeline(table: DataFrame, time: str) -> DataFrame:
@@ -134,6 +114,30 @@ def _nulls_last(fields: Sequence[str]) -> list[Column]:
     return [part for value in values for part in (value.isNull(), value)]
 
 
+def _assign_partitions(
+    seekers: DataFrame, candidates: DataFrame, left_load: DataFrame, keys: Sequence[str], tie_order: list[Column]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with the columns that bring together what one task has to see, and the names of those."""
+    load = left_load.select(*cols(keys), _AT).union(candidates.select(*cols(keys), _AT))
+    if keys:
+        is_hot = hot_key_filter(load, keys)
+        timeline_key = {key: col(key).cast(load.schema[key].dataType) for key in keys}
+    else:
+        is_hot, timeline_key = F.lit(True), {_UNDATED: F.isnull(_AT)}
+    seekers, candidates = seekers.withColumns(timeline_key), candidates.withColumns(timeline_key)
+
+    own_slice, placed = F.lit(0), candidates.withColumn(_SLICE, F.lit(0))
+    if is_hot is not None:
+        slices = Slices.fit(load.where(is_hot), _AT)
+        own_slice = F.when(is_hot, slices.scattering(F.col(_AT))).otherwise(0)
+        hot_candidates = _sliced(candidates.where(is_hot), list(timeline_key), slices, tie_order)
+        placed = placed.where(~is_hot).unionByName(hot_candidates)
+    # Rows without a time match nothing, so they need not meet the rest of their key.
+    aside = -1 - salt(parallelism(seekers.sparkSession))
+    seekers = seekers.withColumn(_SLICE, F.when(F.isnull(_AT), aside).otherwise(own_slice))
+    return seekers, placed, [*timeline_key, _SLICE]
+
+
 def _sliced(candidates: DataFrame, keys: Sequence[str], slices: Slices, tie_order: list[Column]) -> DataFrame:
     """Reduce hot keys to one candidate per time, and add to every slice its closest outside neighbours."""
     timeline = [*cols(keys), _SERIES]

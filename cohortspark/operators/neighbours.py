@@ -23,7 +23,7 @@ from cohortspark.functions.names import cols
 from cohortspark.operators import box_tree
 from cohortspark.operators.box_tree import Box, grow, two_least_distances
 from cohortspark.session import parallelism
-from cohortspark.workspace import materialize
+from cohortspark.workspace import lookup_table, materialize
 
 ship_with_tasks(__name__, box_tree.__name__)
 
@@ -33,7 +33,8 @@ CELL_TARGETS = 50_000
 MAX_SAMPLED_COORDINATES = 20_000_000
 
 _SAMPLED_PER_LEAF = 64
-_MIN_QUERIES_PER_TASK = 2048
+_MIN_QUERIES_PER_TASK = 4096
+_TASKS_PER_CORE = 2
 
 
 def two_nearest(
@@ -128,12 +129,13 @@ def _search_cells(visits: DataFrame, targets: DataFrame, kept: list[str], per_ta
 
     A crowded cell gets as many lanes as its visitors need, and its targets are copied to each.
     """
-    # The broadcast holds one row per cell, that is, per tens of thousands of targets.
-    lanes = F.broadcast(visits.groupBy("cell").agg(F.ceil(F.count("*") / per_task).alias("lanes")))
-    tasks = parallelism(visits.sparkSession)
+    lanes = lookup_table(visits.groupBy("cell").agg(F.ceil(F.count("*") / per_task).alias("lanes")))
+    # A lane is little data but much work, so Spark must not merge small partitions here.
+    tasks = _TASKS_PER_CORE * parallelism(visits.sparkSession)
 
     def by_lane(rows: DataFrame, lane: Column) -> GroupedData:
         placed = rows.join(lanes, "cell").withColumn("lane", lane).drop("lanes")
+        # Renamed afresh, or Spark takes the two sides' common origin for an ambiguous self-join.
         return placed.toDF(*placed.columns).repartition(tasks, "cell", "lane").groupBy("cell", "lane")
 
     def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:

@@ -74,3 +74,21 @@ def compare_diseases(
     outputs = {disease: visits.where(F.col("disease") == disease) for disease in diseases}
     outputs["summary"] = feasibility.summarize_diseases(visits, hospital.crosswalk, diseases)
     return write_tables(outputs, output_folder)["summary"]
+
+
+def report_feasibility(
+    spark: SparkSession,
+    data_path: str,
+    output_folder: str,
+    crosswalk_path: str | None = None,
+    diseases: Sequence[str] = icd.STUDIED_DISEASES,
+    gaps: Sequence[int] = feasibility.USUAL_GAPS,
+) -> dict[str, DataFrame]:
+    """Store what is needed to plan a study: cohort sizes, readmission task sizes and codes lost in conversion."""
+    hospital = Hospital(spark, data_path, crosswalk_path)
+    reports = {
+        "cohort_sizes": feasibility.estimate_cohort_sizes(hospital),
+        "readmission_sizes": feasibility.readmission_task_sizes(hospital, diseases, gaps),
+        "unmapped_roots": icd.unmapped_roots(hospital.diagnoses, hospital.crosswalk),
+    }
+    return write_tables(reports, output_folder)

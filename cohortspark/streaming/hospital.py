@@ -18,7 +18,7 @@ from cohortspark.sources.hospital import Hospital
 from cohortspark.sources.schemas import ADMISSIONS, READINGS
 from cohortspark.streaming.job import StreamJob
 from cohortspark.streaming.tables import AppendTable, KeyedTable
-from cohortspark.workspace import small_table
+from cohortspark.workspace import broadcast_if_small, small_table
 
 
 class Vitals(StreamJob):
@@ -97,7 +97,8 @@ class CohortEnrolment(StreamJob):
         return icd.diagnosed_visits(rows, icd.code_sets(self._hospital.crosswalk, [self._icd_code]).drop("disease"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        enrolled = _with_patients(batch, adults(self._hospital.patients))
+        patients = adults(self._hospital.patients)
+        enrolled = merge(batch, patients, "subject_id", "inner", match_nulls=False, salt_hot_keys=True)
         self.cohort.append(enrolled.withColumnRenamed("anchor_age", "age"), batch_id)
 
     def result(self) -> DataFrame:
@@ -115,21 +116,26 @@ class NearestBmi(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, data_path: str) -> None:
         super().__init__(spark, folder)
         self._admissions = Hospital(spark, data_path).admissions.select("hadm_id", "subject_id", "admittime")
-        schema = StructType.fromDDL("hadm_id long, chartdate timestamp_ntz, result_value string")
+        schema = StructType.fromDDL("hadm_id long, subject_id long, chartdate timestamp_ntz, result_value string")
         self.nearest = KeyedTable(self.folder / "nearest", schema, "hadm_id")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("result_name").startswith(BMI_PREFIX) & F.isnotnull("chartdate")).drop("result_name")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        offers = asof_join(self._admissions, batch, "admittime", "chartdate", "subject_id").dropna(subset="chartdate")
-        held = self.nearest.read(before=batch_id).toDF("hadm_id", "held_date", "held_value")
+        visits, held = self._admissions, self.nearest.read(before=batch_id)
+        # A small batch concerns few patients, and then only their visits are shuffled.
+        patients = broadcast_if_small(batch.select("subject_id").distinct())
+        if patients is not None:
+            visits, held = (table.join(patients, "subject_id", "left_semi") for table in (visits, held))
+        offers = asof_join(visits, batch, "admittime", "chartdate", "subject_id").dropna(subset="chartdate")
+        held = held.select("hadm_id", F.col("chartdate").alias("held_date"), F.col("result_value").alias("held_value"))
         is_better = F.isnull("held_date") | (_rank("chartdate", "result_value") < _rank("held_date", "held_value"))
         self.nearest.upsert(offers.join(held, "hadm_id", "left").where(is_better), batch_id)
 
     def result(self) -> DataFrame:
         """Every admission, with nulls until a reading for it has arrived."""
-        return self._admissions.join(self.nearest.read(), "hadm_id", "left").select(
+        return self._admissions.join(self.nearest.read().drop("subject_id"), "hadm_id", "left").select(
             "hadm_id", "subject_id", "chartdate", parse_decimal(F.col("result_value")).alias("bmi")
         )
 
@@ -161,10 +167,6 @@ class OmopPersons(StreamJob):
         return omop.person(visits, F.col("hadm_id").alias("latest_hadm_id"))
 
 
-def _with_patients(visits: DataFrame, patients: DataFrame) -> DataFrame:
-    return merge(visits, patients, "subject_id", "inner", match_nulls=False, salt_hot_keys=True)
-
-
 def _rank(date: str, value: str) -> Column:
     """Orders a visit's readings, best first: by distance, then date, then text with null last."""
     distance = F.abs(F.col(date) - F.col("admittime"))

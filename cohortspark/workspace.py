@@ -1,4 +1,4 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Intermediate results. Large ones go to the cluster's shared folder; small ones are held after a size check."""
 
 import tempfile
 import uuid
@@ -7,12 +7,14 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortspark.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_ROWS = 100_000
 
 _materialized: list[Location] = []
 
@@ -76,6 +78,21 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """A table of short rows, computed once and marked for broadcast; None if it has more than ``max_rows``."""
+    head = table.limit(max_rows + 1).toArrow()
+    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema)) if head.num_rows <= max_rows else None
+
+
+def lookup_table(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Prepare the small side of a join whose other side has few, very frequent keys.
+
+    It is broadcast if it is small. If not it is stored, which lets adaptive execution split those keys.
+    """
+    small = broadcast_if_small(table, max_rows)
+    return materialize(table, "lookup") if small is None else small
+
+
 def collect_bounded(table: DataFrame, limit: int, what: str) -> list:
     """Fetch metadata such as categories or classes, refusing more than ``limit`` rows."""
     rows = table.limit(limit + 1).collect()

@@ -3,10 +3,10 @@ from datetime import date, datetime, timedelta
 import pandas as pd
 import pytest
 
-from cohortspark.clinical import cohorts, concepts, feasibility, icd, omop
+from cohortspark.clinical import cohorts, concepts, icd, omop
 from cohortspark.clinical.labels import confirmed_death, died_in_hospital, label_readmissions
 from cohortspark.clinical.vitals import add_nearest_vitals, add_standard_vitals
-from cohortspark.plans.cohorts import build_study_cohort, compare_diseases
+from cohortspark.plans.cohorts import build_study_cohort, compare_diseases, report_feasibility
 from cohortspark.plans.omop_export import export_omop
 from cohortspark.queries.cohorts import cohort_size_estimates
 from cohortspark.queries.sql_parts import CONVERTED_DIAGNOSES_SQL, decimal_sql
@@ -94,10 +94,12 @@ def test_tables_of_unused_groups_need_not_exist(spark, hospital, tmp_path):
 
 
 def test_diseases_without_visits_are_still_reported(spark, hospital, tmp_path):
-    summary = compare_diseases(spark, hospital.folder, str(tmp_path), hospital.crosswalk_path, ["I50", "J44"])
+    diseases = ["I50", "J44"]
+    summary = compare_diseases(spark, hospital.folder, str(tmp_path), hospital.crosswalk_path, diseases)
     assert rows_of(summary) == [("I50", 2, 4, 2, 1, 109.25, 2.0), ("J44", 0, 0, 0, 0, None, None)]
     assert [len(pd.read_parquet(tmp_path / f"{name}.parquet")) for name in ("I50", "J44")] == [4, 0]
-    sizes = feasibility.readmission_task_sizes(hospital, ["I50", "J44"], [30, 60])
+    reports = report_feasibility(spark, hospital.folder, str(tmp_path), hospital.crosswalk_path, diseases, [30, 60])
+    sizes = reports["readmission_sizes"]
     assert rows_of(sizes) == [("I50", 30, 0, 2, 0), ("I50", 60, 1, 1, 0), ("J44", 30, 0, 0, 0), ("J44", 60, 0, 0, 0)]
 
 
@@ -186,8 +188,12 @@ def test_a_second_export_replaces_the_first_and_drops_emptied_tables(spark, hosp
 
     assert export(cohort, one_row_per_person=True) == {"person": 1, "visit_occurrence": 2, "measurement": 6, "death": 1}
     assert spark.read.csv(str(output / "person.csv"), header=True).first().ethnicity_concept_id == "38003563"
-    assert export(cohort.where("hadm_id = 10")) == {"person": 1, "visit_occurrence": 1, "measurement": 3}
+
+    (tmp_path / "race_mappings.csv").write_text("value,id,name\nASIAN,77,Local group\n")
+    second = export(cohort.where("hadm_id = 10"), vocabulary_folder=str(tmp_path))
+    assert second == {"person": 1, "visit_occurrence": 1, "measurement": 3}
     assert not (output / "death.csv").exists()
+    assert spark.read.csv(str(output / "person.csv"), header=True).first().race_concept_id == "77"
 
 
 def test_estimated_cohort_sizes_are_close_and_indifferent_to_repeats(spark, tmp_path):

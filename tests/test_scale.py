@@ -11,6 +11,7 @@ from cohortspark.operators.ranking import running_counts
 from cohortspark.operators.sampling import train_test_split
 from cohortspark.operators.skew import HOT_ROWS_SETTING, hot_key_filter
 from cohortspark.queries import cohorts, joins, models, omop, studies, tables
+from cohortspark.workspace import lookup_table
 from tests.support import data_dir, plan_of, settings
 
 ROWS = 120_000
@@ -121,5 +122,11 @@ def test_running_counts_aggregate_their_input_once(spark):
     assert plan_of(result).count("FileScan") == 1
 
 
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark, as_on_a_cluster):
+    for max_rows, strategy in {10: "BroadcastHashJoin", 9: "SortMergeJoin"}.items():
+        joined = spark.range(100).join(lookup_table(spark.range(10), max_rows), "id")
+        assert len(joined.collect()) == 10 and strategy in plan_of(joined)
+
+
 def test_a_split_shuffles_nothing(spark):
     assert "Exchange" not in plan_of(train_test_split(spark.range(1000), key="id")[0])
