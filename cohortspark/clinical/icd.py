@@ -39,13 +39,18 @@ def code_sets(crosswalk: DataFrame, diseases: Sequence[str], by_root: bool = Tru
     )
 
 
-def diagnosed_visits(diagnoses: DataFrame, codes: DataFrame, by_root: bool = True) -> DataFrame:
-    """The distinct ``subject_id`` and ``hadm_id`` diagnosed with a ``code`` in ``codes``, in either version.
+def matching_diagnoses(diagnoses: DataFrame, codes: DataFrame, by_root: bool = True) -> DataFrame:
+    """``subject_id`` and ``hadm_id`` of every diagnosis with a ``code`` in ``codes``, whatever its version.
 
     Further columns of ``codes``, such as the ``disease`` of :func:`code_sets`, come along.
     """
     coded = diagnoses.select("subject_id", "hadm_id", _code("icd_code", by_root).alias("code"))
-    return coded.join(codes, "code").drop("code").distinct()
+    return coded.join(codes, "code").drop("code")
+
+
+def diagnosed_visits(diagnoses: DataFrame, codes: DataFrame, by_root: bool = True) -> DataFrame:
+    """The distinct visits of :func:`matching_diagnoses`."""
+    return matching_diagnoses(diagnoses, codes, by_root).distinct()
 
 
 def convert_to_icd10(

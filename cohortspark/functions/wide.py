@@ -14,7 +14,7 @@ from cohortspark.functions.names import quoted
 
 def doubles(names: Iterable[str]) -> Column:
     """The columns as one array of doubles."""
-    return F.expr(f"array({', '.join(map(_double, names))})")
+    return F.expr(f"cast(array({', '.join(map(_double, names))}) AS array<double>)")
 
 
 def all_finite(names: Iterable[str]) -> Column:

@@ -16,7 +16,6 @@ from cohortspark.operators.encoding import Encoder
 from cohortspark.operators.scaling import Scaler
 from cohortspark.session import parallelism
 
-_ROWS_PER_TASK = 10_000
 _LARGE_TASK_ROWS = 1_000_000
 
 
@@ -58,12 +57,12 @@ class Inputs:
 
 
 @contextmanager
-def held_for_training(rows: DataFrame, n_rows: int) -> Iterator[DataFrame]:
+def held_for_training(rows: DataFrame, n_rows: int, rows_per_task: int = 10_000) -> Iterator[DataFrame]:
     """Cache rows for repeated passes, in as many tasks as keep the cores busy: every pass pays for each task."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if n_rows < cores * _LARGE_TASK_ROWS:
-        rows = rows.repartition(min(cores, math.ceil(n_rows / _ROWS_PER_TASK)) or 1)
+        rows = rows.repartition(min(cores, math.ceil(n_rows / rows_per_task)) or 1)
     else:
         rows = rows.coalesce(max(parallelism(spark), n_rows // _LARGE_TASK_ROWS))
     rows.persist()

@@ -29,6 +29,7 @@ PENALTIES = ("l1", "l2")
 NO_FOLD = 0
 
 _RELATIVE_TOLERANCE = 1e-7
+_MODEL_ROWS_PER_TASK = 200_000
 _MAX_PASSES = 100
 _MAX_L1_ITERATIONS = 2000
 _OVER_RELAXATION = 1.6
@@ -79,7 +80,7 @@ def fit_logistic_sweep(
     if not n_rows or not group_size:
         raise ValueError(f"Cannot fit {len(features)} features on {n_rows} rows")
     fits = {}
-    with held_for_training(rows, n_rows) as held:
+    with held_for_training(rows, n_rows, _MODEL_ROWS_PER_TASK // len(candidates)) as held:
         for start in range(0, len(candidates), group_size):
             group = candidates[start : start + group_size]
             fits.update(zip(group, _newton(held, width, group)))

@@ -96,7 +96,12 @@ def train_model(
 
 
 def train_on_all_columns(
-    table: DataFrame, target: str, model_name: str, settings: Settings, exclude: Names, standardize: bool
+    table: DataFrame,
+    target: str,
+    model_name: str = "LogisticRegression",
+    settings: Settings = None,
+    exclude: Names = None,
+    standardize: bool = False,
 ) -> Model:
     """:func:`train_model` with all columns but the target and ``exclude`` as inputs; text is one-hot encoded."""
     unused = {target, *require_columns(table, exclude)}

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortspark.functions.lookup import position_of
+from cohortspark.functions.lookup import literal_array, position_of
 from cohortspark.functions.names import Names, col, cols, distinct_names, require_columns
 from cohortspark.functions.numbers import is_decimal
-from cohortspark.functions.wide import indicator
+from cohortspark.functions.wide import doubles, indicator
+from cohortspark.sources.parquet import write_parquet
 from cohortspark.workspace import collect_bounded
 
 MISSING_CATEGORY = "nan"
@@ -27,6 +28,11 @@ class Feature(NamedTuple):
     kind: str
     value: Column
 
+    @classmethod
+    def numeric(cls, name: str) -> "Feature":
+        """A column that is used as it is."""
+        return cls(name, name, "numeric", col(name).cast("double"))
+
 
 @dataclass(frozen=True)
 class Encoder:
@@ -89,6 +95,23 @@ class Encoded(NamedTuple):
     table: DataFrame
     features: dict[str, Feature]
 
+    def stored_at(self, path: str) -> "Encoded":
+        """Write the wide table as Parquet, and continue from its files."""
+        return Encoded(write_parquet(self.table, path), self.features)
+
+    def long_form(self, *carried: str) -> DataFrame:
+        """One row per row and feature: ``ordinal``, ``feature``, ``source_column``, ``kind`` and ``feature_value``."""
+        descriptions = [(feature.name, feature.source, feature.kind) for feature in self.features.values()]
+        about = F.get(literal_array(descriptions, "array<string>"), "ordinal")
+        values = F.posexplode(doubles(self.features)).alias("ordinal", "feature_value")
+        cells = self.table.select(*cols(carried), values)
+        return cells.withColumns({"feature": about[0], "source_column": about[1], "kind": about[2]})
+
+    def totals(self) -> DataFrame:
+        """Every feature with its ``total`` over all rows, which for an indicator is the size of its category."""
+        per_feature = self.long_form().groupBy("ordinal", "feature", "source_column", "kind")
+        return per_feature.agg(F.sum("feature_value").alias("total"))
+
 
 def one_hot(table: DataFrame, columns: Names) -> DataFrame:
     """Replace categorical columns by one 0/1 column per category found in the table."""
@@ -112,7 +135,7 @@ def auto_encode(table: DataFrame) -> Encoded:
     features = []
     for name in table.columns:
         if name in numeric:
-            features.append(Feature(name, name, "numeric", col(name).cast("double")))
+            features.append(Feature.numeric(name))
         else:
             features.extend(encoder.indicators(name))
     return _assemble(table, [], features)

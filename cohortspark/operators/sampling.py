@@ -104,16 +104,19 @@ def stratified_fold(table: DataFrame, key: Names, label: str, folds: int = 5, se
 
 @dataclass
 class _Boundary:
-    """The search for a ticket that has exactly ``wanted`` of a class's tickets at or below it."""
+    """The search for a ticket with a given number of a class's tickets at or below it.
+
+    ``ticket`` falls ``wanted`` tickets short, and those are the lowest that start with ``prefix``.
+    """
 
-    label: Class
     wanted: int
-    prefix: int = 0
+    prefix: int | None = None
     ticket: int | None = None
 
-    def narrow(self, counts: Mapping[int, int], low_bits: int) -> None:
-        """Step into the prefix that holds the boundary, and finish if the boundary is its end."""
-        for prefix in sorted(counts):
+    def narrow(self, counts: Mapping[int, int], new_bits: int, low_bits: int) -> None:
+        """Pass the longer prefixes that are wanted whole, and step into the first that is not."""
+        inside = [prefix for prefix in counts if self.prefix in (None, prefix >> new_bits)]
+        for prefix in sorted(inside):
             if counts[prefix] > self.wanted:
                 self.prefix = prefix
                 return
@@ -124,32 +127,32 @@ class _Boundary:
 def _draw(table: DataFrame, key: Names, seed: str, classes: Column, quotas: Quotas) -> Column:
     """The row's part, from 0, when each class is cut in ticket order after the ranks that ``quotas`` gives."""
     ticket, label = _ticket(table, key, seed), classes.cast("string")
-    tickets = table.select(label.alias("label"), ticket.alias("ticket"))
+    boundaries = _find_boundaries(table.select(label.alias("label"), ticket.alias("ticket")), quotas)
+    last_tickets = _for_class(label, {value: [each.ticket for each in found] for value, found in boundaries.items()})
+    places = range(max(map(len, boundaries.values()), default=0))
+    return sum((F.when(ticket <= F.get(last_tickets, place), 0).otherwise(1) for place in places), F.lit(0))
 
-    low_bits = _TICKET_BITS - _BITS_PER_PASS
+
+def _find_boundaries(tickets: DataFrame, quotas: Quotas) -> dict[Class, list[_Boundary]]:
+    """The first pass also gives the sizes of the classes. Later ones count only around open boundaries."""
+    new_bits, low_bits = _BITS_PER_PASS, _TICKET_BITS - _BITS_PER_PASS
     counts = _count_prefixes(tickets, low_bits)
     labels = sorted(counts, key=lambda value: (value is None, value))
-    ranks = quotas({value: sum(counts[value].values()) for value in labels})
-    boundaries = [[_Boundary(value, rank) for rank in ranks[value]] for value in labels]
-    searching = [boundary for of_class in boundaries for boundary in of_class]
-    for boundary in searching:
-        boundary.narrow(counts[boundary.label], low_bits)
-
-    while searching := [boundary for boundary in searching if boundary.wanted]:
+    ranks = quotas({label: sum(counts[label].values()) for label in labels})
+    boundaries = {label: [_Boundary(rank) for rank in ranks[label]] for label in labels}
+    while True:
+        for label, of_class in boundaries.items():
+            for boundary in of_class:
+                boundary.narrow(counts[label], new_bits, low_bits)
+        open_prefixes = {label: [each.prefix for each in found if each.wanted] for label, found in boundaries.items()}
+        if not any(open_prefixes.values()):
+            return boundaries
         if not low_bits:
-            raise ValueError(f"Cannot draw an exact number of rows: the key {key} is not unique")
-        step = min(_BITS_PER_PASS, low_bits)
-        open_prefixes = [[each.prefix for each in of_class if each.wanted] for of_class in boundaries]
-        in_reach = F.array_contains(_for_class(open_prefixes, F.col("label"), labels), F.shiftright("ticket", low_bits))
-        low_bits -= step
-        counts = _count_prefixes(tickets.where(in_reach), low_bits)
-        for boundary in searching:
-            inside = {prefix: n for prefix, n in counts[boundary.label].items() if prefix >> step == boundary.prefix}
-            boundary.narrow(inside, low_bits)
-
-    last_tickets = _for_class([[each.ticket for each in of_class] for of_class in boundaries], label, labels)
-    places = range(max(map(len, boundaries), default=0))
-    return sum((F.when(ticket <= F.get(last_tickets, place), 0).otherwise(1) for place in places), F.lit(0))
+            raise ValueError("Cannot draw an exact number of rows: the key is not unique")
+        is_open = F.array_contains(_for_class(F.col("label"), open_prefixes), F.shiftright("ticket", low_bits))
+        new_bits = min(_BITS_PER_PASS, low_bits)
+        low_bits -= new_bits
+        counts = _count_prefixes(tickets.where(is_open), low_bits)
 
 
 def _ticket(table: DataFrame, key: Names, seed: str) -> Column:
@@ -158,8 +161,8 @@ def _ticket(table: DataFrame, key: Names, seed: str) -> Column:
     return F.xxhash64(F.lit(seed), *parts, *[part.isNull() for part in parts[1:]])
 
 
-def _for_class(lists: Sequence[Sequence[int | None]], label: Column, labels: Sequence[Class]) -> Column:
-    return F.get(literal_array(lists, "array<bigint>"), position_of(label, labels))
+def _for_class(label: Column, lists: Mapping[Class, Sequence[int | None]]) -> Column:
+    return F.get(literal_array(list(lists.values()), "array<bigint>"), position_of(label, list(lists)))
 
 
 def _count_prefixes(tickets: DataFrame, low_bits: int) -> dict[Class, dict[int, int]]:

@@ -11,7 +11,7 @@ from cohortspark.clinical.labels import died_in_hospital
 from cohortspark.ml.inputs import Inputs
 from cohortspark.ml.metrics import f1_score, roc_auc
 from cohortspark.ml.models import train_model
-from cohortspark.operators.encoding import Encoded, Encoder
+from cohortspark.operators.encoding import Encoded, Encoder, Feature
 from cohortspark.operators.reshape import stack
 from cohortspark.operators.sampling import in_balanced_part, in_training_part, train_test_split
 from cohortspark.operators.scaling import standardize
@@ -75,7 +75,8 @@ def build_feature_matrix(
     visits = build_visit_features(spark, data_path, f"{output_folder}/visits.parquet", roots)
     encoder = Encoder.fit(visits, STUDY_CATEGORIES, nan_is_missing=True)
     matrix = encoder.encode(standardize(drop_missing(visits, [*STUDY_NUMBERS, DEATH_FLAG]), STUDY_NUMBERS))
-    return matrix._replace(table=write_parquet(matrix.table, f"{output_folder}/matrix.parquet"))
+    numbers = {name: Feature.numeric(name) for name in (*STUDY_NUMBERS, DEATH_FLAG)}
+    return Encoded(matrix.table, numbers | matrix.features).stored_at(f"{output_folder}/matrix.parquet")
 
 
 def run_matrix_experiment(

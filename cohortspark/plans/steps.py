@@ -23,6 +23,7 @@ from cohortspark.plans.ingest import read_export
 from cohortspark.quality.constraints import constraint_score
 from cohortspark.quality.correlation import correlation_gap, correlation_matrix
 from cohortspark.quality.privacy import approximate_nndr, nndr_score
+from cohortspark.quality.utility import training_utility
 from cohortspark.sources.delimited import is_delimited
 from cohortspark.sources.parquet import read_parquet
 from cohortspark.sources.publish import publishing
@@ -49,6 +50,13 @@ def _auto_encode(table: DataFrame) -> DataFrame:
     return encoding.auto_encode(table).table
 
 
+def _training_utility(
+    real: DataFrame, synthetic: DataFrame, holdout: DataFrame, target: str, exclude: Names = None
+) -> DataFrame:
+    """The holdout ROC AUC of a model trained on real records, and of the same model trained on synthetic ones."""
+    return training_utility({"real": real, "synthetic": synthetic}, holdout, target, exclude)
+
+
 OPERATORS = {
     "ingest": Operator(_ingest),
     "select_features": Operator(selection.select_features),
@@ -85,6 +93,7 @@ OPERATORS = {
     "domain_constraint": Operator(constraint_score),
     "nndr": Operator(nndr_score, n_inputs=3),
     "approximate_nndr": Operator(approximate_nndr, n_inputs=3),
+    "training_utility": Operator(_training_utility, n_inputs=3),
 }
 
 

@@ -1,5 +1,6 @@
 """Case-control studies of death in hospital and of readmission: label, store, balance, tune and report."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -25,6 +26,8 @@ from cohortspark.sources.publish import current_version, publishing
 from cohortspark.sources.schemas import LABELLED_VISITS
 from cohortspark.workspace import materialize, small_table
 
+logger = logging.getLogger(__name__)
+
 NUMBERS = ("los_hours", "age", "bmi", "comorbs", "bp_systolic", "bp_diastolic", "presc_meds")
 CATEGORIES = ("admission_type", "admission_location", "insurance", "ethnicity", "marital_status", "gender")
 FOLDS = 5
@@ -145,6 +148,7 @@ def tune_on_balanced_visits(labelled: DataFrame, folder: str, strengths: Sequenc
     prediction = (search.refit.log_odds(features) > 0).cast("int").alias("prediction")
     predictions = materialize(scaled.select("hadm_id", "y_label", "subset", "fold", prediction), "predictions")
     verdict = _report(search, predictions.where(F.col("subset") == "test"), folder)
+    logger.info("Tuned %s: %s", folder, verdict)
     return predictions.unionByName(unused).withColumns(_verdict_columns(verdict))
 
 

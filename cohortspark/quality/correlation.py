@@ -15,7 +15,7 @@ from cohortspark.functions.names import Names, cols, distinct_names, require_col
 from cohortspark.operators.selection import keep_finite
 from cohortspark.quality.association import correlation_ratio, cramers_v, spearman
 from cohortspark.session import map_concurrently
-from cohortspark.workspace import small_table
+from cohortspark.workspace import report_table, small_table
 
 Pair = tuple[str, str]
 
@@ -40,7 +40,7 @@ def as_square(pairs: DataFrame, features: Sequence[str]) -> DataFrame:
     values = {(row.feature_a, row.feature_b): row.correlation for row in pairs.take(len(features) ** 2)}
     label = T.StructField(distinct_names(["feature"], features)[0], T.StringType())
     schema = T.StructType([label, *[T.StructField(name, T.DoubleType()) for name in features]])
-    return small_table(pairs.sparkSession, [(a, *[values[a, b] for b in features]) for a in features], schema)
+    return report_table(pairs.sparkSession, [(a, *[values[a, b] for b in features]) for a in features], schema)
 
 
 def correlation_gap(real: DataFrame, synthetic: DataFrame, discrete: Names) -> DataFrame:

@@ -18,7 +18,7 @@ from cohortspark.operators.percentiles import DEFAULT_PERCENTILES, approximate_p
 from cohortspark.operators.reshape import stack
 from cohortspark.operators.scaling import Scaler
 from cohortspark.operators.selection import keep_finite
-from cohortspark.workspace import materialize, small_table
+from cohortspark.workspace import materialize, report_table
 
 DEFAULT_SLACK = 0.5
 _SIDE = "_table"
@@ -101,7 +101,7 @@ def as_score_table(by_percentile: DataFrame) -> DataFrame:
     headings = [T.StructField(f"Percentile {row.percentile:g}", T.DoubleType()) for row in found]
     rows = [(label, *[row[column] for row in found]) for label, column in _SCORE_ROWS.items()]
     schema = T.StructType([T.StructField("score", T.StringType()), *headings])
-    return small_table(by_percentile.sparkSession, rows, schema)
+    return report_table(by_percentile.sparkSession, rows, schema)
 
 
 def _usable(train: DataFrame, holdout: DataFrame, synthetic: DataFrame, discrete: Names) -> DataFrame:

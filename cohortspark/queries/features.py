@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.functions.lookup import literal_array
-from cohortspark.functions.wide import doubles
 from cohortspark.operators import features
 from cohortspark.operators.encoding import Encoder
 from cohortspark.operators.reshape import stack, union_all
@@ -94,9 +92,8 @@ def admission_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the admissions with three columns one-hot encoded, and list every visit's indicators."""
     admissions = read_table(spark, data_dir, "admissions")
     encoder = Encoder.fit(admissions, ["admission_type", "admission_location", "marital_status"], nan_is_missing=True)
-    encoded = encoder.encode(admissions)
-    stored = write_parquet(encoded.table, new_folder(spark, "encoded-admissions"))
-    return _long_form(stored, {column: feature.name for column, feature in encoded.features.items()})
+    stored = encoder.encode(admissions).stored_at(new_folder(spark, "encoded-admissions"))
+    return stored.long_form("hadm_id").select("hadm_id", "feature", "ordinal", "feature_value")
 
 
 ADMISSION_INDICATORS_SQL = """
@@ -153,9 +150,7 @@ FROM others JOIN places ON admission_location IS NOT DISTINCT FROM place"""
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the encoded and standardised training matrix of heart failure visits, and list every cell."""
     matrix = build_feature_matrix(spark, data_dir, new_folder(spark, "feature-matrix"))
-    names = {name: name for name in (*STUDY_NUMBERS, DEATH_FLAG)}
-    names.update({column: feature.name for column, feature in matrix.features.items()})
-    return _long_form(matrix.table, names).drop("ordinal")
+    return matrix.long_form("hadm_id").select("hadm_id", "feature", "feature_value")
 
 
 FEATURE_MATRIX_SQL = f"""
@@ -171,10 +166,3 @@ WHERE hadm_id IN (SELECT hadm_id FROM complete)
 UNION ALL SELECT hadm_id, 'hospital_expire_flag', hospital_expire_flag FROM complete
 UNION ALL SELECT hadm_id, feature, (x - avg(x) OVER same) / coalesce(nullif(stddev_pop(x) OVER same, 0), 1)
 FROM {long_numbers_sql("complete", "hadm_id")} WINDOW same AS (PARTITION BY feature)"""
-
-
-def _long_form(wide: DataFrame, feature_by_column: dict[str, str]) -> DataFrame:
-    values = F.posexplode(doubles(feature_by_column))
-    feature = F.get(literal_array(list(feature_by_column.values()), "string"), "ordinal").alias("feature")
-    cells = wide.select("hadm_id", values.alias("ordinal", "feature_value"))
-    return cells.select("hadm_id", feature, "ordinal", "feature_value")

@@ -9,10 +9,11 @@ from cohortspark.functions.times import hours_between, whole_seconds_between
 from cohortspark.ml import metrics
 from cohortspark.ml.experiment import Evaluation, evaluate
 from cohortspark.ml.inputs import Inputs
-from cohortspark.ml.models import Model, TooFewClassesError, train_model
+from cohortspark.ml.models import Model, train_model
 from cohortspark.ml.search import penalty_path
 from cohortspark.operators.reshape import stack
 from cohortspark.operators.selection import keep_finite
+from cohortspark.quality.utility import training_utility
 from cohortspark.queries.sql_parts import STAY_SECONDS_SQL, long_numbers_sql
 from cohortspark.session import map_concurrently
 from cohortspark.sources.hospital import read_table
@@ -98,18 +99,9 @@ def mortality_penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
 def synthetic_training_utility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether synthetic records can stand in for real ones: the holdout ROC AUC of a model trained on each."""
     holdout = usable_records(spark, data_dir, "holdout_records", DEATH_FLAG)
-    n_test = holdout.count()
-
-    def train_on(table: str) -> tuple:
-        records = usable_records(spark, data_dir, table, DEATH_FLAG)
-        try:
-            score = evaluate(fit_on_records(records, DEATH_FLAG), holdout).score
-        except TooFewClassesError:
-            score = None
-        return table, records.count(), n_test, score
-
-    rows = map_concurrently(spark, train_on, ["train_records", "synthetic_records"])
-    return small_table(spark, rows, "trained_on string, n_train long, n_test long, roc_auc double")
+    names = ("train_records", "synthetic_records")
+    sources = {name: usable_records(spark, data_dir, name, DEATH_FLAG) for name in names}
+    return training_utility(sources, holdout, DEATH_FLAG, exclude="record_id")
 
 
 def long_stay_report(spark: SparkSession, data_dir: str) -> DataFrame:

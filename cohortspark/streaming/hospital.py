@@ -1,7 +1,7 @@
 """Streams of hospital records.
 
-Records may come more than a year late and must still count, so there are no watermarks and state has
-one small entry per visit or patient for good. Use the RocksDB state store, as ``build_session`` does.
+Records may come more than a year late and must still count, so there are no watermarks. Jobs with state
+keep one small entry per visit or patient for good; use the RocksDB state store, as ``build_session`` does.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -94,11 +94,13 @@ class CohortEnrolment(StreamJob):
         self.cohort = AppendTable(self.folder / "cohort", schema)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return icd.diagnosed_visits(rows, icd.code_sets(self._hospital.crosswalk, [self._icd_code]).drop("disease"))
+        return icd.matching_diagnoses(rows, icd.code_sets(self._hospital.crosswalk, [self._icd_code]).drop("disease"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        # A streaming deduplication would send all rows of a visit to one task; this merges them per task first.
+        new_visits = batch.distinct().join(self.cohort.read(before=batch_id), ["subject_id", "hadm_id"], "left_anti")
         patients = adults(self._hospital.patients)
-        enrolled = merge(batch, patients, "subject_id", "inner", match_nulls=False, salt_hot_keys=True)
+        enrolled = merge(new_visits, patients, "subject_id", "inner", match_nulls=False, salt_hot_keys=True)
         self.cohort.append(enrolled.withColumnRenamed("anchor_age", "age"), batch_id)
 
     def result(self) -> DataFrame:

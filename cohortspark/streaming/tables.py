@@ -30,8 +30,9 @@ class AppendTable:
         stored = [int(name.removeprefix(f"{_BATCH}=")) for name in names if name.startswith(f"{_BATCH}=")]
         return sorted(each for each in stored if before is None or each < before)
 
-    def read(self) -> DataFrame:
-        return self.read_batches(self.batch_ids()).drop(_BATCH)
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those that were there when the batch ``before`` began."""
+        return self.read_batches(self.batch_ids(before)).drop(_BATCH)
 
     def read_batches(self, batch_ids: list[int]) -> DataFrame:
         """The rows of some batches, with their ``batch_id``."""

@@ -78,6 +78,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def report_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A :func:`small_table` whose rows keep their order when stored, as they go to a single file."""
+    return small_table(spark, rows, schema).coalesce(1)
+
+
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
     """A table of short rows, computed once and marked for broadcast; None if it has more than ``max_rows``."""
     head = table.limit(max_rows + 1).toArrow()

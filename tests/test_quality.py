@@ -9,6 +9,7 @@ from cohortspark.operators.box_tree import two_least_distances
 from cohortspark.operators.neighbours import two_nearest
 from cohortspark.quality import association, correlation, privacy
 from cohortspark.quality.constraints import constraint_score
+from cohortspark.quality.utility import training_utility
 from cohortspark.queries import quality as queries
 from tests import brute_force
 from tests.support import data_dir, rows_of, run_sql, table
@@ -99,6 +100,12 @@ def test_the_estimated_distance_ratios_are_close_to_the_exact_ones(spark):
     assert ((estimate - exact)[["nndr_train", "nndr_holdout"]].abs() < 0.005).all(axis=None)
 
 
+def test_a_source_with_one_class_has_no_training_utility():
+    real = table("x double, y int", (0.0, 0), (1.0, 0), (2.0, 1), (3.0, 1))
+    found = training_utility({"real": real, "lopsided": real.where("y = 0")}, real, "y")
+    assert rows_of(found) == [("lopsided", 2, 4, None), ("real", 4, 4, 1.0)]
+
+
 def correlations(source, discrete):
     pairs = correlation.mixed_correlations(source, discrete).collect()
     return {(row.feature_a, row.feature_b): row.correlation for row in pairs}
