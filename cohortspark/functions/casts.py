@@ -53,7 +53,8 @@ def _lossless_cast(value: Column, source: T.DataType, target: T.DataType, time_f
             # Exports write "1.0" in integer columns that have gaps.
             return F.coalesce(converted, F.regexp_replace(value, r"\.0+\z", "").try_cast(target))
         if isinstance(target, T.TimestampNTZType) and time_format:
-            return F.to_timestamp_ntz(value, F.lit(time_format))
+            pattern = F.lit(time_format)
+            return F.when(F.try_to_timestamp(value, pattern).isNotNull(), F.to_timestamp_ntz(value, pattern))
     both_numeric = isinstance(source, T.NumericType) and isinstance(target, T.NumericType)
     if both_numeric and (isinstance(source, T.IntegralType) or isinstance(target, T.IntegralType)):
         return F.when(converted.try_cast(source) == value, converted)

@@ -19,6 +19,7 @@ FEATURES = "_features"
 LABEL = "_label"
 PREDICTION = "_prediction"
 PROBABILITY = "_probability"
+WEIGHT = "_weight"
 
 _MAX_TREE_DEPTH = 30
 _IMPURITIES = {"log_loss": "entropy", "squared_error": "variance"}
@@ -169,6 +170,13 @@ def _boosting(
     return [estimator(maxIter=n_estimators, stepSize=learning_rate, subsamplingRate=subsample, **growth)]
 
 
+def _histogram_boosting(
+    estimator, shape, *, max_iter=100, learning_rate=0.1, max_depth=5, min_samples_leaf=20, max_bins=255, random_state=0
+):
+    growth = dict(max_depth=max_depth, min_samples_leaf=min_samples_leaf, max_bins=max_bins, random_state=random_state)
+    return _boosting(estimator, shape, n_estimators=max_iter, learning_rate=learning_rate, **growth)
+
+
 def _gaussian_bayes(shape):
     return [classification.NaiveBayes(modelType="gaussian", smoothing=0.0)]
 
@@ -196,6 +204,8 @@ CLASSIFIERS: dict[str, Builder] = {
     "DecisionTreeClassifier": partial(_tree, classification.DecisionTreeClassifier),
     "RandomForestClassifier": partial(_forest, classification.RandomForestClassifier, max_features="sqrt"),
     "GradientBoostingClassifier": partial(_boosting, classification.GBTClassifier),
+    "HistGradientBoostingClassifier": partial(_histogram_boosting, classification.GBTClassifier),
+    "BaggingClassifier": partial(_forest, classification.RandomForestClassifier, max_features=1.0, n_estimators=10),
     "GaussianNB": _gaussian_bayes,
     "MultinomialNB": partial(_count_bayes, "multinomial"),
     "ComplementNB": partial(_count_bayes, "complement"),
@@ -213,7 +223,11 @@ REGRESSORS: dict[str, Builder] = {
     "DecisionTreeRegressor": partial(_tree, regression.DecisionTreeRegressor),
     "RandomForestRegressor": partial(_forest, regression.RandomForestRegressor, max_features=1.0),
     "GradientBoostingRegressor": partial(_boosting, regression.GBTRegressor),
+    "HistGradientBoostingRegressor": partial(_histogram_boosting, regression.GBTRegressor),
+    "BaggingRegressor": partial(_forest, regression.RandomForestRegressor, max_features=1.0, n_estimators=10),
 }
+# The models that take class_weight="balanced", which gives every class the same total weight.
+_WEIGHTED = CLASSIFIERS.keys() - {"MLPClassifier"}
 
 
 def pipeline_builder(model_name: str, settings: Mapping[str, Any]) -> Callable[[TrainingShape], Pipeline]:
@@ -224,9 +238,12 @@ def pipeline_builder(model_name: str, settings: Mapping[str, Any]) -> Callable[[
     builder = models[model_name]
     parameters = inspect.signature(builder).parameters.values()
     accepted = {parameter.name for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY}
-    unknown = set(settings) - accepted - _IGNORED_SETTINGS - {"random_state"}
+    shared = {"random_state", "class_weight"} if model_name in _WEIGHTED else {"random_state"}
+    unknown = set(settings) - accepted - shared - _IGNORED_SETTINGS
     if unknown:
-        raise ValueError(f"{model_name} has no setting {sorted(unknown)}; it takes {sorted(accepted)}")
+        raise ValueError(f"{model_name} has no setting {sorted(unknown)}; it takes {sorted(accepted | shared)}")
+    if settings.get("class_weight") not in (None, "balanced"):
+        raise ValueError("The only class_weight is 'balanced'")
 
     def build(shape: TrainingShape) -> Pipeline:
         *preparation, model = builder(shape, **{name: settings[name] for name in accepted & set(settings)})
@@ -235,6 +252,8 @@ def pipeline_builder(model_name: str, settings: Mapping[str, Any]) -> Callable[[
             model.setFeaturesCol(FEATURES)
         if model_name in CLASSIFIERS:
             model.setProbabilityCol(PROBABILITY).setRawPredictionCol("_margin")
+        if settings.get("class_weight"):
+            model.setWeightCol(WEIGHT)
         return Pipeline(stages=[*preparation, model])
 
     return build

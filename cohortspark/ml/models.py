@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from cohortspark.functions.lookup import position_of
+from cohortspark.functions.lookup import literal_array, position_of
 from cohortspark.functions.names import Names, col, cols, require_columns
 from cohortspark.functions.numbers import is_present
 from cohortspark.ml.catalog import (
@@ -20,6 +20,7 @@ from cohortspark.ml.catalog import (
     LABEL,
     PREDICTION,
     PROBABILITY,
+    WEIGHT,
     TrainingShape,
     pipeline_builder,
 )
@@ -83,14 +84,16 @@ def train_model(
     build = pipeline_builder(model_name, json.loads(settings) if isinstance(settings, str) else settings or {})
     require_columns(table, target)
     if model_name in CLASSIFIERS:
-        classes, shape = _measure_classes(table, target, inputs)
+        sizes, shape = _measure_classes(table, target, inputs)
+        classes = list(sizes)
         label = position_of(col(target).cast("string"), classes)
+        weight = F.get(literal_array([shape.n_rows / (len(sizes) * size) for size in sizes.values()], "double"), label)
     else:
         classes, shape = None, _measure_target(table, target, inputs)
-        label = col(target)
+        label, weight = col(target), F.lit(1.0)
     # Boosting cuts its ever longer lineage by checkpoints.
     enable_checkpoints(table.sparkSession)
-    rows = table.select(_vector(inputs).alias(FEATURES), label.cast("double").alias(LABEL))
+    rows = table.select(_vector(inputs).alias(FEATURES), label.cast("double").alias(LABEL), weight.alias(WEIGHT))
     with held_for_training(rows, shape.n_rows) as held:
         return Model(target, inputs, classes, build(shape).fit(held))
 
@@ -115,15 +118,17 @@ def _vector(inputs: Inputs) -> Column:
     return array_to_vector(F.array(*inputs.values))
 
 
-def _measure_classes(table: DataFrame, target: str, inputs: Inputs) -> tuple[list[str], TrainingShape]:
+def _measure_classes(table: DataFrame, target: str, inputs: Inputs) -> tuple[dict[str, int], TrainingShape]:
+    """The number of rows of every class, in ascending order of the classes."""
     per_class = table.groupBy(col(target).cast("string").alias("value")).agg(*_row_counts(table, target, inputs))
     found = collect_bounded(per_class, MAX_CLASSES, f"classes in {target}")
     _refuse_incomplete(sum(row.n_incomplete for row in found))
-    classes = in_category_order([row.value for row in found], table.schema[target].dataType)
+    sizes = {row.value: row.n_rows for row in found}
+    classes = in_category_order(list(sizes), table.schema[target].dataType)
     if len(classes) < 2:
         raise TooFewClassesError(f"A classifier needs two classes, but {target} has {classes}")
-    n_rows = sum(row.n_rows for row in found)
-    return classes, TrainingShape(n_rows, len(inputs.values), inputs.scaler is not None, len(classes))
+    shape = TrainingShape(sum(sizes.values()), len(inputs.values), inputs.scaler is not None, len(classes))
+    return {value: sizes[value] for value in classes}, shape
 
 
 def _measure_target(table: DataFrame, target: str, inputs: Inputs) -> TrainingShape:

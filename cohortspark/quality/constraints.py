@@ -12,6 +12,7 @@ from cohortspark.operators.features import as_number
 
 SCORE_COLUMN = "Domain Constraint Score"
 
+_BOUNDS = ("<", "<=", ">", ">=")
 _CONNECTIVES = {"&": " AND ", "|": " OR ", "~": " NOT "}
 _QUOTED_TEXT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
 
@@ -19,9 +20,10 @@ _QUOTED_TEXT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
 def check_rules(table: DataFrame, rules: Mapping[str, str], text_columns: Names = None) -> DataFrame:
     """Add one Boolean column per rule, under the rule's name. Works on streams too.
 
-    A rule is a Spark SQL condition. Column names may contain spaces without being quoted, and ``&``,
-    ``|`` and ``~`` stand for AND, OR and NOT. Text columns are read as numbers unless they are among
-    ``text_columns``. A comparison with a missing value is unknown, and an unknown rule is not obeyed.
+    A rule is a Spark SQL condition with three conveniences: column names may contain spaces without being
+    quoted; ``&``, ``|`` and ``~`` stand for AND, OR and NOT; and a column may lie between two bounds, as in
+    ``18 <= age < 120``. Text columns are read as numbers unless they are among ``text_columns``.
+    A comparison with a missing value is unknown, and an unknown rule is not obeyed.
     """
     texts = require_columns(table, text_columns)
     spellings = {spelling: name for name in table.columns for spelling in (name, quoted(name))}
@@ -29,16 +31,20 @@ def check_rules(table: DataFrame, rules: Mapping[str, str], text_columns: Names
     token = re.compile(rf"{_QUOTED_TEXT}|(?<!\w)(?:{names})(?!\w)|\|\||[&|~]")
     numbers = {}
 
-    def rewrite(found: re.Match) -> str:
-        if found[0] not in spellings:
-            return _CONNECTIVES.get(found[0], found[0])
-        field = table.schema[spellings[found[0]]]
+    def operand(field: T.StructField) -> str:
         if field.name in texts or not isinstance(field.dataType, T.StringType | T.FloatType | T.DoubleType):
             return quoted(field.name)
         stand_in = f"_rule_number_{table.columns.index(field.name)}"
         numbers[stand_in] = as_number(field)
         return stand_in
 
+    def rewrite(found: re.Match) -> str:
+        if found[0] not in spellings:
+            return _CONNECTIVES.get(found[0], found[0])
+        value = operand(table.schema[spellings[found[0]]])
+        before, after = found.string[: found.start()].rstrip(), found.string[found.end() :].lstrip()
+        return f"{value} AND {value}" if before.endswith(_BOUNDS) and after.startswith(_BOUNDS) else value
+
     verdicts = {name: F.coalesce(F.expr(token.sub(rewrite, rule)), F.lit(False)) for name, rule in rules.items()}
     return table.withColumns(numbers).withColumns(verdicts).drop(*numbers)
 

@@ -66,6 +66,8 @@ def test_casting_an_absent_column_fails_at_once():
 def test_times_can_have_their_own_format():
     cast = features.cast_columns(table("t string", ("28/03/2021 02:30",)), {"t": "datetime"}, "dd/MM/yyyy HH:mm")
     assert cast.first().t == datetime(2021, 3, 28, 2, 30)
+    with pytest.raises(Exception, match="Cannot cast column 't'"):
+        features.cast_columns(table("t string", ("2021-03-28",)), {"t": "datetime"}, "dd/MM/yyyy").collect()
 
 
 def test_day_numbers():

@@ -145,7 +145,9 @@ def signal(spark):
 
 
 def brief_settings(name: str) -> dict:
-    if "Forest" in name or "Boosting" in name:
+    if name.startswith("Hist"):
+        return {"max_iter": 4}
+    if name.startswith(("RandomForest", "GradientBoosting", "Bagging")):
         return {"n_estimators": 4, "max_depth": 4, "n_jobs": -1}
     if name == "MLPClassifier":
         return {"hidden_layer_sizes": [3], "max_iter": 15}
@@ -173,6 +175,13 @@ def test_the_elastic_net_meets_its_optimality_conditions(signal):
     assert at_one - at_zero == pytest.approx((covariance[0, 1] - 0.03) / (covariance[0, 0] + 0.07), rel=1e-4)
 
 
+def test_balanced_class_weights_remove_the_majoritys_head_start():
+    rows = table("x double, y int", *[(x, 0) for x in (0.0, 1.0) * 9], (0.0, 1), (1.0, 1))
+    for settings, chance in (({}, 0.1), ({"class_weight": "balanced"}, 0.5)):
+        model = train_model(rows, "y", Inputs.fit(rows, "x"), settings=settings)
+        assert model.predict(rows).first().probabilities[1] == pytest.approx(chance)
+
+
 def test_a_stored_model_scores_unseen_categories_but_not_missing_numbers(spark, signal, tmp_path):
     rows, train, _ = signal
     train_path, model_path, new_path, scored_path = (str(tmp_path / name) for name in "abcd")

@@ -173,6 +173,8 @@ def test_estimated_rank_correlations_cope_with_ties_and_tails(spark):
     [
         ("x > 0", 0.4),
         ("x != 1", 0.4),
+        ("-1 < x<=2 & 130 >= Blood Pressure > x", 0.2),
+        ("~(0 < x < 2)", 0.4),
         ("Blood Pressure > x & Blood Pressure_1 == 80", 0.2),
         ("`Blood Pressure` >= 100 | ~(x < 2)", 0.6),
         ("note = 'x & Blood Pressure' or abs(x) between 1.5 and 3", 0.4),
