@@ -4,8 +4,8 @@
 * :func:`converted_cohort` converts every diagnosis to ICD-10 and then matches the disease.
 * :func:`visit_features` takes a literal list of roots and needs no crosswalk.
 
-Facts are reduced to one row per visit before they are joined, and the joins by visit come before those
-by patient, so that a cohort changes its partitioning as seldom as possible.
+Facts are reduced to one row per visit before they are joined, and all joins by visit follow each other,
+so that they share one shuffle.
 """
 
 from collections.abc import Sequence
@@ -58,14 +58,14 @@ def disease_cohort(
         raise ValueError("Readings are matched to the admission time, so they need the admission group")
     codes = icd.code_sets(hospital.crosswalk, [icd_code], by_root)
     cohort = icd.diagnosed_visits(hospital.diagnoses, codes.drop("disease"), by_root)
+    if with_demographics:
+        cohort = cohort.join(demographics(adults(hospital.patients)), "subject_id")
     if with_admissions:
-        cohort = cohort.join(hospital.admissions.select("*", stay_hours()), VISIT_KEY, "left")
+        cohort = _add_own_admission(cohort, hospital.admissions)
     if with_diagnoses:
         cohort = cohort.join(diagnosis_counts(hospital.diagnoses), "hadm_id", "left")
     if with_medications:
         cohort = cohort.join(medication_counts(hospital.prescriptions), "hadm_id", "left")
-    if with_demographics:
-        cohort = cohort.join(demographics(adults(hospital.patients)), "subject_id")
     if with_readings:
         cohort = add_nearest_vitals(cohort, hospital.readings, direction, hospital.admissions)
     return select_features(cohort, _COHORT_COLUMNS, strict=False)
@@ -116,3 +116,13 @@ def visit_features(hospital: Hospital, roots: Sequence[str] = icd.HEART_FAILURE_
         .transform(add_nearest_vitals, hospital.readings, admissions=hospital.admissions)
         .select("hadm_id", *(name for name in STUDY_RECORDS.names if name != "record_id"))
     )
+
+
+def _add_own_admission(visits: DataFrame, admissions: DataFrame) -> DataFrame:
+    """Left-join the admission that agrees in both ids.
+
+    The patient is compared by a range, so that Spark partitions by the visit alone, as for the counts.
+    """
+    stays = admissions.select("*", stay_hours()).withColumnsRenamed({"hadm_id": "_visit", "subject_id": "_patient"})
+    same_patient = F.col("subject_id").between(F.col("_patient"), F.col("_patient"))
+    return visits.join(stays, (F.col("hadm_id") == F.col("_visit")) & same_patient, "left").drop("_visit", "_patient")

@@ -66,9 +66,10 @@ def approximate_percentiles(
     groups = cols(require_columns(table, by))
     sketch = F.percentile_approx(col(column), [share / 100 for share in percentiles], round(1 / rank_error))
     return (
-        for_sketching(table.where(col(column).isNotNull()))
+        for_sketching(table.select(*groups, col(column)))
         .groupBy(*groups)
-        .agg(F.count("*").alias("n_values"), sketch.alias("estimate"))
+        .agg(F.count(col(column)).alias("n_values"), sketch.alias("estimate"))
+        .where(F.col("n_values") > 0)
         .withColumn("percentile", F.lit(list(percentiles)))
         .select(*groups, "n_values", F.inline(F.arrays_zip("percentile", "estimate")))
         .select(*groups, "percentile", "n_values", "estimate")

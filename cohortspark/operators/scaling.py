@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.names import Names, require_columns
-from cohortspark.functions.wide import shifted_and_scaled
-from cohortspark.operators.reshape import finite_values
+from cohortspark.functions.numbers import is_finite
+from cohortspark.functions.wide import doubles, shifted_and_scaled
 
 
 @dataclass(frozen=True)
@@ -25,9 +25,10 @@ class Scaler:
         """Measure all columns in one pass, each over its own finite values."""
         names = require_columns(table, columns)
         means, deviations = dict.fromkeys(names), dict.fromkeys(names, 1.0)
-        moments = (measure("value") for measure in (F.avg, F.stddev_pop, F.min, F.max))
-        found = finite_values(table, names).groupBy("feature").agg(*moments).collect() if names else []
-        for name, mean, deviation, least, greatest in found:
+        values = table.select(F.posexplode(doubles(names)).alias("place", "value")).where(is_finite(F.col("value")))
+        moments = values.groupBy("place").agg(*[measure("value") for measure in (F.avg, F.stddev_pop, F.min, F.max)])
+        for place, mean, deviation, least, greatest in moments.collect():
+            name = names[place]
             # The average of equal values can be off in its last digit; their range cannot.
             means[name], deviations[name] = (least, 1.0) if least == greatest else (mean, deviation or 1.0)
         return cls(means, deviations)

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile a longer method, and wide projections easily generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # With more groups than this in a task, an aggregation of sketches sorts all the task's rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }

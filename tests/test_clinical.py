@@ -189,7 +189,7 @@ def test_a_second_export_replaces_the_first_and_drops_emptied_tables(spark, hosp
     assert export(cohort, one_row_per_person=True) == {"person": 1, "visit_occurrence": 2, "measurement": 6, "death": 1}
     assert spark.read.csv(str(output / "person.csv"), header=True).first().ethnicity_concept_id == "38003563"
 
-    (tmp_path / "race_mappings.csv").write_text("value,id,name\nASIAN,77,Local group\n")
+    (tmp_path / "race.csv").write_text("value,id,name\nASIAN,77,Local group\n")
     second = export(cohort.where("hadm_id = 10"), vocabulary_folder=str(tmp_path))
     assert second == {"person": 1, "visit_occurrence": 1, "measurement": 3}
     assert not (output / "death.csv").exists()

@@ -1,3 +1,5 @@
+"""Checking and applying deliveries. All lines, good and broken, are made up for these tests."""
+
 import gzip
 from datetime import datetime
 
@@ -19,7 +21,6 @@ def checked(*lines: str, file_name: str = "a.csv"):
 
 
 def test_every_fault_is_named(any_mode):
-    # Deliberately corrupted lines, made up for this test.
     faults = {
         f'x,1,2,{TIME},"WHITE,0': "unclosed quote",
         f'x,1,2,{TIME},WHITE,"0': "unclosed quote",

@@ -42,6 +42,7 @@ def test_an_unknown_table_is_typed_by_its_content(spark, tmp_path):
 
 
 def test_ingestion_refuses_what_it_cannot_read_whole(spark, tmp_path):
+    # Deliberately broken files, made up for this test.
     folder = str(tmp_path / "out")
     with pytest.raises(ValueError, match="csv or txt"):
         ingest_file(spark, put(tmp_path / "patients.json", "{}"), folder)
@@ -97,7 +98,7 @@ def test_an_old_export_has_its_own_layout_and_column_name(spark, tmp_path):
 
 def test_absent_vocabularies_are_skipped(spark, tmp_path):
     assert read_vocabularies(spark, str(tmp_path)).isEmpty()
-    put(tmp_path / "gender_mappings.csv", "value,id,name\nM,11,Male \n")
+    put(tmp_path / "gender.csv", "value,id,name\nM,11,Male \n")
     assert rows_of(read_vocabularies(spark, str(tmp_path))) == [("gender", "M", 11, "Male ")]
 
 
