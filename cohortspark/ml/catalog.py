@@ -44,8 +44,8 @@ class TrainingShape:
 class _Decorrelate(Estimator):
     """Rotates features onto their principal axes and drops those without variance.
 
-    An L2 penalty is the same in any rotation, so the model does not change. But one-hot columns are
-    collinear, and without that the optimiser needs about a third of the passes over the data.
+    An L2 penalty is the same in any rotation, so the model does not change. But the collinearity of one-hot
+    columns is gone, which saves the optimiser about two thirds of its passes over the data.
     """
 
     OUTPUT = "_independent"

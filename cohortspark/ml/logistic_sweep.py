@@ -28,7 +28,7 @@ ship_with_tasks(__name__)
 PENALTIES = ("l1", "l2")
 NO_FOLD = 0
 
-_RELATIVE_TOLERANCE = 1e-7
+_RELATIVE_TOLERANCE = 1e-9
 _MODEL_ROWS_PER_TASK = 200_000
 _MAX_PASSES = 100
 _MAX_L1_ITERATIONS = 2000
@@ -98,6 +98,7 @@ def _newton(rows: DataFrame, width: int, candidates: Sequence[Candidate]) -> lis
 
     active = np.arange(count)
     for _ in range(_MAX_PASSES):
+        # Try every open model's step. Keep it if it helps, and otherwise try half of it in the next pass.
         trial = weights[active] + steps[active]
         loss, confusion, gradient, curvature = _sum_over_rows(rows, trial, held_out[active])
         objective = loss + (l1[active] * abs(trial) + l2[active] * trial**2 / 2).sum(axis=1)
@@ -106,6 +107,7 @@ def _newton(rows: DataFrame, width: int, candidates: Sequence[Candidate]) -> lis
         steps[overshot] /= 2
         weights[moved], objectives[moved], confusions[moved] = trial[better], objective[better], confusion[better]
 
+        # Plan the next steps. A model is finished when its step promises next to nothing.
         gradient = gradient[better] + l2[moved] * weights[moved]
         curvature = curvature[better] + np.eye(width) * (l2[moved, None] + 1e-10)
         steps[moved] = _newton_steps(weights[moved], gradient, curvature, l1[moved])
@@ -163,6 +165,7 @@ def _sum_over_rows(rows: DataFrame, weights: np.ndarray, held_out: np.ndarray) -
 def _sum_over_batches(
     weights: np.ndarray, held_out: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """One task's share of :func:`_sum_over_rows`, with each model's four sums laid end to end."""
     count, width = weights.shape
     sums = np.zeros((count, 5 + width + width**2))
     for batch in batches:
