@@ -24,7 +24,7 @@ from cohortspark.clinical.visits import (
 )
 from cohortspark.clinical.vitals import VITALS, add_nearest_vitals, add_standard_vitals
 from cohortspark.functions.times import days_between
-from cohortspark.operators.selection import code_matches, drop_missing, select_features
+from cohortspark.operators.selection import drop_missing, select_features
 from cohortspark.sources.hospital import Hospital
 from cohortspark.sources.schemas import ADMISSIONS, LABELLED_VISITS, STUDY_RECORDS
 
@@ -56,8 +56,8 @@ def disease_cohort(
     """
     if with_readings and not with_admissions:
         raise ValueError("Readings are matched to the admission time, so they need the admission group")
-    codes = icd.code_sets(hospital.crosswalk, [icd_code], by_root)
-    cohort = icd.diagnosed_visits(hospital.diagnoses, codes.drop("disease"), by_root)
+    codes = icd.code_sets(hospital.crosswalk, [icd_code], by_root)[icd_code]
+    cohort = hospital.diagnoses.where(icd.has_code(codes, by_root)).select(*VISIT_KEY).distinct()
     if with_demographics:
         cohort = cohort.join(demographics(adults(hospital.patients)), "subject_id")
     if with_admissions:
@@ -77,11 +77,11 @@ def converted_cohort(hospital: Hospital, disease: str = icd.HEART_FAILURE, filte
     Adds ``los_hours`` in whole hours and ``n_diagnoses``. With ``filter_deaths`` only visits that the
     patient is known to have survived are kept.
     """
-    diagnoses = icd.standardize_codes(hospital.diagnoses, hospital.crosswalk)
+    has_disease = icd.converted_matches(hospital.crosswalk, [disease])[disease]
     admissions = hospital.admissions.select("*", stay_hours(whole=True))
     if filter_deaths:
         admissions = admissions.where(F.col("hospital_expire_flag") == 0)
-    return admissions.join(visits_with_diagnosis(diagnoses, F.col("root").rlike(disease)), "hadm_id")
+    return admissions.join(visits_with_diagnosis(hospital.diagnoses, has_disease), "hadm_id")
 
 
 def add_patient_info(visits: DataFrame, patients: DataFrame) -> DataFrame:
@@ -106,9 +106,8 @@ def study_cohort(
 
 def visit_features(hospital: Hospital, roots: Sequence[str] = icd.HEART_FAILURE_ROOTS) -> DataFrame:
     """The unencoded training table of all visits with one of the roots; what has no source row is null."""
-    has_root = code_matches(F.col("icd_code"), roots, icd.ROOT_LENGTH)
     return (
-        visits_with_diagnosis(hospital.diagnoses, has_root)
+        visits_with_diagnosis(hospital.diagnoses, icd.has_code(roots))
         .join(medication_counts(hospital.prescriptions), "hadm_id", "left")
         .join(hospital.admissions, "hadm_id", "left")
         .withColumn("los_days", days_between(F.col("admittime"), F.col("dischtime")))

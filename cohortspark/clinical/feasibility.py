@@ -3,7 +3,7 @@
 Each covers all the diseases, gaps or definitions in one pass over the diagnoses.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,6 @@ from cohortspark.clinical import icd
 from cohortspark.clinical.cohorts import VISIT_KEY
 from cohortspark.clinical.labels import readmitted_within, visit_histories
 from cohortspark.clinical.visits import adults, medication_counts, stay_hours
-from cohortspark.functions.lookup import literal_array
 from cohortspark.sources.hospital import Hospital
 from cohortspark.sources.schemas import DEATH_FLAG
 from cohortspark.workspace import materialize, small_table
@@ -23,20 +22,21 @@ USUAL_GAPS = (7, 14, 30)
 _SKETCH_BITS = 14
 
 
-def disease_visits(hospital: Hospital, diseases: Sequence[str] = icd.STUDIED_DISEASES) -> DataFrame:
-    """The adult visits of each ``disease``, with age, stay, death flag and number of medications."""
+def disease_visits(hospital: Hospital, roots: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The adult visits with a root of each ``disease``, with age, stay, death flag and number of medications."""
     stays = hospital.admissions.select(*VISIT_KEY, "admittime", "dischtime", DEATH_FLAG, stay_hours())
     return (
-        icd.diagnosed_visits(hospital.diagnoses, icd.code_sets(hospital.crosswalk, diseases))
+        icd.with_disease(hospital.diagnoses, {disease: icd.has_code(codes) for disease, codes in roots.items()})
+        .select("disease", *VISIT_KEY)
+        .distinct()
         .join(stays, VISIT_KEY, "left")
         .join(medication_counts(hospital.prescriptions), "hadm_id", "left")
         .join(adults(hospital.patients).select("subject_id", "gender", "anchor_age"), "subject_id")
     )
 
 
-def summarize_diseases(visits: DataFrame, crosswalk: DataFrame, diseases: Sequence[str]) -> DataFrame:
+def summarize_diseases(visits: DataFrame, roots: Mapping[str, Sequence[str]]) -> DataFrame:
     """One row per disease of :func:`disease_visits`, also if it has no visits."""
-    roots = icd.code_sets(crosswalk, diseases).groupBy("disease").agg(F.count("*").alias("n_roots"))
     totals = visits.groupBy("disease").agg(
         F.count("*").alias("n_visits"),
         F.count_distinct("subject_id").alias("n_patients"),
@@ -44,25 +44,17 @@ def summarize_diseases(visits: DataFrame, crosswalk: DataFrame, diseases: Sequen
         F.avg("los_hours").alias("mean_los_hours"),
         F.avg("n_medications").alias("mean_medications"),
     )
-    return (
-        small_table(visits.sparkSession, zip(diseases), "disease string")
-        .join(roots, "disease", "left")
-        .join(totals, "disease", "left")
-        .fillna(0, ["n_roots", "n_visits", "n_patients", "n_deaths"])
-    )
+    n_roots = [(disease, len(codes)) for disease, codes in roots.items()]
+    diseases = small_table(visits.sparkSession, n_roots, "disease string, n_roots long")
+    return diseases.join(totals, "disease", "left").fillna(0, ["n_visits", "n_patients", "n_deaths"])
 
 
 def readmission_task_sizes(
     hospital: Hospital, diseases: Sequence[str] = icd.STUDIED_DISEASES, gaps: Sequence[int] = USUAL_GAPS
 ) -> DataFrame:
     """Per disease and gap in days, the cases, controls and redundant visits of its converted cohort."""
-    members = (
-        icd.convert_to_icd10(hospital.diagnoses, hospital.crosswalk)
-        .withColumn("disease", F.explode(literal_array(diseases, "string")))
-        .where(F.col("root_icd10_convert").startswith(F.col("disease")))
-        .select("disease", "hadm_id")
-        .distinct()
-    )
+    diagnosed = icd.with_disease(hospital.diagnoses, icd.converted_matches(hospital.crosswalk, diseases))
+    members = diagnosed.select("disease", "hadm_id").distinct()
     stays = hospital.admissions.select(*VISIT_KEY, "admittime", "dischtime")
     visits = materialize(stays.join(members, "hadm_id"), "disease-visits")
 
@@ -88,16 +80,13 @@ def definition_overlap(
     hospital: Hospital, disease: str = icd.HEART_FAILURE, roots: Sequence[str] = icd.HEART_FAILURE_ROOTS
 ) -> DataFrame:
     """The number of diagnosed visits for each combination of the three ways to select a disease."""
-    own_root = icd.root("icd_code")
     definitions = {
-        "by_literal": own_root.isin(*roots),
-        "by_code_set": F.isnotnull("code"),
-        "by_conversion": F.col("root_icd10_convert").startswith(disease),
+        "by_literal": icd.has_code(roots),
+        "by_code_set": icd.has_code(icd.code_sets(hospital.crosswalk, [disease])[disease]),
+        "by_conversion": icd.converted_matches(hospital.crosswalk, [disease])[disease],
     }
     return (
-        icd.convert_to_icd10(hospital.diagnoses, hospital.crosswalk)
-        .join(icd.code_sets(hospital.crosswalk, [disease]), own_root == F.col("code"), "left")
-        .groupBy("hadm_id")
+        hospital.diagnoses.groupBy("hadm_id")
         .agg(*[F.bool_or(holds.eqNullSafe(True)).alias(name) for name, holds in definitions.items()])
         .groupBy(*definitions)
         .agg(F.count("*").alias("n_visits"))

@@ -3,14 +3,14 @@
 Codes compare exactly: case and spaces matter, and null matches nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.lookup import literal_array
 from cohortspark.functions.names import col
-from cohortspark.workspace import lookup_table
+from cohortspark.workspace import collect_bounded, lookup_table
 
 ROOT_LENGTH = 3
 # ICD-10 roots of heart failure, coronary artery disease, chronic kidney disease and obstructive lung disease.
@@ -19,38 +19,47 @@ HEART_FAILURE = "I50"
 # The ICD-10 and ICD-9 roots of heart failure.
 HEART_FAILURE_ROOTS = ("I50", "428")
 
+# More than twice as many codes as ICD-9 and ICD-10 have together.
+_MAX_CODES = 200_000
+
 
 def root(code: Column | str) -> Column:
     return F.substring(code, 1, ROOT_LENGTH)
 
 
-def code_sets(crosswalk: DataFrame, diseases: Sequence[str], by_root: bool = True) -> DataFrame:
-    """Per ``disease``, each ``code`` of either version on a crosswalk line whose ICD-10 code starts with it.
+def code_sets(crosswalk: DataFrame, diseases: Sequence[str], by_root: bool = True) -> dict[str, list[str]]:
+    """Per disease, the codes of both versions on the crosswalk lines whose ICD-10 code starts with it.
 
     With ``by_root`` all codes are cut to their roots first, so a longer disease code matches nothing.
     """
     old, new = (_code(name, by_root) for name in ("icd9cm", "icd10cm"))
-    return lookup_table(
-        crosswalk.withColumn("disease", F.explode(literal_array(diseases, "string")))
-        .where(new.startswith(F.col("disease")))
-        .select("disease", F.explode(F.array(old, new)).alias("code"))
-        .dropna()
-        .distinct()
-    )
+    lines = crosswalk.withColumn("code", F.explode(F.array(old, new)))
+    return _codes_by_disease(lines, diseases, new.startswith(F.col("disease")))
+
+
+def has_code(codes: Sequence[str], by_root: bool = True) -> Column:
+    """Whether a diagnosis has one of the codes, whatever its version."""
+    return _code("icd_code", by_root).isin(list(codes))
 
 
-def matching_diagnoses(diagnoses: DataFrame, codes: DataFrame, by_root: bool = True) -> DataFrame:
-    """``subject_id`` and ``hadm_id`` of every diagnosis with a ``code`` in ``codes``, whatever its version.
+def converted_matches(crosswalk: DataFrame, diseases: Sequence[str]) -> dict[str, Column]:
+    """Per disease, whether a diagnosis's root, after :func:`standardize_codes`, contains that regular expression.
 
-    Further columns of ``codes``, such as the ``disease`` of :func:`code_sets`, come along.
+    The crosswalk is searched instead of the diagnoses being converted, which saves joining all of them.
     """
-    coded = diagnoses.select("subject_id", "hadm_id", _code("icd_code", by_root).alias("code"))
-    return coded.join(codes, "code").drop("code")
+    lines = _first_matches(crosswalk, "diagnosis_code").withColumnRenamed("listed_code", "code")
+    old_roots = _codes_by_disease(lines, diseases, F.rlike(root("target_code"), "disease"))
+    is_old = F.col("icd_version") == 9
+    return {
+        disease: F.when(is_old, has_code(roots)).otherwise(root("icd_code").rlike(disease))
+        for disease, roots in old_roots.items()
+    }
 
 
-def diagnosed_visits(diagnoses: DataFrame, codes: DataFrame, by_root: bool = True) -> DataFrame:
-    """The distinct visits of :func:`matching_diagnoses`."""
-    return matching_diagnoses(diagnoses, codes, by_root).distinct()
+def with_disease(diagnoses: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    """One row per diagnosis and ``disease`` whose condition it meets."""
+    met = F.array(*[F.when(condition, disease) for disease, condition in conditions.items()])
+    return diagnoses.withColumn("disease", F.explode(met)).where(F.isnotnull("disease"))
 
 
 def convert_to_icd10(
@@ -64,9 +73,8 @@ def convert_to_icd10(
 
     The first crosswalk line of a code decides, and an unlisted code gives null.
     """
-    joined = diagnoses.join(
-        _first_matches(crosswalk, code_column), _code("icd_code", by_root) == F.col("listed_code"), "left"
-    )
+    targets = lookup_table(_first_matches(crosswalk, code_column))
+    joined = diagnoses.join(targets, _code("icd_code", by_root) == F.col("listed_code"), "left")
     converted = F.when(F.col("icd_version") == 9, F.col("target_code")).otherwise(F.col("icd_code"))
     return joined.withColumn(output, converted).drop("listed_code", "target_code")
 
@@ -78,10 +86,11 @@ def standardize_codes(diagnoses: DataFrame, crosswalk: DataFrame, by_root: bool
 
 def unmapped_roots(diagnoses: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The ICD-9 roots that conversion loses, why, and how many diagnoses, visits and codes each affects."""
+    targets = lookup_table(_first_matches(crosswalk, "diagnosis_code"))
     return (
         diagnoses.where((F.col("icd_version") == 9) & F.isnotnull("icd_code"))
         .withColumn("icd9_root", root("icd_code"))
-        .join(_first_matches(crosswalk, "diagnosis_code"), F.col("icd9_root") == F.col("listed_code"), "left")
+        .join(targets, F.col("icd9_root") == F.col("listed_code"), "left")
         .where(F.isnull("target_code"))
         .groupBy("icd9_root", F.when(F.isnull("listed_code"), "not_listed").otherwise("no_target").alias("reason"))
         .agg(
@@ -98,4 +107,11 @@ def _code(name: str, by_root: bool) -> Column:
 
 def _first_matches(crosswalk: DataFrame, code_column: str) -> DataFrame:
     first_target = F.min_by("icd10cm", "line_no").alias("target_code")
-    return lookup_table(crosswalk.groupBy(col(code_column).alias("listed_code")).agg(first_target))
+    return crosswalk.groupBy(col(code_column).alias("listed_code")).agg(first_target)
+
+
+def _codes_by_disease(lines: DataFrame, diseases: Sequence[str], belongs: Column) -> dict[str, list[str]]:
+    """The distinct ``code`` values of the lines for which ``belongs``, a condition on ``disease``, holds."""
+    per_disease = lines.withColumn("disease", F.explode(literal_array(diseases, "string"))).where(belongs)
+    found = collect_bounded(per_disease.select("disease", "code").dropna().distinct(), _MAX_CODES, "diagnosis codes")
+    return {disease: sorted(row.code for row in found if row.disease == disease) for disease in diseases}

@@ -14,7 +14,6 @@ from pyspark.sql.types import TimestampNTZType
 
 from cohortspark.functions.casts import strict_cast
 from cohortspark.functions.names import Names, col, cols, require_columns
-from cohortspark.functions.times import epoch
 from cohortspark.operators.joins import suffix_clashes
 from cohortspark.operators.skew import Slices, hot_key_filter, salt
 from cohortspark.session import parallelism
@@ -170,19 +169,22 @@ def _pick_matches(
     tie_order: list[Column],
     right_time: str,
 ) -> DataFrame:
-    """The left rows of the timeline, each with its matches."""
-    at, is_left = F.col(_AT), F.isnull(_ROW)
-    in_time = Window.partitionBy(*cols(partition)).orderBy(at, is_left, *tie_order)
-    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    latest_first = F.struct(epoch() - at, *tie_order)
+    """The left rows of the timeline, each with its matches.
+
+    The window walks back in time and meets left rows before right rows of the same time. So the best
+    row at or before a left row is simply the next one, and the best after it is the least seen so far.
+    """
+    is_left = F.isnull(_ROW)
+    back_in_time = Window.partitionBy(*cols(partition)).orderBy(F.desc(_AT), ~is_left, *tie_order)
+    so_far = back_in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     offers, neighbours, picks = {}, {}, {}
     for place, series in enumerate(dict.fromkeys(match.series for match in matches.values())):
         in_series = ~is_left if series is None else F.col(_SERIES) == series
         offer, before, after = (f"_asof_{role}_{place}" for role in ("offer", "before", "after"))
         offers[offer] = F.when(in_series, F.col(_ROW))
-        neighbours[before] = F.min_by(offer, F.when(in_series, latest_first)).over(so_far)
-        neighbours[after] = F.expr(f"lead({offer}) IGNORE NULLS").over(in_time)
+        neighbours[before] = F.expr(f"lead({offer}) IGNORE NULLS").over(back_in_time)
+        neighbours[after] = F.min_by(offer, F.when(in_series, F.struct(_AT, *tie_order))).over(so_far)
         for name, match in matches.items():
             if match.series == series:
                 picks[name] = _choose(match.direction, F.col(before), F.col(after), right_time)

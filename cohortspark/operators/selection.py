@@ -1,7 +1,7 @@
 """Choosing columns and rows."""
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,18 +53,14 @@ def retrieve_values(
     return wanted.drop(name_column).withColumnRenamed(value_column, text)
 
 
-def code_matches(code: Column, codes: Iterable[str], first_characters: int = 0) -> Column:
-    """Whether the code as text, cut to its first characters if a number is given, is one of ``codes``."""
-    text = code.cast("string")
-    return (F.substring(text, 1, first_characters) if first_characters > 0 else text).isin(as_list(codes))
-
-
 def find_unique_ids(
     table: DataFrame, codes: Sequence[str], code_column: str, id_columns: Names, first_characters: int = 0
 ) -> DataFrame:
-    """The distinct, complete id tuples of the rows that carry one of ``codes``."""
+    """The distinct, complete ids of the rows whose code, or its first characters, is one of ``codes``."""
     require_columns(table, code_column)
-    matching = table.where(code_matches(col(code_column), codes, first_characters))
+    code = col(code_column).cast("string")
+    compared = F.substring(code, 1, first_characters) if first_characters > 0 else code
+    matching = table.where(compared.isin([str(wanted) for wanted in as_list(codes)]))
     return drop_missing(select_features(matching, id_columns)).distinct()
 
 

@@ -70,9 +70,10 @@ def compare_diseases(
 ) -> DataFrame:
     """Store each disease's adult visits as ``<disease>.parquet``, and a ``summary.parquet`` comparing them."""
     hospital = Hospital(spark, data_path, crosswalk_path)
-    visits = materialize(feasibility.disease_visits(hospital, diseases), "disease-visits")
+    roots = icd.code_sets(hospital.crosswalk, diseases)
+    visits = materialize(feasibility.disease_visits(hospital, roots), "disease-visits")
     outputs = {disease: visits.where(F.col("disease") == disease) for disease in diseases}
-    outputs["summary"] = feasibility.summarize_diseases(visits, hospital.crosswalk, diseases)
+    outputs["summary"] = feasibility.summarize_diseases(visits, roots)
     return write_tables(outputs, output_folder)["summary"]
 
 

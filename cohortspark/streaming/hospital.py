@@ -94,7 +94,8 @@ class CohortEnrolment(StreamJob):
         self.cohort = AppendTable(self.folder / "cohort", schema)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return icd.matching_diagnoses(rows, icd.code_sets(self._hospital.crosswalk, [self._icd_code]).drop("disease"))
+        roots = icd.code_sets(self._hospital.crosswalk, [self._icd_code])[self._icd_code]
+        return rows.where(icd.has_code(roots)).select("subject_id", "hadm_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # A streaming deduplication would send all rows of a visit to one task; this merges them per task first.
