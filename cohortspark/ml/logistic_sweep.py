@@ -137,10 +137,10 @@ def _newton_steps(weights: np.ndarray, gradient: np.ndarray, curvature: np.ndarr
 def _l1_steps(weights: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, l1: np.ndarray) -> np.ndarray:
     """Over-relaxed ADMM (Boyd et al., 2011), which unlike coordinate descent copes with collinear indicators."""
     typical_curvature = np.einsum("mii->mi", curvature).mean(axis=1, keepdims=True)
-    coupling = np.sqrt(l1.max(axis=1, keepdims=True) * typical_curvature)
+    # The intercept has no penalty and so no coupling: the linear system settles it, however flat the loss is.
+    coupling, threshold = np.sqrt(l1 * typical_curvature), np.sqrt(l1 / typical_curvature)
     inverse = np.linalg.inv(curvature + np.eye(weights.shape[1]) * coupling[:, None])
-    threshold = l1 / coupling
-    sparse, dual = weights, (-gradient / coupling).clip(-threshold, threshold)
+    sparse, dual = weights, (-gradient / coupling.max(axis=1, keepdims=True)).clip(-threshold, threshold)
     for _ in range(_MAX_L1_ITERATIONS):
         dense = weights + (inverse @ (coupling * (sparse - dual - weights) - gradient)[:, :, None])[:, :, 0]
         move = _OVER_RELAXATION * (dense - sparse)

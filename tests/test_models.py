@@ -124,7 +124,8 @@ def test_the_penalty_path_needs_both_labels():
 
 def test_the_sweep_copes_with_separable_collinear_and_one_label_folds():
     rows = [(float(x), float(-x), 0.0, int(x > 3), 1 if x > 3 else 2) for x in range(-5, 6)]
-    candidates = [Candidate(c, penalty, fold) for c in (0.01, 100) for penalty in ("l1", "l2") for fold in (0, 1)]
+    strengths = (0.001, 0.01, 100)
+    candidates = [Candidate(c, penalty, fold) for c in strengths for penalty in ("l1", "l2") for fold in (0, 1)]
     fits = fit_logistic_sweep(table("a double, b double, c double, y int, f int", *rows), "abc", "y", candidates, "f")
     x, y = np.array(rows)[:, :3], np.array(rows)[:, 3]
     for candidate, fit in fits.items():
