@@ -36,6 +36,10 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes of a file."""
+        return self._files.getFileStatus(self._hadoop_path).getLen()
+
     def child_names(self) -> list[str]:
         if not self.exists():
             return []

@@ -16,6 +16,7 @@ from cohortspark.sources.filesystem import Location
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 100_000
 
+_MAX_BUCKETS = 100_000
 _materialized: list[Location] = []
 
 
@@ -56,6 +57,23 @@ def materialize(table: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def materialize_bucketed(table: DataFrame, label: str, key: str, buckets: int, **options: object) -> DataFrame:
+    """Like :func:`materialize`, but joins and groupings on ``key`` then read the files without a shuffle.
+
+    Spark learns of buckets only through its catalog, so the table is listed there until it has been opened.
+    """
+    spark = table.sparkSession
+    path = new_folder(spark, label)
+    name = f"cohortspark_{uuid.uuid4().hex}"
+    writer = table.write.format("parquet").options(path=path, **options)
+    writer.bucketBy(min(buckets, _MAX_BUCKETS), key).saveAsTable(name)
+    _materialized.append(Location(spark, path))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def clearing_intermediates() -> Iterator[None]:
     """On leaving, remove the tables that :func:`materialize` wrote meanwhile, and nothing else.

@@ -2,8 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from pathlib import Path
 
 import duckdb
@@ -11,11 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortspark.sources.schemas import TABLES
+from cohortspark.session import session_settings
 from cohortspark.workspace import small_table
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -33,31 +34,16 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def settings(values: dict[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    conf = SparkSession.active().conf
-    before = {name: conf.get(name, None) for name in values}
-    for name, value in values.items():
-        conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                conf.unset(name)
-            else:
-                conf.set(name, value)
+def settings(values: dict[str, object]) -> AbstractContextManager[None]:
+    return session_settings(SparkSession.active(), values)
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
-    """The result of DuckDB SQL over the known tables of a folder."""
+    """The result of DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 
