@@ -99,7 +99,8 @@ def _split_into_blocks(batches: Batches, breaks: np.ndarray, block_bytes: int) -
 
 def _block(chunks: list[pa.RecordBatch], breaks: np.ndarray) -> tuple:
     words, word_counts = zip(*(split_words(chunk["text"], breaks) for chunk in chunks))
-    coded = pc.dictionary_encode(pa.chunked_array(words)).combine_chunks()
+    # One word beyond the last text keeps the list from being empty.
+    coded = pc.dictionary_encode(pa.chunked_array([*words, [b" "]], pa.large_binary())).combine_chunks()
     codes, distinct = coded.indices.to_numpy(), coded.dictionary
     by_frequency, by_hash = np.argsort(-np.bincount(codes)), np.argsort(_hashes(distinct))
     ranks, positions = np.argsort(by_frequency).astype(np.int32), np.argsort(by_hash).astype(np.int32)
