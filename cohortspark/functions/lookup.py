@@ -1,13 +1,13 @@
 """Looking values up in short constant lists."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def literal_array(values: Sequence, element_type: str) -> Column:
+def literal_array(values: Iterable, element_type: str) -> Column:
     """A constant array, sent to Spark in one piece rather than element by element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 

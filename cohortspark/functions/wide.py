@@ -4,9 +4,9 @@ Each is put together as SQL text and handed to Spark in one call. Through the Co
 is a call of its own, and building a wide projection would take longer than running it.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.names import quoted
@@ -14,7 +14,7 @@ from cohortspark.functions.names import quoted
 
 def doubles(names: Iterable[str]) -> Column:
     """The columns as one array of doubles."""
-    return F.expr(f"cast(array({', '.join(map(_double, names))}) AS array<double>)")
+    return F.expr(f"cast(array({', '.join(map(double_sql, names))}) AS array<double>)")
 
 
 def all_finite(names: Iterable[str]) -> Column:
@@ -26,13 +26,22 @@ def shifted_and_scaled(name: str, shift: float | None, scale: float) -> Column:
     """``(column - shift) / scale``; null where the column is not finite, or without a shift."""
     if shift is None:
         return F.expr("double(NULL)")
-    return F.expr(f"CASE WHEN {_is_finite(name)} THEN ({_double(name)} - double('{shift}')) / double('{scale}') END")
+    return F.expr(f"CASE WHEN {_is_finite(name)} THEN ({double_sql(name)} - double('{shift}')) / double('{scale}') END")
 
 
-def indicator(name: str, texts: Iterable[str | None]) -> Column:
+def projected(table: DataFrame, kept: Sequence[str], added: Mapping[str, str]) -> DataFrame:
+    """The ``kept`` columns, followed by those that ``added`` gives as SQL by their names."""
+    return table.selectExpr(*map(_column, kept), *added.values()).toDF(*kept, *added)
+
+
+def indicator_sql(name: str, texts: Iterable[str | None]) -> str:
     """1.0 where the column, as text, is one of ``texts``, which may include null; else 0.0."""
     tests = [f"string({_column(name)}) <=> {_text(text)}" for text in texts]
-    return F.expr(f"double({' OR '.join(tests)})")
+    return f"double({' OR '.join(tests)})"
+
+
+def double_sql(name: str) -> str:
+    return f"double({_column(name)})"
 
 
 def _column(name: str) -> str:
@@ -40,12 +49,8 @@ def _column(name: str) -> str:
     return f"IDENTIFIER({_text(quoted(name))})" if "${" in name else quoted(name)
 
 
-def _double(name: str) -> str:
-    return f"double({_column(name)})"
-
-
 def _is_finite(name: str) -> str:
-    return f"abs({_double(name)}) < double('inf')"
+    return f"abs({double_sql(name)}) < double('inf')"
 
 
 def _text(text: str | None) -> str:

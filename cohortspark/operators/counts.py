@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.lookup import literal_array
 from cohortspark.functions.names import Names, col, cols, require_columns
 from cohortspark.functions.numbers import is_present
-from cohortspark.operators.encoding import Encoder
 from cohortspark.operators.selection import drop_missing, select_features
+from cohortspark.session import parallelism
 from cohortspark.workspace import materialize
 
+_VALUES_PER_BLOCK = 1000
+
 
 def count_by(table: DataFrame, keys: Names, output: str, counted: str | None = None) -> DataFrame:
     """Per complete key, the number of present values in the column ``counted``.
@@ -43,23 +44,22 @@ def class_counts(table: DataFrame, targets: Names) -> DataFrame:
 def crosstab(table: DataFrame, rows: str, columns: str, empty_cells: bool = True) -> DataFrame:
     """The contingency table of two columns in long form, with ``n_rows`` per pair of present values.
 
-    ``rows`` may have any number of values. For the empty cells to be listed, ``columns`` must be
-    categorical, that is, have few enough values to be one-hot encoded.
+    Both may have any number of values. Empty cells are listed block by block, so that tasks share them evenly.
     """
     cells = count_by(select_features(table, [rows, columns]), [rows, columns], "n_rows")
     if not empty_cells:
         return cells
     cells = materialize(cells, "cells")
-    headings = Encoder.fit(cells, columns).categories[columns]
-    zeros = F.map_from_arrays(literal_array(headings, "string"), F.array_repeat(F.lit(0), len(headings)))
-    seen = F.map_from_entries(F.collect_list(F.struct(col(columns).cast("string"), "n_rows")))
-    line = F.map_zip_with("_seen", zeros, lambda _, count, zero: F.coalesce(count, zero))
-    return (
-        cells.groupBy(col(rows))
-        .agg(seen.alias("_seen"))
-        .select(col(rows), F.explode(line).alias(columns, "n_rows"))
-        .withColumn(columns, col(columns).cast(table.schema[columns].dataType))
-    )
+    sizes = cells.agg(F.approx_count_distinct(col(rows)), F.approx_count_distinct(col(columns))).first()
+    blocks = dict(zip(("_row_block", "_column_block"), (size // _VALUES_PER_BLOCK + 1 for size in sizes)))
+
+    def in_blocks(name: str, own: str, other: str) -> DataFrame:
+        values = cells.select(col(name)).distinct().withColumn(own, F.pmod(F.hash(col(name)), blocks[own]))
+        copied = values.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+        return copied.repartition(parallelism(table.sparkSession), *blocks)
+
+    grid = in_blocks(rows, *blocks).join(in_blocks(columns, *reversed(blocks)), list(blocks)).drop(*blocks)
+    return grid.join(cells, [rows, columns], "left").fillna(0, "n_rows")
 
 
 def column_profile(table: DataFrame, distinct: bool = False) -> DataFrame:

@@ -1,23 +1,22 @@
-"""One-hot encoding into named 0/1 columns."""
+"""Encoding categories, as named 0/1 columns or as one column of numbers."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortspark.functions.lookup import literal_array, position_of
+from cohortspark.functions.lookup import literal_array
 from cohortspark.functions.names import Names, col, cols, distinct_names, require_columns
 from cohortspark.functions.numbers import is_decimal
-from cohortspark.functions.wide import doubles, indicator
+from cohortspark.functions.wide import double_sql, doubles, indicator_sql, projected
+from cohortspark.operators.ranking import numbered_in_order
 from cohortspark.sources.parquet import write_parquet
-from cohortspark.workspace import collect_bounded
+from cohortspark.workspace import lookup_table, small_table
 
 MISSING_CATEGORY = "nan"
-# Every category becomes a column, so more than this means that an id or free text was named by mistake.
-MAX_CATEGORIES = 10_000
 
 
 class Feature(NamedTuple):
@@ -26,17 +25,17 @@ class Feature(NamedTuple):
     name: str
     source: str
     kind: str
-    value: Column
+    sql: str
 
     @classmethod
     def numeric(cls, name: str) -> "Feature":
         """A column that is used as it is."""
-        return cls(name, name, "numeric", col(name).cast("double"))
+        return cls(name, name, "numeric", double_sql(name))
 
 
 @dataclass(frozen=True)
 class Encoder:
-    """The categories of some columns, ascending with the missing one (None) last.
+    """The categories of some columns, ascending with the missing one (None) last: the schema of their encoding.
 
     It applies unchanged to other tables, where a value that it has not seen sets no indicator.
     With ``nan_is_missing`` the text ``nan`` counts as missing, as its indicator has the same name.
@@ -52,29 +51,39 @@ class Encoder:
         categories = {name: [] for name in names}
         if names:
             texts = F.array(*[_category(name, nan_is_missing) for name in names])
-            found = table.select(F.posexplode(texts)).distinct()
-            for place, category in collect_bounded(found, MAX_CATEGORIES, f"categories in {names}"):
+            for place, category in table.select(F.posexplode(texts)).distinct().collect():
                 categories[names[place]].append(category)
         return cls(
             {name: in_category_order(found, table.schema[name].dataType) for name, found in categories.items()},
             nan_is_missing,
         )
 
+    @classmethod
+    def from_table(cls, state: DataFrame) -> "Encoder":
+        rows = sorted(state.select("ordinal", "source_column", "categories", "nan_is_missing").collect())
+        return cls({row.source_column: row.categories for row in rows}, any(row.nan_is_missing for row in rows))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The fitted state, for storing, with one row per source column."""
+        rows = [(ordinal, *entry, self.nan_is_missing) for ordinal, entry in enumerate(self.categories.items())]
+        schema = "ordinal int, source_column string, categories array<string>, nan_is_missing boolean"
+        return small_table(spark, rows, schema)
+
     def indicators(self, name: str) -> list[Feature]:
         """One feature ``<column>_<category>`` for each category of a column."""
         missing = [None, MISSING_CATEGORY] if self.nan_is_missing else [None]
         features = []
         for category in self.categories[name]:
             label, texts = (MISSING_CATEGORY, missing) if category is None else (category, [category])
-            features.append(Feature(f"{name}_{label}", name, "indicator", indicator(name, texts)))
+            features.append(Feature(f"{name}_{label}", name, "indicator", indicator_sql(name, texts)))
         return features
 
     def features(self) -> list[Feature]:
         return [feature for name in self.categories for feature in self.indicators(name)]
 
-    def index(self, name: str) -> Column:
-        """The place of the row's category, from 0; null for an unseen one."""
-        return position_of(_category(name, self.nan_is_missing), self.categories[name])
+    def category(self, name: str) -> Column:
+        """The row's value, spelled as in ``categories``."""
+        return _category(name, self.nan_is_missing)
 
     def encode(self, table: DataFrame) -> "Encoded":
         """The other columns, followed by the indicators in place of their source columns."""
@@ -101,16 +110,39 @@ class Encoded(NamedTuple):
 
     def long_form(self, *carried: str) -> DataFrame:
         """One row per row and feature: ``ordinal``, ``feature``, ``source_column``, ``kind`` and ``feature_value``."""
-        descriptions = [(feature.name, feature.source, feature.kind) for feature in self.features.values()]
-        about = F.get(literal_array(descriptions, "array<string>"), "ordinal")
-        values = F.posexplode(doubles(self.features)).alias("ordinal", "feature_value")
-        cells = self.table.select(*cols(carried), values)
-        return cells.withColumns({"feature": about[0], "source_column": about[1], "kind": about[2]})
+        return self._described(self._cells(carried))
 
     def totals(self) -> DataFrame:
         """Every feature with its ``total`` over all rows, which for an indicator is the size of its category."""
-        per_feature = self.long_form().groupBy("ordinal", "feature", "source_column", "kind")
-        return per_feature.agg(F.sum("feature_value").alias("total"))
+        totals = self._cells([]).groupBy("ordinal").agg(F.sum("feature_value").alias("total"))
+        return self._described(totals).select("ordinal", "feature", "source_column", "kind", "total")
+
+    def _cells(self, carried: Sequence[str]) -> DataFrame:
+        return self.table.select(*cols(carried), F.posexplode(doubles(self.features)).alias("ordinal", "feature_value"))
+
+    def _described(self, rows: DataFrame) -> DataFrame:
+        descriptions = [(feature.name, feature.source, feature.kind) for feature in self.features.values()]
+        about = F.get(literal_array(descriptions, "array<string>"), "ordinal")
+        return rows.withColumns({"feature": about[0], "source_column": about[1], "kind": about[2]})
+
+
+@dataclass(frozen=True)
+class CategoryIndex:
+    """A table that numbers the values of a column from 0, ascending with null last. They may be as many as its rows."""
+
+    column: str
+    places: DataFrame
+
+    @classmethod
+    def fit(cls, table: DataFrame, column: str) -> "CategoryIndex":
+        require_columns(table, column)
+        distinct = table.select(col(column).alias("_category")).distinct()
+        return cls(column, lookup_table(numbered_in_order(distinct, F.asc_nulls_last("_category"), "_place")))
+
+    def transform(self, table: DataFrame, output: str) -> DataFrame:
+        """Add the number of each row's value; null for one that was not seen."""
+        joined = table.join(self.places, col(self.column).eqNullSafe(F.col("_category")), "left")
+        return joined.withColumn(output, F.col("_place")).drop("_category", "_place")
 
 
 def one_hot(table: DataFrame, columns: Names) -> DataFrame:
@@ -143,8 +175,7 @@ def auto_encode(table: DataFrame) -> Encoded:
 
 def _assemble(table: DataFrame, kept: Sequence[str], features: Sequence[Feature]) -> Encoded:
     by_column = dict(zip(distinct_names([feature.name for feature in features], kept), features))
-    values = [feature.value.alias(column) for column, feature in by_column.items()]
-    return Encoded(table.select(*cols(kept), *values), by_column)
+    return Encoded(projected(table, kept, {column: feature.sql for column, feature in by_column.items()}), by_column)
 
 
 def _category(name: str, nan_is_missing: bool) -> Column:

@@ -1,11 +1,26 @@
 """Exact running counts over a whole table: the basis of percentiles, ranks and ROC curves."""
 
 from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortspark.functions.lookup import literal_array
 from cohortspark.operators.skew import Slices
+from cohortspark.workspace import materialize
+
+# A monotonically increasing id has its partition above these bits and its place there within them.
+_ROW_BITS = 33
+
+
+def numbered_in_order(table: DataFrame, order: Column, output: str) -> DataFrame:
+    """Number the rows from 0. Ranges of the order are numbered apart, and only their sizes meet."""
+    stored = materialize(table.orderBy(order).withColumn(output, F.monotonically_increasing_id()), "ordered")
+    part = F.shiftright(output, _ROW_BITS).cast("int")
+    sizes = dict(stored.groupBy(part).count().collect())
+    starts = accumulate((sizes.get(each, 0) for each in range(max(sizes, default=0))), initial=0)
+    return stored.withColumn(output, F.get(literal_array(starts, "bigint"), part) + F.col(output) % (1 << _ROW_BITS))
 
 
 def running_counts(values: DataFrame, counts: Mapping[str, Column]) -> DataFrame:

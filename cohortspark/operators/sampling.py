@@ -1,38 +1,34 @@
 """Random draws of exact size that do not depend on the order or partitioning of the rows.
 
-Every row gets a ticket, a seeded hash of its key, and the lowest tickets are drawn. The last ticket
-drawn is found by counting tickets by their leading bits, ten more in each pass. The passes read only
-the key and the class, and the draw itself is a comparison, so the rows are never sorted or shuffled.
+Every row gets a ticket, a seeded hash of its key, and the lowest tickets of each class are drawn. Counting tickets
+by their leading bits shows in which narrow range a class's last drawn ticket lies, and only that range is sorted.
+The draw itself is a comparison with a table of last tickets, so there may be any number of classes.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortspark.functions.lookup import literal_array, position_of
 from cohortspark.functions.names import Names, col, cols, require_columns
-from cohortspark.workspace import collect_bounded, materialize
+from cohortspark.workspace import lookup_table, materialize, small_table
 
-MAX_CLASSES = 1000
-
-_BITS_PER_PASS = 10
-_TICKET_BITS = 64
+# Tickets that agree but for these bits form a range.
+_RANGE_BITS = 48
 _COPIES_PER_BLOCK = 10_000
+_DRAWN = "_drawn"
 
-Class = str | None
-Quotas = Callable[[Mapping[Class, int]], Mapping[Class, Sequence[int]]]
+# Gives classes (``label``, ``size``) their ``ranks``: after how many rows each part but the last one ends.
+Quotas = Callable[[DataFrame], DataFrame]
 
 
-def in_training_part(
-    table: DataFrame, key: Names, train_size: float = 0.7, stratify: str | None = None, seed: int = 0
-) -> Column:
-    """A condition that holds for exactly ``floor(train_size * n)`` random rows, given a unique ``key``.
+def mark_training_part(
+    table: DataFrame, output: str, key: Names, train_size: float = 0.7, stratify: str | None = None, seed: int = 0
+) -> DataFrame:
+    """Add a column that is true for exactly ``floor(train_size * n)`` random rows, given a unique ``key``.
 
     An integer ``train_size`` is the number of rows itself. With ``stratify`` every class, null too,
     gets its proportional share, and the places left go to the largest remainders.
@@ -40,148 +36,151 @@ def in_training_part(
     if not (train_size > 0 if isinstance(train_size, int) else 0 < train_size < 1):
         raise ValueError(f"train_size must be a share between 0 and 1 or a number of rows, got {train_size}")
 
-    def quotas(sizes: Mapping[Class, int]) -> dict[Class, list[int]]:
-        total = sum(sizes.values())
+    def quotas(classes: DataFrame) -> DataFrame:
+        peers = _classes_by_size(classes)
+        total = sum(size * count for size, count in peers.items())
         drawn = train_size if isinstance(train_size, int) else math.floor(Fraction(str(train_size)) * total)
         if drawn > total:
             raise ValueError(f"Cannot draw {drawn} of {total} rows")
-        shares = {label: drawn * size // total for label, size in sizes.items()}
-        by_remainder = sorted(sizes, key=lambda label: -(drawn * sizes[label] % total))
-        topped_up = by_remainder[: drawn - sum(shares.values())]
-        return {label: [share + (label in topped_up)] for label, share in shares.items()}
+        shares = {size: drawn * size // total for size in sorted(peers, key=lambda size: -(drawn * size % total))}
+        left = drawn - sum(share * peers[size] for size, share in shares.items())
+        rules = zip(shares, shares.values(), accumulate(map(peers.get, shares), initial=0))
+        is_topped_up = F.col("ahead") + F.col("turn") < left
+        ruled = _with_rules(classes, list(rules), "share long, ahead long", seed)
+        return ruled.withColumn("ranks", F.array(F.col("share") + is_topped_up.cast("long")))
 
     classes = col(require_columns(table, stratify)[0]) if stratify else F.lit("all")
-    return _draw(table, key, f"split:{seed}", classes, quotas) == 0
+    return _draw(table, output, key, f"split:{seed}", classes, quotas).withColumn(output, col(output) == 0)
 
 
 def train_test_split(
     table: DataFrame, train_size: float = 0.7, stratify: str | None = None, seed: int = 0, key: Names = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Split a table into train and test parts; see :func:`in_training_part`.
+    """Split a table into train and test parts; see :func:`mark_training_part`.
 
     Name a unique ``key`` if there is one. Otherwise rows are told apart by their content and, among
     copies, by a serial number, which takes a shuffle.
     """
-    keyed = table if key else _number_copies(table)
-    is_train = in_training_part(keyed, key or keyed.columns, train_size, stratify, seed)
-    return keyed.where(is_train).select(*cols(table.columns)), keyed.where(~is_train).select(*cols(table.columns))
+    keyed = table if key else materialize(number_copies(table), "numbered-rows")
+    marked = mark_training_part(keyed, _DRAWN, key or keyed.columns, train_size, stratify, seed)
+    return tuple(marked.where(F.col(_DRAWN) == is_train).select(*cols(table.columns)) for is_train in (True, False))
 
 
-def in_balanced_part(table: DataFrame, key: Names, label: str, seed: int = 0) -> Column:
-    """A condition that holds for all cases (label 1) and equally many random controls (label 0)."""
+def mark_balanced_part(table: DataFrame, output: str, key: Names, label: str, seed: int = 0) -> DataFrame:
+    """Add a column that is true for all cases (label 1) and equally many random controls (label 0)."""
 
-    def quotas(sizes: Mapping[Class, int]) -> dict[Class, list[int]]:
+    def quotas(groups: DataFrame) -> DataFrame:
+        sizes = dict(groups.collect())
         cases, controls = sizes.get("case", 0), sizes.get("control", 0)
         if controls < cases:
             raise ValueError(f"Cannot balance {cases} cases with only {controls} controls")
-        return {group: [cases if group else 0] for group in sizes}
+        ranks = [("case", [cases]), ("control", [cases])]
+        return small_table(table.sparkSession, ranks, "label string, ranks array<long>")
 
     require_columns(table, label)
     groups = F.when(col(label) == 1, "case").when(col(label) == 0, "control")
-    return _draw(table, key, f"balance:{seed}", groups, quotas) == 0
+    return _draw(table, output, key, f"balance:{seed}", groups, quotas).withColumn(output, col(output) == 0)
 
 
 def undersample(table: DataFrame, label: str, seed: int = 0, key: Names = None) -> DataFrame:
     """All cases and equally many controls, drawn without replacement. Fails if controls are fewer."""
-    keyed = table if key else _number_copies(table)
-    return keyed.where(in_balanced_part(keyed, key or keyed.columns, label, seed)).select(*cols(table.columns))
-
+    keyed = table if key else materialize(number_copies(table), "numbered-rows")
+    marked = mark_balanced_part(keyed, _DRAWN, key or keyed.columns, label, seed)
+    return marked.where(_DRAWN).select(*cols(table.columns))
 
-def stratified_fold(table: DataFrame, key: Names, label: str, folds: int = 5, seed: int = 0) -> Column:
-    """The row's fold, from 1. Folds differ by one row at most, within every class and in total."""
 
-    def quotas(sizes: Mapping[Class, int]) -> dict[Class, list[int]]:
-        ends, dealt = {}, 0
-        for value, size in sizes.items():
-            shares = [size // folds + ((fold - dealt) % folds < size % folds) for fold in range(folds)]
-            ends[value] = list(accumulate(shares))[:-1]
-            dealt += size
-        return ends
-
-    require_columns(table, label)
-    return _draw(table, key, f"fold:{seed}", col(label), quotas) + 1
+def add_stratified_folds(
+    table: DataFrame, output: str, key: Names, label: str, folds: int = 5, seed: int = 0
+) -> DataFrame:
+    """Add each row's fold, from 1. Folds differ by one row at most, within every class and in total."""
 
+    def quotas(classes: DataFrame) -> DataFrame:
+        """As if the rows were dealt to the folds in turn, class after class."""
+        peers = _classes_by_size(classes)
+        rules = zip(peers, accumulate((size * count for size, count in peers.items()), initial=0))
+        start = F.col("ahead") + F.col("turn") * F.col("size")
 
-@dataclass
-class _Boundary:
-    """The search for a ticket with a given number of a class's tickets at or below it.
+        def dealt_below(rows: Column, fold: Column) -> Column:
+            return F.floor(rows / folds) * fold + F.least(rows % folds, fold)
 
-    ``ticket`` falls ``wanted`` tickets short, and those are the lowest that start with ``prefix``.
-    """
+        ends = F.sequence(F.lit(1), F.lit(folds - 1))
+        ranks = F.transform(ends, lambda fold: dealt_below(start + F.col("size"), fold) - dealt_below(start, fold))
+        return _with_rules(classes, list(rules), "ahead long", seed).withColumn("ranks", ranks)
 
-    wanted: int
-    prefix: int | None = None
-    ticket: int | None = None
+    require_columns(table, label)
+    return _draw(table, output, key, f"fold:{seed}", col(label), quotas, folds).withColumn(output, col(output) + 1)
 
-    def narrow(self, counts: Mapping[int, int], new_bits: int, low_bits: int) -> None:
-        """Pass the longer prefixes that are wanted whole, and step into the first that is not."""
-        inside = [prefix for prefix in counts if self.prefix in (None, prefix >> new_bits)]
-        for prefix in sorted(inside):
-            if counts[prefix] > self.wanted:
-                self.prefix = prefix
-                return
-            self.wanted -= counts[prefix]
-            self.ticket = ((prefix + 1) << low_bits) - 1
 
+def number_copies(table: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Number the copies of every row in ``_copy``, in blocks, so that a much-repeated row is shared among tasks.
 
-def _draw(table: DataFrame, key: Names, seed: str, classes: Column, quotas: Quotas) -> Column:
-    """The row's part, from 0, when each class is cut in ticket order after the ranks that ``quotas`` gives."""
+    With a number of ``partitions``, the partition and place of every row follow from the content of the table alone.
+    """
+    copies, start, names = F.col("_copies"), F.col("_start"), cols(table.columns)
+    counted = table.groupBy(*names).agg(F.count("*").alias("_copies"))
+    blocks = counted.withColumn("_start", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_BLOCK))))
+    block = F.xxhash64(*names, start)
+    if partitions:
+        blocks = blocks.repartition(partitions, block).sortWithinPartitions(block, *names)
+    else:
+        blocks = blocks.repartition(block)
+    numbers = F.sequence(start, F.least(start + _COPIES_PER_BLOCK, copies) - 1)
+    return blocks.select(*names, F.explode(numbers).alias("_copy"))
+
+
+def _classes_by_size(classes: DataFrame) -> dict[int, int]:
+    """How many classes have each size. Among n rows there are fewer than sqrt(2n) different sizes."""
+    return dict(sorted(classes.groupBy("size").count().collect()))
+
+
+def _with_rules(classes: DataFrame, rules: list[tuple], schema: str, seed: int) -> DataFrame:
+    """Add the entry of ``rules`` for each class's size, and the class's random ``turn`` among those of that size."""
+    by_size = F.broadcast(small_table(classes.sparkSession, rules, f"size long, {schema}"))
+    turns = Window.partitionBy("size").orderBy(F.xxhash64(F.lit(seed), "label"), "label")
+    return classes.join(by_size, "size").withColumn("turn", F.row_number().over(turns) - 1)
+
+
+def _draw(
+    table: DataFrame, output: str, key: Names, seed: str, classes: Column, quotas: Quotas, parts: int = 2
+) -> DataFrame:
+    """Add each row's part, from 0, when its class is cut in ticket order after the ranks that ``quotas`` gives."""
     ticket, label = _ticket(table, key, seed), classes.cast("string")
-    boundaries = _find_boundaries(table.select(label.alias("label"), ticket.alias("ticket")), quotas)
-    last_tickets = _for_class(label, {value: [each.ticket for each in found] for value, found in boundaries.items()})
-    places = range(max(map(len, boundaries.values()), default=0))
-    return sum((F.when(ticket <= F.get(last_tickets, place), 0).otherwise(1) for place in places), F.lit(0))
-
-
-def _find_boundaries(tickets: DataFrame, quotas: Quotas) -> dict[Class, list[_Boundary]]:
-    """The first pass also gives the sizes of the classes. Later ones count only around open boundaries."""
-    new_bits, low_bits = _BITS_PER_PASS, _TICKET_BITS - _BITS_PER_PASS
-    counts = _count_prefixes(tickets, low_bits)
-    labels = sorted(counts, key=lambda value: (value is None, value))
-    ranks = quotas({label: sum(counts[label].values()) for label in labels})
-    boundaries = {label: [_Boundary(rank) for rank in ranks[label]] for label in labels}
-    while True:
-        for label, of_class in boundaries.items():
-            for boundary in of_class:
-                boundary.narrow(counts[label], new_bits, low_bits)
-        open_prefixes = {label: [each.prefix for each in found if each.wanted] for label, found in boundaries.items()}
-        if not any(open_prefixes.values()):
-            return boundaries
-        if not low_bits:
-            raise ValueError("Cannot draw an exact number of rows: the key is not unique")
-        is_open = F.array_contains(_for_class(F.col("label"), open_prefixes), F.shiftright("ticket", low_bits))
-        new_bits = min(_BITS_PER_PASS, low_bits)
-        low_bits -= new_bits
-        counts = _count_prefixes(tickets.where(is_open), low_bits)
+    boundaries = _last_tickets(table.select(label.alias("label"), ticket.alias("ticket")), quotas)
+    not_passed = F.zeroifnull(F.array_size(F.filter("_last_tickets", lambda last: ticket <= last)))
+    joined = table.join(boundaries, label.eqNullSafe(F.col("_class")), "left")
+    return joined.withColumn(output, parts - 1 - not_passed).drop(*boundaries.columns)
+
+
+def _last_tickets(tickets: DataFrame, quotas: Quotas) -> DataFrame:
+    """For each ``_class``, the ``_last_tickets`` that its positive ranks reach."""
+    tickets = tickets.withColumn("range", F.shiftright("ticket", _RANGE_BITS))
+    through, count, rank = F.col("through"), F.col("count"), F.col("rank")
+    whole = Window.partitionBy("label")
+    sums = {"through": F.sum(count).over(whole.orderBy("range")), "size": F.sum(count).over(whole)}
+    ranges = materialize(tickets.groupBy("label", "range").count().withColumns(sums), "ticket-ranges")
+
+    classes = ranges.where(through == F.col("size")).select("label", "size")
+    ranks = quotas(classes).select(F.col("label").alias("_class"), F.posexplode("ranks").alias("part", "rank"))
+    same_class = F.col("label").eqNullSafe(F.col("_class"))
+    holding = ranges.join(ranks, same_class & (through - count < rank) & (rank <= through))
+    holding = holding.select("_class", "part", F.col("range").alias("holding"), (rank - through + count).alias("rank"))
+
+    in_order = Window.partitionBy("_class", "part").orderBy("ticket")
+    neighbours = {"place": F.row_number().over(in_order), "is_tied": F.lead("ticket").over(in_order) == F.col("ticket")}
+    last = (
+        tickets.join(lookup_table(holding), same_class & (F.col("range") == F.col("holding")))
+        .withColumns(neighbours)
+        .where(F.col("place") == rank)
+        .groupBy("_class")
+        .agg(F.collect_list("ticket").alias("_last_tickets"), F.bool_or("is_tied").alias("_tied"))
+    )
+    boundaries = lookup_table(last)
+    if not boundaries.where("_tied").isEmpty():
+        raise ValueError("Cannot draw an exact number of rows: the key is not unique")
+    return boundaries
 
 
 def _ticket(table: DataFrame, key: Names, seed: str) -> Column:
     """A hash skips nulls, so a key of several columns also says which of them are null."""
     parts = [col(name) for name in require_columns(table, key)]
     return F.xxhash64(F.lit(seed), *parts, *[part.isNull() for part in parts[1:]])
-
-
-def _for_class(label: Column, lists: Mapping[Class, Sequence[int | None]]) -> Column:
-    return F.get(literal_array(list(lists.values()), "array<bigint>"), position_of(label, list(lists)))
-
-
-def _count_prefixes(tickets: DataFrame, low_bits: int) -> dict[Class, dict[int, int]]:
-    histogram = tickets.groupBy("label", F.shiftright("ticket", low_bits)).count()
-    limit = MAX_CLASSES << _BITS_PER_PASS
-    counts = defaultdict(dict)
-    for label, prefix, n in collect_bounded(histogram, limit, "ticket ranges; draw by fewer classes"):
-        counts[label][prefix] = n
-    return counts
-
-
-def _number_copies(table: DataFrame) -> DataFrame:
-    """Number the copies of every row, in blocks, so that a much-repeated row is shared among tasks."""
-    copies, start = F.col("_copies"), F.col("_start")
-    numbered = (
-        table.groupBy(*cols(table.columns))
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_start", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_BLOCK))))
-        .repartition(*cols(table.columns), "_start")
-        .withColumn("_copy", F.explode(F.sequence(start, F.least(start + _COPIES_PER_BLOCK, copies) - 1)))
-    )
-    return materialize(numbered.drop("_copies", "_start"), "numbered-rows")

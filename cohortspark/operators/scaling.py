@@ -2,12 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions.names import Names, require_columns
 from cohortspark.functions.numbers import is_finite
 from cohortspark.functions.wide import doubles, shifted_and_scaled
+from cohortspark.workspace import small_table
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,16 @@ class Scaler:
             means[name], deviations[name] = (least, 1.0) if least == greatest else (mean, deviation or 1.0)
         return cls(means, deviations)
 
+    @classmethod
+    def from_table(cls, state: DataFrame) -> "Scaler":
+        rows = state.select("source_column", "mean", "deviation").collect()
+        return cls({name: mean for name, mean, _ in rows}, {name: deviation for name, _, deviation in rows})
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The fitted state, for storing, with one row per source column."""
+        rows = [(name, mean, self.deviations[name]) for name, mean in self.means.items()]
+        return small_table(spark, rows, "source_column string, mean double, deviation double")
+
     def z_score(self, name: str) -> Column:
         """The scaled column; null where it is null, NaN or infinite."""
         return shifted_and_scaled(name, self.means[name], self.deviations[name])

@@ -15,10 +15,10 @@ from cohortspark.ml.metrics import classification_report, roc_curve
 from cohortspark.ml.search import STRENGTHS, SearchResult, grid_search
 from cohortspark.operators.encoding import Encoder
 from cohortspark.operators.reshape import stack
-from cohortspark.operators.sampling import in_balanced_part, in_training_part, stratified_fold
-from cohortspark.operators.scaling import standardize
+from cohortspark.operators.sampling import add_stratified_folds, mark_balanced_part, train_test_split
+from cohortspark.operators.scaling import Scaler
 from cohortspark.operators.selection import drop_missing
-from cohortspark.session import map_concurrently
+from cohortspark.session import map_concurrently, run_concurrently
 from cohortspark.sources.delimited import read_csv, write_csv, write_csv_parts
 from cohortspark.sources.hospital import DEFAULT_VERSION, Hospital
 from cohortspark.sources.parquet import write_tables
@@ -129,22 +129,18 @@ def tune_on_balanced_visits(labelled: DataFrame, folder: str, strengths: Sequenc
     Without any case nothing is drawn, and all of these but the subset 'unused' are null.
     """
     visits = materialize(drop_missing(labelled, NUMBERS).select("hadm_id", "y_label", *NUMBERS, *CATEGORIES), "visits")
-    is_kept = in_balanced_part(visits, "hadm_id", "y_label", BALANCE_SEED)
-    kept = visits.where(is_kept)
-    unused = visits.where(~is_kept).select("hadm_id", "y_label", F.lit("unused").alias("subset"))
+    visits = mark_balanced_part(visits, "is_kept", "hadm_id", "y_label", BALANCE_SEED)
+    kept = visits.where("is_kept").drop("is_kept")
+    unused = visits.where(~F.col("is_kept")).select("hadm_id", "y_label", F.lit("unused").alias("subset"))
     unused = unused.withColumns(dict.fromkeys(["fold", "prediction"], F.lit(None).cast("int")))
     if kept.isEmpty():
         return unused.withColumns(_verdict_columns({}))
 
-    encoded = Encoder.fit(kept, CATEGORIES).encode(kept)
-    write_csv(encoded.table, f"{folder}/balanced.csv")
-    features = [*NUMBERS, *encoded.features]
-    is_train = in_training_part(kept, "hadm_id", TRAIN_SIZE, seed=SPLIT_SEED)
-    fold = stratified_fold(kept.where(is_train), "hadm_id", "y_label", FOLDS, SPLIT_SEED)
-    subset = F.when(is_train, "train").otherwise("test")
-    scaled = standardize(encoded.table, features).withColumns({"subset": subset, "fold": F.when(is_train, fold)})
-
-    search = grid_search(scaled.where(is_train), features, "y_label", "fold", FOLDS, strengths)
+    (encoder, scaler), drawn = run_concurrently(
+        visits.sparkSession, lambda: _store_encoded(kept, f"{folder}/balanced.csv"), lambda: _draw_folds(kept)
+    )
+    scaled, features = scaler.transform(encoder.transform(drawn)), list(scaler.means)
+    search = grid_search(scaled.where(F.col("subset") == "train"), features, "y_label", "fold", FOLDS, strengths)
     prediction = (search.refit.log_odds(features) > 0).cast("int").alias("prediction")
     predictions = materialize(scaled.select("hadm_id", "y_label", "subset", "fold", prediction), "predictions")
     verdict = _report(search, predictions.where(F.col("subset") == "test"), folder)
@@ -152,6 +148,20 @@ def tune_on_balanced_visits(labelled: DataFrame, folder: str, strengths: Sequenc
     return predictions.unionByName(unused).withColumns(_verdict_columns(verdict))
 
 
+def _store_encoded(visits: DataFrame, path: str) -> tuple[Encoder, Scaler]:
+    """Store the visits with their categories encoded, and return the encoder and a scaler for all features."""
+    encoder = Encoder.fit(visits, CATEGORIES)
+    encoded = encoder.encode(visits)
+    write_csv(encoded.table, path)
+    return encoder, Scaler.fit(encoded.table, [*NUMBERS, *encoded.features])
+
+
+def _draw_folds(visits: DataFrame) -> DataFrame:
+    train, test = train_test_split(visits, TRAIN_SIZE, seed=SPLIT_SEED, key="hadm_id")
+    train = add_stratified_folds(train, "fold", "hadm_id", "y_label", FOLDS, SPLIT_SEED)
+    return stack({"train": train, "test": test.withColumn("fold", F.lit(None))}, "subset")
+
+
 def _report(search: SearchResult, test: DataFrame, folder: str) -> dict[str, object]:
     candidates = [(each.c, each.penalty, score, each == search.best) for each, score in search.scores.items()]
     reports = {

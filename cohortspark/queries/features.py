@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.operators import features
-from cohortspark.operators.encoding import Encoder
+from cohortspark.operators.encoding import CategoryIndex, Encoder
 from cohortspark.operators.reshape import stack, union_all
 from cohortspark.operators.scaling import Scaler, standardize
 from cohortspark.plans.experiments import build_feature_matrix
@@ -129,10 +129,10 @@ def records_scaled_as_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout and synthetic records under a scaler fitted on train and an encoder fitted on all three."""
     train = read_table(spark, data_dir, "train_records")
     others = {name: read_table(spark, data_dir, name) for name in ("holdout_records", "synthetic_records")}
-    encoder = Encoder.fit(union_all([train, *others.values()]), "admission_location")
+    locations = CategoryIndex.fit(union_all([train, *others.values()]), "admission_location")
     scaled = Scaler.fit(train, STUDY_NUMBERS).transform(stack(others, "table_name"))
-    location = encoder.index("admission_location").alias("location_index")
-    return scaled.select("table_name", "record_id", *STUDY_NUMBERS, location)
+    indexed = locations.transform(scaled, "location_index")
+    return indexed.select("table_name", "record_id", *STUDY_NUMBERS, F.col("location_index").cast("int"))
 
 
 RECORDS_SCALED_AS_TRAIN_SQL = f"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.operators.reshape import stack
-from cohortspark.operators.sampling import in_balanced_part, train_test_split
+from cohortspark.operators.sampling import mark_balanced_part, train_test_split
 from cohortspark.sources.hospital import read_table
 from cohortspark.sources.parquet import write_parquet, write_tables
 from cohortspark.sources.schemas import DEATH_FLAG
@@ -24,9 +24,9 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all deaths with equally many random survivors, and list for each of either whether it was kept."""
     admissions = read_table(spark, data_dir, "admissions").where(F.col(DEATH_FLAG).isin(0, 1))
-    is_kept = in_balanced_part(admissions, "hadm_id", DEATH_FLAG, seed=42)
-    write_parquet(admissions.where(is_kept), new_folder(spark, "balanced-admissions"))
-    return admissions.select("hadm_id", "subject_id", DEATH_FLAG, is_kept.alias("kept"))
+    marked = mark_balanced_part(admissions, "kept", "hadm_id", DEATH_FLAG, seed=42)
+    write_parquet(marked.where("kept").drop("kept"), new_folder(spark, "balanced-admissions"))
+    return marked.select("hadm_id", "subject_id", DEATH_FLAG, "kept")
 
 
 def _stored_split(spark: SparkSession, data_dir: str, stratify: str | None) -> DataFrame:

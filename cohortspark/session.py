@@ -63,3 +63,8 @@ def map_concurrently(
     with ThreadPoolExecutor(max_workers=8) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Like :func:`map_concurrently`, for actions that have nothing in common."""
+    return map_concurrently(spark, lambda action: action(), actions)

@@ -21,7 +21,8 @@ def write_parquet(table: DataFrame, path: str, partition_by: Sequence[str] = ())
     spark = table.sparkSession
     with publishing(spark, path) as staged:
         table.write.parquet(staged.path, partitionBy=list(partition_by) or None)
-    return read_parquet(spark, path, table.schema).select(*cols(table.columns))
+    stored = read_parquet(spark, path, table.schema)
+    return stored.select(*cols(table.columns)) if partition_by else stored
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cohortspark.functions.names import distinct_names
 from cohortspark.functions.times import hours_between, whole_hours_between, whole_seconds_between
 from cohortspark.operators import features
-from cohortspark.operators.encoding import MAX_CATEGORIES, Encoder, auto_encode, one_hot
+from cohortspark.operators.encoding import CategoryIndex, Encoder, auto_encode, one_hot
 from cohortspark.operators.scaling import Scaler, standardize
 from cohortspark.sources.parquet import write_parquet
 from tests.support import rows_of, table
@@ -70,6 +70,11 @@ def test_times_can_have_their_own_format():
         features.cast_columns(table("t string", ("2021-03-28",)), {"t": "datetime"}, "dd/MM/yyyy").collect()
 
 
+def test_day_numbers_from_a_local_format():
+    days = features.date_to_numeric(table("t string", ("02.01.1970 06:00",)), "t", "dd.MM.yyyy HH:mm")
+    assert days.first().t == 719164.25
+
+
 def test_day_numbers():
     texts = ["2180-05-06 18:00:00", "0001-01-01", "1970-01-01", "2021-03-28 02:24:00", "9999-12-31 12:00:00", None]
     expected = [795990.75, 1, 719163, date(2021, 3, 28).toordinal() + 0.1, date.max.toordinal() + 0.5, None]
@@ -135,12 +140,9 @@ def test_a_fitted_encoder_keeps_nan_apart_and_ignores_unseen_values():
     encoder = Encoder.fit(table("t string", ("nan",), (None,), ("a",)), "t")
     other = table("t string", ("new",), (None,), ("nan",))
     assert [tuple(row) for row in encoder.transform(other).collect()] == [(0, 0, 0), (0, 0, 1), (0, 1, 0)]
-    assert column(other.select(encoder.index("t"))) == [None, 2, 1]
-
-
-def test_an_id_column_is_refused_as_categories(spark):
-    with pytest.raises(ValueError, match="categories"):
-        one_hot(spark.range(MAX_CATEGORIES + 1), "id")
+    assert Encoder.from_table(encoder.to_table(other.sparkSession)) == encoder
+    index = CategoryIndex.fit(table("t string", ("nan",), (None,), ("a",)), "t")
+    assert rows_of(index.transform(other, "place")) == [(None, 2), ("nan", 1), ("new", None)]
 
 
 def test_one_word_makes_a_column_categorical():

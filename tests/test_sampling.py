@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cohortspark.operators.sampling import in_training_part, stratified_fold, train_test_split, undersample
+from cohortspark.operators.sampling import add_stratified_folds, train_test_split, undersample
 from cohortspark.queries import sampling as queries
 from tests.support import data_dir, rows_of, table
 
@@ -42,6 +42,13 @@ def test_strata_get_their_share_and_the_largest_remainders_the_rest():
     assert Counter(row.label for row in train.collect()) == {"a": 8, "b": 5, None: 1}
 
 
+def test_two_thousand_well_filled_strata_are_split_exactly(spark):
+    rows = spark.range(2_001_500).withColumn("label", F.col("id") % 2000)
+    drawn = dict(train_test_split(rows, 0.7, "label", key="id")[0].groupBy("label").count().collect())
+    assert Counter(drawn[label] for label in range(1500)) == {701: 1050, 700: 450}
+    assert {drawn[label] for label in range(1500, 2000)} == {700}
+
+
 def test_copies_are_split_when_there_is_no_key(spark):
     rows = spark.range(30_000).selectExpr("if(id < 25000, NULL, id % 3) AS a", "if(id < 25000, 1, NULL) AS b")
     train, test = train_test_split(rows)
@@ -52,13 +59,13 @@ def test_copies_are_split_when_there_is_no_key(spark):
 
 def test_a_repeated_key_is_refused():
     with pytest.raises(ValueError, match="not unique"):
-        in_training_part(table("id int", *[(1,)] * 10), "id")
+        train_test_split(table("id int", *[(1,)] * 10), key="id")
 
 
 @pytest.mark.parametrize("size", [0, 1.0, -0.2, 11])
 def test_impossible_sizes_are_refused(spark, size):
     with pytest.raises(ValueError):
-        in_training_part(spark.range(10), "id", size)
+        train_test_split(spark.range(10), size, key="id")
 
 
 def test_undersampling_keeps_all_cases(spark):
@@ -73,7 +80,7 @@ def test_undersampling_keeps_all_cases(spark):
 
 def test_folds_are_even_within_classes_and_overall():
     rows = labelled(a=23, b=13, c=2)
-    cells = Counter(map(tuple, rows.select("label", stratified_fold(rows, "id", "label")).collect()))
+    cells = Counter(map(tuple, add_stratified_folds(rows, "fold", "id", "label").select("label", "fold").collect()))
     sizes = [[cells[label, fold] for fold in range(1, 6)] for label in "abc"]
     assert [sum(of_class) for of_class in sizes] == [23, 13, 2]
     assert all(max(each) - min(each) <= 1 for each in [*sizes, list(map(sum, zip(*sizes)))])
