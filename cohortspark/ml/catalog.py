@@ -11,9 +11,8 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, classification, regression
-from pyspark.ml.feature import PCA, Binarizer, VectorSlicer
-from pyspark.sql import DataFrame
+from pyspark.ml import Pipeline, classification, regression
+from pyspark.ml.feature import Binarizer
 
 FEATURES = "_features"
 LABEL = "_label"
@@ -21,10 +20,10 @@ PREDICTION = "_prediction"
 PROBABILITY = "_probability"
 WEIGHT = "_weight"
 
-_MAX_TREE_DEPTH = 30
+# MLlib numbers the nodes of a tree in 32 bits.
+MAX_TREE_DEPTH = 30
+
 _IMPURITIES = {"log_loss": "entropy", "squared_error": "variance"}
-_MAX_ROTATED_FEATURES = 512
-_NEGLIGIBLE_VARIANCE = 1e-13
 # Settings that steer a single-machine solver but leave the model as it is.
 _IGNORED_SETTINGS = {"solver", "n_jobs", "verbose", "warm_start"}
 
@@ -35,48 +34,53 @@ class TrainingShape:
 
     n_rows: int
     n_features: int
-    standardized: bool
+    total_weight: float
     n_classes: int = 0
     target_mean: float = 0.0
     target_deviation: float = 0.0
 
 
-class _Decorrelate(Estimator):
-    """Rotates features onto their principal axes and drops those without variance.
-
-    An L2 penalty is the same in any rotation, so the model does not change. But the collinearity of one-hot
-    columns is gone, which saves the optimiser about two thirds of its passes over the data.
-    """
-
-    OUTPUT = "_independent"
+def _l1_share(penalty: str | None, l1_ratio: float) -> float:
+    shares = {"l2": 0.0, "l1": 1.0, "elasticnet": l1_ratio, None: 0.0}
+    if penalty not in shares:
+        raise ValueError(f"Unknown penalty {penalty!r}; choose from {list(shares)}")
+    return shares[penalty]
 
-    def __init__(self, n_features: int) -> None:
-        super().__init__()
-        self._n_features = n_features
 
-    def _fit(self, dataset: DataFrame) -> PipelineModel:
-        rotation = PCA(k=self._n_features, inputCol=FEATURES, outputCol="_rotated").fit(dataset)
-        rank = max(1, sum(share > _NEGLIGIBLE_VARIANCE for share in rotation.explainedVariance))
-        return PipelineModel([rotation, VectorSlicer(inputCol="_rotated", outputCol=self.OUTPUT, indices=range(rank))])
-
-
-def _logistic(shape, *, C=1.0, penalty="l2", l1_ratio=0.5, fit_intercept=True, max_iter=1000, tol=1e-10):
-    l1_shares = {"l2": 0.0, "l1": 1.0, "elasticnet": l1_ratio, None: 0.0}
-    if penalty not in l1_shares:
-        raise ValueError(f"Unknown penalty {penalty!r}; choose from {list(l1_shares)}")
+def _logistic(
+    shape, *, C=1.0, penalty="l2", l1_ratio=0.5, multi_class="auto", fit_intercept=True, max_iter=1000, tol=1e-10
+):
     model = classification.LogisticRegression(
-        regParam=1 / (C * shape.n_rows) if penalty else 0.0,
-        elasticNetParam=l1_shares[penalty],
+        regParam=1 / (C * shape.total_weight) if penalty else 0.0,
+        elasticNetParam=_l1_share(penalty, l1_ratio),
+        family=multi_class,
         standardization=False,
         fitIntercept=fit_intercept,
         maxIter=max_iter,
         tol=tol,
     )
-    if penalty == "l2" and fit_intercept and shape.standardized and shape.n_features <= _MAX_ROTATED_FEATURES:
-        return [_Decorrelate(shape.n_features), model.setFeaturesCol(_Decorrelate.OUTPUT)]
     return [model]
 
 
+def _descent_classifier(
+    shape, *, loss="log_loss", alpha=1e-4, penalty="l2", l1_ratio=0.15, fit_intercept=True, max_iter=1000, tol=1e-6
+):
+    """The model that stochastic gradient descent approaches, reached by full passes instead."""
+    if loss != "log_loss":
+        raise ValueError("Only the loss 'log_loss' gives the probabilities that a classifier is scored on")
+    solving = dict(l1_ratio=l1_ratio, fit_intercept=fit_intercept, max_iter=max_iter, tol=tol)
+    return _logistic(shape, C=1 / (alpha * shape.n_rows) if alpha else math.inf, penalty=penalty, **solving)
+
+
+def _descent_regressor(
+    shape, *, loss="squared_error", alpha=1e-4, penalty="l2", l1_ratio=0.15, fit_intercept=True, max_iter=1000, tol=1e-6
+):
+    if loss != "squared_error":
+        raise ValueError("The only loss is 'squared_error'")
+    l1_share, strength = _l1_share(penalty, l1_ratio), alpha if penalty else 0.0
+    return _least_squares(shape, strength * l1_share, strength * (1 - l1_share), fit_intercept, max_iter, tol)
+
+
 def _least_squares(shape, l1, l2, fit_intercept, max_iter=1000, tol=1e-10):
     """Minimises half the mean squared error + l1 * |w| + l2 * w^2 / 2."""
     # MLlib divides its L2 term by the deviation of the target.
@@ -123,15 +127,36 @@ def _tweedie(shape, *, power=0.0, alpha=1.0, fit_intercept=True, max_iter=100, t
     return [model.setFamily("tweedie").setVariancePower(power).setLinkPower(0)]
 
 
-def _growth(max_depth, min_samples_leaf, max_bins, random_state, criterion=None) -> dict[str, Any]:
-    """The parameters that all tree models share."""
+def _growth(max_depth, min_samples_split, min_samples_leaf, max_bins, random_state, criterion=None) -> dict[str, Any]:
+    """The parameters that all tree models share.
+
+    MLlib limits only the size of leaves, so ``min_samples_split`` is kept by asking half of it of every leaf.
+    """
+    if max_depth and max_depth > MAX_TREE_DEPTH:
+        raise ValueError(f"MLlib grows trees to a depth of {MAX_TREE_DEPTH} at most, not {max_depth}")
     impurity = {"impurity": _IMPURITIES.get(criterion, criterion)} if criterion else {}
-    depth = min(max_depth or _MAX_TREE_DEPTH, _MAX_TREE_DEPTH)
-    return dict(maxDepth=depth, minInstancesPerNode=min_samples_leaf, maxBins=max_bins, seed=random_state, **impurity)
+    depth, leaf_rows = max_depth or MAX_TREE_DEPTH, max(min_samples_leaf, math.ceil(min_samples_split / 2))
+    return dict(maxDepth=depth, minInstancesPerNode=leaf_rows, maxBins=max_bins, seed=random_state, **impurity)
+
+
+def _tree(
+    estimator,
+    shape,
+    *,
+    criterion=None,
+    max_depth=None,
+    min_samples_split=2,
+    min_samples_leaf=1,
+    max_bins=64,
+    random_state=0,
+):
+    sizes = _rows(min_samples_split, shape), _rows(min_samples_leaf, shape)
+    return [estimator(**_growth(max_depth, *sizes, max_bins, random_state, criterion))]
 
 
-def _tree(estimator, shape, *, criterion=None, max_depth=None, min_samples_leaf=1, max_bins=64, random_state=0):
-    return [estimator(**_growth(max_depth, min_samples_leaf, max_bins, random_state, criterion))]
+def _rows(size: float, shape: TrainingShape) -> int:
+    """A number of rows, given as itself or as a share of all."""
+    return math.ceil(size * shape.n_rows) if isinstance(size, float) else size
 
 
 def _forest(
@@ -142,14 +167,19 @@ def _forest(
     n_estimators=100,
     criterion=None,
     max_depth=None,
+    min_samples_split=2,
     min_samples_leaf=1,
+    bootstrap=True,
+    max_samples=None,
     max_bins=32,
     random_state=0,
 ):
     if isinstance(max_features, float):
         max_features = max(1, math.floor(max_features * shape.n_features))
-    growth = _growth(max_depth, min_samples_leaf, max_bins, random_state, criterion)
-    return [estimator(numTrees=n_estimators, featureSubsetStrategy=str(max_features or "all"), **growth)]
+    sizes = _rows(min_samples_split, shape), _rows(min_samples_leaf, shape)
+    growth = _growth(max_depth, *sizes, max_bins, random_state, criterion)
+    sampling = dict(bootstrap=bootstrap, subsamplingRate=_rows(max_samples or 1.0, shape) / shape.n_rows)
+    return [estimator(numTrees=n_estimators, featureSubsetStrategy=str(max_features or "all"), **sampling, **growth)]
 
 
 def _boosting(
@@ -160,13 +190,12 @@ def _boosting(
     learning_rate=0.1,
     subsample=1.0,
     max_depth=3,
+    min_samples_split=2,
     min_samples_leaf=1,
     max_bins=32,
     random_state=0,
 ):
-    if shape.n_classes > 2:
-        raise ValueError("Gradient boosting takes two classes only")
-    growth = _growth(max_depth, min_samples_leaf, max_bins, random_state)
+    growth = _growth(max_depth, _rows(min_samples_split, shape), _rows(min_samples_leaf, shape), max_bins, random_state)
     return [estimator(maxIter=n_estimators, stepSize=learning_rate, subsamplingRate=subsample, **growth)]
 
 
@@ -201,6 +230,7 @@ Builder = Callable[..., Sequence]
 
 CLASSIFIERS: dict[str, Builder] = {
     "LogisticRegression": _logistic,
+    "SGDClassifier": _descent_classifier,
     "DecisionTreeClassifier": partial(_tree, classification.DecisionTreeClassifier),
     "RandomForestClassifier": partial(_forest, classification.RandomForestClassifier, max_features="sqrt"),
     "GradientBoostingClassifier": partial(_boosting, classification.GBTClassifier),
@@ -217,6 +247,7 @@ REGRESSORS: dict[str, Builder] = {
     "Ridge": _ridge,
     "Lasso": _lasso,
     "ElasticNet": _elastic_net,
+    "SGDRegressor": _descent_regressor,
     "PoissonRegressor": partial(_tweedie, power=1),
     "GammaRegressor": partial(_tweedie, power=2),
     "TweedieRegressor": _tweedie,
@@ -226,7 +257,9 @@ REGRESSORS: dict[str, Builder] = {
     "HistGradientBoostingRegressor": partial(_histogram_boosting, regression.GBTRegressor),
     "BaggingRegressor": partial(_forest, regression.RandomForestRegressor, max_features=1.0, n_estimators=10),
 }
-# The models that take class_weight="balanced", which gives every class the same total weight.
+# MLlib boosts two classes only, so with more each class is boosted against the rest.
+ONE_AGAINST_REST = {"GradientBoostingClassifier", "HistGradientBoostingClassifier"}
+# The models that take a class_weight: a weight for each class, or "balanced" for equal total weights.
 _WEIGHTED = CLASSIFIERS.keys() - {"MLPClassifier"}
 
 
@@ -242,8 +275,9 @@ def pipeline_builder(model_name: str, settings: Mapping[str, Any]) -> Callable[[
     unknown = set(settings) - accepted - shared - _IGNORED_SETTINGS
     if unknown:
         raise ValueError(f"{model_name} has no setting {sorted(unknown)}; it takes {sorted(accepted | shared)}")
-    if settings.get("class_weight") not in (None, "balanced"):
-        raise ValueError("The only class_weight is 'balanced'")
+    class_weight = settings.get("class_weight")
+    if class_weight not in (None, "balanced") and not isinstance(class_weight, Mapping):
+        raise ValueError("A class_weight is 'balanced' or gives classes their weights")
 
     def build(shape: TrainingShape) -> Pipeline:
         *preparation, model = builder(shape, **{name: settings[name] for name in accepted & set(settings)})
@@ -252,7 +286,7 @@ def pipeline_builder(model_name: str, settings: Mapping[str, Any]) -> Callable[[
             model.setFeaturesCol(FEATURES)
         if model_name in CLASSIFIERS:
             model.setProbabilityCol(PROBABILITY).setRawPredictionCol("_margin")
-        if settings.get("class_weight"):
+        if class_weight:
             model.setWeightCol(WEIGHT)
         return Pipeline(stages=[*preparation, model])
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.lookup import literal_array
 from cohortspark.functions.names import Names, col, cols, require_columns
+from cohortspark.functions.numbers import is_present
 from cohortspark.ml.metrics import rmse, roc_auc
 from cohortspark.ml.models import Model, Settings, train_on_all_columns
+from cohortspark.session import run_concurrently
 from cohortspark.workspace import materialize, small_table
 
 
@@ -42,33 +44,57 @@ def ml_experiment(
     return evaluate(model, test).score_table()
 
 
-def evaluate(model: Model, test: DataFrame, key: Names = None) -> Evaluation:
-    """Score the test rows that have complete inputs and a target that the model knows.
+def ml_predictions(
+    train: DataFrame,
+    test: DataFrame,
+    target: str,
+    key: Names = None,
+    model_name: str = "LogisticRegression",
+    settings: Settings = None,
+    exclude: Names = None,
+    standardize: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """Like ml_experiment, with two results: the prediction for every test row under its ``key``, and the score."""
+    evaluation = evaluate(train_on_all_columns(train, target, model_name, settings, exclude, standardize), test, key)
+    return evaluation.predictions, evaluation.score_table()
+
+
+def evaluate(model: Model, test: DataFrame, key: Names = None, per_class: bool = False) -> Evaluation:
+    """Score every test row. As in training, rows that lack the target or a finite number are refused.
 
     The predictions have the ``key`` columns and, depending on the model:
 
     * regressor, scored by RMSE: the target and ``prediction``;
-    * two classes, scored by ROC AUC: ``label``, 1 for the greater class, and its ``probability``;
-    * more classes, scored by the ROC AUC of all rows pooled (one against rest, micro-averaged): one row
-      per ``class_value``, with ``is_true`` and ``probability``.
+    * two classes, scored by ROC AUC: ``label``, 1 for the greater class and else 0, and its ``probability``;
+    * more classes, or any number with ``per_class``, scored by the ROC AUC of all rows pooled (one against rest,
+      micro-averaged): one row per ``class_value``, with ``is_true`` and ``probability``.
+
+    A row of a class that training did not see counts as a negative for every class.
     """
-    keys = cols(require_columns(test, key))
-    predicted = model.predict(test.where(model.inputs.complete))
+    keys, target = cols(require_columns(test, key)), col(require_columns(test, model.target)[0])
+    has_target = is_present(target, test.schema[model.target].dataType)
+    predicted = model.predict(test).withColumn("_usable", model.inputs.complete & has_target)
     if model.classes is None:
-        predictions = materialize(predicted.select(*keys, col(model.target), "prediction").dropna(), "predictions")
-        return Evaluation(predictions, "RMSE", predictions.agg(rmse(col(model.target), F.col("prediction"))).first()[0])
-
-    known = predicted.withColumn("_class", model.class_index()).where(F.isnotnull("_class"))
-    if len(model.classes) == 2:
-        truth = "label"
-        rows = known.select(*keys, F.col("_class").alias(truth), F.col("probabilities")[1].alias("probability"))
+        outcomes = {model.target: target, "prediction": F.col("prediction")}
+    elif len(model.classes) == 2 and not per_class:
+        outcomes = {"label": model.class_index().eqNullSafe(1).cast("int"), "probability": F.col("probabilities")[1]}
     else:
-        truth = "is_true"
-        rows = known.select(*keys, "_class", F.posexplode("probabilities").alias("_place", "probability")).select(
-            *keys,
-            F.get(literal_array(model.classes, "string"), "_place").alias("class_value"),
-            (F.col("_place") == F.col("_class")).alias(truth),
-            "probability",
-        )
-    predictions = materialize(rows, "predictions")
-    return Evaluation(predictions, "ROCAUC", roc_auc(predictions, "probability", truth).first().roc_auc)
+        chances = F.posexplode_outer(F.when(F.col("_usable"), F.col("probabilities")))
+        predicted = predicted.select("*", chances.alias("_place", "_chance"))
+        outcomes = {
+            "class_value": F.get(literal_array(model.classes, "string"), "_place"),
+            "is_true": model.class_index().eqNullSafe(F.col("_place")),
+            "probability": F.col("_chance"),
+        }
+    stored = materialize(predicted.withColumns(outcomes).select(*keys, *cols(outcomes), "_usable"), "predictions")
+
+    def measure() -> float | None:
+        *_, truth, guess = outcomes
+        if model.classes is None:
+            return stored.agg(rmse(col(truth), col(guess))).first()[0]
+        return roc_auc(stored, guess, truth).first().roc_auc
+
+    n_unusable, score = run_concurrently(test.sparkSession, stored.where(~F.col("_usable")).count, measure)
+    if n_unusable:
+        raise ValueError(f"{n_unusable} test rows lack the target or a finite number; drop or fill them first")
+    return Evaluation(stored.drop("_usable"), "RMSE" if model.classes is None else "ROCAUC", score)

@@ -1,22 +1,24 @@
 """From a table's columns to the rows that a model is trained on."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.names import Names, require_columns
+from cohortspark.functions.names import Names, cols, require_columns
 from cohortspark.functions.wide import all_finite, shifted_and_scaled
 from cohortspark.operators.encoding import Encoder
+from cohortspark.operators.sampling import number_copies
 from cohortspark.operators.scaling import Scaler
-from cohortspark.session import parallelism
+from cohortspark.session import run_concurrently
 
-_LARGE_TASK_ROWS = 1_000_000
+_SMALL_TASK_ROWS, _LARGE_TASK_ROWS = 2000, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -29,26 +31,60 @@ class Inputs:
 
     @classmethod
     def fit(cls, table: DataFrame, numeric: Names, categorical: Names = None, standardize: bool = True) -> "Inputs":
-        scaler = Scaler.fit(table, numeric) if standardize else None
-        return cls(require_columns(table, numeric), scaler, Encoder.fit(table, categorical))
-
-    @classmethod
-    def already_standardized(cls, numeric: Sequence[str]) -> "Inputs":
-        """The columns of a matrix that was encoded and scaled before, taken as they are."""
-        return cls(list(numeric), Scaler(dict.fromkeys(numeric, 0.0), dict.fromkeys(numeric, 1.0)), Encoder({}))
+        scaler, encoder = run_concurrently(
+            table.sparkSession,
+            lambda: Scaler.fit(table, numeric) if standardize else None,
+            lambda: Encoder.fit(table, categorical),
+        )
+        return cls(require_columns(table, numeric), scaler, encoder)
 
     @classmethod
     def from_dict(cls, state: dict[str, Any]) -> "Inputs":
         """The reverse of ``dataclasses.asdict``."""
         return cls(state["numeric"], state["scaler"] and Scaler(**state["scaler"]), Encoder(**state["encoder"]))
 
+    @property
+    def columns(self) -> list[str]:
+        return [*self.numeric, *self.encoder.categories]
+
+    @property
+    def width(self) -> int:
+        return len(self.numeric) + sum(map(len, self.encoder.categories.values()))
+
+    def vectorized(self, table: DataFrame, output: str) -> DataFrame:
+        """Add the inputs as one vector, which is sparse where categories are many.
+
+        A missing number is 0 here, so look at :attr:`complete`.
+        """
+        parts, prepared = list(self._numbers), table.withColumns(self._numbers)
+        for name, indexer in self._indexers.items():
+            marked = F.ifnull(F.concat(F.lit("="), self.encoder.category(name)), F.lit("null"))
+            prepared = indexer.transform(prepared.withColumn(indexer.getInputCol(), marked))
+        if places := [indexer.getOutputCol() for indexer in self._indexers.values()]:
+            indicators = [f"{place}_set" for place in places]
+            # The last place, which the encoder leaves out, is that of unseen values.
+            prepared = OneHotEncoder(inputCols=places, outputCols=indicators).fit(prepared).transform(prepared)
+            parts += indicators
+        assembled = VectorAssembler(inputCols=parts, outputCol=output).transform(prepared)
+        return assembled.select(*cols(table.columns), F.col(output).alias(output, metadata=self._vector_metadata))
+
+    @property
+    def _vector_metadata(self) -> dict[str, Any]:
+        """Only the size, as a name for every indicator would travel with each task."""
+        return {"ml_attr": {"num_attrs": self.width}}
+
+    @cached_property
+    def _numbers(self) -> dict[str, Column]:
+        values = (self.scaler.z_score(name) if self.scaler else shifted_and_scaled(name, 0, 1) for name in self.numeric)
+        return {f"_number_{place}": F.zeroifnull(value) for place, value in enumerate(values)}
+
     @cached_property
-    def values(self) -> list[Column]:
-        """One double per input. A missing number is 0 here, so look at :attr:`complete`."""
-        numbers = [
-            self.scaler.z_score(name) if self.scaler else shifted_and_scaled(name, 0, 1) for name in self.numeric
-        ]
-        return [*map(F.zeroifnull, numbers), *(feature.value for feature in self.encoder.features())]
+    def _indexers(self) -> dict[str, StringIndexerModel]:
+        indexers = {}
+        for name, categories in self.encoder.categories.items():
+            labels = ["null" if category is None else f"={category}" for category in categories]
+            indexers[name] = StringIndexerModel.from_labels(labels, "_category", f"_place_{len(indexers)}", "keep")
+        return indexers
 
     @cached_property
     def complete(self) -> Column:
@@ -56,15 +92,19 @@ class Inputs:
         return all_finite(self.numeric).eqNullSafe(True)
 
 
+def dealt_by_content(rows: DataFrame, n_rows: int, models: int = 1) -> DataFrame:
+    """The rows in partitions and an order that depend on nothing but their content.
+
+    Forests draw their samples partition by partition, so this makes a seed mean the same on any cluster. Every pass
+    pays for each task, so tasks grow both in number and in size until they are large.
+    """
+    tasks = max(2, math.isqrt(n_rows * models // _SMALL_TASK_ROWS), n_rows // _LARGE_TASK_ROWS)
+    return number_copies(rows, tasks).select(*cols(rows.columns))
+
+
 @contextmanager
-def held_for_training(rows: DataFrame, n_rows: int, rows_per_task: int = 10_000) -> Iterator[DataFrame]:
-    """Cache rows for repeated passes, in as many tasks as keep the cores busy: every pass pays for each task."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if n_rows < cores * _LARGE_TASK_ROWS:
-        rows = rows.repartition(min(cores, math.ceil(n_rows / rows_per_task)) or 1)
-    else:
-        rows = rows.coalesce(max(parallelism(spark), n_rows // _LARGE_TASK_ROWS))
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for repeated passes."""
     rows.persist()
     try:
         yield rows

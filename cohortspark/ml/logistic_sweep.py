@@ -5,6 +5,7 @@ the data. Here each pass sums loss, gradient and curvature for all models at onc
 takes a proximal Newton step (Lee, Sun and Saunders, 2014), so that about a dozen passes fit them all.
 """
 
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -12,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -21,7 +23,7 @@ from cohortspark.batches import as_matrix, ship_with_tasks
 from cohortspark.functions.lookup import literal_array
 from cohortspark.functions.names import col
 from cohortspark.functions.wide import doubles
-from cohortspark.ml.inputs import held_for_training
+from cohortspark.ml.inputs import dealt_by_content, held
 
 ship_with_tasks(__name__)
 
@@ -29,7 +31,6 @@ PENALTIES = ("l1", "l2")
 NO_FOLD = 0
 
 _RELATIVE_TOLERANCE = 1e-9
-_MODEL_ROWS_PER_TASK = 200_000
 _MAX_PASSES = 100
 _MAX_L1_ITERATIONS = 2000
 _OVER_RELAXATION = 1.6
@@ -77,16 +78,31 @@ def fit_logistic_sweep(
     )
     n_rows, width = rows.count(), len(features) + 1
     group_size = _MAX_CURVATURE_ENTRIES // width**2
-    if not n_rows or not group_size:
-        raise ValueError(f"Cannot fit {len(features)} features on {n_rows} rows")
+    if not n_rows:
+        raise ValueError("There are no rows to train on")
     fits = {}
-    with held_for_training(rows, n_rows, _MODEL_ROWS_PER_TASK // len(candidates)) as held:
+    with held(dealt_by_content(rows, n_rows, len(candidates))) as rows:
+        if not group_size:
+            return {candidate: _without_curvature(rows, candidate) for candidate in candidates}
         for start in range(0, len(candidates), group_size):
             group = candidates[start : start + group_size]
-            fits.update(zip(group, _newton(held, width, group)))
+            fits.update(zip(group, _newton(rows, width, group)))
     return fits
 
 
+def _without_curvature(rows: DataFrame, candidate: Candidate) -> Fit:
+    """The same minimum by MLlib's many cheap passes, for features too many to hold their curvature."""
+    features = array_to_vector(F.slice("x", 1, F.size("x") - 1)).alias("features")
+    rows = rows.select(features, F.col("y").alias("label"), (F.col("fold") == candidate.held_out).alias("is_held_out"))
+    fitted = rows.where(~F.col("is_held_out"))
+    scale, l1_share = candidate.c * fitted.count(), float(candidate.penalty == "l1")
+    settings = dict(regParam=1 / scale, elasticNetParam=l1_share, standardization=False, maxIter=10_000, tol=1e-10)
+    model, confusion = LogisticRegression(**settings).fit(fitted), np.zeros((2, 2))
+    for truth, guess, n in model.transform(rows.where("is_held_out")).groupBy("label", "prediction").count().collect():
+        confusion[int(truth), int(guess)] = n
+    return Fit(model.coefficients.toArray(), model.intercept, scale * model.summary.objectiveHistory[-1], confusion)
+
+
 def _newton(rows: DataFrame, width: int, candidates: Sequence[Candidate]) -> list[Fit]:
     """Minimise loss + penalty / c for all candidates. Arrays have one row per candidate."""
     count = len(candidates)
@@ -149,6 +165,8 @@ def _l1_steps(weights: np.ndarray, gradient: np.ndarray, curvature: np.ndarray,
         sparse = blended - dual
         if (abs(move).max(axis=1) <= 1e-4 * abs(sparse - weights).max(axis=1) + 1e-10).all():
             break
+    else:
+        warnings.warn(f"An L1 step was taken as it stood after {_MAX_L1_ITERATIONS} iterations", stacklevel=2)
     return sparse - weights
 
 

@@ -1,12 +1,13 @@
 """Training a named model, applying it to tables and streams, and storing it."""
 
 import json
+import warnings
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -18,17 +19,19 @@ from cohortspark.ml.catalog import (
     CLASSIFIERS,
     FEATURES,
     LABEL,
+    MAX_TREE_DEPTH,
+    ONE_AGAINST_REST,
     PREDICTION,
     PROBABILITY,
     WEIGHT,
     TrainingShape,
     pipeline_builder,
 )
-from cohortspark.ml.inputs import Inputs, held_for_training
+from cohortspark.ml.inputs import Inputs, dealt_by_content, held
 from cohortspark.operators.encoding import in_category_order
-from cohortspark.operators.sampling import MAX_CLASSES
+from cohortspark.session import map_concurrently
 from cohortspark.sources.publish import current_version, publishing
-from cohortspark.workspace import collect_bounded, enable_checkpoints
+from cohortspark.workspace import enable_checkpoints
 
 Settings = Mapping[str, Any] | str | None
 
@@ -36,27 +39,40 @@ Settings = Mapping[str, Any] | str | None
 class TooFewClassesError(ValueError):
     """A classifier was to be trained on rows that do not have two classes."""
 
+    def __init__(self, target: str, classes: list[str]) -> None:
+        super().__init__(f"A classifier needs two classes, but {target} has {classes}")
+        self.classes = classes
+
 
 @dataclass(frozen=True)
 class Model:
-    """A fitted model with its inputs. ``classes`` are the target's values as text, ascending; None in a regressor."""
+    """A fitted model with its inputs. ``classes`` are the target's values as text, ascending; None in a regressor.
+
+    ``members`` holds one fitted pipeline, or one for each class against the rest. A single class needs none.
+    """
 
     target: str
     inputs: Inputs
     classes: list[str] | None
-    stages: PipelineModel
+    members: list[PipelineModel]
 
     def predict(self, table: DataFrame) -> DataFrame:
         """Add a classifier's ``probabilities``, one per class, or a regressor's ``prediction``.
 
         They are null for a row with a missing number.
         """
-        scored = self.stages.transform(table.withColumn(FEATURES, _vector(self.inputs)))
-        if self.classes:
-            name, output = "probabilities", vector_to_array(F.col(PROBABILITY))
+        scored, outputs = self.inputs.vectorized(table, FEATURES) if self.members else table, []
+        output = F.col(PREDICTION) if self.classes is None else vector_to_array(F.col(PROBABILITY))
+        for place, member in enumerate(self.members):
+            scored = member.transform(scored).select(*cols(scored.columns), output.alias(f"_output_{place}"))
+            outputs.append(F.col(f"_output_{place}"))
+        if len(outputs) == 1:
+            (combined,) = outputs
         else:
-            name, output = "prediction", F.col(PREDICTION)
-        return scored.select(*cols(table.columns), F.when(self.inputs.complete, output).alias(name))
+            chances = [each[1] for each in outputs] or [F.lit(1.0)]
+            combined = F.array(*[chance / sum(chances) for chance in chances])
+        name = "prediction" if self.classes is None else "probabilities"
+        return scored.select(*cols(table.columns), F.when(self.inputs.complete, combined).alias(name))
 
     def class_index(self) -> Column:
         """The place of a row's true class among ``classes``; null for one that training did not see."""
@@ -66,36 +82,47 @@ class Model:
         """Store the model together with its scaling and categories."""
         description = {"target": self.target, "classes": self.classes, "inputs": asdict(self.inputs)}
         with publishing(spark, path) as staged:
-            self.stages.save((staged / "stages").path)
+            for place, member in enumerate(self.members):
+                member.save((staged / f"members/{place}").path)
             (staged / "model.json").write_text(json.dumps(description, indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Model":
         stored = current_version(spark, path)
         description = json.loads((stored / "model.json").read_text())
-        stages = PipelineModel.load((stored / "stages").path)
-        return cls(description["target"], Inputs.from_dict(description["inputs"]), description["classes"], stages)
+        places = sorted((stored / "members").child_names(), key=int)
+        members = [PipelineModel.load((stored / f"members/{place}").path) for place in places]
+        return cls(description["target"], Inputs.from_dict(description["inputs"]), description["classes"], members)
 
 
 def train_model(
     table: DataFrame, target: str, inputs: Inputs, model_name: str = "LogisticRegression", settings: Settings = None
 ) -> Model:
     """Fit a model of :mod:`cohortspark.ml.catalog` on all rows. ``settings`` is a mapping or its JSON text."""
-    build = pipeline_builder(model_name, json.loads(settings) if isinstance(settings, str) else settings or {})
-    require_columns(table, target)
+    settings = json.loads(settings) if isinstance(settings, str) else settings or {}
+    build = pipeline_builder(model_name, settings)
+    table = table.select(*cols(require_columns(table, [*inputs.columns, target])))
     if model_name in CLASSIFIERS:
-        sizes, shape = _measure_classes(table, target, inputs)
-        classes = list(sizes)
+        sizes = _class_sizes(table, target, inputs)
+        classes, weights = list(sizes), _class_weights(sizes, settings.get("class_weight"))
+        total_weight = sum(size * weight for size, weight in zip(sizes.values(), weights))
+        shape = TrainingShape(sum(sizes.values()), inputs.width, total_weight, len(classes))
         label = position_of(col(target).cast("string"), classes)
-        weight = F.get(literal_array([shape.n_rows / (len(sizes) * size) for size in sizes.values()], "double"), label)
+        weight = F.get(literal_array(weights, "double"), label)
     else:
         classes, shape = None, _measure_target(table, target, inputs)
         label, weight = col(target), F.lit(1.0)
     # Boosting cuts its ever longer lineage by checkpoints.
     enable_checkpoints(table.sparkSession)
-    rows = table.select(_vector(inputs).alias(FEATURES), label.cast("double").alias(LABEL), weight.alias(WEIGHT))
-    with held_for_training(rows, shape.n_rows) as held:
-        return Model(target, inputs, classes, build(shape).fit(held))
+    vectors = inputs.vectorized(dealt_by_content(table, shape.n_rows), FEATURES)
+    with held(vectors.select(FEATURES, label.cast("double").alias(LABEL), weight.alias(WEIGHT))) as rows:
+        tasks = [rows]
+        if model_name in ONE_AGAINST_REST and shape.n_classes > 2:
+            tasks = [rows.withColumn(LABEL, (F.col(LABEL) == place).cast("double")) for place in range(len(classes))]
+        members = map_concurrently(table.sparkSession, lambda task: build(shape).fit(task), tasks)
+    if not settings.get("max_depth"):
+        _warn_of_cut_trees(members)
+    return Model(target, inputs, classes, members)
 
 
 def train_on_all_columns(
@@ -114,21 +141,33 @@ def train_on_all_columns(
     return train_model(table, target, Inputs.fit(table, numeric, categorical, standardize), model_name, settings)
 
 
-def _vector(inputs: Inputs) -> Column:
-    return array_to_vector(F.array(*inputs.values))
+def _warn_of_cut_trees(members: list[PipelineModel]) -> None:
+    for fitted in (member.stages[-1] for member in members):
+        if fitted.hasParam("maxDepth") and fitted.getMaxDepth() == MAX_TREE_DEPTH:
+            if any(tree.depth == MAX_TREE_DEPTH for tree in getattr(fitted, "trees", [fitted])):
+                warnings.warn(f"A tree stopped growing at MLlib's greatest depth, {MAX_TREE_DEPTH}", stacklevel=3)
 
 
-def _measure_classes(table: DataFrame, target: str, inputs: Inputs) -> tuple[dict[str, int], TrainingShape]:
+def _class_sizes(table: DataFrame, target: str, inputs: Inputs) -> dict[str, int]:
     """The number of rows of every class, in ascending order of the classes."""
-    per_class = table.groupBy(col(target).cast("string").alias("value")).agg(*_row_counts(table, target, inputs))
-    found = collect_bounded(per_class, MAX_CLASSES, f"classes in {target}")
+    found = table.groupBy(col(target).cast("string").alias("value")).agg(*_row_counts(table, target, inputs)).collect()
     _refuse_incomplete(sum(row.n_incomplete for row in found))
     sizes = {row.value: row.n_rows for row in found}
     classes = in_category_order(list(sizes), table.schema[target].dataType)
     if len(classes) < 2:
-        raise TooFewClassesError(f"A classifier needs two classes, but {target} has {classes}")
-    shape = TrainingShape(sum(sizes.values()), len(inputs.values), inputs.scaler is not None, len(classes))
-    return {value: sizes[value] for value in classes}, shape
+        raise TooFewClassesError(target, classes)
+    return {value: sizes[value] for value in classes}
+
+
+def _class_weights(sizes: Mapping[str, int], class_weight: Mapping[Any, float] | str | None) -> list[float]:
+    """A class that a mapping does not name has weight 1. The name 1 also means the class 1.0."""
+    if class_weight == "balanced":
+        return [sum(sizes.values()) / (len(sizes) * size) for size in sizes.values()]
+    given = class_weight or {}
+    named = {f"{value}.0" if f"{value}.0" in sizes else str(value): weight for value, weight in given.items()}
+    if unknown := named.keys() - sizes.keys():
+        raise ValueError(f"class_weight names {sorted(unknown)}, but the classes are {list(sizes)}")
+    return [float(named.get(value, 1)) for value in sizes]
 
 
 def _measure_target(table: DataFrame, target: str, inputs: Inputs) -> TrainingShape:
@@ -139,7 +178,7 @@ def _measure_target(table: DataFrame, target: str, inputs: Inputs) -> TrainingSh
     _refuse_incomplete(n_incomplete)
     if not n_rows:
         raise ValueError("There are no rows to train on")
-    return TrainingShape(n_rows, len(inputs.values), inputs.scaler is not None, 0, mean, deviation)
+    return TrainingShape(n_rows, inputs.width, n_rows, 0, mean, deviation)
 
 
 def _row_counts(table: DataFrame, target: str, inputs: Inputs) -> list[Column]:

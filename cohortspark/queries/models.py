@@ -9,7 +9,7 @@ from cohortspark.functions.times import hours_between, whole_seconds_between
 from cohortspark.ml import metrics
 from cohortspark.ml.experiment import Evaluation, evaluate
 from cohortspark.ml.inputs import Inputs
-from cohortspark.ml.models import Model, train_model
+from cohortspark.ml.models import Model, TooFewClassesError, train_model
 from cohortspark.ml.search import penalty_path
 from cohortspark.operators.reshape import stack
 from cohortspark.operators.selection import keep_finite
@@ -40,9 +40,18 @@ _TREE_MODELS = {
 }
 _OTHER_MODELS = {
     "naive_bayes": (DEATH_FLAG, "GaussianNB", "{}"),
-    "neural_network": (DEATH_FLAG, "MLPClassifier", '{"hidden_layer_sizes": [8], "max_iter": 40}'),
+    "neural_network": (DEATH_FLAG, "MLPClassifier", '{"hidden_layer_sizes": [8]}'),
     "lasso": ("los_days", "Lasso", '{"alpha": 0.05}'),
 }
+_STAY_MODELS = {
+    "gradient_boosting": ("GradientBoostingClassifier", '{"n_estimators": 30, "max_depth": 3, "learning_rate": 0.1}'),
+    "random_forest": (
+        "RandomForestClassifier",
+        '{"n_estimators": 100, "max_depth": 8, "bootstrap": true, "max_samples": 0.5, "min_samples_split": 20}',
+    ),
+    "sgd": ("SGDClassifier", '{"loss": "log_loss", "alpha": 0.0001}'),
+}
+_PER_CLASS = "record_id long, class_value string, is_true boolean, probability double, roc_auc double"
 
 
 def usable_records(spark: SparkSession, data_dir: str, table: str, target: str) -> DataFrame:
@@ -64,8 +73,32 @@ def holdout_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_admission_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every holdout record's chance of each admission type, with the micro-averaged ROC AUC."""
-    return _experiment(spark, data_dir, "admission_type", "LogisticRegression").with_score("roc_auc")
+    """The chance of each admission type seen in training for the holdout records of those, with the pooled ROC AUC."""
+    target = "admission_type"
+    train, holdout = (usable_records(spark, data_dir, name, target) for name in ("train_records", "holdout_records"))
+    try:
+        model = fit_on_records(train, target, settings='{"multi_class": "multinomial"}')
+    except TooFewClassesError as error:
+        model = Model(target, Inputs.fit(train, STUDY_NUMBERS), error.classes, members=[])
+    return _score(model, holdout.where(model.class_index().isNotNull()), per_class=True).with_score("roc_auc")
+
+
+def stay_class_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every holdout record's chance of a short, medium or long stay by boosting, a forest and a linear model."""
+    days = F.col("los_days")
+    stay_class = F.when(days <= 3, "short").when(days <= 7, "medium").otherwise("long")
+    train, holdout = (
+        usable_records(spark, data_dir, name, "los_days").withColumn("los_days", stay_class)
+        for name in ("train_records", "holdout_records")
+    )
+
+    def run(model: tuple[str, str]) -> DataFrame:
+        return _score(fit_on_records(train, "los_days", *model), holdout, per_class=True).with_score("roc_auc")
+
+    try:
+        return stack(dict(zip(_STAY_MODELS, map_concurrently(spark, run, _STAY_MODELS.values()))), "model_name")
+    except TooFewClassesError:
+        return small_table(spark, [], f"model_name string, {_PER_CLASS}")
 
 
 def holdout_length_of_stay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,8 +196,12 @@ GROUP BY feature"""
 def _experiment(spark: SparkSession, data_dir: str, target: str, model_name: str, settings: str = "{}") -> Evaluation:
     """Fit on the train records, evaluate on the holdout records and store the score table."""
     model = fit_on_records(usable_records(spark, data_dir, "train_records", target), target, model_name, settings)
-    result = evaluate(model, usable_records(spark, data_dir, "holdout_records", target), "record_id")
-    write_parquet(result.score_table(), new_folder(spark, f"score-{model_name}"))
+    return _score(model, usable_records(spark, data_dir, "holdout_records", target))
+
+
+def _score(model: Model, holdout: DataFrame, per_class: bool = False) -> Evaluation:
+    result = evaluate(model, holdout, "record_id", per_class)
+    write_parquet(result.score_table(), new_folder(holdout.sparkSession, "score"))
     return result
 
 

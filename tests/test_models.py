@@ -2,6 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cohortspark.ml import logistic_sweep
 from cohortspark.ml.catalog import CLASSIFIERS, REGRESSORS
 from cohortspark.ml.experiment import ml_experiment
 from cohortspark.ml.inputs import Inputs
@@ -12,7 +13,7 @@ from cohortspark.plans.models import apply_stored_model, train_and_store
 from cohortspark.queries import models as queries
 from cohortspark.queries.streams import arriving_mortality_scores
 from cohortspark.sources.schemas import DEATH_FLAG, STUDY_CATEGORIES, STUDY_NUMBERS
-from tests import brute_force
+from tests import brute_force, support
 from tests.brute_force import with_intercept
 from tests.support import data_dir, rows_of, table
 
@@ -83,6 +84,36 @@ def test_tree_models_come_close_to_the_logistic_model(spark):
         assert rows.roc_auc.iloc[0] > baseline - allowance
 
 
+@pytest.mark.parametrize("kinds", [["ELECTIVE", "URGENT"], ["URGENT"]])
+def test_few_admission_types_still_give_a_row_per_class(spark, tmp_path, kinds):
+    train, test = (records(name, "admission_type") for name in ("train", "holdout"))
+    train = train[train.admission_type.isin(kinds)]
+    for name, rows in {"train": train, "holdout": test}.items():
+        whole = dict.fromkeys(["anchor_age", "n_medications", "n_diagnoses", DEATH_FLAG], "Int32")
+        rows.reset_index().astype(whole).to_parquet(tmp_path / f"{name}_records.parquet")
+    found = queries.holdout_admission_type(spark, str(tmp_path)).toPandas().sort_values(["record_id", "class_value"])
+    assert list(found) == ["record_id", "class_value", "is_true", "probability", "roc_auc"]
+    x, x_test = designs(train, test[test.admission_type.isin(kinds)], "admission_type")
+    weights = brute_force.multinomial_weights(x, pd.get_dummies(train.admission_type).to_numpy())
+    np.testing.assert_allclose(found.probability, brute_force.softmax(x_test @ weights).ravel(), atol=5e-4)
+    assert found.roc_auc.isna().all() == (len(kinds) == 1)
+
+
+def test_stay_class_models_come_close_to_the_logistic_model(spark):
+    train, test = (records(name, None) for name in ("train", "holdout"))
+    limits = [-np.inf, 3, 7, np.inf]
+    in_train, in_test = (pd.get_dummies(pd.cut(rows.los_days, limits)).to_numpy() for rows in (train, test))
+    x, x_test = designs(train, test, "los_days")
+    chances = brute_force.softmax(x_test @ brute_force.multinomial_weights(x, in_train))
+    found = result(spark, queries.stay_class_comparison).sort_values(["record_id", "class_value"])
+    assert set(found.model_name) == {"gradient_boosting", "random_forest", "sgd"}
+    for _, rows in found.groupby("model_name"):
+        assert rows.is_true.tolist() == in_test[:, ::-1].ravel().tolist() and (rows.probability >= 0).all()
+        np.testing.assert_allclose(rows.groupby("record_id").probability.sum(), 1)
+        np.testing.assert_allclose(rows.roc_auc, brute_force.auc(rows.is_true, rows.probability))
+        assert rows.roc_auc.iloc[0] > brute_force.auc(in_test.ravel(), chances.ravel()) - 0.04
+
+
 def test_named_models_beat_guessing(spark):
     scores = result(spark, queries.named_model_scores).set_index("model_name").score
     assert scores["GaussianNB"] > 0.6 and scores["MLPClassifier"] > 0.6
@@ -167,6 +198,39 @@ def test_every_regressor_learns(signal, name):
     assert ml_experiment(train, test, "amount", name, brief_settings(name), exclude="outcome").first().RMSE < 0.5
 
 
+def test_a_seeded_forest_is_the_same_for_any_layout_and_number_of_tasks(signal):
+    _, train, test = signal
+    train, inputs = train.union(train.where("b < 0.3")), Inputs.fit(train, ["a.1", "b"], "kind", standardize=False)
+    settings = {"n_estimators": 5, "max_depth": 4, "max_samples": 0.5, "min_samples_split": 20}
+
+    def fitted(rows, tasks):
+        with support.settings({"spark.sql.shuffle.partitions": tasks}):
+            return train_model(rows, "outcome", inputs, "RandomForestClassifier", settings)
+
+    first, second = fitted(train.coalesce(1), 1), fitted(train.repartition(7).sortWithinPartitions("b"), 13)
+    assert rows_of(first.predict(test)) == rows_of(second.predict(test))
+    forest = first.members[0].stages[-1]
+    assert (forest.getSubsamplingRate(), forest.getMinInstancesPerNode()) == (pytest.approx(0.5, abs=0.01), 10)
+
+
+def test_boosting_of_three_classes_can_be_stored(spark, tmp_path):
+    rows = table("x double, y string", *[(float(n), "abc"[n // 10]) for n in range(30)])
+    model = train_model(rows, "y", Inputs.fit(rows, "x"), "GradientBoostingClassifier", {"n_estimators": 1})
+    model.save(spark, str(tmp_path / "model"))
+    predicted = model.load(spark, str(tmp_path / "model")).predict(rows).collect()
+    assert all("abc"[np.argmax(row.probabilities)] == row.y for row in predicted)
+
+
+def test_features_too_many_for_newton_steps_reach_the_same_fit(signal, monkeypatch):
+    rows = signal[1].selectExpr("`a.1`", "b", "int(outcome = 10) AS y", "if(b < 0.3, 1, 2) AS fold")
+    candidates = [Candidate(0.5, "l1", held_out=1), Candidate(0.5, "l2")]
+    expected = fit_logistic_sweep(rows, ["a.1", "b"], "y", candidates, "fold")
+    monkeypatch.setattr(logistic_sweep, "_MAX_CURVATURE_ENTRIES", 1)
+    for candidate, fit in fit_logistic_sweep(rows, ["a.1", "b"], "y", candidates, "fold").items():
+        for found, wanted in zip(fit, expected[candidate]):
+            np.testing.assert_allclose(found, wanted, atol=2e-3)
+
+
 def test_the_elastic_net_meets_its_optimality_conditions(signal):
     rows, train, _ = signal
     settings = {"alpha": 0.1, "l1_ratio": 0.3}
@@ -176,9 +240,9 @@ def test_the_elastic_net_meets_its_optimality_conditions(signal):
     assert at_one - at_zero == pytest.approx((covariance[0, 1] - 0.03) / (covariance[0, 0] + 0.07), rel=1e-4)
 
 
-def test_balanced_class_weights_remove_the_majoritys_head_start():
+def test_class_weights_remove_the_majoritys_head_start():
     rows = table("x double, y int", *[(x, 0) for x in (0.0, 1.0) * 9], (0.0, 1), (1.0, 1))
-    for settings, chance in (({}, 0.1), ({"class_weight": "balanced"}, 0.5)):
+    for settings, chance in (({}, 0.1), ({"class_weight": "balanced"}, 0.5), ('{"class_weight": {"1": 3}}', 0.25)):
         model = train_model(rows, "y", Inputs.fit(rows, "x"), settings=settings)
         assert model.predict(rows).first().probabilities[1] == pytest.approx(chance)
 
@@ -203,8 +267,12 @@ def test_training_refuses_what_it_cannot_do():
         ml_experiment(rows, rows, "y", "CrystalBall")
     with pytest.raises(ValueError, match=r"no setting \['depth'\]"):
         ml_experiment(rows, rows, "y", "DecisionTreeClassifier", '{"depth": 2}')
-    with pytest.raises(ValueError, match="two classes only"):
-        ml_experiment(rows, rows, "y", "GradientBoostingClassifier")
+    with pytest.raises(ValueError, match="depth of 30 at most"):
+        ml_experiment(rows, rows, "y", "DecisionTreeClassifier", {"max_depth": 50})
+    with pytest.raises(ValueError, match=r"class_weight names \['7'\]"):
+        ml_experiment(rows, rows, "y", settings={"class_weight": {7: 2}})
+    with pytest.raises(ValueError, match="2 test rows lack"):
+        ml_experiment(rows, rows.union(table(rows.schema, (None, 1), (1.0, None))), "y", "GaussianNB")
     with pytest.raises(TooFewClassesError):
         ml_experiment(rows.where("y = 0"), rows, "y")
     with pytest.raises(ValueError, match="2 training rows lack"):
