@@ -3,50 +3,41 @@
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortspark.functions.names import Names, quoted, require_columns
+from cohortspark.functions.names import Names, col, quoted, require_columns
 from cohortspark.operators.features import as_number
 
 SCORE_COLUMN = "Domain Constraint Score"
 
-_BOUNDS = ("<", "<=", ">", ">=")
-_CONNECTIVES = {"&": " AND ", "|": " OR ", "~": " NOT "}
+_CONNECTIVES = {"&": " AND ", "|": " OR ", "~": " NOT ", "!": " NOT "}
 _QUOTED_TEXT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
+_COMPARISON = r"(?<![<>=!-])(<=|>=|==|!=|<>|<|>|=)(?![<>=])"
+# Between connectives and commas, but for the AND of a BETWEEN: any NOTs, and what they negate.
+_CONDITION = r"(?is)\b(?:and|or)\b|,|((?:\s*not\b)*)((?:\bbetween\b.*?\band\b|(?!\b(?:and|or)\b)[^,])+)"
 
 
 def check_rules(table: DataFrame, rules: Mapping[str, str], text_columns: Names = None) -> DataFrame:
     """Add one Boolean column per rule, under the rule's name. Works on streams too.
 
-    A rule is a Spark SQL condition with three conveniences: column names may contain spaces without being
-    quoted; ``&``, ``|`` and ``~`` stand for AND, OR and NOT; and a column may lie between two bounds, as in
-    ``18 <= age < 120``. Text columns are read as numbers unless they are among ``text_columns``.
-    A comparison with a missing value is unknown, and an unknown rule is not obeyed.
+    A rule is a Spark SQL condition without CASE, and with three conveniences: column names may contain spaces without
+    being quoted; ``&``, ``|`` and ``~`` stand for AND, OR and NOT; and comparisons chain, as in ``18 <= age < 120``.
+    A comparison with null or NaN is false, so its negation is true.
+
+    A text column is read as numbers unless it is among ``text_columns`` or directly compared with quoted text.
+    A rule that leaves this in doubt is refused.
     """
-    texts = require_columns(table, text_columns)
-    spellings = {spelling: name for name in table.columns for spelling in (name, quoted(name))}
-    names = "|".join(map(re.escape, sorted(spellings, key=len, reverse=True)))
-    token = re.compile(rf"{_QUOTED_TEXT}|(?<!\w)(?:{names})(?!\w)|\|\||[&|~]")
-    numbers = {}
-
-    def operand(field: T.StructField) -> str:
-        if field.name in texts or not isinstance(field.dataType, T.StringType | T.FloatType | T.DoubleType):
-            return quoted(field.name)
-        stand_in = f"_rule_number_{table.columns.index(field.name)}"
-        numbers[stand_in] = as_number(field)
-        return stand_in
-
-    def rewrite(found: re.Match) -> str:
-        if found[0] not in spellings:
-            return _CONNECTIVES.get(found[0], found[0])
-        value = operand(table.schema[spellings[found[0]]])
-        before, after = found.string[: found.start()].rstrip(), found.string[found.end() :].lstrip()
-        return f"{value} AND {value}" if before.endswith(_BOUNDS) and after.startswith(_BOUNDS) else value
-
-    verdicts = {name: F.coalesce(F.expr(token.sub(rewrite, rule)), F.lit(False)) for name, rule in rules.items()}
-    return table.withColumns(numbers).withColumns(verdicts).drop(*numbers)
+    texts = None if text_columns is None else require_columns(table, text_columns)
+    operands = {}
+    verdicts = {name: F.expr(_as_sql(rule, table.schema, texts, operands)) for name, rule in rules.items()}
+    return table.withColumns(operands).withColumns(verdicts).drop(*operands)
+
+
+def keep_obeying(table: DataFrame, rule: str, text_columns: Names = None) -> DataFrame:
+    """Keep the rows that obey a rule such as ``18 <= age < 120``."""
+    return check_rules(table, {"_obeys": rule}, text_columns).where("_obeys").drop("_obeys")
 
 
 def rule_scores(table: DataFrame, rules: Mapping[str, str], text_columns: Names = None) -> DataFrame:
@@ -67,3 +58,53 @@ def rule_scores(table: DataFrame, rules: Mapping[str, str], text_columns: Names
 def constraint_score(table: DataFrame, rule: str, text_columns: Names = None) -> DataFrame:
     """A one-row table with the share of all rows that obey the rule; null for an empty table."""
     return rule_scores(table, {"rule": rule}, text_columns).select(F.col("score").alias(SCORE_COLUMN))
+
+
+def _as_sql(rule: str, schema: T.StructType, texts: list[str] | None, operands: dict[str, Column]) -> str:
+    """The rule in Spark SQL. The cleaned columns that it reads are added to ``operands``."""
+    places = {form: place for place, name in enumerate(schema.names) for form in (name.lower(), quoted(name.lower()))}
+    names = "|".join(map(re.escape, sorted(places, key=len, reverse=True)))
+    literals = []
+
+    def masked(token: re.Match) -> str:
+        if token["text"]:
+            literals.append(token["text"])
+            return f"'{len(literals) - 1}'"
+        return f"#{places[token['name'].lower()]}" if token["name"] else _CONNECTIVES.get(token[0], token[0])
+
+    def operand(found: re.Match) -> str:
+        field = schema[int(found["place"])]
+        is_text = isinstance(field.dataType, T.StringType)
+        as_it_is = field.name in (texts or ()) or (is_text and bool(found["before"] or found["after"]))
+        if is_text and literals and texts is None and not as_it_is:
+            raise ValueError(f"Cannot tell whether {field.name} is a number in {rule!r}; name the text_columns")
+        is_number = not as_it_is and (is_text or isinstance(field.dataType, T.FloatType | T.DoubleType))
+        stand_in = f"_rule_{'number' if is_number else 'value'}_{found['place']}"
+        operands[stand_in] = as_number(field) if is_number else col(field.name)
+        return f"{found['before'] or ''}{stand_in}{found['after'] or ''}"
+
+    tokens = rf"(?i)(?P<text>{_QUOTED_TEXT})|(?<!\w)(?P<name>{names})(?![\w(])|\|\||!=|[&|~!]"
+    sql = re.sub(tokens, masked, rule)
+    if re.search(r"(?i)\bcase\b|->|--|/\*", sql):
+        raise ValueError(f"A rule cannot hold CASE, lambdas or comments: {rule!r}")
+    beside_text = r"\s*(?:[<>=!]+|(?:not\s+)?(?:in\s*\(|[ri]?like|between))\s*'"
+    sql = re.sub(rf"(?i)(?P<before>'\s*[<>=!]+\s*)?#(?P<place>\d+)(?P<after>{beside_text})?", operand, sql)
+    return re.sub(r"'(\d+)'", lambda found: literals[int(found[1])], f"coalesce({_two_valued(sql)}, false)")
+
+
+def _two_valued(sql: str) -> str:
+    """Make every comparison false where it would be null. Brackets are set aside from the innermost on."""
+    brackets = []
+
+    def condition(found: re.Match) -> str:
+        parts = re.split(_COMPARISON, found[2] or "")
+        links = ["".join(parts[start : start + 3]) for start in range(0, len(parts) - 1, 2)]
+        return f"{found[1]} coalesce({' AND '.join(links or parts)}, false) " if links or found[1] else found[0]
+
+    def settled(flat: str) -> str:
+        return re.sub(r"\{(\d+)\}", lambda found: brackets[int(found[1])], re.sub(_CONDITION, condition, flat))
+
+    while innermost := re.search(r"\(([^()]*)\)", sql):
+        brackets.append(f"({settled(innermost[1])})")
+        sql = f"{sql[: innermost.start()]}{{{len(brackets) - 1}}}{sql[innermost.end() :]}"
+    return settled(sql)

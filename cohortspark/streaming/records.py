@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortspark.functions.names import Names
 from cohortspark.ml.models import Model
 from cohortspark.quality.constraints import check_rules
 from cohortspark.sources.schemas import STUDY_RECORDS
@@ -16,15 +17,15 @@ class RuleMonitor(StreamJob):
 
     source_table = "synthetic_records"
 
-    def __init__(self, spark: SparkSession, folder: str, rule: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, rule: str, text_columns: Names = None) -> None:
         super().__init__(spark, folder)
-        self._rule = rule
+        self._rule, self._text_columns = rule, text_columns
         self.quarantine = AppendTable(self.folder / "quarantine", STUDY_RECORDS)
         schema = StructType.fromDDL("n_rows long, n_violations long, score double")
         self.scores = AppendTable(self.folder / "scores", schema)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return check_rules(rows, {"obeys": self._rule})
+        return check_rules(rows, {"obeys": self._rule}, self._text_columns)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         breaks_rule = ~F.col("obeys")
