@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, StructType, TimestampNTZType
 
 from cohortspark.functions.names import Names
 from cohortspark.session import map_concurrently
@@ -17,13 +18,18 @@ from cohortspark.workspace import materialize
 HOSPITAL_TABLES = ("patients", "admissions", "diagnoses_icd", "prescriptions", "omr")
 
 
-def read_export(spark: SparkSession, path: str, columns: Names = None, multi_line: bool = True) -> DataFrame:
+def read_export(
+    spark: SparkSession, path: str, columns: Names = None, multi_line: bool | None = None, parse_times: bool = True
+) -> DataFrame:
     """A csv or txt file, typed as the known table that it is named after, or else by its content."""
-    return read_delimited(spark, path, TABLES.get(name_tokens(path)[0]), columns, multi_line)
+    schema = TABLES.get(name_tokens(path)[0])
+    if schema and not parse_times:
+        schema = StructType([field for field in schema if not isinstance(field.dataType, TimestampNTZType | DateType)])
+    return read_delimited(spark, path, schema, columns, multi_line)
 
 
 def ingest_file(
-    spark: SparkSession, input_path: str, output_folder: str, columns: Names = None, multi_line: bool = True
+    spark: SparkSession, input_path: str, output_folder: str, columns: Names = None, multi_line: bool | None = None
 ) -> DataFrame:
     """Store a csv or txt file, plain or gzip, as ``<its name up to the first dot>.parquet``."""
     table = read_export(spark, input_path, columns, multi_line)
@@ -31,12 +37,17 @@ def ingest_file(
 
 
 def ingest_hospital(
-    spark: SparkSession, export_folder: str, output_folder: str, columns: Mapping[str, Sequence[str]] | None = None
+    spark: SparkSession,
+    export_folder: str,
+    output_folder: str,
+    columns: Mapping[str, Sequence[str]] | None = None,
+    multi_line: bool | None = None,
 ) -> dict[str, DataFrame]:
     """Convert the five tables of a hospital export side by side. ``columns`` narrows the tables that it names."""
 
     def convert(name: str) -> DataFrame:
-        return ingest_file(spark, table_path(spark, export_folder, name), output_folder, (columns or {}).get(name))
+        source = table_path(spark, export_folder, name)
+        return ingest_file(spark, source, output_folder, (columns or {}).get(name), multi_line)
 
     return dict(zip(HOSPITAL_TABLES, map_concurrently(spark, convert, HOSPITAL_TABLES)))
 

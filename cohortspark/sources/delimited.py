@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from cohortspark.functions.casts import strict_cast
 from cohortspark.functions.names import Names, col, cols, require_columns
 from cohortspark.functions.numbers import INTEGER_PATTERN, is_decimal, matches_whole
+from cohortspark.session import parallelism
 from cohortspark.sources.publish import current_version, publishing
 
 # Spellings of a missing value in hospital exports.
@@ -40,6 +41,11 @@ def separator_of(path: str) -> str:
     return "," if "csv" in name_tokens(path)[1:] else "\t"
 
 
+def field_pattern(separator: str) -> str:
+    """A regular expression for one field, quoted or not, as its group, and the separator behind it."""
+    return rf'("(?:[^"]++|"")*+"|(?!")[^{separator}]*+){separator}'
+
+
 def null_if_missing(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_TOKENS), text)
 
@@ -50,8 +56,7 @@ def read_text_columns(
     """Read a file, or a folder of like files, as text. ``columns`` are kept in the file's order.
 
     An empty field is null, and unless ``verbatim`` so are the other spellings of a missing value.
-    Quoted line breaks make a file unsplittable. Pass ``multi_line=False`` for a large plain file
-    without them, and many tasks will share it.
+    With ``multi_line`` fields may hold line breaks, and each file is read front to back by one task.
     """
     text = _read(spark, path, None, multi_line)
     wanted = require_columns(text, columns) or text.columns
@@ -87,10 +92,20 @@ def read_delimited(
     path: str,
     schema: T.StructType | None = None,
     columns: Names = None,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
 ) -> DataFrame:
-    """Read someone else's export: the usual spellings of "missing" become null."""
-    text = read_text_columns(spark, path, columns, multi_line=multi_line)
+    """Read someone else's export, in many tasks: the usual spellings of "missing" become null.
+
+    A plain file is split among tasks unless its fields hold line breaks. A quick pass finds that out, which saying so
+    in ``multi_line`` saves. Any other file is only unpacked by one task, and its raw text is then shared out.
+    """
+    is_packed = name_tokens(path)[-1] not in ("csv", "txt")
+    if multi_line is None:
+        multi_line = is_packed or not _lines_are_records(spark, path)
+    text = read_text_columns(spark, path, columns, verbatim=True, multi_line=multi_line)
+    if (multi_line or is_packed) and len(text.inputFiles()) < parallelism(spark):
+        text = text.hint("rebalance")
+    text = text.withColumns({name: null_if_missing(col(name)) for name in text.columns})
     return apply_schema(text, schema or infer_schema(text))
 
 
@@ -116,6 +131,14 @@ def write_csv_parts(table: DataFrame, folder: str, separator: str = ",", gzip: b
     )
 
 
+def _lines_are_records(spark: SparkSession, path: str) -> bool:
+    """Whether no line leaves a quote open or is only white space, which a read by lines would skip."""
+    line, separator = F.col("value"), separator_of(path)
+    is_closed = matches_whole(F.concat(line, F.lit(separator)), f"(?:{field_pattern(separator)})*+")
+    is_awkward = (line.contains('"') & ~is_closed) | matches_whole(line, r"[\x00-\x20]++")
+    return spark.read.text(current_version(spark, path).path).where(is_awkward).count() == 0
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType | None, multi_line: bool) -> DataFrame:
     """Fails on a record that does not fit, and on a file whose header differs from the others' or the schema."""
     source, separator = current_version(spark, path).path, separator_of(path)

@@ -1,5 +1,6 @@
 """Finding the known tables in a data folder and reading them with their declared schemas."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -32,14 +33,14 @@ def table_path(spark: SparkSession, folder: str, name: str, version: str = DEFAU
 
 
 def read_table(spark: SparkSession, folder: str, name: str, version: str = DEFAULT_VERSION) -> DataFrame:
-    """A known table of the folder, with exactly its declared columns."""
+    """A known table of the folder, with those of its declared columns that it has."""
     return read_declared(spark, table_path(spark, folder, name, version), name)
 
 
 def read_declared(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet or delimited data at ``path``, read as the known table ``name``."""
     if not is_delimited(path):
-        return conform(read_parquet(spark, path, source_schema(name)), name)
+        return conform(read_parquet(spark, path, source_schema(name)), name, read_parquet(spark, path).columns)
     if name == "icd_crosswalk":
         return conform(read_crosswalk_file(spark, path), name)
     return conform(read_delimited(spark, path, source_schema(name)), name)
@@ -52,18 +53,18 @@ def source_schema(name: str) -> StructType:
     return StructType([*schema.fields, *others])
 
 
-def conform(table: DataFrame, name: str) -> DataFrame:
-    """Keep the declared columns under their declared names; one that the source lacks is null."""
-    schema, synonyms = TABLES[name], SYNONYMS.get(name, {})
-    if table.columns == schema.names:
-        return table
-    repairs = {
-        field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in table.columns
-    }
-    for own, other in synonyms.items():
-        if other in table.columns:
-            repairs[own] = F.coalesce(own, other) if own in table.columns else F.col(other)
-    return table.withColumns(repairs).select(*schema.names)
+def conform(table: DataFrame, name: str, stored: Collection[str] | None = None) -> DataFrame:
+    """Keep the declared columns under their declared names.
+
+    A column that the files lack, by the names ``stored`` in them, is left out rather than filled with nulls. So a
+    job that needs it fails and names it, and a narrowed table still serves the jobs that do not.
+    """
+    present, kept = set(table.columns if stored is None else map(str.lower, stored)), []
+    for own in TABLES[name].names:
+        spellings = [each for each in (own, SYNONYMS.get(name, {}).get(own)) if each in table.columns]
+        if present.intersection(spellings):
+            kept.append(own if spellings == [own] else F.coalesce(*spellings).alias(own))
+    return table.select(*kept)
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -52,9 +53,9 @@ class StreamJob(ABC):
             reader.option("maxFilesPerTrigger", files_per_batch)
         else:
             reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_TASK * parallelism(self.spark))
-        rows = conform(reader.parquet(source.as_pattern() if source.is_file() else input_path), self.source_table)
+        rows = reader.parquet(source.as_pattern() if source.is_file() else input_path)
         return (
-            self.transform(rows)
+            self.transform(conform(rows, self.source_table, self._stored_columns(input_path)))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._store_once_computed)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
@@ -67,6 +68,15 @@ class StreamJob(ABC):
         self.start(input_path, files_per_batch=files_per_batch).awaitTermination()
         return self.result()
 
+    def _stored_columns(self, input_path: str) -> list[str] | None:
+        """The columns of the files that have arrived, if any have."""
+        try:
+            return self.spark.read.parquet(input_path).columns
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return None
+
     def _store_once_computed(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:

@@ -25,6 +25,7 @@ def test_every_fault_is_named(any_mode):
         f'x,1,2,{TIME},"WHITE,0': "unclosed quote",
         f'x,1,2,{TIME},WHITE,"0': "unclosed quote",
         f'x,1,2,{TIME},"WHITE"",0': "unclosed quote",
+        f'x,1,2,{TIME},"WHITE" ,0': "text after a closing quote",
         f"x,1,2,{TIME},WHITE": "wrong number of fields",
         f"x,1,2,{TIME},WHITE,0,": "wrong number of fields",
         " ": "wrong number of fields",

@@ -9,7 +9,7 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cohortspark.plans.ingest import ingest_crosswalk, ingest_file
+from cohortspark.plans.ingest import HOSPITAL_TABLES, ingest_crosswalk, ingest_file, ingest_hospital, read_export
 from cohortspark.sources.delimited import read_csv, read_delimited, write_csv
 from cohortspark.sources.filesystem import Location
 from cohortspark.sources.hospital import Hospital
@@ -17,7 +17,7 @@ from cohortspark.sources.parquet import read_parquet, write_parquet
 from cohortspark.sources.publish import withdraw
 from cohortspark.sources.vocabularies import read_vocabularies
 from cohortspark.workspace import clearing_intermediates, materialize, new_folder, shared_folder
-from tests.support import rows_of, table
+from tests.support import plan_of, rows_of, settings, table
 
 
 def put(path: Path, text: str) -> str:
@@ -89,7 +89,7 @@ def test_the_crosswalk_keeps_its_order_and_codes(spark, tmp_path):
 def test_an_old_export_has_its_own_layout_and_column_name(spark, tmp_path):
     put(tmp_path / "core" / "admissions.csv.gz", "ethnicity,hadm_id\nASIAN,1\n")
     visit = Hospital(spark, str(tmp_path), version="1.0").admissions.first()
-    assert (visit.hadm_id, visit.race, visit.admittime) == (1, "ASIAN", None)
+    assert visit.asDict() == {"hadm_id": 1, "race": "ASIAN"}
     with pytest.raises(FileNotFoundError, match="admissions"):
         Hospital(spark, str(tmp_path)).admissions.first()
     table("hadm_id long, ethnicity string", (2, "WHITE")).write.parquet(str(tmp_path / "admissions.parquet"))
@@ -102,6 +102,33 @@ def test_absent_vocabularies_are_skipped(spark, tmp_path):
     assert rows_of(read_vocabularies(spark, str(tmp_path))) == [("gender", "M", 11, "Male ")]
 
 
+def test_vocabularies_may_have_any_name_but_must_exist(spark, tmp_path):
+    paths = {"race": put(tmp_path / "local groups.csv", "value,id,name\nN/A,7,Unknown\nB,NA,\n")}
+    assert rows_of(read_vocabularies(spark, paths=paths)) == [("race", "B", None, None), ("race", "N/A", 7, "Unknown")]
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        read_vocabularies(spark, str(tmp_path / "mistyped"))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        read_vocabularies(spark, paths={"race": str(tmp_path / "mistyped.csv")})
+
+
+def test_single_files_are_converted_by_several_tasks(spark, tmp_path):
+    endings = dict.fromkeys(HOSPITAL_TABLES, "csv") | {"admissions": "csv.gz"}
+    sources = {}
+    for name, ending in endings.items():
+        note = '"two\nlines"' if name == "prescriptions" else '"a, ""b"""'
+        lines = "".join(f"{number * 7919},{note}\n" for number in range(20_000))
+        sources[name] = put(tmp_path / "hosp" / f"{name}.{ending}", "subject_id,note\n" + lines)
+    small_tasks = {"spark.sql.files.maxPartitionBytes": "100k", "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(small_tasks):
+        stored = ingest_hospital(spark, str(tmp_path), str(tmp_path / "out"))
+        shuffled = {name for name, path in sources.items() if "Exchange" in plan_of(read_export(spark, path))}
+    assert shuffled == {"admissions", "prescriptions"}
+    for name, rows in stored.items():
+        assert len(rows.inputFiles()) >= 3
+        note = "two\nlines" if name == "prescriptions" else 'a, "b"'
+        assert rows_of(rows.groupBy("note").sum("subject_id")) == [(note, 7919 * sum(range(20_000)))]
+
+
 def test_a_table_can_replace_its_own_input(spark, tmp_path):
     path = str(tmp_path / "with space" / "t.parquet")
     stored = write_parquet(spark.range(10), path)
