@@ -4,8 +4,8 @@
 * :func:`converted_cohort` converts every diagnosis to ICD-10 and then matches the disease.
 * :func:`visit_features` takes a literal list of roots and needs no crosswalk.
 
-Facts are reduced to one row per visit before they are joined, and all joins by visit follow each other,
-so that they share one shuffle.
+Each reads the diagnoses once and stores the selected visits. Drug orders and readings are then cut down to those
+visits and their patients before they are shuffled, so a rare disease costs little more than the scans.
 """
 
 from collections.abc import Sequence
@@ -17,23 +17,29 @@ from cohortspark.clinical import icd
 from cohortspark.clinical.visits import (
     adults,
     demographics,
-    diagnosis_counts,
     medication_counts,
+    patient_visits_with_diagnosis,
     stay_hours,
     visits_with_diagnosis,
 )
 from cohortspark.clinical.vitals import VITALS, add_nearest_vitals, add_standard_vitals
+from cohortspark.functions.names import require_columns
 from cohortspark.functions.times import days_between
+from cohortspark.operators.joins import reduced_to
 from cohortspark.operators.selection import drop_missing, select_features
 from cohortspark.sources.hospital import Hospital
-from cohortspark.sources.schemas import ADMISSIONS, LABELLED_VISITS, STUDY_RECORDS
+from cohortspark.sources.schemas import ADMISSIONS, LABELLED_VISITS, PATIENTS, STUDY_RECORDS
+from cohortspark.workspace import materialize
 
 VISIT_KEY = ["subject_id", "hadm_id"]
+_ADMISSION_GROUP = [*(name for name in ADMISSIONS.names if name not in VISIT_KEY), "los_hours"]
+_READING_GROUP = ["chartdate_x", "bmi", "chartdate_y", "bp_systolic", "bp_diastolic"]
 _COHORT_COLUMNS = [
     *VISIT_KEY,
     *("gender", "age", "anchor_year", "anchor_year_group", "dod", "yob", "min_valid_year"),
-    *(name for name in ADMISSIONS.names if name not in VISIT_KEY),
-    *("los_hours", "n_diagnoses", "chartdate_x", "bmi", "chartdate_y", "bp_systolic", "bp_diastolic"),
+    *_ADMISSION_GROUP,
+    "n_diagnoses",
+    *_READING_GROUP,
     "n_medications",
 ]
 
@@ -56,21 +62,44 @@ def disease_cohort(
     """
     if with_readings and not with_admissions:
         raise ValueError("Readings are matched to the admission time, so they need the admission group")
-    codes = icd.code_sets(hospital.crosswalk, [icd_code], by_root)[icd_code]
-    cohort = hospital.diagnoses.where(icd.has_code(codes, by_root)).select(*VISIT_KEY).distinct()
-    if with_demographics:
-        cohort = cohort.join(demographics(adults(hospital.patients)), "subject_id")
+    patients = demographics(adults(select_features(hospital.patients, PATIENTS.names))) if with_demographics else None
+    has_disease = icd.has_code(icd.code_sets(hospital.crosswalk, [icd_code], by_root)[icd_code], by_root)
+    if with_diagnoses:
+        cohort = patient_visits_with_diagnosis(hospital.diagnoses, has_disease)
+    else:
+        cohort = hospital.diagnoses.where(has_disease).select(*VISIT_KEY).distinct()
     if with_admissions:
         cohort = _add_own_admission(cohort, hospital.admissions)
-    if with_diagnoses:
-        cohort = cohort.join(diagnosis_counts(hospital.diagnoses), "hadm_id", "left")
+    if with_medications or with_readings:
+        cohort = stored = materialize(cohort, "cohort-visits")
+    if with_demographics:
+        cohort = cohort.join(patients, "subject_id")
     if with_medications:
-        cohort = cohort.join(medication_counts(hospital.prescriptions), "hadm_id", "left")
+        cohort = _add_medication_counts(cohort, hospital.prescriptions, stored)
     if with_readings:
-        cohort = add_nearest_vitals(cohort, hospital.readings, direction, hospital.admissions)
+        cohort = add_nearest_vitals(cohort, hospital.readings, direction, stored)
     return select_features(cohort, _COHORT_COLUMNS, strict=False)
 
 
+def refreshed_cohort(
+    cohort: DataFrame, changes: DataFrame, hospital: Hospital, direction: str = "nearest"
+) -> DataFrame:
+    """A :func:`disease_cohort` as it would be built with the stored ``changes``, one admission for each visit.
+
+    Only the rows of those visits are worked on. ``outcome`` says whether a row was 'changed' or 'kept'.
+    """
+    cohort = select_features(cohort, _COHORT_COLUMNS, strict=False)
+    require_columns(cohort, _ADMISSION_GROUP)
+    affected = cohort.join(changes, "hadm_id", "left_semi").withColumn("_before", F.struct(*cohort.columns))
+    renewed = _add_own_admission(affected.drop(*_ADMISSION_GROUP, *_READING_GROUP), changes)
+    if set(_READING_GROUP) <= set(cohort.columns):
+        stored = materialize(renewed, "renewed-visits")
+        renewed = add_nearest_vitals(stored, hospital.readings, direction, stored)
+    outcome = F.when(F.struct(*cohort.columns) == F.col("_before"), "kept").otherwise("changed")
+    untouched = cohort.join(changes, "hadm_id", "left_anti").withColumn("outcome", F.lit("kept"))
+    return renewed.select(*cohort.columns, outcome.alias("outcome")).unionByName(untouched)
+
+
 def converted_cohort(hospital: Hospital, disease: str = icd.HEART_FAILURE, filter_deaths: bool = True) -> DataFrame:
     """The admissions with a diagnosis whose ICD-10 root contains the regular expression ``disease``.
 
@@ -93,35 +122,40 @@ def study_cohort(
     hospital: Hospital, disease: str = icd.HEART_FAILURE, filter_deaths: bool = False, direction: str = "nearest"
 ) -> DataFrame:
     """The adult visits of :func:`converted_cohort` that have vitals, with all that the outcome studies need."""
+    stored = materialize(converted_cohort(hospital, disease, filter_deaths), "cohort-visits")
     visits = (
-        converted_cohort(hospital, disease, filter_deaths)
-        .join(medication_counts(hospital.prescriptions), "hadm_id", "left")
+        add_patient_info(stored, hospital.patients)
+        .transform(_add_medication_counts, hospital.prescriptions, stored)
         .withColumn("presc_meds", F.zeroifnull("n_medications"))
         .withColumnsRenamed({"race": "ethnicity", "n_diagnoses": "comorbs"})
-        .transform(add_patient_info, hospital.patients)
-        .transform(add_standard_vitals, hospital.readings, direction, hospital.admissions)
+        .transform(add_standard_vitals, hospital.readings, direction, stored)
     )
     return drop_missing(visits, VITALS).select(*(name for name in LABELLED_VISITS.names if name != "y_label"))
 
 
 def visit_features(hospital: Hospital, roots: Sequence[str] = icd.HEART_FAILURE_ROOTS) -> DataFrame:
     """The unencoded training table of all visits with one of the roots; what has no source row is null."""
+    diagnosed = visits_with_diagnosis(hospital.diagnoses, icd.has_code(roots))
+    stored = materialize(diagnosed.join(hospital.admissions, "hadm_id", "left"), "cohort-visits")
     return (
-        visits_with_diagnosis(hospital.diagnoses, icd.has_code(roots))
-        .join(medication_counts(hospital.prescriptions), "hadm_id", "left")
-        .join(hospital.admissions, "hadm_id", "left")
-        .withColumn("los_days", days_between(F.col("admittime"), F.col("dischtime")))
+        stored.withColumn("los_days", days_between(F.col("admittime"), F.col("dischtime")))
         .join(hospital.patients, "subject_id", "left")
-        .transform(add_nearest_vitals, hospital.readings, admissions=hospital.admissions)
+        .transform(_add_medication_counts, hospital.prescriptions, stored)
+        .transform(add_nearest_vitals, hospital.readings, stored=stored)
         .select("hadm_id", *(name for name in STUDY_RECORDS.names if name != "record_id"))
     )
 
 
+def _add_medication_counts(visits: DataFrame, prescriptions: DataFrame, stored: DataFrame) -> DataFrame:
+    return visits.join(medication_counts(reduced_to(prescriptions, stored, ["hadm_id"])), "hadm_id", "left")
+
+
 def _add_own_admission(visits: DataFrame, admissions: DataFrame) -> DataFrame:
     """Left-join the admission that agrees in both ids.
 
     The patient is compared by a range, so that Spark partitions by the visit alone, as for the counts.
     """
-    stays = admissions.select("*", stay_hours()).withColumnsRenamed({"hadm_id": "_visit", "subject_id": "_patient"})
+    stays = select_features(admissions, ADMISSIONS.names).select("*", stay_hours())
+    stays = stays.withColumnsRenamed({"hadm_id": "_visit", "subject_id": "_patient"})
     same_patient = F.col("subject_id").between(F.col("_patient"), F.col("_patient"))
     return visits.join(stays, (F.col("hadm_id") == F.col("_visit")) & same_patient, "left").drop("_visit", "_patient")

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.lookup import literal_array
-from cohortspark.functions.names import col
-from cohortspark.workspace import collect_bounded, lookup_table
+from cohortspark.functions.names import col, require_columns
+from cohortspark.operators.selection import is_one_of
+from cohortspark.workspace import lookup_table
 
 ROOT_LENGTH = 3
 # ICD-10 roots of heart failure, coronary artery disease, chronic kidney disease and obstructive lung disease.
@@ -18,9 +19,8 @@ STUDIED_DISEASES = ("I50", "I25", "N18", "J44")
 HEART_FAILURE = "I50"
 # The ICD-10 and ICD-9 roots of heart failure.
 HEART_FAILURE_ROOTS = ("I50", "428")
-
-# More than twice as many codes as ICD-9 and ICD-10 have together.
-_MAX_CODES = 200_000
+# The crosswalk columns in which an ICD-9 code can be looked up; the first is the usual one.
+LOOKUP_COLUMNS = ("diagnosis_code", "icd9cm")
 
 
 def root(code: Column | str) -> Column:
@@ -39,7 +39,7 @@ def code_sets(crosswalk: DataFrame, diseases: Sequence[str], by_root: bool = Tru
 
 def has_code(codes: Sequence[str], by_root: bool = True) -> Column:
     """Whether a diagnosis has one of the codes, whatever its version."""
-    return _code("icd_code", by_root).isin(list(codes))
+    return is_one_of(F.col("icd_code"), codes, ROOT_LENGTH if by_root else 0)
 
 
 def converted_matches(crosswalk: DataFrame, diseases: Sequence[str]) -> dict[str, Column]:
@@ -79,9 +79,12 @@ def convert_to_icd10(
     return joined.withColumn(output, converted).drop("listed_code", "target_code")
 
 
-def standardize_codes(diagnoses: DataFrame, crosswalk: DataFrame, by_root: bool = True) -> DataFrame:
-    """Add ``root_icd10_convert`` and its ``root``."""
-    return convert_to_icd10(diagnoses, crosswalk, by_root).withColumn("root", root("root_icd10_convert"))
+def standardize_codes(
+    diagnoses: DataFrame, crosswalk: DataFrame, by_root: bool = True, code_column: str = "diagnosis_code"
+) -> DataFrame:
+    """Add ``root_icd10_convert`` and its ``root``. ICD-9 codes are looked up in the crosswalk's ``code_column``."""
+    converted = convert_to_icd10(diagnoses, crosswalk, by_root, code_column=code_column)
+    return converted.withColumn("root", root("root_icd10_convert"))
 
 
 def unmapped_roots(diagnoses: DataFrame, crosswalk: DataFrame) -> DataFrame:
@@ -106,12 +109,16 @@ def _code(name: str, by_root: bool) -> Column:
 
 
 def _first_matches(crosswalk: DataFrame, code_column: str) -> DataFrame:
+    require_columns(crosswalk, code_column)
     first_target = F.min_by("icd10cm", "line_no").alias("target_code")
     return crosswalk.groupBy(col(code_column).alias("listed_code")).agg(first_target)
 
 
 def _codes_by_disease(lines: DataFrame, diseases: Sequence[str], belongs: Column) -> dict[str, list[str]]:
-    """The distinct ``code`` values of the lines for which ``belongs``, a condition on ``disease``, holds."""
+    """The distinct ``code`` values of the lines for which ``belongs``, a condition on ``disease``, holds.
+
+    However long the crosswalk, these are a part of a fixed code system.
+    """
     per_disease = lines.withColumn("disease", F.explode(literal_array(diseases, "string"))).where(belongs)
-    found = collect_bounded(per_disease.select("disease", "code").dropna().distinct(), _MAX_CODES, "diagnosis codes")
+    found = per_disease.select("disease", "code").dropna().distinct().collect()
     return {disease: sorted(row.code for row in found if row.disease == disease) for disease in diseases}

@@ -1,6 +1,6 @@
 """Facts about patients and their visits that the cohort builders share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.functions.numbers import matches_whole
@@ -54,3 +54,12 @@ def visits_with_diagnosis(diagnoses: DataFrame, qualifies: Column) -> DataFrame:
         .where("qualifies")
         .drop("qualifies")
     )
+
+
+def patient_visits_with_diagnosis(diagnoses: DataFrame, qualifies: Column) -> DataFrame:
+    """Like :func:`visits_with_diagnosis`, with a row for each ``subject_id`` that a qualifying diagnosis names."""
+    per_patient = diagnoses.groupBy("subject_id", "hadm_id").agg(
+        F.bool_or(qualifies).alias("qualifies"), F.count("seq_num").alias("n_diagnoses")
+    )
+    per_visit = per_patient.withColumn("n_diagnoses", F.sum("n_diagnoses").over(Window.partitionBy("hadm_id")))
+    return per_visit.where("qualifies").drop("qualifies")

@@ -40,14 +40,15 @@ def parse_vitals(readings: DataFrame) -> DataFrame:
 
 
 def add_nearest_vitals(
-    visits: DataFrame, readings: DataFrame, direction: str = "nearest", admissions: DataFrame | None = None
+    visits: DataFrame, readings: DataFrame, direction: str = "nearest", stored: DataFrame | None = None
 ) -> DataFrame:
     """Add the BMI (dated ``chartdate_x``) and pressure (``chartdate_y``) of any variant closest to admission.
 
     The nearest reading may be from after the visit; ``direction="backward"`` keeps the future out of a
-    model's inputs. If ``visits`` is costly to compute, pass the ``admissions`` that it derives from.
+    model's inputs. If ``visits`` is a cohort, pass the ``stored`` table of its patients and times; only
+    their readings are then shuffled.
     """
-    matched = _match_readings(visits, vital_readings(readings), direction, admissions)
+    matched = _match_readings(visits, vital_readings(readings), direction, stored)
     pressure = F.col("_bp.result_value")
     return matched.withColumns(
         {
@@ -61,10 +62,10 @@ def add_nearest_vitals(
 
 
 def add_standard_vitals(
-    visits: DataFrame, readings: DataFrame, direction: str = "nearest", admissions: DataFrame | None = None
+    visits: DataFrame, readings: DataFrame, direction: str = "nearest", stored: DataFrame | None = None
 ) -> DataFrame:
     """Like :func:`add_nearest_vitals` but stricter: standard names only, and a pressure is two integers."""
-    matched = _match_readings(visits, vital_readings(readings, standard_only=True), direction, admissions)
+    matched = _match_readings(visits, vital_readings(readings, standard_only=True), direction, stored)
     pressure = F.col("_bp.result_value")
     pieces = F.when(matches_whole(pressure, f" *{INTEGER_PATTERN} */ *{INTEGER_PATTERN} *"), F.split(pressure, "/"))
     return matched.withColumns(
@@ -76,7 +77,7 @@ def add_standard_vitals(
     ).drop("_bmi", "_bp")
 
 
-def _match_readings(visits: DataFrame, readings: DataFrame, direction: str, admissions: DataFrame | None) -> DataFrame:
+def _match_readings(visits: DataFrame, readings: DataFrame, direction: str, stored: DataFrame | None) -> DataFrame:
     return match_in_time(
         visits,
         readings.select("subject_id", "kind", "chartdate", "result_value"),
@@ -85,7 +86,7 @@ def _match_readings(visits: DataFrame, readings: DataFrame, direction: str, admi
         {"_bmi": Match(direction, "bmi"), "_bp": Match(direction, "bp")},
         on="subject_id",
         series="kind",
-        left_source=admissions,
+        left_source=stored,
     )
 
 

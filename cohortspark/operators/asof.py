@@ -14,8 +14,9 @@ from pyspark.sql.types import TimestampNTZType
 
 from cohortspark.functions.casts import strict_cast
 from cohortspark.functions.names import Names, col, cols, require_columns
-from cohortspark.operators.joins import suffix_clashes
-from cohortspark.operators.skew import Slices, hot_key_filter, salt
+from cohortspark.operators.features import cast_columns
+from cohortspark.operators.joins import reduced_to, suffix_clashes
+from cohortspark.operators.skew import Slices, hot_key_slices, salt
 from cohortspark.session import parallelism
 
 DIRECTIONS = ("nearest", "backward", "forward")
@@ -48,11 +49,16 @@ def asof_join(
     on: Names = None,
     direction: str = "nearest",
     tie_break: Names = None,
+    left_time_format: str | None = None,
+    right_time_format: str | None = None,
 ) -> DataFrame:
     """Widen every left row by the columns of its closest right row; see :func:`match_in_time`.
 
-    Times may be text or dates. Columns that both sides have get the suffixes ``_x`` and ``_y``.
+    Times may be dates, or text in ISO 8601 or a side's Spark datetime pattern; one that does not fit fails the job.
+    Columns that both sides have get the suffixes ``_x`` and ``_y``.
     """
+    left = cast_columns(left, {left_time: "datetime"}, left_time_format)
+    right = cast_columns(right, {right_time: "datetime"}, right_time_format)
     matched = match_in_time(left, right, left_time, right_time, {"_match": Match(direction)}, on, tie_break)
     left_names, right_names = suffix_clashes(left.columns, matched.schema["_match"].dataType.names)
     return matched.select(
@@ -82,7 +88,8 @@ def match_in_time(
     Args:
         series: A right column that tells apart the kinds of rows that ``matches`` ask for.
         left_source: The stored table that a costly ``left`` takes its keys and times from. Hot keys
-            are then looked for there, so that ``left`` is computed only once.
+            are then looked for there, so that ``left`` is computed only once, and right rows of keys that it
+            lacks are dropped before the shuffle.
     """
     keys = require_columns(right, require_columns(left, on))
     fields = [name for name in right.columns if name not in (*keys, series)]
@@ -94,7 +101,10 @@ def match_in_time(
     candidates = _on_timeline(right, right_time).where(F.isnotnull(_AT))
     candidates = candidates.select(*cols(keys), _AT, kind.alias(_SERIES), right_row.alias(_ROW))
     left_load = seekers if left_source is None else _on_timeline(left_source, left_time)
-    seekers, candidates, partition = _assign_partitions(seekers, candidates, left_load, keys, tie_order)
+    load = left_load.select(*cols(keys), _AT).union(candidates.select(*cols(keys), _AT))
+    if keys and left_source is not None:
+        candidates = reduced_to(candidates, left_source, keys)
+    seekers, candidates, partition = _assign_partitions(seekers, candidates, load, keys, tie_order)
 
     # Packed, so that the right rows do not carry an empty slot for every left column through the sort.
     seekers = seekers.select(*cols(partition), _AT, F.struct(*cols(left.columns)).alias(_LEFT))
@@ -114,20 +124,19 @@ def _nulls_last(fields: Sequence[str]) -> list[Column]:
 
 
 def _assign_partitions(
-    seekers: DataFrame, candidates: DataFrame, left_load: DataFrame, keys: Sequence[str], tie_order: list[Column]
+    seekers: DataFrame, candidates: DataFrame, load: DataFrame, keys: Sequence[str], tie_order: list[Column]
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides with the columns that bring together what one task has to see, and the names of those."""
-    load = left_load.select(*cols(keys), _AT).union(candidates.select(*cols(keys), _AT))
     if keys:
-        is_hot = hot_key_filter(load, keys)
+        hot = hot_key_slices(load, keys, _AT)
         timeline_key = {key: col(key).cast(load.schema[key].dataType) for key in keys}
     else:
-        is_hot, timeline_key = F.lit(True), {_UNDATED: F.isnull(_AT)}
+        hot, timeline_key = (F.lit(True), Slices.fit(load, _AT)), {_UNDATED: F.isnull(_AT)}
     seekers, candidates = seekers.withColumns(timeline_key), candidates.withColumns(timeline_key)
 
     own_slice, placed = F.lit(0), candidates.withColumn(_SLICE, F.lit(0))
-    if is_hot is not None:
-        slices = Slices.fit(load.where(is_hot), _AT)
+    if hot:
+        is_hot, slices = hot
         own_slice = F.when(is_hot, slices.scattering(F.col(_AT))).otherwise(0)
         hot_candidates = _sliced(candidates.where(is_hot), list(timeline_key), slices, tie_order)
         placed = placed.where(~is_hot).unionByName(hot_candidates)

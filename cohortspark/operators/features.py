@@ -44,10 +44,14 @@ def to_numeric(table: DataFrame, columns: Names) -> DataFrame:
     )
 
 
-def date_to_numeric(table: DataFrame, columns: Names) -> DataFrame:
-    """Replace times, dates or their texts by fractional day numbers that arithmetic and models can use."""
-    fields = [table.schema[name] for name in require_columns(table, columns)]
-    return table.withColumns({field.name: day_number(strict_cast(field, T.TimestampNTZType())) for field in fields})
+def date_to_numeric(table: DataFrame, columns: Names, time_format: str | None = None) -> DataFrame:
+    """Replace times, dates or their texts by fractional day numbers that arithmetic and models can use.
+
+    Text is read as ISO 8601 unless ``time_format`` gives a Spark datetime pattern.
+    """
+    names = require_columns(table, columns)
+    times = cast_columns(table, dict.fromkeys(names, "datetime"), time_format)
+    return times.withColumns({name: day_number(col(name)) for name in names})
 
 
 def engineer_feature(table: DataFrame, first: str, second: str, operation: str = "add") -> DataFrame:

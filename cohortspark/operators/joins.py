@@ -12,6 +12,8 @@ from cohortspark.session import parallelism
 JOIN_KINDS = ("left", "inner", "right", "outer")
 SUFFIXES = ("_x", "_y")
 
+_KEY_SLOTS = 1 << 22
+
 
 def merge(
     left: DataFrame,
@@ -62,6 +64,16 @@ def merge(
     return merged
 
 
+def reduced_to(facts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, ahead of a shuffle, most ``facts`` whose keys the stored table ``wanted`` lacks, and no others.
+
+    What is broadcast is not the keys but which of a fixed number of slots their hashes fall into.
+    """
+    slot = F.pmod(F.hash(*[col(key).try_cast(wanted.schema[key].dataType) for key in keys]), _KEY_SLOTS)
+    slots = wanted.select(slot.alias("_slot")).distinct()
+    return facts.join(F.broadcast(slots), slot == F.col("_slot"), "left_semi")
+
+
 def suffix_clashes(left: Sequence[str], right: Sequence[str]) -> tuple[dict[str, str], dict[str, str]]:
     """For each side of a join, the name that every column has in the result."""
     shared = {name.casefold() for name in left} & {name.casefold() for name in right}

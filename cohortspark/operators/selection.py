@@ -2,6 +2,7 @@
 
 import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ _NAME_TESTS = {
     "endswith": lambda name, text: name.endswith(text),
     "full_match": operator.eq,
 }
+# Beyond so many prefixes, one lookup in a set beats testing each.
+_PUSHED_PREFIXES = 32
 
 
 def select_features(table: DataFrame, columns: Names, strict: bool = True) -> DataFrame:
@@ -58,12 +61,22 @@ def find_unique_ids(
 ) -> DataFrame:
     """The distinct, complete ids of the rows whose code, or its first characters, is one of ``codes``."""
     require_columns(table, code_column)
-    code = col(code_column).cast("string")
-    compared = F.substring(code, 1, first_characters) if first_characters > 0 else code
-    matching = table.where(compared.isin([str(wanted) for wanted in as_list(codes)]))
+    wanted = [str(code) for code in as_list(codes)]
+    matching = table.where(is_one_of(col(code_column).cast("string"), wanted, first_characters))
     return drop_missing(select_features(matching, id_columns)).distinct()
 
 
+def is_one_of(code: Column, codes: Sequence[str], first_characters: int = 0) -> Column:
+    """Whether the code, or its first characters, is listed, in a form by which Parquet can skip rows."""
+    if first_characters <= 0:
+        return code.isin(list(codes))
+    prefixes = [each for each in codes if len(each) == first_characters]
+    if len(prefixes) > _PUSHED_PREFIXES:
+        return (code >= min(codes)) & F.substring(code, 1, first_characters).isin(list(codes))
+    shorter = [each for each in codes if len(each) < first_characters]
+    return reduce(operator.or_, map(code.startswith, prefixes), code.isin(shorter) if shorter else F.lit(False))
+
+
 def sort_rows(table: DataFrame, by: Names) -> DataFrame:
     """Order ascending with missing values last. Spark cuts the order into ranges, across hot keys too."""
     return table.orderBy(*[col(name).asc_nulls_last() for name in require_columns(table, by)])

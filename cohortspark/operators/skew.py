@@ -32,18 +32,17 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     A key is hot from ``spark.cohortspark.hotKeyRows`` rows on. Only the hashes of the largest few per
     task are fetched; any key beyond those holds a fraction of one task's even share.
     """
-    key_hash = F.xxhash64(*cols(keys))
-    rate = _sampling_rate(rows)
-    largest = (
-        rows.select(key_hash.alias("key"))
-        .sample(rate, seed=0)
-        .groupBy("key")
-        .count()
-        .where(F.col("count") >= rate * _hot_rows(rows))
-        .orderBy(F.desc("count"))
-        .take(_slice_count(rows))
-    )
-    return key_hash.isin([row.key for row in largest]) if largest else None
+    return _hot_keys_in(_sample(rows, keys), keys)
+
+
+def hot_key_slices(rows: DataFrame, keys: Sequence[str], column: str) -> tuple[Column, "Slices"] | None:
+    """The :func:`hot_key_filter` and the :class:`Slices` of a column among its rows, both from one sample."""
+    sample = _sample(rows, [*keys, column]).persist()
+    try:
+        is_hot = _hot_keys_in(sample, keys)
+        return None if is_hot is None else (is_hot, Slices.of_sample(sample.where(is_hot), column))
+    finally:
+        sample.unpersist()
 
 
 def salt(choices: Column | int) -> Column:
@@ -68,12 +67,16 @@ class Slices:
 
     @classmethod
     def fit(cls, rows: DataFrame, column: str) -> "Slices":
+        return cls.of_sample(_sample(rows, [column]), column)
+
+    @classmethod
+    def of_sample(cls, rows: DataFrame, column: str) -> "Slices":
         is_time = isinstance(rows.schema[column].dataType, TimestampNTZType)
         if is_time:
             number = F.when(F.year(col(column)).between(2, 9998), seconds_between(epoch(), col(column)))
         else:
             number = finite_or_null(col(column).cast("double"))
-        sample = rows.select(col(column)).sample(_sampling_rate(rows), seed=0).select(number.alias("number"))
+        sample = rows.select(number.alias("number"))
         count = _slice_count(rows)
         cuts = for_sketching(sample).approxQuantile("number", [step / count for step in range(1, count)], 0.5 / count)
         if is_time:
@@ -90,6 +93,22 @@ class Slices:
         return first + salt(self.containing(value) - first + 1)
 
 
+def _sample(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.select(*cols(columns)).sample(_sampling_rate(rows), seed=0)
+
+
+def _hot_keys_in(sample: DataFrame, keys: Sequence[str]) -> Column | None:
+    key_hash = F.xxhash64(*cols(keys))
+    largest = (
+        sample.groupBy(key_hash.alias("key"))
+        .count()
+        .where(F.col("count") >= _sampling_rate(sample) * _hot_rows(sample))
+        .orderBy(F.desc("count"))
+        .take(_slice_count(sample))
+    )
+    return key_hash.isin([row.key for row in largest]) if largest else None
+
+
 def _hot_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 

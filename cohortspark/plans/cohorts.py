@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.clinical import cohorts, feasibility, icd
+from cohortspark.sources.deliveries import last_deliveries
 from cohortspark.sources.hospital import DEFAULT_VERSION, Hospital
-from cohortspark.sources.parquet import write_parquet, write_tables
+from cohortspark.sources.parquet import read_parquet, write_parquet, write_tables
 from cohortspark.workspace import materialize
 
 
@@ -40,6 +41,18 @@ def build_disease_cohort(
     return write_parquet(cohort, output_path)
 
 
+def refresh_disease_cohort(
+    spark: SparkSession, data_path: str, accepted_path: str, cohort_path: str, direction: str = "nearest"
+) -> DataFrame:
+    """Bring a stored disease cohort up to date with ingested deliveries, marking the rows that change.
+
+    ``direction`` must be the one that it was built with. The new cohort is swapped in when complete, so a stopped
+    run can be repeated.
+    """
+    cohort, changes = read_parquet(spark, cohort_path), last_deliveries(read_parquet(spark, accepted_path))
+    return write_parquet(cohorts.refreshed_cohort(cohort, changes, Hospital(spark, data_path), direction), cohort_path)
+
+
 def build_study_cohort(
     spark: SparkSession,
     data_path: str,

@@ -114,11 +114,3 @@ def lookup_table(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFr
     """
     small = broadcast_if_small(table, max_rows)
     return materialize(table, "lookup") if small is None else small
-
-
-def collect_bounded(table: DataFrame, limit: int, what: str) -> list:
-    """Fetch metadata such as categories or classes, refusing more than ``limit`` rows."""
-    rows = table.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"Found more than {limit} {what}")
-    return rows

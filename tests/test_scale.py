@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cohortspark.clinical.visits import patient_visits_with_diagnosis
 from cohortspark.operators.asof import asof_join
-from cohortspark.operators.joins import merge
+from cohortspark.operators.joins import merge, reduced_to
 from cohortspark.operators.ranking import running_counts
 from cohortspark.operators.sampling import train_test_split
 from cohortspark.operators.skew import HOT_ROWS_SETTING, hot_key_filter
 from cohortspark.queries import cohorts, joins, models, omop, studies, tables
+from cohortspark.sources.hospital import Hospital, read_table
 from cohortspark.workspace import lookup_table
 from tests.support import data_dir, plan_of, settings
 
@@ -85,22 +87,56 @@ def test_plans_have_no_single_task_stage_no_pairing_and_no_python(spark, as_on_a
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|InArrow", plan)
 
 
+@pytest.fixture(scope="module")
+def lopsided_hospital(spark, tmp_path_factory) -> str:
+    """The stored hospital with half of all visits given to one adult, and half of all diagnoses to one code."""
+    folder, source = str(tmp_path_factory.mktemp("lopsided")), data_dir("sf0.01")
+    adult = read_table(spark, source, "patients").where("anchor_age > 30 AND anchor_year_group LIKE '2%3'").first()
+    for name in ("patients", "admissions", "diagnoses_icd", "prescriptions", "omr", "icd_crosswalk"):
+        rows, is_moved = read_table(spark, source, name), F.hash("hadm_id") % 2 == 0
+        for column, value in {"subject_id": adult.subject_id, "icd_code": "I509"}.items():
+            if {"hadm_id", column} <= set(rows.columns):
+                rows = rows.withColumn(column, F.when(is_moved, value).otherwise(F.col(column)))
+        rows.repartition(4).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
 @pytest.mark.parametrize(
-    "query", [cohorts.heart_failure_cohort, cohorts.study_cohort, joins.diagnoses_against_crosswalk]
+    ("query", "key"),
+    [
+        (cohorts.heart_failure_cohort, "subject_id"),
+        (cohorts.study_cohort, "subject_id"),
+        (joins.diagnoses_against_crosswalk, "icd_code"),
+    ],
 )
-def test_adaptive_execution_can_split_the_unsalted_joins(spark, query):
+def test_adaptive_execution_splits_the_hot_join_at_its_usual_skew_factor(spark, lopsided_hospital, query, key):
     tiny_partitions = {
+        "spark.sql.shuffle.partitions": 16,
         "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.files.maxPartitionBytes": "200k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         "spark.sql.adaptive.coalescePartitions.enabled": False,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.01",
     }
     with settings(tiny_partitions):
-        result = query(spark, data_dir("sf0.1"))
+        result = query(spark, lopsided_hospital)
         result.toArrow()
-    assert "skew=true" in plan_of(result)
+    assert re.search(rf"Join\(skew=true\) \[(coalesce\()?{key}#", plan_of(result))
+
+
+def test_the_code_filter_reaches_the_files(spark):
+    with settings({"spark.sql.maxMetadataStringLength": 1000}):
+        plan = plan_of(tables.heart_failure_visit_ids(spark, data_dir("sf0.001")))
+    assert "Or(StringStartsWith(icd_code,I50),StringStartsWith(icd_code,428))" in plan
+
+
+def test_a_cohort_scans_diagnoses_once_and_shuffles_only_its_own_facts(spark):
+    hospital = Hospital(spark, data_dir("sf0.001"))
+    visits = patient_visits_with_diagnosis(hospital.diagnoses, F.col("icd_code").startswith("I50"))
+    assert plan_of(visits).count("FileScan") == 1
+    plan = plan_of(cohorts.heart_failure_cohort(spark, hospital.folder))
+    assert "diagnoses_icd" not in plan and len(re.findall(r"BroadcastHashJoin .*_slot.*LeftSemi", plan)) == 2
+    own_readings = hospital.readings.join(visits, "subject_id", "left_semi").count()
+    assert reduced_to(hospital.readings, visits, ["subject_id"]).count() == own_readings < hospital.readings.count()
 
 
 def test_the_cohort_reads_only_what_it_needs(spark):
@@ -129,4 +165,4 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, as_on_a_cluster):
 
 
 def test_a_split_shuffles_nothing(spark):
-    assert "Exchange" not in plan_of(train_test_split(spark.range(1000), key="id")[0])
+    assert not re.search(r"\bExchange", plan_of(train_test_split(spark.range(1000), key="id")[0]))
