@@ -2,9 +2,10 @@
 
 Records may come more than a year late and must still count, so there are no watermarks. Jobs with state
 keep one small entry per visit or patient for good; use the RocksDB state store, as ``build_session`` does.
+No batch reads what earlier ones stored, so its cost does not grow with the stream's history.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,8 +18,9 @@ from cohortspark.operators.joins import merge
 from cohortspark.sources.hospital import Hospital
 from cohortspark.sources.schemas import ADMISSIONS, READINGS
 from cohortspark.streaming.job import StreamJob
+from cohortspark.streaming.standing import StandingTable
 from cohortspark.streaming.tables import AppendTable, KeyedTable
-from cohortspark.workspace import broadcast_if_small, small_table
+from cohortspark.workspace import small_table
 
 
 class Vitals(StreamJob):
@@ -90,19 +92,19 @@ class CohortEnrolment(StreamJob):
         super().__init__(spark, folder)
         self._hospital = Hospital(spark, data_path, crosswalk_path)
         self._icd_code = icd_code
+        patients = adults(self._hospital.patients).select("subject_id", "gender", F.col("anchor_age").alias("age"))
+        self._adults = StandingTable(self.folder / "adults", patients, "subject_id")
         schema = StructType.fromDDL("subject_id long, hadm_id long, gender string, age int")
         self.cohort = AppendTable(self.folder / "cohort", schema)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         roots = icd.code_sets(self._hospital.crosswalk, [self._icd_code])[self._icd_code]
-        return rows.where(icd.has_code(roots)).select("subject_id", "hadm_id")
+        return rows.where(icd.has_code(roots)).select("subject_id", "hadm_id").dropDuplicates()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # A streaming deduplication would send all rows of a visit to one task; this merges them per task first.
-        new_visits = batch.distinct().join(self.cohort.read(before=batch_id), ["subject_id", "hadm_id"], "left_anti")
-        patients = adults(self._hospital.patients)
-        enrolled = merge(new_visits, patients, "subject_id", "inner", match_nulls=False, salt_hot_keys=True)
-        self.cohort.append(enrolled.withColumnRenamed("anchor_age", "age"), batch_id)
+        patients = self._adults.concerning(batch)
+        enrolled = merge(batch, patients, "subject_id", "inner", match_nulls=False, salt_hot_keys=True)
+        self.cohort.append(enrolled, batch_id)
 
     def result(self) -> DataFrame:
         return self.cohort.read()
@@ -118,27 +120,23 @@ class NearestBmi(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, data_path: str) -> None:
         super().__init__(spark, folder)
-        self._admissions = Hospital(spark, data_path).admissions.select("hadm_id", "subject_id", "admittime")
-        schema = StructType.fromDDL("hadm_id long, subject_id long, chartdate timestamp_ntz, result_value string")
-        self.nearest = KeyedTable(self.folder / "nearest", schema, "hadm_id")
+        visits = Hospital(spark, data_path).admissions.select("hadm_id", "subject_id", "admittime")
+        self._admissions = StandingTable(self.folder / "admissions", visits, "subject_id")
+        schema = "hadm_id long, admittime timestamp_ntz, chartdate timestamp_ntz, result_value string"
+        distance = F.abs(F.col("chartdate") - F.col("admittime"))
+        best_first = F.struct(distance, "chartdate", F.isnull("result_value"), "result_value")
+        self.nearest = KeyedTable(self.folder / "nearest", StructType.fromDDL(schema), "hadm_id", rank=best_first)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("result_name").startswith(BMI_PREFIX) & F.isnotnull("chartdate")).drop("result_name")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        visits, held = self._admissions, self.nearest.read(before=batch_id)
-        # A small batch concerns few patients, and then only their visits are shuffled.
-        patients = broadcast_if_small(batch.select("subject_id").distinct())
-        if patients is not None:
-            visits, held = (table.join(patients, "subject_id", "left_semi") for table in (visits, held))
-        offers = asof_join(visits, batch, "admittime", "chartdate", "subject_id").dropna(subset="chartdate")
-        held = held.select("hadm_id", F.col("chartdate").alias("held_date"), F.col("result_value").alias("held_value"))
-        is_better = F.isnull("held_date") | (_rank("chartdate", "result_value") < _rank("held_date", "held_value"))
-        self.nearest.upsert(offers.join(held, "hadm_id", "left").where(is_better), batch_id)
+        offers = asof_join(self._admissions.concerning(batch), batch, "admittime", "chartdate", "subject_id")
+        self.nearest.upsert(offers.dropna(subset="chartdate"), batch_id)
 
     def result(self) -> DataFrame:
         """Every admission, with nulls until a reading for it has arrived."""
-        return self._admissions.join(self.nearest.read().drop("subject_id"), "hadm_id", "left").select(
+        return self._admissions.source.join(self.nearest.read(), "hadm_id", "left").select(
             "hadm_id", "subject_id", "chartdate", parse_decimal(F.col("result_value")).alias("bmi")
         )
 
@@ -151,8 +149,8 @@ class OmopPersons(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, data_path: str) -> None:
         super().__init__(spark, folder)
-        self._patients = Hospital(spark, data_path).patients
-        no_visits = small_table(spark, [], ADMISSIONS).join(self._patients, "subject_id")
+        self._patients = StandingTable(self.folder / "patients", Hospital(spark, data_path).patients, "subject_id")
+        no_visits = small_table(spark, [], ADMISSIONS).join(self._patients.source, "subject_id")
         self.persons = KeyedTable(self.folder / "person", self._as_persons(no_visits).schema, "person_id")
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -160,7 +158,7 @@ class OmopPersons(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # A batch has one row per patient, so no key is hot.
-        self.persons.upsert(self._as_persons(batch.join(self._patients, "subject_id")), batch_id)
+        self.persons.upsert(self._as_persons(batch.join(self._patients.concerning(batch), "subject_id")), batch_id)
 
     def result(self) -> DataFrame:
         return self.persons.read()
@@ -168,10 +166,3 @@ class OmopPersons(StreamJob):
     @staticmethod
     def _as_persons(visits: DataFrame) -> DataFrame:
         return omop.person(visits, F.col("hadm_id").alias("latest_hadm_id"))
-
-
-def _rank(date: str, value: str) -> Column:
-    """Orders a visit's readings, best first: by distance, then date, then text with null last."""
-    distance = F.abs(F.col(date) - F.col("admittime"))
-    parts = (distance, F.col(date), F.isnull(value), F.col(value))
-    return F.struct(*[part.alias(f"part_{place}") for place, part in enumerate(parts)])

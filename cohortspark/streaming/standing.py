@@ -1,0 +1,42 @@
+"""A table that stands still while a stream runs, laid out so that a batch reads only the part that concerns it."""
+
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortspark.operators.joins import reduced_to
+from cohortspark.sources.filesystem import Location
+from cohortspark.sources.publish import publishing
+
+BUCKET_ROWS_SETTING = "spark.cohortspark.standingBucketRows"
+_DEFAULT_BUCKET_ROWS = 250_000
+_COUNT_FILE = "_BUCKETS"
+
+
+@dataclass(frozen=True)
+class StandingTable:
+    """A copy of ``source`` with one folder for each bucket of the hash of ``key``, made when first needed."""
+
+    folder: Location
+    source: DataFrame
+    key: str
+
+    def concerning(self, batch: DataFrame) -> DataFrame:
+        """All rows with a key of the cached ``batch``, and few others."""
+        rows, buckets = self._stored
+        touched = [bucket for (bucket,) in batch.select(F.pmod(F.xxhash64(self.key), buckets)).distinct().collect()]
+        return reduced_to(rows.where(F.col("bucket").isin(touched)).drop("bucket"), batch, [self.key])
+
+    @cached_property
+    def _stored(self) -> tuple[DataFrame, int]:
+        spark = self.folder.spark
+        if not self.folder.exists():
+            buckets = self.source.count() // int(spark.conf.get(BUCKET_ROWS_SETTING, str(_DEFAULT_BUCKET_ROWS))) + 1
+            with publishing(spark, self.folder.path) as staged:
+                placed = self.source.withColumn("bucket", F.pmod(F.xxhash64(self.key), buckets))
+                placed.hint("rebalance", "bucket").write.parquet(staged.path, partitionBy="bucket")
+                (staged / _COUNT_FILE).write_text(str(buckets))
+        schema = self.source.withColumn("bucket", F.lit(0)).schema
+        return spark.read.schema(schema).parquet(self.folder.path), int((self.folder / _COUNT_FILE).read_text())

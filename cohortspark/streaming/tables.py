@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,9 +30,8 @@ class AppendTable:
         stored = [int(name.removeprefix(f"{_BATCH}=")) for name in names if name.startswith(f"{_BATCH}=")]
         return sorted(each for each in stored if before is None or each < before)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those that were there when the batch ``before`` began."""
-        return self.read_batches(self.batch_ids(before)).drop(_BATCH)
+    def read(self) -> DataFrame:
+        return self.read_batches(self.batch_ids()).drop(_BATCH)
 
     def read_batches(self, batch_ids: list[int]) -> DataFrame:
         """The rows of some batches, with their ``batch_id``."""
@@ -44,16 +43,19 @@ class AppendTable:
 
 
 class KeyedTable:
-    """One row per key. A batch stores only its changed rows, and a key's latest row is the current one.
+    """One row per key. A batch stores only its own rows, and a key's latest row is the current one.
 
+    With a ``rank`` it is the row that ranks lowest instead, so a batch can offer rows without looking at the table.
     Every ``snapshot_every`` batches the whole table is stored, which bounds what a reader has to merge.
     Changes and snapshots before the last two snapshots are no longer read and may be cleared.
     """
 
-    def __init__(self, folder: Location, schema: StructType, key: str, snapshot_every: int = 16) -> None:
+    def __init__(
+        self, folder: Location, schema: StructType, key: str, snapshot_every: int = 16, rank: Column | None = None
+    ) -> None:
         self._changes = AppendTable(folder / "changes", schema)
         self._snapshots = AppendTable(folder / "snapshots", schema)
-        self._key = key
+        self._key, self._rank = key, -F.col(_BATCH) if rank is None else rank
         self._snapshot_every = snapshot_every
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
@@ -66,9 +68,8 @@ class KeyedTable:
         """The current rows, or those that were current when the batch ``before`` began."""
         last_snapshot = self._snapshots.batch_ids(before)[-1:]
         since = [each for each in self._changes.batch_ids(before) if each > max(last_snapshot, default=-1)]
-        columns = cols(self._changes.schema.names)
-        changed = self._changes.read_batches(since)
-        if len(since) > 1:
-            changed = changed.groupBy(self._key).agg(F.max_by(F.struct(*columns), _BATCH).alias("row")).select("row.*")
-        unchanged = self._snapshots.read_batches(last_snapshot).join(changed, self._key, "left_anti")
-        return unchanged.select(*columns).union(changed.select(*columns))
+        rows = self._snapshots.read_batches(last_snapshot).union(self._changes.read_batches(since))
+        if len(last_snapshot + since) <= 1:
+            return rows.drop(_BATCH)
+        current = F.min_by(F.struct(*cols(self._changes.schema.names)), self._rank)
+        return rows.groupBy(self._key).agg(current.alias("row")).select("row.*")

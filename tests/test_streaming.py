@@ -2,12 +2,15 @@
 
 import json
 import os
+import re
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortspark.plans.models import train_and_store
@@ -18,8 +21,9 @@ from cohortspark.sources.filesystem import Location
 from cohortspark.sources.schemas import DEATH_FLAG
 from cohortspark.streaming.hospital import CohortEnrolment, MedicationCounts, NearestBmi, OmopPersons, Vitals
 from cohortspark.streaming.records import RecordScoring, RuleMonitor
-from cohortspark.streaming.tables import KeyedTable
-from tests.support import assert_matches_sql, data_dir, rows_of, run_sql, settings, table
+from cohortspark.streaming.standing import BUCKET_ROWS_SETTING, StandingTable
+from cohortspark.streaming.tables import AppendTable, KeyedTable
+from tests.support import assert_matches_sql, data_dir, plan_of, rows_of, run_sql, settings, table
 
 SCALE = "sf0.001"
 
@@ -110,3 +114,29 @@ def test_a_keyed_table_reads_the_same_across_snapshots_and_repeated_batches(spar
         current.update(changes)
         assert rows_of(keyed.read()) == sorted(current.items())
     assert {Path(file).parent.name for file in keyed.read().inputFiles()} == {"batch_id=2", "batch_id=3", "batch_id=4"}
+
+
+def test_a_batch_reads_only_its_buckets_of_a_standing_table(spark, tmp_path):
+    with settings({BUCKET_ROWS_SETTING: 100}):
+        standing = StandingTable(Location(spark, str(tmp_path / "copy")), spark.range(1000), "id")
+        found = standing.concerning(table("id long", (7,)))
+    assert rows_of(found) == [(7,)] and len(list((tmp_path / "copy").glob("bucket=*"))) == 11
+    assert re.search(r"PartitionFilters: \[.*bucket#\d+ = ", plan_of(found))
+
+
+def test_the_files_that_a_batch_reads_do_not_grow_with_the_stream(spark, tmp_path, monkeypatch):
+    files_read, append = [], AppendTable.append
+
+    def count_and_append(self, rows, batch_id):
+        files_read.append((self.folder.name, len(rows.inputFiles())))
+        append(self, rows, batch_id)
+
+    monkeypatch.setattr(AppendTable, "append", count_and_append)
+    job = NearestBmi(spark, str(tmp_path), data_dir(SCALE))
+    patient = job.result().groupBy("subject_id").count().orderBy("count").first().subject_id
+    for batch_id in range(32):
+        reading = (patient, datetime(2100 + batch_id, 1, 1), str(batch_id))
+        job.store(table("subject_id long, chartdate timestamp_ntz, result_value string", reading), batch_id)
+    assert {count for kind, count in files_read if kind == "changes"} == {1}
+    assert max(count for kind, count in files_read if kind == "snapshots") <= 2 * 16 + 1
+    assert job.result().where(F.col("subject_id") == patient).first().bmi == 31
