@@ -74,13 +74,16 @@ def grow(points: np.ndarray, leaf_points: int) -> tuple[Box, list[np.ndarray]]:
     return enclose(points), leaves
 
 
-def two_least_distances(queries: np.ndarray, points: np.ndarray, radii: np.ndarray, reach: float) -> np.ndarray:
+def two_least_distances(
+    queries: np.ndarray, points: np.ndarray, radii: np.ndarray, reach: np.ndarray | float
+) -> np.ndarray:
     """Per query the two least distances to ``points``, where they are less than its radius.
 
     Leaves are searched as far as ``reach`` times the second distance found so far; 1 misses nothing.
     """
     tree, leaves = grow(points, _LEAF_POINTS)
     best = np.column_stack([radii, radii])
+    reach = np.broadcast_to(reach, len(queries))
     limits = radii * reach
     home = np.empty(len(queries), dtype=int)
 
@@ -88,7 +91,7 @@ def two_least_distances(queries: np.ndarray, points: np.ndarray, radii: np.ndarr
         for start in range(0, len(rows), _QUERIES_PER_BLOCK):
             block = rows[start : start + _QUERIES_PER_BLOCK]
             best[block] = np.sort(np.hstack([best[block], _closest_in_leaf(queries[block], leaves[leaf])]))[:, :2]
-            limits[block] = best[block, 1] * reach
+            limits[block] = best[block, 1] * reach[block]
 
     for leaf, rows in tree.homes(queries):
         home[rows] = leaf

@@ -35,24 +35,26 @@ MAX_SAMPLED_COORDINATES = 20_000_000
 _SAMPLED_PER_LEAF = 64
 _MIN_QUERIES_PER_TASK = 4096
 _TASKS_PER_CORE = 2
+# A rough query looks no further than this share of its second distance.
+_ROUGH_REACH = 0.25
 
 
 def two_nearest(
-    queries: DataFrame, targets: DataFrame, slack: float = 0.0, cell_targets: int = CELL_TARGETS
+    queries: DataFrame, targets: DataFrame, is_rough: Column | None = None, cell_targets: int = CELL_TARGETS
 ) -> DataFrame:
     """Replace each query's ``point`` by ``d1`` and ``d2``, its two least distances to a target's ``point``.
 
     Points are arrays of finite doubles. Repeated targets count separately, and a distance is null if
-    there are too few targets. With a positive ``slack`` the search skips regions that could improve a
-    distance only by that share, so that each is at most ``1 + slack`` times the true one.
+    there are too few targets. A query for which ``is_rough`` holds gets upper bounds for bounded work: it
+    looks only at the closest parts of its own cell.
     """
     carried = [name for name in queries.columns if name != "point"]
-    reach = 1 / (1 + slack)
-    queries = queries.withColumn("query", F.monotonically_increasing_id())
+    reach = F.lit(1.0) if is_rough is None else F.when(is_rough, _ROUGH_REACH).otherwise(1.0)
+    queries = queries.withColumns({"query": F.monotonically_increasing_id(), "reach": reach})
     targets = materialize(_at_most_two_copies(targets), "targets")
     n_targets, width = targets.agg(F.count("*"), F.max(F.array_size("point"))).first()
     per_task = max(_MIN_QUERIES_PER_TASK, min(n_targets // 4, cell_targets))
-    search = partial(_search_cells, per_task=per_task, reach=reach)
+    search = partial(_search_cells, per_task=per_task)
 
     if n_targets <= cell_targets:
         at_home = materialize(queries.withColumn("cell", F.lit(0)), "queries")
@@ -62,9 +64,9 @@ def two_nearest(
         targets = materialize(_assign_cells(targets, tree, shards), "placed-targets")
         at_home = materialize(_assign_cells(queries, tree, shards), "placed-queries")
         first = search(at_home.withColumn("radius", F.lit(math.inf)), targets, at_home.columns)
-        first = materialize(first, "home-distances")
+        first = materialize(first.withColumn("point", F.when(F.col("reach") == 1, F.col("point"))), "home-distances")
         tree.widen(_leaf_bounds(targets, shards))
-        second = search(materialize(_detours(first, tree, shards, reach), "detours"), targets, ["query", "radius"])
+        second = search(materialize(_detours(first, tree, shards), "detours"), targets, ["query", "radius"])
         found = _keep_least(first, second.where(F.col("d1") < F.col("radius")))
     return found.select(*cols(carried), *[F.nullif(name, F.lit(math.inf)).alias(name) for name in ("d1", "d2")])
 
@@ -103,17 +105,16 @@ def _leaf_bounds(targets: DataFrame, shards: int) -> dict[int, tuple[np.ndarray,
     return {leaf: (low.toArray(), high.toArray()) for leaf, (low, high) in per_leaf.collect()}
 
 
-def _detours(first: DataFrame, tree: Box, shards: int, reach: float) -> DataFrame:
-    """One row for every query and other cell that may hold something closer than its second distance."""
-    open_queries = first.select("query", "point", F.col("d2").alias("radius"), "cell")
-    return open_queries.mapInArrow(partial(_detour_batches, tree, shards, reach), open_queries.schema)
+def _detours(first: DataFrame, tree: Box, shards: int) -> DataFrame:
+    """One row for every exact query and other cell that may hold something closer than its second distance."""
+    open_queries = first.where(F.col("reach") == 1).withColumnRenamed("d2", "radius")
+    open_queries = open_queries.select("query", "point", "radius", "reach", "cell")
+    return open_queries.mapInArrow(partial(_detour_batches, tree, shards), open_queries.schema)
 
 
-def _detour_batches(
-    tree: Box, shards: int, reach: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _detour_batches(tree: Box, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        reached = list(tree.within(as_matrix(batch["point"]), batch["radius"].to_numpy() * reach))
+        reached = list(tree.within(as_matrix(batch["point"]), batch["radius"].to_numpy()))
         if not reached:
             continue
         rows = np.concatenate([rows for _, rows in reached])
@@ -124,7 +125,7 @@ def _detour_batches(
             yield batch.drop_columns("cell").take(rows[away]).append_column("cell", pa.array(cells[away]))
 
 
-def _search_cells(visits: DataFrame, targets: DataFrame, kept: list[str], per_task: int, reach: float) -> DataFrame:
+def _search_cells(visits: DataFrame, targets: DataFrame, kept: list[str], per_task: int) -> DataFrame:
     """The ``kept`` columns of each visit with its two least distances in the visited cell.
 
     A crowded cell gets as many lanes as its visitors need, and its targets are copied to each.
@@ -139,7 +140,7 @@ def _search_cells(visits: DataFrame, targets: DataFrame, kept: list[str], per_ta
         return placed.toDF(*placed.columns).repartition(tasks, "cell", "lane").groupBy("cell", "lane")
 
     def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        radii = visitors["radius"].to_numpy()
+        radii, reach = visitors["radius"].to_numpy(), visitors["reach"].to_numpy()
         best = np.column_stack([radii, radii])
         if visitors.num_rows and residents.num_rows:
             best = two_least_distances(as_matrix(visitors["point"]), as_matrix(residents["point"]), radii, reach)

@@ -22,8 +22,8 @@ from cohortspark.operators.scaling import Scaler
 from cohortspark.operators.skew import for_sketching
 from cohortspark.workspace import materialize
 
-# The ranks of a column with up to this many distinct values (16 bytes each) are broadcast.
-MAX_BROADCAST_RANKS = 1_000_000
+# Up to this many ranks (16 bytes each) are broadcast, over all columns together.
+MAX_BROADCAST_RANKS = 2_000_000
 
 
 def spearman(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -37,11 +37,11 @@ def spearman(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     ranks = materialize(levels.select("feature", "value", centred_rank.alias("rank")), "ranks")
     n_levels = dict(ranks.groupBy("feature").count().take(len(columns)))
 
-    ranked = _numbered_doubles(table, columns)
+    ranked, allowance = _numbered_doubles(table, columns), MAX_BROADCAST_RANKS
     for name, value in zip(columns, ranked.columns):
         lookup = ranks.where(F.col("feature") == name).select(F.col("value").alias(value), "rank")
-        if n_levels.get(name, 0) <= MAX_BROADCAST_RANKS:
-            lookup = F.broadcast(lookup)
+        if n_levels.get(name, 0) <= allowance:
+            lookup, allowance = F.broadcast(lookup), allowance - n_levels.get(name, 0)
         ranked = ranked.join(lookup, value).drop(value).withColumnRenamed("rank", f"{value}_rank")
     return _pearson(ranked, columns)
 

@@ -4,14 +4,17 @@ Two numbers are compared by Spearman's rank correlation, two categories by Cram
 a category by the correlation ratio.
 """
 
+import math
+import sys
 from collections.abc import Sequence
+from functools import partial
 from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortspark.functions.names import Names, cols, distinct_names, require_columns
+from cohortspark.functions.names import Names, col, cols, distinct_names, require_columns
 from cohortspark.operators.selection import keep_finite
 from cohortspark.quality.association import correlation_ratio, cramers_v, spearman
 from cohortspark.session import map_concurrently
@@ -20,19 +23,20 @@ from cohortspark.workspace import report_table, small_table
 Pair = tuple[str, str]
 
 
-def mixed_correlations(table: DataFrame, discrete: Names) -> DataFrame:
-    """``method`` and ``correlation`` of every ordered pair of columns, over the rows with finite numbers.
+def mixed_correlations(table: DataFrame, discrete: Names, drop_incomplete: bool = False) -> DataFrame:
+    """``method`` and ``correlation`` of every ordered pair of columns; those not listed as ``discrete`` are numeric.
 
-    Columns that are not listed as ``discrete`` are numeric. An undefined correlation is null.
+    An undefined correlation is null. That includes all pairs with a number that is anywhere missing, and pairs of a
+    category with a number that is anywhere infinite. ``drop_incomplete`` uses only rows whose numbers are all finite.
     """
-    rows = [(*pair, *measured) for pair, measured in _measure_pairs(table, discrete).items()]
+    rows = [(*pair, *measured) for pair, measured in _measure_pairs(table, discrete, drop_incomplete).items()]
     schema = "feature_a string, feature_b string, method string, correlation double"
     return small_table(table.sparkSession, rows, schema)
 
 
-def correlation_matrix(table: DataFrame, discrete: Names) -> DataFrame:
+def correlation_matrix(table: DataFrame, discrete: Names, drop_incomplete: bool = False) -> DataFrame:
     """The square matrix of correlations between all columns, of which those not ``discrete`` are numeric."""
-    return as_square(mixed_correlations(table, discrete), table.columns)
+    return as_square(mixed_correlations(table, discrete, drop_incomplete), table.columns)
 
 
 def as_square(pairs: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -44,26 +48,38 @@ def as_square(pairs: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def correlation_gap(real: DataFrame, synthetic: DataFrame, discrete: Names) -> DataFrame:
-    """For every pair of different columns, its correlation in both tables and their absolute ``gap``."""
+    """For every pair of different columns, its correlation in the complete rows of both tables, and the ``gap``."""
     tables = [real, synthetic.select(*cols(real.columns))]
-    in_real, in_synthetic = map_concurrently(real.sparkSession, lambda table: _measure_pairs(table, discrete), tables)
+    measure = partial(_measure_pairs, discrete=discrete, drop_incomplete=True)
+    in_real, in_synthetic = map_concurrently(real.sparkSession, measure, tables)
     rows = [(*pair, *in_real[pair], in_synthetic[pair][1]) for pair in combinations(sorted(real.columns), 2)]
     schema = "feature_a string, feature_b string, method string, real_value double, synthetic_value double"
     gap = F.abs(F.col("real_value") - F.col("synthetic_value"))
     return small_table(real.sparkSession, rows, schema).withColumn("gap", gap)
 
 
-def _measure_pairs(table: DataFrame, discrete: Names) -> dict[Pair, tuple[str, float | None]]:
+def _greatest_sizes(table: DataFrame, numeric: Sequence[str]) -> dict[str, float]:
+    """The greatest absolute value of each column; NaN if a value is missing."""
+    sizes = [F.max(F.ifnull(F.abs(col(name).cast("double")), F.lit(math.nan))) for name in numeric]
+    return {name: size or 0.0 for name, size in zip(numeric, table.agg(*sizes).first())} if numeric else {}
+
+
+def _measure_pairs(table: DataFrame, discrete: Names, drop_incomplete: bool) -> dict[Pair, tuple[str, float | None]]:
     discrete = require_columns(table, discrete)
     numeric = [name for name in table.columns if name not in discrete]
-    used = keep_finite(table, numeric)
+    used = keep_finite(table, numeric) if drop_incomplete else table
+    sizes = dict.fromkeys(numeric, 0.0) if drop_incomplete else _greatest_sizes(table, numeric)
+    present = [name for name in numeric if not math.isnan(sizes[name])]
+    finite = [name for name in present if math.isfinite(sizes[name])]
+    largest = F.lit(sys.float_info.max)
+    rankable = {name: F.least(F.greatest(col(name), -largest), largest) for name in present if name not in finite}
     measures = []
-    if numeric:
-        measures.append(lambda: spearman(used, numeric))
+    if present:
+        measures.append(lambda: spearman(used.withColumns(rankable), present))
     if discrete:
         measures.append(lambda: cramers_v(used, discrete))
-    if numeric and discrete:
-        measures.append(lambda: correlation_ratio(used, discrete, numeric))
+    if finite and discrete:
+        measures.append(lambda: correlation_ratio(used, discrete, finite))
     # Each measure returns one row per pair of columns.
     results = map_concurrently(table.sparkSession, lambda measure: measure().collect(), measures)
     values = {frozenset((row.feature_a, row.feature_b)): row.correlation for rows in results for row in rows}

@@ -6,6 +6,7 @@ the records that the generator was trained on have lower ratios than held-out on
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,14 +14,15 @@ from pyspark.sql import types as T
 from cohortspark.functions.names import Names, cols, require_columns
 from cohortspark.functions.wide import doubles, shifted_and_scaled
 from cohortspark.operators.encoding import Encoder
-from cohortspark.operators.neighbours import two_nearest
-from cohortspark.operators.percentiles import DEFAULT_PERCENTILES, approximate_percentiles, exact_percentiles
+from cohortspark.operators.neighbours import CELL_TARGETS, two_nearest
+from cohortspark.operators.percentiles import DEFAULT_PERCENTILES, exact_percentiles
 from cohortspark.operators.reshape import stack
 from cohortspark.operators.scaling import Scaler
 from cohortspark.operators.selection import keep_finite
 from cohortspark.workspace import materialize, report_table
 
-DEFAULT_SLACK = 0.5
+# Estimated ratios are counted in so many steps from 0 to 1.
+_RATIO_STEPS = 2000
 _SIDE = "_table"
 _SIDES = ("train", "holdout")
 _TABLES = (*_SIDES, "synthetic")
@@ -46,7 +48,8 @@ def nndr(
     All columns of ``train`` are coordinates, and rows with a missing number are left out. A side is
     null if any of its ratios is undefined, as when a record has two exact synthetic copies.
     """
-    ratios = materialize(_ratios(_usable(train, holdout, synthetic, discrete), discrete, slack=0.0), "ratios")
+    found = two_nearest(*_as_points(_usable(train, holdout, synthetic, discrete), discrete))
+    ratios = materialize(found.select("feature", _ratio().alias("value")), "ratios")
     undefined = ratios.where(F.isnull("value")).select("feature").distinct()
     defined = F.when(F.isnull("undefined"), F.col("percentile_value"))
     return (
@@ -64,24 +67,35 @@ def approximate_nndr(
     synthetic: DataFrame,
     discrete: Names,
     percentiles: Sequence[float] = DEFAULT_PERCENTILES,
-    slack: float = DEFAULT_SLACK,
+    audited_records: int = 40_000,
+    cell_targets: int = CELL_TARGETS,
 ) -> DataFrame:
     """A cheaper estimate of :func:`nndr` that still scores every record, with the rows used of each table.
 
-    The search leaves out regions at the edge of its radius, which cost most and seldom hold a closer
-    record; no distance exceeds the true one by more than the share ``slack``. Percentiles come from a
-    sketch, and undefined ratios are skipped.
+    Every record gets a rough ratio from a search of bounded cost. About ``audited_records`` random ones of each side
+    are searched exactly too, and stand in for all in correcting the counts of ratios. However rough the search, the
+    estimate's rank is thus unbiased, with a standard error of about 50 / sqrt(audited_records) percentiles or less.
+    Undefined ratios are skipped.
     """
     records = _usable(train, holdout, synthetic, discrete)
-    estimates = approximate_percentiles(_ratios(records, discrete, slack), "value", "feature", percentiles)
-    sizes = dict(records.groupBy(_SIDE).count().take(len(_TABLES)))
-    every_percentile = train.sparkSession.range(1).select(F.explode(F.lit(list(percentiles))).alias("percentile"))
-    return (
-        estimates.unionByName(every_percentile, allowMissingColumns=True)
-        .groupBy("percentile")
-        .agg(*_by_side(F.col("estimate")))
-        .withColumns({f"n_{name}": F.lit(sizes.get(name, 0)).cast("bigint") for name in _TABLES})
-    )
+    sizes = dict.fromkeys(_TABLES, 0) | dict(records.groupBy(_SIDE).count().collect())
+    queries, targets = _as_points(records, discrete)
+
+    per_audit = [max(sizes[side] / audited_records, 1.0) for side in _SIDES]
+    stands_for = F.when(F.col("feature") == _SIDES[0], per_audit[0]).otherwise(per_audit[1])
+    exact_weight = F.when(F.rand(0) * stands_for < 1, stands_for).otherwise(0.0)
+    weights = F.posexplode(F.array(1 - F.col("exact_weight"), "exact_weight")).alias("is_exact", "weight")
+    searches = queries.withColumn("exact_weight", exact_weight).select("feature", "point", weights)
+    found = two_nearest(searches.where(F.col("weight") != 0), targets, F.col("is_exact") == 0, cell_targets)
+
+    counts = {side: np.zeros(_RATIO_STEPS + 1) for side in _SIDES}
+    steps = found.select("feature", F.round(_ratio() * _RATIO_STEPS).cast("int").alias("step"), "weight").dropna()
+    for side, step, count in steps.groupBy("feature", "step").sum("weight").collect():
+        counts[side][step] = count
+    rows = [(each, *(_percentile(counts[side], each) for side in _SIDES), *sizes.values()) for each in percentiles]
+    kind = "int" if all(isinstance(each, int) for each in percentiles) else "double"
+    columns = [f"percentile {kind}", *(f"nndr_{side} double" for side in _SIDES), *(f"n_{name} long" for name in sizes)]
+    return report_table(train.sparkSession, rows, ", ".join(columns))
 
 
 def nndr_score(
@@ -111,8 +125,8 @@ def _usable(train: DataFrame, holdout: DataFrame, synthetic: DataFrame, discrete
     return keep_finite(stack(tables, _SIDE), [name for name in train.columns if name not in categorical])
 
 
-def _ratios(records: DataFrame, discrete: Names, slack: float) -> DataFrame:
-    """Each real record's side as ``feature`` and its ratio as ``value``.
+def _as_points(records: DataFrame, discrete: Names) -> tuple[DataFrame, DataFrame]:
+    """The ``point`` of every real record, with its side as ``feature``, and that of every synthetic one.
 
     Categories are those of all three tables. Every coordinate, indicators too, is scaled as in train.
     """
@@ -122,8 +136,17 @@ def _ratios(records: DataFrame, discrete: Names, slack: float) -> DataFrame:
     scaler = Scaler.fit(encoded.where(side == "train"), [name for name in encoded.columns if name != _SIDE])
     point = F.array(*[shifted_and_scaled(name, 0, scale) for name, scale in scaler.deviations.items()]).alias("point")
     queries = encoded.where(side != "synthetic").select(side.alias("feature"), point)
-    targets = encoded.where(side == "synthetic").select(point)
-    return two_nearest(queries, targets, slack).select("feature", _ratio().alias("value"))
+    return queries, encoded.where(side == "synthetic").select(point)
+
+
+def _percentile(counts: np.ndarray, percentile: float) -> float | None:
+    """Interpolated from the estimated number of ratios at each step."""
+    through = np.maximum.accumulate(np.cumsum(counts))
+    if through[-1] < 0.5:
+        return None
+    rank = max(through[-1] - 1, 0) * percentile / 100
+    below, above = np.searchsorted(through, np.minimum(np.floor(rank) + [0.5, 1.5], through[-1]))
+    return float(below + (above - below) * (rank % 1)) / _RATIO_STEPS
 
 
 def _ratio() -> Column:

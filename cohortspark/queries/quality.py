@@ -10,6 +10,7 @@ from cohortspark.operators.selection import keep_finite
 from cohortspark.quality import association, correlation, privacy
 from cohortspark.quality.constraints import SCORE_COLUMN, rule_scores
 from cohortspark.queries.sql_parts import ALL_FINITE_SQL, NUMBERS_SQL, long_numbers_sql, without_nan_sql
+from cohortspark.session import map_concurrently
 from cohortspark.sources.hospital import read_table
 from cohortspark.sources.parquet import write_parquet
 from cohortspark.sources.schemas import DEATH_FLAG, STUDY_CATEGORIES, STUDY_NUMBERS
@@ -43,11 +44,17 @@ CLINICAL_RULE_SCORES_SQL = " UNION ALL ".join(
 
 
 def train_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the square mixed correlation matrix of the train records, and list its cells."""
+    """Store the square correlation matrices of the complete and of all train records, and list their cells."""
     records = _features(spark, data_dir, "train_records")
-    pairs = correlation.mixed_correlations(records, DISCRETE)
-    write_parquet(correlation.as_square(pairs, records.columns), new_folder(spark, "correlation-matrix"))
-    return pairs
+
+    def measure(drop_incomplete: bool) -> DataFrame:
+        pairs = correlation.mixed_correlations(records, DISCRETE, drop_incomplete)
+        write_parquet(correlation.as_square(pairs, records.columns), new_folder(spark, "correlation-matrix"))
+        return pairs
+
+    complete, whole = map_concurrently(spark, measure, (True, False))
+    whole = whole.withColumnRenamed("correlation", "all_rows_correlation")
+    return complete.join(whole, ["feature_a", "feature_b", "method"])
 
 
 def _long_categories_sql(table: str, carried: str) -> str:
@@ -55,13 +62,15 @@ def _long_categories_sql(table: str, carried: str) -> str:
     return f"(SELECT {carried}, unnest({list(DISCRETE)}) AS feature, unnest([{texts}]) AS category FROM {table})"
 
 
-def _correlations_sql(table: str) -> str:
+def _correlations_sql(table: str, condition: str = ALL_FINITE_SQL) -> str:
+    """Pairs with a number that is not finite in all used rows are left out."""
     return f"""
-WITH used AS (SELECT * FROM {table} WHERE {ALL_FINITE_SQL}),
+WITH used AS (SELECT * FROM {table} WHERE {condition}),
 numbers AS (
     SELECT *, x - avg(x) OVER (PARTITION BY feature) AS centred,
         rank() OVER (PARTITION BY feature ORDER BY x) + (count(*) OVER (PARTITION BY feature, x) - 1) / 2 AS mean_rank
-    FROM {long_numbers_sql("used", "record_id")}),
+    FROM {long_numbers_sql("used", "record_id")}
+    QUALIFY count(*) OVER (PARTITION BY feature) = (SELECT count(*) FROM used)),
 categories AS {_long_categories_sql("used", "record_id")},
 cells AS (
     SELECT a.feature AS fa, b.feature AS fb, a.category AS ca, b.category AS cb, count(*) AS n
@@ -84,7 +93,10 @@ UNION ALL SELECT * FROM mixed
 UNION ALL SELECT fb, fa, 'correlation_ratio', share FROM mixed"""
 
 
-TRAIN_CORRELATIONS_SQL = _correlations_sql("train_records")
+TRAIN_CORRELATIONS_SQL = f"""
+SELECT c.*, a.correlation AS all_rows_correlation
+FROM ({_correlations_sql("train_records")}) c
+LEFT JOIN ({_correlations_sql("train_records", "true")}) a USING (feature_a, feature_b)"""
 
 
 def synthetic_correlation_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +108,8 @@ def synthetic_correlation_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 SYNTHETIC_CORRELATION_GAP_SQL = f"""
 SELECT feature_a, feature_b, method, r.correlation AS real_value, s.correlation AS synthetic_value,
     abs(real_value - synthetic_value) AS gap
-FROM ({TRAIN_CORRELATIONS_SQL}) r JOIN ({_correlations_sql("synthetic_records")}) s USING (feature_a, feature_b, method)
+FROM ({_correlations_sql("train_records")}) r
+JOIN ({_correlations_sql("synthetic_records")}) s USING (feature_a, feature_b, method)
 WHERE feature_a < feature_b"""
 
 

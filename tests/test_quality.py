@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cohortspark.operators import neighbours
 from cohortspark.operators.box_tree import two_least_distances
@@ -11,6 +12,8 @@ from cohortspark.quality import association, correlation, privacy
 from cohortspark.quality.constraints import constraint_score
 from cohortspark.quality.utility import training_utility
 from cohortspark.queries import quality as queries
+from cohortspark.sources.schemas import STUDY_RECORDS
+from cohortspark.streaming.records import RuleMonitor
 from tests import brute_force
 from tests.support import data_dir, rows_of, run_sql, table
 
@@ -61,11 +64,12 @@ def test_the_search_stays_exact_when_leaves_are_dealt_into_several_cells(monkeyp
     np.testing.assert_allclose(found, brute_force.two_least_distances(queries, targets), rtol=1e-12)
 
 
-def test_slack_bounds_every_distance():
+def test_a_rough_search_gives_upper_bounds_and_leaves_other_queries_exact():
     queries, targets = clouds("smooth", 2000, 3000)
-    found = search_on_spark(queries, targets, slack=0.5, cell_targets=800)
+    found = search_on_spark(queries, targets, is_rough=F.col("id") < 1000, cell_targets=800)
     exact = brute_force.two_least_distances(queries, targets)
-    assert (found >= exact * (1 - 1e-12)).all() and (found <= exact * 1.5).all()
+    assert (found >= exact * (1 - 1e-12)).all() and (found > exact * 1.01).any()
+    np.testing.assert_allclose(found[1000:], exact[1000:], rtol=1e-12)
 
 
 def test_too_few_targets_give_nulls():
@@ -100,14 +104,28 @@ def test_the_estimated_distance_ratios_are_close_to_the_exact_ones(spark):
     assert ((estimate - exact)[["nndr_train", "nndr_holdout"]].abs() < 0.005).all(axis=None)
 
 
+def test_estimates_over_many_cells_lie_within_a_percentile_of_the_exact_ratios(spark):
+    draw = np.random.default_rng(0)
+    train, holdout, synthetic = (draw.normal(size=(size, 6)) for size in (40_000, 20_000, 3000))
+    train[:3000] = synthetic + draw.normal(size=synthetic.shape) / 8
+    tables = [spark.createDataFrame(pd.DataFrame(rows).add_prefix("x")) for rows in (train, holdout, synthetic)]
+    estimate = privacy.approximate_nndr(*tables, [], audited_records=5000, cell_targets=150).toPandas()
+    for side, rows in {"train": train, "holdout": holdout}.items():
+        scale = train.std(axis=0)
+        first, second = two_least_distances(rows / scale, synthetic / scale, np.full(len(rows), np.inf), 1).T
+        low, high = (np.percentile(first / second, estimate.percentile + shift) for shift in (-1, 1))
+        assert estimate[f"nndr_{side}"].between(low - 0.02, high + 0.02).all()
+        assert estimate[f"nndr_{side}"].is_monotonic_increasing and (estimate[f"n_{side}"] == len(rows)).all()
+
+
 def test_a_source_with_one_class_has_no_training_utility():
     real = table("x double, y int", (0.0, 0), (1.0, 0), (2.0, 1), (3.0, 1))
     found = training_utility({"real": real, "lopsided": real.where("y = 0")}, real, "y")
     assert rows_of(found) == [("lopsided", 2, 4, None), ("real", 4, 4, 1.0)]
 
 
-def correlations(source, discrete):
-    pairs = correlation.mixed_correlations(source, discrete).collect()
+def correlations(source, discrete, drop_incomplete=True):
+    pairs = correlation.mixed_correlations(source, discrete, drop_incomplete).collect()
     return {(row.feature_a, row.feature_b): row.correlation for row in pairs}
 
 
@@ -136,6 +154,15 @@ def test_known_correlations(any_mode):
     assert len(found) == 49 and all(found[a, b] == found[b, a] for a, b in found)
 
 
+def test_over_all_rows_a_missing_number_voids_its_pairs_and_an_infinite_one_its_mixed_pairs():
+    rows = [(1.0, -math.inf, 1.0, "a"), (2.0, 0.0, math.nan, "a"), (3.0, math.inf, 2.0, "b"), (4.0, math.inf, 3.0, "b")]
+    source = table("x double, wild double, gappy double, kind string", *rows)
+    found = correlations(source, "kind", drop_incomplete=False)
+    expected = {("x", "wild"): 0.9486833, ("x", "kind"): 0.8, ("wild", "kind"): None, ("kind", "kind"): 1}
+    assert {pair: found[pair] for pair in expected} == pytest.approx(expected)
+    assert {value for pair, value in found.items() if "gappy" in pair} == {None}
+
+
 def test_a_table_without_usable_rows_has_a_matrix_of_nulls():
     matrix = correlation.correlation_matrix(table("feature double, a string", (None, "a")), "a")
     assert matrix.columns == ["feature__2", "feature", "a"]
@@ -174,9 +201,9 @@ def test_estimated_rank_correlations_cope_with_ties_and_tails(spark):
         ("x > 0", 0.4),
         ("x != 1", 0.4),
         ("-1 < x<=2 & 130 >= Blood Pressure > x", 0.2),
-        ("~(0 < x < 2)", 0.4),
+        ("~(0 < x < 2)", 0.8),
         ("Blood Pressure > x & Blood Pressure_1 == 80", 0.2),
-        ("`Blood Pressure` >= 100 | ~(x < 2)", 0.6),
+        ("`Blood Pressure` >= 100 | ~(x < 2)", 0.8),
         ("note = 'x & Blood Pressure' or abs(x) between 1.5 and 3", 0.4),
     ],
 )
@@ -192,5 +219,32 @@ def test_rules(any_mode, rule, share):
     assert constraint_score(source, rule, text_columns="note").first()[0] == share
 
 
+PATIENTS = [(10, 20.0, "F"), (50, math.nan, "F"), (130, None, "M"), (140, 90.0, "M")]
+PATIENT_RULES = {
+    "not 18 <= anchor_age < 120": 0.75,
+    "not (bmi > 80)": 0.75,
+    "BMI > 80": 0.25,
+    "gender == 'F'": 0.5,
+    "0 < anchor_age - bmi < 100": 0.25,
+    "~ bmi between 10 and 30 & anchor_age>-1": 0.75,
+    "'M' = gender and not greatest(bmi, 1) * (2 - 1) in (90, 91)": 0.25,
+    "gender not in ('M', 'a)') or bmi is not null": 0.75,
+}
+
+
+@pytest.mark.parametrize(("rule", "share"), PATIENT_RULES.items())
+def test_a_comparison_with_a_missing_value_is_false_in_tables_and_streams(spark, tmp_path, rule, share):
+    source = table("anchor_age int, bmi double, gender string", *PATIENTS)
+    assert constraint_score(source, rule).first()[0] == share
+    table(STUDY_RECORDS).unionByName(source, allowMissingColumns=True).coalesce(1).write.parquet(f"{tmp_path}/inbox")
+    assert RuleMonitor(spark, f"{tmp_path}/job", rule).catch_up(f"{tmp_path}/inbox").first().score == share
+
+
+@pytest.mark.parametrize("rule", ["lower(gender) = 'f'", "case when bmi > 1 then 1 end = 1"])
+def test_a_rule_that_cannot_be_read_safely_is_refused(rule):
+    with pytest.raises(ValueError, match="text_columns|CASE"):
+        constraint_score(table("bmi double, gender string"), rule)
+
+
 def test_an_empty_table_has_no_rule_score():
     assert rows_of(constraint_score(table("x int"), "x > 0")) == [(None,)]
