@@ -14,7 +14,7 @@ from typing import Any, get_args, get_origin
 
 from pyspark.sql import SparkSession
 
-from cohortspark.plans import chain, cohorts, experiments, ingest, models, omop_export, studies
+from cohortspark.plans import chain, cohorts, experiments, ingest, models, omop_export, studies, validation
 from cohortspark.plans.steps import OPERATORS, Step
 from cohortspark.session import build_session
 from cohortspark.streaming import hospital, records
@@ -28,6 +28,7 @@ JOBS = {
     "ingest_deliveries": ingest.ingest_deliveries,
     "apply_deliveries": ingest.apply_deliveries,
     "disease_cohort": cohorts.build_disease_cohort,
+    "refresh_cohort": cohorts.refresh_disease_cohort,
     "study_cohort": cohorts.build_study_cohort,
     "visit_features": cohorts.build_visit_features,
     "compare_diseases": cohorts.compare_diseases,
@@ -35,10 +36,13 @@ JOBS = {
     "feature_matrix": experiments.build_feature_matrix,
     "matrix_experiment": experiments.run_matrix_experiment,
     "mortality_experiment": experiments.run_mortality_experiment,
+    "compare_feature_groups": experiments.compare_feature_groups,
+    "external_validation": validation.validate_externally,
     "study": studies.run_study,
     "train_model": models.train_and_store,
     "apply_model": models.apply_stored_model,
     "omop_export": omop_export.export_omop,
+    "omop_hospital": omop_export.export_hospital,
     "chain": chain.run_chain_file,
 }
 STREAMS = {

@@ -1,6 +1,6 @@
 """Mortality experiments that run from the raw hospital tables to a score."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from cohortspark.clinical import icd
 from cohortspark.clinical.cohorts import disease_cohort
 from cohortspark.clinical.labels import died_in_hospital
+from cohortspark.functions.names import require_columns
 from cohortspark.ml.inputs import Inputs
 from cohortspark.ml.metrics import f1_score, roc_auc
-from cohortspark.ml.models import train_model
+from cohortspark.ml.models import TooFewClassesError, train_model
 from cohortspark.operators.encoding import Encoded, Encoder, Feature
 from cohortspark.operators.reshape import stack
-from cohortspark.operators.sampling import in_balanced_part, in_training_part, train_test_split
+from cohortspark.operators.sampling import mark_balanced_part, mark_training_part, train_test_split
 from cohortspark.operators.scaling import standardize
 from cohortspark.operators.selection import drop_missing, select_features
 from cohortspark.plans.cohorts import build_visit_features
+from cohortspark.session import map_concurrently
 from cohortspark.sources.hospital import Hospital
 from cohortspark.sources.parquet import write_parquet, write_tables
 from cohortspark.sources.schemas import DEATH_FLAG, STUDY_CATEGORIES, STUDY_NUMBERS
@@ -24,6 +26,15 @@ from cohortspark.workspace import materialize, small_table
 
 MORTALITY_NUMBERS = ("age", "bmi", "n_diagnoses", "n_medications", "los_hours", "bp_systolic", "bp_diastolic")
 MORTALITY_CATEGORIES = ("admission_type", "admission_location", "insurance", "race", "marital_status", "gender")
+# The cohort switches of the runs that show what the mortality model needs.
+ABLATIONS = {
+    "all": {},
+    "full_codes": {"by_root": False},
+    "no_demographics": {"with_demographics": False},
+    "no_diagnoses": {"with_diagnoses": False},
+    "no_readings": {"with_readings": False},
+    "no_medications": {"with_medications": False},
+}
 
 
 def run_mortality_experiment(
@@ -32,26 +43,58 @@ def run_mortality_experiment(
     output_path: str,
     crosswalk_path: str | None = None,
     icd_code: str = icd.HEART_FAILURE,
+    by_root: bool = True,
+    with_demographics: bool = True,
+    with_admissions: bool = True,
+    with_diagnoses: bool = True,
+    with_readings: bool = True,
+    with_medications: bool = True,
+    direction: str = "nearest",
     rebalance: bool = False,
     seed: int = 0,
 ) -> DataFrame:
     """Build a disease's cohort, predict death in hospital, and store the predictions with their test score."""
-    cohort = disease_cohort(Hospital(spark, data_path, crosswalk_path), icd_code)
+    if not with_admissions:
+        raise ValueError("The admission group holds the label, so a mortality experiment needs it")
+    groups = with_demographics, with_admissions, with_diagnoses, with_readings, with_medications
+    cohort = disease_cohort(Hospital(spark, data_path, crosswalk_path), icd_code, by_root, *groups, direction)
     return write_parquet(predict_mortality(cohort, rebalance, seed), output_path)
 
 
+def compare_feature_groups(
+    spark: SparkSession,
+    data_path: str,
+    output_folder: str,
+    crosswalk_path: str | None = None,
+    icd_code: str = icd.HEART_FAILURE,
+    runs: Mapping[str, Mapping[str, bool]] = ABLATIONS,
+) -> DataFrame:
+    """Run the mortality experiment side by side under several cohort switches, each stored as ``<run>.parquet``."""
+
+    def run(name: str) -> DataFrame:
+        path = f"{output_folder}/{name}.parquet"
+        return run_mortality_experiment(spark, data_path, path, crosswalk_path, icd_code, **runs[name])
+
+    return stack(dict(zip(runs, map_concurrently(spark, run, runs))), "run_name")
+
+
 def predict_mortality(cohort: DataFrame, rebalance: bool = False, seed: int = 0, train_size: float = 0.7) -> DataFrame:
     """Fit a logistic regression on a stratified part of a cohort's complete visits, and test it on the rest.
 
     It uses those of the mortality features that the cohort has. Returns ``hadm_id``, ``label``,
     ``subset``, ``probability`` and the test ``roc_auc``. With ``rebalance`` only as many survivors as
-    deaths are drawn, the others are 'unused', and the score is the test ``f1``.
+    deaths are drawn, the others are 'unused', and the score is the test ``f1``. Unless the train visits
+    have both labels there is no model, and so no probability.
     """
+    require_columns(cohort, DEATH_FLAG)
     wanted = select_features(cohort, ["hadm_id", DEATH_FLAG, *MORTALITY_NUMBERS, *MORTALITY_CATEGORIES], strict=False)
     visits = materialize(drop_missing(wanted).withColumn("label", died_in_hospital()), "complete-visits")
-    is_kept = in_balanced_part(visits, "hadm_id", "label", seed) if rebalance else F.lit(True)
-    is_train = in_training_part(visits.where(is_kept), "hadm_id", train_size, "label", seed)
-    visits = visits.withColumn("subset", F.when(~is_kept, "unused").when(is_train, "train").otherwise("test"))
+    if rebalance:
+        visits = mark_balanced_part(visits, "is_kept", "hadm_id", "label", seed)
+    is_kept = F.col("is_kept") if rebalance else F.lit(True)
+    kept = mark_training_part(visits.where(is_kept), "is_train", "hadm_id", train_size, "label", seed)
+    kept = kept.withColumn("subset", F.when(F.col("is_train"), "train").otherwise("test")).drop("is_train")
+    visits = materialize(kept.union(visits.where(~is_kept).withColumn("subset", F.lit("unused"))), "drawn-visits")
 
     inputs = Inputs.fit(
         _part(visits, "train"),
@@ -97,7 +140,7 @@ def run_matrix_experiment(
     train, test = train_test_split(labelled, train_size, "label", seed, key="hadm_id")
     parts = write_tables({"train": train, "test": test}, output_folder)
 
-    predictions = _fit_and_predict(stack(parts, "subset"), Inputs.already_standardized(features))
+    predictions = _fit_and_predict(stack(parts, "subset"), Inputs.fit(matrix, features, standardize=False))
     score = _test_auc(predictions)
     write_parquet(small_table(spark, [(score,)], "ROCAUC double"), f"{output_folder}/score.parquet")
     return predictions.withColumn("roc_auc", F.lit(score).cast("double"))
@@ -108,7 +151,10 @@ def _part(visits: DataFrame, subset: str) -> DataFrame:
 
 
 def _fit_and_predict(visits: DataFrame, inputs: Inputs) -> DataFrame:
-    model = train_model(_part(visits, "train"), "label", inputs)
+    try:
+        model = train_model(_part(visits, "train"), "label", inputs)
+    except TooFewClassesError:
+        return visits.select("hadm_id", "label", "subset", F.lit(None).cast("double").alias("probability"))
     probability = F.when(F.col("subset") != "unused", F.col("probabilities")[1]).alias("probability")
     return materialize(model.predict(visits).select("hadm_id", "label", "subset", probability), "predictions")
 

@@ -8,19 +8,20 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortspark.clinical.audits import conversion_audit, reading_leakage
 from cohortspark.clinical.icd import standardize_codes
 from cohortspark.clinical.labels import label_readmissions
 from cohortspark.functions.names import Names, require_columns
 from cohortspark.ml import metrics
-from cohortspark.ml.experiment import ml_experiment
+from cohortspark.ml.experiment import ml_experiment, ml_predictions
 from cohortspark.ml.search import penalty_path
 from cohortspark.operators import counts, encoding, features, sampling, selection
 from cohortspark.operators.asof import asof_join
 from cohortspark.operators.joins import merge
 from cohortspark.operators.percentiles import column_percentiles
-from cohortspark.operators.scaling import standardize
+from cohortspark.operators.scaling import Scaler, standardize
 from cohortspark.plans.ingest import read_export
-from cohortspark.quality.constraints import constraint_score
+from cohortspark.quality.constraints import constraint_score, keep_obeying
 from cohortspark.quality.correlation import correlation_gap, correlation_matrix
 from cohortspark.quality.privacy import approximate_nndr, nndr_score
 from cohortspark.quality.utility import training_utility
@@ -50,6 +51,26 @@ def _auto_encode(table: DataFrame) -> DataFrame:
     return encoding.auto_encode(table).table
 
 
+def _fit_scaler(table: DataFrame, columns: Names) -> DataFrame:
+    """Store the means and deviations of columns, for apply_scaler."""
+    return Scaler.fit(table, columns).to_table(table.sparkSession)
+
+
+def _apply_scaler(table: DataFrame, scaler: DataFrame) -> DataFrame:
+    """Z-score a table by what fit_scaler stored for another."""
+    return Scaler.from_table(scaler).transform(table)
+
+
+def _fit_encoder(table: DataFrame, columns: Names) -> DataFrame:
+    """Store the categories of columns, for apply_encoder."""
+    return encoding.Encoder.fit(table, columns).to_table(table.sparkSession)
+
+
+def _apply_encoder(table: DataFrame, encoder: DataFrame) -> DataFrame:
+    """One-hot encode a table by what fit_encoder stored for another; unseen values set no indicator."""
+    return encoding.Encoder.from_table(encoder).transform(table)
+
+
 def _training_utility(
     real: DataFrame, synthetic: DataFrame, holdout: DataFrame, target: str, exclude: Names = None
 ) -> DataFrame:
@@ -61,6 +82,8 @@ OPERATORS = {
     "ingest": Operator(_ingest),
     "select_features": Operator(selection.select_features),
     "drop_missing": Operator(selection.drop_missing),
+    "keep_finite": Operator(selection.keep_finite),
+    "keep_obeying": Operator(keep_obeying),
     "retrieve_values": Operator(selection.retrieve_values),
     "find_unique_ids": Operator(selection.find_unique_ids),
     "sort_rows": Operator(selection.sort_rows),
@@ -79,11 +102,18 @@ OPERATORS = {
     "one_hot": Operator(encoding.one_hot),
     "auto_encode": Operator(_auto_encode),
     "standardize": Operator(standardize),
+    "fit_scaler": Operator(_fit_scaler),
+    "apply_scaler": Operator(_apply_scaler, n_inputs=2),
+    "fit_encoder": Operator(_fit_encoder),
+    "apply_encoder": Operator(_apply_encoder, n_inputs=2),
     "train_test_split": Operator(sampling.train_test_split, n_outputs=2),
     "undersample": Operator(sampling.undersample),
     "standardize_codes": Operator(standardize_codes, n_inputs=2),
+    "conversion_audit": Operator(conversion_audit, n_inputs=2),
+    "reading_leakage": Operator(reading_leakage, n_inputs=2),
     "label_readmissions": Operator(label_readmissions),
     "ml_experiment": Operator(ml_experiment, n_inputs=2),
+    "ml_predictions": Operator(ml_predictions, n_inputs=2, n_outputs=2),
     "penalty_path": Operator(penalty_path),
     "classification_report": Operator(metrics.classification_report),
     "roc_curve": Operator(metrics.roc_curve),
@@ -119,8 +149,7 @@ class Step:
 
     def run(self, spark: SparkSession, mark: str | None = None) -> None:
         """Read Parquet, csv or txt and write Parquet. ``mark`` is stored in each output and appears with it."""
-        tables = [read_export(spark, path) if is_delimited(path) else read_parquet(spark, path) for path in self.inputs]
-        results = OPERATORS[self.operator].function(*tables, **self.params)
+        results = OPERATORS[self.operator].function(*[self._read(spark, path) for path in self.inputs], **self.params)
         # All outputs are written before any is published, as one may replace the input of the others.
         with ExitStack() as pending:
             for path, result in zip(self.outputs, results if isinstance(results, tuple) else [results]):
@@ -128,3 +157,10 @@ class Step:
                 result.write.parquet(staged.path)
                 if mark:
                     (staged / MARK_FILE).write_text(mark)
+
+    def _read(self, spark: SparkSession, path: str) -> DataFrame:
+        """Times in a text file stay text if the step is told their format."""
+        if not is_delimited(path):
+            return read_parquet(spark, path)
+        has_format = any(name.endswith("time_format") and value for name, value in self.params.items())
+        return read_export(spark, path, parse_times=not has_format)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.clinical import cohorts, feasibility, icd, visits, vitals
+from cohortspark.clinical import audits, cohorts, feasibility, icd, visits, vitals
 from cohortspark.clinical.labels import confirmed_death, died_in_hospital
 from cohortspark.plans.cohorts import build_visit_features, compare_diseases
 from cohortspark.queries.sql_parts import (
@@ -12,10 +12,10 @@ from cohortspark.queries.sql_parts import (
     FIRST_MATCHES_SQL,
     MEDICATION_COUNTS_SQL,
     MIN_VALID_YEAR_SQL,
-    NEAREST_VITALS_SQL,
     STANDARD_VITALS_SQL,
     STAY_SECONDS_SQL,
     WHOLE_HOURS_SQL,
+    nearest_vitals_sql,
     wanted_roots_sql,
 )
 from cohortspark.sources.hospital import Hospital
@@ -28,7 +28,8 @@ def heart_failure_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.disease_cohort(Hospital(spark, data_dir))
 
 
-HEART_FAILURE_COHORT_SQL = f"""
+def _heart_failure_cohort_sql(vitals: str) -> str:
+    return f"""
 SELECT subject_id, hadm_id, gender, anchor_age AS age, anchor_year, anchor_year_group, dod,
     anchor_year - anchor_age AS yob, {MIN_VALID_YEAR_SQL} AS min_valid_year, admittime, dischtime, admission_type,
     admission_location, discharge_location, insurance, marital_status, race, hospital_expire_flag,
@@ -36,12 +37,23 @@ SELECT subject_id, hadm_id, gender, anchor_age AS age, anchor_year, anchor_year_
     n_medications
 FROM (SELECT DISTINCT subject_id, hadm_id FROM diagnoses_icd WHERE left(icd_code, 3) IN {wanted_roots_sql("I50")})
 JOIN patients USING (subject_id)
-LEFT JOIN (SELECT * FROM admissions LEFT JOIN {NEAREST_VITALS_SQL} USING (hadm_id)) USING (subject_id, hadm_id)
+LEFT JOIN (SELECT * FROM admissions LEFT JOIN {vitals} USING (hadm_id)) USING (subject_id, hadm_id)
 LEFT JOIN {DIAGNOSIS_COUNTS_SQL} USING (hadm_id)
 LEFT JOIN {MEDICATION_COUNTS_SQL} USING (hadm_id)
 WHERE anchor_age >= 18"""
 
 
+HEART_FAILURE_COHORT_SQL = _heart_failure_cohort_sql(nearest_vitals_sql())
+
+
+def cohort_with_known_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adult heart failure visits with the last BMI and blood pressure known at admission."""
+    return cohorts.disease_cohort(Hospital(spark, data_dir), direction="backward")
+
+
+COHORT_WITH_KNOWN_READINGS_SQL = _heart_failure_cohort_sql(nearest_vitals_sql("chartdate <= admittime"))
+
+
 def full_code_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits with systolic heart failure, by whole codes, without demographics or readings."""
     hospital = Hospital(spark, data_dir)
@@ -105,7 +117,7 @@ SELECT hadm_id, anchor_age, gender, bmi, bp_systolic, bp_diastolic, n_medication
 FROM (SELECT DISTINCT hadm_id FROM diagnoses_icd WHERE left(icd_code, 3) IN ('I50', '428'))
 LEFT JOIN admissions USING (hadm_id)
 LEFT JOIN patients USING (subject_id)
-LEFT JOIN {NEAREST_VITALS_SQL} USING (hadm_id)
+LEFT JOIN {nearest_vitals_sql()} USING (hadm_id)
 LEFT JOIN {DIAGNOSIS_COUNTS_SQL} USING (hadm_id)
 LEFT JOIN {MEDICATION_COUNTS_SQL} USING (hadm_id)"""
 
@@ -199,6 +211,37 @@ FROM diagnoses_icd LEFT JOIN {FIRST_MATCHES_SQL} ON left(icd_code, 3) = diagnosi
 WHERE icd_version = 9 AND icd_code IS NOT NULL AND icd10cm IS NULL GROUP BY ALL"""
 
 
+def crosswalk_lookup_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the crosswalk's lookup column, and looking up roots or whole codes, change the visits of each disease."""
+    hospital = Hospital(spark, data_dir)
+    return audits.conversion_audit(hospital.diagnoses, hospital.crosswalk)
+
+
+CROSSWALK_LOOKUP_COMPARISON_SQL = """
+WITH firsts AS (
+    SELECT * FROM (
+        SELECT unnest(['diagnosis_code', 'icd9cm']) AS lookup_column, unnest([diagnosis_code, icd9cm]) AS sought, *
+        FROM icd_crosswalk)
+    QUALIFY row_number() OVER (PARTITION BY lookup_column, sought ORDER BY line_no) = 1),
+converted AS (
+    SELECT lookup_column, by_root, hadm_id, icd_version, if(icd_version = 9, icd10cm, icd_code) AS code,
+        unnest(['I50', 'I25', 'N18', 'J44']) AS disease
+    FROM (
+        SELECT *, unnest([true, false]) AS by_root, unnest([left(icd_code, 3), icd_code]) AS sought
+        FROM (SELECT *, unnest(['diagnosis_code', 'icd9cm']) AS lookup_column FROM diagnoses_icd))
+    LEFT JOIN firsts USING (lookup_column, sought)),
+visits AS (
+    SELECT lookup_column, by_root, disease, hadm_id, count(*) FILTER (starts_with(code, disease)) > 0 AS found,
+        count(*) FILTER (icd_version = 9 AND code IS NULL) AS unconverted
+    FROM converted GROUP BY ALL)
+SELECT lookup_column, by_root, disease, count(*) FILTER (found) AS n_visits,
+    count(*) FILTER (found AND NOT usual) AS n_gained, count(*) FILTER (usual AND NOT found) AS n_lost,
+    sum(unconverted)::BIGINT AS n_unconverted
+FROM visits
+JOIN (SELECT disease, hadm_id, found AS usual FROM visits WHERE lookup_column = 'diagnosis_code' AND by_root)
+USING (disease, hadm_id) GROUP BY ALL"""
+
+
 def disease_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the adult cohorts of the four studied diseases, and compare their size, deaths, stays and medication."""
     return compare_diseases(spark, data_dir, new_folder(spark, "diseases"))

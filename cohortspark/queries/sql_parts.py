@@ -68,10 +68,15 @@ def readmission_groups_sql(visits: str, gap_days: str = "14", patient: str = "su
     QUALIFY place = 1 OR place < n)"""
 
 
-NEAREST_VITALS_SQL = f"""(
+def nearest_vitals_sql(condition: str = "true") -> str:
+    """Per admission, its nearest BMI and blood pressure among the readings that meet the condition."""
+    bmi, pressure = (nearest_reading_sql(f"{kind} AND {condition}") for kind in (ANY_BMI_SQL, ANY_PRESSURE_SQL))
+    return f"""(
     SELECT hadm_id, b.chartdate AS chartdate_x, {decimal_sql("b.result_value")} AS bmi, p.chartdate AS chartdate_y,
         {pressure_sql("p.result_value", 1)} AS bp_systolic, {pressure_sql("p.result_value", 2)} AS bp_diastolic
-    FROM {nearest_reading_sql(ANY_BMI_SQL)} b FULL JOIN {nearest_reading_sql(ANY_PRESSURE_SQL)} p USING (hadm_id))"""
+    FROM {bmi} b FULL JOIN {pressure} p USING (hadm_id))"""
+
+
 STANDARD_VITALS_SQL = f"""(
     SELECT hadm_id, bmi, pieces[1]::BIGINT AS bp_systolic, pieces[2]::BIGINT AS bp_diastolic FROM (
         SELECT hadm_id, {decimal_sql("b.result_value")} AS bmi,

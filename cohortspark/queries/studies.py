@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortspark.clinical import feasibility
 from cohortspark.clinical.cohorts import disease_cohort
 from cohortspark.clinical.labels import label_readmissions
-from cohortspark.plans.experiments import predict_mortality, run_matrix_experiment
+from cohortspark.plans.experiments import compare_feature_groups, predict_mortality, run_matrix_experiment
 from cohortspark.plans.studies import run_study
+from cohortspark.plans.validation import validate_externally
 from cohortspark.queries.cohorts import STUDY_COHORT_SQL
 from cohortspark.queries.sql_parts import CONVERTED_DIAGNOSES_SQL, readmission_groups_sql
-from cohortspark.sources.hospital import Hospital
+from cohortspark.sources.hospital import Hospital, table_path
 from cohortspark.sources.schemas import DEATH_FLAG
 from cohortspark.workspace import new_folder
 
@@ -78,6 +79,17 @@ def rebalanced_mortality_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_mortality(disease_cohort(Hospital(spark, data_dir)), rebalance=True)
 
 
+def mortality_by_feature_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mortality experiment as it is, by whole codes, and without each group of features in turn."""
+    return compare_feature_groups(spark, data_dir, new_folder(spark, "feature-groups"))
+
+
+def mortality_at_another_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the hospital's heart failure visits, deaths counting five times, and test on the holdout records."""
+    study_path = table_path(spark, data_dir, "holdout_records")
+    return validate_externally(spark, data_dir, study_path, new_folder(spark, "validation"), {"0": 1, "1": 5})
+
+
 def matrix_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw tables through a stored matrix and split to a logistic model and its stored ROC AUC."""
     return run_matrix_experiment(spark, data_dir, new_folder(spark, "matrix-experiment"))

@@ -112,3 +112,13 @@ def test_options_are_parsed_by_their_types():
     model = parse('ml_experiment --inputs a b --outputs c --target y --settings {"C":2} --standardize')
     assert (model.settings, model.standardize, model.exclude) == ({"C": 2}, True, None)
     assert parse("find_unique_ids --inputs a --outputs b --codes 038 --code-column c --id-columns i").codes == ["038"]
+
+
+def test_a_known_table_may_have_its_times_in_a_local_format(spark, tmp_path):
+    (tmp_path / "admissions.csv").write_text("subject_id,admittime\n1,03.01.2150\n")
+    (tmp_path / "omr.csv").write_text("subject_id,chartdate,result_value\n1,01/02/2150,near\n1,03/01/2150,far\n")
+    times = {"left_time": "admittime", "right_time": "chartdate", "on": "subject_id"}
+    params = {**times, "left_time_format": "dd.MM.yyyy", "right_time_format": "MM/dd/yyyy"}
+    step = {"operator": "asof_join", "inputs": ["admissions.csv", "omr.csv"], "outputs": "out", "params": params}
+    run_chain(spark, {"folder": str(tmp_path), "steps": [step]})
+    assert spark.read.parquet(str(tmp_path / "out")).first().result_value == "near"

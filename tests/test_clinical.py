@@ -1,19 +1,22 @@
+import shutil
 from datetime import date, datetime, timedelta
 
 import pandas as pd
 import pytest
 
-from cohortspark.clinical import cohorts, concepts, icd, omop
+from cohortspark.clinical import audits, cohorts, concepts, feasibility, icd, omop
 from cohortspark.clinical.labels import confirmed_death, died_in_hospital, label_readmissions
 from cohortspark.clinical.vitals import add_nearest_vitals, add_standard_vitals
-from cohortspark.plans.cohorts import build_study_cohort, compare_diseases, report_feasibility
-from cohortspark.plans.omop_export import export_omop
+from cohortspark.plans.cohorts import build_study_cohort, compare_diseases, refresh_disease_cohort, report_feasibility
+from cohortspark.plans.experiments import build_feature_matrix
+from cohortspark.plans.omop_export import export_hospital, export_omop
 from cohortspark.queries.cohorts import cohort_size_estimates
 from cohortspark.queries.sql_parts import CONVERTED_DIAGNOSES_SQL, decimal_sql
 from cohortspark.queries.tables import reading_percentile_estimates
 from cohortspark.sources.delimited import write_csv
 from cohortspark.sources.hospital import Hospital
-from cohortspark.sources.schemas import READINGS, VOCABULARY
+from cohortspark.sources.parquet import write_parquet
+from cohortspark.sources.schemas import ADMISSIONS, READINGS, VOCABULARY
 from tests.support import data_dir, rows_of, run_sql, table
 
 # A tiny raw export, made up for these tests.
@@ -28,11 +31,12 @@ EXPORT = {
 1,F,70,2150,2011 - 2013,2150-03-01
 2,M,17,2150,2011 - 2013,
 3,X,18,2150,unknown,""",
-    "hosp/admissions.csv": """subject_id,hadm_id,admittime,dischtime,admission_type,ethnicity,hospital_expire_flag
-1,10,2150-01-10 00:00:00,2150-01-10 02:30:00,URGENT,ASIAN,0
-1,11,2150-02-20 00:00:00,2150-03-01 00:00:00,EW EMER.,HISPANIC/LATINO,1
-2,20,2150-01-10 00:00:00,,URGENT,,0
-3,30,2150-01-10 00:00:00,,URGENT,,""",
+    "hosp/admissions.csv": """subject_id,hadm_id,admittime,dischtime,admission_type,ethnicity,hospital_expire_flag,\
+admission_location,discharge_location,insurance,marital_status
+1,10,2150-01-10 00:00:00,2150-01-10 02:30:00,URGENT,ASIAN,0,CLINIC REFERRAL,HOME,,
+1,11,2150-02-20 00:00:00,2150-03-01 00:00:00,EW EMER.,HISPANIC/LATINO,1,EMERGENCY ROOM,DIED,,
+2,20,2150-01-10 00:00:00,,URGENT,,0,,home,,
+3,30,2150-01-10 00:00:00,,URGENT,,,,,,""",
     "hosp/diagnoses_icd.csv": """subject_id,hadm_id,seq_num,icd_code,icd_version
 1,10,1,42822,9
 1,10,,0389,9
@@ -82,6 +86,100 @@ def test_the_disease_cohort_from_a_raw_export(hospital):
     assert cohorts.disease_cohort(hospital, "I502").isEmpty()
 
 
+def test_the_converted_cohort_with_and_without_deaths(hospital):
+    shown = ("hadm_id", "los_hours", "n_diagnoses")
+    assert rows_of(cohorts.converted_cohort(hospital).select(*shown)) == [(10, 3, 1), (20, None, 1)]
+    with_deaths = cohorts.converted_cohort(hospital, filter_deaths=False)
+    assert rows_of(with_deaths.select(*shown)) == [(10, 3, 1), (11, 216, 3), (20, None, 1)]
+
+
+def test_an_old_code_marked_as_new_is_found_by_all_definitions_but_conversion(hospital):
+    assert rows_of(feasibility.definition_overlap(hospital)) == [(True, True, False, 1), (True, True, True, 3)]
+
+
+def test_the_visit_features_and_their_matrix(spark, hospital, tmp_path):
+    matrix = build_feature_matrix(spark, hospital.folder, str(tmp_path))
+    assert rows_of(spark.read.parquet(str(tmp_path / "visits.parquet"))) == [
+        (10, 70, "F", 26, 120, 80, 2, 1, "URGENT", "CLINIC REFERRAL", 2.5 / 24, 0),
+        (11, 70, "F", 26, 120, 80, None, 3, "EW EMER.", "EMERGENCY ROOM", 9, 1),
+        (20, 17, "M", None, None, None, None, 1, "URGENT", None, None, 0),
+        (30, 18, "X", None, None, None, None, 2, "URGENT", None, None, None),
+    ]
+    cells = {(row.hadm_id, row.feature): row.feature_value for row in matrix.long_form("hadm_id").collect()}
+    ones = {(10, name): 1 for name in ("gender_F", "admission_type_URGENT", "admission_location_CLINIC REFERRAL")}
+    assert len(cells) == 8 + 3 + 2 + 3 and {cell: value for cell, value in cells.items() if value} == ones
+
+
+def test_visits_get_their_concepts_by_exact_spelling(hospital):
+    shown = ("visit_occurrence_id", "visit_concept_id", "admitted_from_concept_id", "discharged_to_concept_id")
+    found = rows_of(omop.visit_occurrence(hospital.admissions).select(*shown))
+    assert found == [(10, 9203, 8863, 8717), (11, 0, 8870, 4216643), (20, 9203, 0, 0), (30, 9203, 0, 0)]
+
+
+def test_the_lookup_column_decides_what_converts(hospital):
+    by_full_code = icd.standardize_codes(hospital.diagnoses, hospital.crosswalk, by_root=False, code_column="icd9cm")
+    assert by_full_code.where("icd_code = '42822'").first().root_icd10_convert == "I5022"
+    assert rows_of(audits.conversion_audit(hospital.diagnoses, hospital.crosswalk, ["I50"]).drop("disease")) == [
+        ("diagnosis_code", False, 3, 0, 0, 2),
+        ("diagnosis_code", True, 3, 0, 0, 2),
+        ("icd9cm", False, 3, 0, 0, 2),
+        ("icd9cm", True, 2, 0, 1, 3),
+    ]
+
+
+def test_leakage_is_measured_on_times_in_local_formats():
+    rows = (1, "10.01.2150", "12.01.2150"), (2, None, None)
+    stays = table("subject_id long, admittime string, dischtime string", *rows)
+    readings = table("subject_id long, chartdate string, result_name string", (1, "01/13/2150", "BMI"))
+    found = rows_of(audits.reading_leakage(stays, readings, "dd.MM.yyyy", "MM/dd/yyyy"))
+    assert len(found) == 8 and [row for row in found if row[2]] == [
+        ("BMI", "after_discharge", 1, 3, 3),
+        ("BMI", "none", 1, None, None),
+        ("Blood Pressure", "none", 2, None, None),
+    ]
+    with pytest.raises(Exception, match="Cannot cast column 'chartdate'"):
+        audits.reading_leakage(stays, readings, "dd.MM.yyyy", "dd/MM/yyyy").collect()
+
+
+def test_a_refresh_renews_delivered_visits_and_can_be_repeated(spark, hospital, tmp_path):
+    cohort_path, accepted_path = str(tmp_path / "cohort"), str(tmp_path / "accepted")
+    write_parquet(cohorts.disease_cohort(hospital), cohort_path)
+    start = datetime(2150, 1, 2)
+    changes = table(ADMISSIONS, (10, 1, start, start + timedelta(hours=5), *[None] * 7), (11, 3, start, *[None] * 8))
+    delivered = changes.union(hospital.admissions.where("hadm_id = 30"))
+    write_parquet(delivered.selectExpr("*", "'a.csv' AS file_name", "hadm_id AS line_no"), accepted_path)
+    expected = [(1, 10, start, 5, 24.5), (1, 11, None, None, None), (3, 11, start, None, None)]
+    for outcome in ("changed", "kept"):
+        refreshed = refresh_disease_cohort(spark, hospital.folder, accepted_path, cohort_path)
+        found = rows_of(refreshed.select("subject_id", "hadm_id", "admittime", "los_hours", "bmi", "outcome"))
+        assert found == [*((*row, outcome) for row in expected), (3, 30, datetime(2150, 1, 10), None, None, "kept")]
+
+
+@pytest.mark.parametrize("stored_as", ["csv", "parquet"])
+def test_a_missing_source_column_is_named(spark, hospital, tmp_path, stored_as):
+    shutil.copytree(hospital.folder, tmp_path, dirs_exist_ok=True)
+    if stored_as == "csv":
+        (tmp_path / "hosp/patients.csv").write_text(EXPORT["hosp/patients.csv"].replace("anchor_age", "years"))
+    else:
+        hospital.patients.withColumnRenamed("anchor_age", "years").write.parquet(str(tmp_path / "patients.parquet"))
+    with pytest.raises(KeyError, match=r"not found: \['anchor_age'\]"):
+        cohorts.disease_cohort(Hospital(spark, str(tmp_path), hospital.crosswalk_path))
+
+
+def test_a_hospital_export_has_no_dangling_reference(spark, hospital, tmp_path):
+    shutil.copytree(hospital.folder, tmp_path, dirs_exist_ok=True)
+    (tmp_path / "hosp/prescriptions.csv").write_text("subject_id,hadm_id,starttime,stoptime,drug\n1,10,,,\n1,99,,,A")
+    (tmp_path / "sexes.csv").write_text("value,id,name\nF,5,Local\n")
+    persons = export_hospital(spark, str(tmp_path), str(tmp_path / "omop"), {"gender": str(tmp_path / "sexes.csv")})
+    assert rows_of(persons) == [
+        (1, 5, 0, 0, date(2150, 3, 1), 2, 6, 4, 1),
+        (2, 0, 0, 0, None, 1, 0, 1, 0),
+        (3, 0, 0, 0, None, 1, 0, 2, 0),
+    ]
+    strays = {path.stem: pd.read_parquet(path).hadm_id.tolist() for path in tmp_path.glob("omop/quarantine/*.parquet")}
+    assert strays == {"admissions": [], "diagnoses_icd": [11], "prescriptions": [99]}
+
+
 def test_readings_need_admissions(hospital):
     with pytest.raises(ValueError, match="admission group"):
         cohorts.disease_cohort(hospital, with_admissions=False)

@@ -6,7 +6,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cohortspark.clinical.cohorts import disease_cohort
 from cohortspark.ml.search import STRENGTHS
 from cohortspark.plans import studies
 from cohortspark.plans.experiments import (
@@ -14,6 +13,7 @@ from cohortspark.plans.experiments import (
     MORTALITY_NUMBERS,
     predict_mortality,
     run_matrix_experiment,
+    run_mortality_experiment,
 )
 from cohortspark.plans.studies import Study, run_study, tune_on_balanced_visits
 from cohortspark.queries import cohorts as cohort_queries
@@ -22,7 +22,7 @@ from cohortspark.sources.hospital import Hospital
 from cohortspark.sources.schemas import DEATH_FLAG, STUDY_CATEGORIES, STUDY_NUMBERS
 from tests import brute_force
 from tests.brute_force import sigmoid, with_intercept
-from tests.support import data_dir, rows_of, run_sql
+from tests.support import data_dir, rows_of, run_sql, table
 
 SCALE = "sf0.01"
 
@@ -57,9 +57,52 @@ def test_mortality_prediction(spark, query):
         np.testing.assert_allclose(visits.roc_auc, brute_force.auc(test.label, test.probability))
 
 
-def test_mortality_prediction_uses_the_features_that_a_cohort_has(spark):
-    cohort = disease_cohort(Hospital(spark, data_dir(SCALE)), with_readings=False, with_demographics=False)
-    assert predict_mortality(cohort).first().roc_auc > 0.6
+def test_every_feature_group_run_has_its_own_visits_draw_and_model(spark):
+    found = queries.mortality_by_feature_group(spark, data_dir(SCALE))
+    usual = cohort_queries.HEART_FAILURE_COHORT_SQL
+    any_patient = usual.replace("\nJOIN patients", "\nLEFT JOIN patients").replace("WHERE anchor_age >= 18", "")
+    whole_codes = usual.replace("left(icd_code, 3)", "icd_code").replace("icd10cm]), 3)", "icd10cm]), 99)")
+    runs = {
+        "all": (usual, []),
+        "full_codes": (whole_codes, []),
+        "no_demographics": (any_patient, ["age", "gender"]),
+        "no_diagnoses": (usual, ["n_diagnoses"]),
+        "no_readings": (usual, ["bmi", "bp_systolic", "bp_diastolic"]),
+        "no_medications": (usual, ["n_medications"]),
+    }
+    for name, (sql, unused) in runs.items():
+        inputs = [[each for each in group if each not in unused] for group in (MORTALITY_NUMBERS, MORTALITY_CATEGORIES)]
+        visits = with_features(found.where(found.run_name == name), sql, [DEATH_FLAG, *inputs[0], *inputs[1]])
+        assert_stratified(visits)
+        train, test = visits[visits.subset == "train"], visits[visits.subset == "test"]
+        weights = brute_force.logistic_weights(brute_force.design(train, train, *inputs), train.label)
+        expected = sigmoid(with_intercept(brute_force.design(train, visits, *inputs)) @ weights)
+        np.testing.assert_allclose(visits.probability, expected, atol=5e-4)
+        np.testing.assert_allclose(visits.roc_auc, brute_force.auc(test.label, test.probability))
+
+
+def test_an_experiment_needs_the_admission_group(spark, tmp_path):
+    with pytest.raises(ValueError, match="holds the label"):
+        run_mortality_experiment(spark, data_dir(SCALE), str(tmp_path), with_admissions=False, with_readings=False)
+
+
+def test_a_cohort_without_deaths_has_no_model():
+    cohort = table("hadm_id long, hospital_expire_flag int, age int", *[(visit, 0, 50 + visit) for visit in range(10)])
+    assert rows_of(predict_mortality(cohort, rebalance=True)) == [(visit, 0, "unused", None, 0) for visit in range(10)]
+    assert {row[2:] for row in predict_mortality(cohort).collect()} == {("train", None, None), ("test", None, None)}
+
+
+def test_external_validation_weights_deaths_and_reuses_the_train_scaling(spark):
+    required = [DEATH_FLAG, *STUDY_NUMBERS]
+    train = run_sql(cohort_queries.VISIT_FEATURE_TABLE_SQL, data_dir(SCALE)).to_pandas().dropna(subset=required)
+    test = run_sql("FROM holdout_records ORDER BY record_id", data_dir(SCALE)).to_pandas().dropna(subset=required)
+    weighted = pd.concat([train, *[train[train[DEATH_FLAG] == 1]] * 4])
+    x, x_test = (brute_force.design(train, rows, STUDY_NUMBERS, STUDY_CATEGORIES) for rows in (weighted, test))
+    expected = sigmoid(with_intercept(x_test) @ brute_force.logistic_weights(x, weighted[DEATH_FLAG]))
+    found = queries.mortality_at_another_site(spark, data_dir(SCALE)).toPandas().sort_values("record_id")
+    assert found[["record_id", "label"]].values.tolist() == test[["record_id", DEATH_FLAG]].values.tolist()
+    np.testing.assert_allclose(found.probability, expected, atol=2e-3)
+    np.testing.assert_allclose(found.roc_auc, brute_force.auc(found.label, found.probability))
 
 
 def test_the_matrix_experiment(spark, tmp_path):
