@@ -96,7 +96,8 @@ def _rooted(documents: DataFrame, shingle_words: int, radius: int) -> DataFrame:
 
     def fingerprints(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            yield batch["doc_id"], batch["row_key"], [fingerprint(text.as_py(), shingle_words) for text in batch["text"]]
+            prints = [fingerprint(text.as_py(), shingle_words) for text in batch["text"]]
+            yield batch["doc_id"], batch["row_key"], prints
 
     texts = documents.select(doc_id(), _row_key(), text_bytes())
     rows = materialize(map_batches(texts, fingerprints, "doc_id long, row_key string, node long"), "simhash")

@@ -118,7 +118,8 @@ def _parts(rows: DataFrame, components: int) -> int:
 def _search_shard(queries: pa.Table, candidates: pa.Table, k: int, block_dimensions: int) -> Iterator[Columns]:
     if not (len(queries) and len(candidates)):
         return
-    longest = max(pc.max(pc.list_value_length(side)).as_py() for side in (queries["query_vector"], candidates["vector"]))
+    sides = queries["query_vector"], candidates["vector"]
+    longest = max(pc.max(pc.list_value_length(side)).as_py() for side in sides)
     width = max(math.ceil(longest / block_dimensions), 1) * block_dimensions
     # In the order of their ids, a later candidate has to beat a score and not just equal it.
     candidates = candidates.sort_by("vec_id")

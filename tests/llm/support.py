@@ -1,7 +1,7 @@
 """Small corpora, and plain one-machine versions of the operators to hold their results against."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from itertools import combinations
 
@@ -94,3 +94,8 @@ def assert_packed(pieces: list, capacity: int) -> int:
         filled[piece.sequence_id] += piece.length
     assert max(filled.values()) <= capacity and sorted(filled) == list(range(len(filled)))
     return len(filled)
+
+
+def assert_gapless_slots(assigned: list) -> None:
+    counts = Counter(row.shard for row in assigned)
+    assert {(row.shard, row.slot) for row in assigned} == {(key, slot) for key in counts for slot in range(counts[key])}

@@ -2,14 +2,20 @@
 
 import math
 import zlib
-from collections import Counter
 from hashlib import sha256
 
 import numpy as np
 import pytest
 
 from cohortspark.llm import queries
-from tests.llm.support import assert_packed, plain_fingerprint, plain_repeats, plain_simhash_groups, stored_rows
+from tests.llm.support import (
+    assert_gapless_slots,
+    assert_packed,
+    plain_fingerprint,
+    plain_repeats,
+    plain_simhash_groups,
+    stored_rows,
+)
 from tests.support import assert_matches_sql, data_dir, rows_of
 
 
@@ -48,7 +54,8 @@ def test_token_round_trip_matches_the_tokenizer(spark, folder, texts, vocabulary
     expected = []
     for doc, text in texts.items():
         ids = vocabulary.tokenizer.encode(text, add_special_tokens=False).ids
-        expected.append((doc, len(ids), *(sha256(form.encode()).hexdigest() for form in (",".join(map(str, ids)), text))))
+        digests = [sha256(form.encode()).hexdigest() for form in (",".join(map(str, ids)), text)]
+        expected.append((doc, len(ids), *digests))
     assert rows_of(queries.token_round_trip(spark, folder)) == expected
 
 
@@ -66,8 +73,7 @@ def test_document_shards_are_even_and_gapless(spark, folder, texts):
     assert sorted(row[:4] for row in rows) == expected
     sizes = np.bincount([row.shard for row in rows], [row.size for row in rows])
     assert len(sizes) == 24 and np.abs(sizes - sizes.mean()).max() <= max(row.size for row in rows)
-    counts = Counter(row.shard for row in rows)
-    assert {(row.shard, row.slot) for row in rows} == {(shard, slot) for shard in counts for slot in range(counts[shard])}
+    assert_gapless_slots(rows)
 
 
 def test_packed_pieces_hold_all_tokens_in_nearly_the_fewest_sequences(spark, folder, texts, vocabulary):

@@ -55,9 +55,8 @@ def test_only_long_documents_are_cut_and_sequences_hold_every_piece():
         (4, 0, 0, 1, [1]),
         (4, 1, 1, 4, [2, 3, 4, 0]),
     ]
-    sequences = assemble_sequences(pack(pieces, 4)).collect()
-    assert sorted((sorted(row.ids), row.offsets) for row in sequences)[:2] == [([0, 0, 1], [0, 1, 2]), ([0, 1, 2, 3], [0])]
-    assert len(sequences) == 5
+    sequences = sorted((sorted(row.ids), row.offsets) for row in assemble_sequences(pack(pieces, 4)).collect())
+    assert len(sequences) == 5 and sequences[:2] == [([0, 0, 1], [0, 1, 2]), ([0, 1, 2, 3], [0])]
 
 
 def test_a_frequent_length_repeated_rows_and_unplaceable_rows():

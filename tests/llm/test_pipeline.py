@@ -38,7 +38,8 @@ def test_sequences_hold_just_what_every_stage_kept(spark, vocabulary):
 )
 def test_every_stage_takes_odd_rows(spark, stage, kept):
     good = {row["doc_id"] for row in stored_rows("labels") if row["quality"]}
-    text = next(row["text"] for row in stored_rows("documents") if row["doc_id"] in good and 999 < row["n_chars"] < 2000)
+    texts = [row["text"] for row in stored_rows("documents") if row["doc_id"] in good]
+    text = next(text for text in texts if 1000 <= len(text) < 2000)
     rows = [(1, None), (2, ""), (3, text), (3, text), (4, text), (None, text), (5, " spam" * 100_000)]
     docs = with_clashing_columns(table(DOCUMENTS, *((*row, None, None, None) for row in rows)))
     result = materialize(stage(spark, docs, data_dir("sf0.01")), "stage")

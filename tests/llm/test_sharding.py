@@ -7,17 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortspark.llm.sharding import assign_shards, write_shards
-from tests.llm.support import documents, with_clashing_columns
+from tests.llm.support import assert_gapless_slots, documents, with_clashing_columns
 from tests.support import rows_of
 
 
 def sharded(rows, shards):
-    return assign_shards(with_clashing_columns(rows, ["shard", "slot"]), shards, "doc_id", F.col("text"), F.length("text"))
-
-
-def assert_gapless(assigned: list) -> None:
-    counts = Counter(row.shard for row in assigned)
-    assert {(row.shard, row.slot) for row in assigned} == {(key, slot) for key in counts for slot in range(counts[key])}
+    records = with_clashing_columns(rows, ["shard", "slot"])
+    return assign_shards(records, shards, "doc_id", F.col("text"), F.length("text"))
 
 
 def test_a_third_of_all_rows_in_one_group_is_split_and_small_groups_are_not():
@@ -30,7 +26,7 @@ def test_a_third_of_all_rows_in_one_group_is_split_and_small_groups_are_not():
     for row in assigned:
         homes[row.text].add(row.shard)
     assert [text for text, shards in homes.items() if len(shards) > 1] == ["one text " * 3]
-    assert_gapless(assigned)
+    assert_gapless_slots(assigned)
 
 
 def test_shards_do_not_depend_on_the_input_order_and_are_stored_by_slot(tmp_path):
@@ -48,4 +44,4 @@ def test_odd_rows_all_get_a_slot(rows):
     assigned = sharded(documents(*rows), 24).collect()
     assert Counter((row.doc_id, row.text) for row in assigned) == Counter(rows)
     assert all(0 <= row.shard < 24 and row.position == "other" for row in assigned)
-    assert_gapless(assigned)
+    assert_gapless_slots(assigned)

@@ -45,8 +45,8 @@ def test_runs_hold_every_window_once_and_equal_windows_share_an_anchor(texts, de
             window = run["bytes"][shift : shift + depth].decode()
             places.append((run["doc_id"], run["start"] + shift, window))
             assert anchors.setdefault(window, run["anchor"]) == run["anchor"]
-    expected = [(doc, at, text[at : at + depth]) for doc, text in enumerate(texts) for at in range(len(text) - depth + 1)]
-    assert places == expected
+    starts = [(doc, start) for doc, text in enumerate(texts) for start in range(len(text) - depth + 1)]
+    assert places == [(doc, start, texts[doc][start : start + depth]) for doc, start in starts]
 
 
 def test_a_crowded_anchor_is_scattered():
@@ -62,8 +62,8 @@ def test_overlapping_passages_in_any_layout(depth, layout):
     draw, source = random.Random(0), prose(0, 300)
     rows = [(1000 + copy, source[:200]) for copy in range(60)]
     for doc in draw.sample(range(-50, 50), 80):
-        starts = draw.sample(range(len(source)), 3)
-        rows.append((doc, " a phrase that all of them hold ".join(source[at : at + draw.randint(5, 90)] for at in starts)))
+        passages = [source[start : start + draw.randint(5, 90)] for start in draw.sample(range(len(source)), 3)]
+        rows.append((doc, " a phrase that all of them hold ".join(passages)))
     assert_matches_plain_version(rows, depth, layout)
 
 

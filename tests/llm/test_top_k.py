@@ -1,4 +1,5 @@
 import math
+from operator import mul
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ def plain_top_k(rows: list[tuple], k: int, every: int) -> list[tuple]:
     whole = [(vec_id, [math.floor(256 * value) for value in vector]) for vec_id, vector in rows]
     found = set()
     for query_id, query in whole[::every]:
-        scores = sorted((-sum(a * b for a, b in zip(query, vector)), other) for other, vector in whole if other != query_id)
+        scores = sorted((-sum(map(mul, query, vector)), other) for other, vector in whole if other != query_id)
         found |= {(query_id, rank, other, -score) for rank, (score, other) in enumerate(scores[:k], 1)}
     return sorted(found)
 

@@ -69,15 +69,17 @@ def test_blocks_spread_to_all_aliases_but_those_allowed_by_rule(spark):
 
 def test_references_resolve_as_in_the_standard_library():
     bases = ["http://example.org/a/b/c?q=1", "http://example.org"]
-    references = ["d", "./d/", "../../../d", "..", "/d/../e?x=../y", "?z", "#top", "//example.net/d", "https://example.com"]
+    references = "d ./d/ ../../../d .. /d/../e?x=../y ?z #top //example.net/d https://example.com".split()
     pairs = [(base, reference) for base in bases for reference in references]
-    resolved = table("base string, reference string", *pairs).select(resolve(address_of(F.col("base")), F.col("reference")))
-    assert [row[0] for row in resolved.collect()] == ["://" + urldefrag(urljoin(*pair)).url.split("://")[1] for pair in pairs]
+    resolved = table("url string, href string", *pairs).select(resolve(address_of(F.col("url")), F.col("href")))
+    expected = ["://" + urldefrag(urljoin(*pair)).url.split("://")[1] for pair in pairs]
+    assert [row[0] for row in resolved.collect()] == expected
 
 
 def test_only_canonical_links_and_refreshes_with_a_target_are_aliases():
     html = """<link href='/a?x=1&amp;y=2' rel="alternate Canonical"/><link rel=stylesheet href=/b>
-        <meta http-equiv="refresh" content="30"><meta content="5;url='/c'" http-equiv="refresh"><a rel=canonical href=/d>"""
+        <meta http-equiv="refresh" content="30"><meta content="5;url='/c'" http-equiv="refresh">
+        <a rel=canonical href=/d>"""
     assert table("html string", (html,)).select(alias_references(F.col("html"))).first()[0] == ["/a?x=1&y=2", "/c"]
 
 

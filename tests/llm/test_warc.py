@@ -21,7 +21,8 @@ def pages(*rows):
 def folder(tmp_path_factory) -> Path:
     rows = [(page, f"http://example.org/{page}", f"<nav>{prose(0, 60)}</nav>{prose(page, 80)}") for page in range(300)]
     target = tmp_path_factory.mktemp("crawl") / "archives"
-    write_archives(pages(*rows).coalesce(2), str(target), captured_at=datetime(2020, 1, 2, tzinfo=UTC), archive_bytes=30_000)
+    captured_at = datetime(2020, 1, 2, tzinfo=UTC)
+    write_archives(pages(*rows).coalesce(2), str(target), captured_at=captured_at, archive_bytes=30_000)
     return target
 
 
