@@ -36,7 +36,7 @@ from cohortspark.llm.corpus import doc_id, text_bytes
 from cohortspark.llm.tasks import Batches, Columns, in_bundles, in_chunks, map_batches, map_cogroups, map_groups
 from cohortspark.llm.vocabulary import Vocabulary, encode_words, split_words
 from cohortspark.session import parallelism
-from cohortspark.workspace import materialize_bucketed, small_table
+from cohortspark.workspace import materialize_bucketed
 
 # ``letters`` and ``lengths`` hold the distinct words in the order of their hashes. ``ranks`` spells the texts in
 # frequency ranks, which compress well, and ``positions`` gives each rank's place in the list.
@@ -78,18 +78,14 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace the column ``ids`` by the ``text`` that it spells; other columns stay, but for an earlier ``text``.
 
     Null and empty lists give the empty text, null and unknown ids are skipped, special tokens are spelled out, and
-    bytes that are no UTF-8 become U+FFFD. The ids are joined to the vocabulary's pieces, whose number is fixed, by
-    broadcast. That leaves the pieces of a text together, so they are put end to end without a shuffle.
+    bytes that are no UTF-8 become U+FFFD. The table of pieces, whose size is fixed, is broadcast, and tasks join whole
+    batches of ids to it. That keeps the pieces of a text together and in order, without a row for each token.
     """
-    pieces = small_table(encoded.sparkSession, vocabulary.pieces(), "id int, piece binary")
-    others = encoded.drop("text", "ids")
-    rows = encoded.select("ids", F.struct(F.lit(0).alias("ids"), others["*"]).alias("row"))
-    tokens = rows.select("row", F.posexplode_outer("ids").alias("place", "id")).join(F.broadcast(pieces), "id", "left")
-    place = F.zeroifnull("place").alias("place")
-    # Only a text's first piece carries the other columns, in a list because a null list costs next to nothing.
-    spelled = tokens.select(F.when(place == 0, F.array("row")).alias("row"), place, "piece")
+    pieces = encoded.sparkSession.sparkContext.broadcast(vocabulary.pieces())
+    others = F.struct(F.lit(0).alias("ids"), encoded.drop("text", "ids")["*"])
+    rows = encoded.select(others.alias("row"), F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("ids"))
     schema = StructType([rows.schema["row"]]).add("text", StringType())
-    return map_batches(spelled, _concatenate, schema).select("row.*", "text").drop("ids")
+    return map_batches(rows, partial(_join_pieces, pieces=pieces), schema).select("row.*", "text").drop("ids")
 
 
 def _split_into_blocks(batches: Batches, breaks: np.ndarray, block_bytes: int) -> Iterator[Columns]:
@@ -157,22 +153,11 @@ def _join_ids(block: pa.Table, answers: pa.Table) -> Iterator[Columns]:
         yield block["doc_ids"][0].values[start:end], list_array(words.flatten(), bounds)
 
 
-def _concatenate(batches: Batches) -> Iterator[Columns]:
-    unfinished = []
-    for pieces in map(pa.concat_batches, in_bundles(batches, _CHUNK_BYTES)):
-        last_text = len(pieces) - 1 - pieces["place"][-1].as_py()
-        if last_text > 0 or (last_text == 0 and unfinished):
-            yield _texts(pa.concat_batches([*unfinished, pieces[:last_text]]))
-            unfinished, pieces = [], pieces[last_text:]
-        unfinished.append(pieces)
-    if unfinished:
-        yield _texts(pa.concat_batches(unfinished))
-
-
-def _texts(pieces: pa.RecordBatch) -> Columns:
-    places = pieces["place"].to_numpy()
-    if ((np.diff(places, prepend=-1) != 1) & (places != 0)).any():
-        raise RuntimeError("The join with the vocabulary did not keep the pieces of a text in order")
-    data, offsets = bytes_and_offsets(pieces["piece"].fill_null(b""))
-    texts = binary_array(data, offsets[np.append(places == 0, True)])
-    return pieces["row"].flatten(), [text.decode(errors="replace") for text in texts.to_pylist()]
+def _join_pieces(batches: Batches, pieces: Broadcast) -> Iterator[Columns]:
+    for batch in batches:
+        counts = batch["ids"].value_lengths().to_numpy()
+        for start, end in portions(counts, _CHUNK_BYTES):
+            matches = pc.index_in(batch["ids"][start:end].flatten(), pieces.value["id"])
+            data, offsets = bytes_and_offsets(pieces.value["piece"].take(matches).fill_null(b""))
+            texts = binary_array(data, offsets[offsets_of(counts[start:end])])
+            yield batch["row"][start:end], [text.decode(errors="replace") for text in texts.to_pylist()]

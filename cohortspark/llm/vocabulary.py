@@ -61,8 +61,8 @@ class Vocabulary:
                 breaks[pair] = False
         return breaks
 
-    def pieces(self) -> list[tuple[int, bytes]]:
-        """Every id with the bytes that it stands for."""
+    def pieces(self) -> pa.RecordBatch:
+        """Every ``id`` with its ``piece``, the bytes that it stands for."""
         hidden = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
         spelled = {chr(byte): byte for byte in _PRINTABLE_BYTES}
         spelled |= {chr(0x100 + place): byte for place, byte in enumerate(hidden)}
@@ -70,7 +70,8 @@ class Vocabulary:
         def piece(token: str) -> bytes:
             return bytes(map(spelled.get, token)) if spelled.keys() >= set(token) else token.encode()
 
-        return [(token_id, piece(token)) for token, token_id in self.tokenizer.get_vocab().items()]
+        tokens = self.tokenizer.get_vocab()
+        return pa.record_batch({"id": pa.array(tokens.values(), pa.int32()), "piece": list(map(piece, tokens))})
 
 
 def split_words(texts: pa.Array, breaks: np.ndarray) -> tuple[pa.Array, np.ndarray]:

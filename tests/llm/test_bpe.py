@@ -33,7 +33,7 @@ def test_odd_rows_make_an_exact_round_trip(vocabulary, block_bytes):
 def test_only_words_and_answers_are_shuffled(vocabulary):
     with support.settings({"spark.sql.adaptive.enabled": False}):
         plan = plan_of(decode(encode(documents((1, "a b")), vocabulary), vocabulary))
-    assert plan.count("Exchange hashpartitioning") == 2 and "Bucketed: true" in plan and "BroadcastHashJoin" in plan
+    assert plan.count("Exchange hashpartitioning") == 2 and "Bucketed: true" in plan
 
 
 def test_any_ids_decode_as_the_tokenizer_decodes_them(vocabulary):
