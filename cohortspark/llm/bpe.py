@@ -38,14 +38,14 @@ from cohortspark.llm.vocabulary import Vocabulary, encode_words, split_words
 from cohortspark.session import parallelism
 from cohortspark.workspace import materialize_bucketed
 
-# ``letters`` and ``lengths`` hold the distinct words in the order of their hashes. ``ranks`` spells the texts in
-# frequency ranks, which compress well, and ``positions`` gives each rank's place in the list.
+# ``letters`` and ``lengths`` hold the distinct words in the order of their hashes. ``ranks`` spells the texts, chunk by
+# chunk, in frequency ranks, which compress well, and ``positions`` gives each rank's place in the list.
 _BLOCKS = (
-    "doc_ids array<long>, word_counts array<int>, ranks binary, positions binary, "
+    "doc_ids array<long>, word_counts array<array<int>>, ranks array<binary>, positions binary, "
     "distinct_words int, lengths binary, letters binary"
 )
 _QUESTIONS = "bucket int, block long, position int, lengths array<int>, letters binary"
-_ANSWERS = "block long, position int, counts array<int>, ids array<int>"
+_ANSWERS = "block long, position int, counts array<int>, ids binary"
 # Rows of several megabytes that are compressed already.
 _BLOCK_STORAGE = {"compression": "none", "parquet.enable.dictionary": False, "parquet.page.size.row.check.min": 1}
 
@@ -68,10 +68,12 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = 32 <
     listed = blocks.agg(F.sum("distinct_words")).first()[0] or 0
     buckets = max(math.ceil(listed / _BUCKET_WORDS), 4 * parallelism(spark))
     questions = map_batches(blocks.select("block", "lengths", "letters"), partial(_ask, buckets=buckets), _QUESTIONS)
-    answer = partial(_answer, tokenizer=spark.sparkContext.broadcast(vocabulary.tokenizer))
+    id_type = np.min_scalar_type(max(vocabulary.tokenizer.get_vocab().values()))
+    answer = partial(_answer, tokenizer=spark.sparkContext.broadcast(vocabulary.tokenizer), id_type=id_type)
     answers = map_groups(questions.groupBy("bucket"), answer, _ANSWERS)
     texts = blocks.select("block", "doc_ids", "word_counts", "ranks", "positions")
-    return map_cogroups(texts.groupBy("block"), answers.groupBy("block"), _join_ids, "doc_id long, ids array<int>")
+    join = partial(_join_ids, id_type=id_type)
+    return map_cogroups(texts.groupBy("block"), answers.groupBy("block"), join, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -94,17 +96,15 @@ def _split_into_blocks(batches: Batches, breaks: np.ndarray, block_bytes: int) -
 
 
 def _block(chunks: list[pa.RecordBatch], breaks: np.ndarray) -> tuple:
-    words, word_counts = zip(*(split_words(chunk["text"], breaks) for chunk in chunks))
-    # One word beyond the last text keeps the list from being empty.
-    coded = pc.dictionary_encode(pa.chunked_array([*words, [b" "]], pa.large_binary())).combine_chunks()
-    codes, distinct = coded.indices.to_numpy(), coded.dictionary
-    by_frequency, by_hash = np.argsort(-np.bincount(codes)), np.argsort(_hashes(distinct))
+    distinct, codes, word_counts = _coded_words(chunks, breaks)
+    frequencies = sum(np.bincount(part, minlength=len(distinct)) for part in codes)
+    by_frequency, by_hash = np.argsort(-frequencies), np.argsort(_hashes(distinct))
     ranks, positions = np.argsort(by_frequency).astype(np.int32), np.argsort(by_hash).astype(np.int32)
     letters, offsets = bytes_and_offsets(distinct.take(by_hash))
     return (
         [doc for chunk in chunks for doc in chunk["doc_id"].to_pylist()],
-        np.concatenate(word_counts).astype(np.int32),
-        squeeze(ranks[codes]),
+        word_counts,
+        [squeeze(ranks[part]) for part in codes],
         squeeze(positions[by_frequency]),
         len(distinct),
         squeeze(np.diff(offsets).astype(np.int32)),
@@ -112,6 +112,16 @@ def _block(chunks: list[pa.RecordBatch], breaks: np.ndarray) -> tuple:
     )
 
 
+def _coded_words(chunks: list[pa.RecordBatch], breaks: np.ndarray) -> tuple[pa.Array, list, list]:
+    """The distinct words, and for each chunk the codes of its words and how many of them each text has."""
+    words, word_counts = zip(*(split_words(chunk["text"], breaks) for chunk in chunks))
+    # One word beyond the last text keeps the list from being empty.
+    coded = pc.dictionary_encode(pa.chunked_array([*words, [b" "]], pa.large_binary()))
+    parts = (part.indices.to_numpy() for part in coded.chunks if len(part))
+    codes = [next(parts) if len(part) else np.zeros(0, np.int32) for part in words]
+    return coded.chunks[-1].dictionary, codes, [counts.astype(np.int32) for counts in word_counts]
+
+
 def _hashes(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh32_intdigest, words.to_numpy(zero_copy_only=False)), np.int64, len(words))
 
@@ -129,28 +139,28 @@ def _ask(batches: Batches, buckets: int) -> Iterator[Columns]:
             yield targets[firsts], np.full(len(firsts), block.as_py()), firsts, *stretches
 
 
-def _answer(questions: pa.Table, tokenizer: Broadcast) -> Iterator[Columns]:
+def _answer(questions: pa.Table, tokenizer: Broadcast, id_type: np.dtype) -> Iterator[Columns]:
     """Encode the distinct words of one bucket, and give every stretch the ids of its words."""
     (asked,) = questions.combine_chunks().to_batches()
     words = binary_array(bytes_and_offsets(asked["letters"])[0], offsets_of(asked["lengths"].flatten().to_numpy()))
     coded = pc.dictionary_encode(words)
     ids = encode_words(tokenizer.value, coded.dictionary).take(coded.indices)
     counts, bounds = ids.value_lengths().to_numpy(), offsets_of(asked["lengths"].value_lengths().to_numpy())
-    stretches = list_array(counts, bounds), list_array(ids.flatten(), offsets_of(counts)[bounds])
+    packed = ids.flatten().to_numpy().astype(id_type).view(np.uint8)
+    stretches = list_array(counts, bounds), binary_array(packed, offsets_of(counts)[bounds] * id_type.itemsize)
     yield asked["block"], asked["position"], *stretches
 
 
-def _join_ids(block: pa.Table, answers: pa.Table) -> Iterator[Columns]:
-    answers = answers.sort_by("position")
-    counts, ids = (answers[name].combine_chunks().flatten().to_numpy() for name in ("counts", "ids"))
+def _join_ids(block: pa.Table, answers: pa.Table, id_type: np.dtype) -> Iterator[Columns]:
+    (answered,) = answers.sort_by("position").combine_chunks().to_batches()
+    ids, counts = bytes_and_offsets(answered["ids"])[0].view(id_type), answered["counts"].flatten().to_numpy()
     ids_by_rank = list_array(ids, offsets_of(counts)).take(unsqueeze(block["positions"][0].as_py(), np.int32))
-    ranks = unsqueeze(block["ranks"][0].as_py(), np.int32)
-    word_counts = block["word_counts"][0].values.to_numpy()
-    first_words = offsets_of(word_counts)
-    for start, end in portions(word_counts, _CHUNK_BYTES // 4):
-        words = ids_by_rank.take(ranks[first_words[start] : first_words[end]])
-        bounds = words.offsets.to_numpy()[first_words[start : end + 1] - first_words[start]]
-        yield block["doc_ids"][0].values[start:end], list_array(words.flatten(), bounds)
+    doc_ids = block["doc_ids"][0].values
+    for word_counts, ranks in zip(block["word_counts"][0].values, block["ranks"][0].values):
+        words = ids_by_rank.take(unsqueeze(ranks.as_py(), np.int32))
+        bounds = offsets_of(words.value_lengths().to_numpy())[offsets_of(word_counts.values.to_numpy())]
+        yield doc_ids[: len(word_counts)], list_array(words.flatten(), bounds)
+        doc_ids = doc_ids[len(word_counts) :]
 
 
 def _join_pieces(batches: Batches, pieces: Broadcast) -> Iterator[Columns]:

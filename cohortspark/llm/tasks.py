@@ -18,7 +18,7 @@ Columns = Sequence
 def map_batches(table: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: StructType | str) -> DataFrame:
     """Let ``work`` turn the batches of each partition into batches of the result."""
     schema, arrow = _schemas(schema)
-    return table.mapInArrow(lambda batches: (_batch(columns, arrow) for columns in work(batches)), schema)
+    return table.mapInArrow(lambda batches: _batches(work(batches), arrow), schema)
 
 
 def map_groups(groups: GroupedData, work: Callable[[pa.Table], Iterable[Columns]], schema: str) -> DataFrame:
@@ -61,9 +61,12 @@ def _schemas(schema: StructType | str) -> tuple[StructType, pa.Schema]:
     return schema, to_arrow_schema(schema)
 
 
-def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(list(columns), schema=schema)
+def _batches(results: Iterable[Columns], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for columns in results:
+        yield pa.RecordBatch.from_arrays(list(columns), schema=schema)
+    # Workers outlive their tasks, and each would otherwise keep the most memory that it ever used.
+    pa.default_memory_pool().release_unused()
 
 
 def _table(results: Iterable[Columns], schema: pa.Schema) -> pa.Table:
-    return pa.Table.from_batches([_batch(columns, schema) for columns in results], schema)
+    return pa.Table.from_batches(_batches(results, schema), schema)
