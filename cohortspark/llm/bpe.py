@@ -18,9 +18,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
 from cohortspark.llm.arrays import (
     binary_array,
@@ -76,18 +75,25 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = 32 <
     return map_cogroups(texts.groupBy("block"), answers.groupBy("block"), join, "doc_id long, ids array<int>")
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace the column ``ids`` by the ``text`` that it spells; other columns stay, but for an earlier ``text``.
+def decode(ids: Column, vocabulary: Vocabulary) -> Column:
+    """The text that a list of ids spells.
 
     Null and empty lists give the empty text, null and unknown ids are skipped, special tokens are spelled out, and
-    bytes that are no UTF-8 become U+FFFD. The table of pieces, whose size is fixed, is broadcast, and tasks join whole
-    batches of ids to it. That keeps the pieces of a text together and in order, without a row for each token.
+    bytes that are no UTF-8 become U+FFFD. The table of pieces, whose size is fixed, goes to every task, which joins
+    whole batches of ids to it. That keeps the pieces of a text together and in order, without a row for each token.
     """
-    pieces = encoded.sparkSession.sparkContext.broadcast(vocabulary.pieces())
-    others = F.struct(F.lit(0).alias("ids"), encoded.drop("text", "ids")["*"])
-    rows = encoded.select(others.alias("row"), F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("ids"))
-    schema = StructType([rows.schema["row"]]).add("text", StringType())
-    return map_batches(rows, partial(_join_pieces, pieces=pieces), schema).select("row.*", "text").drop("ids")
+    pieces = vocabulary.pieces()
+
+    def join_pieces(lists: pa.Array) -> pa.Array:
+        counts, texts = lists.value_lengths().fill_null(0).to_numpy(), []
+        for start, end in portions(counts, _CHUNK_BYTES):
+            matches = pc.index_in(lists[start:end].flatten(), pieces["id"])
+            data, offsets = bytes_and_offsets(pieces["piece"].take(matches).fill_null(b""))
+            spelled = binary_array(data, offsets[offsets_of(counts[start:end])])
+            texts += [text.decode(errors="replace") for text in spelled.to_pylist()]
+        return pa.array(texts, pa.string())
+
+    return F.arrow_udf(join_pieces, "string")(ids.cast("array<int>"))
 
 
 def _split_into_blocks(batches: Batches, breaks: np.ndarray, block_bytes: int) -> Iterator[Columns]:
@@ -161,13 +167,3 @@ def _join_ids(block: pa.Table, answers: pa.Table, id_type: np.dtype) -> Iterator
         bounds = offsets_of(words.value_lengths().to_numpy())[offsets_of(word_counts.values.to_numpy())]
         yield doc_ids[: len(word_counts)], list_array(words.flatten(), bounds)
         doc_ids = doc_ids[len(word_counts) :]
-
-
-def _join_pieces(batches: Batches, pieces: Broadcast) -> Iterator[Columns]:
-    for batch in batches:
-        counts = batch["ids"].value_lengths().to_numpy()
-        for start, end in portions(counts, _CHUNK_BYTES):
-            matches = pc.index_in(batch["ids"][start:end].flatten(), pieces.value["id"])
-            data, offsets = bytes_and_offsets(pieces.value["piece"].take(matches).fill_null(b""))
-            texts = binary_array(data, offsets[offsets_of(counts[start:end])])
-            yield batch["row"][start:end], [text.decode(errors="replace") for text in texts.to_pylist()]

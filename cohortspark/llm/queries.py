@@ -1,5 +1,6 @@
 """Ready-made ``(spark, data_dir)`` queries that apply each corpus operator to a whole table and report on it."""
 
+import hashlib
 import zlib
 
 import numpy as np
@@ -11,8 +12,9 @@ from cohortspark.llm import bpe, packing, sharding, simhash, suffix_dedup, top_k
 from cohortspark.llm.corpus import read_table, text_bytes
 from cohortspark.llm.embedding_dedup import CollisionSearch, near_duplicate_vectors
 from cohortspark.llm.quality import DEFAULT_THRESHOLD, QualityModel
+from cohortspark.llm.tasks import small_batches
 from cohortspark.llm.vocabulary import Vocabulary
-from cohortspark.workspace import new_folder
+from cohortspark.workspace import materialize, new_folder
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS, END_ID = 2048, 0
@@ -72,11 +74,20 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report its number of tokens with digests of both forms."""
-    vocabulary = Vocabulary.load(VOCABULARY_FILE)
-    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
-    measures = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(listed, 256)}
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).withColumns(measures)
-    return bpe.decode(encoded, vocabulary).select("doc_id", *measures, F.sha2("text", 256).alias("decoded_sha256"))
+
+    def digests(texts: pa.Array) -> pa.Array:
+        """Spark runs this in the same call as the decoding, so the texts need not travel back."""
+        return pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for text in texts], pa.string())
+
+    vocabulary, ids = Vocabulary.load(VOCABULARY_FILE), F.col("ids")
+    measures = {
+        "n_tokens": F.size(ids).cast("long"),
+        "ids_sha256": F.sha2(F.array_join(ids.cast("array<string>"), ","), 256),
+        "decoded_sha256": F.arrow_udf(digests, "string")(bpe.decode(ids, vocabulary)),
+    }
+    with small_batches(spark):
+        encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
+        return materialize(encoded.withColumns(measures).drop("ids"), "token-digests")
 
 
 URL_VERDICTS_SQL = f"""

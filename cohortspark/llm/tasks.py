@@ -1,14 +1,16 @@
 """Running a function over the Arrow batches or groups of a table, with the result's schema stated once."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortspark.llm.arrays import portions
+from cohortspark.session import session_settings
 
 Batches = Iterable[pa.RecordBatch]
 # One Arrow array, NumPy array or list for each column of a result.
@@ -35,6 +37,14 @@ def map_cogroups(
     return left.cogroup(right).applyInArrow(lambda first, second: _table(work(first, second), arrow), schema)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Jobs run in this block send Python a few megabytes at a time.
+
+    Spark's usual ten thousand rows, if they are lists of token ids, are held several times over outside the heap.
+    """
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20})
+
+
 def in_chunks(batches: Batches, column: str, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``chunk_bytes`` of a text or binary column at most."""
     for batch in batches:

@@ -2,6 +2,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cohortspark.llm.bpe import decode, encode
 from cohortspark.llm.vocabulary import Vocabulary, encode_words, split_words
@@ -12,6 +13,10 @@ from tests.support import plan_of, rows_of, table
 FRAGMENTS = [*"aZ7'.,<|>é ß中😀\n\t\r\0\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000", "  ", "'s", "'ll", "<|endoftext|>"]
 
 
+def decoded_rows(encoded, vocabulary):
+    return rows_of(encoded.select("doc_id", decode(F.col("ids"), vocabulary)))
+
+
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), min_size=1, max_size=30).map("".join))
 def test_words_encode_as_their_whole_text_does(vocabulary, text):
@@ -27,27 +32,25 @@ def test_odd_rows_make_an_exact_round_trip(vocabulary, block_bytes):
     encoded = encode(documents(*rows), vocabulary, block_bytes)
     expected = [(doc, vocabulary.tokenizer.encode(text or "", add_special_tokens=False).ids) for doc, text in rows]
     assert rows_of(encoded) == expected
-    assert rows_of(decode(encoded, vocabulary)) == [(doc, text or "") for doc, text in rows]
+    assert decoded_rows(encoded, vocabulary) == [(doc, text or "") for doc, text in rows]
 
 
 def test_only_words_and_answers_are_shuffled(vocabulary):
     with support.settings({"spark.sql.adaptive.enabled": False}):
-        plan = plan_of(decode(encode(documents((1, "a b")), vocabulary), vocabulary))
+        plan = plan_of(encode(documents((1, "a b")), vocabulary).select(decode(F.col("ids"), vocabulary)))
     assert plan.count("Exchange hashpartitioning") == 2 and "Bucketed: true" in plan
 
 
 def test_any_ids_decode_as_the_tokenizer_decodes_them(vocabulary):
     lists = [[], [127], [127, 102, 50256, 127], [60_000, 13], list(range(256))]
-    rows = with_clashing_columns(table("n int, ids array<int>", *enumerate(lists), (8, None), (9, [None, 13])))
-    decoded = decode(with_clashing_columns(rows, ["text", "id", "piece", "place"]), vocabulary)
+    rows = with_clashing_columns(table("doc_id int, ids array<int>", *enumerate(lists), (8, None), (9, [None, 13])))
     expected = [vocabulary.tokenizer.decode(ids, skip_special_tokens=False) for ids in lists]
-    assert rows_of(decoded.select("n", "text")) == [*enumerate(expected), (8, ""), (9, ".")]
-    assert rows_of(decoded.select("row", "piece", "`a.b`").distinct()) == [("other",) * 3]
+    assert decoded_rows(rows, vocabulary) == [*enumerate(expected), (8, ""), (9, ".")]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "")]], ids=["no documents", "no words"])
 def test_nothing_to_encode(vocabulary, rows):
-    assert rows_of(decode(encode(documents(*rows), vocabulary), vocabulary)) == rows
+    assert decoded_rows(encode(documents(*rows), vocabulary), vocabulary) == rows
 
 
 def test_a_vocabulary_that_normalises_is_refused():
