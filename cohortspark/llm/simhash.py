@@ -31,6 +31,7 @@ SHINGLE_SEED = 42
 
 # So many comparisons are made in one step, to stay within a core's cache.
 _STEP_PAIRS = 1 << 16
+_VOTES_TOGETHER = 1 << 14
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
@@ -64,7 +65,10 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = zip(*(words[skipped:] for skipped in range(min(shingle_words, len(words)))))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(SHINGLE_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(BITS, np.int64)
+    for start in range(0, len(hashes), _VOTES_TOGETHER):
+        bits = np.unpackbits(hashes[start : start + _VOTES_TOGETHER].view(np.uint8))
+        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
     return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
 
 
@@ -78,14 +82,19 @@ def fingerprint_links(nodes: DataFrame, radius: int, tile_rows: int = 4096, lane
     nodes = materialize(nodes, "fingerprints")
     laned = _in_lanes(nodes, radius, lane_rows).withColumn("ones", F.bit_count("node"))
     tiled = with_tiles(laned, ["lane", "ones"], tile_rows)
-    tiles = tiled.groupBy("lane", "ones", "tile").agg(F.collect_list("node").alias("nodes"))
+    own, other = ["lane", "ones", "tile"], ["lane", "other_ones", "other_tile"]
+    tiles = materialize(tiled.groupBy(own).agg(F.collect_list("node").alias("nodes")), "tiles")
 
-    gaps = tiles.withColumn("gap", F.explode(F.sequence(F.lit(0), F.lit(radius))))
-    lighter = gaps.select("lane", F.col("ones") + F.col("gap"), "gap", "tile", "nodes")
+    # Tiles are paired by name and fetched afterwards, so that the pairs of a crowded lane are shared among tasks.
+    others = tiles.toDF(*other, "others")
+    within_radius = F.explode(F.sequence("other_ones", F.col("other_ones") + radius)).alias("ones")
     pairs = (
-        tiles.join(lighter.toDF("lane", "ones", "gap", "other_tile", "others"), ["lane", "ones"])
-        .where((F.col("gap") > 0) | (F.col("other_tile") <= F.col("tile")))
-        .repartition(parallelism(nodes.sparkSession), "lane", "ones", "gap", "tile", "other_tile")
+        tiles.select(own)
+        .join(others.select(*other, within_radius), ["lane", "ones"])
+        .where((F.col("other_ones") < F.col("ones")) | (F.col("other_tile") <= F.col("tile")))
+        .join(tiles, own)
+        .repartition(parallelism(nodes.sparkSession), *other)
+        .join(others, other)
     )
     return map_batches(pairs.select("nodes", "others"), partial(_compare_tiles, radius=radius), "node long, root long")
 
