@@ -1,7 +1,7 @@
 """Connected components of a graph whose edges are a table, in DataFrame operations alone.
 
 The method is that of alternating large and small stars (Kiveris et al., "Connected Components in MapReduce and
-Beyond", 2014). It never holds more edges than it was given, and a long chain takes logarithmically many rounds.
+Beyond", 2014). It never holds more edges than it was given, and a long chain takes logarithmically many steps.
 A node's neighbours are only ever reduced to their minimum, so no task has to hold them.
 """
 

@@ -124,9 +124,12 @@ def _search_shard(queries: pa.Table, candidates: pa.Table, k: int, block_dimensi
     # In the order of their ids, a later candidate has to beat a score and not just equal it.
     candidates = candidates.sort_by("vec_id")
     ids, vectors = candidates["vec_id"].to_numpy(), padded_matrix(candidates["vector"], width)
+    query_ids, query_vectors = queries["query_id"].to_numpy(), padded_matrix(queries["query_vector"], width)
+    # With the heaviest dimensions first, the mass that remains falls fastest.
+    heaviest_first = np.argsort(-np.linalg.norm(vectors, axis=0) * np.linalg.norm(query_vectors, axis=0))
+    vectors, query_vectors = vectors[:, heaviest_first], query_vectors[:, heaviest_first]
     tiles = [Tile.of(ids[part], vectors[part], block_dimensions) for part in _growing_tiles(len(ids))]
 
-    query_ids, query_vectors = queries["query_id"].to_numpy(), padded_matrix(queries["query_vector"], width)
     best_ids, best = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), _NO_SCORE)
     for start in range(0, len(queries), _QUERIES_TOGETHER):
         part = slice(start, start + _QUERIES_TOGETHER)
