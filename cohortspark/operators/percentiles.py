@@ -1,18 +1,24 @@
 """Percentiles on the scale 0 to 100, exact or estimated."""
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.names import Names, as_list, col, cols, require_columns
 from cohortspark.operators.ranking import running_counts
 from cohortspark.operators.reshape import finite_values
-from cohortspark.operators.skew import for_sketching
+from cohortspark.operators.skew import salt
+from cohortspark.session import parallelism
 from cohortspark.workspace import small_table
 
 DEFAULT_PERCENTILES = (1, 2, 10, 25, 50)
 
+# A KLL sketch of size k misjudges a rank by at most 2.296 / k^0.9723.
+_KLL_ERROR, _KLL_ERROR_POWER, _LARGEST_KLL = 2.296, 0.9723, 65_535
+
 
 def column_percentiles(
     table: DataFrame, columns: Names, percentiles: Sequence[float] = DEFAULT_PERCENTILES
@@ -60,22 +66,42 @@ def approximate_percentiles(
 ) -> DataFrame:
     """Per group and percentile, ``n_values`` and an ``estimate`` whose rank is off by ``rank_error`` at most.
 
-    Each task sends one small sketch per group, so nothing is ordered and no group is too large.
+    That holds with a probability of 99%; see :func:`sketched_quantiles`.
     """
     _check(percentiles)
     groups = cols(require_columns(table, by))
-    sketch = F.percentile_approx(col(column), [share / 100 for share in percentiles], round(1 / rank_error))
     return (
-        for_sketching(table.select(*groups, col(column)))
-        .groupBy(*groups)
-        .agg(F.count(col(column)).alias("n_values"), sketch.alias("estimate"))
-        .where(F.col("n_values") > 0)
+        sketched_quantiles(table, column, by, [share / 100 for share in percentiles], rank_error)
         .withColumn("percentile", F.lit(list(percentiles)))
         .select(*groups, "n_values", F.inline(F.arrays_zip("percentile", "estimate")))
         .select(*groups, "percentile", "n_values", "estimate")
     )
 
 
+def sketched_quantiles(
+    table: DataFrame, column: str, by: Names, shares: Sequence[float], rank_error: float
+) -> DataFrame:
+    """For each group with values, ``n_values`` and the list ``estimate`` of its quantiles at the ``shares``.
+
+    Each task of the scan sends one KLL sketch per group, and these are merged in two levels. So nothing is ordered,
+    and neither a group nor the number of tasks can be too large.
+    """
+    groups, value = cols(require_columns(table, by)), col(column).cast("double")
+    size = min(math.ceil((_KLL_ERROR / rank_error) ** (1 / _KLL_ERROR_POWER)), _LARGEST_KLL)
+    lane = salt(parallelism(table.sparkSession))
+    return (
+        table.select(*groups, value.alias("_value"), lane.alias("_lane"))
+        .dropna(subset="_value")
+        .groupBy(*groups, "_lane")
+        .agg(F.count("*").alias("n_values"), F.kll_sketch_agg_double("_value", size).alias("_sketch"))
+        .groupBy(*groups)
+        .agg(F.sum("n_values").alias("n_values"), F.kll_merge_agg_double("_sketch", size).alias("_sketch"))
+        .where(F.col("n_values") > 0)
+        .withColumn("estimate", F.kll_sketch_get_quantile_double("_sketch", F.lit(np.array(shares))))
+        .drop("_sketch")
+    )
+
+
 def _check(percentiles: Sequence[float]) -> None:
     if not percentiles or not all(0 <= percentile <= 100 for percentile in percentiles):
         raise ValueError(f"Expected percentiles between 0 and 100, got {percentiles}")

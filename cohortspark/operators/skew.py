@@ -53,11 +53,6 @@ def salt(choices: Column | int) -> Column:
     return F.pmod(F.spark_partition_id(), choices)
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """The rows in fewer, longer tasks. One task merges all quantile sketches, so there must not be millions."""
-    return rows.coalesce(parallelism(rows.sparkSession))
-
-
 @dataclass(frozen=True)
 class Slices:
     """Ranges of a number or time, numbered 0 to ``last``, that hold about equally many rows."""
@@ -78,7 +73,9 @@ class Slices:
             number = finite_or_null(col(column).cast("double"))
         sample = rows.select(number.alias("number"))
         count = _slice_count(rows)
-        cuts = for_sketching(sample).approxQuantile("number", [step / count for step in range(1, count)], 0.5 / count)
+        # One task merges the sketches of all others, so the sample is first gathered from the scan's many tasks.
+        gathered = sample.repartition(parallelism(rows.sparkSession))
+        cuts = gathered.approxQuantile("number", [step / count for step in range(1, count)], 0.5 / count)
         if is_time:
             cuts = [(EPOCH + timedelta(seconds=cut)).isoformat() for cut in cuts]
         return cls(literal_array(cuts, "timestamp_ntz" if is_time else "double"), len(cuts))

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from cohortspark.functions.lookup import literal_array
 from cohortspark.functions.names import col, cols, require_columns
 from cohortspark.operators.joins import merge
+from cohortspark.operators.percentiles import sketched_quantiles
 from cohortspark.operators.ranking import running_counts
 from cohortspark.operators.reshape import finite_values
 from cohortspark.operators.scaling import Scaler
-from cohortspark.operators.skew import for_sketching
 from cohortspark.workspace import materialize
 
 # Up to this many ranks (16 bytes each) are broadcast, over all columns together.
@@ -54,7 +54,9 @@ def approximate_spearman(table: DataFrame, columns: Sequence[str], resolution: i
     """
     values = _numbered_doubles(table, columns)
     shares = [(step + 0.5) / resolution for step in range(resolution)]
-    sketches = for_sketching(values).approxQuantile(values.columns, shares, 0.25 / resolution)
+    found = sketched_quantiles(finite_values(values, values.columns), "value", "feature", shares, 0.25 / resolution)
+    by_name = dict(found.select("feature", "estimate").collect())
+    sketches = [by_name.get(name, []) for name in values.columns]
     bins = [f"{name}_bin" for name in values.columns]
     edges, ranks = [], []
     for name, quantiles in zip(bins, sketches):
