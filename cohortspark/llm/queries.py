@@ -148,23 +148,21 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
-def document_pieces(documents: DataFrame) -> DataFrame:
-    return packing.cut_pieces(bpe.encode(documents, Vocabulary.load(VOCABULARY_FILE)), SEQUENCE_TOKENS, END_ID)
-
-
-def ids_checksum() -> Column:
-    """The CRC-32 of a row's ``ids`` as little-endian unsigned 32-bit numbers."""
+def pack_documents(documents: DataFrame, keep_ids: bool) -> DataFrame:
+    """Encode, cut and pack documents. ``ids_crc32`` is over a piece's ids as little-endian unsigned 32-bit numbers."""
 
     def checksums(lists: pa.Array) -> pa.Array:
         return pa.array([zlib.crc32(np.asarray(ids.values, "<u4")) for ids in lists], pa.int64())
 
-    return F.arrow_udf(checksums, "long")("ids")
+    with small_batches(documents.sparkSession):
+        pieces = packing.cut_pieces(bpe.encode(documents, Vocabulary.load(VOCABULARY_FILE)), SEQUENCE_TOKENS, END_ID)
+        pieces = pieces.withColumn("ids_crc32", F.arrow_udf(checksums, "long")("ids"))
+        return packing.pack(pieces if keep_ids else pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences, with a checksum of its ids."""
-    pieces = document_pieces(read_table(spark, data_dir, "documents"))
-    return packing.pack(pieces.withColumn("ids_crc32", ids_checksum()).drop("ids"), SEQUENCE_TOKENS)
+    return pack_documents(read_table(spark, data_dir, "documents"), keep_ids=False)
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
