@@ -35,8 +35,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each piece of a document, with its ids and its place. Null and empty texts are just the end id."""
-    pieces = queries.document_pieces(docs).withColumn("ids_crc32", queries.ids_checksum())
-    packed = packing.pack(pieces, queries.SEQUENCE_TOKENS)
+    packed = queries.pack_documents(docs, keep_ids=True)
     return packed.select(*packed.drop("ids").columns, "ids")
 
 
