@@ -12,6 +12,8 @@ Encoding a word is dear and most words recur, so each distinct word of the corpu
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ from cohortspark.llm.arrays import (
     unsqueeze,
 )
 from cohortspark.llm.corpus import doc_id, text_bytes
-from cohortspark.llm.tasks import Batches, Columns, in_bundles, in_chunks, map_batches, map_cogroups, map_groups
+from cohortspark.llm.tasks import Batches, Columns, in_bundles, in_chunks, map_batches, map_groups
 from cohortspark.llm.vocabulary import Vocabulary, encode_words, split_words
 from cohortspark.session import parallelism
 from cohortspark.workspace import materialize_bucketed
@@ -50,6 +52,7 @@ _BLOCK_STORAGE = {"compression": "none", "parquet.enable.dictionary": False, "pa
 
 _CHUNK_BYTES = 1 << 20
 _BUCKET_WORDS = 1 << 20
+_HASHED_TOGETHER = 1 << 14
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = 32 << 20) -> DataFrame:
@@ -70,9 +73,10 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = 32 <
     id_type = np.min_scalar_type(max(vocabulary.tokenizer.get_vocab().values()))
     answer = partial(_answer, tokenizer=spark.sparkContext.broadcast(vocabulary.tokenizer), id_type=id_type)
     answers = map_groups(questions.groupBy("bucket"), answer, _ANSWERS)
+    per_block = answers.groupBy("block").agg(F.collect_list(F.struct("position", "counts", "ids")).alias("answers"))
     texts = blocks.select("block", "doc_ids", "word_counts", "ranks", "positions")
-    join = partial(_join_ids, id_type=id_type)
-    return map_cogroups(texts.groupBy("block"), answers.groupBy("block"), join, "doc_id long, ids array<int>")
+    answered = texts.join(per_block, "block", "left").withColumn("answers", F.coalesce("answers", F.array()))
+    return map_batches(answered, partial(_join_ids, id_type=id_type), "doc_id long, ids array<int>")
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -96,21 +100,41 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     return F.arrow_udf(join_pieces, "string")(ids.cast("array<int>"))
 
 
+class _Chunk(NamedTuple):
+    """A few texts, spelled in ``codes`` of their distinct ``words``."""
+
+    doc_ids: list[int | None]
+    word_counts: np.ndarray
+    codes: np.ndarray
+    words: pa.Array
+    nbytes: int
+
+
 def _split_into_blocks(batches: Batches, breaks: np.ndarray, block_bytes: int) -> Iterator[Columns]:
-    for chunks in in_bundles(in_chunks(batches, "text", min(_CHUNK_BYTES, block_bytes)), block_bytes):
-        yield [[value] for value in _block(chunks, breaks)]
+    chunks = (_split(texts, breaks) for texts in in_chunks(batches, "text", min(_CHUNK_BYTES, block_bytes)))
+    for bundle in in_bundles(chunks, block_bytes):
+        yield [[value] for value in _block(bundle)]
+
+
+def _split(texts: pa.RecordBatch, breaks: np.ndarray) -> _Chunk:
+    words, word_counts = split_words(texts["text"], breaks)
+    coded = pc.dictionary_encode(words)
+    codes = coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary)))
+    return _Chunk(texts["doc_id"].to_pylist(), word_counts.astype(np.int32), codes, coded.dictionary, texts.nbytes)
 
 
-def _block(chunks: list[pa.RecordBatch], breaks: np.ndarray) -> tuple:
-    distinct, codes, word_counts = _coded_words(chunks, breaks)
-    frequencies = sum(np.bincount(part, minlength=len(distinct)) for part in codes)
+def _block(chunks: list[_Chunk]) -> tuple:
+    merged = pc.dictionary_encode(pa.concat_arrays([chunk.words for chunk in chunks]))
+    distinct, codes = merged.dictionary, merged.indices.to_numpy()
+    frequencies = np.bincount(codes, np.concatenate([np.bincount(chunk.codes) for chunk in chunks]))
     by_frequency, by_hash = np.argsort(-frequencies), np.argsort(_hashes(distinct))
     ranks, positions = np.argsort(by_frequency).astype(np.int32), np.argsort(by_hash).astype(np.int32)
+    ranks_by_chunk = np.split(ranks[codes], np.cumsum([len(chunk.words) for chunk in chunks]))
     letters, offsets = bytes_and_offsets(distinct.take(by_hash))
     return (
-        [doc for chunk in chunks for doc in chunk["doc_id"].to_pylist()],
-        word_counts,
-        [squeeze(ranks[part]) for part in codes],
+        [doc for chunk in chunks for doc in chunk.doc_ids],
+        [chunk.word_counts for chunk in chunks],
+        [squeeze(own_ranks[chunk.codes]) for chunk, own_ranks in zip(chunks, ranks_by_chunk)],
         squeeze(positions[by_frequency]),
         len(distinct),
         squeeze(np.diff(offsets).astype(np.int32)),
@@ -118,18 +142,10 @@ def _block(chunks: list[pa.RecordBatch], breaks: np.ndarray) -> tuple:
     )
 
 
-def _coded_words(chunks: list[pa.RecordBatch], breaks: np.ndarray) -> tuple[pa.Array, list, list]:
-    """The distinct words, and for each chunk the codes of its words and how many of them each text has."""
-    words, word_counts = zip(*(split_words(chunk["text"], breaks) for chunk in chunks))
-    # One word beyond the last text keeps the list from being empty.
-    coded = pc.dictionary_encode(pa.chunked_array([*words, [b" "]], pa.large_binary()))
-    parts = (part.indices.to_numpy() for part in coded.chunks if len(part))
-    codes = [next(parts) if len(part) else np.zeros(0, np.int32) for part in words]
-    return coded.chunks[-1].dictionary, codes, [counts.astype(np.int32) for counts in word_counts]
-
-
 def _hashes(words: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh32_intdigest, words.to_numpy(zero_copy_only=False)), np.int64, len(words))
+    parts = (words[start : start + _HASHED_TOGETHER] for start in range(0, len(words), _HASHED_TOGETHER))
+    spelled = chain.from_iterable(part.to_numpy(zero_copy_only=False) for part in parts)
+    return np.fromiter(map(xxhash.xxh32_intdigest, spelled), np.int64, len(words))
 
 
 def _ask(batches: Batches, buckets: int) -> Iterator[Columns]:
@@ -157,13 +173,14 @@ def _answer(questions: pa.Table, tokenizer: Broadcast, id_type: np.dtype) -> Ite
     yield asked["block"], asked["position"], *stretches
 
 
-def _join_ids(block: pa.Table, answers: pa.Table, id_type: np.dtype) -> Iterator[Columns]:
-    (answered,) = answers.sort_by("position").combine_chunks().to_batches()
-    ids, counts = bytes_and_offsets(answered["ids"])[0].view(id_type), answered["counts"].flatten().to_numpy()
-    ids_by_rank = list_array(ids, offsets_of(counts)).take(unsqueeze(block["positions"][0].as_py(), np.int32))
-    doc_ids = block["doc_ids"][0].values
-    for word_counts, ranks in zip(block["word_counts"][0].values, block["ranks"][0].values):
-        words = ids_by_rank.take(unsqueeze(ranks.as_py(), np.int32))
-        bounds = offsets_of(words.value_lengths().to_numpy())[offsets_of(word_counts.values.to_numpy())]
-        yield doc_ids[: len(word_counts)], list_array(words.flatten(), bounds)
-        doc_ids = doc_ids[len(word_counts) :]
+def _join_ids(blocks: Batches, id_type: np.dtype) -> Iterator[Columns]:
+    for block in chain.from_iterable(batch.to_struct_array() for batch in blocks):
+        answers = block["answers"].values.sort(by="position")
+        ids, counts = bytes_and_offsets(answers.field("ids"))[0].view(id_type), answers.field("counts").flatten()
+        positions = unsqueeze(block["positions"].as_py(), np.int32)
+        ids_by_rank, doc_ids = list_array(ids, offsets_of(counts.to_numpy())).take(positions), block["doc_ids"].values
+        for word_counts, ranks in zip(block["word_counts"].values, block["ranks"].values):
+            words = ids_by_rank.take(unsqueeze(ranks.as_py(), np.int32))
+            bounds = offsets_of(words.value_lengths().to_numpy())[offsets_of(word_counts.values.to_numpy())]
+            yield doc_ids[: len(word_counts)], list_array(words.flatten(), bounds)
+            doc_ids = doc_ids[len(word_counts) :]

@@ -1,5 +1,7 @@
 """Running a function over the Arrow batches or groups of a table, with the result's schema stated once."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
 
@@ -52,8 +54,8 @@ def in_chunks(batches: Batches, column: str, chunk_bytes: int) -> Iterator[pa.Re
             yield batch.slice(start, end - start)
 
 
-def in_bundles(batches: Batches, bundle_bytes: int) -> Iterator[list[pa.RecordBatch]]:
-    """Consecutive batches, gathered until they hold ``bundle_bytes``."""
+def in_bundles(batches: Iterable, bundle_bytes: int) -> Iterator[list]:
+    """Consecutive batches, gathered until their ``nbytes`` add up to ``bundle_bytes``."""
     bundle, size = [], 0
     for batch in batches:
         bundle.append(batch)
@@ -74,8 +76,14 @@ def _schemas(schema: StructType | str) -> tuple[StructType, pa.Schema]:
 def _batches(results: Iterable[Columns], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for columns in results:
         yield pa.RecordBatch.from_arrays(list(columns), schema=schema)
-    # Workers outlive their tasks, and each would otherwise keep the most memory that it ever used.
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and each would otherwise keep the most memory that it ever used."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
 
 
 def _table(results: Iterable[Columns], schema: pa.Schema) -> pa.Table:
