@@ -39,14 +39,16 @@ from cohortspark.llm.vocabulary import Vocabulary, encode_words, split_words
 from cohortspark.session import parallelism
 from cohortspark.workspace import materialize_bucketed
 
-# ``letters`` and ``lengths`` hold the distinct words in the order of their hashes. ``ranks`` spells the texts, chunk by
-# chunk, in frequency ranks, which compress well, and ``positions`` gives each rank's place in the list.
+# ``words`` lists the distinct words in the order of their hashes. ``ranks`` spells the texts, chunk by chunk, in
+# frequency ranks, which compress well, and ``positions`` gives each rank's place in the list.
 _BLOCKS = (
     "doc_ids array<long>, word_counts array<array<int>>, ranks array<binary>, positions binary, "
-    "distinct_words int, lengths binary, letters binary"
+    "distinct_words int, words binary"
 )
-_QUESTIONS = "bucket int, block long, position int, lengths array<int>, letters binary"
-_ANSWERS = "block long, position int, counts array<int>, ids binary"
+_QUESTIONS = "bucket int, block long, position int, words binary"
+_ANSWERS = "block long, position int, ids binary"
+# In a list, a word ends with this byte, which UTF-8 never uses, and its ids with the greatest number of their type.
+_WORD_END = 0xFF
 # Rows of several megabytes that are compressed already.
 _BLOCK_STORAGE = {"compression": "none", "parquet.enable.dictionary": False, "parquet.page.size.row.check.min": 1}
 
@@ -55,7 +57,7 @@ _BUCKET_WORDS = 1 << 20
 _HASHED_TOGETHER = 1 << 14
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = 32 << 20) -> DataFrame:
+def encode(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = 16 << 20) -> DataFrame:
     """``doc_id`` and ``ids`` for every row, exactly as the tokenizer encodes the whole text without additions.
 
     Null and empty texts have no ids, the text of a special token becomes that token, and nothing is truncated.
@@ -63,17 +65,18 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = 32 <
     """
     spark = documents.sparkSession
     split = partial(_split_into_blocks, breaks=vocabulary.word_breaks(), block_bytes=block_bytes)
-    blocks = map_batches(documents.select(doc_id(), text_bytes()), split, _BLOCKS)
+    valid = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    blocks = map_batches(valid.select(doc_id(), text_bytes()), split, _BLOCKS)
     numbered = blocks.withColumn("block", F.monotonically_increasing_id())
     blocks = materialize_bucketed(numbered, "words", "block", parallelism(spark), **_BLOCK_STORAGE)
 
     listed = blocks.agg(F.sum("distinct_words")).first()[0] or 0
     buckets = max(math.ceil(listed / _BUCKET_WORDS), 4 * parallelism(spark))
-    questions = map_batches(blocks.select("block", "lengths", "letters"), partial(_ask, buckets=buckets), _QUESTIONS)
+    questions = map_batches(blocks.select("block", "words"), partial(_ask, buckets=buckets), _QUESTIONS)
     id_type = np.min_scalar_type(max(vocabulary.tokenizer.get_vocab().values()))
     answer = partial(_answer, tokenizer=spark.sparkContext.broadcast(vocabulary.tokenizer), id_type=id_type)
     answers = map_groups(questions.groupBy("bucket"), answer, _ANSWERS)
-    per_block = answers.groupBy("block").agg(F.collect_list(F.struct("position", "counts", "ids")).alias("answers"))
+    per_block = answers.groupBy("block").agg(F.collect_list(F.struct("position", "ids")).alias("answers"))
     texts = blocks.select("block", "doc_ids", "word_counts", "ranks", "positions")
     answered = texts.join(per_block, "block", "left").withColumn("answers", F.coalesce("answers", F.array()))
     return map_batches(answered, partial(_join_ids, id_type=id_type), "doc_id long, ids array<int>")
@@ -125,20 +128,19 @@ def _split(texts: pa.RecordBatch, breaks: np.ndarray) -> _Chunk:
 
 def _block(chunks: list[_Chunk]) -> tuple:
     merged = pc.dictionary_encode(pa.concat_arrays([chunk.words for chunk in chunks]))
-    distinct, codes = merged.dictionary, merged.indices.to_numpy()
+    distinct = binary_array(*_with_ends(*bytes_and_offsets(merged.dictionary), _WORD_END))
+    codes = merged.indices.to_numpy()
     frequencies = np.bincount(codes, np.concatenate([np.bincount(chunk.codes) for chunk in chunks]))
     by_frequency, by_hash = np.argsort(-frequencies), np.argsort(_hashes(distinct))
     ranks, positions = np.argsort(by_frequency).astype(np.int32), np.argsort(by_hash).astype(np.int32)
     ranks_by_chunk = np.split(ranks[codes], np.cumsum([len(chunk.words) for chunk in chunks]))
-    letters, offsets = bytes_and_offsets(distinct.take(by_hash))
     return (
         [doc for chunk in chunks for doc in chunk.doc_ids],
         [chunk.word_counts for chunk in chunks],
         [squeeze(own_ranks[chunk.codes]) for chunk, own_ranks in zip(chunks, ranks_by_chunk)],
         squeeze(positions[by_frequency]),
         len(distinct),
-        squeeze(np.diff(offsets).astype(np.int32)),
-        squeeze(letters),
+        squeeze(bytes_and_offsets(distinct.take(by_hash))[0]),
     )
 
 
@@ -148,37 +150,47 @@ def _hashes(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh32_intdigest, spelled), np.int64, len(words))
 
 
+def _with_ends(values: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pieces laid end to end, now each followed by ``end``, and their new offsets."""
+    return np.insert(values, offsets[1:], end), offsets + np.arange(len(offsets))
+
+
+def _offsets_by_ends(values: np.ndarray, end: int) -> np.ndarray:
+    return np.append(0, np.flatnonzero(values == end) + 1)
+
+
 def _ask(batches: Batches, buckets: int) -> Iterator[Columns]:
     """Cut each block's list of words into one stretch for each bucket."""
     for batch in batches:
-        for block, lengths, letters in zip(*batch.columns):
-            lengths, letters = unsqueeze(lengths.as_py(), np.int32), unsqueeze(letters.as_py(), np.uint8)
-            offsets = offsets_of(lengths)
+        for block, words in zip(*batch.columns):
+            letters = unsqueeze(words.as_py(), np.uint8)
+            offsets = _offsets_by_ends(letters, _WORD_END)
             targets = _hashes(binary_array(letters, offsets)) * buckets >> 32
             bounds = run_offsets(targets)
             firsts = bounds[:-1]
-            stretches = list_array(lengths, bounds), binary_array(letters, offsets[bounds])
-            yield targets[firsts], np.full(len(firsts), block.as_py()), firsts, *stretches
+            yield targets[firsts], np.full(len(firsts), block.as_py()), firsts, binary_array(letters, offsets[bounds])
 
 
 def _answer(questions: pa.Table, tokenizer: Broadcast, id_type: np.dtype) -> Iterator[Columns]:
     """Encode the distinct words of one bucket, and give every stretch the ids of its words."""
     (asked,) = questions.combine_chunks().to_batches()
-    words = binary_array(bytes_and_offsets(asked["letters"])[0], offsets_of(asked["lengths"].flatten().to_numpy()))
-    coded = pc.dictionary_encode(words)
-    ids = encode_words(tokenizer.value, coded.dictionary).take(coded.indices)
-    counts, bounds = ids.value_lengths().to_numpy(), offsets_of(asked["lengths"].value_lengths().to_numpy())
-    packed = ids.flatten().to_numpy().astype(id_type).view(np.uint8)
-    stretches = list_array(counts, bounds), binary_array(packed, offsets_of(counts)[bounds] * id_type.itemsize)
-    yield asked["block"], asked["position"], *stretches
+    letters, stretches = bytes_and_offsets(asked["words"])
+    offsets = _offsets_by_ends(letters, _WORD_END)
+    coded = pc.dictionary_encode(binary_array(letters, offsets))
+    encoded = encode_words(tokenizer.value, pc.binary_slice(coded.dictionary, 0, -1))
+    ended = _with_ends(encoded.values.to_numpy().astype(id_type), encoded.offsets.to_numpy(), np.iinfo(id_type).max)
+    ids = list_array(*ended).take(coded.indices)
+    bounds = ids.offsets.to_numpy()[np.searchsorted(offsets, stretches)] * id_type.itemsize
+    yield asked["block"], asked["position"], binary_array(ids.values.to_numpy().view(np.uint8), bounds)
 
 
 def _join_ids(blocks: Batches, id_type: np.dtype) -> Iterator[Columns]:
     for block in chain.from_iterable(batch.to_struct_array() for batch in blocks):
-        answers = block["answers"].values.sort(by="position")
-        ids, counts = bytes_and_offsets(answers.field("ids"))[0].view(id_type), answers.field("counts").flatten()
-        positions = unsqueeze(block["positions"].as_py(), np.int32)
-        ids_by_rank, doc_ids = list_array(ids, offsets_of(counts.to_numpy())).take(positions), block["doc_ids"].values
+        ended = bytes_and_offsets(block["answers"].values.sort(by="position").field("ids"))[0].view(id_type)
+        offsets = _offsets_by_ends(ended, np.iinfo(id_type).max)
+        ids_by_position = list_array(np.delete(ended, offsets[1:] - 1), offsets - np.arange(len(offsets)))
+        ids_by_rank = ids_by_position.take(unsqueeze(block["positions"].as_py(), np.int32))
+        doc_ids = block["doc_ids"].values
         for word_counts, ranks in zip(block["word_counts"].values, block["ranks"].values):
             words = ids_by_rank.take(unsqueeze(ranks.as_py(), np.int32))
             bounds = offsets_of(words.value_lengths().to_numpy())[offsets_of(word_counts.values.to_numpy())]

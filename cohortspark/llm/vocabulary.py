@@ -90,7 +90,7 @@ def encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     """The ids of each of at least one word."""
     ids, counts = [], []
     for start, end in portions(np.diff(bytes_and_offsets(words)[1]), _ENCODED_TOGETHER):
-        texts = [word.decode(errors="replace") for word in words[start:end].to_pylist()]
+        texts = words[start:end].cast(pa.large_string()).to_pylist()
         encoding = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
         ids.append(np.array(encoding.ids, np.int32))
         counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts)))
