@@ -39,6 +39,7 @@ _CUTS = "spans array<struct<start: int, end: int>>, kept binary"
 _SETTLED = -1
 
 _CHUNK_BYTES = 4 << 20
+_TASKS_PER_PARTITION = 8
 _MAX_CROWDED_ANCHORS = 100_000
 _SAMPLED_SUFFIXES_OF_A_BUCKET = 8192
 _FREEING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -48,11 +49,11 @@ _FREEING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 class SortLayout:
     """How the sort is divided. No result depends on it.
 
-    ``rounds`` each read the texts again and sort their share of the suffixes, so more rounds need less disk.
+    ``sweeps`` each read the texts again and sort their share of the suffixes, so more sweeps need less disk.
     ``bucket_suffixes`` are sorted by a task at a time. A shuffle divides a bucket into ``fan_out`` at most.
     """
 
-    rounds: int = 2
+    sweeps: int = 2
     bucket_suffixes: int = 4 << 20
     fan_out: int = 256
 
@@ -98,26 +99,30 @@ def _repeats(texts: DataFrame, depth: int, layout: SortLayout) -> DataFrame:
     """Stretches, which may overlap, that together cover just the repeats."""
     spark = texts.sparkSession
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = max(math.ceil(total_bytes / layout.rounds / layout.bucket_suffixes), parallelism(spark), 2)
+    buckets = max(math.ceil(total_bytes / layout.sweeps / layout.bucket_suffixes), parallelism(spark), 2)
     shuffles = math.ceil(math.log(buckets, layout.fan_out))
     fan_out = math.ceil(buckets ** (1 / shuffles))
     sorter = _Sorter(depth, layout, _crowded_anchors(texts, depth, layout))
 
-    def sort_round(part: int) -> DataFrame:
+    def sweep(part: int) -> DataFrame:
         parcels = map_batches(texts, partial(sorter.deal_texts, part=part, buckets=fan_out), _PARCELS)
         for done in range(1, shuffles):
-            gathered = _gathered(parcels, tasks_per_bucket=fan_out ** (shuffles - done))
+            gathered = _gathered(parcels, fan_out**done, shares=fan_out ** (shuffles - done))
             parcels = map_batches(gathered, partial(sorter.deal_further, buckets=fan_out ** (done + 1)), _PARCELS)
-        return materialize(map_batches(_gathered(parcels, tasks_per_bucket=1), sorter.sort, _REPEATS), "repeats")
+        gathered = _gathered(parcels, fan_out**shuffles, shares=1)
+        return materialize(map_batches(gathered, sorter.sort, _REPEATS), "repeats")
 
     with session_settings(spark, _FREEING_SHUFFLES):
-        return reduce(DataFrame.union, map(sort_round, range(layout.rounds)))
+        return reduce(DataFrame.union, map(sweep, range(layout.sweeps)))
 
 
-def _gathered(parcels: DataFrame, tasks_per_bucket: int) -> DataFrame:
-    tasks = parallelism(parcels.sparkSession)
-    share = hashed_into(F.col("parcel"), F.when(F.col("bucket") == _SETTLED, tasks * 16).otherwise(tasks_per_bucket))
-    return parcels.repartition(tasks, "bucket", share).sortWithinPartitions("bucket")
+def _gathered(parcels: DataFrame, buckets: int, shares: int) -> DataFrame:
+    """Deal every bucket, in so many shares, to the tasks in turn. Hashing would give some tasks several times more."""
+    bucket, parcel = F.col("bucket"), F.col("parcel")
+    tasks = min(buckets * shares, _TASKS_PER_PARTITION * parallelism(parcels.sparkSession))
+    turn = bucket * shares + hashed_into(parcel, shares) if shares > 1 else bucket
+    task = F.when(bucket == _SETTLED, hashed_into(parcel, tasks)).otherwise(turn % tasks)
+    return parcels.repartitionById(tasks, task.cast("int")).sortWithinPartitions(bucket)
 
 
 def _crowded_anchors(texts: DataFrame, depth: int, layout: SortLayout) -> np.ndarray:
@@ -144,7 +149,7 @@ class _Sorter:
 
     def deal_texts(self, texts: Batches, part: int, buckets: int) -> Iterator[Columns]:
         for chunk in in_chunks(texts, "text", _CHUNK_BYTES):
-            runs, copies = split_off_copies(cut_runs(chunk, self.depth, part, self.layout.rounds))
+            runs, copies = split_off_copies(cut_runs(chunk, self.depth, part, self.layout.sweeps))
             yield self._parcels(scatter_crowded(runs, self.crowded_anchors, self.depth), copies, buckets)
 
     def deal_further(self, parcels: Batches, buckets: int) -> Iterator[Columns]:
@@ -167,7 +172,7 @@ class _Sorter:
             yield later_occurrences(runs, self.depth)
 
     def _parcels(self, runs: pa.RecordBatch, copies: pa.RecordBatch, buckets: int) -> Columns:
-        targets = runs["anchor"].to_numpy() // self.layout.rounds % buckets
+        targets = runs["anchor"].to_numpy() // self.layout.sweeps % buckets
         order = np.argsort(targets, kind="stable")
         runs, targets = runs.take(order), targets[order]
         parcels = {int(targets[start]): to_parcel(runs[start:end]) for start, end in pairwise(run_offsets(targets))}

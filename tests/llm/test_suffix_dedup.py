@@ -57,7 +57,7 @@ def test_a_crowded_anchor_is_scattered():
     assert counts.max() > 100 and max(distinct["bytes_count_distinct"].to_pylist()) <= 50
 
 
-@pytest.mark.parametrize("depth, layout", [(50, SortLayout(1, 400, fan_out=5)), (6, SortLayout(rounds=3))])
+@pytest.mark.parametrize("depth, layout", [(50, SortLayout(1, 400, fan_out=5)), (6, SortLayout(sweeps=3))])
 def test_overlapping_passages_in_any_layout(depth, layout):
     draw, source = random.Random(0), prose(0, 300)
     rows = [(1000 + copy, source[:200]) for copy in range(60)]
