@@ -103,6 +103,8 @@ def _repeats(texts: DataFrame, depth: int, layout: SortLayout) -> DataFrame:
     shuffles = math.ceil(math.log(buckets, layout.fan_out))
     fan_out = math.ceil(buckets ** (1 / shuffles))
     sorter = _Sorter(depth, layout, _crowded_anchors(texts, depth, layout))
+    # Which runs are found to be copies depends on a task's order, and a repeated task must send what it sent before.
+    texts = texts.sortWithinPartitions("doc_id", "checksum")
 
     def sweep(part: int) -> DataFrame:
         parcels = map_batches(texts, partial(sorter.deal_texts, part=part, buckets=fan_out), _PARCELS)
@@ -122,7 +124,7 @@ def _gathered(parcels: DataFrame, buckets: int, shares: int) -> DataFrame:
     tasks = min(buckets * shares, _TASKS_PER_PARTITION * parallelism(parcels.sparkSession))
     turn = bucket * shares + hashed_into(parcel, shares) if shares > 1 else bucket
     task = F.when(bucket == _SETTLED, hashed_into(parcel, tasks)).otherwise(turn % tasks)
-    return parcels.repartitionById(tasks, task.cast("int")).sortWithinPartitions(bucket)
+    return parcels.repartitionById(tasks, task.cast("int")).sortWithinPartitions(bucket, F.xxhash64(parcel))
 
 
 def _crowded_anchors(texts: DataFrame, depth: int, layout: SortLayout) -> np.ndarray:
