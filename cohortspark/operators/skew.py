@@ -26,6 +26,11 @@ _SAMPLED_ROWS_OF_A_HOT_KEY = 256
 _SLICES_PER_TASK = 4
 
 
+def hot_rows(rows: DataFrame) -> int:
+    """From how many rows on a key is hot in this table's session."""
+    return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+
+
 def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on ``keys`` that holds for the rows of hot keys, or None if there are none.
 
@@ -99,19 +104,15 @@ def _hot_keys_in(sample: DataFrame, keys: Sequence[str]) -> Column | None:
     largest = (
         sample.groupBy(key_hash.alias("key"))
         .count()
-        .where(F.col("count") >= _sampling_rate(sample) * _hot_rows(sample))
+        .where(F.col("count") >= _sampling_rate(sample) * hot_rows(sample))
         .orderBy(F.desc("count"))
         .take(_slice_count(sample))
     )
     return key_hash.isin([row.key for row in largest]) if largest else None
 
 
-def _hot_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-
-
 def _sampling_rate(rows: DataFrame) -> float:
-    return min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / _hot_rows(rows))
+    return min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / hot_rows(rows))
 
 
 def _slice_count(rows: DataFrame) -> int:
