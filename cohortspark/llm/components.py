@@ -2,13 +2,15 @@
 
 The method is that of alternating large and small stars (Kiveris et al., "Connected Components in MapReduce and
 Beyond", 2014). It never holds more edges than it was given, and a long chain takes logarithmically many steps.
-A node's neighbours are only ever reduced to their minimum, so no task has to hold them.
+A node's neighbours are only ever reduced to their minimum, so no task has to hold them, and the links of a hub are
+scattered over all tasks when that minimum is joined back.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.operators.joins import merge
+from cohortspark.operators.skew import hot_rows
 from cohortspark.workspace import materialize
 
 
@@ -20,9 +22,11 @@ def component_roots(edges: DataFrame) -> DataFrame:
     one, other = F.col("one"), F.col("other")
     downward = F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
     links = materialize(edges.toDF("one", "other").where(one != other).select(*downward).distinct(), "links")
-    while not _are_stars(links):
-        links = materialize(_small_stars(_large_stars(links)), "links")
-    return links.withColumnRenamed("parent", "root")
+    while True:
+        are_stars, has_hubs = _shape_of(links)
+        if are_stars:
+            return links.withColumnRenamed("parent", "root")
+        links = materialize(_small_stars(_large_stars(links, has_hubs), has_hubs), "links")
 
 
 def with_roots(rows: DataFrame, edges: DataFrame) -> DataFrame:
@@ -37,24 +41,30 @@ def with_component_ids(rooted: DataFrame, id_column: str) -> DataFrame:
     return merge(rooted, smallest, "root", salt_hot_keys=True)
 
 
-def _lowest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("lowest"))
+def _with_lowest_parent(links: DataFrame, of: str, has_hubs: bool) -> DataFrame:
+    """Add ``lowest``, the lowest parent of each link's end ``of``; null if that end has none."""
+    lowest = links.groupBy(F.col("node").alias(of)).agg(F.min("parent").alias("lowest"))
+    return merge(links, lowest, of, match_nulls=False, salt_hot_keys=has_hubs)
 
 
-def _large_stars(links: DataFrame) -> DataFrame:
+def _large_stars(links: DataFrame, has_hubs: bool) -> DataFrame:
     """Hand every node's children to its lowest parent."""
-    above = merge(links, _lowest_parents(links).withColumnRenamed("node", "parent"), "parent")
+    above = _with_lowest_parent(links, "parent", has_hubs)
     return above.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
-def _small_stars(links: DataFrame) -> DataFrame:
+def _small_stars(links: DataFrame, has_hubs: bool) -> DataFrame:
     """Keep only the lowest parent of every node, and hang its other parents on that one."""
+    if has_hubs:
+        links = materialize(links, "links")
     child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    return merge(links, _lowest_parents(links), "node").select(child, "lowest").toDF("node", "parent").distinct()
+    return _with_lowest_parent(links, "node", has_hubs).select(child, "lowest").toDF("node", "parent").distinct()
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a parent has no other link."""
+def _shape_of(links: DataFrame) -> tuple[bool, bool]:
+    """Whether every node that has a parent has no other link, and whether any node has too many links for a task."""
     ends = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
     degrees = ends.groupBy("end").agg(F.max("is_child").alias("is_child"), F.count("*").alias("degree"))
-    return degrees.where((F.col("is_child") == 1) & (F.col("degree") > 1)).isEmpty()
+    is_inner, is_hub = (F.col("is_child") == 1) & (F.col("degree") > 1), F.col("degree") >= hot_rows(links)
+    n_inner, n_hubs = degrees.agg(F.count_if(is_inner), F.count_if(is_hub)).first()
+    return n_inner == 0, n_hubs > 0

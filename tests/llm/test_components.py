@@ -2,14 +2,17 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
-from cohortspark.llm.components import component_roots
+from cohortspark.llm.components import _with_lowest_parent, component_roots
 from cohortspark.llm.tiles import Forest
+from cohortspark.operators.skew import HOT_ROWS_SETTING
 from tests.llm.support import smallest_reachable
-from tests.support import rows_of, table
+from tests.support import rows_of, settings, table
 
 
-def test_chains_stars_and_cycles_get_their_smallest_node():
+def test_chains_stars_and_cycles_get_their_smallest_node(any_skew):
     chain = random.Random(0).sample(range(60), 60)
     edges = [*pairwise(chain), *((900, leaf) for leaf in range(100, 400)), (500, 501), (501, 502), (502, 500)]
     odd = [(7, 7), (None, 3), (600, None), (501, 500)]
@@ -18,6 +21,21 @@ def test_chains_stars_and_cycles_get_their_smallest_node():
     assert found == sorted((node, root) for node, root in expected.items() if node != root)
 
 
+@pytest.mark.parametrize("ends", [("node", "parent"), ("parent", "node")], ids=["many parents", "many children"])
+def test_no_task_gets_the_links_of_a_hub_whole(spark, ends):
+    as_on_a_cluster = {
+        HOT_ROWS_SETTING: 2000,
+        "spark.sql.shuffle.partitions": 16,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    links = spark.range(0, 30_000, numPartitions=16).selectExpr("if(id % 3 = 0, -1, id)", "id + 1").toDF(*ends)
+    with settings(as_on_a_cluster):
+        joined = _with_lowest_parent(links, ends[0], has_hubs=True)
+        per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("lowest")).collect()
+    assert sum(task.n for task in per_task) == 30_000 and max(task.n for task in per_task) < 5000
+
+
 def test_a_forest_connects_what_its_links_connect():
     draw, nodes = np.random.default_rng(0), np.arange(-300, 300, 3)
     links = draw.choice(nodes, (150, 2))
