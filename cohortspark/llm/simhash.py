@@ -4,15 +4,16 @@ Equal fingerprints are merged first, so copies cost nothing. The distinct ones a
 count each. Two fingerprints differ in at least as many bits as their population counts do, so only tiles whose
 counts lie within the radius are paired; each pair is compared in full by exclusive-or and bit counts.
 
-That alone is quadratic, so many fingerprints are first dealt into lanes that are tiled apart. Of ``radius + 1``
-separate bit fields, two close fingerprints agree in at least one; a lane holds those with one value in one field.
-The fields widen as the corpus grows, and no link is lost at any width.
+That alone is quadratic, so many fingerprints are first dealt into lanes that are tiled apart. Of ``radius + k``
+separate bit fields, two close fingerprints agree in at least k; a lane holds those with one value in one choice of k
+fields (Manku et al., "Detecting Near-Duplicates for Web Crawling", 2007). The fields widen as the corpus grows, and k
+rises once they cannot, so that lanes stay small. No link is lost in any of these layouts.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import xxhash
@@ -23,6 +24,7 @@ from cohortspark.llm.components import with_component_ids, with_roots
 from cohortspark.llm.corpus import doc_id, text_bytes
 from cohortspark.llm.tasks import Batches, Columns, map_batches
 from cohortspark.llm.tiles import Forest, with_tiles
+from cohortspark.operators.skew import hot_key_filter
 from cohortspark.session import parallelism
 from cohortspark.workspace import materialize
 
@@ -51,8 +53,13 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: i
     It is the one with the smallest doc_id, a null id coming last; among rows with that id a hash of the text decides.
     """
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key")).alias("first")
-    keepers = _rooted(documents, shingle_words, radius).groupBy("root").agg(first).select("first.row_key")
-    rows = documents.select(_row_key(), F.struct("*").alias("row")).join(keepers, "row_key", "left_semi")
+    rooted = _rooted(documents, shingle_words, radius)
+    keepers = rooted.groupBy("root").agg(first).select("first.row_key")
+    rows = documents.select(_row_key(), F.struct("*").alias("row"))
+    if (is_hot := hot_key_filter(rooted, ["row_key"])) is not None:
+        # Repeats of one row would all meet in one task of the join, so each task first keeps one of its own.
+        rows = rows.where(~is_hot).union(rows.where(is_hot).dropDuplicates(["row_key"]))
+    rows = rows.join(keepers, "row_key", "left_semi")
     repeats = Window.partitionBy("row_key").orderBy("row_key")
     return rows.withColumn("repeat", F.row_number().over(repeats)).where(F.col("repeat") == 1).select("row.*")
 
@@ -80,7 +87,9 @@ def fingerprint_links(nodes: DataFrame, radius: int, tile_rows: int = 4096, lane
     if not 0 <= radius < BITS:
         raise ValueError(f"The radius must be from 0 to {BITS - 1}")
     nodes = materialize(nodes, "fingerprints")
-    laned = _in_lanes(nodes, radius, lane_rows).withColumn("ones", F.bit_count("node"))
+    masks = F.array(*[F.lit(mask).cast("long") for mask in lane_masks(nodes.count(), radius, lane_rows)])
+    lane = F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask"))).alias("lane")
+    laned = nodes.withColumn("mask", F.explode(masks)).select("node", lane, F.bit_count("node").alias("ones"))
     tiled = with_tiles(laned, ["lane", "ones"], tile_rows)
     own, other = ["lane", "ones", "tile"], ["lane", "other_ones", "other_tile"]
     tiles = materialize(tiled.groupBy(own).agg(F.collect_list("node").alias("nodes")), "tiles")
@@ -99,6 +108,27 @@ def fingerprint_links(nodes: DataFrame, radius: int, tile_rows: int = 4096, lane
     return map_batches(pairs.select("nodes", "others"), partial(_compare_tiles, radius=radius), "node long, root long")
 
 
+def lane_masks(count: int, radius: int, lane_rows: int) -> list[int]:
+    """Signed bit masks, under at least one of which any two fingerprints within ``radius`` are equal.
+
+    They are those that need the fewest comparisons among ``count`` fingerprints. Every mask costs a shuffled copy of
+    them all, so a lane counts as having ``lane_rows`` at least.
+    """
+    wanted_bits = math.log2(max(count / lane_rows, 1))
+
+    def width(agreeing: int) -> int:
+        return min(math.ceil(wanted_bits / agreeing), BITS // (radius + agreeing))
+
+    def partners(agreeing: int) -> float:
+        return math.comb(radius + agreeing, agreeing) * max(count / 2 ** (agreeing * width(agreeing)), lane_rows)
+
+    agreeing = min(range(1, BITS - radius + 1), key=partners)
+    if partners(agreeing) >= count:
+        return [0]
+    fields = [(2 ** width(agreeing) - 1) << (place * width(agreeing)) for place in range(radius + agreeing)]
+    return np.array(list(map(sum, combinations(fields, agreeing))), np.uint64).view(np.int64).tolist()
+
+
 def _rooted(documents: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word")
@@ -117,15 +147,6 @@ def _row_key() -> Column:
     return F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("row_key")
 
 
-def _in_lanes(nodes: DataFrame, radius: int, lane_rows: int) -> DataFrame:
-    fields = radius + 1
-    width = min(math.ceil(math.log2(max(nodes.count() / lane_rows, 1))), BITS // fields)
-    if 2**width <= fields:
-        return nodes.withColumn("lane", F.lit(0))
-    values = [F.shiftright("node", field * width).bitwiseAND(2**width - 1) for field in range(fields)]
-    return nodes.withColumn("lane", F.explode(F.array(*[value * fields + field for field, value in enumerate(values)])))
-
-
 def _compare_tiles(batches: Batches, radius: int) -> Iterator[Columns]:
     for batch in batches:
         tile_pairs = zip(batch["nodes"], batch["others"])

@@ -3,7 +3,14 @@ from itertools import combinations
 
 import pytest
 
-from cohortspark.llm.simhash import drop_near_duplicates, fingerprint, fingerprint_links, near_duplicate_groups
+from cohortspark.llm import simhash
+from cohortspark.llm.simhash import (
+    drop_near_duplicates,
+    fingerprint,
+    fingerprint_links,
+    lane_masks,
+    near_duplicate_groups,
+)
 from tests.llm.support import documents, plain_fingerprint, prose, smallest_reachable
 from tests.support import rows_of, table
 
@@ -28,8 +35,14 @@ def test_fingerprint_is_the_majority_of_shingle_hashes(text):
     assert fingerprint(text.encode(), 3) % 2**64 == plain_fingerprint(text)
 
 
-@pytest.mark.parametrize("layout", [{}, {"tile_rows": 5, "lane_rows": 30}], ids=["one lane", "lanes and small tiles"])
-def test_tiles_lose_no_link(layout):
+@pytest.mark.parametrize(
+    ("layout", "as_if"),
+    [({}, None), ({"tile_rows": 5, "lane_rows": 30}, None), ({}, 10**11)],
+    ids=["one lane", "lanes and small tiles", "lanes of a huge corpus"],
+)
+def test_tiles_lose_no_link(layout, as_if, monkeypatch):
+    if as_if:
+        monkeypatch.setattr(simhash, "lane_masks", lambda _, *shape: lane_masks(as_if, *shape))
     draw, prints = random.Random(0), {0, 7, 15, 2**64 - 1, 2**63 - 1}
     for _ in range(100):
         value = draw.getrandbits(64)
@@ -41,14 +54,27 @@ def test_tiles_lose_no_link(layout):
     assert smallest_reachable(nodes, found) == smallest_reachable(nodes, close)
 
 
+@pytest.mark.parametrize("radius", [0, 1, 2, 3])
+@pytest.mark.parametrize("count", [0, 10**5, 10**7, 3 * 10**9, 10**11, 10**14])
+def test_every_difference_within_the_radius_misses_some_mask(count, radius):
+    masks = lane_masks(count, radius, lane_rows=32_768)
+    differences = map(sum, combinations([1 << bit for bit in range(64)], radius))
+    assert all(any(not mask & difference for mask in masks) for difference in differences)
+
+
+@pytest.mark.parametrize("count", [10**power for power in range(6, 13)])
+def test_the_partners_of_a_fingerprint_stay_few_as_the_corpus_grows(count):
+    assert sum(count / 2 ** (mask % 2**64).bit_count() for mask in lane_masks(count, 3, 32_768)) <= 20 * 32_768
+
+
 def test_odd_rows_all_get_a_group():
     groups = near_duplicate_groups(documents(*ODD_ROWS)).drop("fingerprint")
     named = [(1, 1), (2, 1), (3, 1), (4, 4), (4, 4), (5, 4), (6, 6), (6, 6), (7, 6)]
     assert rows_of(groups) == [(None, None), (None, 6), *named]
 
 
-def test_one_whole_row_of_each_group_stays():
-    kept = drop_near_duplicates(documents(*ODD_ROWS))
+def test_one_whole_row_of_each_group_stays(any_skew):
+    kept = drop_near_duplicates(documents(*ODD_ROWS, *ODD_ROWS[5:] * 4))
     assert rows_of(kept) == rows_of(documents(*(ODD_ROWS[place] for place in (0, 3, 5, 9, 10))))
 
 
