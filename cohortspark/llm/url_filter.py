@@ -18,6 +18,8 @@ from cohortspark.workspace import materialize
 ALLOW, BLOCK = "allow", "block"
 
 _RULES = "array<struct<action: string, host: string, path: string>>"
+# Rules are broadcast up to this size, counting their text and a fixed amount for each.
+_MAX_BROADCAST_BYTES, _BYTES_PER_RULE = 32 << 20, 128
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -61,18 +63,33 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
 
 
 def _with_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each distinct ``node`` with its deciding ``rule`` and ``action``, found by a join on the domains of its host."""
+    """Each distinct ``node`` with its deciding ``rule`` and ``action``.
+
+    An address looks up which lengths the rules' paths have in each domain of its host, and then the beginnings of its
+    own path of just those lengths. So it never meets the other rules of its domain, however many they are.
+    """
     domain = host_of(F.concat(F.lit("://"), "host"))
-    rules = rules.where(F.col("action").isin(ALLOW, BLOCK) & (domain != "")).select("action", domain, "path")
-    rules = rules.toDF("action", "domain", "prefix")
-    deepest = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+    rules = rules.where(F.col("action").isin(ALLOW, BLOCK) & (domain != "") & F.isnotnull("path"))
+    rules = rules.select("action", domain.alias("domain"), F.col("path").alias("prefix"))
+    rule = F.concat("domain", "prefix")
+    measures = F.max(F.size(F.split("domain", r"\."))), F.sum(F.octet_length(rule) + _BYTES_PER_RULE)
+    deepest, n_bytes = (measure or 1 for measure in rules.agg(*measures).first())
+
+    def look_up(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+        if n_bytes <= _MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(table), list(keys), "left")
+        return merge(materialize(rows, "lookups"), table, keys, salt_hot_keys=True)
 
     parts = addresses.select("node", host_of(F.col("node")).alias("host"), path_of(F.col("node")).alias("path"))
     depths = F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(deepest)))
     domains = F.transform(depths, lambda depth: F.call_function("substring_index", F.col("host"), F.lit("."), -depth))
-    fits = (F.col("ending") == F.col("domain")) & F.col("path").startswith(F.col("prefix"))
-    fitting = parts.withColumn("ending", F.explode(domains)).join(rules, fits, "left")
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    in_domains = look_up(parts.select("node", "path", F.explode(domains).alias("domain")), lengths, "domain")
 
-    rule = F.concat("domain", "prefix")
-    deciding = F.max(F.struct(F.length(rule), F.col("action") == ALLOW, rule.alias("rule"), "action"))
-    return fitting.groupBy("node").agg(deciding.alias("deciding")).select("node", "deciding.rule", "deciding.action")
+    reached = F.filter("lengths", lambda length: length <= F.length("path"))
+    beginnings = F.explode_outer(F.transform(reached, lambda length: F.left("path", length))).alias("prefix")
+    fitting = look_up(in_domains.select("node", "domain", beginnings), rules.distinct(), "domain", "prefix")
+
+    precedence = F.struct(F.length(rule), F.col("action") == ALLOW, rule.alias("rule"), "action")
+    deciding = F.max(F.when(F.isnotnull("action"), precedence)).alias("deciding")
+    return fitting.groupBy("node").agg(deciding).select("node", "deciding.rule", "deciding.action")

@@ -1,13 +1,16 @@
+import random
 from urllib.parse import urldefrag, urljoin
 
 import pytest
 from pyspark.sql import functions as F
 
+from cohortspark.llm import url_filter
 from cohortspark.llm.queries import URL_RULES
 from cohortspark.llm.url_filter import judge_pages, rule_table
 from cohortspark.llm.urls import address_of, alias_references, resolve
+from cohortspark.operators.skew import HOT_ROWS_SETTING
 from tests.llm.support import with_clashing_columns
-from tests.support import plan_of, rows_of, table
+from tests.support import plan_of, rows_of, settings, table
 
 # All addresses and pages here are made up for the tests.
 
@@ -40,6 +43,33 @@ def test_the_longest_fitting_rule_decides(spark):
     assert not any(word in plan_of(judged) for word in ("Python", "Arrow", "Pandas", "NestedLoop"))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["broadcast", "salted"])
+def test_many_rules_on_a_hot_host_decide_as_a_plain_search_does(broadcast_bytes, monkeypatch):
+    monkeypatch.setattr(url_filter, "_MAX_BROADCAST_BYTES", broadcast_bytes)
+    draw, hosts = random.Random(0), ["example.org"] * 4 + ["a.example.org", "example.net"]
+
+    def path(least: int) -> str:
+        return "/" + "".join(draw.choices("ab/é𝄞", k=draw.randint(least, 6)))
+
+    rules = [(draw.choice(["allow", "block"]), draw.choice(hosts), path(3)) for _ in range(600)]
+    rules += [*rules[:50], ("block", "net", "")]
+    addresses = [(draw.choice(hosts), path(0)) for _ in range(600)]
+
+    def plainly(host: str, own: str) -> tuple:
+        fitting = [
+            (len(domain + prefix), action == "allow", domain + prefix, action)
+            for action, domain, prefix in rules
+            if f".{host}".endswith(f".{domain}") and own.startswith(prefix)
+        ]
+        return max(fitting)[2:] if fitting else (None, "allow")
+
+    given = table("action string, host string, path string", *rules, ("block", "example.org", None))
+    rows = [(place, f"http://{host}{own}", None) for place, (host, own) in enumerate(addresses)]
+    with settings({HOT_ROWS_SETTING: 100}):
+        judged = rows_of(judge_pages(pages(*rows), given))
+    assert [row[3:5] for row in judged] == [plainly(*address) for address in addresses]
+
+
 def test_blocks_spread_to_all_aliases_but_those_allowed_by_rule(spark):
     rows = [
         (1, "https://example.net/es/a", canonical("https://example.org/hub")),
