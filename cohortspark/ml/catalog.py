@@ -14,6 +14,8 @@ from typing import Any
 from pyspark.ml import Pipeline, classification, regression
 from pyspark.ml.feature import Binarizer
 
+from cohortspark.ml.few_passes import FewPassLogisticRegression
+
 FEATURES = "_features"
 LABEL = "_label"
 PREDICTION = "_prediction"
@@ -38,6 +40,7 @@ class TrainingShape:
     n_classes: int = 0
     target_mean: float = 0.0
     target_deviation: float = 0.0
+    is_standardized: bool = False
 
 
 def _l1_share(penalty: str | None, l1_ratio: float) -> float:
@@ -288,6 +291,8 @@ def pipeline_builder(model_name: str, settings: Mapping[str, Any]) -> Callable[[
             model.setProbabilityCol(PROBABILITY).setRawPredictionCol("_margin")
         if class_weight:
             model.setWeightCol(WEIGHT)
+        if shape.is_standardized and FewPassLogisticRegression.can_replace(model, shape.n_features, shape.n_classes):
+            model = FewPassLogisticRegression(model, shape.n_rows, shape.n_features)
         return Pipeline(stages=[*preparation, model])
 
     return build

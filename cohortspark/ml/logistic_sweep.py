@@ -63,8 +63,13 @@ class Fit(NamedTuple):
     confusion: np.ndarray
 
     def log_odds(self, features: Sequence[str]) -> Column:
-        terms = F.zip_with(doubles(features), literal_array(self.weights.tolist(), "double"), lambda x, w: x * w)
-        return F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
+        return log_odds(doubles(features), self.weights, self.intercept)
+
+
+def log_odds(features: Column, weights: np.ndarray, intercept: float) -> Column:
+    """A linear model's score of an array of doubles."""
+    terms = F.zip_with(features, literal_array(weights.tolist(), "double"), lambda x, w: x * w)
+    return F.aggregate(terms, F.lit(intercept), lambda total, term: total + term)
 
 
 def fit_logistic_sweep(
@@ -86,7 +91,7 @@ def fit_logistic_sweep(
             return {candidate: _without_curvature(rows, candidate) for candidate in candidates}
         for start in range(0, len(candidates), group_size):
             group = candidates[start : start + group_size]
-            fits.update(zip(group, _newton(rows, width, group)))
+            fits.update(zip(group, newton_fits(rows, width, group)))
     return fits
 
 
@@ -103,8 +108,11 @@ def _without_curvature(rows: DataFrame, candidate: Candidate) -> Fit:
     return Fit(model.coefficients.toArray(), model.intercept, scale * model.summary.objectiveHistory[-1], confusion)
 
 
-def _newton(rows: DataFrame, width: int, candidates: Sequence[Candidate]) -> list[Fit]:
-    """Minimise loss + penalty / c for all candidates. Arrays have one row per candidate."""
+def newton_fits(rows: DataFrame, width: int, candidates: Sequence[Candidate], polish: bool = False) -> list[Fit]:
+    """Minimise loss + penalty / c for all candidates, over cached rows of ``x`` (ending in 1), ``y`` and ``fold``.
+
+    With ``polish`` the last step, too small to be worth a pass, is taken unmeasured. Arrays have one row per candidate.
+    """
     count = len(candidates)
     penalised = np.append(np.ones(width - 1), 0.0)
     l1, l2 = (np.outer([(each.penalty == kind) / each.c for each in candidates], penalised) for kind in PENALTIES)
@@ -136,7 +144,7 @@ def _newton(rows: DataFrame, width: int, candidates: Sequence[Candidate]) -> lis
         raise RuntimeError(f"No convergence in {_MAX_PASSES} passes for {[candidates[each] for each in active]}")
     return [
         Fit(found[:-1], float(found[-1]), float(each.c * objective), confusion)
-        for each, found, objective, confusion in zip(candidates, weights, objectives, confusions)
+        for each, found, objective, confusion in zip(candidates, weights + polish * steps, objectives, confusions)
     ]
 
 

@@ -106,7 +106,8 @@ def train_model(
         sizes = _class_sizes(table, target, inputs)
         classes, weights = list(sizes), _class_weights(sizes, settings.get("class_weight"))
         total_weight = sum(size * weight for size, weight in zip(sizes.values(), weights))
-        shape = TrainingShape(sum(sizes.values()), inputs.width, total_weight, len(classes))
+        n_rows, is_standardized = sum(sizes.values()), inputs.scaler is not None
+        shape = TrainingShape(n_rows, inputs.width, total_weight, len(classes), is_standardized=is_standardized)
         label = position_of(col(target).cast("string"), classes)
         weight = F.get(literal_array(weights, "double"), label)
     else:

@@ -2,12 +2,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cohortspark.ml import logistic_sweep
+from cohortspark.ml import few_passes, logistic_sweep
 from cohortspark.ml.catalog import CLASSIFIERS, REGRESSORS
 from cohortspark.ml.experiment import ml_experiment
 from cohortspark.ml.inputs import Inputs
 from cohortspark.ml.logistic_sweep import Candidate, fit_logistic_sweep
-from cohortspark.ml.models import TooFewClassesError, train_model
+from cohortspark.ml.models import Model, TooFewClassesError, train_model
 from cohortspark.ml.search import penalty_path
 from cohortspark.plans.models import apply_stored_model, train_and_store
 from cohortspark.queries import models as queries
@@ -231,6 +231,17 @@ def test_features_too_many_for_newton_steps_reach_the_same_fit(signal, monkeypat
             np.testing.assert_allclose(found, wanted, atol=2e-3)
 
 
+def test_few_passes_reach_the_same_model_as_many_and_it_can_be_stored(spark, signal, tmp_path, monkeypatch):
+    _, train, test = signal
+    inputs, path = Inputs.fit(train, ["a.1", "b"], "kind"), str(tmp_path / "model")
+    train_model(train, "outcome", inputs, settings={"C": 0.3}).save(spark, path)
+    monkeypatch.setattr(few_passes, "_MAX_FEATURES", 0)
+    both = Model.load(spark, path), train_model(train, "outcome", inputs, settings={"C": 0.3})
+    assert [isinstance(each.members[0].stages[-1], few_passes.FewPassLogisticModel) for each in both] == [True, False]
+    with_unseen = test.replace("u", "unseen")
+    np.testing.assert_allclose(*([row[-1] for row in rows_of(each.predict(with_unseen))] for each in both), atol=1e-4)
+
+
 def test_the_elastic_net_meets_its_optimality_conditions(signal):
     rows, train, _ = signal
     settings = {"alpha": 0.1, "l1_ratio": 0.3}
