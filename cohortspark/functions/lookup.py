@@ -1,7 +1,7 @@
 """Looking values up in short constant lists."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,11 @@ def literal_array(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once per row, even if it is looked into for every element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
 def map_values(value: Column, mapping: Mapping[str, int], default: int) -> Column:
     """The number listed for exactly this text, or ``default`` for null and unlisted text."""
     table = F.from_json(F.lit(json.dumps(dict(mapping))), "map<string,bigint>")

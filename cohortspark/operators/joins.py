@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.names import Names, col, cols, require_columns
+from cohortspark.operators.bloom import KeyFilter
 from cohortspark.operators.skew import hot_key_filter, salt
 from cohortspark.session import parallelism
 
 JOIN_KINDS = ("left", "inner", "right", "outer")
 SUFFIXES = ("_x", "_y")
 
-_KEY_SLOTS = 1 << 22
-
 
 def merge(
     left: DataFrame,
@@ -65,13 +64,8 @@ def merge(
 
 
 def reduced_to(facts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop, ahead of a shuffle, most ``facts`` whose keys the stored table ``wanted`` lacks, and no others.
-
-    What is broadcast is not the keys but which of a fixed number of slots their hashes fall into.
-    """
-    slot = F.pmod(F.hash(*[col(key).try_cast(wanted.schema[key].dataType) for key in keys]), _KEY_SLOTS)
-    slots = wanted.select(slot.alias("_slot")).distinct()
-    return facts.join(F.broadcast(slots), slot == F.col("_slot"), "left_semi")
+    """Drop, ahead of a shuffle, nearly all ``facts`` whose keys the stored table ``wanted`` lacks, and no others."""
+    return KeyFilter.of(wanted, keys).passing(facts)
 
 
 def suffix_clashes(left: Sequence[str], right: Sequence[str]) -> tuple[dict[str, str], dict[str, str]]:
