@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from cohortspark.llm import bpe, packing, sharding, simhash, suffix_dedup, top_k, url_filter, warc
 from cohortspark.llm.corpus import read_table, text_bytes
+from cohortspark.llm.divergence import audit_sources
 from cohortspark.llm.embedding_dedup import CollisionSearch, near_duplicate_vectors
 from cohortspark.llm.quality import DEFAULT_THRESHOLD, QualityModel
+from cohortspark.llm.quality_rules import QualityRules, measure
 from cohortspark.llm.tasks import small_batches
 from cohortspark.llm.vocabulary import Vocabulary
 from cohortspark.workspace import materialize, new_folder
@@ -168,3 +170,44 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's links to others of its label with a cosine of 0.98 or more, and its group."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), CollisionSearch(threshold=0.98))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's base counts, and whether the base rule or a rule learnt from the labels rejects it."""
+    measured = materialize(measure(read_table(spark, data_dir, "documents")), "measures")
+    rules = QualityRules.fit(measured, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return rules.judge(measured).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
+SOURCE_DIVERGENCES_SQL = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents),
+terms AS (
+    SELECT doc, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs),
+kept AS (SELECT lang, term, count(*) AS n FROM terms GROUP BY ALL HAVING count(DISTINCT doc) >= 3),
+usual AS (SELECT lang, term, 1 + 1000000000::HUGEINT * (n + 1) // sum(n + 1) OVER (PARTITION BY lang) AS q FROM kept),
+counts AS (
+    SELECT lang, source, term, q, coalesce(n, 0) AS n
+    FROM (SELECT DISTINCT lang, source FROM docs) JOIN usual USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM terms GROUP BY ALL) USING (lang, source, term)),
+shares AS (
+    SELECT *, 1 + 1000000000::HUGEINT * (n + 1) // sum(n + 1) OVER (PARTITION BY lang, source) AS p FROM counts),
+padded AS (SELECT lang, source, term, p FROM shares UNION ALL SELECT DISTINCT lang, source, '', 1 FROM docs),
+scores AS (
+    SELECT lang, a.source, 'pair' AS part, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM padded a JOIN padded b USING (lang, term) WHERE a.source <> b.source GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM scores QUALIFY part = 'pair' OR rank <= 200"""
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every source of every language, how far it is from each other one, and the 200 terms that mark it most."""
+    with small_batches(spark):
+        return audit_sources(read_table(spark, data_dir, "documents"), min_documents=3, smoothing=1, top_terms=200)

@@ -99,3 +99,26 @@ def assert_packed(pieces: list, capacity: int) -> int:
 def assert_gapless_slots(assigned: list) -> None:
     counts = Counter(row.shard for row in assigned)
     assert {(row.shard, row.slot) for row in assigned} == {(key, slot) for key in counts for slot in range(counts[key])}
+
+
+def plain_variants(words: Iterable[str], min_length: int = 6, min_count: int = 5, min_ratio: int = 5) -> list[tuple]:
+    """Word, form, root, n, n_near and form_n, with near words found by leaving out each letter in turn."""
+    counts = {word: n for word, n in Counter(words).items() if word and len(word) >= min_length and n >= min_count}
+    near, with_gap = {word: set() for word in counts}, defaultdict(set)
+    for word in counts:
+        for place in range(len(word)):
+            shorter = word[:place] + word[place + 1 :]
+            for other in with_gap[place, shorter] | ({shorter} & counts.keys()):
+                near[word].add(other)
+                near[other].add(word)
+            with_gap[place, shorter].add(word)
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
+    forms = {word: form for word, form in best.items() if counts[form] >= min_ratio * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return sorted(
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in counts.items()
+    )
