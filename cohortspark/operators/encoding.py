@@ -1,4 +1,8 @@
-"""Encoding categories, as named 0/1 columns or as one column of numbers."""
+"""Encoding categories, as named 0/1 columns or as one column of numbers.
+
+Named columns are a schema, so their categories must be listed on the driver. Their number is checked first, and beyond
+``spark.cohortspark.maxListedCategories`` the indicators are one sparse vector, made by a join with a stored dictionary.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,11 +16,18 @@ from cohortspark.functions.lookup import literal_array
 from cohortspark.functions.names import Names, col, cols, distinct_names, require_columns
 from cohortspark.functions.numbers import is_decimal
 from cohortspark.functions.wide import double_sql, doubles, indicator_sql, projected
+from cohortspark.operators.dictionary import CategoryDictionary, occurrences
 from cohortspark.operators.ranking import numbered_in_order
 from cohortspark.sources.parquet import write_parquet
 from cohortspark.workspace import lookup_table, small_table
 
 MISSING_CATEGORY = "nan"
+LISTING_SETTING = "spark.cohortspark.maxListedCategories"
+DEFAULT_LISTED = 20_000
+
+
+class TooManyToListError(ValueError):
+    """The categories are too many to have a column each."""
 
 
 class Feature(NamedTuple):
@@ -46,12 +57,15 @@ class Encoder:
 
     @classmethod
     def fit(cls, table: DataFrame, columns: Names, nan_is_missing: bool = False) -> "Encoder":
-        """Find the categories of all columns in one pass."""
-        names = require_columns(table, columns)
+        """Find the categories of all columns in one pass. :func:`fit_encoding` also copes with too many."""
+        names, limit = require_columns(table, columns), listing_limit(table)
         categories = {name: [] for name in names}
         if names:
             texts = F.array(*[_category(name, nan_is_missing) for name in names])
-            for place, category in table.select(F.posexplode(texts)).distinct().collect():
+            found = table.select(F.posexplode(texts)).distinct().take(limit + 1)
+            if len(found) > limit:
+                raise TooManyToListError(f"{names} have over {limit} categories; encode them through a dictionary")
+            for place, category in found:
                 categories[names[place]].append(category)
         return cls(
             {name: in_category_order(found, table.schema[name].dataType) for name, found in categories.items()},
@@ -69,6 +83,18 @@ class Encoder:
         schema = "ordinal int, source_column string, categories array<string>, nan_is_missing boolean"
         return small_table(spark, rows, schema)
 
+    @property
+    def columns(self) -> list[str]:
+        return list(self.categories)
+
+    @property
+    def width(self) -> int:
+        return sum(map(len, self.categories.values()))
+
+    def categorized(self, table: DataFrame) -> DataFrame:
+        """The table with its values spelled as in ``categories``."""
+        return _categorized(table, self.columns, self.nan_is_missing)
+
     def indicators(self, name: str) -> list[Feature]:
         """One feature ``<column>_<category>`` for each category of a column."""
         missing = [None, MISSING_CATEGORY] if self.nan_is_missing else [None]
@@ -94,19 +120,64 @@ class Encoder:
         return self.encode(table).table
 
 
+@dataclass(frozen=True)
+class SparseEncoder:
+    """Like an :class:`Encoder`, for any number of categories: they stay in a table, and become one sparse vector."""
+
+    columns: list[str]
+    dictionary: CategoryDictionary
+    nan_is_missing: bool = False
+
+    @classmethod
+    def fit(cls, table: DataFrame, columns: Names, nan_is_missing: bool = False) -> "SparseEncoder":
+        names = require_columns(table, columns)
+        found = occurrences(_categorized(table, names, nan_is_missing), names)
+        return cls(names, CategoryDictionary.fit(found), nan_is_missing)
+
+    @property
+    def width(self) -> int:
+        return self.dictionary.size
+
+    def categorized(self, table: DataFrame) -> DataFrame:
+        return _categorized(table, self.columns, self.nan_is_missing)
+
+    def encode(self, table: DataFrame) -> "Encoded":
+        """The other columns, followed by the vector ``indicators`` in place of the source columns."""
+        (output,) = distinct_names(["indicators"], [name for name in table.columns if name not in self.columns])
+        return Encoded(self.dictionary.encode_rows(self.categorized(table), self.columns, output), {}, self.dictionary)
+
+    def transform(self, table: DataFrame) -> DataFrame:
+        return self.encode(table).table
+
+
+def listing_limit(table: DataFrame) -> int:
+    """How many categories may be fetched in this table's session."""
+    return int(table.sparkSession.conf.get(LISTING_SETTING, str(DEFAULT_LISTED)))
+
+
+def fit_encoding(table: DataFrame, columns: Names, nan_is_missing: bool = False) -> Encoder | SparseEncoder:
+    """An encoder that lists the categories if they are few enough, and otherwise one that joins them."""
+    try:
+        return Encoder.fit(table, columns, nan_is_missing)
+    except TooManyToListError:
+        return SparseEncoder.fit(table, columns, nan_is_missing)
+
+
 class Encoded(NamedTuple):
     """An encoded table, and the feature that each of its new columns holds.
 
     A column has its feature's name. Spark cannot store names that differ only in case, so after
-    ``type_URGENT`` the feature ``type_Urgent`` gets the column ``type_Urgent__2``.
+    ``type_URGENT`` the feature ``type_Urgent`` gets the column ``type_Urgent__2``. Indicators that are
+    in a sparse vector are described by its ``dictionary`` instead of ``features``.
     """
 
     table: DataFrame
     features: dict[str, Feature]
+    dictionary: CategoryDictionary | None = None
 
     def stored_at(self, path: str) -> "Encoded":
         """Write the wide table as Parquet, and continue from its files."""
-        return Encoded(write_parquet(self.table, path), self.features)
+        return self._replace(table=write_parquet(self.table, path))
 
     def long_form(self, *carried: str) -> DataFrame:
         """One row per row and feature: ``ordinal``, ``feature``, ``source_column``, ``kind`` and ``feature_value``."""
@@ -146,8 +217,8 @@ class CategoryIndex:
 
 
 def one_hot(table: DataFrame, columns: Names) -> DataFrame:
-    """Replace categorical columns by one 0/1 column per category found in the table."""
-    return Encoder.fit(table, columns, nan_is_missing=True).transform(table)
+    """Replace categorical columns by one 0/1 column per category, or by one sparse vector if those are too many."""
+    return fit_encoding(table, columns, nan_is_missing=True).transform(table)
 
 
 def numeric_columns(table: DataFrame) -> list[str]:
@@ -161,9 +232,15 @@ def numeric_columns(table: DataFrame) -> list[str]:
 
 
 def auto_encode(table: DataFrame) -> Encoded:
-    """Make an untyped table numeric: keep the columns of numbers and one-hot encode the others in place."""
+    """Make an untyped table numeric: keep the columns of numbers and one-hot encode the others in place.
+
+    If the categories are too many to list, as when a continuous column holds one word, they follow as one vector.
+    """
     numeric = numeric_columns(table)
-    encoder = Encoder.fit(table, [name for name in table.columns if name not in numeric])
+    encoder = fit_encoding(table, [name for name in table.columns if name not in numeric])
+    if isinstance(encoder, SparseEncoder):
+        numbers = _assemble(table, encoder.columns, [Feature.numeric(name) for name in numeric])
+        return encoder.encode(numbers.table)._replace(features=numbers.features)
     features = []
     for name in table.columns:
         if name in numeric:
@@ -178,6 +255,10 @@ def _assemble(table: DataFrame, kept: Sequence[str], features: Sequence[Feature]
     return Encoded(projected(table, kept, {column: feature.sql for column, feature in by_column.items()}), by_column)
 
 
+def _categorized(table: DataFrame, columns: Sequence[str], nan_is_missing: bool) -> DataFrame:
+    return table.withColumns({name: _category(name, nan_is_missing) for name in require_columns(table, columns)})
+
+
 def _category(name: str, nan_is_missing: bool) -> Column:
     text = col(name).cast("string")
     return F.nullif(text, F.lit(MISSING_CATEGORY)) if nan_is_missing else text

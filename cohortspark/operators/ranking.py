@@ -14,7 +14,7 @@ from cohortspark.workspace import materialize
 _ROW_BITS = 33
 
 
-def numbered_in_order(table: DataFrame, order: Column, output: str) -> DataFrame:
+def numbered_in_order(table: DataFrame, order: Column | list[Column | str], output: str) -> DataFrame:
     """Number the rows from 0. Ranges of the order are numbered apart, and only their sizes meet."""
     stored = materialize(table.orderBy(order).withColumn(output, F.monotonically_increasing_id()), "ordered")
     part = F.shiftright(output, _ROW_BITS).cast("int")
