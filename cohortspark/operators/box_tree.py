@@ -1,13 +1,57 @@
-"""Nested boxes over a bounded set of points: they define Spark's cells, and speed up the search in one."""
+"""Nested boxes over a bounded set of points: they define Spark's cells, and speed up the search in one.
 
-from collections.abc import Iterator
+A point is some numbers followed by some category codes. Boxes are cut on codes first, so they are blocks of category
+combinations, and what a query's categories must cost in a box counts towards its lower bound.
+"""
+
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
+NO_ID = np.iinfo(np.int64).max
+
 _LEAF_POINTS = 384
 _SPLIT_SAMPLE = 512
 _QUERIES_PER_BLOCK = 512
+# A cut between codes keeps all pairs apart, one between numbers only those far from it.
+_WORTH_OF_A_GAP = 4
+
+
+@dataclass(frozen=True)
+class Metric:
+    """Euclidean distance, as if each of a point's last ``n_codes`` entries were a set of indicators.
+
+    Two different codes are as far apart as the root of the sum of their costs, the squares of their indicators. Costs
+    never fall as codes rise, and are ``costs[i]`` from the code ``steps[i - 1]`` on. Distances that are equal when
+    rounded to ``decimals`` count as ties.
+    """
+
+    n_codes: int = 0
+    steps: Sequence[int] = ()
+    costs: Sequence[float] = (1.0,)
+    decimals: int | None = None
+
+    def between(self, ours: np.ndarray, theirs: np.ndarray, cheapest: np.ndarray | None = None) -> np.ndarray:
+        """The distances of paired rows, or their lower bounds if a mismatch is costed as one with ``cheapest``."""
+        (numbers, codes), (other_numbers, other_codes) = self.parts(ours), self.parts(theirs)
+        other_costs = self.cost(other_codes if cheapest is None else self.parts(cheapest)[1])
+        mismatches = ((codes != other_codes) * (self.cost(codes) + other_costs)).sum(axis=1)
+        return np.sqrt(_squares(numbers - other_numbers) + mismatches)
+
+    def parts(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        n_numbers = points.shape[-1] - self.n_codes
+        return points[..., :n_numbers], points[..., n_numbers:]
+
+    def cost(self, codes: np.ndarray) -> np.ndarray:
+        return np.asarray(self.costs)[np.searchsorted(self.steps, codes, side="right")]
+
+    def rounded(self, distances: np.ndarray) -> np.ndarray:
+        return distances if self.decimals is None else np.round(distances, self.decimals)
+
+    def with_ties(self, distances: np.ndarray) -> np.ndarray:
+        """How far to look for everything that may rank with these distances."""
+        return distances * (1 + 1e-12) + (0 if self.decimals is None else 10.0**-self.decimals)
 
 
 @dataclass
@@ -32,13 +76,13 @@ class Box:
             elif len(rows):
                 yield box.leaf, rows
 
-    def within(self, queries: np.ndarray, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Every leaf whose bounds are closer to some queries than their radius, with their row numbers."""
+    def within(self, queries: np.ndarray, radii: np.ndarray, metric: Metric) -> Iterator[tuple[int, np.ndarray]]:
+        """Every leaf whose bounds are within some queries' radius, with their row numbers."""
         pending = [(self, np.arange(len(queries)))]
         while pending:
             box, rows = pending.pop()
             near = queries[rows]
-            rows = rows[_lengths(near - np.clip(near, box.low, box.high)) < radii[rows]]
+            rows = rows[metric.between(near, np.clip(near, box.low, box.high), box.low) <= radii[rows]]
             if len(rows) and box.halves:
                 pending += [(half, rows) for half in box.halves]
             elif len(rows):
@@ -55,54 +99,73 @@ class Box:
         self.low, self.high = np.minimum(lower.low, upper.low), np.maximum(lower.high, upper.high)
 
 
-def grow(points: np.ndarray, leaf_points: int) -> tuple[Box, list[np.ndarray]]:
-    """Halve the points until ``leaf_points`` or fewer are left; returns the tree and each leaf's points."""
+def grow(points: np.ndarray, leaf_points: int, metric: Metric) -> tuple[Box, list[np.ndarray]]:
+    """Halve the points until ``leaf_points`` or fewer are left; returns the tree and each leaf's row numbers."""
     leaves = []
 
-    def enclose(members: np.ndarray) -> Box:
+    def enclose(rows: np.ndarray) -> Box:
+        members = points[rows]
         box = Box(members.min(axis=0), members.max(axis=0))
-        cut = _best_cut(members) if len(members) > leaf_points else None
+        cut = _best_cut(members, metric) if len(members) > leaf_points else None
         if cut is None:
             box.leaf = len(leaves)
-            leaves.append(members)
+            leaves.append(rows)
         else:
             box.axis, box.threshold = cut
             above = members[:, box.axis] > box.threshold
-            box.halves = enclose(members[~above]), enclose(members[above])
+            box.halves = enclose(rows[~above]), enclose(rows[above])
         return box
 
-    return enclose(points), leaves
+    return enclose(np.arange(len(points))), leaves
 
 
-def two_least_distances(
-    queries: np.ndarray, points: np.ndarray, radii: np.ndarray, reach: np.ndarray | float
-) -> np.ndarray:
-    """Per query the two least distances to ``points``, where they are less than its radius.
+def nearest_points(
+    queries: np.ndarray,
+    points: np.ndarray,
+    ids: np.ndarray,
+    k: int,
+    metric: Metric,
+    radii: np.ndarray,
+    reach: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per query, the distances and ids of the ``k`` nearest points within its radius, padded with ``NO_ID``.
 
-    Leaves are searched as far as ``reach`` times the second distance found so far; 1 misses nothing.
+    Ties go to the lower id. Leaves are searched as far as ``reach`` times the last distance found so far; 1 misses
+    nothing.
     """
-    tree, leaves = grow(points, _LEAF_POINTS)
-    best = np.column_stack([radii, radii])
-    reach = np.broadcast_to(reach, len(queries))
-    limits = radii * reach
-    home = np.empty(len(queries), dtype=int)
+    tree, leaves = grow(points, max(_LEAF_POINTS, 4 * k), metric)
+    distances, found = np.repeat(radii[:, None], k, axis=1), np.full((len(queries), k), NO_ID)
+    limits, home = metric.with_ties(radii), np.empty(len(queries), dtype=int)
+    sights = limits * reach
 
     def search(leaf: int, rows: np.ndarray) -> None:
+        residents = points[leaves[leaf]]
         for start in range(0, len(rows), _QUERIES_PER_BLOCK):
             block = rows[start : start + _QUERIES_PER_BLOCK]
-            best[block] = np.sort(np.hstack([best[block], _closest_in_leaf(queries[block], leaves[leaf])]))[:, :2]
-            limits[block] = best[block, 1] * reach[block]
+            asking, offered = _candidates(queries[block], residents, k, metric, limits[block])
+            measured = metric.between(queries[block[asking]], residents[offered])
+            admit(block[asking], measured, ids[leaves[leaf][offered]])
+
+    def admit(rows: np.ndarray, measured: np.ndarray, names: np.ndarray) -> None:
+        touched = np.unique(rows)
+        rows = np.append(rows, np.repeat(touched, k))
+        measured, names = np.append(measured, distances[touched]), np.append(names, found[touched])
+        order = np.lexsort((names, metric.rounded(measured), rows))
+        best = order[np.searchsorted(rows[order], touched)[:, None] + np.arange(k)]
+        distances[touched], found[touched] = measured[best], names[best]
+        limits[touched] = metric.with_ties(distances[touched, -1])
+        sights[touched] = limits[touched] * reach[touched]
 
     for leaf, rows in tree.homes(queries):
         home[rows] = leaf
         search(leaf, rows)
-    for leaf, rows in tree.within(queries, limits):
+    for leaf, rows in tree.within(queries, sights, metric):
         search(leaf, rows[home[rows] != leaf])
-    return best
+    return distances, found
 
 
-def _best_cut(points: np.ndarray) -> tuple[int, float] | None:
-    """The cut near a median that separates the halves most, such as the gap in a 0/1 coordinate."""
+def _best_cut(points: np.ndarray, metric: Metric) -> tuple[int, float] | None:
+    """The cut near a median that separates the halves most."""
     sample = points[:: max(1, len(points) // _SPLIT_SAMPLE)]
     size = len(sample)
     median = np.partition(sample, size // 2, axis=0)[size // 2]
@@ -112,42 +175,37 @@ def _best_cut(points: np.ndarray) -> tuple[int, float] | None:
     allowed = (n_upper >= 2) & (n_upper <= size - 2)
     if not allowed.any():
         return None
-    separation = ((sample - sample.mean(axis=0)) * upper).sum(axis=0) ** 2 / np.maximum(n_upper * (size - n_upper), 1)
-    axis = int(np.argmax(np.where(allowed, separation, -1)))
+    n_pairs = np.maximum(n_upper * (size - n_upper), 1)
+    apart, _ = metric.parts((((sample - sample.mean(axis=0)) * upper).sum(axis=0) * size / n_pairs) ** 2)
+    gaps = _WORTH_OF_A_GAP * 2 * metric.cost(metric.parts(median)[1])
+    axis = int(np.argmax(np.where(allowed, n_pairs * np.append(apart, gaps), -1)))
     below, above = sample[~upper[:, axis], axis].max(), sample[upper[:, axis], axis].min()
     middle = below / 2 + above / 2
     return axis, middle if middle < above else below
 
 
-def _closest_in_leaf(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """The two least distances per query, or the only one.
+def _candidates(
+    queries: np.ndarray, points: np.ndarray, k: int, metric: Metric, limits: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that may be within a query's limit and among its ``k`` nearest here.
 
-    A matrix product ranks the points quickly but with rounding errors. So distances are taken from
-    differences, which makes a copy exactly 0, and all points are measured where a third one ranks close.
+    A matrix product gives squared distances quickly, but with rounding errors. So it only chooses, generously, the
+    pairs whose distances are then taken from differences, which makes a copy exactly 0.
     """
-    if len(points) <= 2:
-        return _all_distances(queries, points)
-    centred, offsets = points - points[0], queries - points[0]
-    norms = np.einsum("ij,ij->i", centred, centred)
+    (offsets, _), (centred, _) = metric.parts(queries - points[0]), metric.parts(points - points[0])
+    norms, fixed = _squares(centred), _squares(offsets)
     scores = offsets @ (-2 * centred.T)
     scores += norms
-    rows = np.arange(len(queries))
-    distances = np.empty((len(queries), 2))
-    for place in range(2):
-        chosen = scores.argmin(axis=1)
-        distances[:, place] = _lengths(queries - points[chosen])
-        last_score = scores[rows, chosen]
-        scores[rows, chosen] = np.inf
-    error = 1e-12 * (norms.max() + _lengths(offsets) ** 2)
-    doubtful = np.flatnonzero(scores.min(axis=1) <= last_score + error)
-    if len(doubtful):
-        distances[doubtful] = np.partition(_all_distances(queries[doubtful], points), 1)[:, :2]
-    return distances
-
-
-def _all_distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-    return np.sqrt(sum(np.subtract.outer(ours, theirs) ** 2 for ours, theirs in zip(queries.T, points.T)))
-
-
-def _lengths(vectors: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+    for ours, theirs in zip(metric.parts(queries)[1].T, metric.parts(points)[1].T):
+        if theirs.min() == theirs.max():
+            fixed += (ours != theirs[0]) * (metric.cost(ours) + metric.cost(theirs[0]))
+        else:
+            scores += np.not_equal.outer(ours, theirs) * np.add.outer(metric.cost(ours), metric.cost(theirs))
+    bars = limits**2 - fixed
+    if len(points) > k and (unlimited := np.isinf(limits)).any():
+        bars[unlimited] = np.partition(scores[unlimited], k - 1)[:, k - 1]
+    return np.divmod(np.flatnonzero(scores <= (bars + 1e-12 * (norms.max() + fixed + abs(bars)))[:, None]), len(points))
+
+
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)

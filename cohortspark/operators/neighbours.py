@@ -1,27 +1,30 @@
-"""Euclidean distances from every row of one table to its two nearest rows in another.
+"""Joining every row of one table to its nearest rows in another, exactly.
 
 Space is cut into cells of about equally many targets, and both tables are shuffled by cell. A query
-first meets the targets of its own cell. The second distance found there bounds the true ones, so in a
+first meets the targets of its own cell. The last distance found there bounds the true ones, so in a
 second pass it visits only those other cells whose bounds lie within that distance. No task holds more
 than one cell's targets and a like number of queries, however the rows cluster or repeat.
+
+A ``point`` is an array of finite doubles: numbers, then one code for each discrete column of the :class:`Metric`.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortspark.batches import as_matrix, ship_with_tasks
 from cohortspark.functions.names import cols
 from cohortspark.operators import box_tree
-from cohortspark.operators.box_tree import Box, grow, two_least_distances
+from cohortspark.operators.box_tree import NO_ID, Box, Metric, grow, nearest_points
 from cohortspark.session import parallelism
 from cohortspark.workspace import lookup_table, materialize
 
@@ -35,40 +38,90 @@ MAX_SAMPLED_COORDINATES = 20_000_000
 _SAMPLED_PER_LEAF = 64
 _MIN_QUERIES_PER_TASK = 4096
 _TASKS_PER_CORE = 2
-# A rough query looks no further than this share of its second distance.
+# A rough query looks no further than this share of its last distance.
 _ROUGH_REACH = 0.25
+_NEIGHBOURS = "neighbours array<struct<rounded: double, id: long, distance: double>>"
+
+
+def k_nearest(
+    queries: DataFrame, targets: DataFrame, k: int, metric: Metric = Metric(), cell_targets: int = CELL_TARGETS
+) -> DataFrame:
+    """Replace each query's ``point`` by its ``neighbours``: the ``id`` and ``distance`` of the ``k`` nearest targets.
+
+    They come nearest first, with ties going to the lower id, and are fewer if the targets are. Targets have a
+    ``point`` and a unique ``id`` below the greatest 64-bit number.
+    """
+    if k < 1:
+        raise ValueError(f"At least one neighbour is needed, not {k}")
+    # Further copies of a point are nobody's neighbours. Spark drops them before the shuffle, for k up to 1,000.
+    copy = F.row_number().over(Window.partitionBy("point").orderBy("id"))
+    needed = targets.select("point", F.col("id").cast("long"), copy.alias("copy")).where(F.col("copy") <= k)
+    return _Search(k, metric, cell_targets).run(queries, needed.drop("copy"), F.lit(1.0))
 
 
 def two_nearest(
-    queries: DataFrame, targets: DataFrame, is_rough: Column | None = None, cell_targets: int = CELL_TARGETS
+    queries: DataFrame,
+    targets: DataFrame,
+    is_rough: Column | None = None,
+    cell_targets: int = CELL_TARGETS,
+    metric: Metric = Metric(),
 ) -> DataFrame:
     """Replace each query's ``point`` by ``d1`` and ``d2``, its two least distances to a target's ``point``.
 
-    Points are arrays of finite doubles. Repeated targets count separately, and a distance is null if
-    there are too few targets. A query for which ``is_rough`` holds gets upper bounds for bounded work: it
-    looks only at the closest parts of its own cell.
+    Repeated targets count separately, and a distance is null if there are too few targets. A query for which
+    ``is_rough`` holds gets upper bounds for bounded work: it looks only at the closest parts of its own cell.
     """
-    carried = [name for name in queries.columns if name != "point"]
     reach = F.lit(1.0) if is_rough is None else F.when(is_rough, _ROUGH_REACH).otherwise(1.0)
-    queries = queries.withColumns({"query": F.monotonically_increasing_id(), "reach": reach})
-    targets = materialize(_at_most_two_copies(targets), "targets")
-    n_targets, width = targets.agg(F.count("*"), F.max(F.array_size("point"))).first()
-    per_task = max(_MIN_QUERIES_PER_TASK, min(n_targets // 4, cell_targets))
-    search = partial(_search_cells, per_task=per_task)
-
-    if n_targets <= cell_targets:
-        at_home = materialize(queries.withColumn("cell", F.lit(0)), "queries")
-        found = search(at_home.withColumn("radius", F.lit(math.inf)), targets.withColumn("cell", F.lit(0)), carried)
-    else:
-        tree, shards = _plan_cells(targets, n_targets, width, cell_targets)
+    needed = _at_most_two_copies(targets).withColumn("id", F.monotonically_increasing_id())
+    distances = {name: F.get("neighbours.distance", place) for place, name in enumerate(("d1", "d2"))}
+    return _Search(2, metric, cell_targets).run(queries, needed, reach).withColumns(distances).drop("neighbours")
+
+
+@dataclass(frozen=True)
+class _Search:
+    k: int
+    metric: Metric
+    cell_targets: int
+
+    def run(self, queries: DataFrame, targets: DataFrame, reach: Column) -> DataFrame:
+        carried = [name for name in queries.columns if name != "point"]
+        queries = queries.withColumns({"query": F.monotonically_increasing_id(), "reach": reach})
+        targets = materialize(targets, "targets")
+        n_targets, width = targets.agg(F.count("*"), F.max(F.array_size("point"))).first()
+        per_task = max(_MIN_QUERIES_PER_TASK, min(n_targets // 4, self.cell_targets))
+        search = partial(_search_cells, per_task=per_task, k=self.k, metric=self.metric)
+
+        if n_targets <= self.cell_targets:
+            at_home = materialize(queries.withColumn("cell", F.lit(0)), "queries")
+            return search(at_home.withColumn("radius", F.lit(math.inf)), targets.withColumn("cell", F.lit(0)), carried)
+        tree, shards = self._plan_cells(targets, n_targets, width)
         targets = materialize(_assign_cells(targets, tree, shards), "placed-targets")
         at_home = materialize(_assign_cells(queries, tree, shards), "placed-queries")
         first = search(at_home.withColumn("radius", F.lit(math.inf)), targets, at_home.columns)
         first = materialize(first.withColumn("point", F.when(F.col("reach") == 1, F.col("point"))), "home-distances")
         tree.widen(_leaf_bounds(targets, shards))
-        second = search(materialize(_detours(first, tree, shards), "detours"), targets, ["query", "radius"])
-        found = _keep_least(first, second.where(F.col("d1") < F.col("radius")))
-    return found.select(*cols(carried), *[F.nullif(name, F.lit(math.inf)).alias(name) for name in ("d1", "d2")])
+        second = search(materialize(self._detours(first, tree, shards), "detours"), targets, ["query"])
+        return self._keep_nearest(first, second.where(F.size("neighbours") > 0)).select(*cols(carried), "neighbours")
+
+    def _plan_cells(self, targets: DataFrame, n_targets: int, width: int) -> tuple[Box, int]:
+        """A tree grown on a sample of the targets, and the number of cells that each leaf is dealt into."""
+        wanted = _SAMPLED_PER_LEAF * math.ceil(n_targets / self.cell_targets)
+        shards = math.ceil(wanted * width / MAX_SAMPLED_COORDINATES)
+        rate = min(1.0, wanted / shards / n_targets)
+        sample = as_matrix(targets.sample(rate, seed=0).toArrow()["point"])
+        return grow(sample, math.ceil(rate * shards * self.cell_targets), self.metric)[0], shards
+
+    def _detours(self, first: DataFrame, tree: Box, shards: int) -> DataFrame:
+        """One row for every exact query and other cell that may hold something within its last distance."""
+        radius = F.coalesce(F.get("neighbours.distance", self.k - 1), F.lit(math.inf)).alias("radius")
+        open_queries = first.where(F.col("reach") == 1).select("query", "point", radius, "reach", "cell")
+        return open_queries.mapInArrow(partial(_detour_batches, tree, shards, self.metric), open_queries.schema)
+
+    def _keep_nearest(self, first: DataFrame, closer: DataFrame) -> DataFrame:
+        """Merge what a query found at home with what it found in other cells."""
+        elsewhere = closer.groupBy("query").agg(F.flatten(F.collect_list("neighbours")).alias("elsewhere"))
+        ranked = F.sort_array(F.concat("neighbours", F.coalesce("elsewhere", F.array())))
+        return first.join(elsewhere, "query", "left").withColumn("neighbours", F.slice(ranked, 1, self.k))
 
 
 def _at_most_two_copies(targets: DataFrame) -> DataFrame:
@@ -77,15 +130,6 @@ def _at_most_two_copies(targets: DataFrame) -> DataFrame:
     return targets.groupBy("point").count().select(F.explode(F.array_repeat("point", copies)).alias("point"))
 
 
-def _plan_cells(targets: DataFrame, n_targets: int, width: int, cell_targets: int) -> tuple[Box, int]:
-    """A tree grown on a sample of the targets, and the number of cells that each leaf is dealt into."""
-    wanted = _SAMPLED_PER_LEAF * math.ceil(n_targets / cell_targets)
-    shards = math.ceil(wanted * width / MAX_SAMPLED_COORDINATES)
-    rate = min(1.0, wanted / shards / n_targets)
-    sample = as_matrix(targets.sample(rate, seed=0).toArrow()["point"])
-    return grow(sample, math.ceil(rate * shards * cell_targets))[0], shards
-
-
 def _assign_cells(rows: DataFrame, tree: Box, shards: int) -> DataFrame:
     schema = StructType(list(rows.schema)).add("cell", "long")
     return rows.mapInArrow(partial(_assign_batches, tree, shards), schema)
@@ -105,16 +149,11 @@ def _leaf_bounds(targets: DataFrame, shards: int) -> dict[int, tuple[np.ndarray,
     return {leaf: (low.toArray(), high.toArray()) for leaf, (low, high) in per_leaf.collect()}
 
 
-def _detours(first: DataFrame, tree: Box, shards: int) -> DataFrame:
-    """One row for every exact query and other cell that may hold something closer than its second distance."""
-    open_queries = first.where(F.col("reach") == 1).withColumnRenamed("d2", "radius")
-    open_queries = open_queries.select("query", "point", "radius", "reach", "cell")
-    return open_queries.mapInArrow(partial(_detour_batches, tree, shards), open_queries.schema)
-
-
-def _detour_batches(tree: Box, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _detour_batches(
+    tree: Box, shards: int, metric: Metric, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        reached = list(tree.within(as_matrix(batch["point"]), batch["radius"].to_numpy()))
+        reached = list(tree.within(as_matrix(batch["point"]), metric.with_ties(batch["radius"].to_numpy()), metric))
         if not reached:
             continue
         rows = np.concatenate([rows for _, rows in reached])
@@ -125,8 +164,10 @@ def _detour_batches(tree: Box, shards: int, batches: Iterator[pa.RecordBatch]) -
             yield batch.drop_columns("cell").take(rows[away]).append_column("cell", pa.array(cells[away]))
 
 
-def _search_cells(visits: DataFrame, targets: DataFrame, kept: list[str], per_task: int) -> DataFrame:
-    """The ``kept`` columns of each visit with its two least distances in the visited cell.
+def _search_cells(
+    visits: DataFrame, targets: DataFrame, kept: list[str], per_task: int, k: int, metric: Metric
+) -> DataFrame:
+    """The ``kept`` columns of each visit with its ``neighbours`` in the visited cell.
 
     A crowded cell gets as many lanes as its visitors need, and its targets are copied to each.
     """
@@ -140,20 +181,18 @@ def _search_cells(visits: DataFrame, targets: DataFrame, kept: list[str], per_ta
         return placed.toDF(*placed.columns).repartition(tasks, "cell", "lane").groupBy("cell", "lane")
 
     def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        radii, reach = visitors["radius"].to_numpy(), visitors["reach"].to_numpy()
-        best = np.column_stack([radii, radii])
+        distances, ids = np.zeros((visitors.num_rows, 0)), np.zeros((visitors.num_rows, 0), np.int64)
         if visitors.num_rows and residents.num_rows:
-            best = two_least_distances(as_matrix(visitors["point"]), as_matrix(residents["point"]), radii, reach)
-        return pa.table({**{name: visitors[name] for name in kept}, "d1": best[:, 0], "d2": best[:, 1]})
+            points = as_matrix(visitors["point"]), as_matrix(residents["point"])
+            limits = visitors["radius"].to_numpy(), visitors["reach"].to_numpy()
+            distances, ids = nearest_points(*points, residents["id"].to_numpy(), k, metric, *limits)
+        is_found = ids != NO_ID
+        fields = {"rounded": metric.rounded(distances[is_found]), "id": ids[is_found], "distance": distances[is_found]}
+        offsets = pa.array(np.append(0, is_found.sum(axis=1).cumsum()), pa.int32())
+        neighbours = pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
+        return pa.table({**{name: visitors[name] for name in kept}, "neighbours": neighbours})
 
     in_one_lane = by_lane(visits, F.pmod(F.xxhash64("query"), F.col("lanes")))
     in_every_lane = by_lane(targets, F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-    schema = StructType([visits.schema[name] for name in kept]).add("d1", "double").add("d2", "double")
+    schema = StructType([*(visits.schema[name] for name in kept), *StructType.fromDDL(_NEIGHBOURS)])
     return in_one_lane.cogroup(in_every_lane).applyInArrow(search, schema)
-
-
-def _keep_least(first: DataFrame, closer: DataFrame) -> DataFrame:
-    """Merge what a query found at home with what it found in other cells, two distances for each."""
-    elsewhere = closer.groupBy("query").agg(F.flatten(F.collect_list(F.array("d1", "d2"))).alias("elsewhere"))
-    ranked = F.sort_array(F.concat(F.array("d1", "d2"), F.coalesce("elsewhere", F.array())))
-    return first.join(elsewhere, "query", "left").withColumns({"d1": ranked[0], "d2": ranked[1]})

@@ -13,12 +13,14 @@ from pyspark.sql import types as T
 
 from cohortspark.functions.names import Names, cols, require_columns
 from cohortspark.functions.wide import doubles, shifted_and_scaled
-from cohortspark.operators.encoding import Encoder
+from cohortspark.operators.box_tree import Metric
+from cohortspark.operators.dictionary import CATEGORY, CategoryDictionary, occurrences
 from cohortspark.operators.neighbours import CELL_TARGETS, two_nearest
 from cohortspark.operators.percentiles import DEFAULT_PERCENTILES, exact_percentiles
 from cohortspark.operators.reshape import stack
 from cohortspark.operators.scaling import Scaler
 from cohortspark.operators.selection import keep_finite
+from cohortspark.session import run_concurrently
 from cohortspark.workspace import materialize, report_table
 
 # Estimated ratios are counted in so many steps from 0 to 1.
@@ -48,7 +50,8 @@ def nndr(
     All columns of ``train`` are coordinates, and rows with a missing number are left out. A side is
     null if any of its ratios is undefined, as when a record has two exact synthetic copies.
     """
-    found = two_nearest(*_as_points(_usable(train, holdout, synthetic, discrete), discrete))
+    queries, targets, metric = _as_points(_usable(train, holdout, synthetic, discrete), discrete)
+    found = two_nearest(queries, targets, metric=metric)
     ratios = materialize(found.select("feature", _ratio().alias("value")), "ratios")
     undefined = ratios.where(F.isnull("value")).select("feature").distinct()
     defined = F.when(F.isnull("undefined"), F.col("percentile_value"))
@@ -79,14 +82,14 @@ def approximate_nndr(
     """
     records = _usable(train, holdout, synthetic, discrete)
     sizes = dict.fromkeys(_TABLES, 0) | dict(records.groupBy(_SIDE).count().collect())
-    queries, targets = _as_points(records, discrete)
+    queries, targets, metric = _as_points(records, discrete)
 
     per_audit = [max(sizes[side] / audited_records, 1.0) for side in _SIDES]
     stands_for = F.when(F.col("feature") == _SIDES[0], per_audit[0]).otherwise(per_audit[1])
     exact_weight = F.when(F.rand(0) * stands_for < 1, stands_for).otherwise(0.0)
     weights = F.posexplode(F.array(1 - F.col("exact_weight"), "exact_weight")).alias("is_exact", "weight")
     searches = queries.withColumn("exact_weight", exact_weight).select("feature", "point", weights)
-    found = two_nearest(searches.where(F.col("weight") != 0), targets, F.col("is_exact") == 0, cell_targets)
+    found = two_nearest(searches.where(F.col("weight") != 0), targets, F.col("is_exact") == 0, cell_targets, metric)
 
     counts = {side: np.zeros(_RATIO_STEPS + 1) for side in _SIDES}
     steps = found.select("feature", F.round(_ratio() * _RATIO_STEPS).cast("int").alias("step"), "weight").dropna()
@@ -125,18 +128,39 @@ def _usable(train: DataFrame, holdout: DataFrame, synthetic: DataFrame, discrete
     return keep_finite(stack(tables, _SIDE), [name for name in train.columns if name not in categorical])
 
 
-def _as_points(records: DataFrame, discrete: Names) -> tuple[DataFrame, DataFrame]:
-    """The ``point`` of every real record, with its side as ``feature``, and that of every synthetic one.
+def _as_points(records: DataFrame, discrete: Names) -> tuple[DataFrame, DataFrame, Metric]:
+    """The ``point`` of every real record, with its side as ``feature``, that of every synthetic one, and their metric.
 
-    Categories are those of all three tables. Every coordinate, indicators too, is scaled as in train.
+    A point has one entry for each column. Its distances are those between numbers and indicators of the categories
+    of all three tables, each scaled by its deviation in train.
     """
-    encoder = Encoder.fit(records, discrete)
-    encoded = encoder.transform(records)
-    side = F.col(_SIDE)
-    scaler = Scaler.fit(encoded.where(side == "train"), [name for name in encoded.columns if name != _SIDE])
-    point = F.array(*[shifted_and_scaled(name, 0, scale) for name, scale in scaler.deviations.items()]).alias("point")
-    queries = encoded.where(side != "synthetic").select(side.alias("feature"), point)
-    return queries, encoded.where(side == "synthetic").select(point)
+    categorical, side = require_columns(records, discrete), F.col(_SIDE)
+    numeric = [name for name in records.columns if name not in (_SIDE, *categorical)]
+    scaler, (dictionary, metric) = run_concurrently(
+        records.sparkSession,
+        lambda: Scaler.fit(records.where(side == "train"), numeric),
+        lambda: _costed_categories(records, categorical),
+    )
+    numbers = F.array(*[shifted_and_scaled(name, 0, scale) for name, scale in scaler.deviations.items()])
+    point = F.concat(numbers.cast("array<double>"), F.col("_codes").cast("array<double>")).alias("point")
+    coded = dictionary.with_codes(records, categorical, "_codes")
+    queries = coded.where(side != "synthetic").select(side.alias("feature"), point)
+    return queries, coded.where(side == "synthetic").select(point), metric
+
+
+def _costed_categories(records: DataFrame, categorical: list[str]) -> tuple[CategoryDictionary, Metric]:
+    """Number the categories by the square of their scaled indicator.
+
+    That follows from a category's count in train, and n rows have fewer than sqrt(2n) different counts in a column.
+    """
+    is_train, count = F.col(_SIDE) == "train", F.col("count")
+    n_train = float(records.where(is_train).count())
+    counts = occurrences(records, categorical, _SIDE).groupBy(*CATEGORY).agg(F.count_if(is_train).alias("count"))
+    cost = F.coalesce(F.try_divide(F.lit(n_train**2), count * (n_train - count)), F.lit(1.0))
+    dictionary = CategoryDictionary.in_order(counts.withColumn("cost", cost), F.col("cost"))
+    levels = dictionary.entries.groupBy("cost").agg(F.min("index").alias("first")).toArrow().sort_by("cost")
+    steps, costs = levels["first"].to_numpy()[1:], levels["cost"].to_numpy()
+    return dictionary, Metric(len(categorical), steps, costs)
 
 
 def _percentile(counts: np.ndarray, percentile: float) -> float | None:

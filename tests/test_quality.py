@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortspark.operators import neighbours
-from cohortspark.operators.box_tree import two_least_distances
+from cohortspark.operators.box_tree import Metric, nearest_points
 from cohortspark.operators.neighbours import two_nearest
 from cohortspark.quality import association, correlation, privacy
 from cohortspark.quality.constraints import constraint_score
@@ -34,6 +34,11 @@ def clouds(kind: str, n_queries: int, n_targets: int) -> tuple[np.ndarray, np.nd
 KINDS = ["smooth", "grid with ties", "indicators", "far from the origin", "one third copies"]
 
 
+def search_in_a_cell(queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    unlimited = np.full(len(queries), np.inf), np.ones(len(queries))
+    return nearest_points(queries, targets, np.arange(len(targets)), 2, Metric(), *unlimited)[0]
+
+
 def search_on_spark(queries: np.ndarray, targets: np.ndarray, **options) -> np.ndarray:
     found = two_nearest(
         table("id int, point array<double>", *enumerate(queries.tolist())),
@@ -46,7 +51,7 @@ def search_on_spark(queries: np.ndarray, targets: np.ndarray, **options) -> np.n
 @pytest.mark.parametrize("kind", KINDS)
 def test_the_search_within_a_cell_is_exact(kind):
     queries, targets = clouds(kind, 1200, 5000)
-    found = two_least_distances(queries, targets, np.full(len(queries), np.inf), reach=1)
+    found = search_in_a_cell(queries, targets)
     np.testing.assert_allclose(found, brute_force.two_least_distances(queries, targets), rtol=1e-12)
 
 
@@ -112,7 +117,7 @@ def test_estimates_over_many_cells_lie_within_a_percentile_of_the_exact_ratios(s
     estimate = privacy.approximate_nndr(*tables, [], audited_records=5000, cell_targets=150).toPandas()
     for side, rows in {"train": train, "holdout": holdout}.items():
         scale = train.std(axis=0)
-        first, second = two_least_distances(rows / scale, synthetic / scale, np.full(len(rows), np.inf), 1).T
+        first, second = search_in_a_cell(rows / scale, synthetic / scale).T
         low, high = (np.percentile(first / second, estimate.percentile + shift) for shift in (-1, 1))
         assert estimate[f"nndr_{side}"].between(low - 0.02, high + 0.02).all()
         assert estimate[f"nndr_{side}"].is_monotonic_increasing and (estimate[f"n_{side}"] == len(rows)).all()
