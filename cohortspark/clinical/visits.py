@@ -46,6 +46,12 @@ def medication_counts(prescriptions: DataFrame) -> DataFrame:
     return count_by(prescriptions.select("hadm_id"), "hadm_id", "n_medications")
 
 
+def main_diagnoses(diagnoses: DataFrame) -> DataFrame:
+    """``main_diagnosis`` per visit: its first code by rank and then by spelling, with nulls last in both."""
+    order = [part for name in ("seq_num", "icd_code") for part in (F.isnull(name), name)]
+    return diagnoses.groupBy("hadm_id").agg(F.min(F.struct(*order))["icd_code"].alias("main_diagnosis"))
+
+
 def visits_with_diagnosis(diagnoses: DataFrame, qualifies: Column) -> DataFrame:
     """``hadm_id`` and ``n_diagnoses`` of the visits with a qualifying diagnosis, from a single pass."""
     return (

@@ -1,4 +1,4 @@
-"""MLlib estimators under the model and setting names that scikit-learn users know.
+"""Estimators, MLlib's where it has them, under the model and setting names that scikit-learn users know.
 
 Each builder's keyword arguments are the settings that the model takes. Penalties are rescaled so that
 a linear model minimises the same objective as its namesake; trees and networks match it in quality.
@@ -6,41 +6,29 @@ a linear model minimises the same objective as its namesake; trees and networks
 
 import inspect
 import math
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
 from functools import partial
 from typing import Any
 
 from pyspark.ml import Pipeline, classification, regression
 from pyspark.ml.feature import Binarizer
 
+from cohortspark.ml.adaboost import fit_adaboost
+from cohortspark.ml.discriminant import fit_linear_discriminant, fit_quadratic_discriminant
+from cohortspark.ml.extra_trees import features_per_split, fit_extra_trees
 from cohortspark.ml.few_passes import FewPassLogisticRegression
-
-FEATURES = "_features"
-LABEL = "_label"
-PREDICTION = "_prediction"
-PROBABILITY = "_probability"
-WEIGHT = "_weight"
+from cohortspark.ml.neighbour_votes import Voting
+from cohortspark.ml.quantile import fit_quantile
+from cohortspark.ml.support_vectors import fit_support_vectors
+from cohortspark.ml.training import FEATURES, LABEL, MARGIN, PREDICTION, PROBABILITY, WEIGHT, Learner, TrainingShape
 
 # MLlib numbers the nodes of a tree in 32 bits.
 MAX_TREE_DEPTH = 30
 
 _IMPURITIES = {"log_loss": "entropy", "squared_error": "variance"}
+_BOOSTING_LOSSES = {"log_loss": "logistic", "squared_error": "squared", "absolute_error": "absolute"}
 # Settings that steer a single-machine solver but leave the model as it is.
-_IGNORED_SETTINGS = {"solver", "n_jobs", "verbose", "warm_start"}
-
-
-@dataclass(frozen=True)
-class TrainingShape:
-    """What builders need to know about the training rows."""
-
-    n_rows: int
-    n_features: int
-    total_weight: float
-    n_classes: int = 0
-    target_mean: float = 0.0
-    target_deviation: float = 0.0
-    is_standardized: bool = False
+_IGNORED_SETTINGS = {"solver", "n_jobs", "verbose", "warm_start", "cache_size", "shrinking", "leaf_size"}
 
 
 def _l1_share(penalty: str | None, l1_ratio: float) -> float:
@@ -192,6 +180,8 @@ def _boosting(
     n_estimators=100,
     learning_rate=0.1,
     subsample=1.0,
+    loss=None,
+    max_features=None,
     max_depth=3,
     min_samples_split=2,
     min_samples_leaf=1,
@@ -199,7 +189,12 @@ def _boosting(
     random_state=0,
 ):
     growth = _growth(max_depth, _rows(min_samples_split, shape), _rows(min_samples_leaf, shape), max_bins, random_state)
-    return [estimator(maxIter=n_estimators, stepSize=learning_rate, subsamplingRate=subsample, **growth)]
+    model = estimator(maxIter=n_estimators, stepSize=learning_rate, subsamplingRate=subsample, **growth)
+    losses = {name: own for name, own in _BOOSTING_LOSSES.items() if own in model.supportedLossTypes}
+    if loss not in (None, *losses):
+        raise ValueError(f"Unknown loss {loss!r}; choose from {list(losses)}")
+    model.setLossType(losses.get(loss, model.getLossType()))
+    return [model.setFeatureSubsetStrategy(str(features_per_split(max_features, shape.n_features)))]
 
 
 def _histogram_boosting(
@@ -229,7 +224,7 @@ def _perceptron(shape, *, hidden_layer_sizes=(100,), max_iter=200, tol=1e-4, ran
     return [classification.MultilayerPerceptronClassifier(layers=layers, maxIter=max_iter, tol=tol, seed=random_state)]
 
 
-Builder = Callable[..., Sequence]
+Builder = Callable[..., Any]
 
 CLASSIFIERS: dict[str, Builder] = {
     "LogisticRegression": _logistic,
@@ -260,19 +255,32 @@ REGRESSORS: dict[str, Builder] = {
     "HistGradientBoostingRegressor": partial(_histogram_boosting, regression.GBTRegressor),
     "BaggingRegressor": partial(_forest, regression.RandomForestRegressor, max_features=1.0, n_estimators=10),
 }
-# MLlib boosts two classes only, so with more each class is boosted against the rest.
-ONE_AGAINST_REST = {"GradientBoostingClassifier", "HistGradientBoostingClassifier"}
+# MLlib boosts two classes only, and a margin has two sides, so with more classes each is fitted against the rest.
+ONE_AGAINST_REST = {"GradientBoostingClassifier", "HistGradientBoostingClassifier", "SVC"}
 # The models that take a class_weight: a weight for each class, or "balanced" for equal total weights.
 _WEIGHTED = CLASSIFIERS.keys() - {"MLPClassifier"}
 
+# The models that MLlib lacks. Each is a function of the passes over the training rows.
+_OWN_CLASSIFIERS = {
+    "SVC": fit_support_vectors,
+    "AdaBoostClassifier": fit_adaboost,
+    "LinearDiscriminantAnalysis": fit_linear_discriminant,
+    "QuadraticDiscriminantAnalysis": fit_quadratic_discriminant,
+    "ExtraTreesClassifier": partial(fit_extra_trees, max_features="sqrt"),
+}
+_OWN_REGRESSORS = {"QuantileRegressor": fit_quantile, "ExtraTreesRegressor": partial(fit_extra_trees, max_features=1.0)}
+CLASSIFIERS |= _OWN_CLASSIFIERS | {"KNeighborsClassifier": Voting}
+REGRESSORS |= _OWN_REGRESSORS | {"KNeighborsRegressor": Voting}
+# These keep their training rows instead of a fitted pipeline.
+NEIGHBOUR_MODELS = {"KNeighborsClassifier", "KNeighborsRegressor"}
+
 
-def pipeline_builder(model_name: str, settings: Mapping[str, Any]) -> Callable[[TrainingShape], Pipeline]:
-    """Check a model's name and settings now, and return what builds it once the data has been measured."""
+def checked_settings(model_name: str, settings: Mapping[str, Any]) -> dict[str, Any]:
+    """Refuse an unknown model or setting, and return the settings that the model's builder takes."""
     models = CLASSIFIERS | REGRESSORS
     if model_name not in models:
         raise ValueError(f"Unknown model {model_name!r}; choose from {sorted(models)}")
-    builder = models[model_name]
-    parameters = inspect.signature(builder).parameters.values()
+    parameters = inspect.signature(models[model_name]).parameters.values()
     accepted = {parameter.name for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY}
     shared = {"random_state", "class_weight"} if model_name in _WEIGHTED else {"random_state"}
     unknown = set(settings) - accepted - shared - _IGNORED_SETTINGS
@@ -281,18 +289,22 @@ def pipeline_builder(model_name: str, settings: Mapping[str, Any]) -> Callable[[
     class_weight = settings.get("class_weight")
     if class_weight not in (None, "balanced") and not isinstance(class_weight, Mapping):
         raise ValueError("A class_weight is 'balanced' or gives classes their weights")
-
-    def build(shape: TrainingShape) -> Pipeline:
-        *preparation, model = builder(shape, **{name: settings[name] for name in accepted & set(settings)})
-        model.setLabelCol(LABEL).setPredictionCol(PREDICTION)
-        if not preparation:
-            model.setFeaturesCol(FEATURES)
-        if model_name in CLASSIFIERS:
-            model.setProbabilityCol(PROBABILITY).setRawPredictionCol("_margin")
-        if class_weight:
-            model.setWeightCol(WEIGHT)
-        if shape.is_standardized and FewPassLogisticRegression.can_replace(model, shape.n_features, shape.n_classes):
-            model = FewPassLogisticRegression(model, shape.n_rows, shape.n_features)
-        return Pipeline(stages=[*preparation, model])
-
-    return build
+    return {name: settings[name] for name in accepted & set(settings)}
+
+
+def build_pipeline(model_name: str, settings: Mapping[str, Any], shape: TrainingShape) -> Pipeline:
+    """The named model, ready to be fitted on rows of that shape."""
+    builder, chosen = (CLASSIFIERS | REGRESSORS)[model_name], checked_settings(model_name, settings)
+    if model_name in _OWN_CLASSIFIERS | _OWN_REGRESSORS:
+        return Pipeline(stages=[Learner(builder, shape, **chosen)])
+    *preparation, model = builder(shape, **chosen)
+    model.setLabelCol(LABEL).setPredictionCol(PREDICTION)
+    if not preparation:
+        model.setFeaturesCol(FEATURES)
+    if model_name in CLASSIFIERS:
+        model.setProbabilityCol(PROBABILITY).setRawPredictionCol(MARGIN)
+    if settings.get("class_weight"):
+        model.setWeightCol(WEIGHT)
+    if shape.is_standardized and FewPassLogisticRegression.can_replace(model, shape.n_features, shape.n_classes):
+        model = FewPassLogisticRegression(model, shape.n_rows, shape.n_features)
+    return Pipeline(stages=[*preparation, model])

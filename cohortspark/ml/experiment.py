@@ -11,6 +11,7 @@ from cohortspark.functions.numbers import is_present
 from cohortspark.ml.metrics import rmse, roc_auc
 from cohortspark.ml.models import Model, Settings, train_on_all_columns
 from cohortspark.session import run_concurrently
+from cohortspark.sources.parquet import write_parquet
 from cohortspark.workspace import materialize, small_table
 
 
@@ -22,6 +23,17 @@ class Evaluation:
     metric: str
     score: float | None
 
+    @classmethod
+    def on_test_subset(cls, scored: DataFrame) -> "Evaluation":
+        """Store rows with ``label``, ``probability`` and ``subset``, and take the ROC AUC of those in 'test'."""
+        stored = materialize(scored, "predictions")
+        return cls(stored, "ROCAUC", roc_auc(stored.where("subset = 'test'"), "probability", "label").first().roc_auc)
+
+    def stored_at(self, path: str) -> "Evaluation":
+        """Write the one-row :meth:`score_table`."""
+        write_parquet(self.score_table(), path)
+        return self
+
     def score_table(self) -> DataFrame:
         return small_table(self.predictions.sparkSession, [(self.score,)], f"{self.metric} double")
 

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.ml.logistic_sweep import Candidate, log_odds, newton_fits
+from cohortspark.ml.training import MARGIN
 
 # A pass costs the square of the number of features, so beyond this many MLlib's cheap passes win.
 _MAX_FEATURES = 256
 
 
 class FewPassLogisticModel(Model, HasFeaturesCol, HasProbabilityCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds the probabilities of both classes as a vector."""
+    """Adds the margins and the probabilities of both classes as vectors."""
 
     weights = Param(Params._dummy(), "weights", "the coefficients, then the intercept", TypeConverters.toListFloat)
 
@@ -33,7 +34,8 @@ class FewPassLogisticModel(Model, HasFeaturesCol, HasProbabilityCol, DefaultPara
         *coefficients, intercept = self.getOrDefault(self.weights)
         odds = log_odds(vector_to_array(F.col(self.getFeaturesCol())), np.array(coefficients), intercept)
         chances = F.transform(F.array(1 / (1 + F.exp(-odds))), lambda chance: F.array(1 - chance, chance))[0]
-        return dataset.withColumn(self.getProbabilityCol(), array_to_vector(chances))
+        margins = array_to_vector(F.array(-odds, odds))
+        return dataset.withColumns({MARGIN: margins, self.getProbabilityCol(): array_to_vector(chances)})
 
 
 class FewPassLogisticRegression(Estimator):

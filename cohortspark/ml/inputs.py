@@ -1,24 +1,26 @@
 """From a table's columns to the rows that a model is trained on."""
 
-import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Any
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cohortspark.functions.names import Names, cols, require_columns
+from cohortspark.functions.vectors import sparse_vector
 from cohortspark.functions.wide import all_finite, shifted_and_scaled
-from cohortspark.operators.encoding import Encoder
+from cohortspark.ml.training import task_count
+from cohortspark.operators.dictionary import CategoryDictionary
+from cohortspark.operators.encoding import Encoder, SparseEncoder, TooManyToListError, fit_encoding
 from cohortspark.operators.sampling import number_copies
 from cohortspark.operators.scaling import Scaler
 from cohortspark.session import run_concurrently
-
-_SMALL_TASK_ROWS, _LARGE_TASK_ROWS = 2000, 1_000_000
+from cohortspark.sources.filesystem import Location
 
 
 @dataclass(frozen=True)
@@ -27,35 +29,75 @@ class Inputs:
 
     numeric: list[str]
     scaler: Scaler | None
-    encoder: Encoder
+    encoder: Encoder | SparseEncoder
 
     @classmethod
-    def fit(cls, table: DataFrame, numeric: Names, categorical: Names = None, standardize: bool = True) -> "Inputs":
+    def fit(
+        cls,
+        table: DataFrame,
+        numeric: Names,
+        categorical: Names = None,
+        standardize: bool = True,
+        nan_is_missing: bool = False,
+    ) -> "Inputs":
         scaler, encoder = run_concurrently(
             table.sparkSession,
             lambda: Scaler.fit(table, numeric) if standardize else None,
-            lambda: Encoder.fit(table, categorical),
+            lambda: fit_encoding(table, categorical, nan_is_missing),
         )
         return cls(require_columns(table, numeric), scaler, encoder)
 
     @classmethod
-    def from_dict(cls, state: dict[str, Any]) -> "Inputs":
-        """The reverse of ``dataclasses.asdict``."""
-        return cls(state["numeric"], state["scaler"] and Scaler(**state["scaler"]), Encoder(**state["encoder"]))
+    def of_all_columns(cls, table: DataFrame, unused: Names, standardize: bool) -> "Inputs":
+        """All columns but the ``unused`` ones. Text is taken as categories."""
+        left_out = require_columns(table, unused)
+        fields = [field for field in table.schema if field.name not in left_out]
+        categorical = [field.name for field in fields if isinstance(field.dataType, StringType)]
+        numeric = [field.name for field in fields if field.name not in categorical]
+        return cls.fit(table, numeric, categorical, standardize)
+
+    def save(self, folder: Location) -> dict[str, Any]:
+        """Store a dictionary, if there is one, in the folder, and return the rest in a form that JSON can hold."""
+        encoder = dict(vars(self.encoder))
+        if isinstance(self.encoder, SparseEncoder):
+            encoder.pop("dictionary").entries.write.parquet((folder / "dictionary").path)
+        return {"numeric": self.numeric, "scaler": self.scaler and asdict(self.scaler), "encoder": encoder}
+
+    @classmethod
+    def load(cls, folder: Location, state: dict[str, Any]) -> "Inputs":
+        if "categories" in state["encoder"]:
+            encoder = Encoder(**state["encoder"])
+        else:
+            dictionary = CategoryDictionary.load(folder.spark, (folder / "dictionary").path)
+            encoder = SparseEncoder(dictionary=dictionary, **state["encoder"])
+        return cls(state["numeric"], state["scaler"] and Scaler(**state["scaler"]), encoder)
 
     @property
     def columns(self) -> list[str]:
-        return [*self.numeric, *self.encoder.categories]
+        return [*self.numeric, *self.encoder.columns]
 
     @property
     def width(self) -> int:
-        return len(self.numeric) + sum(map(len, self.encoder.categories.values()))
+        return len(self.numeric) + self.encoder.width
+
+    @property
+    def feature_names(self) -> list[str]:
+        if isinstance(self.encoder, SparseEncoder):
+            raise TooManyToListError("The indicators are too many to name; join their indices to the dictionary")
+        return [*self.numeric, *(feature.name for feature in self.encoder.features())]
+
+    @property
+    def numbers(self) -> Column:
+        """The scaled numbers as one array, with 0 for a missing one."""
+        return F.array(*self._numbers.values()).cast("array<double>")
 
     def vectorized(self, table: DataFrame, output: str) -> DataFrame:
         """Add the inputs as one vector, which is sparse where categories are many.
 
         A missing number is 0 here, so look at :attr:`complete`.
         """
+        if isinstance(self.encoder, SparseEncoder):
+            return self._vectorized_by_join(table, output)
         parts, prepared = list(self._numbers), table.withColumns(self._numbers)
         for name, indexer in self._indexers.items():
             marked = F.ifnull(F.concat(F.lit("="), self.encoder.category(name)), F.lit("null"))
@@ -68,6 +110,14 @@ class Inputs:
         assembled = VectorAssembler(inputCols=parts, outputCol=output).transform(prepared)
         return assembled.select(*cols(table.columns), F.col(output).alias(output, metadata=self._vector_metadata))
 
+    def _vectorized_by_join(self, table: DataFrame, output: str) -> DataFrame:
+        rows = self.encoder.categorized(table.withColumn("_row", F.struct(table["*"])))
+        coded = self.encoder.dictionary.with_codes(rows, self.encoder.columns, "_codes")
+        codes = F.transform(F.sort_array(F.array_compact("_codes")), lambda code: code + len(self.numeric))
+        indices = F.concat(F.transform(self.numbers, lambda _, place: place.cast("long")), codes)
+        vector = sparse_vector(indices, F.concat(self.numbers, F.array_repeat(F.lit(1.0), F.size(codes))), self.width)
+        return coded.select("_row.*", vector.alias(output, metadata=self._vector_metadata))
+
     @property
     def _vector_metadata(self) -> dict[str, Any]:
         """Only the size, as a name for every indicator would travel with each task."""
@@ -95,11 +145,9 @@ class Inputs:
 def dealt_by_content(rows: DataFrame, n_rows: int, models: int = 1) -> DataFrame:
     """The rows in partitions and an order that depend on nothing but their content.
 
-    Forests draw their samples partition by partition, so this makes a seed mean the same on any cluster. Every pass
-    pays for each task, so tasks grow both in number and in size until they are large.
+    Forests draw their samples partition by partition, so this makes a seed mean the same on any cluster.
     """
-    tasks = max(2, math.isqrt(n_rows * models // _SMALL_TASK_ROWS), n_rows // _LARGE_TASK_ROWS)
-    return number_copies(rows, tasks).select(*cols(rows.columns))
+    return number_copies(rows, task_count(n_rows, models)).select(*cols(rows.columns))
 
 
 @contextmanager

@@ -6,29 +6,35 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from cohortspark.functions.lookup import literal_array, position_of
-from cohortspark.functions.names import Names, col, cols, require_columns
+from cohortspark.functions.names import Names, as_list, col, cols, require_columns
 from cohortspark.functions.numbers import is_present
 from cohortspark.ml.catalog import (
     CLASSIFIERS,
-    FEATURES,
-    LABEL,
     MAX_TREE_DEPTH,
+    NEIGHBOUR_MODELS,
     ONE_AGAINST_REST,
+    build_pipeline,
+    checked_settings,
+)
+from cohortspark.ml.inputs import Inputs, dealt_by_content, held
+from cohortspark.ml.neighbour_votes import NeighbourVotes, Voting
+from cohortspark.ml.training import (
+    FEATURES,
+    LABEL,
+    MARGIN,
     PREDICTION,
     PROBABILITY,
     WEIGHT,
     TrainingShape,
-    pipeline_builder,
+    UnfittableError,
 )
-from cohortspark.ml.inputs import Inputs, dealt_by_content, held
-from cohortspark.operators.encoding import in_category_order
+from cohortspark.operators.encoding import in_category_order, listing_limit
 from cohortspark.session import map_concurrently
 from cohortspark.sources.publish import current_version, publishing
 from cohortspark.workspace import enable_checkpoints
@@ -36,7 +42,7 @@ from cohortspark.workspace import enable_checkpoints
 Settings = Mapping[str, Any] | str | None
 
 
-class TooFewClassesError(ValueError):
+class TooFewClassesError(UnfittableError):
     """A classifier was to be trained on rows that do not have two classes."""
 
     def __init__(self, target: str, classes: list[str]) -> None:
@@ -48,31 +54,50 @@ class TooFewClassesError(ValueError):
 class Model:
     """A fitted model with its inputs. ``classes`` are the target's values as text, ascending; None in a regressor.
 
-    ``members`` holds one fitted pipeline, or one for each class against the rest. A single class needs none.
+    ``members`` holds one fitted pipeline, or one for each class against the rest. A single class needs none, and
+    neither does a model that asks its ``neighbours``.
     """
 
     target: str
     inputs: Inputs
     classes: list[str] | None
     members: list[PipelineModel]
+    neighbours: NeighbourVotes | None = None
 
-    def predict(self, table: DataFrame) -> DataFrame:
+    @property
+    def fitted(self) -> Transformer:
+        """The last stage of the only member, with its weights or rules."""
+        (member,) = self.members
+        return member.stages[-1]
+
+    def predict(self, table: DataFrame, with_margins: bool = False) -> DataFrame:
         """Add a classifier's ``probabilities``, one per class, or a regressor's ``prediction``.
 
-        They are null for a row with a missing number.
+        They are null for a row with a missing number. ``with_margins`` also adds the ``margins``, the raw scores from
+        which a classifier takes its probabilities; a model without any repeats those.
         """
+        name = "prediction" if self.classes is None else "probabilities"
+        if self.neighbours:
+            found = self.neighbours.tally(self.neighbours.search(table), "_output", self.classes and len(self.classes))
+            scored, outputs = found.select("row.*", "_output"), dict.fromkeys((name, "margins"), F.col("_output"))
+        else:
+            scored, outputs = self._by_members(table, name)
+        wanted = [name, "margins"] if with_margins and self.classes else [name]
+        added = [F.when(self.inputs.complete, outputs[each]).alias(each) for each in wanted]
+        return scored.select(*cols(table.columns), *added)
+
+    def _by_members(self, table: DataFrame, name: str) -> tuple[DataFrame, dict[str, Column]]:
         scored, outputs = self.inputs.vectorized(table, FEATURES) if self.members else table, []
-        output = F.col(PREDICTION) if self.classes is None else vector_to_array(F.col(PROBABILITY))
+        if self.classes is None:
+            return self.members[0].transform(scored), {name: F.col(PREDICTION)}
         for place, member in enumerate(self.members):
-            scored = member.transform(scored).select(*cols(scored.columns), output.alias(f"_output_{place}"))
-            outputs.append(F.col(f"_output_{place}"))
+            added = [vector_to_array(F.col(part)).alias(f"{part}_{place}") for part in (PROBABILITY, MARGIN)]
+            scored = member.transform(scored).select(*cols(scored.columns), *added)
+            outputs.append([F.col(each) for each in scored.columns[-2:]])
         if len(outputs) == 1:
-            (combined,) = outputs
-        else:
-            chances = [each[1] for each in outputs] or [F.lit(1.0)]
-            combined = F.array(*[chance / sum(chances) for chance in chances])
-        name = "prediction" if self.classes is None else "probabilities"
-        return scored.select(*cols(table.columns), F.when(self.inputs.complete, combined).alias(name))
+            return scored, dict(zip((name, "margins"), outputs[0]))
+        chances, margins = ([each[part][1] for each in outputs] or [F.lit(1.0)] for part in (0, 1))
+        return scored, {name: F.array(*[chance / sum(chances) for chance in chances]), "margins": F.array(*margins)}
 
     def class_index(self) -> Column:
         """The place of a row's true class among ``classes``; null for one that training did not see."""
@@ -80,10 +105,13 @@ class Model:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model together with its scaling and categories."""
-        description = {"target": self.target, "classes": self.classes, "inputs": asdict(self.inputs)}
         with publishing(spark, path) as staged:
+            description = {"target": self.target, "classes": self.classes, "inputs": self.inputs.save(staged)}
             for place, member in enumerate(self.members):
                 member.save((staged / f"members/{place}").path)
+            if self.neighbours:
+                self.neighbours.save(staged)
+                description["voting"] = asdict(self.neighbours.voting)
             (staged / "model.json").write_text(json.dumps(description, indent=2))
 
     @classmethod
@@ -92,26 +120,46 @@ class Model:
         description = json.loads((stored / "model.json").read_text())
         places = sorted((stored / "members").child_names(), key=int)
         members = [PipelineModel.load((stored / f"members/{place}").path) for place in places]
-        return cls(description["target"], Inputs.from_dict(description["inputs"]), description["classes"], members)
+        inputs, voting = Inputs.load(stored, description["inputs"]), description.get("voting")
+        neighbours = voting and NeighbourVotes.load(stored, Voting(**voting), inputs)
+        return cls(description["target"], inputs, description["classes"], members, neighbours)
+
+
+def parsed_settings(settings: Settings) -> dict[str, Any]:
+    return json.loads(settings) if isinstance(settings, str) else dict(settings or {})
 
 
 def train_model(
-    table: DataFrame, target: str, inputs: Inputs, model_name: str = "LogisticRegression", settings: Settings = None
+    table: DataFrame,
+    target: str,
+    inputs: Inputs,
+    model_name: str = "LogisticRegression",
+    settings: Settings = None,
+    key: str | None = None,
 ) -> Model:
-    """Fit a model of :mod:`cohortspark.ml.catalog` on all rows. ``settings`` is a mapping or its JSON text."""
-    settings = json.loads(settings) if isinstance(settings, str) else settings or {}
-    build = pipeline_builder(model_name, settings)
+    """Fit a model of :mod:`cohortspark.ml.catalog` on all rows. ``settings`` is a mapping or its JSON text.
+
+    Only the neighbour models use ``key``, a unique integer by which they name training rows and break ties.
+    """
+    settings = parsed_settings(settings)
+    own_settings = checked_settings(model_name, settings)
+    if model_name in NEIGHBOUR_MODELS:
+        return _remembering(table, target, inputs, model_name in CLASSIFIERS, Voting(**own_settings), key)
     table = table.select(*cols(require_columns(table, [*inputs.columns, target])))
     if model_name in CLASSIFIERS:
         sizes = _class_sizes(table, target, inputs)
+        if len(sizes) < 2:
+            raise TooFewClassesError(target, list(sizes))
         classes, weights = list(sizes), _class_weights(sizes, settings.get("class_weight"))
         total_weight = sum(size * weight for size, weight in zip(sizes.values(), weights))
-        n_rows, is_standardized = sum(sizes.values()), inputs.scaler is not None
-        shape = TrainingShape(n_rows, inputs.width, total_weight, len(classes), is_standardized=is_standardized)
+        details = dict(is_standardized=inputs.scaler is not None, smallest_class=min(sizes.values()))
+        shape = TrainingShape(sum(sizes.values()), inputs.width, total_weight, len(classes), **details)
         label = position_of(col(target).cast("string"), classes)
         weight = F.get(literal_array(weights, "double"), label)
     else:
         classes, shape = None, _measure_target(table, target, inputs)
+        if not shape.n_rows:
+            raise UnfittableError("There are no rows to train on")
         label, weight = col(target), F.lit(1.0)
     # Boosting cuts its ever longer lineage by checkpoints.
     enable_checkpoints(table.sparkSession)
@@ -120,7 +168,9 @@ def train_model(
         tasks = [rows]
         if model_name in ONE_AGAINST_REST and shape.n_classes > 2:
             tasks = [rows.withColumn(LABEL, (F.col(LABEL) == place).cast("double")) for place in range(len(classes))]
-        members = map_concurrently(table.sparkSession, lambda task: build(shape).fit(task), tasks)
+        members = map_concurrently(
+            table.sparkSession, lambda task: build_pipeline(model_name, settings, shape).fit(task), tasks
+        )
     if not settings.get("max_depth"):
         _warn_of_cut_trees(members)
     return Model(target, inputs, classes, members)
@@ -135,11 +185,22 @@ def train_on_all_columns(
     standardize: bool = False,
 ) -> Model:
     """:func:`train_model` with all columns but the target and ``exclude`` as inputs; text is one-hot encoded."""
-    unused = {target, *require_columns(table, exclude)}
-    fields = [field for field in table.schema if field.name not in unused]
-    categorical = [field.name for field in fields if isinstance(field.dataType, StringType)]
-    numeric = [field.name for field in fields if field.name not in categorical]
-    return train_model(table, target, Inputs.fit(table, numeric, categorical, standardize), model_name, settings)
+    inputs = Inputs.of_all_columns(table, [target, *as_list(exclude)], standardize)
+    return train_model(table, target, inputs, model_name, settings)
+
+
+def _remembering(
+    table: DataFrame, target: str, inputs: Inputs, is_classifier: bool, voting: Voting, key: str | None
+) -> Model:
+    """A model that asks its neighbours. It needs neither two classes nor any rows."""
+    require_columns(table, [*inputs.columns, target, *as_list(key)])
+    if is_classifier:
+        classes = list(_class_sizes(table, target, inputs))
+        label = position_of(col(target).cast("string"), classes)
+    else:
+        _measure_target(table, target, inputs)
+        classes, label = None, col(target)
+    return Model(target, inputs, classes, [], NeighbourVotes.fit(table, label, inputs, voting, key))
 
 
 def _warn_of_cut_trees(members: list[PipelineModel]) -> None:
@@ -151,13 +212,13 @@ def _warn_of_cut_trees(members: list[PipelineModel]) -> None:
 
 def _class_sizes(table: DataFrame, target: str, inputs: Inputs) -> dict[str, int]:
     """The number of rows of every class, in ascending order of the classes."""
-    found = table.groupBy(col(target).cast("string").alias("value")).agg(*_row_counts(table, target, inputs)).collect()
+    counted = table.groupBy(col(target).cast("string").alias("value")).agg(*_row_counts(table, target, inputs))
+    found = counted.take(listing_limit(table) + 1)
+    if len(found) > listing_limit(table):
+        raise ValueError(f"{target} has over {listing_limit(table)} values, which calls for a regressor")
     _refuse_incomplete(sum(row.n_incomplete for row in found))
     sizes = {row.value: row.n_rows for row in found}
-    classes = in_category_order(list(sizes), table.schema[target].dataType)
-    if len(classes) < 2:
-        raise TooFewClassesError(target, classes)
-    return {value: sizes[value] for value in classes}
+    return {value: sizes[value] for value in in_category_order(list(sizes), table.schema[target].dataType)}
 
 
 def _class_weights(sizes: Mapping[str, int], class_weight: Mapping[Any, float] | str | None) -> list[float]:
@@ -177,8 +238,6 @@ def _measure_target(table: DataFrame, target: str, inputs: Inputs) -> TrainingSh
         *_row_counts(table, target, inputs), F.avg(value), F.stddev_pop(value)
     ).first()
     _refuse_incomplete(n_incomplete)
-    if not n_rows:
-        raise ValueError("There are no rows to train on")
     return TrainingShape(n_rows, inputs.width, n_rows, 0, mean, deviation)
 
 

@@ -28,6 +28,6 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second), tables)
 
 
-def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+def stack(tables: Mapping[str | float, DataFrame], label: str) -> DataFrame:
     """The rows of all tables, led by a column that tells where each came from."""
     return union_all(table.select(F.lit(name).alias(label), "*") for name, table in tables.items())

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from cohortspark.functions.names import Names, col, cols, require_columns
 from cohortspark.workspace import lookup_table, materialize, small_table
 
+SUBSETS = ("train", "test")
+
 # Tickets that agree but for these bits form a range.
 _RANGE_BITS = 48
 _COPIES_PER_BLOCK = 10_000
@@ -53,6 +55,12 @@ def mark_training_part(
     return _draw(table, output, key, f"split:{seed}", classes, quotas).withColumn(output, col(output) == 0)
 
 
+def add_subset(table: DataFrame, key: Names, stratify: str, train_size: float = 0.7, seed: int = 0) -> DataFrame:
+    """Add each row's ``subset``, 'train' or 'test', as :func:`mark_training_part` draws it."""
+    marked = mark_training_part(table, "subset", key, train_size, stratify, seed)
+    return marked.withColumn("subset", F.when(F.col("subset"), SUBSETS[0]).otherwise(SUBSETS[1]))
+
+
 def train_test_split(
     table: DataFrame, train_size: float = 0.7, stratify: str | None = None, seed: int = 0, key: Names = None
 ) -> tuple[DataFrame, DataFrame]:

@@ -1,9 +1,13 @@
-"""Training a model for later use, and applying a stored one."""
+"""Training a model for later use, applying a stored one, and reporting on those that can be read."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortspark.functions.names import Names
+from cohortspark.functions.names import Names, as_list
+from cohortspark.ml.inputs import Inputs
 from cohortspark.ml.models import Model, Settings, train_on_all_columns
+from cohortspark.ml.reports import Task, boosting_report, quantile_report
 from cohortspark.sources.parquet import read_parquet, write_parquet
 
 
@@ -26,3 +30,37 @@ def train_and_store(
 def apply_stored_model(spark: SparkSession, model_path: str, input_path: str, output_path: str) -> DataFrame:
     """Store a table together with a stored model's predictions for it."""
     return write_parquet(Model.load(spark, model_path).predict(read_parquet(spark, input_path)), output_path)
+
+
+def report_quantile_weights(
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    output_folder: str,
+    target: str,
+    key: Names = None,
+    quantiles: Sequence[float] = (0.1, 0.5, 0.9),
+    settings: Settings = None,
+) -> DataFrame:
+    """Fit a linear model for each quantile on z-scored inputs, and store its ``weights``, predictions and score."""
+    task = _task(spark, train_path, test_path, target, key, standardize=True)
+    return write_parquet(quantile_report(task, output_folder, quantiles, settings), f"{output_folder}/weights.parquet")
+
+
+def report_boosted_rules(
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    output_folder: str,
+    target: str,
+    key: Names = None,
+    settings: Settings = None,
+) -> DataFrame:
+    """Fit AdaBoost on unscaled inputs, and store its one-split ``rules`` with their weights, and its score."""
+    task = _task(spark, train_path, test_path, target, key, standardize=False)
+    return write_parquet(boosting_report(task, output_folder, settings), f"{output_folder}/rules.parquet")
+
+
+def _task(spark: SparkSession, train_path: str, test_path: str, target: str, key: Names, standardize: bool) -> Task:
+    train, test = read_parquet(spark, train_path), read_parquet(spark, test_path)
+    return Task(train, test, target, Inputs.of_all_columns(train, [target, *as_list(key)], standardize), key)

@@ -15,7 +15,7 @@ from cohortspark.functions.names import Names, require_columns
 from cohortspark.ml import metrics
 from cohortspark.ml.experiment import ml_experiment, ml_predictions
 from cohortspark.ml.search import penalty_path
-from cohortspark.operators import counts, encoding, features, sampling, selection
+from cohortspark.operators import counts, dictionary, encoding, features, sampling, selection
 from cohortspark.operators.asof import asof_join
 from cohortspark.operators.joins import merge
 from cohortspark.operators.percentiles import column_percentiles
@@ -23,6 +23,7 @@ from cohortspark.operators.scaling import Scaler, standardize
 from cohortspark.plans.ingest import read_export
 from cohortspark.quality.constraints import constraint_score, keep_obeying
 from cohortspark.quality.correlation import correlation_gap, correlation_matrix
+from cohortspark.quality.detection import detect_synthetic
 from cohortspark.quality.privacy import approximate_nndr, nndr_score
 from cohortspark.quality.utility import training_utility
 from cohortspark.sources.delimited import is_delimited
@@ -106,6 +107,8 @@ OPERATORS = {
     "apply_scaler": Operator(_apply_scaler, n_inputs=2),
     "fit_encoder": Operator(_fit_encoder),
     "apply_encoder": Operator(_apply_encoder, n_inputs=2),
+    "fit_dictionary": Operator(dictionary.fit_dictionary),
+    "apply_dictionary": Operator(dictionary.apply_dictionary, n_inputs=2),
     "train_test_split": Operator(sampling.train_test_split, n_outputs=2),
     "undersample": Operator(sampling.undersample),
     "standardize_codes": Operator(standardize_codes, n_inputs=2),
@@ -123,6 +126,7 @@ OPERATORS = {
     "domain_constraint": Operator(constraint_score),
     "nndr": Operator(nndr_score, n_inputs=3),
     "approximate_nndr": Operator(approximate_nndr, n_inputs=3),
+    "detect_synthetic": Operator(detect_synthetic, n_inputs=2, n_outputs=2),
     "training_utility": Operator(_training_utility, n_inputs=3),
 }
 

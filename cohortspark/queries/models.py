@@ -5,14 +5,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.functions.names import Names
 from cohortspark.functions.times import hours_between, whole_seconds_between
 from cohortspark.ml import metrics
 from cohortspark.ml.experiment import Evaluation, evaluate
 from cohortspark.ml.inputs import Inputs
 from cohortspark.ml.models import Model, TooFewClassesError, train_model
+from cohortspark.ml.reports import Task, boosting_report, quantile_report
 from cohortspark.ml.search import penalty_path
+from cohortspark.ml.training import UnfittableError
 from cohortspark.operators.reshape import stack
 from cohortspark.operators.selection import keep_finite
+from cohortspark.quality.detection import detect_synthetic
 from cohortspark.quality.utility import training_utility
 from cohortspark.queries.sql_parts import STAY_SECONDS_SQL, long_numbers_sql
 from cohortspark.session import map_concurrently
@@ -51,6 +55,14 @@ _STAY_MODELS = {
     ),
     "sgd": ("SGDClassifier", '{"loss": "log_loss", "alpha": 0.0001}'),
 }
+_NUMERIC_MODELS = {
+    "linear_discriminant": ("LinearDiscriminantAnalysis", "{}"),
+    "quadratic_discriminant": ("QuadraticDiscriminantAnalysis", "{}"),
+    "extra_trees": (
+        "ExtraTreesClassifier",
+        '{"n_estimators": 100, "max_leaf_nodes": 64, "max_features": 2, "random_state": 0}',
+    ),
+}
 _PER_CLASS = "record_id long, class_value string, is_true boolean, probability double, roc_auc double"
 
 
@@ -124,6 +136,45 @@ def named_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "target string, model_name string, settings string, metric string, score double")
 
 
+def stay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights that predict a low, a typical and a high length of stay, and how often each bound holds."""
+    task = _task(spark, data_dir, "los_days", STUDY_CATEGORIES)
+    return quantile_report(task, new_folder(spark, "stay-quantiles"), (0.1, 0.5, 0.9), '{"alpha": 0.001}')
+
+
+def boosted_mortality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty one-split rules of an AdaBoost mortality model, on unscaled numbers, with the holdout ROC AUC."""
+    task = _task(spark, data_dir, DEATH_FLAG, STUDY_CATEGORIES, standardize=False)
+    return boosting_report(task, new_folder(spark, "boosted-rules"), '{"n_estimators": 50, "learning_rate": 1.0}')
+
+
+def discriminants_and_extra_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every holdout record's chance of death from its numbers alone, by two discriminants and randomised trees.
+
+    A model that the train records do not determine has null probabilities.
+    """
+    task = _task(spark, data_dir, DEATH_FLAG)
+
+    def run(model: tuple[str, str]) -> DataFrame:
+        try:
+            result = evaluate(train_model(task.train, DEATH_FLAG, task.inputs, *model), task.test, task.key)
+        except UnfittableError:
+            unknown = task.test.select("record_id", DEATH_FLAG, F.lit(None).cast("double"))
+            result = Evaluation(unknown.toDF("record_id", "label", "probability"), "ROCAUC", None)
+        return result.stored_at(new_folder(spark, "score")).with_score("roc_auc")
+
+    return stack(dict(zip(_NUMERIC_MODELS, map_concurrently(spark, run, _NUMERIC_MODELS.values()))), "model_name")
+
+
+def synthetic_detectability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How synthetic every train and synthetic record looks to a kernel classifier, with its test ROC AUC."""
+    real, synthetic = (read_table(spark, data_dir, name) for name in ("train_records", "synthetic_records"))
+    settings = '{"C": 1.0, "kernel": "rbf", "gamma": "scale", "probability": true}'
+    scored, score = detect_synthetic(real, synthetic, "record_id", [*STUDY_CATEGORIES, DEATH_FLAG], "SVC", settings)
+    write_parquet(score, new_folder(spark, "score"))
+    return scored
+
+
 def mortality_penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mortality model's weights at every penalty and strength, which show the features that keep weight."""
     return penalty_path(read_table(spark, data_dir, "train_records"), STUDY_NUMBERS, DEATH_FLAG)
@@ -193,6 +244,13 @@ FROM (
 GROUP BY feature"""
 
 
+def _task(spark: SparkSession, data_dir: str, target: str, categorical: Names = None, standardize: bool = True) -> Task:
+    train, holdout = (usable_records(spark, data_dir, name, target) for name in ("train_records", "holdout_records"))
+    numeric = [name for name in STUDY_NUMBERS if name != target]
+    inputs = Inputs.fit(train, numeric, categorical, standardize, nan_is_missing=True)
+    return Task(train, holdout, target, inputs, "record_id")
+
+
 def _experiment(spark: SparkSession, data_dir: str, target: str, model_name: str, settings: str = "{}") -> Evaluation:
     """Fit on the train records, evaluate on the holdout records and store the score table."""
     model = fit_on_records(usable_records(spark, data_dir, "train_records", target), target, model_name, settings)

@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortspark.clinical import feasibility
 from cohortspark.clinical.cohorts import disease_cohort
 from cohortspark.clinical.labels import label_readmissions
+from cohortspark.plans.code_mortality import run_code_mortality
 from cohortspark.plans.experiments import compare_feature_groups, predict_mortality, run_matrix_experiment
+from cohortspark.plans.similar_visits import COMPARED_CATEGORIES, COMPARED_NUMBERS, run_similar_visits
 from cohortspark.plans.studies import run_study
 from cohortspark.plans.validation import validate_externally
-from cohortspark.queries.cohorts import STUDY_COHORT_SQL
+from cohortspark.queries.cohorts import STUDY_COHORT_SQL, VISIT_FEATURE_TABLE_SQL
 from cohortspark.queries.sql_parts import CONVERTED_DIAGNOSES_SQL, readmission_groups_sql
 from cohortspark.sources.hospital import Hospital, table_path
 from cohortspark.sources.schemas import DEATH_FLAG
@@ -103,3 +105,39 @@ def tuned_mortality_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def tuned_readmission_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose a 14-day readmission model's penalty by five-fold search on balanced visits, and test the best."""
     return run_study(spark, data_dir, new_folder(spark, "study"), "readmission")
+
+
+def mortality_from_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every admission's death from all its diagnosis codes and drug regimens, through a stored dictionary."""
+    return run_code_mortality(spark, data_dir, new_folder(spark, "code-mortality"))
+
+
+def outcomes_of_similar_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most similar earlier visits of each heart failure visit from 2160 on, and what they predict."""
+    return run_similar_visits(spark, data_dir, new_folder(spark, "similar-visits"), 2160, settings='{"n_neighbors": 5}')
+
+
+_SQUARED_DISTANCE_SQL = " + ".join(
+    [f"((a.{name} - b.{name}) / coalesce(nullif(deviations.{name}, 0), 1)) ^ 2" for name in COMPARED_NUMBERS]
+    + [f"if(a.{name} IS DISTINCT FROM b.{name}, 2, 0)" for name in COMPARED_CATEGORIES]
+)
+OUTCOMES_OF_SIMILAR_VISITS_SQL = f"""
+WITH used AS MATERIALIZED (
+    SELECT v.*, main_diagnosis, year(admittime) < 2160 AS is_train
+    FROM ({VISIT_FEATURE_TABLE_SQL}) v JOIN admissions USING (hadm_id)
+    JOIN (SELECT hadm_id, first(icd_code ORDER BY seq_num, icd_code) AS main_diagnosis FROM diagnoses_icd GROUP BY 1)
+    USING (hadm_id)
+    WHERE isfinite(los_days + {" + ".join(COMPARED_NUMBERS)}) AND v.hospital_expire_flag IN (0, 1)),
+deviations AS (SELECT stddev_pop(COLUMNS({COMPARED_NUMBERS})) FROM used WHERE is_train),
+pairs AS MATERIALIZED (
+    SELECT a.hadm_id, b.hadm_id AS neighbour_id, sqrt({_SQUARED_DISTANCE_SQL}) AS distance, b.los_days,
+        b.hospital_expire_flag AS flag,
+        row_number() OVER (PARTITION BY a.hadm_id ORDER BY round(distance, 9), b.hadm_id)::INT AS ordinal
+    FROM used a, used b, deviations WHERE b.is_train AND NOT a.is_train QUALIFY ordinal <= 5),
+votes AS (SELECT hadm_id, avg(flag) AS probability, avg(los_days) AS predicted_los_days FROM pairs GROUP BY 1),
+judged AS (SELECT * FROM votes JOIN used USING (hadm_id))
+SELECT hadm_id, ordinal, neighbour_id, distance, probability, predicted_los_days,
+    (SELECT avg(sign(p.probability - n.probability) + 1) / 2 FROM judged p, judged n
+        WHERE p.hospital_expire_flag > n.hospital_expire_flag) AS roc_auc,
+    (SELECT sqrt(avg((predicted_los_days - los_days) ^ 2)) FROM judged) AS rmse
+FROM pairs JOIN votes USING (hadm_id)"""

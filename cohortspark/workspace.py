@@ -50,11 +50,28 @@ def materialize(table: DataFrame, label: str) -> DataFrame:
     Unlike a cache this survives the loss of executors, and unlike a checkpoint it is columnar
     and has a known size, so later steps prune columns and choose their joins well.
     """
-    spark = table.sparkSession
-    path = new_folder(spark, label)
-    table.write.mode("errorifexists").parquet(path)
-    _materialized.append(Location(spark, path))
-    return spark.read.schema(table.schema).parquet(path)
+    return _stored(table, label)[0]
+
+
+class Superseding:
+    """Stores the successive states of an iteration. Once one is complete, the one before it is removed."""
+
+    def __init__(self, label: str) -> None:
+        self._label, self._current = label, None
+
+    def __call__(self, table: DataFrame) -> DataFrame:
+        earlier = self._current
+        stored, self._current = _stored(table, self._label)
+        if earlier:
+            earlier.remove()
+        return stored
+
+
+def _stored(table: DataFrame, label: str) -> tuple[DataFrame, Location]:
+    folder = Location(table.sparkSession, new_folder(table.sparkSession, label))
+    table.write.mode("errorifexists").parquet(folder.path)
+    _materialized.append(folder)
+    return folder.spark.read.schema(table.schema).parquet(folder.path), folder
 
 
 def materialize_bucketed(table: DataFrame, label: str, key: str, buckets: int, **options: object) -> DataFrame:

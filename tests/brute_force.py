@@ -1,5 +1,7 @@
 """Plain NumPy versions of what the library computes on Spark, for small inputs."""
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 
@@ -98,3 +100,51 @@ def f1(truth, guess) -> float:
 
 def two_least_distances(queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return np.array([np.sort(np.linalg.norm(targets - query, axis=1))[:2] for query in queries])
+
+
+def support_vector_weights(kernel: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """The dual solution for C = 1 by sequential minimal optimisation, followed by the intercept."""
+    weights, errors = np.zeros(len(signs)), signs.copy()
+    least, most = np.minimum(signs, 0), np.maximum(signs, 0)
+    while True:
+        up, down = np.where(weights < most, errors, -np.inf).argmax(), np.where(weights > least, errors, np.inf).argmin()
+        if errors[up] - errors[down] < 1e-3:
+            return np.append(weights, (errors[up] + errors[down]) / 2)
+        free_step = (errors[up] - errors[down]) / max(2 - 2 * kernel[up, down], 1e-12)
+        step = min(free_step, most[up] - weights[up], weights[down] - least[down])
+        weights[[up, down]] += step, -step
+        errors -= step * (kernel[up] - kernel[down])
+
+
+def split_impurities(values: np.ndarray, class_weights: np.ndarray) -> dict[float, float]:
+    """The weighted Gini impurity at every threshold midway between two adjacent values."""
+    sums = pd.DataFrame(class_weights).groupby(values).sum()
+    left = sums.cumsum().to_numpy()[:-1]
+    sides = left, class_weights.sum(axis=0) - left
+    impurities = sum(side.sum(axis=1) - (side**2).sum(axis=1) / side.sum(axis=1) for side in sides)
+    return dict(zip((sums.index[:-1] + sums.index[1:]) / 2, impurities))
+
+
+def pinball_objective(x, y, weights, quantile, alpha) -> float:
+    residuals = y - with_intercept(x) @ weights
+    return np.maximum(quantile * residuals, (quantile - 1) * residuals).mean() + alpha * abs(weights[:-1]).sum()
+
+
+def quantile_vertex(x, y, quantile, alpha) -> np.ndarray:
+    """The best of all vertices of the linear program: in each, as many residuals or weights are zero as it has weights."""
+    width = x.shape[1]
+    planes, heights = np.vstack([with_intercept(x), np.eye(width + 1)[:-1]]), np.append(y, np.zeros(width))
+    corners = map(list, combinations(range(len(planes)), width + 1))
+    vertices = (np.linalg.solve(planes[corner], heights[corner]) for corner in corners)
+    return min(vertices, key=lambda weights: pinball_objective(x, y, weights, quantile, alpha))
+
+
+def reweighted_quantile_weights(x, y, quantile, alpha) -> np.ndarray:
+    """The same minimum by iteratively reweighted least squares, for tables with too many vertices."""
+    x, penalties = with_intercept(x), 2 * alpha * len(x) * _ridge_matrix(x.shape[1] + 1)
+    weights = np.ones(x.shape[1])
+    for _ in range(600):
+        closeness = 1 / (abs(y - x @ weights) + 1e-7)
+        curvature = (x.T * closeness) @ x + penalties / (abs(weights) + 1e-7)
+        weights = np.linalg.solve(curvature, x.T @ (closeness * y + 2 * quantile - 1))
+    return weights

@@ -1,6 +1,12 @@
+import subprocess
+import sys
+from pathlib import Path
+
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,3 +62,21 @@ def test_f1_and_rmse(any_mode):
 def test_macro_f1_skips_a_class_that_never_occurs():
     assert macro_f1(np.array([[3, 0], [0, 0]])) == 1
     assert macro_f1(np.array([[1, 1], [0, 0]])) == pytest.approx(1 / 3)
+
+
+FIRST_CALL = """
+import sys
+from pyspark.sql import SparkSession
+from cohortspark.ml import metrics
+
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+print(max(getattr(metrics, sys.argv[1])(spark.read.parquet(sys.argv[2]), "s", "y").collect())[-2:])
+"""
+
+
+@pytest.mark.parametrize(("function", "ending"), [("roc_auc", (2, 0.875)), ("roc_curve", (0.5, 0.0))])
+def test_a_score_can_be_the_first_thing_that_a_new_process_computes(tmp_path, function, ending):
+    pq.write_table(pa.table({"y": [0, 0, 1, 1], "s": [0.1, 0.5, 0.5, 0.9]}), tmp_path / "scores.parquet")
+    command = [sys.executable, "-c", FIRST_CALL, function, str(tmp_path / "scores.parquet")]
+    finished = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300)
+    assert finished.stdout.strip().endswith(str(ending)), finished.stderr[-2000:]

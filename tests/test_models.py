@@ -179,8 +179,14 @@ def signal(spark):
 def brief_settings(name: str) -> dict:
     if name.startswith("Hist"):
         return {"max_iter": 4}
-    if name.startswith(("RandomForest", "GradientBoosting", "Bagging")):
+    if name.startswith(("RandomForest", "GradientBoosting", "Bagging", "ExtraTrees")):
         return {"n_estimators": 4, "max_depth": 4, "n_jobs": -1}
+    if name.startswith("KNeighbors"):
+        return {"n_neighbors": 9}
+    if name.endswith("DiscriminantAnalysis"):
+        return {"shrinkage" if name.startswith("Linear") else "reg_param": 0.01}
+    if name == "AdaBoostClassifier":
+        return {"n_estimators": 4}
     if name == "MLPClassifier":
         return {"hidden_layer_sizes": [3], "max_iter": 15}
     return {"alpha": 0.01} if name in REGRESSORS and name not in ("LinearRegression", "DecisionTreeRegressor") else {}
