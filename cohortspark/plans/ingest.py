@@ -5,12 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructType, TimestampNTZType
 
-from cohortspark.functions.names import Names
+from cohortspark.functions.names import Names, require_columns
 from cohortspark.session import map_concurrently
 from cohortspark.sources import deliveries
 from cohortspark.sources.crosswalk import read_crosswalk_file
-from cohortspark.sources.delimited import name_tokens, read_delimited
+from cohortspark.sources.delimited import MISSING_TOKENS, name_tokens, read_delimited
 from cohortspark.sources.hospital import table_path
+from cohortspark.sources.layout import HOSPITAL_LAYOUTS, Layout, write_clustered
 from cohortspark.sources.parquet import read_parquet, write_parquet, write_tables
 from cohortspark.sources.schemas import TABLES
 from cohortspark.workspace import materialize
@@ -19,21 +20,48 @@ HOSPITAL_TABLES = ("patients", "admissions", "diagnoses_icd", "prescriptions", "
 
 
 def read_export(
-    spark: SparkSession, path: str, columns: Names = None, multi_line: bool | None = None, parse_times: bool = True
+    spark: SparkSession,
+    path: str,
+    columns: Names = None,
+    multi_line: bool | None = None,
+    parse_times: bool = True,
+    missing: Sequence[str] = MISSING_TOKENS,
 ) -> DataFrame:
     """A csv or txt file, typed as the known table that it is named after, or else by its content."""
     schema = TABLES.get(name_tokens(path)[0])
     if schema and not parse_times:
         schema = StructType([field for field in schema if not isinstance(field.dataType, TimestampNTZType | DateType)])
-    return read_delimited(spark, path, schema, columns, multi_line)
+    return read_delimited(spark, path, schema, columns, multi_line, missing)
 
 
 def ingest_file(
-    spark: SparkSession, input_path: str, output_folder: str, columns: Names = None, multi_line: bool | None = None
+    spark: SparkSession,
+    input_path: str,
+    output_folder: str,
+    columns: Names = None,
+    multi_line: bool | None = None,
+    missing: Sequence[str] = MISSING_TOKENS,
+    clustered: bool = False,
+) -> DataFrame:
+    """Store a csv or txt file, plain or gzip, as ``<its name up to the first dot>.parquet``.
+
+    ``missing`` lists the spellings of a missing value. With ``clustered``, a hospital table is laid out so that a
+    search by patient, or of the diagnoses by code, skips most of it.
+    """
+    name, table = name_tokens(input_path)[0], read_export(spark, input_path, columns, multi_line, missing=missing)
+    if not clustered:
+        return write_parquet(table, f"{output_folder}/{name}.parquet")
+    if name not in HOSPITAL_LAYOUTS:
+        raise ValueError(f"Only {list(HOSPITAL_LAYOUTS)} have a known layout; give {name} one with cluster_table")
+    return write_clustered(table, f"{output_folder}/{name}.parquet", HOSPITAL_LAYOUTS[name])
+
+
+def cluster_table(
+    spark: SparkSession, input_path: str, output_path: str, order: Names, looked_up: Names = None
 ) -> DataFrame:
-    """Store a csv or txt file, plain or gzip, as ``<its name up to the first dot>.parquet``."""
-    table = read_export(spark, input_path, columns, multi_line)
-    return write_parquet(table, f"{output_folder}/{name_tokens(input_path)[0]}.parquet")
+    """Rewrite a Parquet table sorted by ``order``, with Bloom filters on ``looked_up``, so that searches skip rows."""
+    table = read_parquet(spark, input_path)
+    return write_clustered(table, output_path, Layout(require_columns(table, order), require_columns(table, looked_up)))
 
 
 def ingest_hospital(
@@ -42,12 +70,14 @@ def ingest_hospital(
     output_folder: str,
     columns: Mapping[str, Sequence[str]] | None = None,
     multi_line: bool | None = None,
+    missing: Sequence[str] = MISSING_TOKENS,
+    clustered: bool = False,
 ) -> dict[str, DataFrame]:
     """Convert the five tables of a hospital export side by side. ``columns`` narrows the tables that it names."""
 
     def convert(name: str) -> DataFrame:
         source = table_path(spark, export_folder, name)
-        return ingest_file(spark, source, output_folder, (columns or {}).get(name), multi_line)
+        return ingest_file(spark, source, output_folder, (columns or {}).get(name), multi_line, missing, clustered)
 
     return dict(zip(HOSPITAL_TABLES, map_concurrently(spark, convert, HOSPITAL_TABLES)))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cohortspark.clinical import audits, cohorts, feasibility, icd, visits, vitals
 from cohortspark.clinical.labels import confirmed_death, died_in_hospital
 from cohortspark.plans.cohorts import build_visit_features, compare_diseases
+from cohortspark.plans.extract import extract_cohort
 from cohortspark.queries.sql_parts import (
     CONVERTED_DIAGNOSES_SQL,
     DIAGNOSIS_COUNTS_SQL,
@@ -276,3 +277,24 @@ GROUP BY ALL"""
 def cohort_size_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many patients and visits every ICD-10 root has, to choose diseases that are worth a study."""
     return feasibility.estimate_cohort_sizes(Hospital(spark, data_dir))
+
+
+def heart_failure_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all raw rows of the heart failure cohort's patients and visits, and count them per table and patient."""
+    return extract_cohort(spark, data_dir, new_folder(spark, "extract"))
+
+
+HEART_FAILURE_EXTRACT_SQL = f"""
+WITH cohort AS MATERIALIZED ({HEART_FAILURE_COHORT_SQL}),
+marked AS (
+    SELECT *, subject_id IN (SELECT subject_id FROM cohort) AS is_study_patient,
+        hadm_id IN (SELECT hadm_id FROM cohort) AS is_study_row
+    FROM (
+        SELECT 'patients' AS table_name, subject_id, NULL::BIGINT AS hadm_id FROM patients
+        UNION ALL SELECT 'omr', subject_id, NULL FROM omr
+        UNION ALL SELECT 'admissions', subject_id, hadm_id FROM admissions
+        UNION ALL SELECT 'diagnoses_icd', subject_id, hadm_id FROM diagnoses_icd
+        UNION ALL SELECT 'prescriptions', subject_id, hadm_id FROM prescriptions))
+SELECT table_name, subject_id, is_study_patient, count(*) AS n_rows, count(*) FILTER (is_study_row) AS n_study_rows,
+    count(DISTINCT hadm_id) AS n_visits
+FROM marked WHERE is_study_patient OR is_study_row GROUP BY ALL"""

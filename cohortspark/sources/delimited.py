@@ -1,5 +1,6 @@
 """Comma- and tab-separated files with a header, plain or gzip."""
 
+from collections.abc import Sequence
 from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,12 @@ from cohortspark.sources.publish import current_version, publishing
 
 # Spellings of a missing value in hospital exports.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
+# Those, and the spellings that spreadsheets, C runtimes and data-frame libraries write.
+ALL_MISSING_TOKENS = (
+    *MISSING_TOKENS,
+    *("#N/A", "#N/A N/A", "#NA", "<NA>", "None", "n/a"),
+    *("1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN", "-NaN", "-nan"),
+)
 
 _DIALECT = {
     "header": True,
@@ -47,7 +54,7 @@ def field_pattern(separator: str) -> str:
 
 
 def null_if_missing(text: Column) -> Column:
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    return _null_if_among(text, MISSING_TOKENS)
 
 
 def read_text_columns(
@@ -93,8 +100,9 @@ def read_delimited(
     schema: T.StructType | None = None,
     columns: Names = None,
     multi_line: bool | None = None,
+    missing: Sequence[str] = MISSING_TOKENS,
 ) -> DataFrame:
-    """Read someone else's export, in many tasks: the usual spellings of "missing" become null.
+    """Read someone else's export, in many tasks. Empty fields and the ``missing`` spellings become null.
 
     A plain file is split among tasks unless its fields hold line breaks. A quick pass finds that out, which saying so
     in ``multi_line`` saves. Any other file is only unpacked by one task, and its raw text is then shared out.
@@ -105,7 +113,7 @@ def read_delimited(
     text = read_text_columns(spark, path, columns, verbatim=True, multi_line=multi_line)
     if (multi_line or is_packed) and len(text.inputFiles()) < parallelism(spark):
         text = text.hint("rebalance")
-    text = text.withColumns({name: null_if_missing(col(name)) for name in text.columns})
+    text = text.withColumns({name: _null_if_among(col(name), ["", *missing]) for name in text.columns})
     return apply_schema(text, schema or infer_schema(text))
 
 
@@ -131,6 +139,10 @@ def write_csv_parts(table: DataFrame, folder: str, separator: str = ",", gzip: b
     )
 
 
+def _null_if_among(text: Column, spellings: Sequence[str]) -> Column:
+    return F.when(~text.isin(*spellings), text)
+
+
 def _lines_are_records(spark: SparkSession, path: str) -> bool:
     """Whether no line leaves a quote open or is only white space, which a read by lines would skip."""
     line, separator = F.col("value"), separator_of(path)

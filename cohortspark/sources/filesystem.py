@@ -1,6 +1,7 @@
 """The few folder operations that the DataFrame API lacks, on any file system that Spark can reach."""
 
 import re
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -30,6 +31,9 @@ class Location:
     def parent(self) -> "Location":
         return Location(self.spark, self.qualified._hadoop_path.getParent().toString())
 
+    def lies_in(self, folder: "Location") -> bool:
+        return f"{self.qualified.path}/".startswith(f"{folder.qualified.path}/")
+
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
@@ -66,6 +70,12 @@ class Location:
         finally:
             stream.close()
 
+    def publish_text(self, text: str) -> None:
+        """Create the file, which appears whole or not at all."""
+        draft = self.parent / f".{uuid.uuid4().hex}.draft"
+        draft.write_text(text)
+        draft.rename_to(self)
+
     def read_text(self) -> str:
         stream = self._files.open(self._hadoop_path)
         try:

@@ -75,6 +75,7 @@ class Hospital:
     folder: str
     crosswalk_path: str | None = None
     version: str = DEFAULT_VERSION
+    admissions_path: str | None = None
 
     @cached_property
     def patients(self) -> DataFrame:
@@ -82,7 +83,8 @@ class Hospital:
 
     @cached_property
     def admissions(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "admissions", self.version)
+        path = self.admissions_path or table_path(self.spark, self.folder, "admissions", self.version)
+        return read_declared(self.spark, path, "admissions")
 
     @cached_property
     def diagnoses(self) -> DataFrame:

@@ -7,20 +7,25 @@ from pyspark.sql.types import StructType
 
 from cohortspark.functions.names import cols
 from cohortspark.session import map_concurrently
+from cohortspark.sources.partitioned import PartitionedTable
 from cohortspark.sources.publish import current_version, publishing
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a table. With a schema no file is opened until the table is used."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(current_version(spark, path).path)
+    """Read a plain table or a :class:`PartitionedTable`. With a schema no data is opened until the table is used."""
+    stored = current_version(spark, path)
+    if (partitioned := PartitionedTable(stored)).exists():
+        return partitioned.read(schema=schema)
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(stored.path)
 
 
-def write_parquet(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_parquet(
+    table: DataFrame, path: str, partition_by: Sequence[str] = (), options: Mapping[str, object] | None = None
+) -> DataFrame:
     """Replace the table at ``path``, which may be the table's own input, and return it as stored."""
     spark = table.sparkSession
     with publishing(spark, path) as staged:
-        table.write.parquet(staged.path, partitionBy=list(partition_by) or None)
+        table.write.options(**options or {}).parquet(staged.path, partitionBy=list(partition_by) or None)
     stored = read_parquet(spark, path, table.schema)
     return stored.select(*cols(table.columns)) if partition_by else stored
 

@@ -34,6 +34,15 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Compute a frame of one stored table, and return how many rows Spark's metrics say that the scan produced."""
+    with settings({"spark.sql.adaptive.enabled": False}):
+        fresh = frame.select("*")
+        fresh.collect()
+    scan = fresh._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def settings(values: dict[str, object]) -> AbstractContextManager[None]:
     return session_settings(SparkSession.active(), values)
 
