@@ -34,7 +34,7 @@ from cohortspark.workspace import materialize
 VISIT_KEY = ["subject_id", "hadm_id"]
 _ADMISSION_GROUP = [*(name for name in ADMISSIONS.names if name not in VISIT_KEY), "los_hours"]
 _READING_GROUP = ["chartdate_x", "bmi", "chartdate_y", "bp_systolic", "bp_diastolic"]
-_COHORT_COLUMNS = [
+COHORT_COLUMNS = [
     *VISIT_KEY,
     *("gender", "age", "anchor_year", "anchor_year_group", "dod", "yob", "min_valid_year"),
     *_ADMISSION_GROUP,
@@ -78,7 +78,7 @@ def disease_cohort(
         cohort = _add_medication_counts(cohort, hospital.prescriptions, stored)
     if with_readings:
         cohort = add_nearest_vitals(cohort, hospital.readings, direction, stored)
-    return select_features(cohort, _COHORT_COLUMNS, strict=False)
+    return select_features(cohort, COHORT_COLUMNS, strict=False)
 
 
 def refreshed_cohort(
@@ -88,7 +88,7 @@ def refreshed_cohort(
 
     Only the rows of those visits are worked on. ``outcome`` says whether a row was 'changed' or 'kept'.
     """
-    cohort = select_features(cohort, _COHORT_COLUMNS, strict=False)
+    cohort = select_features(cohort, COHORT_COLUMNS, strict=False)
     require_columns(cohort, _ADMISSION_GROUP)
     affected = cohort.join(changes, "hadm_id", "left_semi").withColumn("_before", F.struct(*cohort.columns))
     renewed = _add_own_admission(affected.drop(*_ADMISSION_GROUP, *_READING_GROUP), changes)

@@ -48,7 +48,11 @@ def add_nearest_vitals(
     model's inputs. If ``visits`` is a cohort, pass the ``stored`` table of its patients and times; only
     their readings are then shuffled.
     """
-    matched = _match_readings(visits, vital_readings(readings), direction, stored)
+    return with_parsed_vitals(_match_readings(visits, vital_readings(readings), direction, stored))
+
+
+def with_parsed_vitals(matched: DataFrame) -> DataFrame:
+    """Replace the chosen readings, the structs ``_bmi`` and ``_bp``, by their dates and numbers."""
     pressure = F.col("_bp.result_value")
     return matched.withColumns(
         {

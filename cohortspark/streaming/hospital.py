@@ -2,9 +2,11 @@
 
 Records may come more than a year late and must still count, so there are no watermarks. Jobs with state
 keep one small entry per visit or patient for good; use the RocksDB state store, as ``build_session`` does.
-No batch reads what earlier ones stored, so its cost does not grow with the stream's history.
+Standing tables enter that state with the first batch. No later batch reads them, nor what earlier ones stored.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,12 +15,11 @@ from cohortspark.clinical import icd, omop
 from cohortspark.clinical.visits import adults, medication_counts
 from cohortspark.clinical.vitals import BMI_PREFIX, parse_vitals
 from cohortspark.functions.numbers import parse_decimal
-from cohortspark.operators.asof import asof_join
-from cohortspark.operators.joins import merge
 from cohortspark.sources.hospital import Hospital
 from cohortspark.sources.schemas import ADMISSIONS, READINGS
+from cohortspark.streaming import timelines
 from cohortspark.streaming.job import StreamJob
-from cohortspark.streaming.standing import StandingTable
+from cohortspark.streaming.patients import PatientStream, arriving_once
 from cohortspark.streaming.tables import AppendTable, KeyedTable
 from cohortspark.workspace import small_table
 
@@ -73,7 +74,7 @@ class MedicationCounts(StreamJob):
         return self.counts.read()
 
 
-class CohortEnrolment(StreamJob):
+class CohortEnrolment(PatientStream):
     """Enrol each adult's visit once, when its first diagnosis of the disease arrives.
 
     Patients and the crosswalk are read from ``data_path`` and stand still.
@@ -88,55 +89,56 @@ class CohortEnrolment(StreamJob):
         data_path: str,
         crosswalk_path: str | None = None,
         icd_code: str = icd.HEART_FAILURE,
+        hot_patients: Sequence[int] = (),
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, hot_patients)
         self._hospital = Hospital(spark, data_path, crosswalk_path)
         self._icd_code = icd_code
-        patients = adults(self._hospital.patients).select("subject_id", "gender", F.col("anchor_age").alias("age"))
-        self._adults = StandingTable(self.folder / "adults", patients, "subject_id")
+        self._adults = adults(self._hospital.patients).select("subject_id", "gender", F.col("anchor_age").alias("age"))
         schema = StructType.fromDDL("subject_id long, hadm_id long, gender string, age int")
         self.cohort = AppendTable(self.folder / "cohort", schema)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         roots = icd.code_sets(self._hospital.crosswalk, [self._icd_code])[self._icd_code]
-        return rows.where(icd.has_code(roots)).select("subject_id", "hadm_id").dropDuplicates()
+        visits = rows.where(icd.has_code(roots)).select("subject_id", "hadm_id").dropDuplicates()
+        patients = arriving_once(self._adults, self.folder / "adults").select("*", self.lanes.every())
+        return visits.select("*", self.lanes.one(F.xxhash64("hadm_id"))).join(patients, ["subject_id", "lane"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        patients = self._adults.concerning(batch)
-        enrolled = merge(batch, patients, "subject_id", "inner", match_nulls=False, salt_hot_keys=True)
-        self.cohort.append(enrolled, batch_id)
+        self.cohort.append(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.cohort.read()
 
 
-class NearestBmi(StreamJob):
+class NearestBmi(PatientStream):
     """Keep the BMI closest to every admission of ``data_path``, replacing it when a closer one arrives.
 
-    Each batch is matched by an as-of join, so a patient's readings are never paired with all their visits.
+    Readings meet visits in their patient's state, and a batch stores only the visits that got a closer one.
     """
 
     source_table = "omr"
 
-    def __init__(self, spark: SparkSession, folder: str, data_path: str) -> None:
-        super().__init__(spark, folder)
-        visits = Hospital(spark, data_path).admissions.select("hadm_id", "subject_id", "admittime")
-        self._admissions = StandingTable(self.folder / "admissions", visits, "subject_id")
-        schema = "hadm_id long, admittime timestamp_ntz, chartdate timestamp_ntz, result_value string"
-        distance = F.abs(F.col("chartdate") - F.col("admittime"))
-        best_first = F.struct(distance, "chartdate", F.isnull("result_value"), "result_value")
-        self.nearest = KeyedTable(self.folder / "nearest", StructType.fromDDL(schema), "hadm_id", rank=best_first)
+    def __init__(self, spark: SparkSession, folder: str, data_path: str, hot_patients: Sequence[int] = ()) -> None:
+        super().__init__(spark, folder, hot_patients)
+        self._visits = Hospital(spark, data_path).admissions.select("hadm_id", "subject_id", "admittime")
+        schema = StructType.fromDDL("hadm_id long, chartdate timestamp_ntz, result_value string")
+        self.nearest = KeyedTable(self.folder / "nearest", schema, "hadm_id")
+
+    def prepare(self, present: list[DataFrame]) -> None:
+        super().prepare([*present, self._visits])
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("result_name").startswith(BMI_PREFIX) & F.isnotnull("chartdate")).drop("result_name")
+        visits = timelines.visits(arriving_once(self._visits, self.folder / "admissions"), self.lanes)
+        readings = timelines.readings(rows.where(F.col("result_name").startswith(BMI_PREFIX)), F.lit("bmi"), self.lanes)
+        return timelines.answers([visits, readings], self.lanes).select("hadm_id", "reading.*")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        offers = asof_join(self._admissions.concerning(batch), batch, "admittime", "chartdate", "subject_id")
-        self.nearest.upsert(offers.dropna(subset="chartdate"), batch_id)
+        self.nearest.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
         """Every admission, with nulls until a reading for it has arrived."""
-        return self._admissions.source.join(self.nearest.read(), "hadm_id", "left").select(
+        return self._visits.join(self.nearest.read(), "hadm_id", "left").select(
             "hadm_id", "subject_id", "chartdate", parse_decimal(F.col("result_value")).alias("bmi")
         )
 
@@ -149,16 +151,20 @@ class OmopPersons(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, data_path: str) -> None:
         super().__init__(spark, folder)
-        self._patients = StandingTable(self.folder / "patients", Hospital(spark, data_path).patients, "subject_id")
-        no_visits = small_table(spark, [], ADMISSIONS).join(self._patients.source, "subject_id")
+        self._patients = Hospital(spark, data_path).patients
+        no_visits = small_table(spark, [], ADMISSIONS).join(self._patients, "subject_id")
         self.persons = KeyedTable(self.folder / "person", self._as_persons(no_visits).schema, "person_id")
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return omop.latest_visits(rows.select("subject_id", "hadm_id", "admittime", "race"))
+        patients = arriving_once(self._patients, self.folder / "patients")
+        details = patients.select("subject_id", F.struct(*patients.drop("subject_id").columns).alias("patient"))
+        visits = rows.select("subject_id", F.struct("admittime", "hadm_id", "race").alias("visit"))
+        both = details.unionByName(visits, allowMissingColumns=True).where(F.isnotnull("subject_id"))
+        return both.groupBy("subject_id").agg(*[F.max(name).alias(name) for name in ("patient", "visit")])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # A batch has one row per patient, so no key is hot.
-        self.persons.upsert(self._as_persons(batch.join(self._patients.concerning(batch), "subject_id")), batch_id)
+        admitted = batch.where(F.isnotnull("patient") & F.isnotnull("visit"))
+        self.persons.upsert(self._as_persons(admitted.select("subject_id", "patient.*", "visit.*")), batch_id)
 
     def result(self) -> DataFrame:
         return self.persons.read()

@@ -9,13 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortspark.session import parallelism
 from cohortspark.sources.filesystem import Location
-from cohortspark.sources.hospital import conform, source_schema
+from cohortspark.sources.hospital import conform, read_declared, source_schema
 
 _BATCH_BYTES_PER_TASK = 128 << 20
 
 
 class StreamJob(ABC):
-    """Follows the Parquet files of one known table as they arrive, and maintains tables under ``folder``.
+    """Follows the Parquet files of known tables as they arrive, and maintains tables under ``folder``.
 
     The folder also holds the checkpoint, so a job that is started on it again carries on where it
     stopped, without losing or repeating input. Keep or clear the folder as a whole.
@@ -28,9 +28,16 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = Location(spark, folder)
 
+    def sources(self, input_path: str) -> dict[str, str]:
+        """Where the files of each table arrive."""
+        return {self.source_table: input_path}
+
+    def prepare(self, present: list[DataFrame]) -> None:
+        """Called before the plan is made, with the rows that are already there of each source that has any."""
+
     @abstractmethod
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """The streaming plan from source rows to what a batch has to store."""
+    def transform(self, *rows: DataFrame) -> DataFrame:
+        """The streaming plan from the rows of each source to what a batch has to store."""
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -45,17 +52,12 @@ class StreamJob(ABC):
 
         A backlog is taken in batches of about one task's worth of data per core.
         """
-        source = Location(self.spark, input_path)
-        reader = self.spark.readStream.schema(source_schema(self.source_table))
-        # By default Spark ignores a file that is dated a week before the newest one.
-        reader.option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader.option("maxFilesPerTrigger", files_per_batch)
-        else:
-            reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_TASK * parallelism(self.spark))
-        rows = reader.parquet(source.as_pattern() if source.is_file() else input_path)
+        paths = self.sources(input_path)
+        stored = {name: self._stored_columns(path) for name, path in paths.items()}
+        self.prepare([read_declared(self.spark, path, name) for name, path in paths.items() if stored[name]])
+        rows = [conform(self._arriving(name, paths[name], files_per_batch), name, stored[name]) for name in paths]
         return (
-            self.transform(conform(rows, self.source_table, self._stored_columns(input_path)))
+            self.transform(*rows)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._store_once_computed)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
@@ -68,6 +70,16 @@ class StreamJob(ABC):
         self.start(input_path, files_per_batch=files_per_batch).awaitTermination()
         return self.result()
 
+    def _arriving(self, table: str, path: str, files_per_batch: int | None) -> DataFrame:
+        source, reader = Location(self.spark, path), self.spark.readStream.schema(source_schema(table))
+        # By default Spark ignores a file that is dated a week before the newest one.
+        reader.option("maxFileAge", "36500d")
+        if files_per_batch:
+            reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_TASK * parallelism(self.spark))
+        return reader.parquet(source.as_pattern() if source.is_file() else path)
+
     def _stored_columns(self, input_path: str) -> list[str] | None:
         """The columns of the files that have arrived, if any have."""
         try:

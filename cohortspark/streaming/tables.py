@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortspark.functions.names import cols
+from cohortspark.functions.names import Names, as_list, cols
 from cohortspark.sources.filesystem import Location
 from cohortspark.sources.parquet import write_parquet
 from cohortspark.workspace import small_table
@@ -45,17 +45,14 @@ class AppendTable:
 class KeyedTable:
     """One row per key. A batch stores only its own rows, and a key's latest row is the current one.
 
-    With a ``rank`` it is the row that ranks lowest instead, so a batch can offer rows without looking at the table.
     Every ``snapshot_every`` batches the whole table is stored, which bounds what a reader has to merge.
     Changes and snapshots before the last two snapshots are no longer read and may be cleared.
     """
 
-    def __init__(
-        self, folder: Location, schema: StructType, key: str, snapshot_every: int = 16, rank: Column | None = None
-    ) -> None:
+    def __init__(self, folder: Location, schema: StructType, key: Names, snapshot_every: int = 16) -> None:
         self._changes = AppendTable(folder / "changes", schema)
         self._snapshots = AppendTable(folder / "snapshots", schema)
-        self._key, self._rank = key, -F.col(_BATCH) if rank is None else rank
+        self._key = cols(as_list(key))
         self._snapshot_every = snapshot_every
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
@@ -71,5 +68,5 @@ class KeyedTable:
         rows = self._snapshots.read_batches(last_snapshot).union(self._changes.read_batches(since))
         if len(last_snapshot + since) <= 1:
             return rows.drop(_BATCH)
-        current = F.min_by(F.struct(*cols(self._changes.schema.names)), self._rank)
-        return rows.groupBy(self._key).agg(current.alias("row")).select("row.*")
+        current = F.max_by(F.struct(*cols(self._changes.schema.names)), _BATCH)
+        return rows.groupBy(*self._key).agg(current.alias("row")).select("row.*")

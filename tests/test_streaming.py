@@ -2,7 +2,6 @@
 
 import json
 import os
-import re
 from datetime import datetime
 from pathlib import Path
 
@@ -21,9 +20,8 @@ from cohortspark.sources.filesystem import Location
 from cohortspark.sources.schemas import DEATH_FLAG
 from cohortspark.streaming.hospital import CohortEnrolment, MedicationCounts, NearestBmi, OmopPersons, Vitals
 from cohortspark.streaming.records import RecordScoring, RuleMonitor
-from cohortspark.streaming.standing import BUCKET_ROWS_SETTING, StandingTable
 from cohortspark.streaming.tables import AppendTable, KeyedTable
-from tests.support import assert_matches_sql, data_dir, plan_of, rows_of, run_sql, settings, table
+from tests.support import assert_matches_sql, data_dir, rows_of, run_sql, settings, table
 
 SCALE = "sf0.001"
 
@@ -64,7 +62,7 @@ def run_through_a_crash(spark, folder: Path, job_class, *arguments):
         pytest.param(OmopPersons, True, streams.CURRENT_PERSONS_SQL, id="persons"),
     ],
 )
-def test_maintained_tables(spark, tmp_path, job_class, needs_data, sql):
+def test_maintained_tables(spark, tmp_path, any_skew, job_class, needs_data, sql):
     folder = data_dir(SCALE)
     job = run_through_a_crash(spark, tmp_path, job_class, *[folder] * needs_data)
     assert_matches_sql(job.result().select(*run_sql(sql, folder).column_names), sql, folder)
@@ -116,12 +114,18 @@ def test_a_keyed_table_reads_the_same_across_snapshots_and_repeated_batches(spar
     assert {Path(file).parent.name for file in keyed.read().inputFiles()} == {"batch_id=2", "batch_id=3", "batch_id=4"}
 
 
-def test_a_batch_reads_only_its_buckets_of_a_standing_table(spark, tmp_path):
-    with settings({BUCKET_ROWS_SETTING: 100}):
-        standing = StandingTable(Location(spark, str(tmp_path / "copy")), spark.range(1000), "id")
-        found = standing.concerning(table("id long", (7,)))
-    assert rows_of(found) == [(7,)] and len(list((tmp_path / "copy").glob("bucket=*"))) == 11
-    assert re.search(r"PartitionFilters: \[.*bucket#\d+ = ", plan_of(found))
+@pytest.mark.parametrize("job_class", [CohortEnrolment, NearestBmi, OmopPersons])
+def test_only_the_first_batch_reads_the_standing_table(spark, tmp_path, job_class):
+    job, inbox = job_class(spark, str(tmp_path / "job"), data_dir(SCALE)), tmp_path / "inbox"
+    inbox.mkdir()
+    for number in (0, 1):
+        pq.write_table(pq.read_table(f"{data_dir(SCALE)}/{job.source_table}.parquet"), inbox / f"{number}.parquet")
+    with settings({"spark.sql.shuffle.partitions": 2}):
+        query = job.start(str(inbox), files_per_batch=1)
+    query.awaitTermination()
+    sources = [source for progress in query.recentProgress for source in progress.sources]
+    first, second = (source.numInputRows for source in sources if "inbox" not in source.description)
+    assert first > 100 and second == 0
 
 
 def test_the_files_that_a_batch_reads_do_not_grow_with_the_stream(spark, tmp_path, monkeypatch):
@@ -133,10 +137,10 @@ def test_the_files_that_a_batch_reads_do_not_grow_with_the_stream(spark, tmp_pat
 
     monkeypatch.setattr(AppendTable, "append", count_and_append)
     job = NearestBmi(spark, str(tmp_path), data_dir(SCALE))
-    patient = job.result().groupBy("subject_id").count().orderBy("count").first().subject_id
+    visit = job.result().first().hadm_id
     for batch_id in range(32):
-        reading = (patient, datetime(2100 + batch_id, 1, 1), str(batch_id))
-        job.store(table("subject_id long, chartdate timestamp_ntz, result_value string", reading), batch_id)
-    assert {count for kind, count in files_read if kind == "changes"} == {1}
+        reading = (visit, datetime(2100 + batch_id, 1, 1), str(batch_id))
+        job.store(table("hadm_id long, chartdate timestamp_ntz, result_value string", reading), batch_id)
+    assert {count for kind, count in files_read if kind == "changes"} == {0}
     assert max(count for kind, count in files_read if kind == "snapshots") <= 2 * 16 + 1
-    assert job.result().where(F.col("subject_id") == patient).first().bmi == 31
+    assert job.result().where(F.col("hadm_id") == visit).first().bmi == 31
