@@ -14,10 +14,24 @@ from typing import Any, get_args, get_origin
 
 from pyspark.sql import SparkSession
 
-from cohortspark.plans import chain, cohorts, experiments, ingest, models, omop_export, studies, validation
+from cohortspark.plans import (
+    chain,
+    code_mortality,
+    cohorts,
+    experiments,
+    extract,
+    ingest,
+    models,
+    omop_export,
+    omop_increment,
+    periods,
+    similar_visits,
+    studies,
+    validation,
+)
 from cohortspark.plans.steps import OPERATORS, Step
 from cohortspark.session import build_session
-from cohortspark.streaming import hospital, records
+from cohortspark.streaming import cohort, hospital, records
 from cohortspark.streaming.job import StreamJob
 from cohortspark.workspace import clearing_intermediates
 
@@ -27,6 +41,10 @@ JOBS = {
     "ingest_crosswalk": ingest.ingest_crosswalk,
     "ingest_deliveries": ingest.ingest_deliveries,
     "apply_deliveries": ingest.apply_deliveries,
+    "cluster_table": ingest.cluster_table,
+    "store_by_period": periods.store_by_period,
+    "reload_periods": periods.reload_periods,
+    "cohort_extract": extract.extract_cohort,
     "disease_cohort": cohorts.build_disease_cohort,
     "refresh_cohort": cohorts.refresh_disease_cohort,
     "study_cohort": cohorts.build_study_cohort,
@@ -38,17 +56,23 @@ JOBS = {
     "mortality_experiment": experiments.run_mortality_experiment,
     "compare_feature_groups": experiments.compare_feature_groups,
     "external_validation": validation.validate_externally,
+    "code_mortality": code_mortality.run_code_mortality,
+    "similar_visits": similar_visits.run_similar_visits,
     "study": studies.run_study,
     "train_model": models.train_and_store,
     "apply_model": models.apply_stored_model,
+    "quantile_weights": models.report_quantile_weights,
+    "boosted_rules": models.report_boosted_rules,
     "omop_export": omop_export.export_omop,
     "omop_hospital": omop_export.export_hospital,
+    "omop_increment": omop_increment.export_increment,
     "chain": chain.run_chain_file,
 }
 STREAMS = {
     "stream_vitals": hospital.Vitals,
     "stream_medication_counts": hospital.MedicationCounts,
     "stream_cohort": hospital.CohortEnrolment,
+    "stream_disease_cohort": cohort.DiseaseCohort,
     "stream_nearest_bmi": hospital.NearestBmi,
     "stream_persons": hospital.OmopPersons,
     "stream_rule_score": records.RuleMonitor,
