@@ -17,6 +17,15 @@ def given(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def as_join_key(value: Column) -> Column:
+    """The same value, as the output of a generator. Use it for a key that is computed inside a lambda.
+
+    Spark infers filters for one side of a join from how the other side's key was computed. It can overlook a column
+    that only a lambda uses, and then fails for lack of it. Through a generator it infers nothing.
+    """
+    return F.explode(F.array(value))
+
+
 def map_values(value: Column, mapping: Mapping[str, int], default: int) -> Column:
     """The number listed for exactly this text, or ``default`` for null and unlisted text."""
     table = F.from_json(F.lit(json.dumps(dict(mapping))), "map<string,bigint>")

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortspark.functions.lookup import literal_array
+from cohortspark.functions.lookup import as_join_key, literal_array
 from cohortspark.operators.skew import Slices
 from cohortspark.workspace import materialize
 
@@ -36,7 +36,7 @@ def running_counts(values: DataFrame, counts: Mapping[str, Column]) -> DataFrame
     levels = (
         values.groupBy("feature", "value")
         .agg(*[count.alias(name) for name, count in counts.items()])
-        .withColumn("slice", slices.containing(F.col("value")))
+        .withColumn("slice", as_join_key(slices.containing(F.col("value"))))
     )
     all_slices = Window.partitionBy("feature")
     earlier_slices = all_slices.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
