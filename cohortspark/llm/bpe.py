@@ -35,7 +35,7 @@ from cohortspark.llm.arrays import (
 )
 from cohortspark.llm.corpus import doc_id, text_bytes
 from cohortspark.llm.tasks import Batches, Columns, in_bundles, in_chunks, map_batches, map_groups
-from cohortspark.llm.vocabulary import Vocabulary, encode_words, split_words
+from cohortspark.llm.vocabulary import Vocabulary, WordBreaks, encode_words, split_words
 from cohortspark.session import parallelism
 from cohortspark.workspace import materialize_bucketed
 
@@ -47,7 +47,8 @@ _BLOCKS = (
 )
 _QUESTIONS = "bucket int, block long, position int, words binary"
 _ANSWERS = "block long, position int, ids binary"
-# In a list, a word ends with this byte, which UTF-8 never uses, and its ids with the greatest number of their type.
+# In a list, a word ends with this byte, which UTF-8 never uses. Its ids end with the greatest number of their type,
+# which is wide enough for that not to be an id.
 _WORD_END = 0xFF
 # Rows of several megabytes that are compressed already.
 _BLOCK_STORAGE = {"compression": "none", "parquet.enable.dictionary": False, "parquet.page.size.row.check.min": 1}
@@ -61,7 +62,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = 16 <
     """``doc_id`` and ``ids`` for every row, exactly as the tokenizer encodes the whole text without additions.
 
     Null and empty texts have no ids, the text of a special token becomes that token, and nothing is truncated.
-    Null and repeated doc_ids are passed through. ``block_bytes`` only shapes the work.
+    Null and repeated doc_ids are passed through, other columns are dropped, and an empty table stays empty.
+    ``block_bytes`` only shapes the work.
     """
     spark = documents.sparkSession
     split = partial(_split_into_blocks, breaks=vocabulary.word_breaks(), block_bytes=block_bytes)
@@ -73,7 +75,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = 16 <
     listed = blocks.agg(F.sum("distinct_words")).first()[0] or 0
     buckets = max(math.ceil(listed / _BUCKET_WORDS), 4 * parallelism(spark))
     questions = map_batches(blocks.select("block", "words"), partial(_ask, buckets=buckets), _QUESTIONS)
-    id_type = np.min_scalar_type(max(vocabulary.tokenizer.get_vocab().values()))
+    id_type = np.min_scalar_type(max(vocabulary.tokenizer.get_vocab().values()) + 1)
     answer = partial(_answer, tokenizer=spark.sparkContext.broadcast(vocabulary.tokenizer), id_type=id_type)
     answers = map_groups(questions.groupBy("bucket"), answer, _ANSWERS)
     per_block = answers.groupBy("block").agg(F.collect_list(F.struct("position", "ids")).alias("answers"))
@@ -113,13 +115,13 @@ class _Chunk(NamedTuple):
     nbytes: int
 
 
-def _split_into_blocks(batches: Batches, breaks: np.ndarray, block_bytes: int) -> Iterator[Columns]:
+def _split_into_blocks(batches: Batches, breaks: WordBreaks, block_bytes: int) -> Iterator[Columns]:
     chunks = (_split(texts, breaks) for texts in in_chunks(batches, "text", min(_CHUNK_BYTES, block_bytes)))
     for bundle in in_bundles(chunks, block_bytes):
         yield [[value] for value in _block(bundle)]
 
 
-def _split(texts: pa.RecordBatch, breaks: np.ndarray) -> _Chunk:
+def _split(texts: pa.RecordBatch, breaks: WordBreaks) -> _Chunk:
     words, word_counts = split_words(texts["text"], breaks)
     coded = pc.dictionary_encode(words)
     codes = coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary)))

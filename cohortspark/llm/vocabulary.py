@@ -5,12 +5,14 @@ import os
 import string
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from cohortspark.llm.arrays import binary_array, bytes_and_offsets, list_array, offsets_of, portions
+from cohortspark.llm.arrays import binary_array, bytes_and_offsets, list_array, offsets_of, portions, ranges
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -19,6 +21,17 @@ _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # The last byte but one in the UTF-8 form of every white-space character beyond ASCII.
 _WIDE_SPACE_MARKS = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 _ENCODED_TOGETHER = 1 << 14
+# A stretch of more bytes than this without a break is looked at character by character.
+_LONG_WORD_BYTES = 64
+# One character of each kind that the byte-level pattern keeps together: letters, numbers, marks and white space.
+_KINDS = "a0!\n"
+
+
+class WordBreaks(NamedTuple):
+    """For each two bytes, whether a text can always be cut between them, and whether a special token holds them."""
+
+    certain: np.ndarray
+    protected: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -45,8 +58,8 @@ class Vocabulary:
         if not is_plain or definition["normalizer"] or looks_around:
             raise ValueError("Only a byte-level vocabulary whose words do not affect each other can be used")
 
-    def word_breaks(self) -> np.ndarray:
-        """For each two bytes, whether no token can span them, so that the text can be cut between them.
+    def word_breaks(self) -> WordBreaks:
+        """The pairs of bytes that no token can span, so that the text can be cut between them.
 
         That holds where white space begins, and where punctuation follows a letter or digit, but not inside a
         special token. The tokenizer makes any further cuts itself, so its Unicode tables need not be imitated.
@@ -56,10 +69,11 @@ class Vocabulary:
             for characters in (string.whitespace, string.punctuation, string.ascii_letters + string.digits)
         )
         breaks = np.outer(np.arange(256) > ord(" "), is_space) | np.outer(is_alphanumeric, is_mark)
+        protected = np.zeros_like(breaks)
         for token in self.tokenizer.get_added_tokens_decoder().values():
             for pair in pairwise(token.content.encode()):
-                breaks[pair] = False
-        return breaks
+                protected[pair] = True
+        return WordBreaks(breaks & ~protected, protected)
 
     def pieces(self) -> pa.RecordBatch:
         """Every ``id`` with its ``piece``, the bytes that it stands for."""
@@ -74,18 +88,42 @@ class Vocabulary:
         return pa.record_batch({"id": pa.array(tokens.values(), pa.int32()), "piece": list(map(piece, tokens))})
 
 
-def split_words(texts: pa.Array, breaks: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts in order, cut at the :meth:`Vocabulary.word_breaks`, and how many each text has."""
+def split_words(texts: pa.Array, breaks: WordBreaks) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in order, and how many each text has.
+
+    They are cut at the :meth:`Vocabulary.word_breaks`. What is still long then, as in scripts without spaces, is cut
+    wherever the tokenizer's own pattern goes from one kind of character to another.
+    """
     data, offsets = bytes_and_offsets(texts)
     opens = np.zeros(len(data) + 1, bool)
-    opens[1:-1] = breaks.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    opens[1:-1] = breaks.certain.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
     after_wide = np.flatnonzero(opens[2:] & (data[1:] >= 0x80)) + 2
     opens[after_wide] = ~np.isin(data[after_wide - 2], _WIDE_SPACE_MARKS)
     opens[offsets] = True
     cuts = np.flatnonzero(opens)
+    if len(long := np.flatnonzero(np.diff(cuts) > _LONG_WORD_BYTES)):
+        places = ranges(cuts[long], cuts[long + 1] - cuts[long])
+        changes = places[_changes_of_kind(data[places])]
+        opens[changes[~breaks.protected[data[changes - 1], data[changes]]]] = True
+        cuts = np.flatnonzero(opens)
     return binary_array(data, cuts), np.diff(np.searchsorted(cuts, offsets))
 
 
+def _changes_of_kind(data: np.ndarray) -> np.ndarray:
+    """The bytes at which a character of another kind follows one that cannot lead a word, as spaces and ' can.
+
+    The tokenizer is asked for the kind of each distinct character.
+    """
+    characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+    splitter, kinds = ByteLevel(add_prefix_space=False), np.zeros(characters.max() + 1, np.uint8)
+    for code in np.flatnonzero(np.bincount(characters)):
+        joins = (len(splitter.pre_tokenize_str(sample + chr(code))) == 1 for sample in _KINDS)
+        kinds[code] = next(kind for kind, joined in enumerate(joins) if joined)
+    kinds = kinds[characters]
+    is_cut = (kinds[:-1] != kinds[1:]) & (kinds[:-1] != _KINDS.index("\n")) & (characters[:-1] != ord("'"))
+    return np.flatnonzero(data & 0xC0 != 0x80)[1:][is_cut]
+
+
 def encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     """The ids of each of at least one word."""
     ids, counts = [], []

@@ -1,8 +1,12 @@
+import json
+from unittest.mock import patch
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cohortspark.llm.bpe import decode, encode
 from cohortspark.llm.vocabulary import Vocabulary, encode_words, split_words
@@ -20,9 +24,31 @@ def decoded_rows(encoded, vocabulary):
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), min_size=1, max_size=30).map("".join))
 def test_words_encode_as_their_whole_text_does(vocabulary, text):
-    words, _ = split_words(pa.array([text]), vocabulary.word_breaks())
     expected = vocabulary.tokenizer.encode(text, add_special_tokens=False).ids
-    assert encode_words(vocabulary.tokenizer, words).flatten().to_pylist() == expected
+    for long_word in (64, 0):
+        with patch("cohortspark.llm.vocabulary._LONG_WORD_BYTES", long_word):
+            words, _ = split_words(pa.array([text]), vocabulary.word_breaks())
+        assert encode_words(vocabulary.tokenizer, words).flatten().to_pylist() == expected
+
+
+def test_a_long_text_without_ascii_is_split_into_words(vocabulary):
+    text = "".join(f"{chr(0x4E00 + number % 50) * 3}\u3002\uff17" for number in range(20_000))
+    words, _ = split_words(pa.array([text]), vocabulary.word_breaks())
+    assert len(words) == 60_000 and len(words.unique()) == 52
+    assert rows_of(encode(documents((1, text)), vocabulary)) == [(1, vocabulary.tokenizer.encode(text).ids)]
+
+
+@pytest.mark.parametrize("size", [256, 65_536])
+def test_the_greatest_id_of_a_vocabulary_that_fills_its_type_is_an_id_like_any_other(vocabulary, size):
+    definition = json.loads(vocabulary.tokenizer.to_str()) | {"added_tokens": []}
+    tokens = sorted(definition["model"]["vocab"], key=definition["model"]["vocab"].get)[:size]
+    tokens += [f"unused-{number}" for number in range(size - len(tokens))]
+    tokens.append(tokens.pop(tokens.index("z")))
+    merges = definition["model"]["merges"] if size > 256 else []
+    definition["model"] |= {"vocab": dict(zip(tokens, range(size))), "merges": merges}
+    filled, text = Vocabulary(Tokenizer.from_str(json.dumps(definition))), "a cat,z\nsat on the mat"
+    expected = filled.tokenizer.encode(text).ids
+    assert size - 1 in expected and rows_of(encode(documents((1, text)), filled)) == [(1, expected)]
 
 
 @pytest.mark.parametrize("block_bytes", [100, 1 << 20])
