@@ -8,7 +8,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.llm.packing_plan import Configuration, plan_sequences
@@ -24,27 +24,31 @@ def cut_pieces(encoded: DataFrame, capacity: int, end_id: int) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` of the pieces of each row's ``ids`` plus ``end_id``.
 
     Only a document of over ``capacity`` ids is cut; all its pieces but the first are full. Null and empty lists give
-    a piece of just the end id, and null and repeated doc_ids are passed through.
+    a piece of just the end id, and a list of any length takes memory in proportion to it. Null and repeated doc_ids are
+    passed through, other columns are dropped, and an empty table stays empty.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
     ended = F.array_append(F.coalesce("ids", F.array()), end_id)
     total = F.size("ids").cast("long")
-    last, end = F.floor((total - 1) / capacity).cast("int"), (total - 1) % capacity + 1 + F.col("piece") * capacity
-    start = F.greatest(end - capacity, F.lit(0))
-    return (
-        encoded.select("doc_id", ended.alias("ids"))
-        .withColumn("piece", F.explode(F.sequence(F.lit(0), last)))
-        .select("doc_id", "piece", start, end - start, F.slice("ids", start + 1, end - start))
-        .toDF("doc_id", "piece", "start", "length", "ids")
-    )
+
+    def cut(piece: Column) -> Column:
+        end = (total - 1) % capacity + 1 + piece * capacity
+        start = F.greatest(end - capacity, F.lit(0))
+        fields = {"piece": piece, "start": start, "length": end - start, "ids": F.slice("ids", start + 1, end - start)}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    # Pieces are cut before they become rows, or each row would carry all the document's ids.
+    pieces = F.transform(F.sequence(F.lit(0), F.floor((total - 1) / capacity).cast("int")), cut)
+    return encoded.select("doc_id", ended.alias("ids")).select("doc_id", F.inline(pieces))
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows of ``doc_id``, ``piece`` and ``length``, replacing such columns.
 
     Sequences are numbered from 0 and filled without gaps from offset 0. Every row gets a place of its own, repeated
-    rows too. A row whose length is null or not from 1 to ``capacity`` cannot be placed, and gets two nulls.
+    rows too. A row whose length is null or not from 1 to ``capacity`` cannot be placed, and gets two nulls. Pieces of
+    equal length take their places in the order of a hash of their ids, and an empty table stays empty.
     """
     spark = pieces.sparkSession
     row = F.struct(pieces.drop("sequence_id", "offset")["*"]).alias("row")
