@@ -24,8 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortspark.llm.arrays import run_offsets
-from cohortspark.llm.corpus import doc_id, text_bytes
-from cohortspark.llm.suffix_runs import cut_runs, from_parcel, scatter_crowded, split_off_copies, to_parcel
+from cohortspark.llm.corpus import doc_id, text_bytes, unit_draw
+from cohortspark.llm.suffix_runs import (
+    cut_runs,
+    from_parcel,
+    scatter_crowded,
+    split_off_copies,
+    to_parcel,
+    with_equal_runs,
+)
 from cohortspark.llm.suffix_sort import later_occurrences
 from cohortspark.llm.tasks import Batches, Columns, in_bundles, in_chunks, map_batches
 from cohortspark.llm.tiles import hashed_into
@@ -42,6 +49,7 @@ _CHUNK_BYTES = 4 << 20
 _TASKS_PER_PARTITION = 8
 _MAX_CROWDED_ANCHORS = 100_000
 _SAMPLED_SUFFIXES_OF_A_BUCKET = 8192
+_SAMPLED_TOGETHER = 1024
 _FREEING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -64,7 +72,7 @@ def find_repeats(documents: DataFrame, min_bytes: int = 50, layout: SortLayout =
     A byte is a repeat if it lies in a string of ``min_bytes`` that a document with a smaller doc_id also holds.
     Spans are maximal, in order, and given as UTF-8 offsets ``start`` and ``end`` (exclusive). A null text is empty,
     and texts of any length are searched whole. Rows with equal ids do not count against each other, and a row with a
-    null id neither loses nor causes anything.
+    null id neither loses nor causes anything. Other columns are dropped, and an empty table stays empty.
     """
     rows = documents.select("doc_id", "text")
     return _cut(rows, min_bytes, layout, whole_characters=False).select("row.doc_id", "spans", "kept")
@@ -92,7 +100,8 @@ def _cut(documents: DataFrame, depth: int, layout: SortLayout, whole_characters:
     row = F.struct("*").withField("text", F.left("text", F.lit(0))).alias("row")
     rows = documents.select(*keys, text_bytes(), row).join(found, ["doc_id", "checksum"], "left")
     schema = StructType([rows.schema["row"], *StructType.fromDDL(_CUTS)])
-    return map_batches(rows.select("row", "text", "found"), partial(_cut_texts, whole=whole_characters), schema)
+    cut = partial(_cut_texts, depth=depth, whole=whole_characters)
+    return map_batches(rows.select("row", "text", "found"), cut, schema)
 
 
 def _repeats(texts: DataFrame, depth: int, layout: SortLayout) -> DataFrame:
@@ -128,14 +137,21 @@ def _gathered(parcels: DataFrame, buckets: int, shares: int) -> DataFrame:
 
 
 def _crowded_anchors(texts: DataFrame, depth: int, layout: SortLayout) -> np.ndarray:
-    """The anchors whose distinct runs, judged by a sample of the documents, fill over a quarter of a bucket."""
+    """The anchors whose distinct runs, judged by a sample, fill over a quarter of a bucket.
+
+    The sample is of short stretches, so that it also sees what only a few long texts hold.
+    """
 
     def runs(batches: Batches) -> Iterator[Columns]:
         for chunk in in_chunks(batches, "text", _CHUNK_BYTES):
             yield cut_runs(chunk, depth).select(["anchor", "bytes"]).columns
 
     rate = min(_SAMPLED_SUFFIXES_OF_A_BUCKET / layout.bucket_suffixes, 1.0)
-    sample = map_batches(texts.sample(rate, seed=0), runs, "anchor long, bytes binary").distinct()
+    starts = F.sequence(F.lit(0), F.length("text"), F.lit(_SAMPLED_TOGETHER))
+    drawn = F.filter(starts, lambda start: unit_draw(F.col("doc_id"), start) < rate)
+    stretches = F.transform(drawn, lambda start: F.substring("text", start + 1, _SAMPLED_TOGETHER + depth - 1))
+    sampled = texts.select("doc_id", F.lit(0).alias("checksum"), F.explode(stretches).alias("text"))
+    sample = map_batches(sampled, runs, "anchor long, bytes binary").distinct()
     sizes = sample.groupBy("anchor").agg(F.sum(F.length("bytes") - depth + 1).alias("suffixes"))
     crowded = sizes.where(F.col("suffixes") > rate * layout.bucket_suffixes / 4).orderBy(F.desc("suffixes"))
     return np.array([row.anchor for row in crowded.take(_MAX_CROWDED_ANCHORS)], np.uint32)
@@ -197,20 +213,20 @@ def _as_number(start: str, end: str) -> Column:
     return F.shiftleft(F.col(start).cast("long"), 32) + F.col(end)
 
 
-def _cut_texts(batches: Batches, whole: bool) -> Iterator[Columns]:
+def _cut_texts(batches: Batches, depth: int, whole: bool) -> Iterator[Columns]:
     for chunk in in_chunks(batches, "text", _CHUNK_BYTES):
         texts, spans = chunk["text"].to_pylist(), [[]] * len(chunk)
         for row in np.flatnonzero(chunk["found"].is_valid()):
             text = texts[row]
-            spans[row] = _merged_spans(chunk["found"][row].values.to_numpy())
+            starts, ends = np.divmod(np.sort(chunk["found"][row].values.to_numpy()), 1 << 32)
+            spans[row] = _merged_spans(*with_equal_runs(text, starts, ends, depth))
             bounds = [0, *(bound for span in spans[row] for bound in span), len(text)]
             kept = [text[start:end] for start, end in zip(bounds[::2], bounds[1::2])]
             texts[row] = b"".join(part.decode(errors="ignore").encode() if whole else part for part in kept)
         yield chunk["row"], spans, texts
 
 
-def _merged_spans(found: np.ndarray) -> list[tuple[int, int]]:
-    starts, ends = np.divmod(np.sort(found), 1 << 32)
+def _merged_spans(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     ends = np.maximum.accumulate(ends)
     gaps = starts[1:] > ends[:-1]
     return list(zip(starts[np.append(True, gaps)].tolist(), ends[np.append(gaps, True)].tolist()))

@@ -3,6 +3,9 @@
 A suffix matters only through its first ``depth`` bytes, its window. The anchor of a window is the smallest hash of
 any short stretch in it. Equal windows have equal anchors, and so do most neighbouring windows. A run is a series of
 neighbours with one anchor, held as the bytes that they cover: about four bytes a suffix instead of ``depth``.
+
+Runs of one text that are equal share their fate. So a long text, which might be one line or character over and over,
+sends only the first of them, and the others are given its outcome at the end.
 """
 
 import numpy as np
@@ -20,6 +23,8 @@ _WORD_BYTES = 8
 # Odd multipliers that spread the two words of a stretch over the upper bits of its hash.
 _MULTIPLIERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _CACHED_BYTES = 1 << 16
+_RUN_WINDOWS = 256
+_LONG_TEXT_BYTES = 1 << 16
 
 
 def words_at(data: np.ndarray, byte_order: str) -> np.ndarray:
@@ -30,12 +35,35 @@ def words_at(data: np.ndarray, byte_order: str) -> np.ndarray:
 
 def cut_runs(texts: pa.RecordBatch, depth: int, part: int = 0, parts: int = 1) -> pa.RecordBatch:
     """The runs of a batch of ``doc_id``, ``checksum`` and ``text`` whose anchor is ``part`` modulo ``parts``."""
+    runs, firsts = _all_runs(texts, depth, part, parts)
+    is_first = firsts == np.arange(len(runs))
+    return runs if is_first.all() else runs.filter(is_first)
+
+
+def with_equal_runs(text: bytes, starts: np.ndarray, ends: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches found in the :func:`cut_runs` of a text, by ascending start, also in the runs that were held back."""
+    if len(text) < _LONG_TEXT_BYTES:
+        return starts, ends
+    runs, firsts = _all_runs(pa.record_batch({"doc_id": [0], "checksum": [0], "text": [text]}), depth, 0, 1)
+    places = runs["start"].to_numpy()
+    bounds = np.append(np.searchsorted(starts, places), len(starts))
+    counts = np.diff(bounds)[firsts]
+    found, shifts = ranges(bounds[firsts], counts), np.repeat(places - places[firsts], counts)
+    return starts[found] + shifts, ends[found] + shifts
+
+
+def _all_runs(texts: pa.RecordBatch, depth: int, part: int, parts: int) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The runs, and for each the one that stands for it: itself, or in a long text the first equal one."""
     data, offsets = bytes_and_offsets(texts["text"])
     anchors = _anchors(data, depth)
     past_windows = np.maximum(offsets[1:] - depth + 1, offsets[:-1])
     opens = np.append(run_openings(anchors), True)
     opens[offsets] = opens[past_windows] = True
     bounds = np.flatnonzero(opens)
+    if len(long := np.flatnonzero(np.diff(bounds) > _RUN_WINDOWS)):
+        cuts = (bounds[long + 1] - bounds[long] - 1) // _RUN_WINDOWS
+        opens[np.repeat(bounds[long], cuts) + ranges(np.ones_like(cuts), cuts) * _RUN_WINDOWS] = True
+        bounds = np.flatnonzero(opens)
     starts, ends = bounds[:-1], bounds[1:]
     rows = np.searchsorted(offsets, starts, side="right") - 1
     wanted = (starts < past_windows[rows]) & (anchors[starts] % parts == part)
@@ -43,7 +71,12 @@ def cut_runs(texts: pa.RecordBatch, depth: int, part: int = 0, parts: int = 1) -
     places = (starts - offsets[rows]).astype(np.int32)
     covered = _stretches(data, starts, ends - starts + depth - 1)
     columns = [texts["doc_id"].take(rows), texts["checksum"].take(rows), places, anchors[starts], covered]
-    return pa.record_batch(columns, _NAMES)
+
+    firsts, in_long = np.arange(len(rows)), np.flatnonzero((np.diff(offsets) >= _LONG_TEXT_BYTES)[rows])
+    contents = pc.dictionary_encode(covered.take(in_long)).indices.to_numpy()
+    _, earliest, kinds = np.unique(rows[in_long] << 32 | contents, return_index=True, return_inverse=True)
+    firsts[in_long] = in_long[earliest[kinds]]
+    return pa.record_batch(columns, _NAMES), firsts
 
 
 def split_off_copies(runs: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:

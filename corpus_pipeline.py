@@ -15,26 +15,40 @@ from cohortspark.workspace import clearing_intermediates, materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the folder's labelled documents, rejects. Null texts score as empty ones."""
+    """Drop what a classifier, trained on the folder's labelled documents, rejects.
+
+    Texts are scored whole, a null one as empty, and repeated rows alike. All columns stay, and so does an empty table.
+    """
     return queries.fit_quality_model(spark, read_table(spark, sf_dir, "documents"), sf_dir).keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest doc_id, of each SimHash group. Null and blank texts are one group."""
+    """Keep one row, that with the smallest doc_id, of each SimHash group.
+
+    Texts count whole, and null and blank ones are one group. Of repeated rows one stays. All columns stay, and so does
+    an empty table.
+    """
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_DIFFERING_BITS)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what a smaller doc_id has too, and count the characters anew.
 
-    A document goes if that takes its whole text; null and empty texts stay.
+    A document goes if that takes its whole text; null and empty texts stay. Texts of any length are searched whole,
+    and rows with one id do not count against each other. All columns stay, and so does an empty table.
     """
     remaining = suffix_dedup.remove_repeats(docs, queries.MIN_REPEAT_BYTES)
+    if "n_chars" not in docs.columns:
+        return remaining
     return remaining.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of a document, with its ids and its place. Null and empty texts are just the end id."""
+    """One row for each piece of a document, with its ids and its place. Of the columns only doc_id stays.
+
+    Null and empty texts are just the end id, long ones give many pieces, and repeated rows are packed repeatedly. An
+    empty table gives no pieces.
+    """
     packed = queries.pack_documents(docs, keep_ids=True)
     return packed.select(*packed.drop("ids").columns, "ids")
 

@@ -52,3 +52,8 @@ def test_no_documents_pass_through_all_stages(spark):
     for name, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, data_dir("sf0.001")), name)
     assert docs.collect() == []
+
+
+def test_an_id_and_a_text_are_all_that_the_stages_need(spark):
+    docs = table("doc_id long, text string", (1, "x" * 60), (2, "x" * 60 + "!"))
+    assert rows_of(corpus_pipeline.remove_repeated_passages(spark, docs, "")) == [(1, "x" * 60), (2, "!")]

@@ -74,6 +74,21 @@ def test_odd_rows():
     assert_matches_plain_version(rows, 50)
 
 
+def test_long_texts_that_repeat_themselves_send_few_suffixes_and_lose_just_their_repeats():
+    line = prose(3, 20) + "\n"
+    texts = ["=" * 49 + "-" * 60 + line[5:70], "ab" * 40_000 + "=" * 70_000, line * 900, "-" * 70_001 + "x"]
+    texts += ["=" * (70_000 + 37 * extra) for extra in range(6)]
+    assert sum(len(run) - 49 for run in runs_of(texts, 50)["bytes"].to_pylist()) < 5000
+    assert_matches_plain_version(list(enumerate(texts)), 50)
+
+
+def test_a_hundred_long_runs_of_one_character_and_a_huge_one(spark):
+    sizes = [20_000_000, *range(200_001, 200_101)]
+    rows = spark.createDataFrame(enumerate(sizes), "doc_id long, size int").selectExpr("*", "repeat('=', size) AS text")
+    found = rows_of(find_repeats(rows).selectExpr("doc_id", "spans.end", "length(kept)"))
+    assert found == [(0, [], sizes[0]), *((doc, [sizes[doc]], 0) for doc in range(1, 101))]
+
+
 def test_removal_keeps_other_columns_and_whole_characters():
     shared = "0123456789" * 5
     rows = [(1, f"é{shared}é"), (2, f"aũ{shared}èb"), (3, shared), (4, None), (5, "")]
