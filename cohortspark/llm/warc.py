@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cohortspark.llm import warc_format
 from cohortspark.llm.corpus import bounded_sample
 from cohortspark.llm.tasks import Batches, Columns, in_chunks, map_batches
+from cohortspark.operators.bloom import KeyFilter
 from cohortspark.operators.joins import merge
 from cohortspark.session import map_concurrently
 from cohortspark.sources.filesystem import Location
@@ -59,8 +60,9 @@ def write_archives(
     URL is written as ``about:blank``, and spaces and control characters in a URL are percent-encoded. No rows give
     no archives.
 
-    The dictionary is trained on at most ``sample_records`` records. An archive is closed once it has
-    ``archive_bytes``. The files go through Spark's own writer, so a retried task leaves no second copy.
+    The dictionary is trained on at most ``sample_records`` records, and on the first 32 KB of each one's payload. An
+    archive is closed once it has ``archive_bytes``. The files go through Spark's own writer, so a retried task leaves
+    no second copy.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -69,14 +71,26 @@ def write_archives(
     sample = bounded_sample(shortened, "page_id", sample_records).collect()
     dictionary = _train([_record(date, *page) for page in sample], dictionary_bytes, level)
 
-    digested = pages.withColumn("digest", F.unhex(F.sha2("payload", 256)))
-    planned = merge(digested, _revisits(digested, min_revisit_bytes), ["page_id", "digest"]).drop("digest")
+    planned = with_responses(pages, min_revisit_bytes)
     compress = partial(_archives, date=date, dictionary=dictionary, archive_bytes=archive_bytes, level=level)
     archives = map_batches(planned, compress, "archive binary").select(F.col("archive").cast("string"))
     archives.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\n")
     _name_archives(Location(pages.sparkSession, folder))
 
 
+def with_responses(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """Add to ``page_id``, ``url`` and ``payload`` the ``response`` that a page revisits, or null.
+
+    A Bloom filter of the revisits' ids sends nearly all other pages past the join, so their payloads are not shuffled.
+    """
+    digested = pages.withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    revisits = _revisits(digested, min_revisit_bytes)
+    marked = KeyFilter.of(revisits, "page_id").stored().marked(digested, "is_suspect")
+    suspects = merge(marked.where("is_suspect"), revisits, ["page_id", "digest"])
+    planned = marked.where(~F.col("is_suspect")).unionByName(suspects, allowMissingColumns=True)
+    return planned.select(*pages.columns, "response")
+
+
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each response and revisit: where it lies, its fields, and its ``payload``, null for a revisit.
 

@@ -4,11 +4,12 @@ from pathlib import Path
 
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
-from cohortspark.llm.warc import read_archives, resolve_revisits, write_archives
+from cohortspark.llm.warc import read_archives, resolve_revisits, with_responses, write_archives
 from cohortspark.llm.warc_format import read_frames
 from tests.llm.support import prose, with_clashing_columns
-from tests.support import rows_of, table
+from tests.support import rows_of, settings, table
 
 # All addresses and pages here are made up for the tests.
 
@@ -66,3 +67,13 @@ def test_too_little_to_train_on(spark, tmp_path, rows):
     write_archives(pages(*rows), str(tmp_path / "archives"))
     assert len(list((tmp_path / "archives").glob("*.warc.zst"))) == len(rows)
     assert read_archives(spark, str(tmp_path / "archives")).count() == len(rows)
+
+
+def test_pages_that_are_no_revisits_stay_in_the_task_that_read_them(spark):
+    payload = "binary(repeat(string(if(id % 10 = 0, 0, id)), 1000)) AS payload"
+    rows = spark.range(0, 5000, numPartitions=2).selectExpr("id AS page_id", "'http://example.org' AS url", payload)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = with_responses(rows, 1000).select("page_id", F.col("response.page_id"), F.spark_partition_id()).collect()
+    assert {page: response for page, response, _ in found if response} == dict.fromkeys(range(0, 4990, 10), 4990)
+    unmoved = [task == page // 2500 for page, response, task in found if not response]
+    assert len(found) == 5000 and sum(unmoved) > 0.98 * len(unmoved)
