@@ -7,10 +7,10 @@ subdivided by samples of their own. The samples thus decide how soon the shards
 """
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortspark.functions.lookup import as_join_key, count_below, literal_array
 from cohortspark.llm.arrays import offsets_of
 from cohortspark.llm.corpus import unit_draw
 from cohortspark.session import parallelism
@@ -33,7 +33,7 @@ def assign_shards(
     A shard's total ``size`` differs from the mean by no more than the largest record or ``tolerance`` times the mean.
     Records of one ``group`` share a shard unless that would break this bound. Null groups and ids are values like
     any other, and a null or smaller size counts as 1. Rows with the same group and id count as one record, but each
-    has its own slot. With too few records some shards stay empty.
+    has its own slot. With too few records some shards stay empty, and an empty table stays empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
@@ -109,14 +109,11 @@ def _measure(keys: DataFrame, range_number: Column) -> np.ndarray:
 
 
 def _range_of(lows: np.ndarray) -> Column:
-    def search(positions: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(lows, positions.to_numpy(), side="right") - 1)
-
-    return F.arrow_udf(search, "long")("position")
+    return count_below(literal_array(lows.tolist(), "bigint"), len(lows), F.col("position"), inclusive=True) - 1
 
 
 def _with_ranges(rows: DataFrame, ranges: np.ndarray, schema: str, *columns: np.ndarray) -> DataFrame:
     """Add each row's ``range`` and that range's entries of ``columns``."""
     entries = zip(range(len(ranges)), *(column.tolist() for column in columns))
     table = small_table(rows.sparkSession, entries, f"range long, {schema}")
-    return rows.withColumn("range", _range_of(ranges["low"].copy())).join(F.broadcast(table), "range", "left")
+    return rows.withColumn("range", as_join_key(_range_of(ranges["low"]))).join(F.broadcast(table), "range", "left")
