@@ -105,7 +105,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CollisionSearch) -> Da
     The component id is the smallest vec_id that links lead to, and the rows that have that id are kept. A row links
     with nothing if its label or vector is null, or the vector is empty, zero or has a null or non-finite component;
     nor do vectors of different lengths. Repeated rows link with each other. A null id names a component only if it
-    has no other.
+    has no other. Other columns are dropped, and an empty table stays empty.
     """
     is_usable = F.isnotnull("label") & is_finite_vector("embedding") & F.exists("embedding", lambda value: value != 0)
     label = F.concat_ws(":", F.size("embedding"), F.col("label").cast("string"))

@@ -42,6 +42,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, radius:
     Fingerprints are linked if they differ in at most ``radius`` bits, and the component id is the smallest doc_id
     that links lead to. Null, empty and blank texts have the fingerprint 0 and are linked like any other. Texts of
     any length count whole. Repeated rows are all returned; a null doc_id names a component only if it has no other.
+    Other columns are dropped, and an empty table stays empty.
     """
     groups = with_component_ids(_rooted(documents, shingle_words, radius), "doc_id")
     return groups.select("doc_id", F.col("node").alias("fingerprint"), "component_id")

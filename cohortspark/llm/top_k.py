@@ -49,7 +49,8 @@ def top_k(
     Both tables are as :func:`quantize` returns them. A candidate with the query's own id is passed over, ties go to
     the smaller vec_id, and a query with fewer than ``k`` candidates gets them all. A repeated candidate is listed
     repeatedly; queries with one id are answered once for each distinct vector. Missing dimensions count as zero.
-    Scores are exact, and held at the ends of the long range beyond it. The other parameters only shape the work.
+    Scores are exact, and held at the ends of the long range beyond it. No queries or no candidates give no rows.
+    The other parameters only shape the work.
     """
     if k < 1 or block_dimensions < 1:
         raise ValueError("k and block_dimensions must be positive")

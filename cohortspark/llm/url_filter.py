@@ -41,7 +41,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
 
     A null URL, or one without ``://``, has an empty host and path, no aliases, and is allowed. Null and empty html
     declares nothing, and html of any length is searched whole. Repeated rows are judged alike. Rules with a null
-    field or another action are ignored.
+    field or another action are ignored. Other columns are dropped, and no pages give no rows.
     """
     url, node = F.col("url"), F.col("node")
     parts = host_of(url), path_of(url), address_of(url), alias_references(F.col("html"))

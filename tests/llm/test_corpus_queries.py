@@ -1,10 +1,14 @@
 """Every ready-made corpus query on the stored tables, against SQL or a plain version."""
 
 import math
+import random
 import zlib
 from hashlib import sha256
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from cohortspark.llm import queries
@@ -14,9 +18,10 @@ from tests.llm.support import (
     plain_fingerprint,
     plain_repeats,
     plain_simhash_groups,
+    smallest_reachable,
     stored_rows,
 )
-from tests.support import assert_matches_sql, data_dir, rows_of
+from tests.support import assert_matches_sql, data_dir, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -88,10 +93,50 @@ def test_packed_pieces_hold_all_tokens_in_nearly_the_fewest_sequences(spark, fol
     assert assert_packed(pieces, 2048) <= math.ceil(sum(piece.length for piece in pieces) / 2048) + 1
 
 
-def test_embedding_groups_match_all_pairs(spark, folder):
-    rows = stored_rows("embeddings")
-    vectors, labels = np.array([row["embedding"] for row in rows]), np.array([row["label"] for row in rows])
+def test_a_text_of_twenty_megabytes_is_packed_whole(spark):
+    docs = spark.range(1).selectExpr("id AS doc_id", "repeat(' the cat', 2500000) AS text")
+    pieces, ids = queries.pack_documents(docs, keep_ids=False).collect(), np.array([262, 3797] * 2_500_000 + [0], "<u4")
+    assert sum(piece.length for piece in pieces) == len(ids) and len(pieces) == math.ceil(len(ids) / 2048)
+    assert all(piece.ids_crc32 == zlib.crc32(ids[piece.start : piece.start + piece.length]) for piece in pieces)
+
+
+def with_table(folder: Path, name: str, rows: list[dict]) -> str:
+    schema = pq.read_schema(f"{data_dir('sf0.01')}/{name}.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def test_archived_pages_with_planted_copies_match_their_sql(spark, tmp_path):
+    pages = stored_rows("pages")
+    copies = [page | {"page_id": -1 - place} for place, page in enumerate(pages[::3] + pages[:1] * 50)]
+    archived = queries.archived_pages(spark, folder := with_table(tmp_path, "pages", pages + copies))
+    assert archived.where("record_type = 'revisit'").count() > 20
+    assert_matches_sql(archived, queries.ARCHIVED_PAGES_SQL, folder)
+
+
+def test_url_verdicts_with_planted_canonical_links_match_plain_components(spark, folder, tmp_path):
+    pages, ruled = stored_rows("pages"), run_sql(queries.URL_VERDICTS_SQL, folder).to_pylist()
+    url_of, draw = {page["page_id"]: page["url"] for page in pages}, random.Random(0)
+    links = [(page, draw.choice(pages)["url"]) for page in pages[::2]]
+    for page, target in links:
+        page["html"] = f'<link rel="canonical" href="{target}">'
+    roots = smallest_reachable(set(url_of.values()), [(page["url"], target) for page, target in links])
+    blocked = {roots[url_of[row["page_id"]]] for row in ruled if row["verdict"] == "block"}
+    spread = {row["page_id"]: "block" for row in ruled if not row["rule"] and roots[url_of[row["page_id"]]] in blocked}
+    found = queries.url_verdicts(spark, with_table(tmp_path, "pages", pages)).select("page_id", "verdict")
+    assert spread and dict(found.collect()) == {row["page_id"]: row["verdict"] for row in ruled} | spread
+
+
+def test_embedding_groups_with_planted_near_copies_match_all_pairs(spark, tmp_path):
+    rows, draw = stored_rows("embeddings"), np.random.default_rng(0)
+    for place in range(300):
+        original = rows[draw.integers(len(rows))]
+        moved = original["embedding"] + draw.normal(0, 0.19 * np.std(original["embedding"]), len(original["embedding"]))
+        rows.append(original | {"vec_id": -1 - place, "embedding": moved.astype(np.float32).tolist()})
+    ids, vectors, labels = (np.array([row[name] for row in rows]) for name in ("vec_id", "embedding", "label"))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    links = ((units @ units.T >= 0.98) & (labels[:, None] == labels)).sum(axis=1) - 1
-    groups = queries.embedding_groups(spark, folder)
-    assert rows_of(groups.select("vec_id", "n_links")) == sorted(zip([row["vec_id"] for row in rows], links))
+    close = (units @ units.T >= 0.98) & (labels[:, None] == labels)
+    roots = smallest_reachable(ids.tolist(), ids[np.argwhere(close)].tolist())
+    expected = sorted((one, links - 1, roots[one], roots[one] == one) for one, links in zip(ids, close.sum(axis=1)))
+    assert 100 < sum(not kept for *_, kept in expected) < 300
+    assert rows_of(queries.embedding_groups(spark, with_table(tmp_path, "embeddings", rows))) == expected
