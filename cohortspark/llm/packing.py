@@ -32,14 +32,17 @@ def cut_pieces(encoded: DataFrame, capacity: int, end_id: int) -> DataFrame:
     ended = F.array_append(F.coalesce("ids", F.array()), end_id)
     total = F.size("ids").cast("long")
 
+    def row(piece: Column, start: Column, end: Column, ids: Column) -> Column:
+        return F.struct(piece.alias("piece"), start.alias("start"), (end - start).alias("length"), ids.alias("ids"))
+
     def cut(piece: Column) -> Column:
         end = (total - 1) % capacity + 1 + piece * capacity
         start = F.greatest(end - capacity, F.lit(0))
-        fields = {"piece": piece, "start": start, "length": end - start, "ids": F.slice("ids", start + 1, end - start)}
-        return F.struct(*[value.alias(name) for name, value in fields.items()])
+        return row(piece, start, end, F.slice("ids", start + 1, end - start))
 
     # Pieces are cut before they become rows, or each row would carry all the document's ids.
-    pieces = F.transform(F.sequence(F.lit(0), F.floor((total - 1) / capacity).cast("int")), cut)
+    several = F.transform(F.sequence(F.lit(0), F.floor((total - 1) / capacity).cast("int")), cut)
+    pieces = F.when(total > capacity, several).otherwise(F.array(row(F.lit(0), F.lit(0), total, F.col("ids"))))
     return encoded.select("doc_id", ended.alias("ids")).select("doc_id", F.inline(pieces))
 
 
