@@ -3,7 +3,6 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortspark.llm import queries
 from cohortspark.llm.decision_list import Condition, Rule, SequentialCovering, first_match

@@ -73,7 +73,7 @@ def test_pages_that_are_no_revisits_stay_in_the_task_that_read_them(spark):
     payload = "binary(repeat(string(if(id % 10 = 0, 0, id)), 1000)) AS payload"
     rows = spark.range(0, 5000, numPartitions=2).selectExpr("id AS page_id", "'http://example.org' AS url", payload)
     with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
-        found = with_responses(rows, 1000).select("page_id", F.col("response.page_id"), F.spark_partition_id()).collect()
+        found = with_responses(rows, 1000).select("page_id", "response.page_id", F.spark_partition_id()).collect()
     assert {page: response for page, response, _ in found if response} == dict.fromkeys(range(0, 4990, 10), 4990)
     unmoved = [task == page // 2500 for page, response, task in found if not response]
     assert len(found) == 5000 and sum(unmoved) > 0.98 * len(unmoved)
