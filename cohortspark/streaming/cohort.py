@@ -105,7 +105,7 @@ class DiseaseCohort(PatientStream):
 
 
 def _cohort_rows(visits: DataFrame) -> DataFrame:
-    """A row for each adult that a visit's qualifying diagnoses name. Only the admitted one has its stay and readings."""
+    """A row for each adult that a visit's qualifying diagnoses name. Only the admitted one has the stay."""
     is_own = F.col("admission.subject_id") == F.col("subject_id")
     stay = [F.when(is_own, F.col("admission")[name]).alias(name) for name in ADMISSIONS.names if name not in VISIT_KEY]
     nearest = [F.when(is_own, F.col(series)).alias(f"_{series}") for series in ("bmi", "bp")]

@@ -5,7 +5,7 @@ keep one small entry per visit or patient for good; use the RocksDB state store,
 Standing tables enter that state with the first batch. No later batch reads them, nor what earlier ones stored.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ class Vitals(StreamJob):
     """Sort arriving readings into typed BMI and blood pressure tables, and a quarantine for unusable ones."""
 
     source_table = "omr"
+    rereads_batch = True
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -125,7 +126,7 @@ class NearestBmi(PatientStream):
         schema = StructType.fromDDL("hadm_id long, chartdate timestamp_ntz, result_value string")
         self.nearest = KeyedTable(self.folder / "nearest", schema, "hadm_id")
 
-    def prepare(self, present: list[DataFrame]) -> None:
+    def prepare(self, present: Iterable[DataFrame]) -> None:
         super().prepare([*present, self._visits])
 
     def transform(self, rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """What all streaming jobs share: reading arriving files, and resuming from a checkpoint."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from typing import ClassVar
 
 from pyspark.errors import AnalysisException
@@ -23,6 +24,7 @@ class StreamJob(ABC):
 
     source_table: ClassVar[str]
     output_mode: ClassVar[str] = "append"
+    rereads_batch: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -32,7 +34,7 @@ class StreamJob(ABC):
         """Where the files of each table arrive."""
         return {self.source_table: input_path}
 
-    def prepare(self, present: list[DataFrame]) -> None:
+    def prepare(self, present: Iterable[DataFrame]) -> None:
         """Called before the plan is made, with the rows that are already there of each source that has any."""
 
     @abstractmethod
@@ -54,12 +56,12 @@ class StreamJob(ABC):
         """
         paths = self.sources(input_path)
         stored = {name: self._stored_columns(path) for name, path in paths.items()}
-        self.prepare([read_declared(self.spark, path, name) for name, path in paths.items() if stored[name]])
+        self.prepare(read_declared(self.spark, path, name) for name, path in paths.items() if stored[name])
         rows = [conform(self._arriving(name, paths[name], files_per_batch), name, stored[name]) for name in paths]
         return (
             self.transform(*rows)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._store_once_computed)
+            .foreachBatch(self._store_once_computed if self.rereads_batch else self.store)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .start()

@@ -2,7 +2,7 @@
 
 import json
 from abc import ABC
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,10 +61,10 @@ class PatientStream(StreamJob, ABC):
         super().__init__(spark, folder)
         self.lanes = Lanes(hot_patients, parallelism(spark))
 
-    def prepare(self, present: list[DataFrame]) -> None:
+    def prepare(self, present: Iterable[DataFrame]) -> None:
         settled = self.folder / "lanes.json"
         if not settled.exists():
-            hot = sorted({*self.lanes.hot_patients, *_hot_patients(present)})
+            hot = sorted({*self.lanes.hot_patients, *_hot_patients(list(present))})
             settled.publish_text(json.dumps(asdict(Lanes(hot, self.lanes.count))))
         self.lanes = Lanes(**json.loads(settled.read_text()))
 

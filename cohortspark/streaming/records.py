@@ -16,6 +16,7 @@ class RuleMonitor(StreamJob):
     """Keep the running share of records that obey a rule, and quarantine those that break it."""
 
     source_table = "synthetic_records"
+    rereads_batch = True
 
     def __init__(self, spark: SparkSession, folder: str, rule: str, text_columns: Names = None) -> None:
         super().__init__(spark, folder)

@@ -42,7 +42,8 @@ def test_lanes_find_every_nearest_reading_in_any_order_and_report_only_changes(l
         return min(readings, key=lambda one: (abs(one[0] - start), one[0], one[1] is None, one[1] or ""))
 
     for _ in range(12):
-        arrived = [(1, 0, "bmi", 0, moment(), draw.choice(["b", "a", "", None])) for _ in range(draw.choice([0, 1, 40]))]
+        texts = draw.choices(["b", "a", "", None], k=draw.choice([0, 1, 40]))
+        arrived = [(1, 0, "bmi", 0, moment(), text) for text in texts]
         admitted = {len(starts) + number: moment() for number in range(draw.choice([0, 30]))}
         stays = [(1, start // DAY % lanes, "_visit", visit, start, None) for visit, start in admitted.items()]
         dealt = timelines._deal_readings(lanes, [pd.DataFrame(arrived, columns=EVENT)])
@@ -95,8 +96,8 @@ def test_the_cohort_is_right_after_every_batch_and_a_crash_and_reads_only_new_ro
 
         job = restarted()
         visit = job.result().dropna(subset="n_medications").first().hadm_id
-        orders = tables["prescriptions"]
-        pq.write_table(orders.filter(orders["hadm_id"].to_numpy() == visit)[:1], inbox / "prescriptions" / "again.parquet")
+        orders = tables["prescriptions"].filter(tables["prescriptions"]["hadm_id"].to_numpy() == visit)
+        pq.write_table(orders[:1], inbox / "prescriptions" / "again.parquet")
         query = job.start(str(inbox))
         query.awaitTermination()
     assert job.lanes.hot_patients and [progress.numInputRows for progress in query.recentProgress] == [1]

@@ -134,7 +134,7 @@ def test_a_cohort_scans_diagnoses_once_and_shuffles_only_its_own_facts(spark):
     visits = patient_visits_with_diagnosis(hospital.diagnoses, F.col("icd_code").startswith("I50"))
     assert plan_of(visits).count("FileScan") == 1
     plan = plan_of(cohorts.heart_failure_cohort(spark, hospital.folder))
-    assert "diagnoses_icd" not in plan and len(re.findall(r"BroadcastHashJoin .*_slot.*LeftSemi", plan)) == 2
+    assert "diagnoses_icd" not in plan and len(re.findall(r"BroadcastHashJoin .*_filter_block.*LeftSemi", plan)) == 2
     own_readings = hospital.readings.join(visits, "subject_id", "left_semi").count()
     assert reduced_to(hospital.readings, visits, ["subject_id"]).count() == own_readings < hospital.readings.count()
 
