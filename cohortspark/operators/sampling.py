@@ -125,7 +125,11 @@ def number_copies(table: DataFrame, partitions: int | None = None) -> DataFrame:
     With a number of ``partitions``, the partition and place of every row follow from the content of the table alone.
     """
     copies, start, names = F.col("_copies"), F.col("_start"), cols(table.columns)
-    counted = table.groupBy(*names).agg(F.count("*").alias("_copies"))
+    # Grouping turns -0.0 into 0.0, so a zero is also grouped by its spelling, and restored from that.
+    floats = {name: kind for name, kind in table.dtypes if kind in ("float", "double")}
+    zeros = {f"_zero_{place}": F.when(col(name) == 0, col(name).cast("string")) for place, name in enumerate(floats)}
+    signed = {name: F.coalesce(F.col(zero).cast(floats[name]), col(name)) for zero, name in zip(zeros, floats)}
+    counted = table.withColumns(zeros).groupBy(*names, *zeros).agg(F.count("*").alias("_copies")).withColumns(signed)
     blocks = counted.withColumn("_start", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_BLOCK))))
     block = F.xxhash64(*names, start)
     if partitions:

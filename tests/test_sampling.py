@@ -57,6 +57,11 @@ def test_copies_are_split_when_there_is_no_key(spark):
     assert abs(train.where("b = 1").count() - 17_500) < 200
 
 
+def test_a_split_without_a_key_keeps_the_sign_of_zero():
+    train, test = train_test_split(table("x double", (0.0,), (-0.0,), (-0.0,), (1.5,)))
+    assert sorted(str(row.x) for row in train.union(test).collect()) == ["-0.0", "-0.0", "0.0", "1.5"]
+
+
 def test_a_repeated_key_is_refused():
     with pytest.raises(ValueError, match="not unique"):
         train_test_split(table("id int", *[(1,)] * 10), key="id")
