@@ -13,7 +13,8 @@ def sparse_vector(indices: Column, values: Column, size: int) -> Column:
     """The vector with ``values`` at the ascending ``indices``. Spark builds one from a struct only by parsing it."""
     if size > MAX_VECTOR_SIZE:
         raise ValueError(f"An MLlib vector cannot have {size} entries; work on the lists of indices instead")
-    fields = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    fields = F.struct(*[part.alias(name) for name, part in parts.items()])
     return F.from_json(F.to_json(F.struct(fields.alias("v"))), StructType([StructField("v", VectorUDT())]))["v"]
 
 

@@ -1,9 +1,9 @@
 """AdaBoost on one-split rules, for any number of classes (SAMME; Zhu et al., 2009), with exactly the best splits.
 
 A row's weight follows from the rules so far, so tasks compute it afresh in every pass: there is no table of weights to
-rewrite and no lineage to cut. A pass sums the weights in bins of every feature. Impurity is concave in those sums, which
-bounds what a split inside a bin could reach, and only the bins that might beat the best edge are cut up by a further
-pass. So no sorted list of values is ever built, and a stage takes one pass or a few.
+rewrite and no lineage to cut. A pass sums the weights in bins of every feature. Impurity is concave in those sums,
+which bounds what a split inside a bin could reach, and only the bins that might beat the best edge are cut up by a
+further pass. So no sorted list of values is ever built, and a stage takes one pass or a few.
 """
 
 import math
@@ -149,8 +149,8 @@ def _histograms(
 ) -> np.ndarray:
     """One row for each bin of each feature: its least and greatest value, and its weight in every class."""
     x, labels = np.asfortranarray(x), y.astype(int)
-    weights = np.exp(sum((stage.weight * (stage.classes(x) != labels) for stage in stages), np.full(len(y), -log_total)))
-    sections = []
+    boosts = (stage.weight * (stage.classes(x) != labels) for stage in stages)
+    weights, sections = np.exp(sum(boosts, np.full(len(y), -log_total))), []
     for feature, edges in cuts.items():
         bins, n_bins = np.searchsorted(edges, x[:, feature]), len(edges) + 1
         lows, highs = np.full(n_bins, math.inf), np.full(n_bins, -math.inf)

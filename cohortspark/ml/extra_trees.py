@@ -21,7 +21,7 @@ _SUMS_PER_PASS = 1 << 22
 
 
 class _Nodes(NamedTuple):
-    """A row goes on to ``child``, or the next node if its ``feature`` exceeds ``threshold``. Leaves are their own child."""
+    """A row goes on to ``child``, or the next node if its ``feature`` exceeds ``threshold``. A leaf is its own."""
 
     feature: np.ndarray
     threshold: np.ndarray
@@ -73,7 +73,7 @@ def fit_extra_trees(
     """A split is the best, by Gini impurity or variance, of ``max_features`` random inputs with random thresholds."""
     shape = passes.shape
     if n_estimators < 1 or not max_leaf_nodes or max_leaf_nodes < 2:
-        raise ValueError("Expected at least one tree, and a limit of at least two leaves, which bounds the model's size")
+        raise ValueError("Expected at least one tree, and a limit of at least two leaves, which bounds the model")
     tried, width = features_per_split(max_features, shape.n_features), max(shape.n_classes, 1) + 1
     root = passes.total(lambda _, y: _outcomes(y, shape.n_classes).sum(axis=0), width)
     draws = np.random.default_rng(random_state).spawn(n_estimators)

@@ -75,7 +75,8 @@ def fit_sparse_logistic(encoded: DataFrame, label: str, size: int, c: float = 1.
 
     n_rows = sum(sizes.values())
     columns = dict(featuresCol="_features", probabilityCol="_probability", rawPredictionCol="", predictionCol="")
-    model = LogisticRegression(regParam=1 / (c * n_rows), standardization=False, maxIter=_MAX_PASSES, tol=1e-9, **columns)
+    solving = dict(standardization=False, maxIter=_MAX_PASSES, tol=1e-9)
+    model = LogisticRegression(regParam=1 / (c * n_rows), **solving, **columns)
     vector = indicator_vector(F.col("indices"), max(size, 1)).alias("_features")
     with held(dealt_by_content(rows, n_rows).select(vector, "label")) as vectors:
         return HeldWeights(model.fit(vectors))

@@ -74,8 +74,8 @@ def fit_support_vectors(
 
     unseen = F.get(applied(partial(_margins, landmarks, gamma, np.column_stack(per_fold)), F.col("x")), "fold")
     margins = materialize(folded.select(unseen.alias("margin"), "y"), "fold-margins")
-    curve = fit_logistic_sweep(margins, ["margin"], "y", [_CALIBRATION])[_CALIBRATION]
-    return SupportVectorModel(landmarks=landmarks, gamma=gamma, weights=weights, curve=[*curve.weights, curve.intercept])
+    (slope,), intercept, *_ = fit_logistic_sweep(margins, ["margin"], "y", [_CALIBRATION])[_CALIBRATION]
+    return SupportVectorModel(landmarks=landmarks, gamma=gamma, weights=weights, curve=[slope, intercept])
 
 
 def _kernel_gamma(passes: Passes, gamma: float | str) -> float:

@@ -136,6 +136,11 @@ def named_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "target string, model_name string, settings string, metric string, score double")
 
 
+def holdout_mortality_by_kernel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every holdout record's chance of death in hospital by a support vector classifier, with the ROC AUC."""
+    return _experiment(spark, data_dir, DEATH_FLAG, "SVC", '{"probability": true}').with_score("roc_auc")
+
+
 def stay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights that predict a low, a typical and a high length of stay, and how often each bound holds."""
     task = _task(spark, data_dir, "los_days", STUDY_CATEGORIES)

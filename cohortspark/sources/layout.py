@@ -35,7 +35,7 @@ HOSPITAL_LAYOUTS = {
 
 
 def write_clustered(table: DataFrame, path: str, layout: Layout) -> DataFrame:
-    """Like :func:`write_parquet`, in a layout, at the price of one shuffle. Columns that the table lacks are skipped."""
+    """Like :func:`write_parquet`, in a layout, at the price of one shuffle. Absent columns are skipped."""
     order, looked_up = ([name for name in names if name in table.columns] for names in layout)
     options = {"parquet.block.row.count.limit": _GROUP_ROWS, "parquet.page.row.count.limit": _PAGE_ROWS}
     for name in looked_up:

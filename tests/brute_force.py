@@ -107,7 +107,8 @@ def support_vector_weights(kernel: np.ndarray, signs: np.ndarray) -> np.ndarray:
     weights, errors = np.zeros(len(signs)), signs.copy()
     least, most = np.minimum(signs, 0), np.maximum(signs, 0)
     while True:
-        up, down = np.where(weights < most, errors, -np.inf).argmax(), np.where(weights > least, errors, np.inf).argmin()
+        up = np.where(weights < most, errors, -np.inf).argmax()
+        down = np.where(weights > least, errors, np.inf).argmin()
         if errors[up] - errors[down] < 1e-3:
             return np.append(weights, (errors[up] + errors[down]) / 2)
         free_step = (errors[up] - errors[down]) / max(2 - 2 * kernel[up, down], 1e-12)
@@ -131,7 +132,7 @@ def pinball_objective(x, y, weights, quantile, alpha) -> float:
 
 
 def quantile_vertex(x, y, quantile, alpha) -> np.ndarray:
-    """The best of all vertices of the linear program: in each, as many residuals or weights are zero as it has weights."""
+    """The best of all vertices of the linear program, where as many residuals or weights are zero as can be."""
     width = x.shape[1]
     planes, heights = np.vstack([with_intercept(x), np.eye(width + 1)[:-1]]), np.append(y, np.zeros(width))
     corners = map(list, combinations(range(len(planes)), width + 1))

@@ -42,7 +42,8 @@ def test_a_million_categories_are_stored_applied_and_learnt_without_being_fetche
     assert dictionary.entries.agg(F.count_distinct("index"), F.max("index")).first() == (1_000_000, 999_999)
 
     visits = spark.range(2000).selectExpr("id AS visit", "id % 2 AS label")
-    dictionary.encode_sets(visits, occurrences(facts, ["code"], "visit"), "visit").write.parquet(str(tmp_path / "train"))
+    train = dictionary.encode_sets(visits, occurrences(facts, ["code"], "visit"), "visit")
+    train.write.parquet(str(tmp_path / "train"))
     model = fit_sparse_logistic(spark.read.parquet(str(tmp_path / "train")), "label", dictionary.size)
     later = spark.range(990_000, 1_010_000).selectExpr("id % 10 AS visit", "concat('c', id) AS code")
     encoded = dictionary.encode_sets(visits.where("visit < 10"), occurrences(later, ["code"], "visit"), "visit")
@@ -129,8 +130,8 @@ def test_mortality_from_codes_matches_a_dense_regression(spark, tmp_path):
     x = np.array([[category in each for category in known] for each in sets.values()], float)
     # The weights lie in the span of the train rows, so the regression can be done there.
     x = x @ np.linalg.svd(x[is_train], full_matrices=False).Vh.T
-    weights = brute_force.logistic_weights(x[is_train], found.label[is_train])
-    np.testing.assert_allclose(found.probability, brute_force.sigmoid(brute_force.with_intercept(x) @ weights), atol=2e-3)
+    odds = brute_force.with_intercept(x) @ brute_force.logistic_weights(x[is_train], found.label[is_train])
+    np.testing.assert_allclose(found.probability, brute_force.sigmoid(odds), atol=2e-3)
     expected_auc = brute_force.auc(found.label[~is_train], found.probability[~is_train])
     np.testing.assert_allclose([*found.roc_auc, *pd.read_parquet(tmp_path / "score.parquet").ROCAUC], expected_auc)
     assert len(pd.read_parquet(tmp_path / "dictionary.parquet")) == len(known)

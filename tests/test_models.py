@@ -204,6 +204,16 @@ def test_every_regressor_learns(signal, name):
     assert ml_experiment(train, test, "amount", name, brief_settings(name), exclude="outcome").first().RMSE < 0.5
 
 
+def test_boosting_takes_its_loss_and_the_inputs_tried_per_split(signal):
+    _, train, _ = signal
+    inputs = Inputs.fit(train, ["a.1", "b"], "kind")
+    chosen = {"n_estimators": 2, "max_features": 0.5, "loss": "absolute_error"}
+    fitted = train_model(train, "amount", inputs, "GradientBoostingRegressor", chosen).fitted
+    assert (fitted.getLossType(), fitted.getFeatureSubsetStrategy()) == ("absolute", "2")
+    with pytest.raises(ValueError, match="Unknown loss"):
+        train_model(train, "outcome", inputs, "GradientBoostingClassifier", {"loss": "absolute_error"})
+
+
 def test_a_seeded_forest_is_the_same_for_any_layout_and_number_of_tasks(signal):
     _, train, test = signal
     train, inputs = train.union(train.where("b < 0.3")), Inputs.fit(train, ["a.1", "b"], "kind", standardize=False)

@@ -26,7 +26,8 @@ def records(name: str, *required: str) -> pd.DataFrame:
 
 
 def with_named_indicators(rows: pd.DataFrame) -> pd.DataFrame:
-    return pd.get_dummies(rows.fillna(dict.fromkeys(STUDY_CATEGORIES, "nan")), columns=list(STUDY_CATEGORIES), dtype=float)
+    filled = rows.fillna(dict.fromkeys(STUDY_CATEGORIES, "nan"))
+    return pd.get_dummies(filled, columns=list(STUDY_CATEGORIES), dtype=float)
 
 
 def test_partial_sums_are_merged_in_stages_when_they_are_large(spark, monkeypatch):
@@ -48,6 +49,18 @@ def test_a_kernel_separates_rings_that_a_line_cannot(spark, tmp_path):
     assert all(row.probabilities[row.ring] > 0.5 for row in found)
 
 
+def test_a_kernel_tells_three_bands_apart_each_against_the_rest(spark):
+    rows = spark.range(0, 90, numPartitions=2).selectExpr("id / 30 AS x", "id DIV 30 AS band")
+    assert ml_experiment(rows, rows, "band", "SVC", {"C": 10, "n_components": 20}).first().ROCAUC > 0.99
+
+
+def test_the_kernel_model_scores_every_holdout_record(spark):
+    found = queries.holdout_mortality_by_kernel(spark, data_dir("sf0.01")).toPandas().sort_values("record_id")
+    assert found.record_id.tolist() == records("holdout", DEATH_FLAG).index.tolist()
+    np.testing.assert_allclose(found.roc_auc, brute_force.auc(found.label, found.probability))
+    assert found.roc_auc.iloc[0] > 0.58 and abs(found.probability.mean() - found.label.mean()) < 0.03
+
+
 def test_detection_is_close_to_the_exact_support_vector_machine(spark):
     found = queries.synthetic_detectability(spark, data_dir("sf0.01")).toPandas().sort_values(["label", "record_id"])
     rows = pd.concat([records("train"), records("synthetic")])
@@ -196,7 +209,8 @@ def test_a_singular_covariance_is_refused_unless_it_is_shrunk():
 def test_an_extra_tree_keeps_its_leaf_limit_and_its_leaves_hold_the_means_of_all_rows(spark):
     rows = spark.range(0, 500, numPartitions=3).selectExpr("sin(id) AS a", "1d AS fixed", "id / 7 + sin(id) AS y")
     chosen = {"n_estimators": 1, "max_leaf_nodes": 10, "max_features": 1, "random_state": 3}
-    one, other = (train_on_all_columns(each, "y", "ExtraTreesRegressor", chosen) for each in (rows, rows.repartition(2)))
+    layouts = rows, rows.repartition(2)
+    one, other = (train_on_all_columns(each, "y", "ExtraTreesRegressor", chosen) for each in layouts)
     leaves = one.predict(rows).toPandas().groupby("prediction").y.mean()
     assert len(leaves) == 10
     np.testing.assert_allclose(leaves, leaves.index)

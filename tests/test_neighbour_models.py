@@ -114,8 +114,8 @@ def test_stored_neighbour_models_predict_as_brute_force_does(spark, tmp_path, na
 def test_few_or_no_known_rows_and_a_missing_number():
     train = table("x double, y double", (0.0, 1.0), (0.0, 1.0), (5.0, 4.0))
     test, inputs = table("x double", (None,), (1.0,), (1.0,)), Inputs.fit(train, "x")
-    assert rows_of(train_model(train, "y", inputs, "KNeighborsRegressor").predict(test)) == [(None, None), (1, 2), (1, 2)]
-    ignorant = train_model(train.limit(0), "y", inputs, "KNeighborsRegressor")
+    informed, ignorant = (train_model(rows, "y", inputs, "KNeighborsRegressor") for rows in (train, train.limit(0)))
+    assert rows_of(informed.predict(test)) == [(None, None), (1, 2), (1, 2)]
     assert rows_of(ignorant.predict(test)) == [(None, None), (1, None), (1, None)]
     with pytest.raises(ValueError, match="at least one neighbour"):
         train_model(train, "y", inputs, "KNeighborsRegressor", {"n_neighbors": 0})

@@ -28,7 +28,12 @@ STORED = [
     (2, datetime(2151, 12, 31, 23, 59), "old"),
     (3, None, "undated"),
 ]
-DELIVERY = 'drug,hadm_id,starttime\n"#N/A",4,2151-06-01 00:00:00.000001\nn/a,5,None\n<NA>,5,\nnew,6,2152-01-01 00:00:00\n'
+DELIVERY = """drug,hadm_id,starttime
+"#N/A",4,2151-06-01 00:00:00.000001
+n/a,5,None
+<NA>,5,
+new,6,2152-01-01 00:00:00
+"""
 RELOADED = [
     (1, datetime(2150, 1, 1), "None", "kept"),
     (1, datetime(2150, 1, 1), "None", "kept"),
