@@ -4,7 +4,7 @@ One query has two kinds of state. By patient, visits meet their readings and qua
 visit, those answers are merged with the admission and the counts. A batch reads nothing but its new files.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +63,9 @@ class DiseaseCohort(PatientStream):
     def sources(self, input_path: str) -> dict[str, str]:
         return {name: f"{input_path.rstrip('/')}/{name}" for name in SOURCES}
 
+    def prepare(self, present: Iterable[DataFrame]) -> None:
+        super().prepare([*present, self._adults])
+
     def start(self, input_path: str, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         # Spark fears that a watermark drops rows between two stateful steps, but there is no watermark here.
         with session_settings(self.spark, {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": False}):

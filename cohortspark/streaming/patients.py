@@ -14,6 +14,9 @@ from cohortspark.session import parallelism
 from cohortspark.sources.filesystem import Location
 from cohortspark.sources.parquet import write_parquet
 from cohortspark.streaming.job import StreamJob
+from cohortspark.workspace import small_table
+
+_BUCKET_PATIENTS = 32
 
 
 def arriving_once(table: DataFrame, folder: Location) -> DataFrame:
@@ -28,10 +31,14 @@ def arriving_once(table: DataFrame, folder: Location) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lanes:
-    """The state of each of the ``hot_patients`` is cut into ``count`` entries. Any other patient has one."""
+    """The state of each of the ``hot_patients`` is cut into ``count`` lanes. Any other patient has one.
+
+    Where an entry of the state is dear, those others share ``buckets`` entries.
+    """
 
     hot_patients: Sequence[int] = ()
     count: int = 1
+    buckets: int = 1
 
     @property
     def is_hot(self) -> Column:
@@ -41,6 +48,10 @@ class Lanes:
     def of_patient(self) -> Column:
         return F.when(self.is_hot, self.count).otherwise(1)
 
+    @property
+    def bucket(self) -> Column:
+        return F.when(self.is_hot, F.col("subject_id")).otherwise(F.pmod(F.xxhash64("subject_id"), self.buckets))
+
     def one(self, number: Column) -> Column:
         """The ``lane`` of the row's patient that a number falls to."""
         return F.pmod(number, self.of_patient).cast("int").alias("lane")
@@ -64,14 +75,14 @@ class PatientStream(StreamJob, ABC):
     def prepare(self, present: Iterable[DataFrame]) -> None:
         settled = self.folder / "lanes.json"
         if not settled.exists():
-            hot = sorted({*self.lanes.hot_patients, *_hot_patients(list(present))})
-            settled.publish_text(json.dumps(asdict(Lanes(hot, self.lanes.count))))
+            named = small_table(self.spark, zip(self.lanes.hot_patients), "subject_id long")
+            patients = union_all([named, *(table.select("subject_id") for table in present)]).dropna()
+            settled.publish_text(json.dumps(asdict(self._lanes_for(patients))))
         self.lanes = Lanes(**json.loads(settled.read_text()))
 
-
-def _hot_patients(tables: list[DataFrame]) -> list[int]:
-    if not tables:
-        return []
-    patients = union_all(table.select("subject_id") for table in tables).dropna()
-    is_hot = hot_key_filter(patients, ["subject_id"])
-    return [] if is_hot is None else [patient for (patient,) in patients.where(is_hot).distinct().collect()]
+    def _lanes_for(self, patients: DataFrame) -> Lanes:
+        is_hot = hot_key_filter(patients, ["subject_id"])
+        found = [] if is_hot is None else [patient for (patient,) in patients.where(is_hot).distinct().collect()]
+        (n_patients,) = patients.agg(F.approx_count_distinct("subject_id")).first()
+        buckets = max(n_patients // _BUCKET_PATIENTS, self.lanes.count)
+        return Lanes(sorted({*self.lanes.hot_patients, *found}), self.lanes.count, buckets)

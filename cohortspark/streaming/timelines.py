@@ -1,15 +1,18 @@
 """The nearest as-of join of two streams: visits and readings meet in the state of their patient, in any order.
 
 A patient's state holds the times of their visits and one reading per series and time. A batch touches only the patients
-that it has rows for, and reports only the visits whose nearest reading changed.
+that it has rows for, and reports only the visits whose nearest reading changed. A call from Spark costs far more than
+one patient does, so a few dozen patients share an entry of the state.
 
 A hot patient's days are dealt to the lanes in turn. A visit goes to the lane of its day. A reading can be the nearest
 only between the readings before and after it, so it goes to the lanes of those days: few, where readings are many.
 """
 
+import json
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 import pandas as pd
@@ -30,9 +33,7 @@ _VISIT, _QUESTION = "_visit", "_question"
 _MICROSECONDS = 1_000_000
 _DAY = SECONDS_PER_DAY * _MICROSECONDS
 _EVENT_COLUMNS = ["subject_id", "lane", "kind", "hadm_id", "time", "text"]
-_STATE = (
-    "note string, visits array<long>, starts array<long>, series array<string>, times array<long>, texts array<string>"
-)
+_STATE = "patients array<long>, timelines array<string>"
 _ANSWERS = dict(subject_id="long", hadm_id="long", kind="string", distance="long", time="long", text="string")
 
 
@@ -68,7 +69,8 @@ def answers(events: Iterable[DataFrame], lanes: Lanes) -> DataFrame:
     A row whose ``kind`` is a series has a ``reading`` that is nearer than all that the visit was told of before, as a
     struct that sorts nearest first. A row of the kind ``NOTE`` answers a question with the ``note``.
     """
-    grouped = union_all(events).withColumn("lanes", lanes.of_patient).groupBy("subject_id", "lane", "lanes")
+    keyed = union_all(events).withColumns({"bucket": lanes.bucket, "lanes": lanes.of_patient})
+    grouped = keyed.groupBy("bucket", "lane", "lanes")
     schema = ", ".join(map(" ".join, _ANSWERS.items()))
     told = grouped.applyInPandasWithState(_follow, schema, _STATE, "append", GroupStateTimeout.NoTimeout)
     chartdate = (epoch() + F.col("time") * F.expr("INTERVAL '0.000001' SECOND")).alias("chartdate")
@@ -96,32 +98,50 @@ class _Series:
             yield time, range(first, min(last + 1, first + lanes))
 
 
+@dataclass
+class _Timeline:
+    """What is kept of a patient in one lane: visits as id and start, and each series' readings as time and text."""
+
+    note: str | None = None
+    visits: list = field(default_factory=list)
+    readings: dict[str, list] = field(default_factory=dict)
+
+    def take_in(self, events: Iterable[Sequence], lane: int, lanes: int) -> list[tuple]:
+        """Add events, and return what there is to tell the visits."""
+        arrived, new_visits, asking = defaultdict(list), [], set()
+        for kind, visit, time, text in events:
+            if kind == NOTE:
+                self.note = text
+            elif kind == _QUESTION:
+                asking.add(visit)
+            elif kind == _VISIT:
+                new_visits.append((visit, time))
+            else:
+                arrived[kind].append((time, text))
+
+        told = [(visit, NOTE, 0, 0, self.note) for visit in asking if self.note is not None]
+        for series in sorted({*self.readings, *arrived}):
+            known, suspects = self.readings.get(series, []), self.visits if arrived[series] else []
+            before, now = _Series(known), _Series(known + arrived[series])
+            changed = [(visit, start) for visit, start in suspects if now.nearest(start) != before.nearest(start)]
+            told += [(visit, series, *now.nearest(start)) for visit, start in changed + new_visits]
+            needed = (time for time, days in now.reaches(lanes) if (lane - days.start) % lanes < len(days))
+            self.readings[series] = [(time, now.texts[time]) for time in needed]
+        self.visits += new_visits
+        return told
+
+
 def _follow(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    patient, lane, lanes = key
-    note, ids, starts, *stored = state.get if state.exists else (None, [], [], [], [], [])
-    known, arrived = defaultdict(list), defaultdict(list)
-    for series, time, text in zip(*stored):
-        known[series].append((time, text))
-    earlier_visits, new_visits, asking = list(zip(ids, starts)), [], set()
-    for _, _, kind, visit, time, text in _rows(batches):
-        if kind == NOTE:
-            note = text
-        elif kind == _QUESTION:
-            asking.add(visit)
-        elif kind == _VISIT:
-            new_visits.append((visit, time))
-        else:
-            arrived[kind].append((time, text))
-
-    told, kept = [(patient, visit, NOTE, 0, 0, note) for visit in asking if note is not None], []
-    for series in sorted({*known, *arrived}):
-        before, now = _Series(known[series]), _Series(known[series] + arrived[series])
-        suspects = earlier_visits if arrived[series] else []
-        changed = [(visit, start) for visit, start in suspects if now.nearest(start) != before.nearest(start)]
-        told += [(patient, visit, series, *now.nearest(start)) for visit, start in changed + new_visits]
-        needed = (time for time, days in now.reaches(lanes) if (lane - days.start) % lanes < len(days))
-        kept += [(series, time, now.texts[time]) for time in needed]
-    state.update((note, *_columns(earlier_visits + new_visits, 2), *_columns(kept, 3)))
+    """Timelines are stored as JSON, so those of the patients without events need not be unpacked."""
+    (_, lane, lanes), events, told = key, defaultdict(list), []
+    stored = dict(zip(*state.get)) if state.exists else {}
+    for patient, _, *event in _rows(batches):
+        events[patient].append(event)
+    for patient, own_events in events.items():
+        timeline = _Timeline(**json.loads(stored.get(patient, "{}")))
+        told += [(patient, *answer) for answer in timeline.take_in(own_events, lane, lanes)]
+        stored[patient] = json.dumps(vars(timeline))
+    state.update((list(stored), list(stored.values())))
     if told:
         yield pd.DataFrame(told, columns=list(_ANSWERS))
 
@@ -144,10 +164,6 @@ def _rows(batches: Iterable[pd.DataFrame]) -> Iterator[tuple]:
         yield from zip(*others, (text if isinstance(text, str) else None for text in texts))
 
 
-def _columns(rows: list[tuple], width: int) -> list[list]:
-    return [[row[place] for row in rows] for place in range(width)]
-
-
 def _events(
     rows: DataFrame,
     lane: Column,
