@@ -134,6 +134,15 @@ class SparseEncoder:
         found = occurrences(_categorized(table, names, nan_is_missing), names)
         return cls(names, CategoryDictionary.fit(found), nan_is_missing)
 
+    @classmethod
+    def from_table(cls, state: DataFrame) -> "SparseEncoder":
+        sources = dict(sorted(state.select("source", "nan_is_missing").distinct().collect()))
+        return cls(list(sources), CategoryDictionary.from_table(state), any(sources.values()))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The fitted state, for storing, with one row per category."""
+        return self.dictionary.entries.withColumn("nan_is_missing", F.lit(self.nan_is_missing))
+
     @property
     def width(self) -> int:
         return self.dictionary.size
@@ -163,6 +172,11 @@ def fit_encoding(table: DataFrame, columns: Names, nan_is_missing: bool = False)
         return SparseEncoder.fit(table, columns, nan_is_missing)
 
 
+def stored_encoding(state: DataFrame) -> Encoder | SparseEncoder:
+    """The encoder of either kind whose ``to_table`` this is."""
+    return (Encoder if "categories" in state.columns else SparseEncoder).from_table(state)
+
+
 class Encoded(NamedTuple):
     """An encoded table, and the feature that each of its new columns holds.
 

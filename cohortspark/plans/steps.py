@@ -64,12 +64,12 @@ def _apply_scaler(table: DataFrame, scaler: DataFrame) -> DataFrame:
 
 def _fit_encoder(table: DataFrame, columns: Names) -> DataFrame:
     """Store the categories of columns, for apply_encoder."""
-    return encoding.Encoder.fit(table, columns).to_table(table.sparkSession)
+    return encoding.fit_encoding(table, columns).to_table(table.sparkSession)
 
 
 def _apply_encoder(table: DataFrame, encoder: DataFrame) -> DataFrame:
     """One-hot encode a table by what fit_encoder stored for another; unseen values set no indicator."""
-    return encoding.Encoder.from_table(encoder).transform(table)
+    return encoding.stored_encoding(encoder).transform(table)
 
 
 def _training_utility(
