@@ -1,3 +1,3 @@
 """Turn hospital records into analysis-ready cohorts, models and quality scores on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.3.0"

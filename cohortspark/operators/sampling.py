@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.functions.names import Names, col, cols, require_columns
+from cohortspark.operators.skew import hot_rows
 from cohortspark.workspace import lookup_table, materialize, small_table
 
 SUBSETS = ("train", "test")
@@ -48,7 +49,7 @@ def mark_training_part(
         left = drawn - sum(share * peers[size] for size, share in shares.items())
         rules = zip(shares, shares.values(), accumulate(map(peers.get, shares), initial=0))
         is_topped_up = F.col("ahead") + F.col("turn") < left
-        ruled = _with_rules(classes, list(rules), "share long, ahead long", seed)
+        ruled = _with_rules(classes, peers, list(rules), "share long, ahead long", seed)
         return ruled.withColumn("ranks", F.array(F.col("share") + is_topped_up.cast("long")))
 
     classes = col(require_columns(table, stratify)[0]) if stratify else F.lit("all")
@@ -113,7 +114,7 @@ def add_stratified_folds(
 
         ends = F.sequence(F.lit(1), F.lit(folds - 1))
         ranks = F.transform(ends, lambda fold: dealt_below(start + F.col("size"), fold) - dealt_below(start, fold))
-        return _with_rules(classes, list(rules), "ahead long", seed).withColumn("ranks", ranks)
+        return _with_rules(classes, peers, list(rules), "ahead long", seed).withColumn("ranks", ranks)
 
     require_columns(table, label)
     return _draw(table, output, key, f"fold:{seed}", col(label), quotas, folds).withColumn(output, col(output) + 1)
@@ -145,11 +146,19 @@ def _classes_by_size(classes: DataFrame) -> dict[int, int]:
     return dict(sorted(classes.groupBy("size").count().collect()))
 
 
-def _with_rules(classes: DataFrame, rules: list[tuple], schema: str, seed: int) -> DataFrame:
-    """Add the entry of ``rules`` for each class's size, and the class's random ``turn`` among those of that size."""
+def _with_rules(classes: DataFrame, peers: dict[int, int], rules: list[tuple], schema: str, seed: int) -> DataFrame:
+    """Add the entry of ``rules`` for each class's size, and the class's random ``turn`` among those of that size.
+
+    Where very many classes have one size, they take their turns in slices, of which only the totals meet.
+    """
     by_size = F.broadcast(small_table(classes.sparkSession, rules, f"size long, {schema}"))
-    turns = Window.partitionBy("size").orderBy(F.xxhash64(F.lit(seed), "label"), "label")
-    return classes.join(by_size, "size").withColumn("turn", F.row_number().over(turns) - 1)
+    lot, group, ruled = F.xxhash64(F.lit(seed), "label"), ["size"], classes.withColumn("opening", F.lit(0))
+    if max(peers.values(), default=0) >= hot_rows(classes):
+        group, sliced = ["size", "slice"], classes.withColumn("slice", F.shiftright(lot, _RANGE_BITS))
+        opening = F.sum("count").over(Window.partitionBy("size").orderBy("slice")) - F.col("count")
+        ruled = sliced.join(sliced.groupBy(*group).count().select(*group, opening.alias("opening")), group)
+    turn = F.col("opening") + F.row_number().over(Window.partitionBy(*group).orderBy(lot, "label")) - 1
+    return ruled.withColumn("turn", turn).join(by_size, "size")
 
 
 def _draw(

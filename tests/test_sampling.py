@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortspark.operators.sampling import add_stratified_folds, train_test_split, undersample
+from cohortspark.operators.skew import HOT_ROWS_SETTING
 from cohortspark.queries import sampling as queries
-from tests.support import data_dir, rows_of, table
+from tests.support import data_dir, rows_of, settings, table
 
 
 def labelled(**sizes):
@@ -49,6 +50,15 @@ def test_two_thousand_well_filled_strata_are_split_exactly(spark):
     assert {drawn[label] for label in range(1500, 2000)} == {700}
 
 
+def test_many_classes_of_one_size_give_the_same_draw_when_they_are_sliced(spark):
+    def drawn() -> list[tuple]:
+        return rows_of(train_test_split(spark.range(3000).withColumn("y", F.col("id") % 1000), 0.7, "y", key="id")[0])
+
+    with settings({HOT_ROWS_SETTING: 100}):
+        sliced = drawn()
+    assert len(sliced) == 2100 and sliced == drawn()
+
+
 def test_copies_are_split_when_there_is_no_key(spark):
     rows = spark.range(30_000).selectExpr("if(id < 25000, NULL, id % 3) AS a", "if(id < 25000, 1, NULL) AS b")
     train, test = train_test_split(rows)
