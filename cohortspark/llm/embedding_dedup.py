@@ -6,24 +6,27 @@ Close pairs collide on most lines and others on few, so only pairs that reach a
 recall, have their cosine computed.
 
 Equal vectors are merged first, and the rest are compared tile by tile; links leave a tile as counts and a spanning
-forest, never as pairs. To keep a large label from costing its square, it is divided several times over by the signs
-of further projections, and a pair is counted in the first division that leaves it together. That is part of the same
-calibration, so the recall holds at every size.
+forest, never as pairs. Further projections are cut at their middle (:mod:`~cohortspark.llm.projection_cuts`), both to
+form the tiles and within them, and collisions are counted among the vectors between the same cuts. That is part of the
+same calibration, so the recall holds at every size.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.batches import as_matrix
 from cohortspark.llm.components import with_component_ids, with_roots
+from cohortspark.llm.corpus import unit_draw
+from cohortspark.llm.projection_cuts import SAMPLE_ROWS, Cuts, Placement
 from cohortspark.llm.tasks import Batches, Columns, map_batches, map_groups
 from cohortspark.llm.tiles import Forest, with_tiles
 from cohortspark.llm.vectors import is_finite_vector
@@ -31,71 +34,103 @@ from cohortspark.operators.joins import merge
 from cohortspark.session import parallelism
 from cohortspark.workspace import lookup_table, materialize
 
+Pairs = tuple[np.ndarray, np.ndarray]
+
 _CELL = ["label", "division", "cell"]
 # The half width of a window, in distances of a pair at the threshold.
 _WINDOW = 1.5
 # So many pairs are counted in one step, to stay within a core's cache.
-_STEP_PAIRS = 1 << 17
+_STEP_PAIRS = 1 << 15
+# Within a task, placing a vector in a cell costs as much as counting for so many pairs.
+_PLACING_PAIRS = 64
+_TILE_COMPONENTS = 1 << 22
+# The number of a cell has a bit for each cut, and is a 32-bit integer.
+_MOST_CUTS = 30
+_BROADCAST_CENTRES = 1024
+# Keeps the lines of the three steps independent.
+_FOR_COUNTING, _FOR_TILES, _WITHIN_TILES = range(3)
+
+
+@dataclass(frozen=True)
+class Windows:
+    """On every sorted line, the rank of each vector, and the first rank and the width of each query's window."""
+
+    ranks: np.ndarray
+    firsts: np.ndarray
+    widths: np.ndarray
+    needed: int
+
+    def colliding(self, queries: np.ndarray, vectors: np.ndarray) -> Iterator[Pairs]:
+        """The pairs of these places that collide on ``needed`` lines or more, for a few queries at a time."""
+        ranks, step = self.ranks.take(vectors, axis=1)[:, None], max(_STEP_PAIRS // len(vectors), 1)
+        for start in range(0, len(queries), step):
+            part = queries[start : start + step]
+            # A rank before the window wraps around to a large number.
+            inside = ranks - self.firsts.take(part, axis=1)[..., None] < self.widths.take(part, axis=1)[..., None]
+            collisions = inside.view(np.uint8).sum(axis=0, dtype=np.uint8)
+            rows, columns = np.divmod(np.flatnonzero(collisions >= self.needed), len(vectors))
+            if len(rows):
+                yield part[rows], vectors[columns]
 
 
 @dataclass(frozen=True)
 class CollisionSearch:
     """Finds a pair whose cosine is just ``threshold`` with probability ``recall`` or more; closer pairs more surely.
 
-    ``lines`` is the number of projections. More of them let fewer far pairs through, and a tile has about
-    ``tile_rows`` vectors at most.
+    ``lines`` is the number of projections. More of them let fewer far pairs through. A tile has about ``tile_rows``
+    vectors at most, and fewer where these would have over four million components.
     """
 
     threshold: float
     recall: float = 0.999999
     lines: int = 32
-    tile_rows: int = 4096
+    tile_rows: int = 32_768
     seed: int = 0
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold < 1 and 0 < self.recall < 1 and 0 < self.lines < 256):
             raise ValueError("threshold and recall must lie between 0 and 1, and lines be from 1 to 255")
 
+    @property
+    def reach(self) -> float:
+        """The distance of two unit vectors at the threshold."""
+        return math.sqrt(2 - 2 * self.threshold)
+
     def collisions_needed(self) -> int:
         """The highest count that a pair at the threshold falls short of with at most half the allowed risk."""
         hit, lines = math.erf(_WINDOW / math.sqrt(2)), self.lines
         chances = (math.comb(lines, count) * hit**count * (1 - hit) ** (lines - count) for count in range(lines))
         return sum(risk <= (1 - self.recall) / 2 for risk in accumulate(chances))
 
-    def divisions(self, signs: int) -> int:
-        """How many divisions by so many signs all part a pair at the threshold with at most the other half."""
-        together = (1 - math.acos(self.threshold) / math.pi) ** signs
-        return math.ceil(math.log((1 - self.recall) / 2, 1 - together)) if signs else 1
-
-    def signs(self, rows: Column) -> Column:
-        """The signs that cut a label of so many rows into cells of a tile's size; none where that saves no work."""
-        least = next((signs for signs in range(1, 40) if 2 * self.divisions(signs) < 2**signs), 63)
-        wanted = F.ceil(F.log2(rows / self.tile_rows))
-        return F.when(wanted >= least, wanted).otherwise(0).cast("int")
-
-    def cells(self, units: np.ndarray, signs: int) -> np.ndarray:
-        """``cells[vector, division]``."""
-        normals = np.random.default_rng([self.seed, 1]).normal(size=(units.shape[1], self.divisions(signs), signs))
-        return (np.tensordot(units, normals, 1) > 0) @ (1 << np.arange(signs))
-
-    def candidates(self, queries: np.ndarray, units: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The places of the queries and unit vectors that collide often enough, for a few queries at a time."""
-        directions = np.random.default_rng([self.seed, 0]).normal(size=(self.lines, units.shape[1]))
-        window, needed = _WINDOW * math.sqrt(2 - 2 * self.threshold), self.collisions_needed()
-        points, centres = directions @ units.T, directions @ queries.T
+    def cuts(self, step: int) -> Cuts:
+        """The cuts that form tiles and those within them each take a quarter of the allowed risk."""
+        return Cuts(self.reach, (1 - self.recall) / 4, (self.seed, step))
+
+    def windows(self, queries: np.ndarray, units: np.ndarray) -> Windows:
+        directions = np.random.default_rng([self.seed, _FOR_COUNTING]).normal(size=(self.lines, units.shape[1]))
+        points, centres, window = directions @ units.T, directions @ queries.T, _WINDOW * self.reach
         order, rank_type = np.argsort(points, axis=1), np.min_scalar_type(len(units))
         ranks, points = np.argsort(order, axis=1).astype(rank_type), np.take_along_axis(points, order, 1)
         firsts = np.array([np.searchsorted(*line) for line in zip(points, centres - window)], rank_type)
         widths = np.array([np.searchsorted(*line) for line in zip(points, centres + window)], rank_type) - firsts
-        step = max(_STEP_PAIRS // len(units), 1)
-        for start in range(0, len(queries), step):
-            part = slice(start, start + step)
-            collisions = np.zeros((len(queries[part]), len(units)), np.uint8)
-            for rank, first, width in zip(ranks, firsts[:, part, None], widths[:, part, None]):
-                # A rank before the window wraps around to a large number.
-                collisions += (rank - first < width).view(np.uint8)
-            rows, columns = np.nonzero(collisions >= needed)
-            yield start + rows, columns
+        return Windows(ranks, firsts, widths, self.collisions_needed())
+
+    def place(self, both: np.ndarray, n_queries: int) -> Placement:
+        """The cells of the queries, which come first in ``both``, and of the vectors that they are compared with."""
+        crowd = min(n_queries, len(both) - n_queries) / _PLACING_PAIRS
+        sample = both[:: math.ceil(len(both) / SAMPLE_ROWS)]
+        return self.cuts(_WITHIN_TILES).fitted(sample, crowd, int(crowd / 2).bit_length()).place(both)
+
+    def close_pairs(self, queries: np.ndarray, units: np.ndarray) -> Iterator[Pairs]:
+        """The places of the queries and unit vectors that collide often enough and reach the threshold, once each."""
+        both, windows = np.vstack([queries, units]), self.windows(queries, units)
+        placement = self.place(both, len(queries))
+        for division, asking, offered in placement.meetings(len(queries)):
+            for one, other in windows.colliding(asking, offered - len(queries)):
+                is_close = _cosines(queries, units, one, other) >= self.threshold
+                one, other = placement.new_in(division, one[is_close], other[is_close] + len(queries))
+                if len(one):
+                    yield one, other - len(queries)
 
 
 def near_duplicate_vectors(embeddings: DataFrame, search: CollisionSearch) -> DataFrame:
@@ -130,53 +165,71 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CollisionSearch) -> Da
 
 def _links(nodes: DataFrame, search: CollisionSearch) -> DataFrame:
     """For each pair of tiles, its linked nodes with their ``links`` there and a ``root`` that they are connected to."""
-    divided = nodes.groupBy("label").agg(search.signs(F.count("*")).alias("signs")).where(F.col("signs") > 0)
-    nodes = nodes.drop("content").join(lookup_table(divided), "label", "left").fillna(0, "signs")
-    schema = nodes.select("*", F.lit(None).cast("array<long>").alias("cells")).schema
-    celled = map_batches(nodes, lambda batches: _with_cells(batches, search), schema)
-    placed = celled.select(*nodes.columns, F.posexplode("cells").alias("division", "cell"))
+    nodes, length = nodes.drop("content"), F.max(F.size("vector"))
+    tile_rows = F.least(F.lit(search.tile_rows), F.ceil(_TILE_COMPONENTS / length))
+    sizes = nodes.groupBy("label").agg(F.count("*").alias("rows"), (F.count("*") / tile_rows).alias("tiles"))
+    sample = nodes.join(lookup_table(sizes.where(F.col("tiles") > 1)), "label")
+    sample = sample.where(unit_draw(F.col("vector"), F.lit(search.seed)) * F.col("rows") < SAMPLE_ROWS)
+    plans = map_groups(sample.groupBy("label"), partial(_plan, search), "label string, depth int, centre array<double>")
+    plans = lookup_table(plans, _BROADCAST_CENTRES)
+
+    uncut = nodes.join(plans, "label", "left_anti").select(*nodes.columns, F.array(F.lit(0)).alias("cells"))
+    schema = nodes.select("*", F.lit(None).cast("array<int>").alias("cells")).schema
+    cut = map_batches(nodes.join(plans, "label"), partial(_with_cells, search, nodes.columns), schema)
+    placed = cut.union(uncut).select(*nodes.columns, F.posexplode("cells").alias("division", "cell"))
 
     partner = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    paired = with_tiles(placed, _CELL, search.tile_rows).withColumn("partner", partner)
+    paired = with_tiles(placed, _CELL, tile_rows).withColumn("partner", partner)
     paired = paired.withColumns({"first": F.least("tile", "partner"), "second": F.greatest("tile", "partner")})
     tile_pair = [*_CELL, "first", "second"]
-    groups = paired.repartition(parallelism(nodes.sparkSession), *tile_pair).groupBy(*tile_pair)
-    return map_groups(groups, lambda tiles: _compare_tiles(tiles, search), "node long, links long, root long")
+    # The centres are joined in after the shuffle, which they would otherwise double.
+    shuffled = paired.repartition(parallelism(nodes.sparkSession), *tile_pair).join(plans, "label", "left")
+    return map_groups(shuffled.groupBy(*tile_pair), partial(_compare_tiles, search), "node long, links long, root long")
+
+
+def _plan(search: CollisionSearch, sample: pa.Table) -> Iterator[Columns]:
+    """The cuts that send a label's vectors to the fewest pairs of tiles, if it needs any."""
+    cuts = search.cuts(_FOR_TILES).fitted(_unit_vectors(sample["vector"]), sample["tiles"][0].as_py(), _MOST_CUTS)
+    if cuts.depth:
+        yield [sample["label"][0].as_py()], [cuts.depth], [cuts.centre]
+
+
+def _planned_cuts(search: CollisionSearch, rows: pa.Table | pa.RecordBatch) -> Cuts:
+    centre, depth = rows["centre"][0].as_py(), rows["depth"][0].as_py()
+    return replace(search.cuts(_FOR_TILES), centre=np.array(centre or 0.0), depth=depth or 0)
 
 
-def _with_cells(batches: Batches, search: CollisionSearch) -> Iterator[Columns]:
+def _with_cells(search: CollisionSearch, names: list[str], batches: Batches) -> Iterator[Columns]:
     for batch in batches:
-        shapes = np.column_stack([batch["signs"], batch["vector"].value_lengths()])
-        for shape in np.unique(shapes, axis=0):
-            alike = batch.filter((shapes == shape).all(axis=1))
-            yield *alike.columns, list(search.cells(_unit_vectors(alike["vector"]), int(shape[0])))
+        for label in batch["label"].unique():
+            rows = batch.filter(pc.equal(batch["label"], label))
+            placement = _planned_cuts(search, rows).place(_unit_vectors(rows["vector"]))
+            yield *rows.select(names).columns, pa.ListArray.from_arrays(placement.starts, placement.cells)
 
 
-def _compare_tiles(tiles: pa.Table, search: CollisionSearch) -> Iterator[Columns]:
-    left, right = (tiles.filter(pc.equal(tiles["tile"], tiles[side])) for side in ("first", "second"))
+def _compare_tiles(search: CollisionSearch, tiles: pa.Table) -> Iterator[Columns]:
+    # In a fixed order, a task that is run again samples the same vectors and makes the same cuts.
+    left, right = (tiles.filter(pc.equal(tiles["tile"], tiles[side])).sort_by("node") for side in ("first", "second"))
     if not (len(left) and len(right)):
         return
-    signs, division, first, second = (tiles[name][0].as_py() for name in ("signs", "division", "first", "second"))
+    division, first, second = (tiles[name][0].as_py() for name in ("division", "first", "second"))
     both = left if first == second else pa.concat_tables([left, right])
     nodes, copies, units = both["node"].to_numpy(), both["copies"].to_numpy(), _unit_vectors(both["vector"])
-    earlier_cells, right_start = search.cells(units, signs)[:, :division], len(both) - len(right)
+    placement, right_start = _planned_cuts(search, both).place(units), len(both) - len(right)
 
     forest, links = Forest(nodes, nodes), np.zeros(len(both), np.int64)
-    for one, other in search.candidates(units[: len(left)], units[right_start:]):
-        other = other + right_start
-        is_new = (one < other) & (earlier_cells[one] != earlier_cells[other]).all(axis=1)
-        one, other = one[is_new], other[is_new]
-        is_close = _cosines(units, one, other) >= search.threshold
-        one, other = one[is_close], other[is_close]
+    for one, other in search.close_pairs(units[: len(left)], units[right_start:]):
+        is_ordered = one < other + right_start
+        one, other = placement.new_in(division, one[is_ordered], other[is_ordered] + right_start)
         np.add.at(links, one, copies[other])
         np.add.at(links, other, copies[one])
         forest.link(nodes[one], nodes[other])
     yield nodes[links > 0], links[links > 0], forest.roots_of(nodes[links > 0])
 
 
-def _cosines(units: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+def _cosines(queries: np.ndarray, units: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     (rows, in_rows), (columns, in_columns) = (np.unique(ends, return_inverse=True) for ends in (one, other))
-    return (units[rows] @ units[columns].T)[in_rows, in_columns]
+    return (queries[rows] @ units[columns].T)[in_rows, in_columns]
 
 
 def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

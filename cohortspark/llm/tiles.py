@@ -10,10 +10,11 @@ from cohortspark.llm.tasks import Columns
 from cohortspark.workspace import lookup_table
 
 
-def with_tiles(rows: DataFrame, keys: Sequence[str], tile_rows: int) -> DataFrame:
+def with_tiles(rows: DataFrame, keys: Sequence[str], tile_rows: Column | int) -> DataFrame:
     """Deal the rows of each key, by their unique ``node``, into tiles of about ``tile_rows`` at most.
 
     Adds ``tiles``, how many the key has, and ``tile``, the row's own from 0. The keys must not be null.
+    ``tile_rows`` may be an aggregate over a key's rows.
     """
     needed = rows.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("tiles"))
     counted = rows.join(lookup_table(needed.where(F.col("tiles") > 1)), list(keys), "left").fillna(1, "tiles")

@@ -1,9 +1,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cohortspark.llm.embedding_dedup import CollisionSearch, near_duplicate_vectors
+from cohortspark.llm.projection_cuts import Cuts
 from tests.llm.support import smallest_reachable, with_clashing_columns
 from tests.support import rows_of, table
 
@@ -24,17 +26,24 @@ def normalised(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def leaning(count: int, mean_cosine: float, draw: np.random.Generator) -> np.ndarray:
+    """Unit vectors that share the direction of the first axis."""
+    scatter = draw.normal(0, math.sqrt((1 - mean_cosine) / 64), (count, 64))
+    return normalised(math.sqrt(mean_cosine) * np.eye(64)[0] + scatter)
+
+
 @pytest.mark.parametrize("recall", [0.9, 0.999999])
 def test_the_collision_count_reaches_its_recall_and_lets_few_far_pairs_through(recall):
     draw = np.random.default_rng(0)
     units = normalised(draw.normal(size=(2000, 64)))
-    found = CollisionSearch(0.98, recall).candidates(turned(units, 0.98, draw), units)
+    windows = CollisionSearch(0.98, recall).windows(turned(units, 0.98, draw), units)
+    found = windows.colliding(np.arange(len(units)), np.arange(len(units)))
     queries, matches = map(np.concatenate, zip(*found))
     assert (queries == matches).sum() >= recall * len(units)
     assert (queries != matches).sum() < 1e-3 * len(units) ** 2
 
 
-@pytest.mark.parametrize("tile_rows", [4096, 150, 25], ids=["one tile", "tile pairs", "divided by signs"])
+@pytest.mark.parametrize("tile_rows", [4096, 150, 25], ids=["one tile", "tile pairs", "many tiles"])
 def test_links_match_all_pairs(tile_rows):
     draw = np.random.default_rng(1)
     steps = [normalised(draw.normal(size=(100, 24)))]
@@ -49,6 +58,40 @@ def test_links_match_all_pairs(tile_rows):
     assert grouped(rows, tile_rows=tile_rows) == expected
 
 
+@pytest.mark.parametrize(("mean_cosine", "share"), [(0.0, 0.1), (0.5, 0.15), (0.8, 0.3)])
+def test_few_pairs_of_two_tiles_meet_whatever_direction_they_share(mean_cosine, share):
+    rows = CollisionSearch.tile_rows
+    placement = CollisionSearch(0.98).place(leaning(2 * rows, mean_cosine, np.random.default_rng(2)), rows)
+    assert sum(len(asking) * len(offered) for _, asking, offered in placement.meetings(rows)) < share * rows**2
+
+
+@pytest.mark.parametrize("mean_cosine", [0.0, 0.8, 0.9999], ids=["far", "typical", "next to the centre"])
+def test_cuts_keep_to_their_risk_at_any_distance_from_the_centre(mean_cosine):
+    draw, lost = np.random.default_rng(3), []
+    for seed in range(40):
+        cuts = Cuts(0.2, 0.1, (seed,)).fitted(leaning(256, 0.8, draw), crowd=1000, deepest=6)
+        units = leaning(100, mean_cosine, draw)
+        meetings = cuts.place(np.vstack([units, turned(units, 0.98, draw)])).meetings(100)
+        lost.append(100 - len({row for _, left, right in meetings for row in np.intersect1d(left, right - 100)}))
+    assert cuts.depth == 6 and np.mean(lost) <= 10
+
+
+def test_near_copies_are_not_cut_as_that_would_only_repeat_their_pairs():
+    copies = leaning(256, 0.99, np.random.default_rng(4))
+    assert Cuts(0.2, 1e-6, (0,)).fitted(copies, crowd=1e6, deepest=30).depth == 0
+
+
+def test_a_label_that_is_cut_into_tiles_has_every_pair_linked_once(spark):
+    draw, search = np.random.default_rng(5), CollisionSearch(0.98, tile_rows=25)
+    units = leaning(1000, 0.3, draw)
+    units = np.vstack([units, turned(units[:400], 0.98001, draw)])
+    assert search.cuts(0).fitted(units[:256], len(units) / search.tile_rows, 30).depth > 3
+    rows = pa.table({"vec_id": range(1402), "embedding": [*units, units[0], units[1000]], "label": [1] * 1400 + [2, 2]})
+    found = near_duplicate_vectors(spark.createDataFrame(rows), search).toArrow().sort_by("vec_id")
+    assert found["n_links"].to_pylist() == [1] * 400 + [0] * 600 + [1] * 402
+    assert found["component_id"].to_pylist() == [*range(1000), *range(400), 1400, 1400]
+
+
 def test_odd_rows():
     lonely = [None, None, [], [0.0, -0.0], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 1.0, 0.0]]
     rows = [(10 + place, vector, 1) for place, vector in enumerate(lonely)]
