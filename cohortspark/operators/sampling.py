@@ -14,18 +14,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.functions.names import Names, col, cols, require_columns
-from cohortspark.operators.skew import hot_rows
+from cohortspark.operators.ticket_counts import TicketCounts, count_tickets, range_of
 from cohortspark.workspace import lookup_table, materialize, small_table
 
 SUBSETS = ("train", "test")
 
-# Tickets that agree but for these bits form a range.
-_RANGE_BITS = 48
 _COPIES_PER_BLOCK = 10_000
 _DRAWN = "_drawn"
 
-# Gives classes (``label``, ``size``) their ``ranks``: after how many rows each part but the last one ends.
-Quotas = Callable[[DataFrame], DataFrame]
+# Gives each class (``label``) its ``ranks``: after how many rows each part but the last one ends.
+Quotas = Callable[[TicketCounts], DataFrame]
 
 
 def mark_training_part(
@@ -39,8 +37,8 @@ def mark_training_part(
     if not (train_size > 0 if isinstance(train_size, int) else 0 < train_size < 1):
         raise ValueError(f"train_size must be a share between 0 and 1 or a number of rows, got {train_size}")
 
-    def quotas(classes: DataFrame) -> DataFrame:
-        peers = _classes_by_size(classes)
+    def quotas(counts: TicketCounts) -> DataFrame:
+        peers = counts.peers
         total = sum(size * count for size, count in peers.items())
         drawn = train_size if isinstance(train_size, int) else math.floor(Fraction(str(train_size)) * total)
         if drawn > total:
@@ -49,7 +47,7 @@ def mark_training_part(
         left = drawn - sum(share * peers[size] for size, share in shares.items())
         rules = zip(shares, shares.values(), accumulate(map(peers.get, shares), initial=0))
         is_topped_up = F.col("ahead") + F.col("turn") < left
-        ruled = _with_rules(classes, peers, list(rules), "share long, ahead long", seed)
+        ruled = counts.with_rules(list(rules), "share long, ahead long", seed)
         return ruled.withColumn("ranks", F.array(F.col("share") + is_topped_up.cast("long")))
 
     classes = col(require_columns(table, stratify)[0]) if stratify else F.lit("all")
@@ -78,8 +76,8 @@ def train_test_split(
 def mark_balanced_part(table: DataFrame, output: str, key: Names, label: str, seed: int = 0) -> DataFrame:
     """Add a column that is true for all cases (label 1) and equally many random controls (label 0)."""
 
-    def quotas(groups: DataFrame) -> DataFrame:
-        sizes = dict(groups.collect())
+    def quotas(counts: TicketCounts) -> DataFrame:
+        sizes = dict(counts.classes.collect())
         cases, controls = sizes.get("case", 0), sizes.get("control", 0)
         if controls < cases:
             raise ValueError(f"Cannot balance {cases} cases with only {controls} controls")
@@ -103,9 +101,9 @@ def add_stratified_folds(
 ) -> DataFrame:
     """Add each row's fold, from 1. Folds differ by one row at most, within every class and in total."""
 
-    def quotas(classes: DataFrame) -> DataFrame:
+    def quotas(counts: TicketCounts) -> DataFrame:
         """As if the rows were dealt to the folds in turn, class after class."""
-        peers = _classes_by_size(classes)
+        peers = counts.peers
         rules = zip(peers, accumulate((size * count for size, count in peers.items()), initial=0))
         start = F.col("ahead") + F.col("turn") * F.col("size")
 
@@ -114,7 +112,7 @@ def add_stratified_folds(
 
         ends = F.sequence(F.lit(1), F.lit(folds - 1))
         ranks = F.transform(ends, lambda fold: dealt_below(start + F.col("size"), fold) - dealt_below(start, fold))
-        return _with_rules(classes, peers, list(rules), "ahead long", seed).withColumn("ranks", ranks)
+        return counts.with_rules(list(rules), "ahead long", seed).withColumn("ranks", ranks)
 
     require_columns(table, label)
     return _draw(table, output, key, f"fold:{seed}", col(label), quotas, folds).withColumn(output, col(output) + 1)
@@ -141,26 +139,6 @@ def number_copies(table: DataFrame, partitions: int | None = None) -> DataFrame:
     return blocks.select(*names, F.explode(numbers).alias("_copy"))
 
 
-def _classes_by_size(classes: DataFrame) -> dict[int, int]:
-    """How many classes have each size. Among n rows there are fewer than sqrt(2n) different sizes."""
-    return dict(sorted(classes.groupBy("size").count().collect()))
-
-
-def _with_rules(classes: DataFrame, peers: dict[int, int], rules: list[tuple], schema: str, seed: int) -> DataFrame:
-    """Add the entry of ``rules`` for each class's size, and the class's random ``turn`` among those of that size.
-
-    Where very many classes have one size, they take their turns in slices, of which only the totals meet.
-    """
-    by_size = F.broadcast(small_table(classes.sparkSession, rules, f"size long, {schema}"))
-    lot, group, ruled = F.xxhash64(F.lit(seed), "label"), ["size"], classes.withColumn("opening", F.lit(0))
-    if max(peers.values(), default=0) >= hot_rows(classes):
-        group, sliced = ["size", "slice"], classes.withColumn("slice", F.shiftright(lot, _RANGE_BITS))
-        opening = F.sum("count").over(Window.partitionBy("size").orderBy("slice")) - F.col("count")
-        ruled = sliced.join(sliced.groupBy(*group).count().select(*group, opening.alias("opening")), group)
-    turn = F.col("opening") + F.row_number().over(Window.partitionBy(*group).orderBy(lot, "label")) - 1
-    return ruled.withColumn("turn", turn).join(by_size, "size")
-
-
 def _draw(
     table: DataFrame, output: str, key: Names, seed: str, classes: Column, quotas: Quotas, parts: int = 2
 ) -> DataFrame:
@@ -174,24 +152,14 @@ def _draw(
 
 def _last_tickets(tickets: DataFrame, quotas: Quotas) -> DataFrame:
     """For each ``_class``, the ``_last_tickets`` that its positive ranks reach."""
-    tickets = tickets.withColumn("range", F.shiftright("ticket", _RANGE_BITS))
-    through, count, rank = F.col("through"), F.col("count"), F.col("rank")
-    whole = Window.partitionBy("label")
-    sums = {"through": F.sum(count).over(whole.orderBy("range")), "size": F.sum(count).over(whole)}
-    ranges = materialize(tickets.groupBy("label", "range").count().withColumns(sums), "ticket-ranges")
-
-    classes = ranges.where(through == F.col("size")).select("label", "size")
-    ranks = quotas(classes).select(F.col("label").alias("_class"), F.posexplode("ranks").alias("part", "rank"))
-    same_class = F.col("label").eqNullSafe(F.col("_class"))
-    holding = ranges.join(ranks, same_class & (through - count < rank) & (rank <= through))
-    holding = holding.select("_class", "part", F.col("range").alias("holding"), (rank - through + count).alias("rank"))
-
+    counts = count_tickets(tickets)
+    is_held = F.col("label").eqNullSafe(F.col("_class")) & (range_of(F.col("ticket")) == F.col("holding"))
     in_order = Window.partitionBy("_class", "part").orderBy("ticket")
     neighbours = {"place": F.row_number().over(in_order), "is_tied": F.lead("ticket").over(in_order) == F.col("ticket")}
     last = (
-        tickets.join(lookup_table(holding), same_class & (F.col("range") == F.col("holding")))
+        tickets.join(counts.holding(quotas(counts)), is_held)
         .withColumns(neighbours)
-        .where(F.col("place") == rank)
+        .where(F.col("place") == F.col("rank"))
         .groupBy("_class")
         .agg(F.collect_list("ticket").alias("_last_tickets"), F.bool_or("is_tied").alias("_tied"))
     )

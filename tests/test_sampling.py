@@ -3,7 +3,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cohortspark.operators.sampling import add_stratified_folds, train_test_split, undersample
+from cohortspark.operators import ticket_counts
+from cohortspark.operators.sampling import add_stratified_folds, add_subset, train_test_split, undersample
 from cohortspark.operators.skew import HOT_ROWS_SETTING
 from cohortspark.queries import sampling as queries
 from tests.support import data_dir, rows_of, settings, table
@@ -59,6 +60,24 @@ def test_many_classes_of_one_size_give_the_same_draw_when_they_are_sliced(spark)
     assert len(sliced) == 2100 and sliced == drawn()
 
 
+@pytest.mark.parametrize(
+    "draw",
+    [lambda rows: add_subset(rows, "id", "label"), lambda rows: add_stratified_folds(rows, "fold", "id", "label")],
+    ids=["split", "folds"],
+)
+def test_a_few_classes_get_the_same_draw_from_fewer_jobs(spark, monkeypatch, request, draw):
+    def drawn(listed: int) -> tuple[list[tuple], int]:
+        monkeypatch.setattr(ticket_counts, "MAX_LISTED_CLASSES", listed)
+        context, group = spark.sparkContext, f"{request.node.name}-{listed}"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        marked = draw(labelled(a=1001, b=1001, c=1001, d=1, none=1001))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return rows_of(marked), len(context.statusTracker().getJobIdsForGroup(group))
+
+    (listed, few_jobs), (stored, more_jobs) = drawn(5), drawn(4)
+    assert listed == stored and few_jobs <= 8 < more_jobs
+
+
 def test_copies_are_split_when_there_is_no_key(spark):
     rows = spark.range(30_000).selectExpr("if(id < 25000, NULL, id % 3) AS a", "if(id < 25000, 1, NULL) AS b")
     train, test = train_test_split(rows)
