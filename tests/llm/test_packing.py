@@ -1,4 +1,6 @@
 from collections import Counter
+from functools import cache
+from itertools import product
 
 import numpy as np
 import pytest
@@ -24,6 +26,60 @@ def test_pricing_finds_the_dearest_configuration(prices):
     assert sum(prices[length] * count for length, count in configuration) == best[-1]
 
 
+@settings(deadline=None)
+@given(st.integers(0, 10_000), st.integers(30, 90))
+def test_pricing_from_a_core_finds_the_dearest_two_pieces_plus_any_from_the_core(seed, capacity):
+    prices = np.arange(capacity + 1) * np.random.default_rng(seed).uniform(0.5, 1, capacity + 1)
+    core = sorted(range(1, capacity // 3 + 1), key=lambda length: -prices[length] / length)[:8]
+    filled = []
+    for room in range(capacity + 1):
+        filled.append(max((prices[length] + filled[room - length] for length in core if length <= room), default=0))
+    pairs = (pair for pair in product(range(capacity + 1), repeat=2) if sum(pair) <= capacity)
+    best = max(prices[one] + prices[other] + filled[capacity - one - other] for one, other in pairs)
+    configuration = dearest_configuration(prices, core_size=8)
+    assert sum(length * count for length, count in configuration) <= capacity
+    assert sum(prices[length] * count for length, count in configuration) == pytest.approx(best)
+
+
+def fewest_sequences(lengths: list[int], capacity: int) -> int:
+    """By trying every order of the pieces."""
+
+    @cache
+    def needed(left: tuple[int, ...], room: int) -> int:
+        choices = ((length, left[:place] + left[place + 1 :]) for place, length in enumerate(left))
+        counts = (needed(rest, room - n) if n <= room else 1 + needed(rest, capacity - n) for n, rest in choices)
+        return min(counts, default=0)
+
+    return needed(tuple(sorted(lengths)), 0)
+
+
+def best_fit_sequences(lengths: list[int], capacity: int) -> int:
+    """By putting each piece, longest first, into the fullest sequence that has room."""
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        room = min((room for room in rooms if room >= length), default=capacity)
+        if room < capacity:
+            rooms.remove(room)
+        rooms.append(room - length)
+    return len(rooms)
+
+
+def test_small_plans_are_nearly_always_optimal_and_never_two_sequences_off():
+    excess = Counter()
+    for lengths in np.random.default_rng(0).integers(3, 25, (200, 10)):
+        planned = plan_sequences(np.bincount(lengths, minlength=33)).total()
+        excess[planned - fewest_sequences(lengths.tolist(), 32)] += 1
+    assert excess.keys() <= {0, 1} and excess[1] <= 10
+
+
+@pytest.mark.parametrize(("shortest", "longest", "ratio"), [(1, 256, 1.005), (60, 130, 0.97)])
+def test_placed_pieces_keep_up_with_plain_best_fit_and_beat_it_without_short_fillers(shortest, longest, ratio):
+    lengths = np.random.default_rng(1).integers(shortest, longest + 1, 4000).tolist()
+    placed = pack(table(PIECES, *[(doc, 0, length) for doc, length in enumerate(lengths)]), 256).collect()
+    assert [row.length for row in sorted(placed)] == lengths
+    assert assert_packed(placed, 256) <= ratio * best_fit_sequences(lengths, 256)
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from([0, 0, 1, 2, 7, 1000, 10**10]), min_size=1, max_size=25))
 def test_a_plan_holds_exactly_the_demand(counts):

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from cohortspark.llm.sharding import assign_shards, write_shards
@@ -29,6 +30,21 @@ def test_a_third_of_all_rows_in_one_group_is_split_and_small_groups_are_not():
     assert_gapless_slots(assigned)
 
 
+def test_shards_are_a_plain_sort_by_hash_cut_at_equal_sizes():
+    def position(row: tuple[int, str]) -> tuple[int, int]:
+        doc, group = (xxhash.xxh64_intdigest(key, 42) for key in (row[0].to_bytes(8, "little"), row[1].encode()))
+        return (group + 2**39) % 2**40, doc % 2**24
+
+    draw = random.Random(1)
+    rows = [(doc, "one text" if doc % 3 == 0 else f"{doc} " * draw.randint(1, 10)) for doc in range(3000)]
+    assigned = sorted(sharded(documents(*rows), 7).collect(), key=lambda row: (row.shard, row.slot))
+    in_order = sorted(rows, key=position)
+    assert [(row.doc_id, row.text) for row in assigned] == in_order
+    sizes = np.array([len(text) for _, text in in_order])
+    ends = np.cumsum(sizes)[np.cumsum(np.bincount([row.shard for row in assigned])) - 1]
+    assert np.abs(ends - sizes.sum() * np.arange(1, 8) / 7).max() <= sizes.max() / 2
+
+
 def test_shards_do_not_depend_on_the_input_order_and_are_stored_by_slot(tmp_path):
     rows = [(doc, "x" * (doc % 97)) for doc in range(400)]
     assigned = sharded(documents(*rows), 3)
