@@ -25,7 +25,7 @@ from cohortspark.clinical.visits import (
 from cohortspark.clinical.vitals import VITALS, add_nearest_vitals, add_standard_vitals
 from cohortspark.functions.names import require_columns
 from cohortspark.functions.times import days_between
-from cohortspark.operators.joins import reduced_to
+from cohortspark.operators.joins import reduced_to, salted_join
 from cohortspark.operators.selection import drop_missing, select_features
 from cohortspark.sources.hospital import Hospital
 from cohortspark.sources.schemas import ADMISSIONS, LABELLED_VISITS, PATIENTS, STUDY_RECORDS
@@ -70,10 +70,10 @@ def disease_cohort(
         cohort = hospital.diagnoses.where(has_disease).select(*VISIT_KEY).distinct()
     if with_admissions:
         cohort = _add_own_admission(cohort, hospital.admissions)
-    if with_medications or with_readings:
+    if with_demographics or with_medications or with_readings:
         cohort = stored = materialize(cohort, "cohort-visits")
     if with_demographics:
-        cohort = cohort.join(patients, "subject_id")
+        cohort = salted_join(stored, patients, "subject_id")
     if with_medications:
         cohort = _add_medication_counts(cohort, hospital.prescriptions, stored)
     if with_readings:
@@ -113,9 +113,13 @@ def converted_cohort(hospital: Hospital, disease: str = icd.HEART_FAILURE, filte
     return admissions.join(visits_with_diagnosis(hospital.diagnoses, has_disease), "hadm_id")
 
 
-def add_patient_info(visits: DataFrame, patients: DataFrame) -> DataFrame:
-    """Keep the visits of adults whose true years are known, with their demographics."""
-    return visits.join(drop_missing(demographics(adults(patients)), "min_valid_year"), "subject_id")
+def add_patient_info(visits: DataFrame, patients: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Keep the visits of adults whose true years are known, with their demographics.
+
+    If ``visits`` is costly to compute, pass the ``stored`` table that it takes its patients from.
+    """
+    known = drop_missing(demographics(adults(patients)), "min_valid_year")
+    return salted_join(visits, known, "subject_id", stored=stored)
 
 
 def study_cohort(
@@ -139,7 +143,7 @@ def visit_features(hospital: Hospital, roots: Sequence[str] = icd.HEART_FAILURE_
     stored = materialize(diagnosed.join(hospital.admissions, "hadm_id", "left"), "cohort-visits")
     return (
         stored.withColumn("los_days", days_between(F.col("admittime"), F.col("dischtime")))
-        .join(hospital.patients, "subject_id", "left")
+        .transform(salted_join, hospital.patients, "subject_id", "left", stored)
         .transform(_add_medication_counts, hospital.prescriptions, stored)
         .transform(add_nearest_vitals, hospital.readings, stored=stored)
         .select("hadm_id", *(name for name in STUDY_RECORDS.names if name != "record_id"))

@@ -12,6 +12,7 @@ from cohortspark.clinical import icd
 from cohortspark.clinical.cohorts import VISIT_KEY
 from cohortspark.clinical.labels import readmitted_within, visit_histories
 from cohortspark.clinical.visits import adults, medication_counts, stay_hours
+from cohortspark.operators.joins import salted_join
 from cohortspark.sources.hospital import Hospital
 from cohortspark.sources.schemas import DEATH_FLAG
 from cohortspark.workspace import materialize, small_table
@@ -25,13 +26,14 @@ _SKETCH_BITS = 14
 def disease_visits(hospital: Hospital, roots: Mapping[str, Sequence[str]]) -> DataFrame:
     """The adult visits with a root of each ``disease``, with age, stay, death flag and number of medications."""
     stays = hospital.admissions.select(*VISIT_KEY, "admittime", "dischtime", DEATH_FLAG, stay_hours())
+    patients = adults(hospital.patients).select("subject_id", "gender", "anchor_age")
     return (
         icd.with_disease(hospital.diagnoses, {disease: icd.has_code(codes) for disease, codes in roots.items()})
         .select("disease", *VISIT_KEY)
         .distinct()
         .join(stays, VISIT_KEY, "left")
         .join(medication_counts(hospital.prescriptions), "hadm_id", "left")
-        .join(adults(hospital.patients).select("subject_id", "gender", "anchor_age"), "subject_id")
+        .transform(salted_join, patients, "subject_id", stored=stays)
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from cohortspark.functions.names import Names, col, require_columns
-from cohortspark.workspace import materialize
+from cohortspark.workspace import materialize, row_count
 
 BUDGET_SETTING = "spark.cohortspark.keyFilterBytes"
 DEFAULT_BUDGET = 128 << 20
@@ -42,7 +42,7 @@ class KeyFilter:
         It never exceeds ``spark.cohortspark.keyFilterBytes``. Where that is too little to be of use, nothing is built
         or broadcast, and the caller's exact join does all the work.
         """
-        fields, n_keys = [wanted.schema[key] for key in require_columns(wanted, keys)], wanted.count()
+        fields, n_keys = [wanted.schema[key] for key in require_columns(wanted, keys)], row_count(wanted)
         affordable = int(wanted.sparkSession.conf.get(BUDGET_SETTING, str(DEFAULT_BUDGET))) // _BLOCK_BYTES
         n_blocks = min(max(1, math.ceil(n_keys * _WANTED_BITS / 8 / _BLOCK_BYTES)), affordable)
         if not n_blocks or n_blocks * _BLOCK_BYTES * 8 < n_keys * _LEAST_BITS:

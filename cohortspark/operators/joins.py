@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.names import Names, col, cols, require_columns
 from cohortspark.operators.bloom import KeyFilter
-from cohortspark.operators.skew import hot_key_filter, salt
+from cohortspark.operators.skew import hot_key_filter, hot_rows, salt
 from cohortspark.session import parallelism
+from cohortspark.workspace import row_count
 
 JOIN_KINDS = ("left", "inner", "right", "outer")
 SUFFIXES = ("_x", "_y")
@@ -63,6 +64,24 @@ def merge(
     return merged
 
 
+def salted_join(
+    left: DataFrame, right: DataFrame, key: str, how: str = "inner", stored: DataFrame | None = None
+) -> DataFrame:
+    """Spark's inner or left join on one column, but the left rows of a hot key are spread over all tasks.
+
+    Hot keys are looked for in ``left``, or in the ``stored`` table that a costly ``left`` takes its keys from.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"Copied right rows would be repeated in a {how} join")
+    source = left if stored is None else stored
+    is_hot = hot_key_filter(source, [key]) if row_count(source) >= hot_rows(source) else None
+    if is_hot is None:
+        return left.join(right, key, how)
+    scattered, copied = _salted(left, right.withColumnRenamed(key, "_right_key"), {key: "_right_key"}, is_hot)
+    copied = copied.withColumnsRenamed({"_right_key": key, "_right_salt": "_salt"})
+    return scattered.join(copied, [key, "_salt"], how).drop("_salt")
+
+
 def reduced_to(facts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop, ahead of a shuffle, nearly all ``facts`` whose keys the stored table ``wanted`` lacks, and no others."""
     return KeyFilter.of(wanted, keys).passing(facts)

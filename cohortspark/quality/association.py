@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.lookup import literal_array
 from cohortspark.functions.names import col, cols, require_columns
-from cohortspark.operators.joins import merge
+from cohortspark.operators.joins import merge, salted_join
 from cohortspark.operators.percentiles import sketched_quantiles
 from cohortspark.operators.ranking import running_counts
 from cohortspark.operators.reshape import finite_values
@@ -30,19 +30,22 @@ def spearman(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact rank correlations, ties sharing their mean rank; null for a constant column.
 
     Only distinct values are ranked. Their ranks are joined back by broadcast where they are few, so
-    the table itself is shuffled only for columns with very many values.
+    the table itself is shuffled only for columns with very many values, and their most frequent ones are salted.
     """
     levels = running_counts(finite_values(table, columns), {"n": F.count("*")})
     centred_rank = (F.col("n_below") + F.col("n") / 2) / F.col("n_total") - 0.5
     ranks = materialize(levels.select("feature", "value", centred_rank.alias("rank")), "ranks")
     n_levels = dict(ranks.groupBy("feature").count().take(len(columns)))
 
-    ranked, allowance = _numbered_doubles(table, columns), MAX_BROADCAST_RANKS
-    for name, value in zip(columns, ranked.columns):
+    numbers = _numbered_doubles(table, columns)
+    ranked, allowance = numbers, MAX_BROADCAST_RANKS
+    for name, value in zip(columns, numbers.columns):
         lookup = ranks.where(F.col("feature") == name).select(F.col("value").alias(value), "rank")
         if n_levels.get(name, 0) <= allowance:
-            lookup, allowance = F.broadcast(lookup), allowance - n_levels.get(name, 0)
-        ranked = ranked.join(lookup, value).drop(value).withColumnRenamed("rank", f"{value}_rank")
+            ranked, allowance = ranked.join(F.broadcast(lookup), value), allowance - n_levels.get(name, 0)
+        else:
+            ranked = salted_join(ranked, lookup, value, stored=numbers)
+        ranked = ranked.drop(value).withColumnRenamed("rank", f"{value}_rank")
     return _pearson(ranked, columns)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.clinical import audits, cohorts, feasibility, icd, visits, vitals
 from cohortspark.clinical.labels import confirmed_death, died_in_hospital
+from cohortspark.operators.joins import salted_join
 from cohortspark.plans.cohorts import build_visit_features, compare_diseases
 from cohortspark.plans.extract import extract_cohort
 from cohortspark.queries.sql_parts import (
@@ -141,7 +142,7 @@ def adult_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
         hospital.admissions.join(visits.diagnosis_counts(hospital.diagnoses), "hadm_id", "left")
         .join(visits.medication_counts(hospital.prescriptions), "hadm_id", "left")
         .withColumn("presc_meds", F.zeroifnull("n_medications"))
-        .transform(cohorts.add_patient_info, hospital.patients)
+        .transform(cohorts.add_patient_info, hospital.patients, hospital.admissions)
         .select("hadm_id", "subject_id", "gender", "age", "yob", "min_valid_year", "dod", "n_diagnoses", "presc_meds")
     )
 
@@ -157,7 +158,7 @@ WHERE age >= 18 AND min_valid_year IS NOT NULL"""
 def visit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every admission's stay in fractional and whole hours, and its simple and confirmed death labels."""
     hospital = Hospital(spark, data_dir)
-    return hospital.admissions.join(hospital.patients, "subject_id", "left").select(
+    return salted_join(hospital.admissions, hospital.patients, "subject_id", "left").select(
         "hadm_id",
         visits.stay_hours(),
         visits.stay_hours(whole=True).alias("los_whole_hours"),

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ MAX_BROADCAST_ROWS = 100_000
 
 _MAX_BUCKETS = 100_000
 _materialized: list[Location] = []
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,6 +55,13 @@ def materialize(table: DataFrame, label: str) -> DataFrame:
     return _stored(table, label)[0]
 
 
+def row_count(stored: DataFrame) -> int:
+    """The size of a stored table, counted once for all the steps that are planned by it."""
+    if stored not in _row_counts:
+        _row_counts[stored] = stored.count()
+    return _row_counts[stored]
+
+
 class Superseding:
     """Stores the successive states of an iteration. Once one is complete, the one before it is removed."""
 

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from cohortspark.clinical.visits import patient_visits_with_diagnosis
 from cohortspark.operators.asof import asof_join
-from cohortspark.operators.joins import merge, reduced_to
+from cohortspark.operators.joins import merge, reduced_to, salted_join
 from cohortspark.operators.ranking import running_counts
 from cohortspark.operators.sampling import train_test_split
 from cohortspark.operators.skew import HOT_ROWS_SETTING, hot_key_filter
 from cohortspark.queries import cohorts, joins, models, omop, studies, tables
 from cohortspark.sources.hospital import Hospital, read_table
 from cohortspark.workspace import lookup_table
-from tests.support import data_dir, plan_of, settings
+from tests.support import assert_matches_sql, data_dir, plan_of, rows_of, settings, table
 
 ROWS = 120_000
 
@@ -58,6 +58,18 @@ def test_no_task_of_a_salted_merge_gets_a_hot_key_whole(spark, as_on_a_cluster):
     assert largest_task_share(merge(rows, rows.groupBy("k").count(), "k", match_nulls=False, salt_hot_keys=True)) < 0.1
 
 
+def test_no_task_of_a_salted_join_gets_a_hot_key_whole(spark, as_on_a_cluster):
+    assert largest_task_share(salted_join(events(spark, "0"), spark.range(20_000).toDF("k"), "k")) < 0.1
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_has_the_rows_and_columns_of_a_plain_one(any_skew, how):
+    left = table("v int, k double", *[(1, 0.0), (2, -0.0), (3, None), (4, 7.0)] * 4, (5, 1.0))
+    right = table("w string, k double", ("a", 0.0), ("b", -0.0), ("c", None), ("d", 1.0), ("e", 2.0))
+    joined, plain = salted_join(left, right, "k", how), left.join(right, "k", how)
+    assert (joined.columns, rows_of(joined)) == (plain.columns, rows_of(plain))
+
+
 def test_running_counts_of_one_feature_are_shared_among_tasks(spark, as_on_a_cluster):
     values = spark.range(ROWS).selectExpr("'only' AS feature", "exp(id / 1000) AS value")
     assert largest_task_share(running_counts(values, {"n": F.count("*")})) < 0.1
@@ -123,6 +135,24 @@ def test_adaptive_execution_splits_the_hot_join_at_its_usual_skew_factor(spark,
     assert re.search(rf"Join\(skew=true\) \[(coalesce\()?{key}#", plan_of(result))
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (cohorts.heart_failure_cohort, cohorts.HEART_FAILURE_COHORT_SQL),
+        (cohorts.study_cohort, cohorts.STUDY_COHORT_SQL),
+        (cohorts.adult_admissions, cohorts.ADULT_ADMISSIONS_SQL),
+        (cohorts.visit_outcomes, cohorts.VISIT_OUTCOMES_SQL),
+        (omop.persons, omop.PERSONS_SQL),
+    ],
+    ids=["disease cohort", "study cohort", "adult admissions", "outcomes", "persons"],
+)
+def test_a_patient_with_half_of_all_visits_is_salted(spark, lopsided_hospital, query, sql):
+    with settings({HOT_ROWS_SETTING: 500}):
+        result = query(spark, lopsided_hospital)
+    assert re.search(r"Join \[subject_id#\d+L, _salt#", plan_of(result))
+    assert_matches_sql(result, sql, lopsided_hospital)
+
+
 def test_the_code_filter_reaches_the_files(spark):
     with settings({"spark.sql.maxMetadataStringLength": 1000}):
         plan = plan_of(tables.heart_failure_visit_ids(spark, data_dir("sf0.001")))
