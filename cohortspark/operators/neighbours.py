@@ -53,10 +53,8 @@ def k_nearest(
     """
     if k < 1:
         raise ValueError(f"At least one neighbour is needed, not {k}")
-    # Further copies of a point are nobody's neighbours. Spark drops them before the shuffle, for k up to 1,000.
-    copy = F.row_number().over(Window.partitionBy("point").orderBy("id"))
-    needed = targets.select("point", F.col("id").cast("long"), copy.alias("copy")).where(F.col("copy") <= k)
-    return _Search(k, metric, cell_targets).run(queries, needed.drop("copy"), F.lit(1.0))
+    needed = _first_copies(targets.select("point", F.col("id").cast("long")), k)
+    return _Search(k, metric, cell_targets).run(queries, needed, F.lit(1.0))
 
 
 def two_nearest(
@@ -124,6 +122,20 @@ class _Search:
         return first.join(elsewhere, "query", "left").withColumn("neighbours", F.slice(ranked, 1, self.k))
 
 
+def _first_copies(targets: DataFrame, k: int) -> DataFrame:
+    """Further copies of a point are nobody's neighbours.
+
+    For a small ``k`` Spark drops them before the shuffle. For a large one they are first thinned in separate lanes.
+    """
+    groupings = [["point"]]
+    if k > int(targets.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        groupings.insert(0, ["point", F.pmod(F.xxhash64("id"), parallelism(targets.sparkSession))])
+    for grouping in groupings:
+        copy = F.row_number().over(Window.partitionBy(*grouping).orderBy("id"))
+        targets = targets.withColumn("copy", copy).where(F.col("copy") <= k).drop("copy")
+    return targets
+
+
 def _at_most_two_copies(targets: DataFrame) -> DataFrame:
     """A third copy of a point is nobody's first or second neighbour, and no cut could part the copies."""
     copies = F.least(F.col("count"), F.lit(2)).cast("int")

@@ -10,7 +10,7 @@ from cohortspark.ml.models import Model, train_model
 from cohortspark.operators.box_tree import NO_ID, Metric, grow, nearest_points
 from cohortspark.operators.neighbours import k_nearest
 from cohortspark.quality import privacy
-from tests.support import rows_of, table
+from tests.support import rows_of, settings, table
 
 
 def mixed_points(size: int, seed: int) -> np.ndarray:
@@ -64,6 +64,13 @@ def test_neighbours_over_many_cells_equal_brute_force_although_a_third_are_copie
     np.testing.assert_allclose(measured, np.sort(distances)[:, :7], atol=1e-12)
 
 
+def test_copies_that_are_thinned_in_lanes_leave_the_lowest_ids(spark):
+    targets = spark.range(0, 900, numPartitions=3).selectExpr("id", "array(double(if(id % 3 = 0, 0, id))) AS point")
+    with settings({"spark.sql.optimizer.windowGroupLimitThreshold": 2}):
+        found = k_nearest(table("point array<double>", ([0.0],)), targets, 5)
+    assert found.select("neighbours.id").first().id == [0, 3, 6, 9, 12]
+
+
 def test_distance_ratios_with_five_thousand_categories_equal_those_of_dense_indicators(spark, monkeypatch):
     draw = np.random.default_rng(0)
     codes = draw.permutation(np.append(np.arange(5000), draw.integers(8, size=2000)))
