@@ -63,6 +63,7 @@ JOBS = {
     "apply_model": models.apply_stored_model,
     "quantile_weights": models.report_quantile_weights,
     "boosted_rules": models.report_boosted_rules,
+    "risk_groups": models.report_risk_groups,
     "omop_export": omop_export.export_omop,
     "omop_hospital": omop_export.export_hospital,
     "omop_increment": omop_increment.export_increment,

@@ -2,6 +2,7 @@
 
 Each builder's keyword arguments are the settings that the model takes. Penalties are rescaled so that
 a linear model minimises the same objective as its namesake; trees and networks match it in quality.
+Settings that MLlib cannot honour, such as a limit on leaves, hand a model to the library's own learner.
 """
 
 import inspect
@@ -14,10 +15,13 @@ from pyspark.ml import Pipeline, classification, regression
 from pyspark.ml.feature import Binarizer
 
 from cohortspark.ml.adaboost import fit_adaboost
+from cohortspark.ml.best_first import BestFirst
 from cohortspark.ml.discriminant import fit_linear_discriminant, fit_quadratic_discriminant
-from cohortspark.ml.extra_trees import features_per_split, fit_extra_trees
+from cohortspark.ml.extra_trees import fit_extra_trees
 from cohortspark.ml.few_passes import FewPassLogisticRegression
+from cohortspark.ml.forest import features_per_split
 from cohortspark.ml.neighbour_votes import Voting
+from cohortspark.ml.network import fit_network
 from cohortspark.ml.quantile import fit_quantile
 from cohortspark.ml.support_vectors import fit_support_vectors
 from cohortspark.ml.training import FEATURES, LABEL, MARGIN, PREDICTION, PROBABILITY, WEIGHT, Learner, TrainingShape
@@ -104,6 +108,11 @@ def _elastic_net(shape, *, alpha=1.0, l1_ratio=0.5, fit_intercept=True, max_iter
     return _least_squares(shape, alpha * l1_ratio, alpha * (1 - l1_ratio), fit_intercept, max_iter, tol)
 
 
+def _huber(shape, *, epsilon=1.35, alpha=1e-4, fit_intercept=True, max_iter=100, tol=1e-8):
+    solving = dict(standardization=False, fitIntercept=fit_intercept, maxIter=max_iter, tol=tol)
+    return [regression.LinearRegression(loss="huber", epsilon=epsilon, regParam=alpha / shape.n_rows, **solving)]
+
+
 def _tweedie(shape, *, power=0.0, alpha=1.0, fit_intercept=True, max_iter=100, tol=1e-6):
     if power == 0:
         return _least_squares(shape, 0.0, alpha, fit_intercept)
@@ -136,13 +145,17 @@ def _tree(
     *,
     criterion=None,
     max_depth=None,
+    max_leaf_nodes=None,
     min_samples_split=2,
     min_samples_leaf=1,
     max_bins=64,
     random_state=0,
 ):
     sizes = _rows(min_samples_split, shape), _rows(min_samples_leaf, shape)
-    return [estimator(**_growth(max_depth, *sizes, max_bins, random_state, criterion))]
+    limits = max_depth, *sizes, max_bins, random_state, criterion
+    if max_leaf_nodes is not None:
+        return [Learner(BestFirst(max_leaf_nodes, shape.n_features, *limits).fit, shape)]
+    return [estimator(**_growth(*limits))]
 
 
 def _rows(size: float, shape: TrainingShape) -> int:
@@ -158,6 +171,7 @@ def _forest(
     n_estimators=100,
     criterion=None,
     max_depth=None,
+    max_leaf_nodes=None,
     min_samples_split=2,
     min_samples_leaf=1,
     bootstrap=True,
@@ -168,9 +182,14 @@ def _forest(
     if isinstance(max_features, float):
         max_features = max(1, math.floor(max_features * shape.n_features))
     sizes = _rows(min_samples_split, shape), _rows(min_samples_leaf, shape)
-    growth = _growth(max_depth, *sizes, max_bins, random_state, criterion)
-    sampling = dict(bootstrap=bootstrap, subsamplingRate=_rows(max_samples or 1.0, shape) / shape.n_rows)
-    return [estimator(numTrees=n_estimators, featureSubsetStrategy=str(max_features or "all"), **sampling, **growth)]
+    limits = max_depth, *sizes, max_bins, random_state, criterion
+    rate = _rows(max_samples or 1.0, shape) / shape.n_rows
+    if max_leaf_nodes is not None:
+        tried = features_per_split(max_features, shape.n_features)
+        growth = BestFirst(max_leaf_nodes, tried, *limits, n_estimators, rate if bootstrap else None)
+        return [Learner(growth.fit, shape)]
+    sampling = dict(featureSubsetStrategy=str(max_features or "all"), bootstrap=bootstrap, subsamplingRate=rate)
+    return [estimator(numTrees=n_estimators, **sampling, **_growth(*limits))]
 
 
 def _boosting(
@@ -183,11 +202,17 @@ def _boosting(
     loss=None,
     max_features=None,
     max_depth=3,
+    max_leaf_nodes=None,
     min_samples_split=2,
     min_samples_leaf=1,
     max_bins=32,
     random_state=0,
 ):
+    """MLlib grows level by level, so ``max_leaf_nodes`` ends a tree at the last level that cannot exceed it."""
+    if max_leaf_nodes is not None:
+        if max_leaf_nodes < 2:
+            raise ValueError(f"A tree needs at least two leaves, not {max_leaf_nodes}")
+        max_depth = min(max_depth or MAX_TREE_DEPTH, max_leaf_nodes.bit_length() - 1)
     growth = _growth(max_depth, _rows(min_samples_split, shape), _rows(min_samples_leaf, shape), max_bins, random_state)
     model = estimator(maxIter=n_estimators, stepSize=learning_rate, subsamplingRate=subsample, **growth)
     losses = {name: own for name, own in _BOOSTING_LOSSES.items() if own in model.supportedLossTypes}
@@ -198,9 +223,19 @@ def _boosting(
 
 
 def _histogram_boosting(
-    estimator, shape, *, max_iter=100, learning_rate=0.1, max_depth=5, min_samples_leaf=20, max_bins=255, random_state=0
+    estimator,
+    shape,
+    *,
+    max_iter=100,
+    learning_rate=0.1,
+    max_depth=5,
+    max_leaf_nodes=None,
+    min_samples_leaf=20,
+    max_bins=255,
+    random_state=0,
 ):
-    growth = dict(max_depth=max_depth, min_samples_leaf=min_samples_leaf, max_bins=max_bins, random_state=random_state)
+    limits = dict(max_depth=max_depth, max_leaf_nodes=max_leaf_nodes, min_samples_leaf=min_samples_leaf)
+    growth = dict(max_bins=max_bins, random_state=random_state, **limits)
     return _boosting(estimator, shape, n_estimators=max_iter, learning_rate=learning_rate, **growth)
 
 
@@ -219,7 +254,25 @@ def _bernoulli_bayes(shape, *, alpha=1.0, binarize=0.0):
     ]
 
 
-def _perceptron(shape, *, hidden_layer_sizes=(100,), max_iter=200, tol=1e-4, random_state=0):
+def _perceptron(
+    shape,
+    *,
+    hidden_layer_sizes=(100,),
+    activation=None,
+    alpha=None,
+    batch_size=None,
+    learning_rate_init=None,
+    n_iter_no_change=None,
+    max_iter=200,
+    tol=1e-4,
+    random_state=0,
+):
+    """MLlib's network has logistic units, no penalty and no mini-batches. A setting for those takes the library's."""
+    stepping = dict(batch_size=batch_size, learning_rate_init=learning_rate_init, n_iter_no_change=n_iter_no_change)
+    asked = dict(activation=activation, alpha=alpha, **stepping)
+    if given := {name: value for name, value in asked.items() if value is not None}:
+        shared = dict(hidden_layer_sizes=hidden_layer_sizes, max_iter=max_iter, tol=tol, random_state=random_state)
+        return [Learner(fit_network, shape, **shared, **given)]
     layers = [shape.n_features, *hidden_layer_sizes, shape.n_classes]
     return [classification.MultilayerPerceptronClassifier(layers=layers, maxIter=max_iter, tol=tol, seed=random_state)]
 
@@ -246,6 +299,7 @@ REGRESSORS: dict[str, Builder] = {
     "Lasso": _lasso,
     "ElasticNet": _elastic_net,
     "SGDRegressor": _descent_regressor,
+    "HuberRegressor": _huber,
     "PoissonRegressor": partial(_tweedie, power=1),
     "GammaRegressor": partial(_tweedie, power=2),
     "TweedieRegressor": _tweedie,
@@ -268,7 +322,11 @@ _OWN_CLASSIFIERS = {
     "QuadraticDiscriminantAnalysis": fit_quadratic_discriminant,
     "ExtraTreesClassifier": partial(fit_extra_trees, max_features="sqrt"),
 }
-_OWN_REGRESSORS = {"QuantileRegressor": fit_quantile, "ExtraTreesRegressor": partial(fit_extra_trees, max_features=1.0)}
+_OWN_REGRESSORS = {
+    "QuantileRegressor": fit_quantile,
+    "ExtraTreesRegressor": partial(fit_extra_trees, max_features=1.0),
+    "MLPRegressor": fit_network,
+}
 CLASSIFIERS |= _OWN_CLASSIFIERS | {"KNeighborsClassifier": Voting}
 REGRESSORS |= _OWN_REGRESSORS | {"KNeighborsRegressor": Voting}
 # These keep their training rows instead of a fitted pipeline.
@@ -298,6 +356,8 @@ def build_pipeline(model_name: str, settings: Mapping[str, Any], shape: Training
     if model_name in _OWN_CLASSIFIERS | _OWN_REGRESSORS:
         return Pipeline(stages=[Learner(builder, shape, **chosen)])
     *preparation, model = builder(shape, **chosen)
+    if isinstance(model, Learner):
+        return Pipeline(stages=[model])
     model.setLabelCol(LABEL).setPredictionCol(PREDICTION)
     if not preparation:
         model.setFeaturesCol(FEATURES)

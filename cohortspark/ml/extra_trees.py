@@ -13,28 +13,19 @@ from typing import NamedTuple
 import numpy as np
 
 from cohortspark.batches import ship_with_tasks
-from cohortspark.ml.training import ArrayClassifier, ArrayModel, ArrayRegressor, Passes, with_ones
+from cohortspark.ml.forest import (
+    SUMS_PER_PASS,
+    ForestClassifier,
+    ForestRegressor,
+    Nodes,
+    features_per_split,
+    outcomes_of,
+    tree_by_tree,
+)
+from cohortspark.ml.training import ArrayModel, Passes
 
 ship_with_tasks(__name__)
 
-_SUMS_PER_PASS = 1 << 22
-
-
-class _Nodes(NamedTuple):
-    """A row goes on to ``child``, or the next node if its ``feature`` exceeds ``threshold``. A leaf is its own."""
-
-    feature: np.ndarray
-    threshold: np.ndarray
-    child: np.ndarray
-
-    def leaves_of(self, x: np.ndarray) -> np.ndarray:
-        values, starts, nodes = x.ravel(), np.arange(len(x)) * x.shape[1], np.zeros(len(x), int)
-        while True:
-            moved = self.child[nodes] + (values[starts + self.feature[nodes]] > self.threshold[nodes])
-            if np.array_equal(moved, nodes):
-                return nodes
-            nodes = moved
-
 
 class _Split(NamedTuple):
     gain: float
@@ -44,22 +35,6 @@ class _Split(NamedTuple):
     sides: np.ndarray
 
 
-class ExtraTreesRegressor(ArrayRegressor):
-    """Predicts the mean of its trees' leaves."""
-
-    @staticmethod
-    def outputs(x: np.ndarray, **arrays: np.ndarray) -> np.ndarray:
-        return _mean_leaf(x, **arrays)
-
-
-class ExtraTreesClassifier(ArrayClassifier):
-    """Margins and probabilities alike are the class shares of its trees' leaves, averaged."""
-
-    @staticmethod
-    def outputs(x: np.ndarray, **arrays: np.ndarray) -> np.ndarray:
-        return np.tile(_mean_leaf(x, **arrays), 2)
-
-
 def fit_extra_trees(
     passes: Passes,
     *,
@@ -75,30 +50,22 @@ def fit_extra_trees(
     if n_estimators < 1 or not max_leaf_nodes or max_leaf_nodes < 2:
         raise ValueError("Expected at least one tree, and a limit of at least two leaves, which bounds the model")
     tried, width = features_per_split(max_features, shape.n_features), max(shape.n_classes, 1) + 1
-    root = passes.total(lambda _, y: _outcomes(y, shape.n_classes).sum(axis=0), width)
+    root = passes.total(lambda _, y: outcomes_of(y, shape.n_classes).sum(axis=0), width)
     draws = np.random.default_rng(random_state).spawn(n_estimators)
     trees = [_GrowingTree(root, max_leaf_nodes, max_depth or max_leaf_nodes, min_samples_leaf, each) for each in draws]
 
     per_leaf = max(2 * shape.n_features, tried * width)
-    while growing := list(_within_budget(trees, _SUMS_PER_PASS // per_leaf)):
+    while growing := list(_within_budget(trees, SUMS_PER_PASS // per_leaf)):
         n_sums = per_leaf * sum(len(tree.fresh) for tree in growing)
         asked = [(tree.nodes, tree.fresh) for tree in growing]
-        ranges = passes.total(partial(_ranges, asked), n_sums, partial(_pairwise, np.minimum))
+        ranges = passes.total(partial(_ranges, asked), n_sums, partial(tree_by_tree, np.minimum))
         trials = [tree.draw_splits(found, tried) for tree, found in zip(growing, ranges)]
-        lefts = passes.total(partial(_left_sums, asked, trials, shape.n_classes), n_sums, partial(_pairwise, np.add))
+        lefts = passes.total(partial(_left_sums, asked, trials, shape.n_classes), n_sums, partial(tree_by_tree, np.add))
         for tree, trial, left in zip(growing, trials, lefts):
             tree.grow(*trial, left)
-    nodes = dict(zip(_Nodes._fields, zip(*(tree.nodes for tree in trees))))
+    nodes = dict(zip(Nodes._fields, zip(*(tree.nodes for tree in trees))))
     means = [tree.sums[:, :-1] / np.maximum(tree.sums[:, -1:], 1) for tree in trees]
-    return (ExtraTreesClassifier if shape.n_classes else ExtraTreesRegressor)(means=means, **nodes)
-
-
-def features_per_split(max_features: int | float | str | None, n_features: int) -> int:
-    """A number, a share, 'sqrt', 'log2', or None for all."""
-    named = {"sqrt": math.isqrt(n_features), "log2": n_features.bit_length() - 1, None: n_features}
-    if isinstance(max_features, float):
-        return min(max(1, math.floor(max_features * n_features)), n_features)
-    return min(max(1, int(named.get(max_features, max_features))), n_features)
+    return (ForestClassifier if shape.n_classes else ForestRegressor)(means=means, **nodes)
 
 
 class _GrowingTree:
@@ -106,7 +73,7 @@ class _GrowingTree:
 
     def __init__(self, root: np.ndarray, leaves: int, depth: int, leaf_rows: int, draw: np.random.Generator) -> None:
         size = 2 * leaves - 1
-        self.nodes = _Nodes(np.zeros(size, int), np.full(size, math.inf), np.arange(size))
+        self.nodes = Nodes.unsplit(size)
         self.sums, self.fresh = np.tile(root, (size, 1)), np.array([0])
         self._depth_left, self._leaf_rows, self._draw = np.full(size, depth), max(leaf_rows, 1), draw
         self._used, self._waiting = 1, []
@@ -154,24 +121,11 @@ def _within_budget(trees: list[_GrowingTree], leaves: int) -> Iterator[_GrowingT
             yield tree
 
 
-def _outcomes(y: np.ndarray, n_classes: int) -> np.ndarray:
-    """Class indicators or the target, then a 1. Gini impurity is the summed variance of the indicators."""
-    return with_ones(np.equal.outer(y, np.arange(n_classes)) if n_classes else y)
-
-
-def _in_fresh_leaves(nodes: _Nodes, fresh: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that end in a fresh leaf, and that leaf's place among the fresh ones."""
-    places = np.full(len(nodes.child), -1)
-    places[fresh] = np.arange(len(fresh))
-    found = places[nodes.leaves_of(x)]
-    return np.flatnonzero(found >= 0), found[found >= 0]
-
-
 def _ranges(asked: list[tuple], x: np.ndarray, _: np.ndarray) -> list[np.ndarray]:
     """Per tree and fresh leaf, the least value of every input and of its negative."""
     signed, ranges = np.vstack([x.T, -x.T]).copy(), []
     for nodes, fresh in asked:
-        rows, places = _in_fresh_leaves(nodes, fresh, x)
+        rows, places = nodes.rows_in(fresh, x)
         least = np.full((len(signed), len(fresh)), math.inf)
         for found, values in zip(least, signed):
             np.minimum.at(found, places, values[rows])
@@ -181,20 +135,11 @@ def _ranges(asked: list[tuple], x: np.ndarray, _: np.ndarray) -> list[np.ndarray
 
 def _left_sums(asked: list[tuple], trials: list[tuple], n_classes: int, x: np.ndarray, y: np.ndarray) -> list:
     """Per tree, fresh leaf and drawn split, the summed outcomes on its left."""
-    outcomes, sums = _outcomes(y, n_classes), []
+    outcomes, sums = outcomes_of(y, n_classes), []
     for (nodes, fresh), (features, thresholds) in zip(asked, trials):
-        rows, places = _in_fresh_leaves(nodes, fresh, x)
+        rows, places = nodes.rows_in(fresh, x)
         members, splits = np.nonzero(x[rows[:, None], features[places]] <= thresholds[places])
         cells = places[members] * features.shape[1] + splits
         totals = [np.bincount(cells, column, features.size) for column in outcomes[rows[members]].T]
         sums.append(np.column_stack(totals).reshape(*features.shape, len(totals)))
     return sums
-
-
-def _pairwise(combine: np.ufunc, ours: list[np.ndarray], theirs: list[np.ndarray]) -> list[np.ndarray]:
-    return list(map(combine, ours, theirs))
-
-
-def _mean_leaf(x: np.ndarray, means: np.ndarray, **nodes: np.ndarray) -> np.ndarray:
-    trees = map(_Nodes, *(nodes[name] for name in _Nodes._fields))
-    return sum(values[tree.leaves_of(x)] for tree, values in zip(trees, means)) / len(means)

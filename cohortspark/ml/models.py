@@ -152,7 +152,9 @@ def train_model(
             raise TooFewClassesError(target, list(sizes))
         classes, weights = list(sizes), _class_weights(sizes, settings.get("class_weight"))
         total_weight = sum(size * weight for size, weight in zip(sizes.values(), weights))
-        details = dict(is_standardized=inputs.scaler is not None, smallest_class=min(sizes.values()))
+        details = dict(
+            is_standardized=inputs.scaler is not None, smallest_class=min(sizes.values()), class_weights=tuple(weights)
+        )
         shape = TrainingShape(sum(sizes.values()), inputs.width, total_weight, len(classes), **details)
         label = position_of(col(target).cast("string"), classes)
         weight = F.get(literal_array(weights, "double"), label)

@@ -1,16 +1,19 @@
 """Models that are small enough to be read: their weights and rules as tables, with their test scores."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.names import Names, col
 from cohortspark.ml.experiment import Evaluation, evaluate
+from cohortspark.ml.forest import Nodes
 from cohortspark.ml.inputs import Inputs
-from cohortspark.ml.models import Settings, parsed_settings, train_model
-from cohortspark.ml.training import UnfittableError
+from cohortspark.ml.models import Model, Settings, parsed_settings, train_model
+from cohortspark.ml.training import FEATURES, UnfittableError, applied
 from cohortspark.operators.reshape import stack
 from cohortspark.session import map_concurrently
 from cohortspark.sources.parquet import write_parquet
@@ -21,6 +24,7 @@ _STAGES = (
     "stage int, feature string, threshold double, left_class int, right_class int, error double, "
     "stage_weight double, roc_auc double"
 )
+_RISK_GROUPS = "rank int, rule string, n_train long, train_rate double, n_test long, test_rate double, roc_auc double"
 
 
 class Task(NamedTuple):
@@ -72,3 +76,52 @@ def boosting_report(task: Task, output_folder: str, settings: Settings = None) -
     names, score = task.inputs.feature_names, result.stored_at(f"{output_folder}/score.parquet").score
     rows = [(number, names[stage.feature], *stage[1:], score) for number, stage in enumerate(stages, start=1)]
     return report_table(task.train.sparkSession, rows, _STAGES)
+
+
+def risk_group_report(task: Task, output_folder: str, n_groups: int = 12, settings: Settings = None) -> DataFrame:
+    """Divide the rows into at most ``n_groups`` by a decision tree, and return the ``rule`` that describes each group.
+
+    Its rates are the shares of its train and test rows that have the greatest class, null where it has no test row,
+    and ``rank`` 1 has the highest train rate. The tree's test ``roc_auc`` is also stored as ``score``. There are no
+    rows unless the train rows have two classes.
+    """
+    spark, chosen = task.train.sparkSession, parsed_settings(settings) | {"max_leaf_nodes": n_groups}
+    try:
+        model = train_model(task.train, task.target, task.inputs, "DecisionTreeClassifier", chosen)
+    except UnfittableError:
+        Evaluation(task.test, "ROCAUC", None).stored_at(f"{output_folder}/score.parquet")
+        return report_table(spark, [], _RISK_GROUPS)
+    score = evaluate(model, task.test, task.key).stored_at(f"{output_folder}/score.parquet").score
+    tree = Nodes(*(model.fitted.arrays[name][0] for name in Nodes._fields))
+    train, test = map_concurrently(spark, lambda rows: _leaf_rates(model, tree, rows), [task.train, task.test])
+    rules = sorted(_leaf_rules(tree, task.inputs), key=lambda each: (-train[each[0]][1], each[0]))
+    rows = [(rank, rule, *train[leaf], *test.get(leaf, (0, None)), score) for rank, (leaf, rule) in enumerate(rules, 1)]
+    return report_table(spark, rows, _RISK_GROUPS)
+
+
+def _leaf_rates(model: Model, tree: Nodes, rows: DataFrame) -> dict[int, tuple[int, float]]:
+    leaf = applied(lambda x: tree.leaves_of(x)[:, None].astype(float), vector_to_array(FEATURES))[0].cast("int")
+    is_case = model.class_index().eqNullSafe(len(model.classes) - 1).cast("int")
+    placed = model.inputs.vectorized(rows, FEATURES).select(leaf.alias("leaf"), is_case.alias("is_case"))
+    return {leaf: (n, rate) for leaf, n, rate in placed.groupBy("leaf").agg(F.count("*"), F.avg("is_case")).collect()}
+
+
+def _leaf_rules(tree: Nodes, inputs: Inputs) -> Iterator[tuple[int, str]]:
+    """Every leaf with the tightest bounds that the way to it sets on each input."""
+    names, waiting = inputs.feature_names, [(0, {})]
+
+    def condition(feature: int, low: float, high: float) -> str:
+        if feature >= len(inputs.numeric):
+            return f"{names[feature]} = {int(high > 1)}"
+        bounds = [(sign, bound) for sign, bound in ((">", low), ("<=", high)) if math.isfinite(bound)]
+        return " AND ".join(f"{names[feature]} {sign} {bound:.12g}" for sign, bound in bounds)
+
+    while waiting:
+        node, ranges = waiting.pop()
+        feature, threshold, child = (array[node].item() for array in tree)
+        if child == node:
+            yield node, " AND ".join(condition(feature, *limits) for feature, limits in ranges.items()) or "true"
+        else:
+            low, high = ranges.get(feature, (-math.inf, math.inf))
+            waiting.append((child, ranges | {feature: (low, threshold)}))
+            waiting.append((child + 1, ranges | {feature: (threshold, high)}))

@@ -54,6 +54,7 @@ class TrainingShape:
     target_deviation: float = 0.0
     is_standardized: bool = False
     smallest_class: int = 0
+    class_weights: tuple[float, ...] = ()
 
 
 def task_count(n_rows: int, models: int = 1) -> int:
@@ -74,10 +75,9 @@ class Passes:
         """Combine what ``measure`` makes of the columns of every chunk of rows, which is about ``n_sums`` numbers."""
 
         def measured(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
-            for batch in batches:
-                for start in range(0, batch.num_rows, chunk_rows):
-                    x, *others = batch.slice(start, chunk_rows).columns
-                    yield measure(as_matrix(x), *(column.to_numpy() for column in others))
+            for chunk in _chunks(batches, chunk_rows):
+                x, *others = chunk.columns
+                yield measure(as_matrix(x), *(column.to_numpy() for column in others))
 
         parts = self.rows.mapInArrow(lambda batches: _packed(measured(batches), combine), "part binary")
         n_parts, fan_in = task_count(self.shape.n_rows), max(2, _MERGED_BYTES // (8 * n_sums + 1024))
@@ -165,6 +165,19 @@ def with_ones(x: np.ndarray) -> np.ndarray:
     return np.column_stack([x, np.ones(len(x))])
 
 
+def _chunks(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa.Table]:
+    """Batches cut down to ``max_rows``, or joined for as long as they stay within that."""
+    pieces = (batch.slice(start, max_rows) for batch in batches for start in range(0, len(batch), max_rows))
+    held = []
+    for piece in pieces:
+        if sum(map(len, held)) + len(piece) > max_rows:
+            yield pa.Table.from_batches(held)
+            held = []
+        held.append(piece)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _packed(results: Iterator[Any], combine: Callable) -> Iterator[pa.RecordBatch]:
     if (first := next(results, None)) is not None:
         yield pa.record_batch({"part": [pickle.dumps(reduce(combine, results, first))]})

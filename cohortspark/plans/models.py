@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortspark.functions.names import Names, as_list
 from cohortspark.ml.inputs import Inputs
 from cohortspark.ml.models import Model, Settings, train_on_all_columns
-from cohortspark.ml.reports import Task, boosting_report, quantile_report
+from cohortspark.ml.reports import Task, boosting_report, quantile_report, risk_group_report
 from cohortspark.sources.parquet import read_parquet, write_parquet
 
 
@@ -61,6 +61,21 @@ def report_boosted_rules(
     return write_parquet(boosting_report(task, output_folder, settings), f"{output_folder}/rules.parquet")
 
 
+def report_risk_groups(
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    output_folder: str,
+    target: str,
+    key: Names = None,
+    n_groups: int = 12,
+    settings: Settings = None,
+) -> DataFrame:
+    """Fit a tree with few leaves on unscaled inputs, and store its ``groups`` with their rules and outcome rates."""
+    task = _task(spark, train_path, test_path, target, key, standardize=False)
+    return write_parquet(risk_group_report(task, output_folder, n_groups, settings), f"{output_folder}/groups.parquet")
+
+
 def _task(spark: SparkSession, train_path: str, test_path: str, target: str, key: Names, standardize: bool) -> Task:
     train, test = read_parquet(spark, train_path), read_parquet(spark, test_path)
     return Task(train, test, target, Inputs.of_all_columns(train, [target, *as_list(key)], standardize), key)

@@ -11,7 +11,7 @@ from cohortspark.ml import metrics
 from cohortspark.ml.experiment import Evaluation, evaluate
 from cohortspark.ml.inputs import Inputs
 from cohortspark.ml.models import Model, TooFewClassesError, train_model
-from cohortspark.ml.reports import Task, boosting_report, quantile_report
+from cohortspark.ml.reports import Task, boosting_report, quantile_report, risk_group_report
 from cohortspark.ml.search import penalty_path
 from cohortspark.ml.training import UnfittableError
 from cohortspark.operators.reshape import stack
@@ -47,6 +47,14 @@ _OTHER_MODELS = {
     "neural_network": (DEATH_FLAG, "MLPClassifier", '{"hidden_layer_sizes": [8]}'),
     "lasso": ("los_days", "Lasso", '{"alpha": 0.05}'),
 }
+_LEAF_LIMITED_MODELS = {
+    "decision_tree": (DEATH_FLAG, "DecisionTreeClassifier", '{"max_leaf_nodes": 16, "criterion": "entropy"}'),
+    "random_forest": (DEATH_FLAG, "RandomForestClassifier", '{"n_estimators": 100, "max_leaf_nodes": 32}'),
+}
+_STAY_REGRESSORS = {
+    "neural_network": ("los_days", "MLPRegressor", '{"hidden_layer_sizes": [16], "activation": "relu", "alpha": 1.0}'),
+    "huber": ("los_days", "HuberRegressor", '{"epsilon": 1.35}'),
+}
 _STAY_MODELS = {
     "gradient_boosting": ("GradientBoostingClassifier", '{"n_estimators": 30, "max_depth": 3, "learning_rate": 0.1}'),
     "random_forest": (
@@ -141,6 +149,30 @@ def holdout_mortality_by_kernel(spark: SparkSession, data_dir: str) -> DataFrame
     return _experiment(spark, data_dir, DEATH_FLAG, "SVC", '{"probability": true}').with_score("roc_auc")
 
 
+def holdout_mortality_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every holdout record's chance of death in hospital by a penalised network of rectifiers, with the ROC AUC."""
+    settings = '{"hidden_layer_sizes": [32, 16], "activation": "relu", "alpha": 1.0}'
+    return _experiment(spark, data_dir, DEATH_FLAG, "MLPClassifier", settings).with_score("roc_auc")
+
+
+def stay_regressor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every holdout record's length of stay by a network and by a line that outliers do not pull, with the RMSE."""
+    results = _experiments(spark, data_dir, _STAY_REGRESSORS)
+    return stack({name: result.with_score("rmse") for name, result in results.items()}, "model_name")
+
+
+def leaf_limited_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdout predictions and ROC AUC of a tree and a forest that spend a few leaves where they gain most."""
+    results = _experiments(spark, data_dir, _LEAF_LIMITED_MODELS)
+    return stack({name: result.with_score("roc_auc") for name, result in results.items()}, "model_name")
+
+
+def mortality_risk_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve groups of visits, each a readable rule and 1% of all or more, with their train and holdout death rates."""
+    task = _task(spark, data_dir, DEATH_FLAG, STUDY_CATEGORIES, standardize=False)
+    return risk_group_report(task, new_folder(spark, "risk-groups"), 12, '{"min_samples_leaf": 0.01}')
+
+
 def stay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights that predict a low, a typical and a high length of stay, and how often each bound holds."""
     task = _task(spark, data_dir, "los_days", STUDY_CATEGORIES)

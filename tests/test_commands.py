@@ -46,6 +46,12 @@ def test_readable_models_store_their_rules_and_weights(run, tmp_path):
     assert dict(weights) == pytest.approx({"x": 21**0.5, "kind_a": 0, "kind_b": 0, "intercept": 7}, abs=1e-3)
 
 
+def test_risk_groups_are_stored_with_their_rules(run, tmp_path):
+    run("risk_groups --train-path @/rows --test-path @/rows --output-folder @/a --target died --key id days")
+    groups = pd.read_parquet(tmp_path / "a" / "groups.parquet").to_numpy().tolist()
+    assert groups == [[1, "x > 3.5", 4, 1.0, 4, 1.0, 1.0], [2, "x <= 3.5", 4, 0.0, 4, 0.0, 1.0]]
+
+
 def test_a_table_is_clustered_and_stored_by_period_in_place(spark, run, tmp_path):
     rows = [(1, datetime(2150, 1, 1)), (2, None)]
     table("id long, starttime timestamp_ntz", *rows).write.parquet(f"{tmp_path}/orders")
