@@ -32,6 +32,7 @@ from cohortspark.sources.schemas import ADMISSIONS, LABELLED_VISITS, PATIENTS, S
 from cohortspark.workspace import materialize
 
 VISIT_KEY = ["subject_id", "hadm_id"]
+_VISIT_SOURCES = ["diagnoses", "patients", "admissions", "prescriptions", "readings"]
 _ADMISSION_GROUP = [*(name for name in ADMISSIONS.names if name not in VISIT_KEY), "los_hours"]
 _READING_GROUP = ["chartdate_x", "bmi", "chartdate_y", "bp_systolic", "bp_diastolic"]
 COHORT_COLUMNS = [
@@ -62,6 +63,10 @@ def disease_cohort(
     """
     if with_readings and not with_admissions:
         raise ValueError("Readings are matched to the admission time, so they need the admission group")
+    is_wanted = dict(
+        patients=with_demographics, admissions=with_admissions, prescriptions=with_medications, readings=with_readings
+    )
+    hospital.open("crosswalk", "diagnoses", *filter(is_wanted.get, is_wanted))
     patients = demographics(adults(select_features(hospital.patients, PATIENTS.names))) if with_demographics else None
     has_disease = icd.has_code(icd.code_sets(hospital.crosswalk, [icd_code], by_root)[icd_code], by_root)
     if with_diagnoses:
@@ -126,6 +131,7 @@ def study_cohort(
     hospital: Hospital, disease: str = icd.HEART_FAILURE, filter_deaths: bool = False, direction: str = "nearest"
 ) -> DataFrame:
     """The adult visits of :func:`converted_cohort` that have vitals, with all that the outcome studies need."""
+    hospital.open("crosswalk", *_VISIT_SOURCES)
     stored = materialize(converted_cohort(hospital, disease, filter_deaths), "cohort-visits")
     visits = (
         add_patient_info(stored, hospital.patients)
@@ -139,6 +145,7 @@ def study_cohort(
 
 def visit_features(hospital: Hospital, roots: Sequence[str] = icd.HEART_FAILURE_ROOTS) -> DataFrame:
     """The unencoded training table of all visits with one of the roots; what has no source row is null."""
+    hospital.open(*_VISIT_SOURCES)
     diagnosed = visits_with_diagnosis(hospital.diagnoses, icd.has_code(roots))
     stored = materialize(diagnosed.join(hospital.admissions, "hadm_id", "left"), "cohort-visits")
     return (

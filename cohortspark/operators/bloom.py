@@ -7,7 +7,6 @@ the rows of a small table, which a broadcast join carries to the scans.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,13 +88,9 @@ def _hashed(rows: DataFrame, keys: Sequence[StructField]) -> DataFrame:
 
 def _address(n_blocks: int) -> tuple[Column, Column, Column]:
     """A key's block, its word in the block and its bits in the word, from separate parts of its hash."""
-
-    def six_bits(place: int) -> Column:
-        return F.shiftrightunsigned(_HASH, 6 * place).bitwiseAND(63).cast("int")
-
-    singles = [F.call_function("shiftleft", F.lit(1).cast("long"), six_bits(place)) for place in range(_BITS_SET)]
-    block = F.shiftrightunsigned(_HASH, 6 * (_BITS_SET + 1)) % n_blocks
-    return block, six_bits(_BITS_SET), reduce(lambda some, more: some.bitwiseOR(more), singles)
+    *places, word = (f"int(shiftrightunsigned({_HASH}, {6 * part}) & 63)" for part in range(_BITS_SET + 1))
+    block = f"shiftrightunsigned({_HASH}, {6 * (_BITS_SET + 1)}) % {n_blocks}"
+    return F.expr(block), F.expr(word), F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
 
 
 def _bits_of(word: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from cohortspark.session import map_concurrently
 from cohortspark.sources.crosswalk import read_crosswalk_file
 from cohortspark.sources.delimited import is_delimited, read_delimited
 from cohortspark.sources.parquet import read_parquet
@@ -77,6 +78,10 @@ class Hospital:
     version: str = DEFAULT_VERSION
     admissions_path: str | None = None
 
+    def open(self, *tables: str) -> None:
+        """Open several tables side by side, as each has to wait for its files to be listed and a footer to be read."""
+        map_concurrently(self.spark, lambda name: getattr(self, name), tables)
+
     @cached_property
     def patients(self) -> DataFrame:
         return read_table(self.spark, self.folder, "patients", self.version)
