@@ -44,7 +44,7 @@ def fit_quantile(
     scale = shape.target_deviation or 1.0
     (weights,) = KinkedProblem(
         partial(_design, quantile, fit_intercept),
-        ridge=np.zeros((len(is_intercept), len(is_intercept))),
+        ridge=partial(np.zeros, (len(is_intercept), len(is_intercept))),
         lasso=~is_intercept * float(alpha * shape.n_rows),
         start=is_intercept * shape.target_mean * fit_intercept,
         widest=scale,

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cohortspark.batches import ship_with_tasks
-from cohortspark.ml.kinked import ALL_ROWS, MAX_WEIGHTS, KinkedProblem
+from cohortspark.ml.kinked import ALL_ROWS, BLOCK_ROWS, MAX_WEIGHTS, KinkedProblem
 from cohortspark.ml.logistic_sweep import Candidate, fit_logistic_sweep
 from cohortspark.ml.training import ArrayClassifier, Passes, UnfittableError, applied, softmax, with_ones
 from cohortspark.workspace import materialize
@@ -25,6 +25,8 @@ _FEWEST_LANDMARKS, _MOST_LANDMARKS = 512, 2048
 _SAMPLED_PER_LANDMARK = 8
 # A sampled row that the landmarks explain but for this share adds nothing.
 _EXPLAINED = 1e-6
+# A smaller kernel changes no sum, but its products underflow, which slows a processor down many times.
+_LEAST_EXPONENT = -70.0
 # Hardly a penalty, but it keeps the curve finite where the margins separate the classes.
 _CALIBRATION = Candidate(10.0, "l2")
 
@@ -68,8 +70,9 @@ def fit_support_vectors(
     # Each task deals its rows to the folds in turn, class after class.
     fold = (F.monotonically_increasing_id() % FOLDS).cast("int")
     folded = passes.rows.sortWithinPartitions("y", F.xxhash64("x")).withColumn("fold", fold)
-    zeros, ridge = np.zeros(len(landmarks) + 1), np.pad(_kernels(landmarks, gamma, landmarks), (0, 1)) / C
-    problem = KinkedProblem(partial(_design, landmarks, gamma), ridge, zeros, zeros, 0.5, 1e-3, tolerance=0.05)
+    design, ridge = partial(_design, _Kernels(landmarks, gamma)), partial(_ridge, landmarks, gamma, C)
+    zeros = np.zeros(len(landmarks) + 1)
+    problem = KinkedProblem(design, ridge, zeros, zeros, 0.5, 1e-3, tolerance=0.05, may_sketch=True)
     *per_fold, weights = problem.solve(Passes(folded, shape), [*range(FOLDS), ALL_ROWS])
 
     unseen = F.get(applied(partial(_margins, landmarks, gamma, np.column_stack(per_fold)), F.col("x")), "fold")
@@ -99,16 +102,32 @@ def _landmarks(sample: np.ndarray, count: int, gamma: float, draw: np.random.Gen
     return sample[chosen]
 
 
-def _kernels(landmarks: np.ndarray, gamma: float, x: np.ndarray) -> np.ndarray:
-    ours, theirs = x - landmarks[0], landmarks - landmarks[0]
-    squares = np.add.outer((ours**2).sum(axis=1), (theirs**2).sum(axis=1)) - 2 * ours @ theirs.T
-    return np.exp(-gamma * np.maximum(squares, 0))
+class _Kernels:
+    """Turns rows into their kernels around the landmarks, followed by the intercept's 1.
+
+    With the squared lengths as further coordinates, a single matrix product gives all exponents.
+    """
+
+    def __init__(self, landmarks: np.ndarray, gamma: float) -> None:
+        self._origin, theirs = landmarks[0], landmarks - landmarks[0]
+        factors = gamma * np.vstack([2 * theirs.T, -np.ones(len(theirs)), -(theirs**2).sum(axis=1)])
+        self._factors = np.pad(factors, ((0, 0), (0, 1)))
+
+    def __call__(self, x: np.ndarray) -> np.ndarray:
+        ours = x - self._origin
+        exponents = with_ones(np.column_stack([ours, (ours**2).sum(axis=1)])) @ self._factors
+        return np.exp(np.clip(exponents, _LEAST_EXPONENT, 0, out=exponents), out=exponents)
+
+
+def _ridge(landmarks: np.ndarray, gamma: float, c: float) -> np.ndarray:
+    return np.pad(_Kernels(landmarks, gamma)(landmarks)[:, :-1], (0, 1)) / c
 
 
-def _design(landmarks: np.ndarray, gamma: float, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, ...]:
-    return with_ones(_kernels(landmarks, gamma, x)), 2 * y - 1, y - 0.5
+def _design(kernels: _Kernels, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, ...]:
+    return kernels(x), 2 * y - 1, y - 0.5
 
 
 def _margins(landmarks: np.ndarray, gamma: float, weights: np.ndarray, x: np.ndarray) -> np.ndarray:
     """Rounded, as the last digits of a matrix product depend on a row's place, and equal rows must tie."""
-    return (with_ones(_kernels(landmarks, gamma, x)) @ weights).round(8)
+    kernels, blocks = _Kernels(landmarks, gamma), np.split(x, range(BLOCK_ROWS, len(x), BLOCK_ROWS))
+    return np.concatenate([kernels(block) @ weights for block in blocks]).round(8)

@@ -7,9 +7,10 @@ from which the next pass is planned. Tasks keep nothing between passes, so a los
 import math
 import pickle
 from abc import abstractmethod
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -73,12 +74,7 @@ class Passes:
         self, measure: Callable[..., Any], n_sums: int, combine: Callable = np.add, chunk_rows: int = 10_000
     ) -> Any:
         """Combine what ``measure`` makes of the columns of every chunk of rows, which is about ``n_sums`` numbers."""
-
-        def measured(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
-            for chunk in _chunks(batches, chunk_rows):
-                x, *others = chunk.columns
-                yield measure(as_matrix(x), *(column.to_numpy() for column in others))
-
+        measured = self._measuring(measure, chunk_rows)
         parts = self.rows.mapInArrow(lambda batches: _packed(measured(batches), combine), "part binary")
         n_parts, fan_in = task_count(self.shape.n_rows), max(2, _MERGED_BYTES // (8 * n_sums + 1024))
         while n_parts > fan_in:
@@ -87,10 +83,44 @@ class Passes:
             parts = gathered.mapInArrow(lambda batches: _packed(_unpacked(batches), combine), "part binary")
         return reduce(combine, _unpacked(parts.toArrow().to_batches()))
 
+    def concluded(
+        self, measure: Callable[..., Sequence], conclusions: Sequence[Callable[[Iterator], Any]], chunk_rows: int
+    ) -> list:
+        """``measure`` gives one part for each of the ``conclusions``, which a task of its own draws from all its parts.
+
+        Only what they return reaches the driver. The parts of one conclusion must be of bounded size in all.
+        """
+        measured = self._measuring(measure, chunk_rows)
+
+        def addressed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for parts in measured(batches):
+                places = pa.array(range(len(parts)), pa.int32())
+                yield pa.record_batch({"place": places, "part": [pickle.dumps(part) for part in parts]})
+
+        def conclude(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if (first := next(batches, None)) is not None:
+                place = first["place"][0].as_py()
+                result = conclusions[place](_unpacked(chain([first], batches)))
+                yield pa.record_batch({"part": [pickle.dumps((place, result))]})
+
+        parts = self.rows.mapInArrow(addressed, "place int, part binary")
+        parts = parts.withColumn("order", F.monotonically_increasing_id()).repartitionById(len(conclusions), "place")
+        results = parts.sortWithinPartitions("order").mapInArrow(conclude, "part binary")
+        found = dict(_unpacked(results.toArrow().to_batches()))
+        return [found[place] for place in range(len(conclusions))]
+
     def sample(self, n_rows: int, seed: int) -> np.ndarray:
         """The inputs of all rows, or of about ``n_rows`` random ones."""
         return as_matrix(self.rows.select("x").sample(min(1.0, n_rows / self.shape.n_rows), seed).toArrow()["x"])
 
+    def _measuring(self, measure: Callable[..., Any], chunk_rows: int) -> Callable[[Iterable], Iterator]:
+        def measured(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
+            for chunk in _chunks(batches, chunk_rows):
+                x, *others = chunk.columns
+                yield measure(as_matrix(x), *(column.to_numpy() for column in others))
+
+        return measured
+
 
 class Learner(Estimator):
     """A pipeline stage that fits a model by ``learn(passes, **settings)``."""
