@@ -73,7 +73,8 @@ def fit_support_vectors(
     design, ridge = partial(_design, _Kernels(landmarks, gamma)), partial(_ridge, landmarks, gamma, C)
     zeros = np.zeros(len(landmarks) + 1)
     problem = KinkedProblem(design, ridge, zeros, zeros, 0.5, 1e-3, tolerance=0.05, may_sketch=True)
-    *per_fold, weights = problem.solve(Passes(folded, shape), [*range(FOLDS), ALL_ROWS])
+    with Passes(folded, shape).in_blocks() as dealt:
+        *per_fold, weights = problem.solve(dealt, [*range(FOLDS), ALL_ROWS])
 
     unseen = F.get(applied(partial(_margins, landmarks, gamma, np.column_stack(per_fold)), F.col("x")), "fold")
     margins = materialize(folded.select(unseen.alias("margin"), "y"), "fold-margins")

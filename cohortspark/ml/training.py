@@ -8,7 +8,8 @@ import math
 import pickle
 from abc import abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import chain
 from typing import Any
@@ -69,13 +70,26 @@ class Passes:
 
     rows: DataFrame
     shape: TrainingShape
+    blocks: DataFrame | None = None
+
+    @contextmanager
+    def in_blocks(self) -> Iterator["Passes"]:
+        """The same passes over a cache of whole Arrow batches, for learners that make many.
+
+        Handing the rows to Python one by one costs more than most measures do, and this way it is done only once.
+        """
+        blocks = self.rows.mapInArrow(_as_blocks, "block binary").persist()
+        try:
+            yield replace(self, blocks=blocks)
+        finally:
+            blocks.unpersist()
 
     def total(
         self, measure: Callable[..., Any], n_sums: int, combine: Callable = np.add, chunk_rows: int = 10_000
     ) -> Any:
         """Combine what ``measure`` makes of the columns of every chunk of rows, which is about ``n_sums`` numbers."""
         measured = self._measuring(measure, chunk_rows)
-        parts = self.rows.mapInArrow(lambda batches: _packed(measured(batches), combine), "part binary")
+        parts = self._source.mapInArrow(lambda batches: _packed(measured(batches), combine), "part binary")
         n_parts, fan_in = task_count(self.shape.n_rows), max(2, _MERGED_BYTES // (8 * n_sums + 1024))
         while n_parts > fan_in:
             n_parts = math.ceil(n_parts / fan_in)
@@ -103,7 +117,7 @@ class Passes:
                 result = conclusions[place](_unpacked(chain([first], batches)))
                 yield pa.record_batch({"part": [pickle.dumps((place, result))]})
 
-        parts = self.rows.mapInArrow(addressed, "place int, part binary")
+        parts = self._source.mapInArrow(addressed, "place int, part binary")
         parts = parts.withColumn("order", F.monotonically_increasing_id()).repartitionById(len(conclusions), "place")
         results = parts.sortWithinPartitions("order").mapInArrow(conclude, "part binary")
         found = dict(_unpacked(results.toArrow().to_batches()))
@@ -113,9 +127,15 @@ class Passes:
         """The inputs of all rows, or of about ``n_rows`` random ones."""
         return as_matrix(self.rows.select("x").sample(min(1.0, n_rows / self.shape.n_rows), seed).toArrow()["x"])
 
+    @property
+    def _source(self) -> DataFrame:
+        return self.rows if self.blocks is None else self.blocks
+
     def _measuring(self, measure: Callable[..., Any], chunk_rows: int) -> Callable[[Iterable], Iterator]:
+        opened = iter if self.blocks is None else _from_blocks
+
         def measured(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
-            for chunk in _chunks(batches, chunk_rows):
+            for chunk in _chunks(opened(batches), chunk_rows):
                 x, *others = chunk.columns
                 yield measure(as_matrix(x), *(column.to_numpy() for column in others))
 
@@ -208,6 +228,18 @@ def _chunks(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa.Tab
         yield pa.Table.from_batches(held)
 
 
+def _as_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        block = pa.BufferOutputStream()
+        with pa.ipc.new_stream(block, batch.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as writer:
+            writer.write_batch(batch)
+        yield pa.record_batch({"block": [block.getvalue().to_pybytes()]})
+
+
+def _from_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (pa.ipc.open_stream(block.as_buffer()).read_next_batch() for batch in batches for block in batch["block"])
+
+
 def _packed(results: Iterator[Any], combine: Callable) -> Iterator[pa.RecordBatch]:
     if (first := next(results, None)) is not None:
         yield pa.record_batch({"part": [pickle.dumps(reduce(combine, results, first))]})

@@ -20,6 +20,19 @@ def passes(spark):
         yield Passes(rows, shape)
 
 
+@pytest.fixture
+def counted(spark, passes):
+    """Passes over rows that count how often they are read."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return Passes(passes.rows.mapInArrow(count, passes.rows.schema), passes.shape), reads
+
+
 def test_a_wide_kernel_model_reaches_its_minimum_without_a_square_for_every_row(passes, monkeypatch):
     def fitted() -> tuple[float, np.ndarray]:
         model = support_vectors.fit_support_vectors(passes, n_components=60).arrays
@@ -34,3 +47,9 @@ def test_a_wide_kernel_model_reaches_its_minimum_without_a_square_for_every_row(
     monkeypatch.setattr(kinked, "_sums", None)
     reached, sketched_chances = fitted()
     assert reached == pytest.approx(least, rel=1e-3) and abs(sketched_chances - chances).max() < 0.02
+
+
+def test_a_kernel_model_does_not_deal_its_folds_again_in_every_pass(counted):
+    passes, reads = counted
+    support_vectors.fit_support_vectors(passes, n_components=20, gamma=0.3)
+    assert reads.value <= 3 * N_ROWS
