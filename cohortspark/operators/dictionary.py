@@ -83,11 +83,12 @@ class CategoryDictionary:
         ``indices`` lists the known ones in ascending order, and ``n_unseen`` counts the others.
         """
         keys, index = require_columns(records, key), F.col("_index")
-        distinct = found.select(*cols(keys), *CATEGORY).distinct()
-        sets = (
-            self._looked_up(distinct, F.col("source"), F.col("category"), "_index")
-            .groupBy(*cols(keys))
-            .agg(F.sort_array(F.collect_list(index)).alias("indices"), F.count_if(index.isNull()).alias("n_unseen"))
+        coded = self._looked_up(found.select(*cols(keys), *CATEGORY), F.col("source"), F.col("category"), "_index")
+        # Only the unseen categories travel as text.
+        coded = coded.select(*cols(keys), index, F.when(index.isNull(), F.struct(*CATEGORY)).alias("_unseen"))
+        sets = coded.groupBy(*cols(keys)).agg(
+            F.sort_array(F.collect_set(index)).alias("indices"),
+            F.size(F.collect_set("_unseen")).cast("long").alias("n_unseen"),
         )
         filled = {"indices": F.coalesce("indices", F.array()), "n_unseen": F.zeroifnull("n_unseen")}
         return merge(records.drop(*filled), sets, keys).withColumns(filled)

@@ -7,13 +7,14 @@ from cohortspark.ml.experiment import Evaluation
 from cohortspark.ml.models import TooFewClassesError
 from cohortspark.ml.sparse_logistic import fit_sparse_logistic
 from cohortspark.operators.dictionary import CategoryDictionary, occurrences
-from cohortspark.operators.reshape import stack
+from cohortspark.operators.reshape import stack, union_all
 from cohortspark.operators.sampling import SUBSETS, add_subset
-from cohortspark.session import run_concurrently
+from cohortspark.operators.skew import hot_key_filter
+from cohortspark.session import sorting_tasks
 from cohortspark.sources.hospital import Hospital
 from cohortspark.sources.parquet import write_tables
 from cohortspark.sources.schemas import DEATH_FLAG
-from cohortspark.workspace import materialize
+from cohortspark.workspace import materialize, row_count
 
 DIAGNOSIS_CODE = ("icd_version", "icd_code")
 DRUG_REGIMEN = ("drug", "dose_val_rx", "route")
@@ -30,15 +31,12 @@ def run_code_mortality(
     """
     hospital = Hospital(spark, data_path)
     outcomes = hospital.admissions.select("hadm_id", F.col(DEATH_FLAG).alias("label")).where("label IN (0, 1)")
-    codes = occurrences(hospital.diagnoses, [DIAGNOSIS_CODE], "hadm_id")
-    regimens = occurrences(hospital.prescriptions, [DRUG_REGIMEN], "hadm_id")
-    visits, found = run_concurrently(
-        spark,
-        lambda: materialize(add_subset(outcomes, "hadm_id", "label", train_size, seed), "drawn-visits"),
-        lambda: materialize(codes.union(regimens).distinct(), "visit-categories"),
-    )
-
-    in_training = found.join(visits.where("subset = 'train'"), "hadm_id", "left_semi")
+    visits = materialize(add_subset(outcomes, "hadm_id", "label", train_size, seed), "drawn-visits")
+    sources = {DIAGNOSIS_CODE: hospital.diagnoses, DRUG_REGIMEN: hospital.prescriptions}
+    found = union_all([occurrences(facts, [names], "hadm_id") for names, facts in sources.items()])
+
+    train = visits.where("subset = 'train'")
+    in_training = union_all([_once_per_visit(facts, names, train) for names, facts in sources.items()])
     dictionary = CategoryDictionary.fit(in_training).stored_at(f"{output_folder}/dictionary.parquet")
     encoded = materialize(dictionary.encode_sets(visits, found, "hadm_id"), "encoded-visits")
     parts = {name: encoded.where(F.col("subset") == name).drop("subset") for name in SUBSETS}
@@ -52,3 +50,12 @@ def run_code_mortality(
     columns = "hadm_id", "label", "subset", "n_known", "n_unseen", "n_categories", "probability"
     evaluation = Evaluation.on_test_subset(scored.withColumns(sizes).select(*columns))
     return evaluation.stored_at(f"{output_folder}/score.parquet").with_score("roc_auc")
+
+
+def _once_per_visit(facts: DataFrame, names: tuple[str, ...], visits: DataFrame) -> DataFrame:
+    """The distinct categories of each of the visits. One shuffle of the bare columns both selects and thins them."""
+    tasks = sorting_tasks(facts.sparkSession, row_count(facts))
+    rows = facts.select("hadm_id", *names)
+    if (is_hot := hot_key_filter(rows, ["hadm_id"])) is not None:
+        rows = rows.where(~is_hot).union(rows.where(is_hot).distinct())
+    return occurrences(rows.repartition(tasks, "hadm_id").join(visits, "hadm_id", "left_semi").distinct(), [names])
