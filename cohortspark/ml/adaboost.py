@@ -59,6 +59,11 @@ def fit_adaboost(passes: Passes, *, n_estimators: int = 50, learning_rate: float
     """Boosting ends early after a stage without error, and before one that is no better than chance."""
     if n_estimators < 1 or not learning_rate > 0:
         raise ValueError("The number of stages and the learning rate must be positive")
+    with passes.in_blocks() as blocks:
+        return _boosted(blocks, n_estimators, learning_rate)
+
+
+def _boosted(passes: Passes, n_estimators: int, learning_rate: float) -> BoostedRules:
     n_classes, stages, log_total = passes.shape.n_classes, [], math.log(passes.shape.n_rows)
     cuts = _first_cuts(passes.sample(max(_SAMPLED_VALUES // passes.shape.n_features, 64), seed=0))
     while len(stages) < n_estimators:

@@ -35,8 +35,9 @@ PROBABILITY = "_probability"
 WEIGHT = "_weight"
 
 _SMALL_TASK_ROWS, _LARGE_TASK_ROWS = 2000, 1_000_000
-# Partial results are merged in stages, so that no task, nor the driver, receives much more than this.
-_MERGED_BYTES = 64 << 20
+# Partial results are merged in stages, so that no task receives much more than the first number of bytes in a pass,
+# and the driver no more than the second or two results.
+_MERGED_BYTES, _FETCHED_BYTES = 64 << 20, 1 << 20
 _SCORED_TOGETHER = 2048
 
 
@@ -90,10 +91,11 @@ class Passes:
         """Combine what ``measure`` makes of the columns of every chunk of rows, which is about ``n_sums`` numbers."""
         measured = self._measuring(measure, chunk_rows)
         parts = self._source.mapInArrow(lambda batches: _packed(measured(batches), combine), "part binary")
-        n_parts, fan_in = task_count(self.shape.n_rows), max(2, _MERGED_BYTES // (8 * n_sums + 1024))
-        while n_parts > fan_in:
-            n_parts = math.ceil(n_parts / fan_in)
+        n_parts, part_bytes = task_count(self.shape.n_rows), 8 * n_sums + 1024
+        while n_parts > max(2, _FETCHED_BYTES // part_bytes):
+            n_parts = math.ceil(n_parts / max(2, _MERGED_BYTES // part_bytes))
             gathered = parts.withColumn("task", F.spark_partition_id()).repartitionById(n_parts, "task")
+            gathered = gathered.sortWithinPartitions("task")
             parts = gathered.mapInArrow(lambda batches: _packed(_unpacked(batches), combine), "part binary")
         return reduce(combine, _unpacked(parts.toArrow().to_batches()))
 

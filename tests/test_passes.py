@@ -1,5 +1,7 @@
 """Learners whose passes stay cheap on many rows, and still reach the same models."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -53,3 +55,15 @@ def test_a_kernel_model_does_not_deal_its_folds_again_in_every_pass(counted):
     passes, reads = counted
     support_vectors.fit_support_vectors(passes, n_components=20, gamma=0.3)
     assert reads.value <= 3 * N_ROWS
+
+
+def test_the_histograms_of_many_tasks_are_merged_before_they_are_fetched(passes):
+    merged_here = []
+
+    def combine(ours, theirs):
+        merged_here.append(len(theirs))
+        return ours + theirs
+
+    many = Passes(passes.rows.repartition(6), replace(passes.shape, n_rows=72_000))
+    total = many.total(lambda x, y: np.full(80_000, len(y)), 80_000, combine)
+    assert set(total) == {N_ROWS} and not merged_here
