@@ -1,7 +1,10 @@
 """Steps whose shuffles and tasks must stay small on long tables."""
 
+from pyspark.sql import functions as F
+
 from cohortspark.operators.dictionary import CategoryDictionary, occurrences
 from cohortspark.plans import code_mortality
+from cohortspark.sources.delimited import read_csv, write_csv
 from tests.support import plan_of, rows_of, settings, table
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -21,3 +24,12 @@ def test_sets_of_categories_are_shuffled_by_their_key_alone(any_skew):
         encoded = dictionary.encode_sets(visits, occurrences(facts, ["code"], "hadm_id"), "hadm_id")
         assert rows_of(encoded) == [(1, [0, 1], 0), (2, [1], 1)]
         assert not any("category" in line for line in shuffles(encoded))
+
+
+def test_the_csv_of_one_large_task_is_read_back_by_several(spark, tmp_path):
+    rows = spark.range(450_000, numPartitions=1).withColumn("text", F.lit("two\nlines"))
+    write_csv(rows, str(tmp_path / "rows.csv"))
+    with settings({"spark.sql.files.maxPartitionBytes": "1m"}):
+        back = read_csv(spark, str(tmp_path / "rows.csv"), rows.schema).where(F.col("text") == "two\nlines")
+        sizes = [size for _, size in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 450_000 and max(sizes) <= 200_000
