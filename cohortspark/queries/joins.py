@@ -40,7 +40,7 @@ FROM prescriptions JOIN patients USING (subject_id)"""
 def admissions_with_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     """A right merge: every admission with its diagnoses, if any, and the patient id that each side has."""
     hospital = Hospital(spark, data_dir)
-    merged = merge(hospital.diagnoses, hospital.admissions, "hadm_id", "right", match_nulls=False)
+    merged = merge(hospital.diagnoses, hospital.admissions, "hadm_id", "right", match_nulls=False, bound_tasks=True)
     return merged.select("hadm_id", "subject_id_x", "seq_num", "icd_code", "subject_id_y", "admittime")
 
 

@@ -1,8 +1,12 @@
 """Steps whose shuffles and tasks must stay small on long tables."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
+from cohortspark import session
 from cohortspark.operators.dictionary import CategoryDictionary, occurrences
+from cohortspark.operators.joins import merge
 from cohortspark.plans import code_mortality
 from cohortspark.sources.delimited import read_csv, write_csv
 from tests.support import plan_of, rows_of, settings, table
@@ -33,3 +37,14 @@ def test_the_csv_of_one_large_task_is_read_back_by_several(spark, tmp_path):
         back = read_csv(spark, str(tmp_path / "rows.csv"), rows.schema).where(F.col("text") == "two\nlines")
         sizes = [size for _, size in back.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 450_000 and max(sizes) <= 200_000
+
+
+def test_a_right_merge_gets_as_many_tasks_as_its_rows_need(spark, monkeypatch, any_skew):
+    monkeypatch.setattr(session, "_MOST_SORTED_ROWS", 200)
+    left = spark.range(3000).selectExpr("nullif(id % 1000, 7) AS key", "id AS a")
+    right = spark.range(5, 1100).selectExpr("nullif(id, 9) AS key", "id AS b")
+    with settings(NO_BROADCASTS):
+        merged = merge(left, right, "key", "right", match_nulls=False, bound_tasks=True)
+        found = rows_of(merged.withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in found] == rows_of(left.join(right, "key", "right"))
+    assert max(Counter(row[-1] for row in found).values()) <= 300
