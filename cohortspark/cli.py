@@ -104,7 +104,8 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.set_defaults(run=run)
         for parameter in list(inspect.signature(function).parameters.values())[n_supplied:]:
-            _add_option(command, parameter)
+            if not callable(parameter.default) or parameter.default is parameter.empty:
+                _add_option(command, parameter)
         return command
 
     for name, job in JOBS.items():

@@ -8,7 +8,9 @@ Each reads the diagnoses once and stores the selected visits. Drug orders and re
 visits and their patients before they are shuffled, so a rare disease costs little more than the scans.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from threading import Lock
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +37,8 @@ VISIT_KEY = ["subject_id", "hadm_id"]
 _VISIT_SOURCES = ["diagnoses", "patients", "admissions", "prescriptions", "readings"]
 _ADMISSION_GROUP = [*(name for name in ADMISSIONS.names if name not in VISIT_KEY), "los_hours"]
 _READING_GROUP = ["chartdate_x", "bmi", "chartdate_y", "bp_systolic", "bp_diastolic"]
+# The switches that only add columns to a cohort's rows.
+_ADDED_BY = {"with_diagnoses": ["n_diagnoses"], "with_readings": _READING_GROUP, "with_medications": ["n_medications"]}
 COHORT_COLUMNS = [
     *VISIT_KEY,
     *("gender", "age", "anchor_year", "anchor_year_group", "dod", "yob", "min_valid_year"),
@@ -86,6 +90,35 @@ def disease_cohort(
     return select_features(cohort, COHORT_COLUMNS, strict=False)
 
 
+class SharedCohorts:
+    """Builds one hospital's cohorts of one disease for several runs, each given by its switches.
+
+    Runs that select the same visits share one stored :func:`disease_cohort`, with the groups that any of them needs.
+    """
+
+    def __init__(self, runs: Iterable[Mapping[str, Any]]) -> None:
+        self._runs, self._stored = list(runs), {}
+        self._locks = {self._selection(run): Lock() for run in self._runs}
+
+    def build(self, hospital: Hospital, icd_code: str, **switches: Any) -> DataFrame:
+        """The :func:`disease_cohort` of one of the runs. Runs may ask side by side."""
+        selection = self._selection(switches)
+        alike = [run for run in self._runs if self._selection(run) == selection]
+        if len(alike) < 2:
+            return disease_cohort(hospital, icd_code, **switches)
+        with self._locks[selection]:
+            if selection not in self._stored:
+                widest = switches | {switch: any(run.get(switch, True) for run in alike) for switch in _ADDED_BY}
+                self._stored[selection] = materialize(disease_cohort(hospital, icd_code, **widest), "shared-cohort")
+        unwanted = [name for switch, names in _ADDED_BY.items() if not switches.get(switch, True) for name in names]
+        return self._stored[selection].drop(*unwanted)
+
+    @staticmethod
+    def _selection(switches: Mapping[str, Any]) -> tuple:
+        chosen = [switches.get(name, True) for name in ("by_root", "with_demographics", "with_admissions")]
+        return *chosen, switches.get("direction", "nearest")
+
+
 def refreshed_cohort(
     cohort: DataFrame, changes: DataFrame, hospital: Hospital, direction: str = "nearest"
 ) -> DataFrame:

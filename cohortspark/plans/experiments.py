@@ -1,12 +1,12 @@
 """Mortality experiments that run from the raw hospital tables to a score."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.clinical import icd
-from cohortspark.clinical.cohorts import disease_cohort
+from cohortspark.clinical.cohorts import SharedCohorts, disease_cohort
 from cohortspark.clinical.labels import died_in_hospital
 from cohortspark.functions.names import require_columns
 from cohortspark.ml.inputs import Inputs
@@ -52,12 +52,22 @@ def run_mortality_experiment(
     direction: str = "nearest",
     rebalance: bool = False,
     seed: int = 0,
+    build_cohort: Callable[..., DataFrame] = disease_cohort,
 ) -> DataFrame:
     """Build a disease's cohort, predict death in hospital, and store the predictions with their test score."""
     if not with_admissions:
         raise ValueError("The admission group holds the label, so a mortality experiment needs it")
-    groups = with_demographics, with_admissions, with_diagnoses, with_readings, with_medications
-    cohort = disease_cohort(Hospital(spark, data_path, crosswalk_path), icd_code, by_root, *groups, direction)
+    cohort = build_cohort(
+        Hospital(spark, data_path, crosswalk_path),
+        icd_code,
+        by_root=by_root,
+        with_demographics=with_demographics,
+        with_admissions=with_admissions,
+        with_diagnoses=with_diagnoses,
+        with_readings=with_readings,
+        with_medications=with_medications,
+        direction=direction,
+    )
     return write_parquet(predict_mortality(cohort, rebalance, seed), output_path)
 
 
@@ -70,10 +80,11 @@ def compare_feature_groups(
     runs: Mapping[str, Mapping[str, bool]] = ABLATIONS,
 ) -> DataFrame:
     """Run the mortality experiment side by side under several cohort switches, each stored as ``<run>.parquet``."""
+    shared = SharedCohorts(runs.values())
 
     def run(name: str) -> DataFrame:
-        path = f"{output_folder}/{name}.parquet"
-        return run_mortality_experiment(spark, data_path, path, crosswalk_path, icd_code, **runs[name])
+        path, switches = f"{output_folder}/{name}.parquet", {**runs[name], "build_cohort": shared.build}
+        return run_mortality_experiment(spark, data_path, path, crosswalk_path, icd_code, **switches)
 
     return stack(dict(zip(runs, map_concurrently(spark, run, runs))), "run_name")
 

@@ -5,9 +5,10 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from cohortspark import session
+from cohortspark.clinical import cohorts
 from cohortspark.operators.dictionary import CategoryDictionary, occurrences
 from cohortspark.operators.joins import merge
-from cohortspark.plans import code_mortality
+from cohortspark.plans import code_mortality, experiments
 from cohortspark.sources.delimited import read_csv, write_csv
 from tests.support import plan_of, rows_of, settings, table
 
@@ -48,3 +49,18 @@ def test_a_right_merge_gets_as_many_tasks_as_its_rows_need(spark, monkeypatch, a
         found = rows_of(merged.withColumn("task", F.spark_partition_id()))
     assert [row[:-1] for row in found] == rows_of(left.join(right, "key", "right"))
     assert max(Counter(row[-1] for row in found).values()) <= 300
+
+
+def test_runs_on_the_same_visits_build_their_cohort_once(spark, tmp_path, monkeypatch):
+    built, cohort = [], table("hadm_id long, n_diagnoses long, bmi double, n_medications long", (1, 2, 3.0, 4))
+
+    def build(hospital, icd_code, **switches):
+        built.append(switches)
+        return cohort
+
+    monkeypatch.setattr(cohorts, "disease_cohort", build)
+    monkeypatch.setattr(experiments, "predict_mortality", lambda rows, *_: rows.selectExpr("concat_ws(' ', *) AS row"))
+    found = dict(rows_of(experiments.compare_feature_groups(spark, "", str(tmp_path)).select("run_name", "row")))
+    assert len(built) == 3 and all(run["with_readings"] and run["with_medications"] for run in built)
+    narrowed = {"no_diagnoses": "1 3.0 4", "no_readings": "1 2 4", "no_medications": "1 2 3.0"}
+    assert found == dict.fromkeys(experiments.ABLATIONS, "1 2 3.0 4") | narrowed
