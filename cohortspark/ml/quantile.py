@@ -42,7 +42,7 @@ def fit_quantile(
         raise ValueError(f"Quantile regression sums a square of its inputs, so they must be under {MAX_WEIGHTS}")
     is_intercept = np.arange(shape.n_features + 1) == shape.n_features
     scale = shape.target_deviation or 1.0
-    (weights,) = KinkedProblem(
+    problem = KinkedProblem(
         partial(_design, quantile, fit_intercept),
         ridge=partial(np.zeros, (len(is_intercept), len(is_intercept))),
         lasso=~is_intercept * float(alpha * shape.n_rows),
@@ -50,11 +50,12 @@ def fit_quantile(
         widest=scale,
         narrowest=1e-7 * min(scale, 1.0) + 1e-12 * (abs(shape.target_mean) + scale),
         tolerance=_TOLERANCE,
-    ).solve(passes)
-
+    )
     limits = np.append(0, scale * 0.5 ** np.arange(30, 3, -1))
-    trials = np.where(is_intercept[:, None] | (abs(weights)[:, None] > limits), weights[:, None], 0.0)
-    losses = passes.total(partial(_pinball_losses, quantile, trials), len(limits))
+    with passes.in_blocks() as blocks:
+        (weights,) = problem.solve(blocks)
+        trials = np.where(is_intercept[:, None] | (abs(weights)[:, None] > limits), weights[:, None], 0.0)
+        losses = blocks.total(partial(_pinball_losses, quantile, trials), len(limits))
     objectives = losses / shape.n_rows + alpha * abs(trials[:-1]).sum(axis=0)
     sparsest = np.flatnonzero(objectives <= objectives.min() * (1 + _COST_OF_ZEROS))[-1]
     return QuantileModel(weights=trials[:, sparsest], objective=objectives[sparsest])

@@ -8,6 +8,7 @@ import pytest
 
 from cohortspark.ml import kinked, support_vectors
 from cohortspark.ml.inputs import held
+from cohortspark.ml.quantile import fit_quantile
 from cohortspark.ml.training import Passes, TrainingShape
 
 N_ROWS = 6000
@@ -67,3 +68,9 @@ def test_the_histograms_of_many_tasks_are_merged_before_they_are_fetched(passes)
     many = Passes(passes.rows.repartition(6), replace(passes.shape, n_rows=72_000))
     total = many.total(lambda x, y: np.full(80_000, len(y)), 80_000, combine)
     assert set(total) == {N_ROWS} and not merged_here
+
+
+def test_quantile_regression_converts_its_rows_once(counted):
+    passes, reads = counted
+    model = fit_quantile(passes, quantile=0.9, alpha=0.001)
+    assert model.arrays["weights"] == pytest.approx([0, 0, 0, 1], abs=1e-3) and reads.value == N_ROWS
