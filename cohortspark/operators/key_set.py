@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.names import col, cols
 from cohortspark.operators.bloom import KeyFilter
-from cohortspark.operators.joins import merge
-from cohortspark.workspace import materialize
+from cohortspark.operators.joins import MAX_BROADCAST_KEYS, by_few_keys, merge
+from cohortspark.workspace import materialize, row_count
+
+_IS_MARKED = "_in_any_set"
 
 
 @dataclass(frozen=True)
@@ -38,11 +40,21 @@ def with_any_key(rows: DataFrame, key_sets: Sequence[KeySet]) -> DataFrame:
     """The rows, repeats included, that have a member of any set. One that has several is not doubled.
 
     As one join this would be a nested loop. Instead the Bloom filters drop nearly all other rows where they are read,
-    and only the rest is joined with each set in turn.
+    and only the distinct keys of the rest are joined with each set in turn. That finds the few keys that passed by
+    chance, and their rows are dropped where they are read too. Only if those keys are many are the rows joined.
     """
-    flags, kept = [f"_in_set_{place}" for place in range(len(key_sets))], rows
-    for tests in ([each.sieve for each in key_sets], key_sets):
-        for test, flag in zip(tests, flags):
-            kept = test.marked(kept, flag)
-        kept = kept.where(reduce(or_, map(F.col, flags), F.lit(False))).select(*cols(rows.columns))
-    return kept
+    if not key_sets:
+        return rows.limit(0)
+    likely = _marked_by_any(rows, [each.sieve for each in key_sets]).where(_IS_MARKED).drop(_IS_MARKED)
+    keys = materialize(likely.select(*cols(dict.fromkeys(each.key for each in key_sets))).distinct(), "likely-keys")
+    foreign = materialize(_marked_by_any(keys, key_sets).where(~F.col(_IS_MARKED)).drop(_IS_MARKED), "foreign-keys")
+    if row_count(foreign) <= MAX_BROADCAST_KEYS:
+        return by_few_keys(likely, foreign, "left_anti")
+    return _marked_by_any(likely, key_sets).where(_IS_MARKED).drop(_IS_MARKED)
+
+
+def _marked_by_any(rows: DataFrame, tests: Sequence[KeySet | KeyFilter]) -> DataFrame:
+    flags, marked = [f"_in_set_{place}" for place in range(len(tests))], rows
+    for test, flag in zip(tests, flags):
+        marked = test.marked(marked, flag)
+    return marked.select(*cols(rows.columns), reduce(or_, map(F.col, flags)).alias(_IS_MARKED))

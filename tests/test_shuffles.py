@@ -2,10 +2,13 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortspark import session
 from cohortspark.clinical import cohorts
+from cohortspark.operators import key_set
+from cohortspark.operators.bloom import BUDGET_SETTING
 from cohortspark.operators.dictionary import CategoryDictionary, occurrences
 from cohortspark.operators.joins import merge
 from cohortspark.plans import code_mortality, experiments
@@ -64,3 +67,14 @@ def test_runs_on_the_same_visits_build_their_cohort_once(spark, tmp_path, monkey
     assert len(built) == 3 and all(run["with_readings"] and run["with_medications"] for run in built)
     narrowed = {"no_diagnoses": "1 3.0 4", "no_readings": "1 2 4", "no_medications": "1 2 3.0"}
     assert found == dict.fromkeys(experiments.ABLATIONS, "1 2 3.0 4") | narrowed
+
+
+@pytest.mark.parametrize("most_keys", [0, 100])
+def test_rows_with_any_key_are_shuffled_only_if_many_foreign_keys_pass_the_filters(monkeypatch, most_keys):
+    monkeypatch.setattr(key_set, "MAX_BROADCAST_KEYS", most_keys)
+    kept = [(None, 10, "a"), (1, None, "b"), (1, 10, "c"), (1, 10, "c"), (2, 10, "d")]
+    rows = table("p long, v long, x string", *kept, (2, 11, "e"), (2, None, "f"), (None, None, "g"))
+    with settings(NO_BROADCASTS | {BUDGET_SETTING: 0}):
+        sets = [key_set.KeySet.of(table("p long, v long", (1, 10)), key) for key in "pv"]
+        found = key_set.with_any_key(rows, sets)
+        assert rows_of(found) == kept and bool(shuffles(found)) == (most_keys == 0)
