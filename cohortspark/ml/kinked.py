@@ -38,6 +38,8 @@ _SKETCH_ROWS_PER_WEIGHT = 6
 _SHRINKAGE = 0.25
 # What a Newton step may still promise for each row, in units of h, before h shrinks and before the fit ends.
 _NEAR, _SETTLED = 0.1, 2e-3
+# A smaller change, in the same units, may be a rounding error, which no shortening of a step would end.
+_NOISE = 1e-7
 
 
 @dataclass(frozen=True)
@@ -114,7 +116,7 @@ class _Path:
         along = self.weights + np.outer(_FRACTIONS, self.step)
         changes = losses + ((along @ ridge) * along).sum(axis=1) / 2 + np.hypot(along, rounding) @ lasso
         changes -= changes[0]
-        if self.step.any() and changes[-1] > changes.min() / 2:
+        if self.step.any() and changes[-1] > changes.min() / 2 + _NOISE * n_rows * self.smoothing:
             self.step = self.step * _FRACTIONS[max(changes.argmin(), 1)]
             return
 

@@ -74,3 +74,11 @@ def test_quantile_regression_converts_its_rows_once(counted):
     passes, reads = counted
     model = fit_quantile(passes, quantile=0.9, alpha=0.001)
     assert model.arrays["weights"] == pytest.approx([0, 0, 0, 1], abs=1e-3) and reads.value == N_ROWS
+
+
+def test_a_step_that_loses_only_a_rounding_error_is_not_shortened_for_ever():
+    problem = kinked.KinkedProblem(None, lambda: np.zeros((1, 1)), np.zeros(1), np.zeros(1), 0.1, 0.1, tolerance=0.05)
+    path, losses = kinked._Path(problem, kinked.ALL_ROWS), 50 + 1e-13 * (kinked._FRACTIONS == 1)
+    path.step = np.array([1e-20])
+    path.advance(np.hstack([100, 50, losses, 0]), lambda: np.ones((1, 1)))
+    assert path.is_finished
