@@ -1,7 +1,7 @@
 """What all streaming jobs share: reading arriving files, and resuming from a checkpoint."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from typing import ClassVar
 
 from pyspark.errors import AnalysisException
@@ -12,6 +12,8 @@ from cohortspark.session import parallelism
 from cohortspark.sources.filesystem import Location
 from cohortspark.sources.hospital import conform, read_declared, source_schema
 
+FileLimit = int | Mapping[str, int] | None
+
 _BATCH_BYTES_PER_TASK = 128 << 20
 
 
@@ -49,15 +51,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def start(self, input_path: str, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+    def start(self, input_path: str, interval: str | None = None, files_per_batch: FileLimit = None) -> StreamingQuery:
         """Look for new files at every ``interval``, or without one work off the present files and stop.
 
-        A backlog is taken in batches of about one task's worth of data per core.
+        A backlog is taken in batches of about one task's worth of data per core, or of ``files_per_batch``, which
+        is one number for all tables or a number for each.
         """
         paths = self.sources(input_path)
         stored = {name: self._stored_columns(path) for name, path in paths.items()}
         self.prepare(read_declared(self.spark, path, name) for name, path in paths.items() if stored[name])
-        rows = [conform(self._arriving(name, paths[name], files_per_batch), name, stored[name]) for name in paths]
+        limits = files_per_batch if isinstance(files_per_batch, Mapping) else dict.fromkeys(paths, files_per_batch)
+        rows = [conform(self._arriving(name, paths[name], limits.get(name)), name, stored[name]) for name in paths]
         return (
             self.transform(*rows)
             .writeStream.outputMode(self.output_mode)
@@ -67,7 +71,7 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, input_path: str, files_per_batch: int | None = None) -> DataFrame:
+    def catch_up(self, input_path: str, files_per_batch: FileLimit = None) -> DataFrame:
         """Take in all files that have not been seen yet, and return :meth:`result`."""
         self.start(input_path, files_per_batch=files_per_batch).awaitTermination()
         return self.result()

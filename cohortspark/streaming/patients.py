@@ -16,7 +16,7 @@ from cohortspark.sources.parquet import write_parquet
 from cohortspark.streaming.job import StreamJob
 from cohortspark.workspace import small_table
 
-_BUCKET_PATIENTS = 32
+_BUCKET_PATIENTS = 512
 
 
 def arriving_once(table: DataFrame, folder: Location) -> DataFrame:

@@ -2,20 +2,19 @@
 
 A patient's state holds the times of their visits and one reading per series and time. A batch touches only the patients
 that it has rows for, and reports only the visits whose nearest reading changed. A call from Spark costs far more than
-one patient does, so a few dozen patients share an entry of the state.
+one patient does, so a few hundred patients share an entry of the state, and are worked on as whole arrays.
 
 A hot patient's days are dealt to the lanes in turn. A visit goes to the lane of its day. A reading can be the nearest
 only between the readings before and after it, so it goes to the lanes of those days: few, where readings are many.
 """
 
-import json
-from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator
 from functools import partial
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -33,7 +32,8 @@ _VISIT, _QUESTION = "_visit", "_question"
 _MICROSECONDS = 1_000_000
 _DAY = SECONDS_PER_DAY * _MICROSECONDS
 _EVENT_COLUMNS = ["subject_id", "lane", "kind", "hadm_id", "time", "text"]
-_STATE = "patients array<long>, timelines array<string>"
+_KEPT = pa.schema(dict(subject_id="int64", kind="string", hadm_id="int64", time="int64", text="string"))
+_STATE = "events binary"
 _ANSWERS = dict(subject_id="long", hadm_id="long", kind="string", distance="long", time="long", text="string")
 
 
@@ -79,89 +79,104 @@ def answers(events: Iterable[DataFrame], lanes: Lanes) -> DataFrame:
 
 
 class _Series:
-    """One text for each time at which there is a reading."""
-
-    def __init__(self, found: Iterable[tuple[int, str | None]]) -> None:
-        self.texts = dict(sorted(found, key=lambda reading: (reading[1] is None, reading[1] or ""), reverse=True))
-        self.times = sorted(self.texts)
-
-    def nearest(self, start: int) -> tuple[int, int, str | None] | None:
-        """The distance, time and text of the nearest reading, or of the earlier of two."""
-        after = bisect_left(self.times, start)
-        around = self.times[max(after - 1, 0) : after + 1]
-        return min(((abs(time - start), time, self.texts[time]) for time in around), default=None)
-
-    def reaches(self, lanes: int) -> Iterator[tuple[int, range]]:
-        """Each time with days, one per lane at most, that stand for the lanes in which it may be the nearest."""
-        days = [time // _DAY for time in self.times]
-        for time, first, last in zip(self.times, [days[0] - lanes, *days], [*days[1:], days[-1] + lanes]):
-            yield time, range(first, min(last + 1, first + lanes))
-
-
-@dataclass
-class _Timeline:
-    """What is kept of a patient in one lane: visits as id and start, and each series' readings as time and text."""
-
-    note: str | None = None
-    visits: list = field(default_factory=list)
-    readings: dict[str, list] = field(default_factory=dict)
-
-    def take_in(self, events: Iterable[Sequence], lane: int, lanes: int) -> list[tuple]:
-        """Add events, and return what there is to tell the visits."""
-        arrived, new_visits, asking = defaultdict(list), [], set()
-        for kind, visit, time, text in events:
-            if kind == NOTE:
-                self.note = text
-            elif kind == _QUESTION:
-                asking.add(visit)
-            elif kind == _VISIT:
-                new_visits.append((visit, time))
-            else:
-                arrived[kind].append((time, text))
-
-        told = [(visit, NOTE, 0, 0, self.note) for visit in asking if self.note is not None]
-        for series in sorted({*self.readings, *arrived}):
-            known, suspects = self.readings.get(series, []), self.visits if arrived[series] else []
-            before, now = _Series(known), _Series(known + arrived[series])
-            changed = [(visit, start) for visit, start in suspects if now.nearest(start) != before.nearest(start)]
-            told += [(visit, series, *now.nearest(start)) for visit, start in changed + new_visits]
-            needed = (time for time, days in now.reaches(lanes) if (lane - days.start) % lanes < len(days))
-            self.readings[series] = [(time, now.texts[time]) for time in needed]
-        self.visits += new_visits
-        return told
+    """Readings of one kind, in order of patient and time, with one text for each. Of equal ones the first stays."""
+
+    def __init__(self, readings: pa.Table) -> None:
+        ordered = readings.sort_by([(name, "ascending") for name in ("subject_id", "time", "text")])
+        self.rows = ordered.filter(_starts(ordered, "subject_id") | _starts(ordered, "time"))
+        self.patients, self.times = _numbers(self.rows, "subject_id", "time")
+
+    def nearest(self, patients: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the visits that have a reading, and of each one's nearest, or of the earlier of two."""
+        order = np.lexsort((np.append(starts, self.times), np.append(patients, self.patients)))
+        is_visit, after = order < len(starts), np.empty(len(starts), int)
+        after[order[is_visit]] = np.cumsum(~is_visit)[is_visit]
+        around = np.clip([after - 1, after], 0, len(self.times) - 1)
+        is_own, distances = self.patients[around] == patients, abs(self.times[around] - starts)
+        is_later = ~is_own[0] | (is_own[1] & (distances[1] < distances[0]))
+        served = np.flatnonzero(is_own.any(axis=0))
+        return served, np.where(is_later, around[1], around[0])[served]
+
+    def reaches(self, lanes: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per reading, the first and the number of the days that stand for the lanes in which it may be the nearest."""
+        days, is_first = self.times // _DAY, _starts(self.rows, "subject_id")
+        first = np.where(is_first, days - lanes, np.roll(days, 1))
+        last = np.where(np.roll(is_first, -1), days + lanes, np.roll(days, -1))
+        return first, np.minimum(last + 1 - first, lanes)
 
 
 def _follow(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Timelines are stored as JSON, so those of the patients without events need not be unpacked."""
-    (_, lane, lanes), events, told = key, defaultdict(list), []
-    stored = dict(zip(*state.get)) if state.exists else {}
-    for patient, _, *event in _rows(batches):
-        events[patient].append(event)
-    for patient, own_events in events.items():
-        timeline = _Timeline(**json.loads(stored.get(patient, "{}")))
-        told += [(patient, *answer) for answer in timeline.take_in(own_events, lane, lanes)]
-        stored[patient] = json.dumps(vars(timeline))
-    state.update((list(stored), list(stored.values())))
-    if told:
-        yield pd.DataFrame(told, columns=list(_ANSWERS))
+    """Add events to those that are kept of some patients in one lane, and yield what there is to tell the visits."""
+    _, lane, lanes = key
+    known = [pa.ipc.open_stream(state.get[0]).read_all()] if state.exists else []
+    events = pa.concat_tables([*known, *map(_as_table, batches)])
+    is_new = np.arange(len(events)) >= sum(map(len, known))
+    events = events.append_column("is_new", pa.array(is_new)).combine_chunks()
+    notes, questions, visits = (_of_kind(events, kind) for kind in (NOTE, _QUESTION, _VISIT))
+    notes = notes.sort_by("subject_id")
+    notes = notes.filter(np.roll(_starts(notes, "subject_id"), -1))
+    kept, told = [notes, visits], [_notes_asked_for(questions, notes)]
+    patients, starts, is_new_visit = _numbers(visits, "subject_id", "time", "is_new")
+    for kind in sorted({*events["kind"].unique().to_pylist()} - {NOTE, _QUESTION, _VISIT}):
+        series = _Series(_of_kind(events, kind))
+        served, nearest = series.nearest(patients, starts)
+        is_news = is_new_visit[served] | series.rows["is_new"].to_numpy()[nearest]
+        served, nearest = served[is_news], nearest[is_news]
+        told.append(_told(visits.take(served), series.rows.take(nearest), abs(series.times[nearest] - starts[served])))
+        first, n_days = series.reaches(lanes)
+        kept.append(series.rows.filter((lane - first) % lanes < n_days))
+    state.update((_packed(pa.concat_tables(kept).select(_KEPT.names).combine_chunks()),))
+    if len(news := pa.concat_tables(told)):
+        yield news.to_pandas(use_threads=False)
+
+
+def _notes_asked_for(questions: pa.Table, notes: pa.Table) -> pa.Table:
+    ordered = questions.sort_by([("subject_id", "ascending"), ("hadm_id", "ascending")])
+    asking = ordered.filter(_starts(ordered, "subject_id") | _starts(ordered, "hadm_id"))
+    found = notes.take(pc.index_in(asking["subject_id"], notes["subject_id"].combine_chunks()))
+    return _told(asking, found, np.zeros(len(asking), np.int64)).filter(found["text"].is_valid())
+
+
+def _told(visits: pa.Table, found: pa.Table, distances: np.ndarray) -> pa.Table:
+    columns = [visits["subject_id"], visits["hadm_id"], found["kind"], distances, found["time"], found["text"]]
+    return pa.table(columns, names=list(_ANSWERS))
 
 
 def _deal_readings(lanes: int, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Ahead of the shuffle, reduce a batch of hot patients' readings and send each to the lanes that may need it."""
-    for batch in batches:
-        found = defaultdict(list)
-        for patient, _, series, _, time, text in _rows([batch]):
-            found[patient, series].append((time, text))
-        for (patient, name), series in zip(found, map(_Series, found.values())):
-            sent = ((day % lanes, time) for time, days in series.reaches(lanes) for day in days)
-            events = [(patient, lane, name, 0, time, series.texts[time]) for lane, time in sent]
-            yield pd.DataFrame(events, columns=_EVENT_COLUMNS)
-
-
-def _rows(batches: Iterable[pd.DataFrame]) -> Iterator[tuple]:
-    for batch in batches:
-        *others, texts = (batch[name].tolist() for name in _EVENT_COLUMNS)
-        yield from zip(*others, (text if isinstance(text, str) else None for text in texts))
+    for events in map(_as_table, batches):
+        for kind in events["kind"].unique().to_pylist():
+            series = _Series(_of_kind(events, kind))
+            first, n_days = series.reaches(lanes)
+            sent = np.repeat(np.arange(len(first)), n_days)
+            days = first[sent] + np.arange(len(sent)) - (n_days.cumsum() - n_days)[sent]
+            dealt = series.rows.take(sent).append_column("lane", pa.array(days % lanes, pa.int32()))
+            yield dealt.select(_EVENT_COLUMNS).to_pandas(use_threads=False)
+
+
+def _as_table(events: pd.DataFrame) -> pa.Table:
+    return pa.table([pa.array(events[field.name], field.type) for field in _KEPT], schema=_KEPT)
+
+
+def _packed(events: pa.Table) -> bytes:
+    packed, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(packed, events.schema, options=options) as writer:
+        writer.write_table(events)
+    return packed.getvalue().to_pybytes()
+
+
+def _of_kind(events: pa.Table, kind: str) -> pa.Table:
+    return events.filter(pc.equal(events["kind"], kind))
+
+
+def _numbers(events: pa.Table, *names: str) -> list[np.ndarray]:
+    return [events[name].to_numpy() for name in names]
+
+
+def _starts(ordered: pa.Table, name: str) -> np.ndarray:
+    """Whether each row is the first of a run of equal numbers."""
+    values = ordered[name].to_numpy()
+    return np.append(True, values[1:] != values[:-1])[: len(values)]
 
 
 def _events(

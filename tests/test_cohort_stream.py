@@ -1,5 +1,7 @@
 """Visits and readings that meet in the state of their patient, and the cohort that is kept from it."""
 
+import cProfile
+import pstats
 import random
 from pathlib import Path
 from types import SimpleNamespace
@@ -58,6 +60,37 @@ def test_lanes_find_every_nearest_reading_in_any_order_and_report_only_changes(l
         assert told == {visit: nearest(start) for visit, start in starts.items() if readings}
 
 
+def test_patients_who_share_an_entry_keep_their_own_readings_and_cost_no_calls_of_their_own():
+    def calls_for(n_patients: int) -> int:
+        patients, state, profile = range(n_patients), HeldState(), cProfile.Profile()
+        early = [(each, 0, "_visit", each, 5 * DAY, None) for each in patients]
+        early += [(each, 0, "_note", 0, 0, f"note {each}") for each in patients if each % 3]
+        late = [(each, 0, "bmi", 0, day * DAY, f"{each} {day}") for each in patients[::2] for day in (9, 6, 4)]
+        late += [(each, 0, "_question", each, 0, None) for each in patients] * 2
+        assert not list(timelines._follow((0, 0, 1), [pd.DataFrame(early, columns=EVENT)], state))
+        (told,) = profile.runcall(list, timelines._follow((0, 0, 1), [pd.DataFrame(late, columns=EVENT)], state))
+        expected = [(each, "bmi", f"{each} 4") for each in patients[::2]]
+        expected += [(each, "_note", f"note {each}") for each in patients if each % 3]
+        assert sorted(zip(told.hadm_id, told.kind, told.text)) == sorted(expected)
+        return pstats.Stats(profile).total_calls
+
+    assert 2 * calls_for(20) > calls_for(2000)
+
+
+def test_the_state_stays_off_the_heap_and_each_table_has_its_own_batch_size(spark, tmp_path):
+    data, n_files = data_dir("sf0.001"), dict(zip(SOURCES, (1, 2, 3, 1)))
+    for name in SOURCES:
+        rows = spark.read.parquet(f"{data}/{name}.parquet")
+        rows.repartition(2 * n_files[name]).write.parquet(str(tmp_path / "inbox" / name))
+    with settings({"spark.sql.shuffle.partitions": 2}):
+        job = DiseaseCohort(spark, str(tmp_path / "job"), data)
+        query = job.start(str(tmp_path / "inbox"), files_per_batch=n_files)
+        query.awaitTermination()
+    assert len(query.recentProgress) == 2
+    assert all("rocksdbSstFileSize" in step.customMetrics for step in query.lastProgress.stateOperators)
+    assert_matches_sql(job.result(), HEART_FAILURE_COHORT_SQL, data)
+
+
 def test_each_lane_keeps_a_fraction_of_a_hot_patients_readings():
     readings = pd.DataFrame([(1, 0, "bmi", 0, hour * DAY // 24, "25") for hour in range(24 * 160)], columns=EVENT)
     (dealt,) = timelines._deal_readings(16, [readings])
