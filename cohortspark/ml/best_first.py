@@ -52,7 +52,7 @@ class BestFirst:
             raise ValueError(f"Unknown criterion {self.criterion!r}; choose from {criteria}")
         if self.n_trees < 1 or min(self.max_leaves, self.max_bins) < 2:
             raise ValueError("Expected at least one tree, two leaves and two bins")
-        cuts = _thresholds(passes.sample(max(_SAMPLED_NUMBERS // shape.n_features, 64), self.seed), self.max_bins)
+        cuts = candidate_thresholds(passes, self.max_bins, self.seed)
         trees = [_Tree(self, number, cuts) for number in range(self.n_trees)]
         per_leaf = self.tried * cuts.shape[1] * (max(shape.n_classes, 1) + 2)
         while requests := list(_requests(trees, max(1, SUMS_PER_PASS // per_leaf))):
@@ -177,6 +177,11 @@ class _Tree:
         self.open_leaves = [place for place, node in enumerate(reachable) if node.untried]
 
 
+def candidate_thresholds(passes: Passes, max_bins: int, seed: int) -> np.ndarray:
+    """For each input, the ascending upper limits of its bins, filled up with infinity."""
+    return _thresholds(passes.sample(max(_SAMPLED_NUMBERS // passes.shape.n_features, 64), seed), max_bins)
+
+
 def _thresholds(sample: np.ndarray, max_bins: int) -> np.ndarray:
     """Per input, the upper ends of its bins, which lie midway between values. The last is infinite."""
     found = []

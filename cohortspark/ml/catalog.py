@@ -20,6 +20,7 @@ from cohortspark.ml.discriminant import fit_linear_discriminant, fit_quadratic_d
 from cohortspark.ml.extra_trees import fit_extra_trees
 from cohortspark.ml.few_passes import FewPassLogisticRegression
 from cohortspark.ml.forest import features_per_split
+from cohortspark.ml.level_forest import LevelForest
 from cohortspark.ml.neighbour_votes import Voting
 from cohortspark.ml.network import fit_network
 from cohortspark.ml.quantile import fit_quantile
@@ -358,6 +359,8 @@ def build_pipeline(model_name: str, settings: Mapping[str, Any], shape: Training
     *preparation, model = builder(shape, **chosen)
     if isinstance(model, Learner):
         return Pipeline(stages=[model])
+    if forest := LevelForest.replacing(model, shape):
+        return Pipeline(stages=[Learner(forest.fit, shape)])
     model.setLabelCol(LABEL).setPredictionCol(PREDICTION)
     if not preparation:
         model.setFeaturesCol(FEATURES)
