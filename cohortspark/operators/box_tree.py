@@ -24,21 +24,26 @@ class Metric:
 
     Two different codes are as far apart as the root of the sum of their costs, the squares of their indicators. Costs
     never fall as codes rise, and are ``costs[i]`` from the code ``steps[i - 1]`` on. Distances that are equal when
-    rounded to ``decimals`` count as ties.
+    rounded to ``decimals`` count as ties. The last ``n_keys`` codes are keys: points that differ in one never meet.
     """
 
     n_codes: int = 0
     steps: Sequence[int] = ()
     costs: Sequence[float] = (1.0,)
     decimals: int | None = None
+    n_keys: int = 0
 
     def between(self, ours: np.ndarray, theirs: np.ndarray, cheapest: np.ndarray | None = None) -> np.ndarray:
         """The distances of paired rows, or their lower bounds if a mismatch is costed as one with ``cheapest``."""
         (numbers, codes), (other_numbers, other_codes) = self.parts(ours), self.parts(theirs)
         other_costs = self.cost(other_codes if cheapest is None else self.parts(cheapest)[1])
         mismatches = ((codes != other_codes) * (self.cost(codes) + other_costs)).sum(axis=1)
+        mismatches = np.where((self.keys(ours) != self.keys(theirs)).any(axis=1), np.inf, mismatches)
         return np.sqrt(_squares(numbers - other_numbers) + mismatches)
 
+    def keys(self, points: np.ndarray) -> np.ndarray:
+        return points[..., points.shape[-1] - self.n_keys :]
+
     def parts(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         n_numbers = points.shape[-1] - self.n_codes
         return points[..., :n_numbers], points[..., n_numbers:]
@@ -82,7 +87,8 @@ class Box:
         while pending:
             box, rows = pending.pop()
             near = queries[rows]
-            rows = rows[metric.between(near, np.clip(near, box.low, box.high), box.low) <= radii[rows]]
+            bounds = metric.between(near, np.clip(near, box.low, box.high), box.low)
+            rows = rows[(bounds <= radii[rows]) & (np.isfinite(bounds) | (not metric.n_keys))]
             if len(rows) and box.halves:
                 pending += [(half, rows) for half in box.halves]
             elif len(rows):
@@ -178,7 +184,9 @@ def _best_cut(points: np.ndarray, metric: Metric) -> tuple[int, float] | None:
     n_pairs = np.maximum(n_upper * (size - n_upper), 1)
     apart, _ = metric.parts((((sample - sample.mean(axis=0)) * upper).sum(axis=0) * size / n_pairs) ** 2)
     gaps = _WORTH_OF_A_GAP * 2 * metric.cost(metric.parts(median)[1])
-    axis = int(np.argmax(np.where(allowed, n_pairs * np.append(apart, gaps), -1)))
+    worth = n_pairs * np.append(apart, gaps)
+    metric.keys(worth)[:] = np.inf
+    axis = int(np.argmax(np.where(allowed, worth, -1)))
     below, above = sample[~upper[:, axis], axis].max(), sample[upper[:, axis], axis].min()
     middle = below / 2 + above / 2
     return axis, middle if middle < above else below
@@ -199,12 +207,21 @@ def _candidates(
     for ours, theirs in zip(metric.parts(queries)[1].T, metric.parts(points)[1].T):
         if theirs.min() == theirs.max():
             fixed += (ours != theirs[0]) * (metric.cost(ours) + metric.cost(theirs[0]))
-        else:
+        elif len(metric.steps):
             scores += np.not_equal.outer(ours, theirs) * np.add.outer(metric.cost(ours), metric.cost(theirs))
+        else:
+            scores += np.not_equal.outer(ours, theirs) * (2 * metric.costs[0])
+    strangers = False
+    for ours, theirs in zip(metric.keys(queries).T, metric.keys(points).T):
+        if np.ptp(np.append(ours, theirs)):
+            strangers = strangers | np.not_equal.outer(ours, theirs)
+    if strangers is not False:
+        scores[strangers] = np.inf
     bars = limits**2 - fixed
     if len(points) > k and (unlimited := np.isinf(limits)).any():
         bars[unlimited] = np.partition(scores[unlimited], k - 1)[:, k - 1]
-    return np.divmod(np.flatnonzero(scores <= (bars + 1e-12 * (norms.max() + fixed + abs(bars)))[:, None]), len(points))
+    is_near = scores <= (bars + 1e-12 * (norms.max() + fixed + abs(bars)))[:, None]
+    return np.divmod(np.flatnonzero(is_near if strangers is False else is_near & ~strangers), len(points))
 
 
 def _squares(vectors: np.ndarray) -> np.ndarray:

@@ -5,12 +5,15 @@ first meets the targets of its own cell. The last distance found there bounds th
 second pass it visits only those other cells whose bounds lie within that distance. No task holds more
 than one cell's targets and a like number of queries, however the rows cluster or repeat.
 
+Bounds say little about a column of many values: most neighbours differ in it, yet any cell may hold one that agrees.
+So :func:`k_nearest` searches apart among the targets that agree in it, and among all as if none did.
+
 A ``point`` is an array of finite doubles: numbers, then one code for each discrete column of the :class:`Metric`.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -35,6 +38,7 @@ CELL_TARGETS = 50_000
 # leaf, every leaf is dealt into several cells that share its bounds.
 MAX_SAMPLED_COORDINATES = 20_000_000
 
+_MANY_CODES = 32
 _SAMPLED_PER_LEAF = 64
 _MIN_QUERIES_PER_TASK = 4096
 _TASKS_PER_CORE = 2
@@ -53,8 +57,15 @@ def k_nearest(
     """
     if k < 1:
         raise ValueError(f"At least one neighbour is needed, not {k}")
-    needed = _first_copies(targets.select("point", F.col("id").cast("long")), k)
-    return _Search(k, metric, cell_targets).run(queries, needed, F.lit(1.0))
+    targets = targets.select("point", F.col("id").cast("long"))
+    if not (wide := _wide_columns(targets, metric, cell_targets)):
+        return _Search(k, metric, cell_targets).run(queries, _first_copies(targets, k), F.lit(1.0))
+    askers = materialize(queries.withColumn("_asker", F.monotonically_increasing_id()), "askers")
+    asking = askers.select("_asker", _views(wide, metric.n_codes, blank=-1.0))
+    needed = _first_copies(targets.select(_views(wide, metric.n_codes, blank=0.0), "id"), k)
+    keyed = replace(metric, n_codes=metric.n_codes + 2, n_keys=2)
+    found = _Search(k, keyed, cell_targets).run(asking, needed, F.lit(1.0))
+    return askers.drop("point").join(_best_of_views(found, k), "_asker").drop("_asker")
 
 
 def two_nearest(
@@ -122,14 +133,50 @@ class _Search:
         return first.join(elsewhere, "query", "left").withColumn("neighbours", F.slice(ranked, 1, self.k))
 
 
+def _wide_columns(targets: DataFrame, metric: Metric, cell_targets: int) -> list[int]:
+    """The places among the codes that are worth a search of their own, the one with the most values first."""
+    if not metric.n_codes or len(metric.steps) or metric.n_keys:
+        return []
+    codes = [F.element_at("point", place - metric.n_codes) for place in range(metric.n_codes)]
+    n_targets, *sizes = targets.agg(F.count("*"), *[F.approx_count_distinct(code, 0.2) for code in codes]).first()
+    wide = [place for place, size in enumerate(sizes) if size > _MANY_CODES and n_targets > cell_targets]
+    return sorted(wide, key=sizes.__getitem__, reverse=True)
+
+
+def _views(wide: list[int], n_codes: int, blank: float) -> Column:
+    """A ``point`` for each ``wide`` column, keyed by its code, and a last one that all rows share the keys of.
+
+    In each, the wide columns before are ``blank``, which must differ between queries and targets. So no view
+    understates a distance, and a pair's is exact in the view of the first column in which it agrees, or in the last.
+    A true neighbour is therefore among the nearest in that view.
+    """
+    numbers = F.slice("point", 1, F.array_size("point") - n_codes)
+    codes, views = [F.element_at("point", place - n_codes) for place in range(n_codes)], []
+    for number, place in enumerate(wide):
+        views.append(F.concat(numbers, F.array(*codes, F.lit(float(number)), codes[place])))
+        codes[place] = F.lit(blank)
+    views.append(F.concat(numbers, F.array(*codes, F.lit(float(len(wide))), F.lit(0.0))))
+    return F.explode(F.array(*views)).alias("point")
+
+
+def _best_of_views(found: DataFrame, k: int) -> DataFrame:
+    """The ``neighbours`` of each ``_asker``. A target that several views found counts at its least distance."""
+    offers = found.repartition("_asker").select("_asker", F.inline("neighbours"))
+    least = offers.groupBy("_asker", "id").agg(*[F.min(name).alias(name) for name in ("rounded", "distance")])
+    ranked = F.sort_array(F.collect_list(F.struct("rounded", "id", "distance")))
+    return least.groupBy("_asker").agg(F.slice(ranked, 1, k).alias("neighbours"))
+
+
 def _first_copies(targets: DataFrame, k: int) -> DataFrame:
     """Further copies of a point are nobody's neighbours.
 
     For a small ``k`` Spark drops them before the shuffle. For a large one they are first thinned in separate lanes.
     """
-    groupings = [["point"]]
+    # Arrays are slow to compare, and a hash in front of them settles nearly all comparisons.
+    same_point = [F.xxhash64("point"), "point"]
+    groupings = [same_point]
     if k > int(targets.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        groupings.insert(0, ["point", F.pmod(F.xxhash64("id"), parallelism(targets.sparkSession))])
+        groupings.insert(0, [*same_point, F.pmod(F.xxhash64("id"), parallelism(targets.sparkSession))])
     for grouping in groupings:
         copy = F.row_number().over(Window.partitionBy(*grouping).orderBy("id"))
         targets = targets.withColumn("copy", copy).where(F.col("copy") <= k).drop("copy")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.ml.inputs import Inputs
 from cohortspark.ml.models import Model, train_model
+from cohortspark.operators import neighbours
 from cohortspark.operators.box_tree import NO_ID, Metric, grow, nearest_points
 from cohortspark.operators.neighbours import k_nearest
 from cohortspark.quality import privacy
@@ -64,6 +65,33 @@ def test_neighbours_over_many_cells_equal_brute_force_although_a_third_are_copie
     np.testing.assert_allclose(measured, np.sort(distances)[:, :7], atol=1e-12)
 
 
+def test_columns_of_many_values_send_a_query_to_few_cells_and_lose_no_neighbour(monkeypatch):
+    draw, searched, search_cells = np.random.default_rng(0), [], neighbours._search_cells
+    points = np.column_stack([draw.integers(60, size=(6300, 2)) / 20, draw.integers([900, 50], size=(6300, 2))])
+    queries, targets = points[:300], points[300:]
+    queries[:10, 2] = -1
+
+    def counting(visits, *others, **named):
+        searched.append(visits.count())
+        return search_cells(visits, *others, **named)
+
+    monkeypatch.setattr(neighbours, "_search_cells", counting)
+    tables = [table("id long, point array<double>", *enumerate(each.tolist())) for each in (queries, targets)]
+    found = k_nearest(*tables, 5, Metric(2, decimals=9), cell_targets=100)
+    _, ids, measured = zip(*rows_of(found.select("id", "neighbours.id", "neighbours.distance")))
+    distances = all_distances(queries, targets)
+    np.testing.assert_array_equal(ids, nearest_first(distances, 5))
+    np.testing.assert_allclose(measured, np.sort(distances)[:, :5], atol=1e-12)
+    assert sum(searched) < 8 * len(queries)
+
+
+def test_points_of_other_keys_are_never_neighbours():
+    points, metric = np.array([[0.0, 1], [5.0, 2], [9.0, 1]]), Metric(1, n_keys=1)
+    queries = np.array([[5.0, 1], [5.0, 3]])
+    _, ids = nearest_points(queries, points, np.arange(3), 3, metric, np.full(2, np.inf), np.ones(2))
+    assert ids.tolist() == [[2, 0, NO_ID], [NO_ID] * 3]
+
+
 def test_copies_that_are_thinned_in_lanes_leave_the_lowest_ids(spark):
     targets = spark.range(0, 900, numPartitions=3).selectExpr("id", "array(double(if(id % 3 = 0, 0, id))) AS point")
     with settings({"spark.sql.optimizer.windowGroupLimitThreshold": 2}):
