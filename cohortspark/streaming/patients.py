@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.operators.reshape import union_all
-from cohortspark.operators.skew import hot_key_filter
+from cohortspark.operators.skew import hot_keys_and_count
 from cohortspark.session import parallelism
 from cohortspark.sources.filesystem import Location
 from cohortspark.sources.parquet import write_parquet
@@ -81,8 +81,6 @@ class PatientStream(StreamJob, ABC):
         self.lanes = Lanes(**json.loads(settled.read_text()))
 
     def _lanes_for(self, patients: DataFrame) -> Lanes:
-        is_hot = hot_key_filter(patients, ["subject_id"])
-        found = [] if is_hot is None else [patient for (patient,) in patients.where(is_hot).distinct().collect()]
-        (n_patients,) = patients.agg(F.approx_count_distinct("subject_id")).first()
+        found, n_patients = hot_keys_and_count(patients, "subject_id")
         buckets = max(n_patients // _BUCKET_PATIENTS, self.lanes.count)
         return Lanes(sorted({*self.lanes.hot_patients, *found}), self.lanes.count, buckets)

@@ -2,12 +2,14 @@
 
 import math
 import os
+from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.session import session_settings
@@ -43,6 +45,18 @@ def rows_scanned(frame: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def metered(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a running total of how many of them all later jobs have read."""
+    rows_read = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), rows_read
+
+
 def settings(values: dict[str, object]) -> AbstractContextManager[None]:
     return session_settings(SparkSession.active(), values)
 

@@ -17,7 +17,8 @@ from cohortspark.queries.cohorts import HEART_FAILURE_COHORT_SQL
 from cohortspark.session import RECOMMENDED_SETTINGS
 from cohortspark.streaming import timelines
 from cohortspark.streaming.cohort import SOURCES, DiseaseCohort
-from tests.support import assert_matches_sql, data_dir, settings
+from cohortspark.streaming.hospital import CohortEnrolment
+from tests.support import assert_matches_sql, data_dir, metered, settings, table
 
 EVENT = ["subject_id", "lane", "kind", "hadm_id", "time", "text"]
 DAY = 86_400_000_000
@@ -91,6 +92,25 @@ def test_the_state_stays_off_the_heap_and_each_table_has_its_own_batch_size(spar
     assert_matches_sql(job.result(), HEART_FAILURE_COHORT_SQL, data)
 
 
+def test_lanes_are_settled_in_one_pass_that_leaves_the_drug_orders_out(spark, tmp_path):
+    patients = spark.range(60_000, numPartitions=2).selectExpr("if(id % 3 = 0, 7, id) AS subject_id")
+    readings, readings_read = metered(patients.selectExpr("*", "'25' AS result_value"))
+    orders, orders_read = metered(patients.selectExpr("*", "subject_id AS hadm_id"))
+    with settings({HOT_ROWS_SETTING: 10_000}):
+        job = DiseaseCohort(spark, str(tmp_path), data_dir("sf0.001"), hot_patients=[3])
+        job.prepare([readings, orders])
+    assert job.lanes.hot_patients == [3, 7]
+    assert job.lanes.buckets == pytest.approx(max(40_000 // 512, job.lanes.count), rel=0.15)
+    assert (readings_read.value, orders_read.value) == (60_000, 0)
+
+
+@pytest.mark.parametrize("patients", [[], [None, None], [1, 1, None]])
+def test_lanes_are_settled_without_patients_and_with_null_or_repeated_ones(spark, tmp_path, patients):
+    job = CohortEnrolment(spark, str(tmp_path), data_dir("sf0.001"))
+    job.prepare([table("subject_id long", *zip(patients))])
+    assert job.lanes.hot_patients == [] and job.lanes.buckets == job.lanes.count
+
+
 def test_each_lane_keeps_a_fraction_of_a_hot_patients_readings():
     readings = pd.DataFrame([(1, 0, "bmi", 0, hour * DAY // 24, "25") for hour in range(24 * 160)], columns=EVENT)
     (dealt,) = timelines._deal_readings(16, [readings])
